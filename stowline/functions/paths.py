@@ -13,7 +13,8 @@ def segments(path: Column) -> Column:
 
 def clean_path(path: Column) -> Column:
     """The path without leading, trailing or doubled slashes."""
-    return F.array_join(segments(path), "/")
+    has_empty_segment = F.concat(F.lit("/"), path, F.lit("/")).contains("//")
+    return F.when(has_empty_segment, F.array_join(segments(path), "/")).otherwise(path)
 
 
 def base_name(path: Column) -> Column:

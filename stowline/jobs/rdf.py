@@ -12,10 +12,10 @@ from stowline.operators.patterns import Graph, StatementTable
 from stowline.sinks.bindings import RESULT_WRITERS
 from stowline.sinks.files import choose_writers, write_formats, write_lines
 from stowline.sources import ntriples
-from stowline.sources.text_files import number_lines, read_lines
+from stowline.sources.text_files import read_lines
 from stowline.storage.locations import Location
-from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
+from stowline.storage.statement_tables import BAD_LINES, STATEMENTS, add_lines, read_bad_lines, read_statements
 from stowline.storage.triple_store import TripleStore
 from stowline.storage.workspace import materialize, materialize_measuring
 
@@ -29,21 +29,17 @@ _MOST_SORTED_PIECES = 100_000
 
 
 def scan_statements(lines: DataFrame, output: str, *, base_iri: str) -> JobResult:
-    """Parse numbered lines, which may repeat, into the saved tables ``statements`` and ``bad_lines``."""
-    distinct_lines = lines.select("file_id", "line_no", "line_text").distinct()
+    """Parse numbered lines, which may repeat, into the saved tables ``statements`` and ``bad_lines``.
+
+    Gives the rows of both, told apart by ``is_valid``.
+    """
     saved = SavedTables(lines.sparkSession, output)
-    parsed, counts = materialize_measuring(
-        ntriples.parse_lines(distinct_lines, base_iri).dropna(subset="is_valid"),
-        statements=F.count_if("is_valid"),
-        bad_lines=F.count_if(~F.col("is_valid")),
-    )
-    together(
-        saved.spark,
-        lambda: saved.replace("statements", ntriples.valid_statements(parsed)),
-        lambda: saved.replace("bad_lines", ntriples.bad_lines(parsed)),
-    )
+    saved.clear(STATEMENTS, BAD_LINES)
+    add_lines(saved, lines.select("file_id", "line_no", "line_text").distinct(), base_iri)
     saved.commit(base_iri=base_iri)
-    return finished("statement scan", parsed.drop("line_text"), **counts)
+    good = read_statements(saved).select("file_id", "line_no", F.lit(True).alias("is_valid"), *ntriples.QUAD)
+    bad = read_bad_lines(saved).select("file_id", "line_no", F.lit(False).alias("is_valid"))
+    return finished("statement scan", good.unionByName(bad, allowMissingColumns=True), bad_lines=bad.count())
 
 
 def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str) -> TripleStore:
@@ -51,9 +47,11 @@ def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str)
 
     Bad lines are saved with the store as ``bad_lines``. Input without any statement is an error.
     """
-    parsed = number_lines(ntriples.parse_lines(read_lines(spark, source), base_iri))
+    origin = F.when(~F.col("is_valid"), F.col("source_file")).alias("source_file")
+    parsed = ntriples.parse_lines(read_lines(spark, source), base_iri)
+    parsed = materialize(parsed.select("is_valid", *ntriples.TRIPLE, origin, "line_text"))
     saved = SavedTables(spark, output)
-    saved.replace("bad_lines", ntriples.bad_lines(parsed).select("source_file", "line_no", "line_text"))
+    saved.replace(BAD_LINES, ntriples.bad_lines(parsed))
     return _encode(ntriples.valid_statements(parsed).withColumn("part", F.lit(0)), saved, base_iri)
 
 
@@ -88,9 +86,7 @@ def merge_stores(spark: SparkSession, sources: Sequence[str], output: str) -> Tr
 def open_graph(spark: SparkSession, path: str) -> Graph:
     """The graph of an encoded store, or of the statements that a scan or an ingest has saved."""
     saved = SavedTables(spark, path)
-    if saved.part_count("statements"):
-        return StatementTable(saved.read("statements", "subj string, pred string, obj string"))
-    return TripleStore.open(spark, path)
+    return StatementTable(read_statements(saved)) if STATEMENTS in saved else TripleStore.open(spark, path)
 
 
 def run_query(
@@ -125,8 +121,7 @@ def sort_text(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
     pieces = min(max(text.size() // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
     # The tie-break lets a line with very many copies be spread over several pieces.
-    tie_break = F.xxhash64("source_file", "split_start", "scan_id")
-    lines = read_lines(spark, path).select("line_text", tie_break.alias("tie_break"))
+    lines = read_lines(spark, path).select("line_text", F.hash("source_file", "split_start").alias("tie_break"))
     ordered = lines.repartitionByRange(pieces, *lines.columns).drop("tie_break").sortWithinPartitions("line_text")
     write_lines(ordered, path)
 

@@ -7,6 +7,7 @@ from stowline.functions.content import CONTENT_FOLDER, content_key, key_hash
 from stowline.operators.expansion import Expansion
 from stowline.operators.keyed import skew_join
 from stowline.operators.manifests import with_stored_size
+from stowline.storage.workspace import materialize
 
 
 def check_integrity(blobs: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def orphans(expansion: Expansion, inventory: DataFrame) -> DataFrame:
 
 def storage_sharing(files: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per dataset, the bytes that its revisions name, that they occupy, and that it alone holds."""
-    uses = files.groupBy("dataset", "file_hash").agg(F.count("*").alias("uses"))
+    uses = materialize(files.groupBy("dataset", "file_hash").agg(F.count("*").alias("uses")))
     stored = with_stored_size(uses, inventory).dropna(subset="stored_size")
     holders = uses.groupBy("file_hash").agg(F.sum("uses").alias("all_uses"))
     size = F.col("stored_size")

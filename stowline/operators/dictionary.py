@@ -42,7 +42,7 @@ def unite_dictionaries(dictionaries: DataFrame) -> DataFrame:
 
 def encode(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace subj, pred and obj by subj_id, pred_id and obj_id."""
-    encoded = _translate(triples, dictionary, ["part"], "term", "term_id", ("pred", "obj", "subj"))
+    encoded = _translate(triples, dictionary, ["part"], "term", "term_id", ("obj", "subj", "pred"))
     return encoded.withColumnsRenamed(ID_COLUMNS)
 
 
@@ -62,7 +62,8 @@ def renumber(triples: DataFrame, old: DataFrame, new: DataFrame, scope: Sequence
     id_map = skew_join(old.select("*", is_predicate), new_ids, ["term", "is_predicate"])
     id_map = materialize(id_map.drop("term", "is_predicate"))
     ids = triples.withColumnsRenamed({name: position for position, name in ID_COLUMNS.items()})
-    return _translate(ids, id_map, scope, "term_id", "new_id", ID_COLUMNS).withColumnsRenamed(ID_COLUMNS)
+    moved = _translate(ids, id_map, scope, "term_id", "new_id", ("subj", "obj", "pred"))
+    return moved.withColumnsRenamed(ID_COLUMNS)
 
 
 def term_counts(dictionary: DataFrame) -> DataFrame:
@@ -95,7 +96,10 @@ def _number_terms(uses: DataFrame) -> DataFrame:
 def _translate(
     triples: DataFrame, dictionary: DataFrame, scope: Sequence[str], old: str, new: str, positions: Iterable[str]
 ) -> DataFrame:
-    """Look up the positions in turn. Callers order them to shuffle as little text as possible."""
+    """Look up the positions in turn, in an order that keeps long objects out of shuffles.
+
+    Predicates go last. By then Spark has measured their section, and broadcasts it if it is small.
+    """
     for position in positions:
         entries = dictionary.where(F.col("dict_section").isin(*SECTIONS_OF[position]))
         entries = entries.select(*scope, F.col(old).alias(position), F.col(new).alias("translated"))

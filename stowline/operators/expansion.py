@@ -93,46 +93,37 @@ class Expansion:
 
 
 def expand_directories(locks: DataFrame, listings: DataFrame) -> Expansion:
-    """Follow the directory outputs of parsed locks through raw listings, one nesting level a pass.
+    """Follow the directory outputs of parsed locks through raw listings, however deep they nest.
 
     Columns of ``locks`` other than the lock itself are carried along to every file.
     """
     entries = parse_listings(listings).select(
-        "dir_hash",
-        "is_readable",
-        "entry_no",
-        "relpath",
-        real_hash(F.col("file_md5")).alias("entry_hash"),
+        "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
     )
-    locks, entries = together(
-        locks.sparkSession, lambda: materialize(locks), lambda: materialize(entries)
-    )
-    subfolders = entries.where(is_directory(F.col("entry_hash")))
-    level = stage_outputs(locks).where(is_directory(F.col("out_hash")))
-    level = level.withColumns(
-        {
-            "dir_hash": F.col("out_hash"),
-            "dir_path": F.col("out_path"),
-            "enclosing": F.array("out_hash"),
-            "is_cycle": F.lit(False),
-        }
-    )
-    levels = [level]
+    locks, entries = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(entries))
+    entry_hash = F.col("entry_hash")
+    subfolders = entries.where(is_directory(entry_hash)).select("dir_hash", "relpath", entry_hash)
+    subfolders = materialize(subfolders.hint("rebalance"))
+    outputs = stage_outputs(locks).where(is_directory(F.col("out_hash")))
+    top = _folder(F.col("out_hash"), F.col("out_path"), F.array().cast("array<string>"))
+    inner = _folder(entry_hash, _entry_path(), F.col("trail"))
+    is_open = ~F.col("is_cycle")
+    levels = [outputs.select("*", *top)]
     while True:
-        inner = skew_join(level.where(~F.col("is_cycle")), subfolders, ["dir_hash"]).withColumns(
-            {
-                "dir_hash": F.col("entry_hash"),
-                "dir_path": _entry_path(),
-                "enclosing": F.array_append("enclosing", F.col("entry_hash")),
-                "is_cycle": F.array_contains("enclosing", F.col("entry_hash")),
-            }
-        )
-        level, found = materialize_measuring(
-            inner.select(level.columns), open=F.count_if(~F.col("is_cycle"))
-        )
+        below = skew_join(levels[-1].where(is_open), subfolders, ["dir_hash"]).select(*outputs.columns, *inner)
+        level, found = materialize_measuring(below, open=F.count_if(is_open))
         levels.append(level)
         if not found["open"]:
-            return Expansion(locks, entries, union_all(levels).drop("enclosing"))
+            return Expansion(locks, entries, union_all(levels).drop("trail"))
+
+
+def _folder(dir_hash: Column, path: Column, enclosing: Column) -> list[Column]:
+    return [
+        dir_hash.alias("dir_hash"),
+        path.alias("dir_path"),
+        F.array_append(enclosing, dir_hash).alias("trail"),
+        F.array_contains(enclosing, dir_hash).alias("is_cycle"),
+    ]
 
 
 def _is_file(content_hash: Column) -> Column:

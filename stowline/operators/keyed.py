@@ -1,9 +1,9 @@
 """Per-key building blocks that hold up when one key has a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("picked"))
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
+def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates over text or structs. The result has an extra column ``key_hash``.
+
+    Spark sorts by the keys for such aggregates, and compares their first eight bytes fastest. Those
+    are the same for all keys such as ``s3://...``, so a hash goes in front.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,14 +31,25 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
 
     Spark only splits a join that has shuffles of its own. A plain join shares its shuffle with an
     aggregation on the same key just before or after it, and then leaves a hot key in one task.
-    Null-safe equality partitions by different expressions, which rules that sharing out. A side
-    that turns out to be small is still broadcast. As usual, null keys match nothing.
+    Joining on the keys' hash as well rules that sharing out, and makes long keys sort faster. A
+    side that turns out to be small is still broadcast.
     """
+    for key in on:
+        if rows.schema[key].dataType != other.schema[key].dataType:
+            raise TypeError(f"the two sides have different types of {key}, which would hash differently")
     renamed = {key: f"other_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
-    other = other.dropna(subset=list(on)).withColumnsRenamed(renamed)
-    return rows.join(other, matches, how).drop(*renamed.values())
+    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
+    same_keys = (F.col(key) == F.col(alias) for key, alias in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = group_by_hashed(rows, keys).agg(pick(F.struct(*others), F.struct(*order)).alias("picked"))
+    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.paths import enclosing_folders
 from stowline.functions.text import after_prefix
-from stowline.operators.keyed import last_per_key, skew_join
+from stowline.operators.keyed import group_by_hashed, last_per_key, skew_join
 
 BRANCH = ("repo", "branch_name")
 BRANCH_PATH = (*BRANCH, "object_path")
@@ -240,11 +240,8 @@ def _align(branches: DataFrame, objects: DataFrame, sides: Sequence[str], facts:
     roles = wanted.select(
         *BRANCH, "commit_id", *((F.col(f"{side}_id") == F.col("commit_id")).alias(side) for side in sides)
     )
-    return (
-        skew_join(roles, objects, ["commit_id"])
-        .groupBy(*BRANCH_PATH)
-        .agg(*(F.max(F.when(F.col(side), F.struct(*facts))).alias(side) for side in sides))
-    )
+    states = (F.first(F.when(F.col(side), F.struct(*facts)), ignorenulls=True).alias(side) for side in sides)
+    return group_by_hashed(skew_join(roles, objects, ["commit_id"]), BRANCH_PATH).agg(*states).drop("key_hash")
 
 
 def _agree(one: str, other: str) -> Column:

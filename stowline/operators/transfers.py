@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stowline.functions.filter_rules import matching_rule, rule_includes
 from stowline.functions.paths import enclosing_folders, parent_folder, top_folder
 from stowline.functions.text import after_prefix
+from stowline.operators.keyed import group_by_hashed
 
 _FACTS = ("size_bytes", "checksum", "modified_at")
 _SIDES = ("source", "destination")
@@ -172,4 +173,5 @@ def _side_by_side(source: DataFrame, destination: DataFrame) -> DataFrame:
     here = source.select("object_key", F.struct(*_FACTS).alias("source"))
     there = destination.select("object_key", F.struct(*_FACTS).alias("destination"))
     both = here.unionByName(there, allowMissingColumns=True)
-    return both.groupBy("object_key").agg(*(F.max(side).alias(side) for side in _SIDES))
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in _SIDES)
+    return group_by_hashed(both, ["object_key"]).agg(*sides).drop("key_hash")

@@ -10,7 +10,7 @@ from stowline.plans.inputs import rdf_statements
 from stowline.sinks.files import write_lines
 from stowline.sources.ntriples import TRIPLE
 from stowline.sources.tables import CONTENT_BLOBS, RDF_LINES
-from stowline.sources.text_files import number_lines, read_lines
+from stowline.sources.text_files import read_ranked_lines
 from stowline.storage.workspace import work_folder
 
 _IDS = tuple(dictionary.ID_COLUMNS.values())
@@ -40,7 +40,7 @@ def sort_lines_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all dumps as they stand in their text after it has been sorted in place."""
     text = _working_text(spark, data_dir)
     rdf.sort_text(spark, text)
-    return number_lines(read_lines(spark, text)).select("line_rank", "line_text")
+    return read_ranked_lines(spark, text)
 
 
 def store_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,12 +54,12 @@ def write_xml_results(solutions: DataFrame, path: str) -> None:
         term = F.col(name)
         attribute = F.coalesce(
             F.concat(F.lit(' xml:lang="'), terms.language(term), F.lit('"')),
-            F.concat(F.lit(' datatype="'), _xml_text(terms.datatype(term)), F.lit('"')),
+            F.concat(F.lit(' datatype="'), _xml_text(terms.datatype(term), term), F.lit('"')),
             F.lit(""),
         )
         kind = terms.term_kind(term)
         opening = F.concat(F.lit(f"<binding name={quoteattr(name)}><"), kind, attribute, F.lit(">"))
-        return F.concat(opening, _xml_text(terms.term_value(term)), F.lit("</"), kind, F.lit("></binding>"))
+        return F.concat(opening, _xml_text(terms.term_value(term), term), F.lit("</"), kind, F.lit("></binding>"))
 
     row = F.concat_ws("", F.lit("<result>"), *map(binding, solutions.columns), F.lit("</result>"))
     variables = "".join(f"<variable name={quoteattr(name)}/>" for name in solutions.columns)
@@ -104,8 +104,11 @@ def _as_terms(solutions: DataFrame) -> DataFrame:
     return solutions
 
 
-def _xml_text(text: Column) -> Column:
-    return F.regexp_replace(replace_all(text, _XML_ESCAPES), _NOT_ALLOWED_IN_XML, terms.REPLACEMENT_CHARACTER)
+def _xml_text(text: Column, term: Column) -> Column:
+    """Escape a part of a term. Most terms are IRIs that need no escapes, and a glance shows that."""
+    escaped = F.regexp_replace(replace_all(text, _XML_ESCAPES), _NOT_ALLOWED_IN_XML, terms.REPLACEMENT_CHARACTER)
+    is_plain_iri = term.startswith("<") & ~term.contains("&") & (F.length(term) == F.octet_length(term))
+    return F.when(is_plain_iri, text).otherwise(escaped)
 
 
 def _write_documents(

@@ -1,38 +1,17 @@
 """Pipeline lock files: YAML that lists each stage's inputs (``deps``) and outputs (``outs``).
 
 Spark has no YAML reader, so one Arrow UDF turns the text into a typed column. A lock is readable
-only if it has the expected shape throughout; anything else becomes null.
+only if it has the expected shape throughout.
 """
 
-import re
-import sys
-
-import pyarrow as pa
-import yaml
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.content import effective_hash
+from stowline.sources import lock_yaml
 
-# Executors get this module's task code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TEXT_FIELDS = ("path", "hash", "md5", "checksum", "etag")
-_INTEGER_FIELDS = ("size", "nfiles")
-_ITEMS = pa.list_(
-    pa.struct(
-        [(name, pa.string()) for name in _TEXT_FIELDS]
-        + [(name, pa.int64()) for name in _INTEGER_FIELDS]
-    )
-)
-_STAGES = pa.list_(pa.struct([("stage", pa.string()), ("deps", _ITEMS), ("outs", _ITEMS)]))
-STAGES_TYPE = from_arrow_type(_STAGES)
-
-_LOADER = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
-_YAML_NULLS = frozenset(("", "~", "null", "Null", "NULL"))
-_PLAIN_INTEGER = re.compile(r"-?(?:0|[1-9][0-9]*)")
+STAGES_TYPE = from_arrow_type(lock_yaml.STAGES)
 
 
 def parse_locks(revisions: DataFrame) -> DataFrame:
@@ -41,7 +20,7 @@ def parse_locks(revisions: DataFrame) -> DataFrame:
     For an unreadable lock ``stages`` is null. Only then is ``lock_text`` kept, for quarantine.
     """
     # Marked non-deterministic only so that a filter on the result doesn't parse a second time.
-    parse = F.arrow_udf(_parse_batch, STAGES_TYPE).asNondeterministic()
+    parse = F.arrow_udf(lock_yaml.parse_batch, STAGES_TYPE).asNondeterministic()
     parsed = revisions.withColumn("stages", parse("lock_text"))
     return parsed.withColumn("lock_text", F.when(F.col("stages").isNull(), F.col("lock_text")))
 
@@ -81,64 +60,3 @@ def _stage_items(locks: DataFrame, items: str, prefix: str) -> DataFrame:
         F.col("item.size").alias("size_bytes"),
         "item.nfiles",
     )
-
-
-def _parse_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([_parse_lock(text) for text in texts.to_pylist()], _STAGES)
-
-
-def _parse_lock(text: str | None) -> list[tuple] | None:
-    """Work on YAML nodes, not values, so that a hash such as ``0123`` or ``1e5`` stays text."""
-    if text is None:
-        return None
-    try:
-        stages = _mapping(yaml.compose(text, _LOADER)).get("stages")
-        parsed = []
-        for name, node in ({} if _is_null(stages) else _mapping(stages)).items():
-            stage = _mapping(node)
-            parsed.append((name, _items(stage.get("deps")), _items(stage.get("outs"))))
-        return parsed
-    except (yaml.YAMLError, ValueError, RecursionError):
-        return None
-
-
-def _items(node: yaml.Node | None) -> list[dict]:
-    if _is_null(node):
-        return []
-    if node.id != "sequence":
-        raise ValueError("expected a list")
-    return [_item(_mapping(element)) for element in node.value]
-
-
-def _item(fields: dict[str, yaml.Node]) -> dict:
-    item = {}
-    for name, node in fields.items():
-        if (name in _TEXT_FIELDS or name in _INTEGER_FIELDS) and not _is_null(node):
-            if node.id != "scalar":
-                raise ValueError("expected a scalar")
-            item[name] = _integer(node) if name in _INTEGER_FIELDS else node.value
-    if "path" not in item:
-        raise ValueError("expected a path")
-    return item
-
-
-def _mapping(node: yaml.Node | None) -> dict[str, yaml.Node]:
-    if node is None or node.id != "mapping":
-        raise ValueError("expected a mapping")
-    fields = {key.value: value for key, value in node.value if key.id == "scalar"}
-    merged = fields.pop("<<", None)
-    if merged is not None:
-        for defaults in merged.value if merged.id == "sequence" else [merged]:
-            fields = _mapping(defaults) | fields
-    return fields
-
-
-def _integer(node: yaml.ScalarNode) -> int:
-    value = int(node.value) if _PLAIN_INTEGER.fullmatch(node.value) else yaml.safe_load(node.value)
-    if node.style or type(value) is not int or value.bit_length() > 63:
-        raise ValueError("expected an integer")
-    return value
-
-
-def _is_null(node: yaml.Node | None) -> bool:
-    return node is None or (node.id == "scalar" and not node.style and node.value in _YAML_NULLS)

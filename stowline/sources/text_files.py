@@ -1,6 +1,7 @@
-"""Plain text files, read in parallel splits without losing the order of their lines."""
+"""Plain text files, read in parallel splits.
 
-from collections import Counter
+Only line feeds end a line, so carriage returns stay. A file's byte-order mark is dropped.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,49 +9,29 @@ from pyspark.sql import functions as F
 
 from stowline.storage.workspace import materialize
 
-_SPLIT = ("source_file", "split_start")
-_SHIFTS = pa.schema(
-    {
-        "source_file": pa.string(),
-        "split_start": pa.int64(),
-        "file_shift": pa.int64(),
-        "total_shift": pa.int64(),
-    }
-)
+_SPLIT = ["source_file", "split_start"]
+_SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` of a file, folder or glob, and what :func:`number_lines` needs.
-
-    Only line feeds end a line, so carriage returns stay. A file's byte-order mark is dropped.
-    """
+    """``line_text`` of a file, folder or glob, with its ``source_file`` and the start of its split."""
     return spark.read.text(str(path), lineSep="\n").select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_id"),
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` within each file and ``line_rank`` over all files in name order, from 1.
+def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_rank`` from 1 and ``line_text``, over the files in name order.
 
-    ``lines`` are the rows of :func:`read_lines`, all of them, with any further columns. Scan ids
-    are consecutive within a split, so one shift per split numbers the lines without a shuffle.
-    The shifts are as many as the splits, which Spark has listed in memory to plan the scan.
+    Scan ids are consecutive within a split, so one shift per split ranks the lines without a
+    shuffle. The shifts are as many as the splits, which Spark has listed in memory to plan the scan.
     """
-    lines = materialize(lines)
-    splits = lines.groupBy(*_SPLIT).agg(F.min("scan_id"), F.count("*")).collect()
-    shifts, in_file, in_total = [], Counter(), 0
-    for file, start, first_id, count in sorted(splits):
-        shift = (file, start, in_file[file] + 1 - first_id, in_total + 1 - first_id)
-        shifts.append(dict(zip(_SHIFTS.names, shift)))
-        in_file[file] += count
-        in_total += count
-    per_split = lines.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
-    return (
-        lines.join(F.broadcast(per_split), list(_SPLIT))
-        .withColumn("line_no", F.col("scan_id") + F.col("file_shift"))
-        .withColumn("line_rank", F.col("scan_id") + F.col("total_shift"))
-        .drop("split_start", "scan_id", "file_shift", "total_shift")
-    )
+    lines = materialize(read_lines(spark, path).withColumn("scan_id", F.monotonically_increasing_id()))
+    shifts, next_rank = [], 1
+    for file, start, first_id, count in sorted(lines.groupBy(_SPLIT).agg(F.min("scan_id"), F.count("*")).collect()):
+        shifts.append({"source_file": file, "split_start": start, "shift": next_rank - first_id})
+        next_rank += count
+    shifted = lines.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))), _SPLIT)
+    return shifted.select((F.col("scan_id") + F.col("shift")).alias("line_rank"), "line_text")

@@ -8,11 +8,11 @@ that no reader looks at. One writer at a time is expected; a writer that has fal
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +30,11 @@ class SavedTables:
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._folders
+
     def part_count(self, name: str) -> int:
-        """How many writes make up the table; 0 if there is no such table."""
+        """How many writes make up the table."""
         return len(self._folders.get(name, []))
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
@@ -44,16 +47,28 @@ class SavedTables:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._fresh_folder(name)
         rows.write.parquet(f"{self.path}/{folder}")
         self._folders.setdefault(name, []).append(folder)
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
+    def append_to_many(self, rows: DataFrame, table_name: Column, names: Sequence[str]) -> None:
+        """Add each row to the one of the tables ``names`` that ``table_name`` gives, in a single pass."""
+        folder = self._fresh_folder("_".join(names))
+        rows.withColumn("table", table_name).write.partitionBy("table").parquet(f"{self.path}/{folder}")
+        for name in names:
+            folders = self._folders.setdefault(name, [])
+            if Location(self.spark, f"{self.path}/{folder}/table={name}").exists():
+                folders.append(f"{folder}/table={name}")
+
+    def clear(self, *names: str) -> None:
+        """Make the tables empty. Their earlier folders stay, for readers of earlier commits."""
+        self._folders.update({name: [] for name in names})
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        written = self.append(name, rows)
-        self._folders[name] = self._folders[name][-1:]
-        return written
+        self.clear(name)
+        return self.append(name, rows)
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to other readers at once, together with JSON-able ``notes``."""
@@ -62,6 +77,9 @@ class SavedTables:
         self._commit_file(self.version + 1).create_text(state)
         self.version += 1
 
+    def _fresh_folder(self, name: str) -> str:
+        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:08d}.json")
 

@@ -32,7 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     filter pushdown and a measured size for the choice of join.
     """
     path = work_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    # Hashes, keys and terms rarely repeat, and trying a dictionary on them doubles the time to write.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

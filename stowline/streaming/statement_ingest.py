@@ -3,38 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.sources import ntriples
-from stowline.storage.parallel import together
+from stowline.sources.ntriples import TRIPLE
 from stowline.storage.saved_tables import SavedTables
-from stowline.storage.workspace import materialize
+from stowline.storage.statement_tables import STATEMENTS, add_lines, read_bad_lines, read_statements
 
 _LINE = ["file_id", "line_no"]
-_STATEMENTS = "file_id bigint, line_no bigint, subj string, pred string, obj string, graph_term string"
-_BAD_LINES = "file_id bigint, line_no bigint, line_text string"
 
 
 def ingest_lines(saved: SavedTables, lines: DataFrame, *, base_iri: str) -> None:
     """Append a batch's new lines to the saved tables ``statements`` and ``bad_lines``."""
     fresh = lines.select(*_LINE, "line_text").distinct()
-    if saved.part_count("statements"):
+    if STATEMENTS in saved:
         # The batch's range of files reaches the scan, so row groups of other files aren't read.
         first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
         taken = read_statements(saved).select(_LINE).union(read_bad_lines(saved).select(_LINE))
         fresh = fresh.join(taken.where(F.col("file_id").between(first, last)), _LINE, "left_anti")
-    parsed = materialize(ntriples.parse_lines(fresh, base_iri))
-    together(
-        saved.spark,
-        lambda: saved.append("statements", ntriples.valid_statements(parsed)),
-        lambda: saved.append("bad_lines", ntriples.bad_lines(parsed)),
-    )
-
-
-def read_statements(saved: SavedTables) -> DataFrame:
-    return saved.read("statements", _STATEMENTS)
-
-
-def read_bad_lines(saved: SavedTables) -> DataFrame:
-    return saved.read("bad_lines", _BAD_LINES)
+    add_lines(saved, fresh, base_iri)
 
 
 def summarize_files(saved: SavedTables) -> DataFrame:
@@ -44,7 +28,7 @@ def summarize_files(saved: SavedTables) -> DataFrame:
         .groupBy("file_id")
         .agg(
             F.count("*").alias("statement_count"),
-            F.count_distinct(*ntriples.TRIPLE).alias("triple_count"),
+            F.count_distinct(*TRIPLE).alias("triple_count"),
             F.count("graph_term").alias("named_count"),
         )
     )
