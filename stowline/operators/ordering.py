@@ -15,10 +15,6 @@ Order = Sequence[str | Column]
 _INDEX_BITS = 33
 
 
-def index_in_partition(row_id: Column) -> Column:
-    return row_id.bitwiseAND((1 << _INDEX_BITS) - 1)
-
-
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1.
 
@@ -31,7 +27,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
     start_of = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return ordered.withColumn(name, F.get(start_of, partition) + index_in_partition(F.col(name)))
+    return ordered.withColumn(name, F.get(start_of, partition) + F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1))
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import terms
 from stowline.functions.text import replace_all
-from stowline.sinks.files import write_csv, write_lines
+from stowline.sinks.files import write_lines
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,13 +71,19 @@ def write_xml_results(solutions: DataFrame, path: str) -> None:
 
 
 def write_csv_results(solutions: DataFrame, path: str) -> None:
-    """Plain values, without tags and datatypes. Blank nodes keep their ``_:``."""
+    """Plain values, without tags and datatypes. Blank nodes keep their ``_:``.
+
+    Lines end in CRLF. Spark's CSV writer would then also change the line feeds within values.
+    """
 
     def cell(name: str) -> Column:
         term = F.col(name)
-        return F.when(term.startswith("_:"), term).otherwise(terms.term_value(term)).alias(name)
+        value = F.when(term.startswith("_:"), term).otherwise(terms.term_value(term))
+        quoted = F.concat(F.lit('"'), replace_all(value, {'"': '""'}), F.lit('"'))
+        return F.when(terms.is_literal(term) | term.contains(","), quoted).otherwise(F.coalesce(value, F.lit("")))
 
-    write_csv(_as_terms(solutions).select(*map(cell, solutions.columns)), path, line_end="\r\n")
+    row = F.concat(F.concat_ws(",", *map(cell, solutions.columns)), F.lit("\r"))
+    _write_documents(solutions, row, path, ",".join(solutions.columns) + "\r")
 
 
 def write_tsv_results(solutions: DataFrame, path: str) -> None:

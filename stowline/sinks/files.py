@@ -4,16 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stowline.operators.ordering import index_in_partition
 from stowline.storage.locations import replacing
 from stowline.storage.parallel import together
 
 Writer = Callable[[DataFrame, str], object]
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the rows as written."""
@@ -22,13 +18,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",", line_end: str = "\n") -> None:
+def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write RFC 4180 files with a header. Null is empty, and white space stays."""
     with replacing(rows.sparkSession, path) as draft:
         rows.write.csv(
             draft,
             sep=separator,
-            lineSep=line_end,
             header=True,
             escape='"',
             emptyValue="",
@@ -45,14 +40,8 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the only column as text, one piece per partition and in the rows' order."""
-    line = lines[0]
-    # Readers drop one mark from the start of a file, so a first line that has one needs two.
-    at_risk = (index_in_partition(F.monotonically_increasing_id()) == 0) & line.startswith(
-        _BYTE_ORDER_MARK
-    )
-    safe = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     with replacing(lines.sparkSession, path) as draft:
-        lines.select(safe).write.option("maxRecordsPerFile", 0).text(draft, lineSep="\n")
+        lines.write.option("maxRecordsPerFile", 0).text(draft, lineSep="\n")
 
 
 def choose_writers(writers: Mapping[str, Writer], formats: str | Sequence[str]) -> dict[str, Writer]:

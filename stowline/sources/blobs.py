@@ -10,6 +10,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -44,11 +45,15 @@ _BLOCK = pa.struct(
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder, as ``object_key`` (relative to it) and ``content_bytes``.
 
-    Spark's file sources pass over empty files and names that start with a dot or an underscore.
+    Names that start with a dot or an underscore are hidden, as from all of Spark's file sources.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    key = after_prefix(F.col("path"), Location(spark, root).uri().rstrip("/") + "/")
-    return files.select(key.alias("object_key"), F.col("content").alias("content_bytes"))
+    prefix = Location(spark, root).uri().rstrip("/") + "/"
+    key = after_prefix(F.col("path"), prefix).alias("object_key")
+    # The scan passes over empty files, which are a common kind of damage, but its listing has them.
+    listing = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"path": listing})).join(files, "path", "left_anti")
+    return files.select(key, F.col("content").alias("content_bytes")).union(empty.select(key, F.lit(b"")))
 
 
 def decode_objects(blobs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

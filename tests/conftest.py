@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from stowline.session import build_session
+from stowline.storage.saved_tables import SavedTables
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -26,6 +28,11 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build(seed=1))
@@ -63,3 +70,19 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small data spread over all shuffle partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which a job is stopped after all its writes, just before it would commit them."""
+
+    def stop(saved, **notes):
+        raise InterruptedError
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(SavedTables, "commit", stop)
+            yield
+
+    return context
