@@ -41,7 +41,7 @@ def term_kind(term: Column) -> Column:
 
 def term_value(term: Column) -> Column:
     """An IRI without brackets, a blank node's label, or a literal's text with escapes decoded."""
-    text = F.substr(term, F.lit(2), F.length(term) - F.length(_literal_suffix(term)) - 2)
+    text = literal_text(term)
     return (
         F.when(term.startswith("<"), F.substr(term, F.lit(2), F.length(term) - 2))
         .when(term.startswith("_:"), F.substr(term, F.lit(3)))
@@ -52,13 +52,13 @@ def term_value(term: Column) -> Column:
 
 def language(term: Column) -> Column:
     """A literal's language tag as written; null if it has none."""
-    suffix = _literal_suffix(term)
+    suffix = literal_suffix(term)
     return F.when(is_literal(term) & suffix.startswith("@"), F.substr(suffix, F.lit(2)))
 
 
 def datatype(term: Column) -> Column:
     """A literal's datatype IRI without brackets; null if it has none."""
-    suffix = _literal_suffix(term)
+    suffix = literal_suffix(term)
     iri = F.substr(suffix, F.lit(4), F.length(suffix) - 4)
     return F.when(is_literal(term) & suffix.startswith("^^"), iri)
 
@@ -80,7 +80,12 @@ def literal(text: Column, datatype_iri: str | None = None) -> Column:
     return F.concat(F.lit('"'), escaped, F.lit(f'"^^<{datatype_iri}>' if datatype_iri else '"'))
 
 
-def _literal_suffix(term: Column) -> Column:
+def literal_text(term: Column) -> Column:
+    """What stands between a literal's outer quotes, as written."""
+    return F.substr(term, F.lit(2), F.length(term) - F.length(literal_suffix(term)) - 2)
+
+
+def literal_suffix(term: Column) -> Column:
     """What follows the closing quote. Neither a tag nor a datatype can hold a quote."""
     return F.substring_index(term, '"', -1)
 

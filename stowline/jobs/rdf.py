@@ -104,7 +104,7 @@ def run_query(
     """
     writers = choose_writers(RESULT_WRITERS, formats)
     graph = open_graph(spark, store) if isinstance(store, str) else store
-    solutions = spark.sql(query, triples=graph.match()) if isinstance(query, str) else query(graph)
+    solutions = _answer_sql(graph, query) if isinstance(query, str) else query(graph)
     solutions, counts = materialize_measuring(solutions, solutions=F.count("*"))
     write_formats(solutions, output, writers)
     return finished("graph query", solutions, **counts)
@@ -126,6 +126,12 @@ def sort_text(spark: SparkSession, path: str) -> None:
     write_lines(ordered, path)
 
 
+def _answer_sql(graph: Graph, statement: str) -> DataFrame:
+    """A statement that uses the graph several times has it decoded only once."""
+    triples = graph.match()
+    return triples.sparkSession.sql(statement, triples=materialize(triples) if statement.count("{triples}") > 1 else triples)
+
+
 def _encode(triples: DataFrame, saved: SavedTables, base_iri: str) -> TripleStore:
     triples = triples.select("part", *ntriples.TRIPLE)
     if triples.isEmpty():

@@ -21,7 +21,7 @@ from stowline.operators.patterns import (
     without,
 )
 from stowline.plans.inputs import rdf_statements
-from stowline.plans.site import vocabulary
+from stowline.plans.site import BASE_IRI, vocabulary
 from stowline.sinks.bindings import RESULT_WRITERS
 from stowline.sources.ntriples import TRIPLE
 from stowline.storage.workspace import materialize, work_folder
@@ -42,6 +42,14 @@ MEASUREMENT = vocabulary("Measurement")
 
 _PROBE = {"subj": "<http://data.example/corvane-atlas/protein/1>", "pred": TYPE, "obj": PROTEIN}
 
+_PROPERTIES_BY_CLASS = f"""
+SELECT typing.obj AS class_term, uses.pred, count(*) AS member_count, sum(uses.triple_count) AS triple_count
+FROM {{triples}} AS typing
+JOIN (SELECT subj, pred, count(*) AS triple_count FROM {{triples}} GROUP BY subj, pred) AS uses USING (subj)
+WHERE typing.pred = '{TYPE}'
+GROUP BY typing.obj, uses.pred
+"""
+
 
 def triple_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten matches and the total for all eight ways to bind the terms of one triple."""
@@ -73,6 +81,13 @@ def sparql_select_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sparql_general_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A query sent as text to the encoded store: the properties that each class's members have."""
+    store = work_folder(spark, "store")
+    rdf.encode_store(rdf_statements(spark, data_dir), store, base_iri=BASE_IRI)
+    return rdf.run_query(spark, store, work_folder(spark, "bindings"), query=_PROPERTIES_BY_CLASS).rows
+
+
 def sparql_star_optional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compounds with a mass from 200 to 500, and their English labels if they have any."""
     graph = _graph(spark, data_dir, TYPE, MASS, LABEL)

@@ -1,0 +1,84 @@
+"""A graph as binary HDT files, the format that stand-alone query servers open."""
+
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowline.functions import terms
+from stowline.operators.dictionary import ID_COLUMNS, build_dictionary, encode
+from stowline.operators.ordering import with_position
+from stowline.sources.ntriples import TRIPLE
+from stowline.storage import hdt_bytes
+from stowline.storage.locations import Location, replacing
+from stowline.storage.task_files import write_file
+from stowline.storage.workspace import materialize
+
+# Executors get this module's task code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TRIPLES_PER_FILE = 2_000_000
+
+
+def write_hdt(triples: DataFrame, path: str, base_iri: str, triples_per_file: int = TRIPLES_PER_FILE) -> DataFrame:
+    """Write the distinct triples to a folder of complete HDT files, and list the files.
+
+    Spark sorts the triples, cuts them into files and encodes all files at once. A task only packs
+    one file's bytes, so ``triples_per_file`` bounds its memory. HDT can't hold the NUL character,
+    which is written as U+FFFD.
+    """
+    spelled = triples.select(*(_hdt_spelling(F.col(name)).alias(name) for name in TRIPLE)).distinct()
+    part = F.floor((F.col("place") - 1) / triples_per_file).cast("int")
+    parts = with_position(spelled, TRIPLE, "place").select(part.alias("part"), *TRIPLE)
+    dictionary = build_dictionary(parts)
+    per_file = dictionary.groupBy("part").cogroup(materialize(encode(parts, dictionary)).groupBy("part"))
+    with replacing(triples.sparkSession, path) as draft:
+        folder = Location(triples.sparkSession, draft)
+        write_part = partial(_write_part, folder.uri(), base_iri)
+        written = materialize(per_file.applyInArrow(write_part, "file_name string, triple_count long, size_bytes long"))
+        (folder / "_SUCCESS").create_text("")
+    return written
+
+
+def _hdt_spelling(term: Column) -> Column:
+    """IRIs lose their brackets and literals their escapes."""
+    value = terms.term_value(term)
+    text = F.replace(value, F.lit("\0"), F.lit(terms.REPLACEMENT_CHARACTER))
+    literal = F.concat(F.lit('"'), text, F.lit('"'), terms.literal_suffix(term))
+    return F.when(terms.is_literal(term), literal).when(term.startswith("<"), value).otherwise(term)
+
+
+def _write_part(folder: str, base_iri: str, dictionary: pa.Table, triples: pa.Table) -> pa.Table:
+    dictionary = dictionary.sort_by("term_id")
+    sections = (dictionary.filter(pc.field("dict_section") == name)["term"] for name in hdt_bytes.SECTIONS)
+    triples = triples.sort_by([(name, "ascending") for name in ID_COLUMNS.values()])
+    subjects, predicates, objects = (triples[name].to_numpy() for name in ID_COLUMNS.values())
+    ends_subject = np.diff(subjects, append=0) != 0
+    ends_pair = ends_subject | (np.diff(predicates, append=0) != 0)
+    header = (
+        f"<{base_iri}> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <{hdt_bytes.VOCABULARY}Dataset> .\n"
+        f'<{base_iri}> <http://rdfs.org/ns/void#triples> "{len(triples)}" .\n'
+    ).encode()
+    term_bytes = pc.sum(pc.binary_length(dictionary["term"])).as_py()
+    content = b"".join(
+        [
+            hdt_bytes.pack_control(hdt_bytes.GLOBAL),
+            hdt_bytes.pack_control(hdt_bytes.HEADER, length=len(header)),
+            header,
+            hdt_bytes.pack_control(hdt_bytes.DICTIONARY, mapping=1, sizeStrings=term_bytes, elements=len(dictionary)),
+            *(hdt_bytes.pack_terms(section.cast(pa.binary()).to_pylist()) for section in sections),
+            hdt_bytes.pack_control(hdt_bytes.TRIPLES, order=1),
+            hdt_bytes.pack_bitmap(ends_subject[ends_pair]),
+            hdt_bytes.pack_bitmap(ends_pair),
+            hdt_bytes.pack_integers(predicates[ends_pair]),
+            hdt_bytes.pack_integers(objects),
+        ]
+    )
+    name = f"part-{triples['part'][0].as_py():06d}.hdt"
+    write_file(f"{folder}/{name}", content)
+    return pa.table({"file_name": [name], "triple_count": [len(triples)], "size_bytes": [len(content)]})

@@ -1,0 +1,145 @@
+"""Binary HDT files as triples.
+
+One look at each file's layout cuts it into chunks, which are unpacked in parallel and put together
+by joins. So a single file may be far larger than a task. Checksums aren't verified.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from stowline.functions import terms
+from stowline.operators.dictionary import decode
+from stowline.operators.keyed import skew_join
+from stowline.sources.ntriples import TRIPLE
+from stowline.storage import hdt_bytes
+from stowline.storage.task_files import open_file
+from stowline.storage.workspace import materialize, materialize_measuring
+
+# Executors get this module's task code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ENTRIES_PER_CHUNK = 1 << 18
+
+# ``count`` entries of a dictionary section or adjacency level, from ``first`` on, and how to find them.
+_CHUNK = pa.schema(
+    {
+        "path": pa.string(),
+        "part": pa.int64(),
+        "kind": pa.string(),
+        "first": pa.int64(),
+        "count": pa.int64(),
+        "layout": pa.list_(pa.int64()),
+    }
+)
+_LEVELS = ("predicate_lists", "object_lists")
+
+
+def read_hdt(spark: SparkSession, path: str, entries_per_chunk: int = ENTRIES_PER_CHUNK) -> DataFrame:
+    """subj, pred and obj, in N-Triples spelling, of the HDT file or the files of a folder or glob."""
+    files = spark.read.format("binaryFile").load(str(path)).select("path", F.monotonically_increasing_id().alias("part"))
+    chunks, found = materialize_measuring(
+        files.mapInArrow(partial(_cut_files, entries_per_chunk), from_arrow_schema(_CHUNK)), chunks=F.count("*")
+    )
+    chunks = chunks.repartition(max(found["chunks"] // 8, spark.sparkContext.defaultParallelism))
+    is_level = F.col("kind").isin(*_LEVELS)
+    spelled = chunks.where(~is_level).mapInArrow(_unpack_terms, "part long, dict_section string, term_id long, term string")
+    dictionary = materialize(spelled.withColumn("term", _ntriples_spelling(F.col("term"))))
+    entries = materialize(
+        chunks.where(is_level).mapInArrow(_unpack_ids, "part long, kind string, entry_no long, list_no long, id long")
+    )
+    pairs, objects = (entries.where(F.col("kind") == level).drop("kind") for level in _LEVELS)
+    triples = skew_join(
+        objects.drop("entry_no").toDF("part", "pair_no", "obj_id"),
+        pairs.toDF("part", "pair_no", "subj_id", "pred_id"),
+        ["part", "pair_no"],
+    )
+    return decode(triples, dictionary).select(*TRIPLE)
+
+
+def _ntriples_spelling(term: Column) -> Column:
+    literal = F.concat(terms.literal(terms.literal_text(term)), terms.literal_suffix(term))
+    iri = F.concat(F.lit("<"), term, F.lit(">"))
+    return F.when(terms.is_literal(term), literal).when(term.startswith("_:"), term).otherwise(iri)
+
+
+def _cut_files(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for source, file in _opened(batches):
+        try:
+            chunks = [source | dict(zip(_CHUNK.names[2:], chunk)) for chunk in _cut_file(file, chunk_size)]
+        except (ValueError, IndexError) as error:
+            raise ValueError(f"{source['path']} is no readable HDT file: {error}") from error
+        yield pa.RecordBatch.from_pylist(chunks, _CHUNK)
+
+
+def _cut_file(file: pa.NativeFile, chunk_size: int) -> Iterator[tuple]:
+    hdt_bytes.read_control(file, hdt_bytes.GLOBAL)
+    file.seek(int(hdt_bytes.read_control(file, hdt_bytes.HEADER)["length"]), 1)
+    hdt_bytes.read_control(file, hdt_bytes.DICTIONARY)
+    shared_count = 0
+    for section in hdt_bytes.SECTIONS:
+        for first, count, layout in _cut_section(file, chunk_size):
+            yield section, first + (shared_count if section in ("subject", "object") else 0), count, layout
+            shared_count += count if section == "shared" else 0
+    if hdt_bytes.read_control(file, hdt_bytes.TRIPLES).get("order") != "1":
+        raise ValueError("the triples aren't ordered by subject, predicate and object")
+    bitmaps = [hdt_bytes.skip_packed(file, is_bitmap=True)[0] for _ in _LEVELS]
+    sequences = [hdt_bytes.skip_packed(file) for _ in _LEVELS]
+    if file.tell() > file.size():
+        raise ValueError("it is cut short")
+    for level, bitmap, (start, width, total) in zip(_LEVELS, bitmaps, sequences):
+        lists_before = 0
+        for first in range(0, total, chunk_size):
+            count = min(chunk_size, total - first)
+            yield level, first, count, [start, width, bitmap, lists_before]
+            lists_before += int(hdt_bytes.read_integers(file, bitmap, 1, first, count).sum())
+
+
+def _cut_section(file: BinaryIO, chunk_size: int) -> Iterator[tuple]:
+    if file.read(1) != b"\2":
+        raise ValueError("a dictionary section isn't front-coded")
+    total, size, per_block = (hdt_bytes.read_number(file) for _ in range(3))
+    file.read(1)
+    index, width, _ = hdt_bytes.skip_packed(file)
+    text, step = file.tell(), max(chunk_size // per_block, 1) * per_block
+    for first in range(0, total, step):
+        count = min(step, total - first)
+        starts = text + hdt_bytes.read_integers(file, index, width, first // per_block, -(-count // per_block) + 1)
+        yield first, count, [starts[0], starts[-1], per_block]
+    file.seek(text + size + 4)
+
+
+def _unpack_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, file in _opened(batches):
+        start, end, per_block = chunk["layout"]
+        spelled = list(hdt_bytes.read_terms(file, start, end, chunk["count"], per_block))
+        yield pa.record_batch([*_numbered(chunk), spelled], ["part", "dict_section", "term_id", "term"])
+
+
+def _unpack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, file in _opened(batches):
+        start, width, bitmap, lists_before = chunk["layout"]
+        ids = hdt_bytes.read_integers(file, start, width, chunk["first"], chunk["count"])
+        ends = hdt_bytes.read_integers(file, bitmap, 1, chunk["first"], chunk["count"])
+        list_nos = lists_before + 1 + np.cumsum(ends) - ends
+        yield pa.record_batch([*_numbered(chunk), list_nos, ids], ["part", "kind", "entry_no", "list_no", "id"])
+
+
+def _numbered(chunk: dict) -> list:
+    count = chunk["count"]
+    return [pa.repeat(chunk["part"], count), pa.repeat(chunk["kind"], count), chunk["first"] + 1 + np.arange(count)]
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            with open_file(row["path"]) as file:
+                yield row, file

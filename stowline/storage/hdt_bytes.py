@@ -1,0 +1,165 @@
+"""The byte layout of HDT files (W3C Member Submission, 2011), for use inside tasks.
+
+A file has a header, four front-coded dictionary sections, and the triples as two levels of
+adjacency lists, each a bit-packed sequence of ids with a bitmap that marks the end of every list.
+Only packing and unpacking is here. Sorting, numbering and joining the terms is Spark's work.
+"""
+
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from math import isqrt
+from os.path import commonprefix
+from typing import BinaryIO
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Executors get this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+VOCABULARY = "http://purl.org/HDT/hdt#"
+SECTIONS = ("shared", "subject", "predicate", "object")
+
+# The type codes and formats of a file's four components, in their order.
+GLOBAL = (1, f"<{VOCABULARY}HDTv1>")
+HEADER = (2, "ntriples")
+DICTIONARY = (3, f"<{VOCABULARY}dictionaryFour>")
+TRIPLES = (4, f"<{VOCABULARY}triplesBitmap>")
+
+_TERMS_PER_BLOCK = 16
+
+
+def pack_control(component: tuple[int, str], **properties: int) -> bytes:
+    listed = "".join(f"{name}={value};" for name, value in properties.items())
+    data = b"$HDT" + bytes(component[:1]) + f"{component[1]}\0{listed}\0".encode()
+    return data + crc16(data).to_bytes(2, "little")
+
+
+def pack_terms(terms: Sequence[bytes]) -> bytes:
+    """A dictionary section. Within a block each term leaves out what it shares with the last."""
+    blocks = []
+    for start in range(0, len(terms), _TERMS_PER_BLOCK):
+        block = [terms[start]]
+        for previous, term in pairwise(terms[start : start + _TERMS_PER_BLOCK]):
+            shared = len(commonprefix((previous, term)))
+            block.append(_number(shared) + term[shared:])
+        blocks.append(b"\0".join(block) + b"\0")
+    starts = np.array([0, *accumulate(map(len, blocks))])
+    preamble = b"\2" + _number(len(terms)) + _number(int(starts[-1])) + _number(_TERMS_PER_BLOCK)
+    return _with_crc8(preamble) + pack_integers(starts) + _with_crc32c(b"".join(blocks))
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    width = max(int(values.max()).bit_length(), 1)
+    bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+    return _with_crc8(bytes([1, width]) + _number(len(values))) + _with_crc32c(_pack_bits(bits))
+
+
+def pack_bitmap(bits: np.ndarray) -> bytes:
+    return _with_crc8(b"\1" + _number(len(bits))) + _with_crc32c(_pack_bits(bits))
+
+
+def read_control(file: BinaryIO, component: tuple[int, str]) -> dict[str, str]:
+    """Check that the component comes next, and give its properties."""
+    start = file.tell()
+    expected = re.escape(b"$HDT" + bytes(component[:1]) + component[1].encode())
+    found = re.match(expected + rb"\0([^\0]*)\0..", file.read(4096), re.DOTALL)
+    if not found:
+        raise ValueError(f"expected {component[1]} at byte {start}")
+    file.seek(start + found.end())
+    return dict(re.findall("([^=;]+)=([^;]*)", found[1].decode()))
+
+
+def skip_packed(file: BinaryIO, is_bitmap: bool = False) -> tuple[int, int, int]:
+    """Pass over a sequence or bitmap, giving where its data starts, its bit width and its length."""
+    file.read(1)
+    width, count = 1 if is_bitmap else file.read(1)[0], read_number(file)
+    start = file.tell() + 1
+    file.seek(start + (width * count + 7) // 8 + 4)
+    return start, width, count
+
+
+def read_integers(file: BinaryIO, start: int, width: int, first: int, count: int) -> np.ndarray:
+    """A stretch of the sequence or bitmap whose data begins at byte ``start``."""
+    skipped_bytes, skipped_bits = divmod(first * width, 8)
+    file.seek(start + skipped_bytes)
+    data = np.frombuffer(file.read((skipped_bits + count * width + 7) // 8), np.uint8)
+    bits = np.unpackbits(data, bitorder="little")[skipped_bits : skipped_bits + count * width]
+    return bits.reshape(count, width) @ (1 << np.arange(width))
+
+
+def read_terms(file: BinaryIO, start: int, end: int, count: int, per_block: int) -> Iterator[str]:
+    """The terms in whole blocks of a dictionary section."""
+    file.seek(start)
+    data, position, term = file.read(end - start), 0, b""
+    for no in range(count):
+        shared = shift = 0
+        while no % per_block:
+            shared, shift, position = shared | (data[position] & 127) << shift, shift + 7, position + 1
+            if data[position - 1] > 127:
+                break
+        stop = data.index(0, position)
+        term, position = term[:shared] + data[position:stop], stop + 1
+        yield term.decode()
+
+
+def read_number(file: BinaryIO) -> int:
+    byte = file.read(1)[0]
+    return byte & 127 if byte > 127 else byte | read_number(file) << 7
+
+
+def crc8(data: bytes) -> int:
+    crc = 0
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = crc << 1 ^ (0x107 if crc & 128 else 0)
+    return crc
+
+
+def crc16(data: bytes) -> int:
+    return _reflected_crc(data, 0xA001, 0)
+
+
+def crc32c(data: bytes) -> int:
+    """CRC-32C. Equal lanes of the data run side by side in numpy, and are then chained.
+
+    The checksum is linear, so 32 further lanes of zeros show what a lane makes of each incoming bit.
+    """
+    table = np.array([_reflected_crc(bytes([byte]), 0x82F63B78, 0) for byte in range(256)], np.uint32)
+    side, single_bits = isqrt(len(data)), 1 << np.arange(32, dtype=np.uint32)
+    lanes = np.pad(np.frombuffer(data[: side * side], np.uint8).reshape(side, side), ((0, 32), (0, 0)))
+    states = np.pad(single_bits, (side, 0))
+    for column in lanes.T:
+        states = table[(states ^ column) & 255] ^ (states >> 8)
+    crc = np.uint32(0xFFFFFFFF)
+    for lane in states[:side]:
+        crc = lane ^ np.bitwise_xor.reduce(states[side:][crc & single_bits > 0])
+    return _reflected_crc(data[side * side :], 0x82F63B78, int(crc)) ^ 0xFFFFFFFF
+
+
+def _number(value: int) -> bytes:
+    """Seven bits to a byte, lowest first; the high bit marks the last byte."""
+    return bytes([value | 128]) if value < 128 else bytes([value & 127]) + _number(value >> 7)
+
+
+def _pack_bits(bits: np.ndarray) -> bytes:
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _with_crc32c(data: bytes) -> bytes:
+    return data + crc32c(data).to_bytes(4, "little")
+
+
+def _with_crc8(data: bytes) -> bytes:
+    return data + bytes([crc8(data)])
+
+
+def _reflected_crc(data: bytes, polynomial: int, crc: int) -> int:
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = crc >> 1 ^ (polynomial if crc & 1 else 0)
+    return crc

@@ -1,0 +1,35 @@
+"""Binary files inside Python tasks, where Spark's own readers and writers can't be used."""
+
+import re
+import sys
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Executors get this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for random access."""
+    files, path = _locate(uri)
+    return files.open_input_file(path)
+
+
+def write_file(uri: str, content: bytes) -> None:
+    """Write a file whole or not at all, so that a task can safely run again."""
+    files, path = _locate(uri)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.writing-{uuid.uuid4().hex}"
+    files.create_dir(folder)
+    with files.open_output_stream(draft) as stream:
+        stream.write(content)
+    files.move(draft, path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))

@@ -1,0 +1,51 @@
+"""Binary HDT files: published checksums, a file spelled out by hand, and round trips."""
+
+from random import Random
+
+import pytest
+
+from stowline.sinks.hdt import write_hdt
+from stowline.sources.hdt import read_hdt
+from stowline.storage import hdt_bytes
+from tests.support import assert_same_rows, frame
+
+TRIPLES = "subj string, pred string, obj string"
+
+
+def test_checksums_have_their_published_check_values():
+    assert hdt_bytes.crc32c(b"123456789") == 0xE3069283
+    assert hdt_bytes.crc32c(bytes(range(32))) == 0x46DD794E
+    assert hdt_bytes.crc32c(b"") == 0
+    assert hdt_bytes.crc16(b"123456789") == 0xBB3D
+    assert hdt_bytes.crc8(b"123456789") == 0xF4
+
+
+def test_a_small_file_byte_by_byte(spark, tmp_path):
+    def checked(preamble: bytes, data: bytes, between: bytes = b"") -> bytes:
+        return preamble + bytes([hdt_bytes.crc8(preamble)]) + between + data + hdt_bytes.crc32c(data).to_bytes(4, "little")
+
+    triples = [("<x:a>", "<x:p>", '"t"@en'), ("<x:a>", "<x:p>", "<x:a>"), ("<x:a>", "<x:q>", "<x:a>")]
+    write_hdt(frame(spark, TRIPLES, triples), str(tmp_path / "out"), "x:")
+    content = (tmp_path / "out/part-000000.hdt").read_bytes()
+    assert content.startswith(b"$HDT\x01<http://purl.org/HDT/hdt#HDTv1>\0\0\x76\x35$HDT\x02ntriples\0length=")
+    block_starts = checked(b"\x01\x03\x82", bytes([0b111_000]))
+    assert checked(b"\x02\x82\x87\x90", b"x:p\0\x82q\0", block_starts) in content
+    list_ends = checked(b"\x01\x82", bytes([0b10])) + checked(b"\x01\x83", bytes([0b110]))
+    ids = checked(b"\x01\x02\x82", bytes([0b10_01])) + checked(b"\x01\x02\x83", bytes([0b01_10_01]))
+    assert content.endswith(list_ends + ids)
+
+
+def test_round_trip_over_several_files_and_chunks(spark, tmp_path):
+    random = Random(0)
+    nodes = ["_:b", *(f"<x:{'long' * 40}/{no}>" for no in range(150))]
+    literals = ['""', r'"a\"b\\\n🧪"@en', '"1"^^<x:t>']
+    triples = [(random.choice(nodes[:90]), f"<x:{no % 3}>", random.choice(nodes[40:] + literals * 9)) for no in range(900)]
+    files = write_hdt(frame(spark, TRIPLES, triples), str(tmp_path / "a graph"), "x:", triples_per_file=400)
+    assert sorted(row.triple_count for row in files.collect())[1:] == [400, 400]
+    assert_same_rows(read_hdt(spark, str(tmp_path / "a graph"), entries_per_chunk=37), set(triples))
+
+
+def test_other_files_are_refused(spark, tmp_path):
+    (tmp_path / "text.hdt").write_text("<a> <b> <c> .")
+    with pytest.raises(Exception, match="text.hdt is no readable HDT file"):
+        read_hdt(spark, str(tmp_path))
