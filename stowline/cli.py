@@ -24,6 +24,7 @@ from stowline.sinks.files import write_table
 from stowline.sinks.hdt import TRIPLES_PER_FILE, write_hdt
 from stowline.sources import tables
 from stowline.sources.hdt import read_hdt
+from stowline.sources.rdf_documents import read_documents
 from stowline.storage.repositories import CommitNote, Repositories
 from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.saved_tables import SavedTables
@@ -124,6 +125,12 @@ def check_content(spark: SparkSession, args: Namespace) -> None:
     write_table(stored_objects.scan_content(spark, args.tree), args.output)
 
 
+@command(option("files", help="Turtle, TriG, RDF/XML or JSON-LD: a file, folder or glob"), OUTPUT, BASE_IRI)
+def convert(spark: SparkSession, args: Namespace) -> JobResult:
+    """Convert RDF documents to N-Quads."""
+    return rdf.convert_documents(read_documents(spark, args.files), args.output, base_iri=args.base_iri)
+
+
 @command(option("text", help="N-Triples or N-Quads: a file, folder or glob"), OUTPUT, BASE_IRI)
 def build_store(spark: SparkSession, args: Namespace) -> None:
     """Encode RDF text as a triple store."""

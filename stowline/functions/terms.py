@@ -12,6 +12,7 @@ _ESCAPE_LETTERS = "tbnrf"
 _ESCAPED_CHARACTERS = "\t\b\n\r\f"
 _NEEDED_ESCAPES = {"\\": r"\\", '"': r'\"', "\n": r"\n", "\r": r"\r"}
 
+XSD = "http://www.w3.org/2001/XMLSchema#"
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -90,6 +91,14 @@ def literal_suffix(term: Column) -> Column:
     return F.substring_index(term, '"', -1)
 
 
+def character(hex_digits: Column) -> Column:
+    """The character with this code; U+FFFD for a surrogate or a code beyond Unicode."""
+    code = F.conv(hex_digits, 16, 10).cast("bigint")
+    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(hex_digits, 8, "0")))
+    is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return F.when(is_character, F.decode(utf32, "UTF-32")).otherwise(REPLACEMENT_CHARACTER)
+
+
 def _unescape(text: Column) -> Column:
     """Decode escapes once, left to right, by cutting the text into escapes and plain runs."""
 
@@ -98,16 +107,8 @@ def _unescape(text: Column) -> Column:
         return (
             F.when(~piece.startswith("\\"), piece)
             .when(F.length(body) == 1, F.translate(body, _ESCAPE_LETTERS, _ESCAPED_CHARACTERS))
-            .otherwise(_character(F.substr(body, F.lit(2))))
+            .otherwise(character(F.substr(body, F.lit(2))))
         )
 
     pieces = F.regexp_extract_all(text, F.lit(r"[^\\]+|\\u.{4}|\\U.{8}|\\."), 0)
     return F.array_join(F.transform(pieces, decode), "")
-
-
-def _character(hex_digits: Column) -> Column:
-    """The character with this code; U+FFFD for a surrogate or a code beyond Unicode."""
-    code = F.conv(hex_digits, 16, 10).cast("bigint")
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(hex_digits, 8, "0")))
-    is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(is_character, F.decode(utf32, "UTF-32")).otherwise(REPLACEMENT_CHARACTER)

@@ -10,8 +10,9 @@ from stowline.operators import dictionary
 from stowline.operators.keyed import union_all
 from stowline.operators.patterns import Graph, StatementTable
 from stowline.sinks.bindings import RESULT_WRITERS
-from stowline.sinks.files import choose_writers, write_formats, write_lines
+from stowline.sinks.files import choose_writers, write_formats, write_lines, write_table
 from stowline.sources import ntriples
+from stowline.sources.rdf_documents import parse_documents
 from stowline.sources.text_files import read_lines
 from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
@@ -42,6 +43,21 @@ def scan_statements(lines: DataFrame, output: str, *, base_iri: str) -> JobResul
     return finished("statement scan", good.unionByName(bad, allowMissingColumns=True), bad_lines=bad.count())
 
 
+def convert_documents(documents: DataFrame, output: str, *, base_iri: str) -> JobResult:
+    """Write Turtle, TriG, RDF/XML and JSON-LD documents as ``nquads`` text, ready to build a store from.
+
+    Gives the statements. Documents that can't be read are listed in ``unreadable_documents``.
+    """
+    is_valid = F.col("is_valid")
+    parsed, counts = materialize_measuring(
+        parse_documents(documents, base_iri), unreadable_documents=F.count_if(~is_valid)
+    )
+    statements = ntriples.valid_statements(parsed)
+    write_lines(statements.select(F.concat_ws(" ", *ntriples.QUAD, F.lit(".")).alias("line")), f"{output}/nquads")
+    write_table(parsed.where(~is_valid).select("object_key"), f"{output}/unreadable_documents")
+    return finished("document conversion", statements, **counts)
+
+
 def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str) -> TripleStore:
     """Encode the N-Triples or N-Quads text files at ``source`` as one store.
 

@@ -43,6 +43,13 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small but costly to work on, which Spark would judge by size and lump together."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -24,7 +24,6 @@ from stowline.sinks.files import write_lines
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_XSD = "http://www.w3.org/2001/XMLSchema#"
 _XSD_TYPES = {"boolean": "boolean", "integer": "integer", "long": "integer", "decimal": "decimal", "double": "double"}
 _TSV_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -105,7 +104,7 @@ def _as_terms(solutions: DataFrame) -> DataFrame:
     for field in solutions.schema:
         kind = field.dataType.typeName()
         if kind != "string":
-            datatype = _XSD + _XSD_TYPES[kind] if kind in _XSD_TYPES else None
+            datatype = terms.XSD + _XSD_TYPES[kind] if kind in _XSD_TYPES else None
             solutions = solutions.withColumn(field.name, terms.literal(F.col(field.name).cast("string"), datatype))
     return solutions
 

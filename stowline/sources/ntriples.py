@@ -18,14 +18,14 @@ QUAD = (*TRIPLE, "graph_term")
 _ASCII_IRI = "".join(rf"\x{code:x}" for code in range(0x21, 0x7F) if chr(code) not in '<>"')
 _IRI = rf'<(?>[{_ASCII_IRI}]*)[^<>"\x00-\x20]*>'
 _BLANK_NODE = r"_:[A-Za-z0-9_-]+"
-_ESCAPE = r"""\\[tbnrf"'\\]|\\u\p{XDigit}{4}|\\U\p{XDigit}{8}"""
+ESCAPE = r"""\\[tbnrf"'\\]|\\u\p{XDigit}{4}|\\U\p{XDigit}{8}"""
 # The possessive loops keep long literals from overflowing the matcher's stack.
-_LITERAL = rf'"(?:[^"\\]+|{_ESCAPE})*+"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*+|\^\^{_IRI})?'
+_LITERAL = rf'"(?:[^"\\]+|{ESCAPE})*+"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*+|\^\^{_IRI})?'
 _RESOURCE = f"{_IRI}|{_BLANK_NODE}"
-TERM = f"{_RESOURCE}|{_LITERAL}"
+_TERM = f"{_RESOURCE}|{_LITERAL}"
 _GAP = r"[ \t\r]*"
 _STATEMENT = (
-    rf"{_GAP}({_RESOURCE}){_GAP}({_IRI}){_GAP}({TERM}){_GAP}"
+    rf"{_GAP}({_RESOURCE}){_GAP}({_IRI}){_GAP}({_TERM}){_GAP}"
     rf"(?:({_RESOURCE}){_GAP})?\.{_GAP}(?:#.*)?"
 )
 _IGNORED_LINE = rf"\A{_GAP}(?:#|\z)"

@@ -1,0 +1,49 @@
+"""Turtle, TriG, RDF/XML and JSON-LD documents as the same statements that N-Triples lines give.
+
+Unlike N-Triples these syntaxes can't be split at line ends, so a document is one row and the work
+spreads over documents. Each reader names the constructs that it doesn't cover. A document with one of
+them or with broken syntax gives no statements at all, and is reported instead. As in
+N-Triples input, a relative datatype stays as it is written.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stowline.functions.file_types import file_type
+from stowline.operators.keyed import skew_join, union_all
+from stowline.sources.rdf_documents.json_ld import read_json_ld
+from stowline.sources.rdf_documents.rdf_xml import read_rdf_xml
+from stowline.sources.rdf_documents.turtle import read_turtle
+from stowline.storage.parallel import together
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The file at a path, or the files of a folder or glob, as input for :func:`parse_documents`."""
+    name = F.col("_metadata.file_path")
+    files = spark.read.text(str(path), wholetext=True)
+    text = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "")
+    return files.select(name.alias("object_key"), name.alias("file_path"), text.alias("text"))
+
+
+def parse_documents(documents: DataFrame, base_iri: str) -> DataFrame:
+    """object_key, is_valid, subj, pred, obj and graph_term from object_key, file_path and text.
+
+    The name decides the syntax, and files of other types are passed over. A document that can't be
+    read has a single row, with ``is_valid`` false.
+    """
+
+    def of_type(*names: str) -> DataFrame:
+        return documents.where(file_type(F.col("file_path")).isin(*names)).select("object_key", "text")
+
+    found = union_all(
+        together(
+            documents.sparkSession,
+            lambda: read_turtle(of_type("Turtle", "TriG"), base_iri),
+            lambda: read_rdf_xml(of_type("RDF/XML"), base_iri),
+            lambda: read_json_ld(of_type("JSON-LD"), base_iri),
+        )
+    )
+    is_fault = F.col("subj").isNull() | F.col("pred").isNull() | F.col("obj").isNull()
+    faulty = found.where(is_fault).select("object_key", F.lit(False).alias("is_valid")).distinct()
+    good = skew_join(found, faulty, ["object_key"], "left_anti").withColumn("is_valid", F.lit(True))
+    return faulty.unionByName(good, allowMissingColumns=True)

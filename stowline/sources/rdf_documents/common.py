@@ -1,0 +1,76 @@
+"""What the document readers share. They mark a fault by a statement that lacks a term."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowline.functions.paths import parent_folder
+from stowline.operators.keyed import union_all
+from stowline.sources.ntriples import QUAD
+from stowline.storage.workspace import materialize_measuring
+
+RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
+
+
+def iri(address: Column) -> Column:
+    return F.concat(F.lit("<"), address, F.lit(">"))
+
+
+def rdf_term(name: str) -> Column:
+    return F.lit(f"<{RDF}{name}>")
+
+
+def unnamed_node(place: Column) -> Column:
+    """A blank node that only this place in this document has."""
+    return F.concat(F.lit("_:"), F.md5(F.concat_ws(" ", place, "object_key")))
+
+
+def statement(subj: Column, pred: Column, obj: Column, graph_term: Column | None = None) -> Column:
+    terms = (subj, pred, obj, F.lit(None) if graph_term is None else graph_term)
+    return F.struct(*(term.cast("string").alias(name) for term, name in zip(terms, QUAD)))
+
+
+def fault_if(condition: Column) -> Column:
+    return F.when(condition, statement(F.lit(None), F.lit(None), F.lit(None)))
+
+
+def list_links(cell: Column, member: Column, next_cell: Column, graph_term: Column | None = None) -> Column:
+    """The two statements of a collection's cell. The last cell has a null ``next_cell``."""
+    return F.array(
+        statement(cell, rdf_term("first"), member, graph_term),
+        statement(cell, rdf_term("rest"), F.coalesce(next_cell, rdf_term("nil")), graph_term),
+    )
+
+
+def absolute(reference: Column, base: Column) -> Column:
+    """Resolve a reference as RFC 3986 says. One with dot segments isn't covered, and gives null."""
+    start = (
+        F.when((reference == "") | reference.startswith("#"), F.substring_index(base, "#", 1))
+        .when(reference.startswith("?"), F.regexp_extract(base, "[^?#]*", 0))
+        .when(reference.rlike(r"(?:\A|/)\.\.?(?:/|\z)"), F.lit(None))
+        .when(reference.startswith("//"), F.regexp_extract(base, SCHEME, 0))
+        .when(reference.startswith("/"), F.regexp_extract(base, f"{SCHEME}(?://[^/?#]*)?", 0))
+        .otherwise(parent_folder(F.regexp_replace(F.regexp_extract(base, "[^?#]*", 0), r"://[^/]*\z", "$0/")))
+    )
+    return F.when(reference.rlike(rf"\A{SCHEME}"), reference).otherwise(F.concat(start, reference))
+
+
+def overridden(inherited: Column, own: Column) -> Column:
+    """A map with the entries of ``own``, which may be null, in place of the inherited ones."""
+    return F.coalesce(F.map_zip_with(inherited, own, lambda _, old, new: F.coalesce(new, old)), inherited)
+
+
+def walk_down(top: DataFrame, visit: Callable[[DataFrame], DataFrame], below: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Gather statements from nested documents, one level a pass, since a level inherits from the last.
+
+    ``visit`` gives each row its array ``statements`` and ``has_children``; ``below`` gives those.
+    """
+    levels = []
+    while True:
+        level, found = materialize_measuring(visit(top), parents=F.count_if("has_children"))
+        levels.append(level.select("object_key", F.inline(F.array_compact("statements"))))
+        if not found["parents"]:
+            return union_all(levels)
+        top = below(level.where("has_children"))

@@ -1,0 +1,175 @@
+"""JSON-LD: nested objects as variants, exploded level by level under the context that they inherit.
+
+Contexts must be inline objects. They may set ``@base``, ``@vocab`` and ``@language``, and define
+prefixes, aliases of keywords and terms with ``@type`` or ``@language``. Not covered: remote and
+scoped contexts, ``@list``, ``@reverse``, ``@nest``, ``@set`` objects and index containers.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowline.functions import json_values, terms
+from stowline.functions.text import evaluated_once
+from stowline.sources.rdf_documents import common
+from stowline.sources.rdf_documents.common import iri, rdf_term, statement
+
+# The keywords that are covered in data, in a context and in a term's definition.
+_KEYWORDS = ("@context", "@id", "@type", "@graph", "@value", "@language")
+_CONTEXT_KEYWORDS = ("@base", "@vocab", "@language", "@version")
+_DEFINITION_KEYWORDS = ("@id", "@type", "@language", "@prefix")
+
+
+def read_json_ld(documents: DataFrame, base_iri: str) -> DataFrame:
+    nothing = F.lit(None).cast("string")
+    whole = documents.withColumn("document", json_values.parse_document(F.col("text"))).select(
+        "object_key",
+        F.lit("").alias("place"),
+        *(nothing.alias(name) for name in ("subject", "predicate", "graph_term")),
+        F.create_map(F.lit("@base"), F.create_map(F.lit("@id"), F.lit(base_iri))).alias("context"),
+        F.lit(None).cast("map<string,string>").alias("definition"),
+        F.coalesce(json_values.document_value(F.col("document")), F.parse_json(F.lit('"not JSON"'))).alias("value"),
+    )
+    return common.walk_down(_each_value(whole), _visit, _children)
+
+
+def _each_value(rows: DataFrame) -> DataFrame:
+    """One row per element where ``value`` is an array. Nulls state nothing."""
+    values = F.coalesce(json_values.elements(F.col("value")), F.array("value"))
+    return (
+        rows.select("*", F.posexplode(values).alias("no", "element"))
+        .withColumns({"place": F.concat_ws("/", "place", "no"), "value": F.col("element")})
+        .where(~F.is_variant_null("value"))
+        .select(rows.columns)
+    )
+
+
+def _defined(term: Column | str, keyword: str = "@id") -> Column:
+    """Contexts are held as term -> keyword -> text, with a plain definition under ``@id``."""
+    return F.try_element_at(F.try_element_at("context", F.lit(term)), F.lit(keyword))
+
+
+def _with_prefix_expanded(text: Column) -> Column:
+    prefix = F.when(text.contains(":") & ~text.contains("://"), F.substring_index(text, ":", 1))
+    return F.coalesce(F.concat(_defined(prefix), F.substr(text, F.length(prefix) + 2)), text)
+
+
+def _word(text: Column) -> Column:
+    """A key or type as a keyword or full address; null if the context gives it no meaning."""
+    meant = F.coalesce(_defined(text), text)
+    is_complete = meant.startswith("@") | meant.contains(":")
+    return F.when(is_complete, _with_prefix_expanded(meant)).when(meant != "", F.concat(_defined("@vocab"), meant))
+
+
+def _resource(address: Column) -> Column:
+    return F.when(address.startswith("_:"), address).otherwise(iri(common.absolute(address, _defined("@base"))))
+
+
+def _with_context(values: DataFrame) -> DataFrame:
+    """Apply an object's own context, and name its ``members`` by it. JSON null becomes empty text."""
+
+    def definition(_: Column, value: Column) -> Column:
+        plain = F.create_map(F.lit("@id"), F.try_variant_get(value, "$", "string"))
+        keywords = F.coalesce(F.try_variant_get(value, "$", "map<string,string>"), plain)
+        return F.transform_values(keywords, lambda _, text: F.coalesce(text, F.lit("")))
+
+    def is_covered(entry: Column) -> Column:
+        keywords = F.map_keys(F.map_filter(entry["value"], lambda _, text: text != "@set"))
+        is_known = ~entry["key"].startswith("@") | entry["key"].isin(*_CONTEXT_KEYWORDS)
+        return is_known & F.forall(keywords, lambda keyword: keyword.isin(*_DEFINITION_KEYWORDS))
+
+    fields = F.try_variant_get("value", "$", "map<string,variant>")
+    given = F.try_element_at("fields", F.lit("@context"))
+    own = F.transform_values(F.try_variant_get(given, "$", "map<string,variant>"), definition)
+    members = F.transform(F.map_entries("fields"), lambda entry: entry.withField("meaning", _word(entry["key"])))
+    return (
+        values.withColumn("fields", evaluated_once(fields))
+        .withColumn("own", own)
+        .withColumn("is_context_covered", F.coalesce(F.forall(F.map_entries("own"), is_covered), given.isNull()))
+        .withColumn("context", evaluated_once(common.overridden(F.col("context"), F.col("own"))))
+        .withColumn("members", evaluated_once(members))
+    )
+
+
+def _member(keyword: str) -> Column:
+    return F.get(F.filter("members", lambda member: member["meaning"] == keyword), 0)["value"]
+
+
+def _literal() -> Column:
+    """The term for ``scalar``, with the datatype or language that its object, term or context gives."""
+    kind, text = F.schema_of_variant("scalar"), F.col("scalar").cast("string")
+    native_type = (
+        F.when(kind == "BOOLEAN", "boolean").when(text.rlike(r"\A-?\d+\z"), "integer").otherwise("double")
+    )
+    datatype = F.coalesce(
+        F.when(~F.col("datatype").startswith("@"), F.col("datatype")),
+        F.when(kind != "STRING", F.concat(F.lit(terms.XSD), native_type)),
+    )
+    suffix = F.coalesce(
+        F.concat(F.lit("^^"), iri(datatype)), F.concat(F.lit("@"), F.nullif("language", F.lit(""))), F.lit("")
+    )
+    return F.when(~kind.rlike("ARRAY|OBJECT"), F.concat(terms.literal(text), suffix))
+
+
+def _visit(values: DataFrame) -> DataFrame:
+    term, graph, is_node, is_scalar = F.col("term"), F.col("graph_term"), F.col("is_node"), F.col("members").isNull()
+
+    def setting(keyword: str) -> Column:
+        of_term = F.coalesce(F.try_element_at("definition", F.lit(keyword)), _defined(keyword))
+        return F.when(is_scalar, of_term).otherwise(_member(keyword).cast("string"))
+
+    def typing(name: Column) -> Column:
+        return statement(term, rdf_term("type"), iri(_word(name.cast("string"))), graph)
+
+    scalar = F.when(is_scalar, F.col("value")).otherwise(_member("@value"))
+    is_link = is_scalar & (F.schema_of_variant("value") == "STRING")
+    address = (
+        F.when(is_node, _with_prefix_expanded(_member("@id").cast("string")))
+        .when(is_link & (F.col("datatype") == "@id"), _with_prefix_expanded(F.col("value").cast("string")))
+        .when(is_link & (F.col("datatype") == "@vocab"), _word(F.col("value").cast("string")))
+    )
+    spelled = F.when(F.col("address").isNotNull(), _resource(F.col("address"))).when(
+        is_node, common.unnamed_node(F.col("place"))
+    )
+    types = F.coalesce(json_values.elements(_member("@type")), F.array_compact(F.array(_member("@type"))))
+    has_other_keyword = F.exists("members.meaning", lambda word: word.startswith("@") & ~word.isin(*_KEYWORDS))
+    is_stray = ~is_node & F.col("subject").isNull()
+    own = F.array(
+        common.fault_if(~F.col("is_context_covered") | has_other_keyword | is_stray),
+        F.when(F.col("subject").isNotNull(), statement(F.col("subject"), F.col("predicate"), term, graph)),
+    )
+    nested = F.filter("members", lambda member: ~member["meaning"].startswith("@") | (member["meaning"] == "@graph"))
+    # At the top, an object with nothing but a graph only wraps the default graph.
+    is_wrapper = (F.col("place") == "/0") & F.forall("members.meaning", lambda word: word.isin("@context", "@graph"))
+    return (
+        _with_context(values)
+        .withColumns({"scalar": scalar, "datatype": setting("@type"), "language": setting("@language")})
+        .withColumns({"is_node": F.col("scalar").isNull(), "datatype": F.coalesce(_word(F.col("datatype")), "datatype")})
+        .withColumn("address", evaluated_once(address))
+        .withColumn("term", evaluated_once(spelled.otherwise(_literal())))
+        .select(
+            "object_key",
+            "place",
+            "context",
+            term,
+            graph,
+            F.when(is_wrapper, graph).otherwise(term).alias("inner_graph"),
+            nested.alias("nested"),
+            (F.size(nested) > 0).alias("has_children"),
+            F.when(is_node, F.concat(own, F.transform(types, typing))).otherwise(own).alias("statements"),
+        )
+    )
+
+
+def _children(nodes: DataFrame) -> DataFrame:
+    is_property = F.col("meaning") != "@graph"
+    members = nodes.select("*", F.inline("nested")).select(
+        "object_key",
+        F.concat_ws("/", "place", F.md5("key")).alias("place"),
+        F.when(is_property, F.col("term")).alias("subject"),
+        F.when(is_property, iri(F.col("meaning"))).alias("predicate"),
+        F.when(is_property, F.col("graph_term")).otherwise(F.col("inner_graph")).alias("graph_term"),
+        "context",
+        F.try_element_at("context", "key").alias("definition"),
+        "value",
+    )
+    return _each_value(members)

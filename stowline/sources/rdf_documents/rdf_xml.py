@@ -1,0 +1,194 @@
+"""RDF/XML: one row per element, joined to its parent level by level.
+
+Not covered: ``rdf:parseType="Literal"``, ``rdf:li`` and reification by ``rdf:ID``.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stowline.functions import terms
+from stowline.functions.text import evaluated_once, translate_word
+from stowline.operators.keyed import skew_join, spread
+from stowline.sources.rdf_documents import common
+from stowline.sources.rdf_documents.common import RDF, absolute, iri, rdf_term, statement, unnamed_node
+from stowline.storage.workspace import materialize
+
+_XML = "http://www.w3.org/XML/1998/namespace"
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&", "&quot;": '"', "&apos;": "'"}
+# The attributes that belong to the syntax. Any other attribute is a property.
+_SYNTAX_ATTRIBUTES = ("about", "resource", "ID", "nodeID", "datatype", "parseType")
+
+_CDATA = r"<!\[CDATA\[(?s:.*?)\]\]>"
+_QUOTED = r"""(["'])((?s:.*?))\2"""
+_ATTRIBUTE = rf"([^\s=<>]+)\s*=\s*{_QUOTED}"
+_TAG = r"""<(/?)([^\s/<>!]+)((?:\s+[^\s=<>]+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+)\s*(/?)>"""
+_TAG_AND_TEXT = rf"{_TAG}((?:[^<]+|{_CDATA})*+)"
+_NO_CONTENT = rf"(?s)({_CDATA})|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
+
+
+def read_rdf_xml(documents: DataFrame, base_iri: str) -> DataFrame:
+    tags = materialize(_tags(documents))
+    elements = tags.where(~F.col("is_fault") & ~F.col("is_end"))
+    outside = {
+        "expects": F.lit("document"),
+        "subject": F.lit(None).cast("string"),
+        "predicate": F.lit(None).cast("string"),
+        "namespaces": F.create_map(F.lit("xmlns:xml"), F.lit(_XML)),
+        "base": F.lit(base_iri),
+        "language": F.lit(""),
+    }
+
+    def children(parents: DataFrame) -> DataFrame:
+        contexts = parents.select("object_key", F.col("no").alias("parent"), *outside)
+        return skew_join(elements, contexts, ["object_key", "parent"])
+
+    found = common.walk_down(elements.where(F.col("parent").isNull()).withColumns(outside), _visit, children)
+    return found.unionByName(tags.where("is_fault").select("object_key"), allowMissingColumns=True)
+
+
+def _tags(documents: DataFrame) -> DataFrame:
+    """Every tag with its name, attributes, following text and ``parent``."""
+
+    def expand(text: Column, declaration: Column) -> Column:
+        name, value = (F.regexp_extract(declaration, rf"(\S+)\s+{_QUOTED}", group) for group in (1, 3))
+        return F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), value)
+
+    declarations = F.regexp_extract_all("text", F.lit(rf"<!ENTITY\s+(\S+\s+{_QUOTED})"))
+    content = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), _NO_CONTENT, "$1")
+    pieces = F.regexp_extract_all(F.aggregate(F.reverse(declarations), content, expand), F.lit(f"{_TAG_AND_TEXT}|<"), 0)
+    slash, name, listed, final_slash, text = (F.regexp_extract("piece", _TAG_AND_TEXT, group) for group in range(1, 6))
+    names, values = (F.regexp_extract_all(listed, F.lit(_ATTRIBUTE), group) for group in (1, 3))
+    attributes = F.when(F.array_distinct(names) == names, F.map_from_arrays(names, F.transform(values, _unescaped)))
+    cut = spread(documents, "object_key").select("object_key", F.posexplode_outer(pieces).alias("no", "piece"))
+    tags = cut.select(
+        "object_key",
+        "no",
+        name.alias("name"),
+        attributes.alias("attributes"),
+        F.when(final_slash == "", _unescaped(text)).otherwise("").alias("text"),
+        F.when(slash == "/", -1).when(final_slash == "/", 0).otherwise(1).alias("step"),
+    )
+    in_order = Window.partitionBy("object_key").orderBy("no")
+    step, depth = F.col("step"), F.col("depth")
+    # The last tag before it that has left the document at a depth is that depth's open element.
+    sides = F.when(step == 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    level = Window.partitionBy("object_key", depth - step + F.col("is_inside").cast("int")).orderBy("no")
+    opener = F.last(F.when(F.col("is_inside"), F.struct("no", "name")), ignorenulls=True).over(level)
+    is_sound = (F.col("name") != "") & F.col("attributes").isNotNull() & (F.col("is_last") == (depth == 0))
+    is_matched = (step != -1) | (F.col("opener.name") == F.col("name"))
+    return (
+        tags.withColumns({"depth": F.sum(step).over(in_order), "next_step": F.lead(step).over(in_order)})
+        .withColumns({"is_last": F.col("next_step").isNull(), "has_children": (step == 1) & (F.col("next_step") != -1)})
+        .withColumn("is_inside", F.explode(sides))
+        .withColumn("opener", opener)
+        .where(~F.col("is_inside"))
+        .withColumns({"parent": F.col("opener.no"), "is_end": step == -1})
+        .withColumn("is_fault", ~F.coalesce(is_sound & is_matched, F.lit(False)))
+        .select("object_key", "no", "parent", "name", "attributes", "text", "has_children", "is_end", "is_fault")
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    """The text without CDATA marks and references; null if it refers to an unknown entity."""
+
+    def decode(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"&#x?(\w+);", 1)
+        return (
+            F.when(piece.startswith("<"), F.substr(piece, F.lit(10), F.length(piece) - 12))
+            .when(~piece.startswith("&"), piece)
+            .when(piece.startswith("&#x"), terms.character(digits))
+            .when(piece.startswith("&#"), terms.character(F.conv(digits, 10, 16)))
+            .otherwise(translate_word(piece, _ENTITIES))
+        )
+
+    pattern = rf"[^&<]+|{_CDATA}|&(?:#x\p{{XDigit}}{{1,8}};|#\d{{1,8}};|\w+;)?"
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), decode)
+    return F.when(~text.rlike("[&<]"), text).when(F.forall(pieces, F.isnotnull), F.array_join(pieces, ""))
+
+
+def _expanded(name: Column) -> Column:
+    prefix = F.when(name.contains(":"), F.substring_index(name, ":", 1))
+    namespace = F.try_element_at("namespaces", F.concat_ws(":", F.lit("xmlns"), prefix))
+    return F.concat(namespace, F.substring_index(name, ":", -1))
+
+
+def _with_context(elements: DataFrame) -> DataFrame:
+    """Apply an element's own namespaces, base and language, and sort its attributes by meaning."""
+
+    def own(name: str) -> Column:
+        return F.try_element_at("attributes", F.lit(name))
+
+    def syntax(name: str) -> Column:
+        return F.get(F.filter("named", lambda entry: entry["key"] == RDF + name), 0)["value"]
+
+    meaningful = F.map_entries(F.map_filter("attributes", lambda name, _: ~name.startswith("xml")))
+    named = F.transform(meaningful, lambda entry: entry.withField("key", _expanded(entry["key"])))
+    reserved = [RDF + name for name in _SYNTAX_ATTRIBUTES]
+    declared = F.map_filter("attributes", lambda name, _: name.startswith("xmlns"))
+    inherited = {
+        "namespaces": common.overridden(F.col("namespaces"), declared),
+        "base": F.coalesce(absolute(own("xml:base"), F.col("base")), "base"),
+        "language": F.coalesce(own("xml:lang"), "language"),
+    }
+    return (
+        elements.withColumns(inherited)
+        .withColumn("named", evaluated_once(named))
+        .withColumns({"tag": iri(_expanded(F.col("name"))), **{name: syntax(name) for name in _SYNTAX_ATTRIBUTES}})
+        .withColumn("properties", F.filter("named", lambda entry: ~F.coalesce(entry["key"], F.lit("")).isin(reserved)))
+        .withColumn("next_no", F.lead("no").over(Window.partitionBy("object_key", "parent").orderBy("no")))
+    )
+
+
+def _visit(elements: DataFrame) -> DataFrame:
+    """Elements alternate between nodes and properties, so each tells its children what it ``expects``."""
+    expects, tag, parse_type, node = F.col("expects"), F.col("tag"), F.col("parseType"), F.col("node")
+
+    def resolved(reference: Column) -> Column:
+        return iri(absolute(reference, F.col("base")))
+
+    def tagged(text: Column) -> Column:
+        return F.concat(terms.literal(text), F.when(F.col("language") != "", "@").otherwise(""), "language")
+
+    def cell(no: Column) -> Column:
+        return F.when(no.isNotNull(), unnamed_node(F.concat(F.lit("cell"), no)))
+
+    def attribute(entry: Column) -> Column:
+        value = F.when(entry["key"] == RDF + "type", resolved(entry["value"])).otherwise(tagged(entry["value"]))
+        return statement(node, iri(entry["key"]), value)
+
+    is_property = expects == "property"
+    is_wrapper = (expects == "document") & (tag == rdf_term("RDF"))
+    holds_node = is_property & parse_type.isNull() & F.col("has_children")
+    reference = F.coalesce("about", "resource", F.concat(F.lit("#"), "ID"))
+    blank = F.coalesce(F.concat(F.lit("_:"), "nodeID"), unnamed_node(F.col("no")))
+    typed = F.concat(terms.literal(F.col("text")), F.lit("^^"), iri(F.col("datatype")))
+    value = (
+        F.when(parse_type == "Collection", F.when(F.col("has_children"), cell(F.col("no") + 1)).otherwise(rdf_term("nil")))
+        .when(F.coalesce(parse_type, reference, "nodeID").isNotNull() | (F.size("properties") > 0), node)
+        .when(F.col("datatype").isNotNull(), typed)
+        .otherwise(tagged(F.col("text")))
+    )
+    is_uncovered = ~parse_type.isin("Resource", "Collection") | (tag == rdf_term("li")) | (is_property & F.col("ID").isNotNull())
+    own = F.array(
+        common.fault_if(is_uncovered | tag.isNull() | F.exists("named.value", F.isnull)),
+        F.when(is_property & ~holds_node, statement(F.col("subject"), tag, value)),
+        F.when(expects == "object", statement(F.col("subject"), F.col("predicate"), node)),
+        F.when(~is_property & ~is_wrapper & (tag != rdf_term("Description")), statement(node, rdf_term("type"), tag)),
+    )
+    links = F.when(expects == "member", common.list_links(cell(F.col("no")), node, cell(F.col("next_no"))))
+    next_expected = (
+        F.when(is_wrapper, "subject").when(holds_node, "object").when(parse_type == "Collection", "member").otherwise("property")
+    )
+    nodes = _with_context(elements).withColumn("node", F.when(reference.isNull(), blank).otherwise(resolved(reference)))
+    return nodes.select(
+        "object_key",
+        "no",
+        "has_children",
+        F.concat(own, links.otherwise(F.array()), F.transform("properties", attribute)).alias("statements"),
+        next_expected.alias("expects"),
+        F.when(holds_node, F.col("subject")).otherwise(node).alias("subject"),
+        tag.alias("predicate"),
+        "namespaces",
+        "base",
+        "language",
+    )

@@ -1,0 +1,152 @@
+"""Turtle and TriG: one row per token, and windows that give each object its subject and predicate.
+
+Not covered: a relative ``@base``, ``[]`` as a graph's name, and quoted triples.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from stowline.functions.terms import XSD
+from stowline.functions.text import capture, evaluated_once, replace_all
+from stowline.operators.keyed import spread
+from stowline.sources.ntriples import ESCAPE
+from stowline.sources.rdf_documents.common import SCHEME, absolute, iri, list_links, rdf_term, statement, unnamed_node
+from stowline.storage.workspace import materialize
+
+_IRI = r'<[^<>"\x00-\x20]*>'
+_PREFIX = r"(?:\p{L}[\p{L}\p{N}_.-]*)?:"
+_LETTER = r"[\p{L}\p{M}\p{N}_:%·-]|\\\p{Punct}"
+_LOCAL = rf"(?:\.*+(?:{_LETTER}))*+"
+_STRING = "|".join(
+    rf"{quote * 3}(?:[^{quote}\\]+|{ESCAPE}|{quote}(?!{quote * 2}))*+{quote * 3}"
+    rf"|{quote}(?:[^{quote}\\\n\r]+|{ESCAPE})*+{quote}"
+    for quote in "\"'"
+)
+# Each kind of token by the symbol that stands for it below. Punctuation stands for itself.
+_TOKENS = {
+    "I": rf"{_IRI}|{_PREFIX}{_LOCAL}",
+    "L": rf"(?:{_STRING})(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*+|\^\^(?:{_IRI}|{_PREFIX}{_LOCAL}))?",
+    "B": rf"_:(?=[\p{{L}}\p{{N}}_]){_LOCAL}",
+    "N": r"[+-]?(?:(?:\d+\.?\d*|\.\d+)[eE][+-]?\d+|\d*\.\d+|\d+)|true\b|false\b",
+    "a": r"a\b",
+    "E": r"\(\s*\)",
+    "P": rf"@prefix\s*{_PREFIX}\s*{_IRI}\s*\.|(?i:prefix)\s+{_PREFIX}\s*{_IRI}",
+    "D": rf"@base\s*(?=<{SCHEME}){_IRI}\s*\.|(?i:base)\s*(?=<{SCHEME}){_IRI}",
+    "G": r"(?i:graph)\b",
+}
+# The grammar over those symbols, for a document's top level or the inside of one pair of brackets.
+# Inside, the opening bracket is written ``s`` as the subject of properties or ``c`` for a collection.
+_OBJECT = r"[ILBNE\[(]"
+_PROPERTIES = rf"[Ia]{_OBJECT}(?:,{_OBJECT}|;++[Ia]{_OBJECT})*+;*+"
+_TRIPLES = rf"(?:[IBE(]{_PROPERTIES}|\[(?:{_PROPERTIES})?)"
+_TOP_LEVEL = rf"(?:[PD]|{_TRIPLES}\.|(?:G?[IB])?\{{(?:{_TRIPLES}(?:\.|(?=\}})))*+\}})*+"
+_WELL_FORMED = rf"\A(?:{_TOP_LEVEL}|s(?:{_PROPERTIES})?\]|c{_OBJECT}++\))\z"
+
+
+def read_turtle(documents: DataFrame, base_iri: str) -> DataFrame:
+    tokens = materialize(_with_scopes(_with_terms(_tokens(documents), base_iri)))
+    symbols = F.array_join(F.sort_array(F.collect_list(F.struct("no", "symbol")))["symbol"], "")
+    shapes = tokens.groupBy("object_key", "scope").agg(symbols.alias("shape"))
+    faults = shapes.where(~F.col("shape").rlike(_WELL_FORMED)).select("object_key")
+    return materialize(_statements(tokens).unionByName(faults, allowMissingColumns=True))
+
+
+def _in_order(*within: str | Column) -> WindowSpec:
+    return Window.partitionBy("object_key", *within).orderBy("no")
+
+
+def _latest(condition: Column, value: Column, *within: str | Column) -> Column:
+    return F.last(F.when(condition, value), ignorenulls=True).over(_in_order(*within))
+
+
+def _tokens(documents: DataFrame) -> DataFrame:
+    token = F.col("token")
+    texts = F.regexp_extract_all("text", F.lit("|".join([r"#[^\n\r]*", *_TOKENS.values(), r"\S"])), 0)
+    kinds = (F.when(token.rlike(rf"\A(?:{pattern})\z"), symbol) for symbol, pattern in _TOKENS.items())
+    symbol = F.coalesce(F.when(token.isin(*".;,[](){}"), token), *kinds, F.lit("?"))
+    tokens = spread(documents, "object_key").select("object_key", F.posexplode(texts).alias("no", "token"))
+    return tokens.where(~token.startswith("#")).withColumn("symbol", evaluated_once(symbol))
+
+
+def _with_terms(tokens: DataFrame, base_iri: str) -> DataFrame:
+    """Spell each token as a term, by the base, prefixes and graph that hold where it stands."""
+    token, symbol, name = F.col("token"), F.col("symbol"), F.col("name")
+    string = F.regexp_extract(token, rf"\A(?:{_STRING})", 0)
+    suffix = F.substr(token, F.length(string) + 1)
+    tokens = tokens.withColumn("name", F.when(symbol == "L", capture(suffix, r"\A\^\^(.+)")).when(symbol.isin(*"IPD"), token))
+    bracketed = F.when(name.contains("<"), F.regexp_extract(name, "<(.*)>", 1))
+    base = F.coalesce(_latest(symbol == "D", bracketed), F.lit(base_iri))
+    address = F.when(symbol == "L", bracketed).otherwise(absolute(bracketed, base))
+    prefix = F.regexp_extract(name, rf"\A(?:@prefix\s*|(?i:prefix)\s+)?({_PREFIX})", 1)
+    graph = F.when((symbol == "{") & F.lag(symbol).over(_in_order()).isin(*"IB"), F.lag("term").over(_in_order()))
+    local = F.replace(F.substr(name, F.length("prefix") + 1), F.lit("\\"))
+    named = iri(F.coalesce("address", F.concat("namespace", local)))
+    number_type = (
+        F.when(token.isin("true", "false"), "boolean")
+        .when(token.rlike("[eE]"), "double")
+        .when(token.contains("."), "decimal")
+        .otherwise("integer")
+    )
+    term = (
+        F.when(symbol == "I", named)
+        .when(symbol == "L", F.concat(_requoted(string), F.when(name.isNull(), suffix).otherwise(F.concat(F.lit("^^"), named))))
+        .when(symbol == "B", token)
+        .when(symbol == "N", F.concat(F.lit('"'), token, F.lit(f'"^^<{XSD}'), number_type, F.lit(">")))
+        .when(symbol == "a", rdf_term("type"))
+        .when(symbol == "E", rdf_term("nil"))
+        .when(symbol.isin(*"[("), unnamed_node(F.col("no")))
+    )
+    return (
+        tokens.withColumns({"address": address, "prefix": prefix})
+        .withColumn("namespace", _latest(symbol == "P", F.col("address"), "prefix"))
+        .withColumn("term", term)
+        .withColumn("opened_graph", graph.otherwise(""))
+        .withColumn("graph_term", _latest(symbol.isin(*"{}"), F.col("opened_graph")))
+        .select(
+            "object_key",
+            "no",
+            F.when(symbol.isin(*"IL") & F.col("term").isNull(), "?").otherwise(symbol).alias("symbol"),
+            "term",
+            F.nullif("graph_term", F.lit("")).alias("graph_term"),
+        )
+    )
+
+
+def _requoted(string: Column) -> Column:
+    """A string in any of the four kinds of quotes, in plain double quotes on one line."""
+    text = F.regexp_extract(string, "(?s)\\A(\"\"\"|'''|\"|')(.*)\\1\\z", 2)
+    escaped = replace_all(F.regexp_replace(text, r'\\(.)|(")', r"\\$1$2"), {"\n": r"\n", "\r": r"\r"})
+    return F.concat(F.lit('"'), escaped, F.lit('"'))
+
+
+def _with_scopes(tokens: DataFrame) -> DataFrame:
+    """Add ``scope``, the number of the enclosing bracket. That bracket also gets a row inside."""
+    symbol = F.col("symbol")
+    opens, closes = (symbol.isin(*brackets).cast("int") for brackets in ("[(", "])"))
+    levelled = tokens.withColumn("level", F.sum(opens - closes).over(_in_order()) - opens + closes)
+    both_sides = F.when(opens == 1, F.array(symbol, F.translate(symbol, "[(", "sc"))).otherwise(F.array(symbol))
+    is_inner = symbol.isin(*"sc")
+    return (
+        levelled.withColumn("symbol", F.explode(both_sides))
+        .withColumn("level", F.col("level") + is_inner.cast("int"))
+        .withColumn("scope", _latest(is_inner, F.col("no"), "level"))
+        .drop("level")
+    )
+
+
+def _statements(tokens: DataFrame) -> DataFrame:
+    scope, symbol, term, graph = _in_order("scope"), F.col("symbol"), F.col("term"), F.col("graph_term")
+    before, before_that = (F.lag(symbol, steps, ".").over(scope) for steps in (1, 2))
+    is_subject = before.isin(*".{}PDG")
+    is_predicate = ~is_subject & ((before == ";") | before_that.isin(*".{}PDG"))
+    triple = statement(_latest(is_subject, term, "scope"), _latest(is_predicate, term, "scope"), term, graph)
+
+    def cell(no: Column) -> Column:
+        return unnamed_node(F.concat(F.lit("cell"), no))
+
+    own_cell = F.when(before == "c", F.lag(term).over(scope)).otherwise(cell(F.col("no")))
+    next_cell = F.when(F.lead(symbol).over(scope) != ")", cell(F.lead("no").over(scope)))
+    found = F.when(F.first(symbol).over(scope) == "c", list_links(own_cell, term, next_cell, graph)).when(
+        ~is_predicate, F.array(triple)
+    )
+    return tokens.withColumn("found", F.when(term.isNotNull() & ~is_subject, found)).select("object_key", F.inline("found"))

@@ -1,0 +1,183 @@
+"""Turtle, TriG, RDF/XML and JSON-LD against the statements that they mean. Broken input is made up."""
+
+import json
+import re
+from collections import defaultdict
+
+import pytest
+
+from stowline.sources.rdf_documents import parse_documents
+from tests.support import frame
+
+RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+XSD = "http://www.w3.org/2001/XMLSchema#"
+
+TURTLE = r"""
+@prefix : <e:> .  # a "comment" .
+PREFIX p: <old/>
+:s a :C ; :p "a # b ."@en-GB, 'say "so"', '''two
+lines''', "1"^^:t, -5, 1.5, 2e3, true ;; :q p:x\,y.z .
+@base <http://h/dir/file#x> . @prefix p: <new/> .
+<#f> :q p:x, </top>, <>, () .
+[ :in [ :deep _:b1 ] ] :list ( :one [] ) .
+"""
+TURTLE_STATEMENTS = r"""
+<e:s> rdf:type <e:C>
+<e:s> <e:p> "a # b ."@en-GB
+<e:s> <e:p> "say \"so\""
+<e:s> <e:p> "two\nlines"
+<e:s> <e:p> "1"^^<e:t>
+<e:s> <e:p> "-5"^^xsd:integer
+<e:s> <e:p> "1.5"^^xsd:decimal
+<e:s> <e:p> "2e3"^^xsd:double
+<e:s> <e:p> "true"^^xsd:boolean
+<e:s> <e:q> <http://b/old/x,y.z>
+<http://h/dir/file#f> <e:q> <http://h/dir/new/x>
+<http://h/dir/file#f> <e:q> <http://h/top>
+<http://h/dir/file#f> <e:q> <http://h/dir/file>
+<http://h/dir/file#f> <e:q> rdf:nil
+?outer <e:in> ?inner
+?inner <e:deep> _:b1
+?outer <e:list> ?head
+?head rdf:first <e:one>
+?head rdf:rest ?tail
+?tail rdf:first ?empty
+?tail rdf:rest rdf:nil
+"""
+TRIG = "@prefix : <e:> . :g { :a :p :b . :a :p [ :q :c ] } :d :p :e . GRAPH _:g { :f :p :g . } { :h :p :i }"
+TRIG_STATEMENTS = """
+<e:a> <e:p> <e:b> <e:g>
+<e:a> <e:p> ?x <e:g>
+?x <e:q> <e:c> <e:g>
+<e:d> <e:p> <e:e>
+<e:f> <e:p> <e:g> _:g
+<e:h> <e:p> <e:i>
+"""
+XML = f"""<?xml version="1.0"?>
+<!DOCTYPE r:RDF [ <!ENTITY e "e:"> ]>
+<r:RDF xmlns:r="{RDF}" xmlns="e:" xml:lang="en"> <!-- <decoy/> -->
+  <C r:about="s" xmlns:o='o:' o:short="a &gt; b">
+    <p>x &amp;lt; &#233;&#x1F9EA;<![CDATA[<!--"raw"-->]]></p>
+    <p xml:lang=""/>
+    <p r:datatype="&e;t">007</p>
+    <q r:nodeID="b1"/>
+    <q><r:Description r:ID="f" xml:base="http://h/file"><q r:resource="near"/></r:Description></q>
+    <in r:parseType="Resource"><deep r:resource="e:x"/></in>
+    <list r:parseType="Collection"><r:Description r:about="e:one"/><C/></list>
+  </C>
+</r:RDF>"""
+XML_STATEMENTS = r"""
+<http://b/s> rdf:type <e:C>
+<http://b/s> <o:short> "a > b"@en
+<http://b/s> <e:p> "x &lt; é🧪<!--\"raw\"-->"@en
+<http://b/s> <e:p> ""
+<http://b/s> <e:p> "007"^^<e:t>
+<http://b/s> <e:q> _:b1
+<http://b/s> <e:q> <http://h/file#f>
+<http://h/file#f> <e:q> <http://h/near>
+<http://b/s> <e:in> ?inner
+?inner <e:deep> <e:x>
+<http://b/s> <e:list> ?head
+?head rdf:first <e:one>
+?head rdf:rest ?tail
+?tail rdf:first ?member
+?tail rdf:rest rdf:nil
+?member rdf:type <e:C>
+"""
+JSON_LD = {
+    "@context": {"e": "http://e/", "id": "@id", "@language": "en", "link": {"@id": "e:q", "@type": "@id"}},
+    "@graph": [
+        {
+            "id": "s",
+            "@type": ["e:C", "http://e/D"],
+            "e:p": ["text", 5, True, None, {"@value": "plain"}, {"@value": "1", "@type": "e:t"}],
+            "link": "_:b1",
+            "undefined": "is dropped",
+            "e:in": {"@context": {"@vocab": "v:", "@language": None}, "deep": 'a"b'},
+        },
+        {"id": "e:g", "@graph": {"id": "e:a", "link": "e:b"}},
+    ],
+}
+JSON_LD_STATEMENTS = r"""
+<http://b/s> rdf:type <http://e/C>
+<http://b/s> rdf:type <http://e/D>
+<http://b/s> <http://e/p> "text"@en
+<http://b/s> <http://e/p> "5"^^xsd:integer
+<http://b/s> <http://e/p> "true"^^xsd:boolean
+<http://b/s> <http://e/p> "plain"
+<http://b/s> <http://e/p> "1"^^<http://e/t>
+<http://b/s> <http://e/q> _:b1
+<http://b/s> <http://e/in> ?inner
+?inner <v:deep> "a\"b"
+<http://e/a> <http://e/q> <http://e/b> <http://e/g>
+"""
+READABLE = {
+    "a.ttl": (TURTLE, TURTLE_STATEMENTS),
+    "a.trig": (TRIG, TRIG_STATEMENTS),
+    "a.owl": (XML, XML_STATEMENTS),
+    "a.jsonld": (json.dumps(JSON_LD), JSON_LD_STATEMENTS),
+    "empty.ttl": ("# nothing", ""),
+    "other.csv": ("a,b", ""),
+}
+
+
+def in_xml(content: str) -> str:
+    return f'<r:Description xmlns:r="{RDF}" xmlns="e:"><fine>x</fine>{content}</r:Description>'
+
+
+REFUSED = {
+    "no-dot.ttl": "<a> <b> <c> . <a> <b> <c>",
+    "unknown-prefix.ttl": "<a> <b> x:c .",
+    "four-terms.ttl": "<a> <b> <c> <d> .",
+    "literal-subject.ttl": '"a" <b> <c> .',
+    "open-bracket.ttl": "<a> <b> [ <c> <d> .",
+    "wrong-bracket.ttl": "<a> <b> ( <c> ] .",
+    "open-graph.trig": "<g> { <a> <b> <c> .",
+    "cut.rdf": in_xml("")[:-16],
+    "crossed.rdf": in_xml("<a><b></a></b>"),
+    "entity.rdf": in_xml("<a>&unknown;</a>"),
+    "prefix.rdf": in_xml("<x:a/>"),
+    "twice.rdf": in_xml('<a r:resource="1" r:resource="2"/>'),
+    "markup.rdf": in_xml('<a r:parseType="Literal"><b/></a>'),
+    "text.rdf": "no XML",
+    "cut.jsonld": '{"e:p": 1',
+    "remote.jsonld": '{"@context": "http://elsewhere.example/", "e:p": 1}',
+    "list.jsonld": '{"e:p": 1, "e:q": {"@list": [1]}}',
+    "container.jsonld": '{"@context": {"p": {"@id": "e:p", "@container": "@list"}}, "p": [1]}',
+}
+
+
+def shape(statements: list[tuple]) -> list[tuple]:
+    """The statements with each unnamed node replaced by a description of its surroundings."""
+    unnamed = {term for terms in statements for term in terms if re.fullmatch(r"\?\w+|_:[0-9a-f]{32}", term)}
+    names = dict.fromkeys(unnamed, "")
+    for _ in range(3):
+        described = [tuple(names.get(term, term) for term in terms) for terms in statements]
+        names = {
+            node: str(sorted((terms.index(node), text) for terms, text in zip(statements, described) if node in terms))
+            for node in unnamed
+        }
+    return sorted(described)
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    texts = {name: text for name, (text, _) in READABLE.items()} | REFUSED
+    documents = frame(spark, "object_key string, file_path string, text string", [(n, n, texts[n]) for n in texts])
+    rows = defaultdict(list)
+    for row in parse_documents(documents, "http://b/").collect():
+        rows[row.object_key].append(row)
+    return rows
+
+
+@pytest.mark.parametrize("name", READABLE)
+def test_document_gives_its_statements(parsed, name):
+    expected = re.sub(r"rdf:(\w+)", rf"<{RDF}\1>", re.sub(r"xsd:(\w+)", rf"<{XSD}\1>", READABLE[name][1]))
+    expected = [tuple(re.findall(r'".*"\S*|\S+', line)) for line in expected.splitlines() if line]
+    assert all(row.is_valid for row in parsed[name])
+    assert shape([tuple(filter(None, row[2:])) for row in parsed[name]]) == shape(expected)
+
+
+@pytest.mark.parametrize("name", REFUSED)
+def test_document_is_refused_as_a_whole(parsed, name):
+    assert parsed[name] == [(name, False, None, None, None, None)]
