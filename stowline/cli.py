@@ -236,7 +236,9 @@ def submit(spark: SparkSession, args: Namespace) -> JobResult:
 def status(spark: SparkSession, args: Namespace) -> JobResult:
     """Report the state of loads."""
     polls = tables.STATUS_POLLS.read_for_parsing(spark, args.data)
-    return loading.export_status_report(polls, args.output, load_ids=args.load_ids, limit=args.limit, formats=args.format)
+    return loading.export_status_report(
+        polls, args.output, load_ids=args.load_ids, limit=args.limit, formats=args.format
+    )
 
 
 @command(*SIDES, DATA, OUTPUT, *TRANSFER, flag("--delete-excluded", "also delete what the filters leave out"))

@@ -144,8 +144,8 @@ def sort_text(spark: SparkSession, path: str) -> None:
 
 def _answer_sql(graph: Graph, statement: str) -> DataFrame:
     """A statement that uses the graph several times has it decoded only once."""
-    triples = graph.match()
-    return triples.sparkSession.sql(statement, triples=materialize(triples) if statement.count("{triples}") > 1 else triples)
+    triples = materialize(graph.match()) if statement.count("{triples}") > 1 else graph.match()
+    return triples.sparkSession.sql(statement, triples=triples)
 
 
 def _encode(triples: DataFrame, saved: SavedTables, base_iri: str) -> TripleStore:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stowline.functions.file_types import COMPRESSIONS, ending
 from stowline.functions.loads import FINISHED_STATUSES
 from stowline.functions.text import any_of, ascii_lower, capture
+from stowline.storage.workspace import materialize_measuring
 
 _WRAPPERS = (*COMPRESSIONS, "zip")
 
@@ -41,7 +42,7 @@ class Forecast(ABC):
 
     @abstractmethod
     def learner(self) -> Estimator:
-        """An estimator of ``label`` from ``features``."""
+        """An estimator of ``label`` from ``features``, weighted by ``count``."""
 
     @abstractmethod
     def prediction(self) -> Column:
@@ -54,11 +55,13 @@ class Forecast(ABC):
     def fit(self, jobs: DataFrame) -> PipelineModel | None:
         """Learn from the jobs with a known outcome; None if there are none."""
         features = self.features()
-        examples = jobs.where(self.applies()).withColumn("label", self.label()).dropna(subset="label")
-        if examples.isEmpty():
+        labelled = jobs.where(self.applies()).withColumns({**features, "label": self.label()}).dropna(subset="label")
+        # Equal examples become one with a weight, so that an iterative learner passes over few rows.
+        examples, found = materialize_measuring(labelled.groupBy(*features, "label").count(), rows=F.count("*"))
+        if not found["rows"]:
             return None
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=self.feature_slots)
-        return Pipeline(stages=[hasher, self.learner()]).fit(examples.withColumns(features))
+        return Pipeline(stages=[hasher, self.learner()]).fit(examples)
 
     def predict(self, model: PipelineModel | None, jobs: DataFrame) -> DataFrame:
         """The jobs that the forecast applies to, with its column, which is null without a model."""
@@ -86,7 +89,7 @@ class DurationForecast(Forecast):
         return {"log_records": F.log("total_records"), "syntax": F.col("rdf_format"), "packing": _packing()}
 
     def learner(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=0.01)
+        return LinearRegression(weightCol="count", solver="normal", regParam=0.01)
 
     def prediction(self) -> Column:
         # The bounds keep even a wild extrapolation positive and finite.
@@ -111,7 +114,7 @@ class FailureForecast(Forecast):
         return {"syntax": F.col("rdf_format"), "packing": _packing(), "named": F.concat_ws(" ", "rdf_format", named)}
 
     def learner(self) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+        return LogisticRegression(weightCol="count", family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
 
     def prediction(self) -> Column:
         return vector_to_array(F.col("probability"))[1]

@@ -6,10 +6,10 @@ and is built so that long chains take a logarithmic number of passes.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import skew_join, union_all
+from stowline.operators.keyed import group_by_hashed, skew_join, union_all
 from stowline.storage.workspace import materialize, materialize_measuring
 
 
@@ -82,22 +82,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the least node of its component as ``component``, and its ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    the neighbour with the least hash, so the graph shrinks by a constant factor whatever its
+    a nearby one with a lower hash, so the graph shrinks by a constant factor whatever its
     shape, and finished components drop out.
     """
-    links = materialize(_undirected(edges))
-    merges = []
+    links, merges = materialize(_undirected(edges)), []
     for seed in count():
-        leader = F.min_by("target", F.struct(F.xxhash64(F.lit(seed), "target"), "target"))
-        choices = links.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.array("source", "target").alias("ends"),
-        ).select("node", F.explode("ends").alias("target"))
-        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")))
+        leaders = materialize(_leaders(links, seed))
         merges.append(leaders)
         for end in ("source", "target"):
-            links = skew_join(links, leaders.withColumnRenamed("node", end), [end])
-            links = links.drop(end).withColumnRenamed("leader", end)
+            links = skew_join(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
         links = _undirected(links.where(F.col("source") != F.col("target")))
         links, left = materialize_measuring(links, size=F.count("*"))
         if not left["size"]:
@@ -118,7 +111,7 @@ def triangles(edges: DataFrame) -> DataFrame:
     sqrt(2 * links) successors, so a hub's neighbours are never collected or paired.
     """
     links = materialize(_undirected(edges).where(F.col("source") != F.col("target")))
-    degrees = links.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").count()
+    degrees = links.select(_each_end().alias("node")).groupBy("node").count()
     for end in ("source", "target"):
         links = skew_join(links, degrees.toDF(end, f"{end}_degree"), [end])
     forward = F.col("source_degree") <= F.col("target_degree")
@@ -134,6 +127,21 @@ def triangles(edges: DataFrame) -> DataFrame:
     return closed.select(F.sort_array(F.array("source", "target", "third")).alias("nodes"))
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node picks the least hash among itself and its neighbours, and follows that node's pick."""
+
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+
+    offers = links.select(F.least(ranked("source"), ranked("target")).alias("offer"), _each_end().alias("node"))
+    picks = group_by_hashed(offers, ["node"]).agg(F.min("offer")["node"].alias("pick")).drop("key_hash")
+    return skew_join(picks, picks.toDF("pick", "leader"), ["pick"]).drop("pick")
+
+
+def _each_end() -> Column:
+    return F.explode(F.array("source", "target"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")

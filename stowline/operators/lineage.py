@@ -1,6 +1,6 @@
-"""How the stages of parsed locks feed one another."""
+"""The stages of parsed locks, and how they feed one another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.paths import clean_path, enclosing_folders
@@ -9,6 +9,24 @@ from stowline.sources.locks import item_hash
 from stowline.storage.workspace import materialize
 
 
+def describe_stages(stages: DataFrame) -> DataFrame:
+    """From each stage's ``settings``: how it runs, and where its outputs go."""
+
+    def setting(path: str, kind: str) -> Column:
+        return F.try_variant_get("settings", f"$.{path}", kind)
+
+    outputs = F.coalesce(setting("outs", "array<struct<cache: boolean, push: boolean, remote: string>>"), F.array())
+    return stages.select(
+        "revision_id",
+        "stage",
+        setting("cmd", "string").alias("command"),
+        setting("wdir", "string").alias("working_dir"),
+        F.coalesce(setting("frozen", "boolean"), F.lit(False)).alias("is_frozen"),
+        F.size(F.filter(outputs, lambda output: ~output["cache"] | ~output["push"])).alias("unstored_outputs"),
+        F.sort_array(F.array_distinct(F.array_compact(outputs["remote"]))).alias("remotes"),
+    )
+
+
 def lineage_edges(locks: DataFrame) -> DataFrame:
     """Each stage's distinct input paths paired with its distinct output paths, as written."""
     stages = locks.select("revision_id", F.inline("stages"))

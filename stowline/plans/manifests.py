@@ -10,7 +10,7 @@ from stowline.operators.expansion import Expansion, expand_directories
 from stowline.plans import site
 from stowline.plans.inputs import current_files, inventory
 from stowline.sinks.manifests import MANIFEST_WRITERS
-from stowline.sources.locks import parse_locks, stage_inputs
+from stowline.sources.locks import parse_locks, stage_inputs, stage_settings
 from stowline.sources.tables import CONTENT_BLOBS, DATASET_REVISIONS, DIR_LISTINGS
 from stowline.storage.workspace import work_folder
 
@@ -76,6 +76,12 @@ def lock_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_inputs(_locks(spark, data_dir, "revision_id"))
 
 
+def lock_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage with its command, and how many of its outputs are kept out of the store or sent elsewhere."""
+    revisions = DATASET_REVISIONS.read_for_parsing(spark, data_dir).select("revision_id", "lock_text")
+    return lineage.describe_stages(stage_settings(revisions))
+
+
 def stage_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs of a stage lead to which of its outputs."""
     return lineage.lineage_edges(_locks(spark, data_dir, "revision_id"))

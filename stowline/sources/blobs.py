@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.file_types import compression
 from stowline.functions.text import after_prefix
-from stowline.storage.locations import Location
+from stowline.storage.locations import Location, listed_files
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,7 +51,7 @@ def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     prefix = Location(spark, root).uri().rstrip("/") + "/"
     key = after_prefix(F.col("path"), prefix).alias("object_key")
     # The scan passes over empty files, which are a common kind of damage, but its listing has them.
-    listing = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    listing = pa.array(map(unquote, listed_files(files)), pa.string())
     empty = spark.createDataFrame(pa.table({"path": listing})).join(files, "path", "left_anti")
     return files.select(key, F.col("content").alias("content_bytes")).union(empty.select(key, F.lit(b"")))
 

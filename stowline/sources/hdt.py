@@ -45,13 +45,16 @@ _LEVELS = ("predicate_lists", "object_lists")
 
 def read_hdt(spark: SparkSession, path: str, entries_per_chunk: int = ENTRIES_PER_CHUNK) -> DataFrame:
     """subj, pred and obj, in N-Triples spelling, of the HDT file or the files of a folder or glob."""
-    files = spark.read.format("binaryFile").load(str(path)).select("path", F.monotonically_increasing_id().alias("part"))
+    listing = spark.read.format("binaryFile").load(str(path))
+    files = listing.select("path", F.monotonically_increasing_id().alias("part"))
     chunks, found = materialize_measuring(
         files.mapInArrow(partial(_cut_files, entries_per_chunk), from_arrow_schema(_CHUNK)), chunks=F.count("*")
     )
     chunks = chunks.repartition(max(found["chunks"] // 8, spark.sparkContext.defaultParallelism))
     is_level = F.col("kind").isin(*_LEVELS)
-    spelled = chunks.where(~is_level).mapInArrow(_unpack_terms, "part long, dict_section string, term_id long, term string")
+    spelled = chunks.where(~is_level).mapInArrow(
+        _unpack_terms, "part long, dict_section string, term_id long, term string"
+    )
     dictionary = materialize(spelled.withColumn("term", _ntriples_spelling(F.col("term"))))
     entries = materialize(
         chunks.where(is_level).mapInArrow(_unpack_ids, "part long, kind string, entry_no long, list_no long, id long")

@@ -1,5 +1,6 @@
 """The per-row step of reading locks: YAML text to a list of (stage, deps, outs)."""
 
+import json
 import re
 import sys
 
@@ -34,8 +35,12 @@ _REGULAR_LINE = re.compile(r'\n( +-? ?)([^\s:]+): ?"?([^\n"]*)')
 
 def parse_batch(texts: pa.Array) -> pa.Array:
     """Each lock's stages, or null if it is unreadable."""
-    parsed = [(parse_regular(text) or parse_any(text)) if text else None for text in texts.to_pylist()]
-    return pa.array(parsed, STAGES)
+    return pa.array(map(_parse, texts.to_pylist()), STAGES)
+
+
+def stages_as_json(texts: pa.Array) -> pa.Array:
+    """Everything that each readable lock says about its stages, as JSON in which all scalars are text."""
+    return pa.array(map(_stages_as_json, texts.to_pylist()), pa.string())
 
 
 def parse_regular(text: str) -> list[tuple] | None:
@@ -67,6 +72,25 @@ def parse_any(text: str) -> list[tuple] | None:
         return None
 
 
+def _parse(text: str | None) -> list[tuple] | None:
+    return (parse_regular(text) or parse_any(text)) if text else None
+
+
+def _stages_as_json(text: str | None) -> str | None:
+    try:
+        return json.dumps(_plain(_mapping(yaml.compose(text, _LOADER))["stages"])) if _parse(text) else None
+    except (ValueError, RecursionError):
+        return None
+
+
+def _plain(node: yaml.Node) -> dict | list | str | None:
+    if node.id == "mapping":
+        return {name: _plain(value) for name, value in _mapping(node).items()}
+    if node.id == "sequence":
+        return [_plain(element) for element in node.value]
+    return None if _is_null(node) else node.value
+
+
 def _items(node: yaml.Node | None) -> list[dict]:
     if _is_null(node):
         return []

@@ -47,6 +47,17 @@ def stage_inputs(locks: DataFrame) -> DataFrame:
     return _stage_items(locks, "deps", "dep")
 
 
+def stage_settings(revisions: DataFrame) -> DataFrame:
+    """One row per stage of each readable ``lock_text``, with the variant ``settings``.
+
+    That holds all keys of the stage, such as ``cmd``, ``params``, the flags of its outputs and the
+    origins of its inputs. Manifests don't need them, so :func:`parse_locks` leaves them out.
+    """
+    as_json = F.arrow_udf(lock_yaml.stages_as_json, "string")
+    stages = F.try_variant_get(F.parse_json(as_json("lock_text")), "$", "map<string,variant>")
+    return revisions.select("*", F.explode(stages).alias("stage", "settings")).drop("lock_text")
+
+
 def _stage_items(locks: DataFrame, items: str, prefix: str) -> DataFrame:
     kept = [name for name in locks.columns if name not in ("stages", "lock_text")]
     stages = locks.select(*kept, F.explode("stages").alias("step"))

@@ -58,7 +58,7 @@ def parse_lines(lines: DataFrame, base_iri: str) -> DataFrame:
         "graph_term": term(3),
         "line_text": F.when(~is_valid, line),
     }
-    cut = lines.withColumn("pieces", evaluated_once(F.split(rewritten, " ", 5)))
+    cut = lines.withColumn("pieces", evaluated_once(F.when(F.is_valid_utf8(line), F.split(rewritten, " ", 5))))
     return cut.withColumns(parsed).drop("pieces")
 
 

@@ -62,7 +62,9 @@ def overridden(inherited: Column, own: Column) -> Column:
     return F.coalesce(F.map_zip_with(inherited, own, lambda _, old, new: F.coalesce(new, old)), inherited)
 
 
-def walk_down(top: DataFrame, visit: Callable[[DataFrame], DataFrame], below: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def walk_down(
+    top: DataFrame, visit: Callable[[DataFrame], DataFrame], below: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Gather statements from nested documents, one level a pass, since a level inherits from the last.
 
     ``visit`` gives each row its array ``statements`` and ``has_children``; ``below`` gives those.

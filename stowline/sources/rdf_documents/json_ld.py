@@ -143,7 +143,8 @@ def _visit(values: DataFrame) -> DataFrame:
     return (
         _with_context(values)
         .withColumns({"scalar": scalar, "datatype": setting("@type"), "language": setting("@language")})
-        .withColumns({"is_node": F.col("scalar").isNull(), "datatype": F.coalesce(_word(F.col("datatype")), "datatype")})
+        .withColumn("is_node", F.col("scalar").isNull())
+        .withColumn("datatype", F.coalesce(_word(F.col("datatype")), "datatype"))
         .withColumn("address", evaluated_once(address))
         .withColumn("term", evaluated_once(spelled.otherwise(_literal())))
         .select(

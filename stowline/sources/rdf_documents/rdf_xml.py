@@ -162,13 +162,15 @@ def _visit(elements: DataFrame) -> DataFrame:
     reference = F.coalesce("about", "resource", F.concat(F.lit("#"), "ID"))
     blank = F.coalesce(F.concat(F.lit("_:"), "nodeID"), unnamed_node(F.col("no")))
     typed = F.concat(terms.literal(F.col("text")), F.lit("^^"), iri(F.col("datatype")))
+    first_cell = F.when(F.col("has_children"), cell(F.col("no") + 1)).otherwise(rdf_term("nil"))
     value = (
-        F.when(parse_type == "Collection", F.when(F.col("has_children"), cell(F.col("no") + 1)).otherwise(rdf_term("nil")))
+        F.when(parse_type == "Collection", first_cell)
         .when(F.coalesce(parse_type, reference, "nodeID").isNotNull() | (F.size("properties") > 0), node)
         .when(F.col("datatype").isNotNull(), typed)
         .otherwise(tagged(F.col("text")))
     )
-    is_uncovered = ~parse_type.isin("Resource", "Collection") | (tag == rdf_term("li")) | (is_property & F.col("ID").isNotNull())
+    is_reified = is_property & F.col("ID").isNotNull()
+    is_uncovered = ~parse_type.isin("Resource", "Collection") | (tag == rdf_term("li")) | is_reified
     own = F.array(
         common.fault_if(is_uncovered | tag.isNull() | F.exists("named.value", F.isnull)),
         F.when(is_property & ~holds_node, statement(F.col("subject"), tag, value)),
@@ -177,7 +179,10 @@ def _visit(elements: DataFrame) -> DataFrame:
     )
     links = F.when(expects == "member", common.list_links(cell(F.col("no")), node, cell(F.col("next_no"))))
     next_expected = (
-        F.when(is_wrapper, "subject").when(holds_node, "object").when(parse_type == "Collection", "member").otherwise("property")
+        F.when(is_wrapper, "subject")
+        .when(holds_node, "object")
+        .when(parse_type == "Collection", "member")
+        .otherwise("property")
     )
     nodes = _with_context(elements).withColumn("node", F.when(reference.isNull(), blank).otherwise(resolved(reference)))
     return nodes.select(

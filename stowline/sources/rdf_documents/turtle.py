@@ -44,7 +44,8 @@ _WELL_FORMED = rf"\A(?:{_TOP_LEVEL}|s(?:{_PROPERTIES})?\]|c{_OBJECT}++\))\z"
 
 
 def read_turtle(documents: DataFrame, base_iri: str) -> DataFrame:
-    tokens = materialize(_with_scopes(_with_terms(_tokens(documents), base_iri)))
+    terms = _with_terms(_with_addresses(_tokens(documents), base_iri))
+    tokens = materialize(_with_scopes(_with_graphs(terms)))
     symbols = F.array_join(F.sort_array(F.collect_list(F.struct("no", "symbol")))["symbol"], "")
     shapes = tokens.groupBy("object_key", "scope").agg(symbols.alias("shape"))
     faults = shapes.where(~F.col("shape").rlike(_WELL_FORMED)).select("object_key")
@@ -68,19 +69,28 @@ def _tokens(documents: DataFrame) -> DataFrame:
     return tokens.where(~token.startswith("#")).withColumn("symbol", evaluated_once(symbol))
 
 
-def _with_terms(tokens: DataFrame, base_iri: str) -> DataFrame:
-    """Spell each token as a term, by the base, prefixes and graph that hold where it stands."""
+def _with_addresses(tokens: DataFrame, base_iri: str) -> DataFrame:
+    """Add the ``address`` of each IRI or datatype, by the base and prefixes declared before it."""
     token, symbol, name = F.col("token"), F.col("symbol"), F.col("name")
-    string = F.regexp_extract(token, rf"\A(?:{_STRING})", 0)
-    suffix = F.substr(token, F.length(string) + 1)
-    tokens = tokens.withColumn("name", F.when(symbol == "L", capture(suffix, r"\A\^\^(.+)")).when(symbol.isin(*"IPD"), token))
+    datatype = capture(token, rf"\A(?>{_STRING})\^\^(.+)")
     bracketed = F.when(name.contains("<"), F.regexp_extract(name, "<(.*)>", 1))
     base = F.coalesce(_latest(symbol == "D", bracketed), F.lit(base_iri))
-    address = F.when(symbol == "L", bracketed).otherwise(absolute(bracketed, base))
-    prefix = F.regexp_extract(name, rf"\A(?:@prefix\s*|(?i:prefix)\s+)?({_PREFIX})", 1)
-    graph = F.when((symbol == "{") & F.lag(symbol).over(_in_order()).isin(*"IB"), F.lag("term").over(_in_order()))
     local = F.replace(F.substr(name, F.length("prefix") + 1), F.lit("\\"))
-    named = iri(F.coalesce("address", F.concat("namespace", local)))
+    prefixed = F.concat(_latest(symbol == "P", F.col("address"), "prefix"), local)
+    return (
+        tokens.withColumn("name", F.when(symbol == "L", datatype).when(symbol.isin(*"IPD"), token))
+        .withColumn("prefix", F.regexp_extract(name, rf"\A(?:@prefix\s*|(?i:prefix)\s+)?({_PREFIX})", 1))
+        .withColumn("address", F.when(symbol == "L", bracketed).otherwise(absolute(bracketed, base)))
+        .withColumn("address", F.coalesce("address", prefixed))
+    )
+
+
+def _with_terms(tokens: DataFrame) -> DataFrame:
+    """Spell each token as a ``term``. One that should have an address but hasn't becomes ``?``."""
+    token, symbol, named = F.col("token"), F.col("symbol"), iri(F.col("address"))
+    string = F.regexp_extract(token, rf"\A(?:{_STRING})", 0)
+    language = F.substr(token, F.length(string) + 1)
+    suffix = F.when(F.col("name").isNull(), language).otherwise(F.concat(F.lit("^^"), named))
     number_type = (
         F.when(token.isin("true", "false"), "boolean")
         .when(token.rlike("[eE]"), "double")
@@ -89,27 +99,23 @@ def _with_terms(tokens: DataFrame, base_iri: str) -> DataFrame:
     )
     term = (
         F.when(symbol == "I", named)
-        .when(symbol == "L", F.concat(_requoted(string), F.when(name.isNull(), suffix).otherwise(F.concat(F.lit("^^"), named))))
+        .when(symbol == "L", F.concat(_requoted(string), suffix))
         .when(symbol == "B", token)
         .when(symbol == "N", F.concat(F.lit('"'), token, F.lit(f'"^^<{XSD}'), number_type, F.lit(">")))
         .when(symbol == "a", rdf_term("type"))
         .when(symbol == "E", rdf_term("nil"))
         .when(symbol.isin(*"[("), unnamed_node(F.col("no")))
     )
-    return (
-        tokens.withColumns({"address": address, "prefix": prefix})
-        .withColumn("namespace", _latest(symbol == "P", F.col("address"), "prefix"))
-        .withColumn("term", term)
-        .withColumn("opened_graph", graph.otherwise(""))
-        .withColumn("graph_term", _latest(symbol.isin(*"{}"), F.col("opened_graph")))
-        .select(
-            "object_key",
-            "no",
-            F.when(symbol.isin(*"IL") & F.col("term").isNull(), "?").otherwise(symbol).alias("symbol"),
-            "term",
-            F.nullif("graph_term", F.lit("")).alias("graph_term"),
-        )
-    )
+    checked = F.when(symbol.isin(*"IL") & F.col("term").isNull(), "?").otherwise(symbol)
+    return tokens.withColumn("term", term).select("object_key", "no", checked.alias("symbol"), "term")
+
+
+def _with_graphs(tokens: DataFrame) -> DataFrame:
+    """Add ``graph_term``, the name before the brace that is open, if there is one."""
+    symbol = F.col("symbol")
+    is_named = (symbol == "{") & F.lag(symbol).over(_in_order()).isin(*"IB")
+    tokens = tokens.withColumn("graph_term", F.when(is_named, F.lag("term").over(_in_order())).otherwise(""))
+    return tokens.withColumn("graph_term", F.nullif(_latest(symbol.isin(*"{}"), F.col("graph_term")), F.lit("")))
 
 
 def _requoted(string: Column) -> Column:
@@ -149,4 +155,5 @@ def _statements(tokens: DataFrame) -> DataFrame:
     found = F.when(F.first(symbol).over(scope) == "c", list_links(own_cell, term, next_cell, graph)).when(
         ~is_predicate, F.array(triple)
     )
-    return tokens.withColumn("found", F.when(term.isNotNull() & ~is_subject, found)).select("object_key", F.inline("found"))
+    placed = tokens.withColumn("found", F.when(term.isNotNull() & ~is_subject, found))
+    return placed.select("object_key", F.inline("found"))

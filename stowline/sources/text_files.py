@@ -1,25 +1,24 @@
 """Plain text files, read in parallel splits and byte for byte: only line feeds end a line."""
 
 from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.file_types import ending
-from stowline.operators.keyed import skew_join
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.locations import Location, listed_files
+from stowline.storage.workspace import materialize
 
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
 
-# The endings of the files that Spark decompresses as it reads them.
-_CODEC_ENDINGS = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_text`` of a file, folder or glob, with its ``source_file`` and the start of its split."""
-    return _with_byte_order_marks(_scan(spark, path)).select("line_text", *_SPLIT)
+    return _scan(spark, path).drop("scan_id")
 
 
 def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,35 +32,24 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
     for file, start, first_id, count in sorted(lines.groupBy(_SPLIT).agg(F.min("scan_id"), F.count("*")).collect()):
         shifts.append({"source_file": file, "split_start": start, "shift": next_rank - first_id})
         next_rank += count
-    per_split = spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
-    shifted = _with_byte_order_marks(lines).join(F.broadcast(per_split), _SPLIT)
+    shifted = lines.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))), _SPLIT)
     return shifted.select((F.col("scan_id") + F.col("shift")).alias("line_rank"), "line_text")
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(str(path), lineSep="\n").select(
+    """Spark drops a byte-order mark from a file's first line. It is put back here."""
+    lines = spark.read.text(str(path), lineSep="\n").select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("scan_id"),
     )
-
-
-def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
-    """Put back the mark that Spark drops from a file's first line.
-
-    A file had one if its lines fall that much short of its size, with or without a final line feed.
-    """
-    files = lines.groupBy("source_file", "file_size").agg(F.sum(F.octet_length("line_text") + 1).alias("read"))
-    fell_short = (F.col("file_size") - F.col("read")).isin(len(BOM_UTF8), len(BOM_UTF8) - 1)
-    marked = files.where(fell_short & ending(F.col("source_file"), _CODEC_ENDINGS).isNull())
-    first_splits, found = materialize_measuring(
-        marked.select("source_file", F.lit(0).cast("bigint").alias("split_start")), files=F.count("*")
-    )
-    if not found["files"]:
+    files = listed_files(lines)
+    with ThreadPoolExecutor() as pool:
+        marked = list(compress(files, pool.map(lambda uri: Location(spark, unquote(uri)).starts_with(BOM_UTF8), files)))
+    if not marked:
         return lines
+    is_affected = F.col("source_file").isin(marked) & (F.col("split_start") == 0)
     is_first = F.col("scan_id") == F.min("scan_id").over(Window.partitionBy(_SPLIT))
     restored = F.concat(F.when(is_first, BOM_UTF8.decode()).otherwise(""), "line_text")
-    affected = skew_join(lines, first_splits, _SPLIT, "left_semi").withColumn("line_text", restored)
-    return skew_join(lines, first_splits, _SPLIT, "left_anti").union(affected)
+    return lines.where(~is_affected).union(lines.where(is_affected).withColumn("line_text", restored))

@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -40,20 +40,18 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def starts_with(self, prefix: bytes) -> bool:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readNBytes(len(prefix)) == prefix
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         draft = self.beside("writing")
-        stream = self._files.create(draft._path, False)
-        try:
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         draft.rename(self)
 
     def rename(self, target: "Location") -> None:
@@ -64,6 +62,11 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, empty ones too, spelled as in ``_metadata.file_path``."""
+    return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which takes the place of ``path`` once it is complete.

@@ -32,7 +32,8 @@ TYPES_BY_PATTERN = {
 }
 IRI = r'<[^<>"\x00-\x20]*>'
 NODE = rf"(?:{IRI}|_:[A-Za-z0-9_-]+)"
-LITERAL = rf'"(?:[^"\\]|\\[tbnrf"\'\\]|\\u[0-9a-fA-F]{{4}}|\\U[0-9a-fA-F]{{8}})*"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^{IRI})?'
+ESCAPE = r"\\[tbnrf\"'\\]|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}"
+LITERAL = rf'"(?:[^"\\]|{ESCAPE})*"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^{IRI})?'
 STATEMENT = re.compile(r"[ \t\r]*".join(["", NODE, IRI, f"(?:{NODE}|{LITERAL})", f"{NODE}?", r"\.", "(?:#.*)?"]), re.S)
 
 
@@ -78,8 +79,12 @@ def parse_listing(text):
         elements = elements.get("files")
     if not isinstance(elements, list):
         return None
-    objects = [{k: v for k, v in element.items() if isinstance(v, str)} for element in elements if isinstance(element, dict)]
-    return [(entry.get("relpath", ""), None if entry.get("md5") in ("", "0") else entry.get("md5")) for entry in objects]
+    objects = [
+        {k: v for k, v in element.items() if isinstance(v, str)} for element in elements if isinstance(element, dict)
+    ]
+    return [
+        (entry.get("relpath", ""), None if entry.get("md5") in ("", "0") else entry.get("md5")) for entry in objects
+    ]
 
 
 def clean(path):
@@ -99,7 +104,9 @@ def is_dir(content_hash):
 
 
 def file_type(path):
-    return next((name for end, name in TYPES_BY_PATTERN.items() if re.search(rf"\.{end}\Z", path, re.I | re.A)), "Other")
+    return next(
+        (name for end, name in TYPES_BY_PATTERN.items() if re.search(rf"\.{end}\Z", path, re.I | re.A)), "Other"
+    )
 
 
 def rdf_format(path):
@@ -171,7 +178,9 @@ class BruteForce:
         self._data_dir = data_dir
         revisions = read_rows(data_dir, tables.DATASET_REVISIONS)
         self._revisions = sorted(revisions, key=lambda revision: (revision["committed_at"], revision["revision_id"]))
-        self._listings = {r["dir_hash"]: parse_listing(r["listing_json"]) for r in read_rows(data_dir, tables.DIR_LISTINGS)}
+        self._listings = {
+            r["dir_hash"]: parse_listing(r["listing_json"]) for r in read_rows(data_dir, tables.DIR_LISTINGS)
+        }
         self._objects = {(r["bucket_name"], r["object_key"]): r for r in read_rows(data_dir, tables.BUCKET_OBJECTS)}
         self._blobs = {row["object_key"]: row for row in read_rows(data_dir, tables.CONTENT_BLOBS)}
         self._jobs = run_sql(data_dir, f"WITH {LEDGER} FROM ledger").to_pylist()
@@ -189,7 +198,9 @@ class BruteForce:
 
     @staticmethod
     def _outputs(revision, kind="outs"):
-        return [(stage, no, item) for stage, body in (revision["lock"] or {}).items() for no, item in enumerate(body[kind])]
+        return [
+            (stage, no, item) for stage, body in (revision["lock"] or {}).items() for no, item in enumerate(body[kind])
+        ]
 
     def _walk(self, revision, stage, path, content_hash, enclosing):
         self._reached.add(content_hash and key_of(content_hash))
@@ -245,7 +256,9 @@ class BruteForce:
 
     def manifest_revision_diff(self):
         def hashes(revision):
-            return {path: min(f.hash for f in files) for path, files in grouped(revision["files"], lambda f: f.path).items()}
+            return {
+                path: min(f.hash for f in files) for path, files in grouped(revision["files"], lambda f: f.path).items()
+            }
 
         for revisions in grouped(self._readable, lambda revision: revision["dataset"]).values():
             for earlier, later in pairwise(revisions):
@@ -284,6 +297,15 @@ class BruteForce:
             for stage, no, item in self._outputs(revision, "deps"):
                 yield revision["revision_id"], stage, no, *item.values()
 
+    def lock_stages(self):
+        for revision in self._readable:
+            for stage, body in yaml.load(revision["lock_text"], TextLoader).get("stages", {}).items():
+                outputs = body.get("outs", [])
+                unstored = sum(bool({output.get("cache"), output.get("push")} & {"false", "no"}) for output in outputs)
+                remotes = sorted({output["remote"] for output in outputs if "remote" in output})
+                running = (body.get("cmd"), body.get("wdir"), body.get("frozen") == "true")
+                yield revision["revision_id"], stage, *running, unstored, remotes
+
     def stage_lineage_edges(self):
         return {
             (revision["revision_id"], stage, dep["path"], out["path"])
@@ -323,7 +345,9 @@ class BruteForce:
 
     def storage_sharing(self):
         stored = [file for file in self._files if self._stored(file.hash) is not None]
-        holders = {value: {f.revision["dataset"] for f in files} for value, files in grouped(stored, lambda f: f.hash).items()}
+        holders = {
+            value: {f.revision["dataset"] for f in files} for value, files in grouped(stored, lambda f: f.hash).items()
+        }
         for dataset, files in grouped(stored, lambda file: file.revision["dataset"]).items():
             hashes = {file.hash for file in files}
             alone = sum(self._stored(value) for value in hashes if holders[value] == {dataset})
@@ -340,7 +364,9 @@ class BruteForce:
         completed = {job["job_key"] for job in self._jobs if job["status"] == "completed"}
         for dataset, revision in self._latest.items():
             graph = f"http://graph.example/{dataset}"
-            for uri, files in grouped((f for f in revision["files"] if rdf_format(f.path)), lambda f: uri_of(f.hash)).items():
+            for uri, files in grouped(
+                (f for f in revision["files"] if rdf_format(f.path)), lambda f: uri_of(f.hash)
+            ).items():
                 path = min(file.path for file in files)
                 staged = any(path.lower().endswith(end) and not uri.lower().endswith(end) for end in (".gz", ".bz2"))
                 if f"{uri}|{graph}" not in completed:
@@ -387,4 +413,6 @@ class BruteForce:
         triples = self._triples()
         kinds = ("<http://vocab.example/Compound>", "<http://vocab.example/Measurement>")
         wanted = {subj for subj, pred, obj in triples if pred == "<http://vocab.example/type>" and obj in kinds}
-        return [(*describe_term(subj)[:2], pred[1:-1], *describe_term(obj)) for subj, pred, obj in triples if subj in wanted]
+        return [
+            (*describe_term(subj)[:2], pred[1:-1], *describe_term(obj)) for subj, pred, obj in triples if subj in wanted
+        ]

@@ -13,7 +13,14 @@ from random import Random
 
 NOW = datetime(2025, 7, 1, tzinfo=UTC)
 DATASETS = ["alpha", "Alpha", "beta", "gamma/x", "délta", "eps", "zeta", "eta"]
-TEXTS = [b"", b"\n", b"one\r\n\r\ntwo\r\r\nlast", b"<a> <b> <c> .\n# note\n", b"<a> <b> <c> .\nbad\n\n<a> <b> .", b"\xff\n"]
+TEXTS = [
+    b"",
+    b"\n",
+    b"one\r\n\r\ntwo\r\r\nlast",
+    b"<a> <b> <c> .\n# note\n",
+    b"<a> <b> <c> .\nbad\n\n<a> <b> .",
+    b"\xff\n",
+]
 FILE_HASHES = [hashlib.md5(text).hexdigest() for text in TEXTS] + ["0123", "1e5", "a", "ab", "ABCDEF", "x/y"]
 DIR_HASHES = [f"d{no}{no}{no}.dir" for no in range(12)] + ["broken-2.dir", "broken-4.dir"]
 NAMES = [
@@ -93,9 +100,13 @@ def _revision(random: Random, no: int) -> tuple:
     def pin() -> str | None:
         rev = random.choice(["", "#", "#main", f"#r{random.randrange(20)}", f"#r{random.randrange(20)}", "#a#b"])
         good = f"https://code.example/{random.choice(['org', 'o#g'])}/{random.choice([*DATASETS, 'ghost'])}{rev}"
-        return random.choice([good] * 8 + [None, "", good.replace("https", "http"), "https://code.example/org/", " " + good])
+        return random.choice(
+            [good] * 8 + [None, "", good.replace("https", "http"), "https://code.example/org/", " " + good]
+        )
 
-    start = random.choice(["https://code.example/"] * 5 + ["http://code.example/", "git@code.example:", "git://code.example/"])
+    start = random.choice(
+        ["https://code.example/"] * 5 + ["http://code.example/", "git@code.example:", "git://code.example/"]
+    )
     slug = random.choice(["o/r", "o/r", "o/r.git", "o/.git", "o/r.git.git", "o"])
     rests = ["", "", "/", "/tree/v", "/tree/v/", "/blob/v/a/b", "/tree/", "/commit/0af", "/commit/0AF", "/commit/0a/x"]
     link = start + slug + random.choice([*rests, "/releases/tag/a/b", "/tags/v", "/tags/", "/issues/4"])
@@ -126,7 +137,18 @@ def _listing(random: Random) -> str:
 
 
 def _broken_listings() -> list[tuple]:
-    texts = [None, "", "[]", '{"files": []}', '[{"md5": "a"', '{"files": {"md5": "a"}}', '"[]"', "[{}] x", "[{}]]", "null"]
+    texts = [
+        None,
+        "",
+        "[]",
+        '{"files": []}',
+        '[{"md5": "a"',
+        '{"files": {"md5": "a"}}',
+        '"[]"',
+        "[{}] x",
+        "[{}]]",
+        "null",
+    ]
     return [(f"broken-{no}.dir", text) for no, text in enumerate(texts)]
 
 
@@ -146,7 +168,9 @@ def _bucket_objects(random: Random) -> list[tuple]:
 
 
 def _blobs(random: Random) -> list[tuple]:
-    rows = [(f"files/md5/{value[:2]}/{value[2:]}", None, text) for value, text in zip(FILE_HASHES, TEXTS[:4] + [b"cut"])]
+    rows = [
+        (f"files/md5/{value[:2]}/{value[2:]}", None, text) for value, text in zip(FILE_HASHES, TEXTS[:4] + [b"cut"])
+    ]
     codecs = {"": bytes, ".gz": gzip.compress, ".BZ2": bz2.compress, ".xz": lzma.compress}
     for text in TEXTS:
         for end, compress in codecs.items():
@@ -163,7 +187,18 @@ def _rdf_lines(random: Random) -> list[tuple]:
     nodes = [f"<http://data.example/corvane-atlas/protein/{no}>" for no in range(28)]
     nodes += ["<rel>", "<http://base.example/rel>", "<>", "<1a:b>", "<a+b:#.é>", "_:b-1", "_:_", word("type")]
     numbers = [f'"{text}"^^{word("decimal")}' for text in ("200", "500", "500.0", "499.9", "-3", "1e2", "7.", "0350.5")]
-    literals = ['""', '"a . # b"', '"x"@EN', '"x"@en-GB', '"x"@eng', '"300"', '"1"^^<rel>', '"\uffee"', '"🧪"', '"a\tb\r"']
+    literals = [
+        '""',
+        '"a . # b"',
+        '"x"@EN',
+        '"x"@en-GB',
+        '"x"@eng',
+        '"300"',
+        '"1"^^<rel>',
+        '"\uffee"',
+        '"🧪"',
+        '"a\tb\r"',
+    ]
     literals += [r'"\\n\n\"\'\t\b\f\r"', r'"\u00e9\U0001F9EA\uFEFF"@en', r'"\ud83e\uddea\UFFFFFFFF"', '"é🧪\ufeff"@en']
     literals += ['"<&>"^^<a&b>', r'"\\u0041"', '"' + r"long \" text" * 4000 + '"']
     objects = {
@@ -174,7 +209,18 @@ def _rdf_lines(random: Random) -> list[tuple]:
         "compound": nodes[:8],
         **dict.fromkeys(["target", "sameAs", "subClassOf", "interactsWith"], nodes),
     }
-    broken = ["", " \t\r", "# note", "  #", "x", " x", "<a> <b> .", '<a> <b> "\\q" .', "<a b> <c> <d> .", '"s" <p> <o> .']
+    broken = [
+        "",
+        " \t\r",
+        "# note",
+        "  #",
+        "x",
+        " x",
+        "<a> <b> .",
+        '<a> <b> "\\q" .',
+        "<a b> <c> <d> .",
+        '"s" <p> <o> .',
+    ]
     broken += ["<a> _:p <c> .", "<a> <b> <c>", "<a> <b> <c> . x", '<a> <b> "x"@1 .', '<a> <b> <c> "g" .', "    "]
     broken += ["\ufeff<a> <b> <c> .", "\x0b", "<a> <b> <c> <d> <e> .", "     <a>"]
 

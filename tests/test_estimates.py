@@ -66,7 +66,14 @@ def test_failure_model_beats_the_failure_share(spark, large_dir):
 @pytest.mark.parametrize(("forecast", "value"), [(DurationForecast(), 20.0), (FailureForecast(), 0.0)])
 def test_models_cope_with_one_training_job_or_none(spark, tmp_path, forecast, value):
     job = {"removed": False, "rdf_format": "turtle", "total_records": 9}
-    early = job | {"write_id": 1, "source_uri": "a", "status": "completed", "submitted_at": 1, "started_at": 5, "completed_at": 25}
+    early = job | {
+        "write_id": 1,
+        "source_uri": "a",
+        "status": "completed",
+        "submitted_at": 1,
+        "started_at": 5,
+        "completed_at": 25,
+    }
     late = job | {"write_id": 2, "source_uri": "b", "status": "queued", "submitted_at": 100, "file_path": "new.zip"}
     jobs = current_jobs(frame(spark, LEDGER_WRITES, [early, late]))
     untrained = train_forecast(forecast, jobs, str(tmp_path), split_at=0)

@@ -57,7 +57,9 @@ def test_effective_hash_precedence(spark):
         (None, "0", "c", "e"): "c",
         (None, None, None, "e"): "e",
     }
-    found = evaluate(spark, lambda fields: content.effective_hash(*(fields[no] for no in range(4))), cases, "array<string>")
+    found = evaluate(
+        spark, lambda fields: content.effective_hash(*(fields[no] for no in range(4))), cases, "array<string>"
+    )
     assert found == list(cases.values())
 
 
@@ -90,7 +92,9 @@ def test_staged_uri_takes_the_extension_from_the_base_name(spark):
 
 def test_load_request_carries_the_flags(spark):
     settings = loads.LoaderSettings("role", "region", "HIGH", fail_on_error=False, single_cardinality=True)
-    turtle, hdt = evaluate(spark, lambda kind: loads.load_request(F.lit("s"), kind, F.lit("g"), settings), ["turtle", "hdt"])
+    turtle, hdt = evaluate(
+        spark, lambda kind: loads.load_request(F.lit("s"), kind, F.lit("g"), settings), ["turtle", "hdt"]
+    )
     assert hdt is None
     assert json.loads(turtle) == {
         "source": "s",

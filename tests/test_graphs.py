@@ -75,8 +75,12 @@ def test_large_repositories_have_the_same_histories(spark, odd_dir):
 
 def test_a_long_history_takes_few_passes_next_to_a_short_one(spark, passes):
     commits = [(f"c{no}", "long", [f"c{no - 1}"]) for no in range(120)] + [("x", "short", ["y"]), ("y", "short", ["x"])]
-    starts = frame(spark, "repo string, commit_id string", [("long", "c99"), ("short", "x")]).withColumn("origin", F.lit(0))
-    found = history.ancestors(starts, frame(spark, "commit_id string, repo string, parents array<string>", commits), small=10)
+    starts = frame(spark, "repo string, commit_id string", [("long", "c99"), ("short", "x")]).withColumn(
+        "origin", F.lit(0)
+    )
+    found = history.ancestors(
+        starts, frame(spark, "commit_id string, repo string, parents array<string>", commits), small=10
+    )
     assert_same_rows(found.select("commit_id"), [(f"c{no}",) for no in range(100)] + [("x",), ("y",)])
     assert len(passes) <= 16
 
@@ -86,7 +90,9 @@ def test_similarity_search_is_exact_with_copies_and_common_content(spark, thresh
     monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", 4)
     random = Random(1)
     content = {f"d{no}": {"empty", *map(str, random.sample(range(14), random.randrange(9)))} for no in range(150)}
-    files = frame(spark, "dataset string, file_hash string", [(name, item) for name in content for item in content[name]] * 2)
+    files = frame(
+        spark, "dataset string, file_hash string", [(name, item) for name in content for item in content[name]] * 2
+    )
     scores = (
         (one, other, len(content[one] & content[other]) / len(content[one] | content[other]))
         for one, other in combinations(sorted(content), 2)

@@ -22,7 +22,9 @@ def test_checksums_have_their_published_check_values():
 
 def test_a_small_file_byte_by_byte(spark, tmp_path):
     def checked(preamble: bytes, data: bytes, between: bytes = b"") -> bytes:
-        return preamble + bytes([hdt_bytes.crc8(preamble)]) + between + data + hdt_bytes.crc32c(data).to_bytes(4, "little")
+        return preamble + bytes([hdt_bytes.crc8(preamble)]) + between + data + hdt_bytes.crc32c(data).to_bytes(
+            4, "little"
+        )
 
     triples = [("<x:a>", "<x:p>", '"t"@en'), ("<x:a>", "<x:p>", "<x:a>"), ("<x:a>", "<x:q>", "<x:a>")]
     write_hdt(frame(spark, TRIPLES, triples), str(tmp_path / "out"), "x:")
@@ -39,7 +41,9 @@ def test_round_trip_over_several_files_and_chunks(spark, tmp_path):
     random = Random(0)
     nodes = ["_:b", *(f"<x:{'long' * 40}/{no}>" for no in range(150))]
     literals = ['""', r'"a\"b\\\n🧪"@en', '"1"^^<x:t>']
-    triples = [(random.choice(nodes[:90]), f"<x:{no % 3}>", random.choice(nodes[40:] + literals * 9)) for no in range(900)]
+    triples = [
+        (random.choice(nodes[:90]), f"<x:{no % 3}>", random.choice(nodes[40:] + literals * 9)) for no in range(900)
+    ]
     files = write_hdt(frame(spark, TRIPLES, triples), str(tmp_path / "a graph"), "x:", triples_per_file=400)
     assert sorted(row.triple_count for row in files.collect())[1:] == [400, 400]
     assert_same_rows(read_hdt(spark, str(tmp_path / "a graph"), entries_per_chunk=37), set(triples))

@@ -42,7 +42,9 @@ def ledger(spark, tmp_path):
 
 
 def test_batches_may_come_late_and_twice(spark, ledger):
-    early, late = writes(spark, (1, "a", "queued"), (2, "b", "queued")), writes(spark, (3, "a", "failed"), (4, "b", None))
+    early, late = writes(spark, (1, "a", "queued"), (2, "b", "queued")), writes(
+        spark, (3, "a", "failed"), (4, "b", None)
+    )
     assert statuses(ledger) == {}
     for batch in (late, early, late, early):
         ledger.apply(batch)
@@ -94,7 +96,9 @@ def test_export_formats(spark, tmp_path):
 def test_submission_survives_a_stop_and_is_not_repeated(spark, ledger, tmp_path, stop_before_commit):
     when = datetime(2025, 1, 1, tzinfo=UTC)
     files = [("s3://b/1", "a.nt.gz"), ("s3://b/1", "again.nt.gz"), ("s3://b/2", "b.hdt"), ("s3://b/3", "retry.ttl")]
-    candidates = frame(spark, LOAD_CANDIDATES, [(no, "e", *file, None, "d", "s", when) for no, file in enumerate(files)])
+    candidates = frame(
+        spark, LOAD_CANDIDATES, [(no, "e", *file, None, "d", "s", when) for no, file in enumerate(files)]
+    )
     ledger.apply(writes(spark, (7, "s3://b/3", "failed")))
 
     def submit(output: str):
@@ -106,7 +110,9 @@ def test_submission_survives_a_stop_and_is_not_repeated(spark, ledger, tmp_path,
     assert submit("first").figures == {"submitted": 2, "unsupported": 1}
     requests = [json.loads(line)["source"] for line in lines_in(tmp_path / "first/requests")]
     assert sorted(requests) == ["s3://b/3", "s3://stage/1.nt.gz"]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "first/staging_copies")), [("s3://b/1", "s3://stage/1.nt.gz", 1)])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "first/staging_copies")), [("s3://b/1", "s3://stage/1.nt.gz", 1)]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "first/unsupported")).select("file_path"), [("b.hdt",)])
     assert statuses(ledger) == {"s3://b/1": "submitted", "s3://b/3": "submitted"}
     assert submit("second").figures["submitted"] == 0
@@ -126,4 +132,6 @@ def test_status_report_takes_ids_a_limit_and_a_format(spark, tmp_path):
 
 def test_answers_that_are_no_reports_are_quarantined(spark, tmp_path):
     assert loading.flatten_polls(polls(spark, a={}, b=None), str(tmp_path)).figures == {"other_answers": 1}
-    assert_same_rows(spark.read.parquet(str(tmp_path / "other_answers")), [(1, "b", '{"payload": {"overallStatus": null}}')])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "other_answers")), [(1, "b", '{"payload": {"overallStatus": null}}')]
+    )

@@ -2,7 +2,8 @@
 
 import importlib
 import importlib.util
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import pytest
 
@@ -12,6 +13,8 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 ESTIMATES = {"store_header_approx", "object_size_quantiles", "load_duration_model", "load_failure_model"}
+# No store can be built without a statement.
+NEED_A_STORE = {"triple_store_build", "triple_store_merge", "sparql_general_query"}
 
 
 def statement_for(name: str) -> str | None:
@@ -24,17 +27,41 @@ WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(BruteForce, name)]
 brute_force = cache(BruteForce)
 
 
+@pytest.fixture(scope="module")
+def answers(spark, data_dir, request):
+    """The selected queries' results to come. On small tables they mostly wait, so several run at once."""
+    selected = [item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(answer, spark, data_dir, name) for name in dict.fromkeys(selected) if name in QUERIES}
+    pool.shutdown(cancel_futures=True)
+
+
+def answer(spark, data_dir, name):
+    return QUERIES[name](spark, data_dir).toArrow()
+
+
 def test_every_query_is_checked():
     assert set(QUERIES) == {*WITH_SQL, *WITH_BRUTE_FORCE, *ESTIMATES}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_sql(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, statement_for(name))
-    assert actual.columns == expected.column_names
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_query_agrees_with_sql(answers, data_dir, query):
+    actual, expected = answers[query].result(), run_sql(data_dir, statement_for(query))
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+    assert actual.num_rows > 0
+
+
+@pytest.mark.parametrize("query", WITH_BRUTE_FORCE)
+def test_query_agrees_with_brute_force(answers, data_dir, query):
+    actual = answers[query].result()
+    assert_same_rows(actual, getattr(brute_force(data_dir), query)())
+    assert actual.num_rows > 0
 
 
-@pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(brute_force(data_dir), name)())
+def test_empty_tables_give_empty_results(spark, empty_dir):
+    names = sorted(set(QUERIES) - NEED_A_STORE)
+    with ThreadPoolExecutor(4) as pool:
+        results = dict(zip(names, pool.map(partial(answer, spark, empty_dir), names)))
+    assert_same_rows(results.pop("store_header_approx"), [(True, "", 0, 0, 0)])
+    assert [name for name, rows in results.items() if rows.num_rows] == []

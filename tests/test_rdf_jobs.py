@@ -123,7 +123,9 @@ def test_sql_query_over_scanned_statements(spark, tmp_path):
     assert_same_rows(read_bad_lines(SavedTables(spark, store)), [(1, 2, "bad")])
     assert_same_rows(rdf.run_query(spark, store, str(tmp_path)).rows, FACTS[:1])
     rdf.run_query(spark, store, str(tmp_path), query="SELECT subj FROM {triples} WHERE obj = subj")
-    assert list(map(json.loads, pieces(tmp_path / "json"))) == [{"head": {"vars": ["subj"]}, "results": {"bindings": []}}]
+    assert list(map(json.loads, pieces(tmp_path / "json"))) == [
+        {"head": {"vars": ["subj"]}, "results": {"bindings": []}}
+    ]
 
 
 def test_unknown_store_and_format_are_rejected(spark, store_path, tmp_path):

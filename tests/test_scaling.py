@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stowline.operators.keyed import skew_join
 from stowline.operators.ordering import page, with_position, with_rank
 from stowline.plans import ledger, manifests, rdf, transfers, versioning
+from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
 from tests.support import assert_same_rows, frame
 
@@ -74,8 +75,8 @@ def test_pages_list_every_key_once(spark, configure, window_limit):
         (transfers.transfer_filter, r"PushedFilters: [^\n]*EqualTo\(bucket_name,vault"),
         (versioning.object_page, r"PushedFilters: [^\n]*StringStartsWith\(object_path,data/\)"),
         (versioning.object_page, r"WindowGroupLimit [^\n]*Partial"),
-        (ledger.job_status_counts, r"ReadSchema: struct<write_id:\w+,removed:\w+,source_uri:\w+,graph_uri:\w+,status:\w+>"),
-        (lambda *source: rdf_statements(*source, "<x:p>").select("subj"), r"StringContains\(line_text,<x:p>\)|EmptyRelation"),
+        (ledger.job_status_counts, r"struct<write_id:\w+,removed:\w+,source_uri:\w+,graph_uri:\w+,status:\w+>"),
+        (lambda *source: rdf_statements(*source, SAME_AS), rf"StringContains\(line_text,{SAME_AS}\)"),
     ],
 )
 def test_work_is_cut_down_before_the_shuffle(spark, odd_dir, configure, capsys, query, expected):

@@ -50,7 +50,10 @@ stages:
 
 def known_fields(stages):
     names = ("path", "hash", "md5", "checksum", "etag", "size", "nfiles")
-    return [(stage, *([[item.get(name) for name in names] for item in items] for items in lists)) for stage, *lists in stages]
+    return [
+        (stage, *([[item.get(name) for name in names] for item in items] for items in lists))
+        for stage, *lists in stages
+    ]
 
 
 def test_regular_lock_keeps_scalars_as_written():

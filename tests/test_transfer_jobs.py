@@ -15,7 +15,12 @@ EARLY, LATE = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 2, 1, tzinfo=UTC)
 @pytest.fixture
 def sides(spark):
     source = [("new", 1, "c", LATE), ("touched", 1, "c", LATE), ("edited", 1, "c", EARLY), ("x.tmp", 1, "c", LATE)]
-    destination = [("stale", 1, "c", EARLY), ("touched", 1, "c", EARLY), ("edited", 1, "d", EARLY), ("y.tmp", 1, "c", LATE)]
+    destination = [
+        ("stale", 1, "c", EARLY),
+        ("touched", 1, "c", EARLY),
+        ("edited", 1, "d", EARLY),
+        ("y.tmp", 1, "c", LATE),
+    ]
     rows = [("a", f"in/{key}", *facts) for key, *facts in source] + [("b", *row) for row in destination]
     objects = frame(spark, BUCKET_OBJECTS, [*rows, *rows, ("a", "inner", 1, "c", LATE)])
     return remote(objects, "a/in"), remote(objects, "b")

@@ -105,7 +105,9 @@ def test_importing_again_gives_the_same_tree(spark, given, current, tmp_path):
     ],
 )
 def test_folder_changes_can_be_committed(spark, given, current, tmp_path, operation, new_folder, expected):
-    versioning.change_folder(given, str(tmp_path), operation=operation, folder="d", new_folder=new_folder, first_change_id=1)
+    versioning.change_folder(
+        given, str(tmp_path), operation=operation, folder="d", new_folder=new_folder, first_change_id=1
+    )
     versioning.commit_changes(given, spark.read.parquet(str(tmp_path / "changes")), str(tmp_path), note=NOTE)
     assert tree(current(), "calm", "physical_address") == expected
 
@@ -121,5 +123,7 @@ def test_branches_are_created_and_deleted(given, current, tmp_path):
 def test_log_pages_and_diff_prefix(spark, given):
     later = history.commit_log(given.branches.where("branch_name IN ('main', 'alien')"), given.commits, 1, after="root")
     assert_same_rows(later.select("branch_name", "log_no", "commit_id"), [("main", 2, "main")])
-    pairs = frame(spark, "repo string, branch_name string, left_id string, right_id string", [("r", "b", "main", "calm")])
+    pairs = frame(
+        spark, "repo string, branch_name string, left_id string, right_id string", [("r", "b", "main", "calm")]
+    )
     assert_same_rows(snapshots.diff_trees(pairs, given.objects, prefix="d/d/"), [("r", "b", "d/d/f", "added", None, 1)])
