@@ -39,8 +39,9 @@ def submit_loads(
     """Write the ``requests`` and ``staging_copies`` for all new loads, and record them as submitted.
 
     Candidates in a format that can't be loaded go to ``unsupported``. The ledger is saved last: a
-    run that stops earlier is simply repeated, and a run after it finds nothing left to submit.
-    Until a loader assigns its own, a job's load id is derived from its key and ``now``.
+    run that stops earlier is simply repeated, and a run after it finds nothing left to submit, so
+    give each submission its own ``output``. Until a loader assigns one, a job's load id is derived
+    from its key and ``now``.
     """
     decisions, counts = materialize_measuring(
         load_planning.decide_submissions(candidates, ledger.jobs(), settings, staging_folder),

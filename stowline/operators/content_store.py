@@ -25,7 +25,7 @@ def files_in_store(files: DataFrame, inventory: DataFrame, present: bool = True)
     """The files whose content the store holds or, unless ``present``, those that it lacks."""
     keyed = files.withColumn("object_key", content_key(F.col("file_hash")))
     how = "left_semi" if present else "left_anti"
-    return skew_join(keyed, _content(inventory).select("object_key"), ["object_key"], how).drop("object_key")
+    return skew_join(keyed, _content(inventory).select("object_key").distinct(), ["object_key"], how).drop("object_key")
 
 
 def missing_content(files: DataFrame, inventory: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def missing_content(files: DataFrame, inventory: DataFrame, mirror: DataFrame) -
 
 def orphans(expansion: Expansion, inventory: DataFrame) -> DataFrame:
     """Stored content that is neither an output of some lock nor listed below one."""
-    listed = expansion.listings.join(expansion.folders.select("dir_hash").distinct(), "dir_hash")
+    listed = skew_join(expansion.listings, expansion.folders.select("dir_hash").distinct(), ["dir_hash"])
     hashes = expansion.outputs().select("out_hash").union(listed.select("entry_hash"))
     reached = hashes.select(content_key(F.col("out_hash")).alias("object_key")).distinct()
     stored = _content(inventory).select("object_key", "size_bytes", "modified_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.content import is_directory, real_hash
 from stowline.functions.paths import clean_path
-from stowline.operators.keyed import skew_join, union_all
+from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.listings import parse_listings
 from stowline.sources.locks import stage_outputs
 from stowline.storage.parallel import together
@@ -49,7 +49,7 @@ class Expansion:
     def files(self) -> DataFrame:
         """One row per file reached: its output's columns, the clean file_path and file_hash."""
         direct = self.direct_files().withColumn("file_path", F.col("out_path"))
-        listed = skew_join(self.open_folders(), self.listed_files(), ["dir_hash"])
+        listed = fan_out_join(self.open_folders(), self.listed_files(), ["dir_hash"])
         nested = listed.withColumn("file_path", _entry_path()).select(direct.columns)
         return direct.unionByName(nested).withColumn("file_path", clean_path(F.col("file_path")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stowline.functions.small_graphs import positions, search_levels
 from stowline.functions.text import evaluated_once
 from stowline.operators.graphs import reachable
-from stowline.operators.keyed import skew_join
+from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import with_rank
 from stowline.storage.workspace import materialize, materialize_measuring
 
@@ -59,7 +59,7 @@ def commit_log(
         log = skew_join(log, marks, ["head"]).where(F.col("log_no") > F.col("skipped"))
     if amount is not None:
         log = log.where(F.col("log_no") <= F.col("skipped") + amount)
-    named = skew_join(log, branches.withColumnRenamed("commit_id", "head"), ["repo", "head"])
+    named = fan_out_join(branches.withColumnRenamed("commit_id", "head"), log, ["repo", "head"])
     return named.select("repo", "branch_name", "log_no", *details.columns)
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stowline.storage.workspace import materialize
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. Tasks reduce their own rows first, so a hot key shuffles few."""
@@ -43,6 +45,25 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str], per_slice: int = 256) -> DataFrame:
+    """An inner join in which each of ``rows`` may meet very many of ``other``, as a branch meets its tree.
+
+    Adaptive execution goes by the size of a join's input, and misses a key that is hot only in the
+    output. So a key with more than ``per_slice`` rows is salted into slices, each of which gets its
+    own copy of the key's rows in ``other``. ``rows`` are counted at once, and should be cheap to read.
+    """
+    slices = F.col("slices")
+    hot = rows.groupBy(*on).agg(F.ceil(F.count("*") / per_slice).alias("slices")).where(slices > 1)
+    if hot.isEmpty():
+        return skew_join(rows, other, on)
+    hot = materialize(hot)
+    salted, copied = (skew_join(side, hot, on, "left").fillna(1, ["slices"]) for side in (rows, other))
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), slices)).drop("slices")
+    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("slices")
+    # A broadcast would leave all copies in the task that made them.
+    return skew_join(salted, copied.hint("merge"), [*on, "salt"]).drop("salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small but costly to work on, which Spark would judge by size and lump together."""
     spark = rows.sparkSession

@@ -135,7 +135,7 @@ def revision_changes(expansion: Expansion) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        files.join(sides, "side")
+        skew_join(files, sides, ["side"])
         .groupBy("revision_id", "file_path", "previous_revision_id")
         .agg(hash_in("previous_revision_id").alias("old_hash"), hash_in("revision_id").alias("new_hash"))
         .where(~F.col("old_hash").eqNullSafe(F.col("new_hash")))

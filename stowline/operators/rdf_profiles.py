@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.file_types import COMPRESSIONS, ending
 from stowline.functions.terms import is_literal
-from stowline.operators.keyed import skew_join
+from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.sources.blobs import decode_objects, text_lines
 from stowline.sources.ntriples import TRIPLE, parse_lines, valid_statements
 from stowline.storage.workspace import materialize, materialize_measuring
@@ -94,7 +94,7 @@ def linksets(statements: DataFrame, type_predicate: str) -> DataFrame:
     described = triples.where(is_typing).select(F.col("dataset").alias("to_dataset"), F.col("subj").alias("obj"))
     targets = triples.groupBy(F.col("dataset").alias("from_dataset"), "pred", "obj").count()
     return (
-        skew_join(targets, described.distinct(), ["obj"])
+        fan_out_join(described.distinct(), targets, ["obj"])
         .where(F.col("from_dataset") != F.col("to_dataset"))
         .groupBy("from_dataset", "pred", "to_dataset")
         .agg(F.sum("count").alias("link_count"), F.count("*").alias("target_count"))

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import skew_join
+from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import with_rank
 from stowline.storage.workspace import materialize
 
@@ -65,7 +65,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))
     )
     candidates = (
-        skew_join(side("large", threshold), side("small", 2 * threshold / (1 + threshold)), ["file_hash"])
+        fan_out_join(side("small", 2 * threshold / (1 + threshold)), side("large", threshold), ["file_hash"])
         .where(in_order & at_least("small_size", threshold, "large_size"))
         .drop("file_hash")
         .distinct()

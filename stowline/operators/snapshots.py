@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.paths import enclosing_folders
 from stowline.functions.text import after_prefix
-from stowline.operators.keyed import group_by_hashed, last_per_key, skew_join
+from stowline.operators.keyed import fan_out_join, group_by_hashed, last_per_key, skew_join
 
 BRANCH = ("repo", "branch_name")
 BRANCH_PATH = (*BRANCH, "object_path")
@@ -22,7 +22,7 @@ MERGE_STRATEGIES = ("source-wins", "dest-wins", "none")
 
 def branch_trees(branches: DataFrame, objects: DataFrame, prefix: str = "") -> DataFrame:
     """Each branch with the objects of its head whose paths start with the prefix."""
-    return skew_join(branches, _below(objects, prefix), ["commit_id"])
+    return fan_out_join(branches, _below(objects, prefix), ["commit_id"])
 
 
 def list_level(
@@ -241,7 +241,7 @@ def _align(branches: DataFrame, objects: DataFrame, sides: Sequence[str], facts:
         *BRANCH, "commit_id", *((F.col(f"{side}_id") == F.col("commit_id")).alias(side) for side in sides)
     )
     states = (F.first(F.when(F.col(side), F.struct(*facts)), ignorenulls=True).alias(side) for side in sides)
-    return group_by_hashed(skew_join(roles, objects, ["commit_id"]), BRANCH_PATH).agg(*states).drop("key_hash")
+    return group_by_hashed(fan_out_join(roles, objects, ["commit_id"]), BRANCH_PATH).agg(*states).drop("key_hash")
 
 
 def _agree(one: str, other: str) -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import skew_join
+from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
 from stowline.plans import ledger, manifests, rdf, transfers, versioning
 from stowline.plans.graph_queries import SAME_AS
@@ -47,6 +47,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, configur
     assert_same_rows(splittable, plain)
 
 
+def test_a_key_that_is_hot_only_in_the_output_is_salted(spark, skewed, many_partitions):
+    key = F.when(F.col("id") > 3, "hot").otherwise(F.col("id").cast("string"))
+    members = spark.range(50, numPartitions=1).select(key.alias("key"), "id")
+    joined = fan_out_join(skewed, members, ["key"], per_slice=40)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.3 * sum(per_task)
+    assert_same_rows(joined, skewed.join(members, "key"))
+
+
 def test_join_keys_must_have_one_type(spark):
     with pytest.raises(TypeError):
         skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
