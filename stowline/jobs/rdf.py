@@ -90,13 +90,17 @@ def merge_stores(spark: SparkSession, sources: Sequence[str], output: str) -> Tr
     def stacked(tables: list[DataFrame]) -> DataFrame:
         return union_all(table.withColumn("store_no", F.lit(no)) for no, table in enumerate(tables))
 
-    old = stacked([store.dictionary for store in stores])
-    new = dictionary.unite_dictionaries(old)
-    moved = dictionary.renumber(stacked([store.triples for store in stores]), old, new, ["store_no", "part"])
-    triples = moved.groupBy(F.lit(0).alias("part"), *dictionary.ID_COLUMNS.values()).agg(
-        F.count("*").alias("store_count")
-    )
-    return TripleStore.write(SavedTables(spark, output), new, triples, stores[0].base_iri)
+    old_terms = stacked([store.dictionary for store in stores])
+    old_triples = stacked([store.triples for store in stores])
+
+    def merged_triples(new_terms: DataFrame) -> DataFrame:
+        moved = dictionary.renumber(old_triples, old_terms, new_terms, ["store_no", "part"])
+        return moved.groupBy(F.lit(0).alias("part"), *dictionary.ID_COLUMNS.values()).agg(
+            F.count("*").alias("store_count")
+        )
+
+    united = dictionary.unite_dictionaries(old_terms)
+    return TripleStore.write(SavedTables(spark, output), united, merged_triples, stores[0].base_iri)
 
 
 def open_graph(spark: SparkSession, path: str) -> Graph:
@@ -134,7 +138,7 @@ def sort_text(spark: SparkSession, path: str) -> None:
     """
     text = Location(spark, path)
     if not text.exists():
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no text at {path}")
     pieces = min(max(text.size() // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
     # The tie-break lets a line with very many copies be spread over several pieces.
     lines = read_lines(spark, path).select("line_text", F.hash("source_file", "split_start").alias("tie_break"))
@@ -153,4 +157,4 @@ def _encode(triples: DataFrame, saved: SavedTables, base_iri: str) -> TripleStor
     if triples.isEmpty():
         raise ValueError("the input holds no statement")
     terms = dictionary.build_dictionary(triples)
-    return TripleStore.write(saved, terms, dictionary.encode(triples, terms).distinct(), base_iri)
+    return TripleStore.write(saved, terms, lambda written: dictionary.encode(triples, written).distinct(), base_iri)

@@ -11,7 +11,21 @@ from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.listings import parse_listings
 from stowline.sources.locks import stage_outputs
 from stowline.storage.parallel import together
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize
+
+# Every branch of the walk ends at a leaf or a cycle, so Spark's guards on depth and rows are lifted.
+_NESTED_FOLDERS = """
+WITH RECURSIVE folders MAX RECURSION LEVEL 2147483647 AS (
+    SELECT struct(*) AS output, out_hash AS dir_hash, out_path AS dir_path, array(out_hash) AS trail, false AS is_cycle
+    FROM {outputs}
+    UNION ALL
+    SELECT output, entry_hash, concat_ws('/', dir_path, relpath), array_append(trail, entry_hash),
+        array_contains(trail, entry_hash)
+    FROM folders JOIN {subfolders} USING (dir_hash)
+    WHERE NOT is_cycle
+)
+SELECT output.*, dir_hash, dir_path, is_cycle FROM folders LIMIT ALL
+"""
 
 
 @dataclass(frozen=True)
@@ -101,29 +115,13 @@ def expand_directories(locks: DataFrame, listings: DataFrame) -> Expansion:
         "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
     )
     locks, entries = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(entries))
-    entry_hash = F.col("entry_hash")
-    subfolders = entries.where(is_directory(entry_hash)).select("dir_hash", "relpath", entry_hash)
-    subfolders = materialize(subfolders.hint("rebalance"))
-    outputs = stage_outputs(locks).where(is_directory(F.col("out_hash")))
-    top = _folder(F.col("out_hash"), F.col("out_path"), F.array().cast("array<string>"))
-    inner = _folder(entry_hash, _entry_path(), F.col("trail"))
-    is_open = ~F.col("is_cycle")
-    levels = [outputs.select("*", *top)]
-    while True:
-        below = skew_join(levels[-1].where(is_open), subfolders, ["dir_hash"]).select(*outputs.columns, *inner)
-        level, found = materialize_measuring(below, open=F.count_if(is_open))
-        levels.append(level)
-        if not found["open"]:
-            return Expansion(locks, entries, union_all(levels).drop("trail"))
-
-
-def _folder(dir_hash: Column, path: Column, enclosing: Column) -> list[Column]:
-    return [
-        dir_hash.alias("dir_hash"),
-        path.alias("dir_path"),
-        F.array_append(enclosing, dir_hash).alias("trail"),
-        F.array_contains(enclosing, dir_hash).alias("is_cycle"),
-    ]
+    subfolders = entries.where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
+    folders = locks.sparkSession.sql(
+        _NESTED_FOLDERS,
+        outputs=stage_outputs(locks).where(is_directory(F.col("out_hash"))),
+        subfolders=materialize(subfolders.hint("rebalance")),
+    )
+    return Expansion(locks, entries, materialize(folders))
 
 
 def _is_file(content_hash: Column) -> Column:

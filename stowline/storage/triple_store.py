@@ -1,5 +1,6 @@
 """The encoded triple store: a header, a dictionary and sorted triples, committed together."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from stowline.operators.dictionary import ID_COLUMNS, SECTIONS_OF, decode, term_counts
 from stowline.operators.keyed import skew_join
 from stowline.sources.ntriples import TRIPLE
-from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
 
 _SCHEMAS = {
@@ -31,19 +31,18 @@ class TripleStore:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TripleStore":
         saved = SavedTables(spark, path)
-        if not saved.part_count("header"):
+        if "header" not in saved:
             raise FileNotFoundError(f"no complete triple store at {path}")
         tables = {name: saved.read(name, schema) for name, schema in _SCHEMAS.items()}
         return cls(**tables, base_iri=saved.notes["base_iri"])
 
     @classmethod
-    def write(cls, saved: SavedTables, dictionary: DataFrame, triples: DataFrame, base_iri: str) -> "TripleStore":
-        """Sort and save distinct encoded triples with their dictionary and header, and commit."""
-        dictionary, triples = together(
-            saved.spark,
-            lambda: saved.replace("dictionary", dictionary),
-            lambda: saved.replace("triples", triples.orderBy("part", *ID_COLUMNS.values())),
-        )
+    def write(
+        cls, saved: SavedTables, dictionary: DataFrame, encode: Callable[[DataFrame], DataFrame], base_iri: str
+    ) -> "TripleStore":
+        """Save a dictionary, the distinct triples that ``encode`` makes with it, and a header; then commit."""
+        dictionary = saved.replace("dictionary", dictionary)
+        triples = saved.replace("triples", encode(dictionary).orderBy("part", *ID_COLUMNS.values()))
         sizes = triples.groupBy("part").agg(F.lit(base_iri).alias("base_iri"), F.count("*").alias("triple_count"))
         header = saved.replace("header", sizes.join(term_counts(dictionary), "part"))
         saved.commit(base_iri=base_iri)

@@ -1,16 +1,20 @@
 """Properties of the physical plans that matter on large and skewed data."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
 from stowline.plans import ledger, manifests, rdf, transfers, versioning
 from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
+from stowline.sources.locks import parse_locks
+from stowline.sources.tables import DIR_LISTINGS
 from tests.support import assert_same_rows, frame
 
 
@@ -56,6 +60,14 @@ def test_a_key_that_is_hot_only_in_the_output_is_salted(spark, skewed, many_part
     assert_same_rows(joined, skewed.join(members, "key"))
 
 
+def test_directories_nest_beyond_the_session_limits_on_recursion(spark, configure):
+    configure({"spark.sql.cteRecursionRowLimit": "3", "spark.sql.cteRecursionLevelLimit": "3"})
+    listings = [(f"{no}.dir", json.dumps([{"relpath": "d", "md5": f"{no + 1}.dir"}, {"md5": "f"}])) for no in range(12)]
+    locks = parse_locks(frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 0.dir}]}}",)] * 300))
+    files = expand_directories(locks, frame(spark, DIR_LISTINGS, listings)).files()
+    assert_same_rows(files.select("file_path"), [("/".join("d" * depth),) for depth in range(1, 13)] * 300)
+
+
 def test_join_keys_must_have_one_type(spark):
     with pytest.raises(TypeError):
         skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
