@@ -37,6 +37,7 @@ _COMMANDS: list[tuple[Callable, Sequence[Option]]] = []
 
 
 def option(*names: str, **settings) -> Option:
+    """An argument that a command can add to its parser."""
     return lambda parser: parser.add_argument(*names, **settings)
 
 

@@ -26,6 +26,7 @@ def document_value(document: Column, path: str = "") -> Column:
 
 
 def member(value: Column, name: str) -> Column:
+    """An object's member as a variant; null if there is none."""
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 

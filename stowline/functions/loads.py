@@ -36,6 +36,7 @@ def job_key() -> Column:
 
 
 def or_unknown(loader_status: Column) -> Column:
+    """The loader's own word, or ``UNKNOWN`` if it gave none."""
     return F.coalesce(loader_status, F.lit(UNKNOWN))
 
 

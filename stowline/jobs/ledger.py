@@ -16,7 +16,7 @@ from stowline.operators.loader_status import current_reports
 from stowline.sinks.files import choose_writers, write_csv, write_formats, write_json_lines
 from stowline.storage.locations import replacing
 from stowline.storage.saved_ledger import SavedLedger
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 
 def apply_writes(ledger: SavedLedger, writes: DataFrame, *, batches: int = 1) -> JobResult:
@@ -35,6 +35,7 @@ def apply_writes(ledger: SavedLedger, writes: DataFrame, *, batches: int = 1) ->
     return finished("ledger upsert", ledger.jobs())
 
 
+@scratch_scope()
 def refresh(ledger: SavedLedger, polls: DataFrame, *, include_submitted: bool = False) -> JobResult:
     """Update the active jobs from their loads' last reports. Gives all jobs, flagged ``refreshed``."""
     jobs = ledger.entries().where(~F.col("removed"))

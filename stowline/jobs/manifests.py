@@ -20,7 +20,7 @@ from stowline.sources import listings as listing_source
 from stowline.sources import locks as lock_source
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 GRAPH_SET_VERSION = 1
 
@@ -79,6 +79,7 @@ def export_manifest(
     return finished("manifest export", files, problems=problems)
 
 
+@scratch_scope()
 def summarize_manifests(revisions: DataFrame, listings: DataFrame, inventory: DataFrame, output: str) -> JobResult:
     """Write each revision's totals to ``summary``, and those left out to ``unreadable_locks``."""
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))

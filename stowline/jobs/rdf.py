@@ -18,7 +18,7 @@ from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.statement_tables import BAD_LINES, STATEMENTS, add_lines, read_bad_lines, read_statements
 from stowline.storage.triple_store import TripleStore
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 GraphQuery = Callable[[Graph], DataFrame] | str
 
@@ -58,6 +58,7 @@ def convert_documents(documents: DataFrame, output: str, *, base_iri: str) -> Jo
     return finished("document conversion", statements, **counts)
 
 
+@scratch_scope()
 def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str) -> TripleStore:
     """Encode the N-Triples or N-Quads text files at ``source`` as one store.
 
@@ -71,6 +72,7 @@ def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str)
     return _encode(ntriples.valid_statements(parsed).withColumn("part", F.lit(0)), saved, base_iri)
 
 
+@scratch_scope()
 def encode_store(statements: DataFrame, output: str, *, base_iri: str, part_by: str | None = None) -> TripleStore:
     """Encode parsed statements as a store, or as one part per value of the integer ``part_by``."""
     part = F.col(part_by).cast("int") if part_by else F.lit(0)
@@ -78,6 +80,7 @@ def encode_store(statements: DataFrame, output: str, *, base_iri: str, part_by:
     return _encode(triples, SavedTables(statements.sparkSession, output), base_iri)
 
 
+@scratch_scope()
 def merge_stores(spark: SparkSession, sources: Sequence[str], output: str) -> TripleStore:
     """Merge all parts of the stores at ``sources`` into one, in a single pass however many they are.
 

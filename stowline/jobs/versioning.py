@@ -16,7 +16,7 @@ from stowline.sinks.files import write_table
 from stowline.storage.parallel import together
 from stowline.storage.repositories import CommitNote, Repositories, add_commits, move_heads, new_commit_id
 from stowline.storage.saved_tables import KeyedTable, SavedTables
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 FOLDER_OPERATIONS = ("move", "copy", "remove")
 
@@ -27,6 +27,7 @@ _COMMITTED = KeyedTable(
 )
 
 
+@scratch_scope()
 def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note: CommitNote) -> JobResult:
     """Commit each branch's pending uploads and deletes, and give the new trees.
 
@@ -56,6 +57,7 @@ def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note:
     return finished("commit", trees, unknown_branch_changes=stray_count)
 
 
+@scratch_scope()
 def merge_branches(
     given: Repositories,
     path: str,
@@ -98,6 +100,7 @@ def merge_branches(
     return finished("merge", trees, unrelated_branches=unrelated_count, refused_merges=refused_count)
 
 
+@scratch_scope()
 def import_folder(
     given: Repositories,
     bucket_objects: DataFrame,

@@ -44,6 +44,7 @@ class Expansion:
     folders: DataFrame
 
     def outputs(self) -> DataFrame:
+        """The outputs of the readable locks, unexpanded."""
         return stage_outputs(self.locks)
 
     def open_folders(self) -> DataFrame:

@@ -82,8 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the least node of its component as ``component``, and its ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    a nearby one with a lower hash, so the graph shrinks by a constant factor whatever its
-    shape, and finished components drop out.
+    a nearby one with a lower hash, so the graph shrinks by a constant factor whatever its shape,
+    and finished components drop out.
     """
     links, merges = materialize(_undirected(edges)), []
     for seed in count():

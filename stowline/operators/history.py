@@ -80,25 +80,9 @@ def merge_bases(pairs: DataFrame, commits: DataFrame) -> DataFrame:
     heads = pairs.select("repo", F.explode(F.array("source_id", "destination_id")).alias("commit_id"))
     history = materialize(histories(heads, commits))
     destinations = pairs.select("repo", F.col("destination_id").alias("head")).distinct()
-    trunk = skew_join(history, destinations, ["repo", "head"]).select("commit_id")
-    trunk = trunk.join(commits.select("commit_id", "parents", "created_at"), "commit_id")
-    common = skew_join(history, trunk, ["commit_id"])
-    # Each common commit vouches for itself and rules out its parents.
-    mentions = common.select(
-        "repo",
-        "head",
-        "created_at",
-        F.posexplode(F.array_prepend("parents", F.col("commit_id"))).alias("no", "commit_id"),
-    )
-    judged = mentions.groupBy("repo", "head", "commit_id").agg(
-        (F.min("no") == 0).alias("is_common"),
-        (F.max("no") == 0).alias("is_tip"),
-        F.max("created_at").alias("created_at"),
-    )
-    newest_tip = F.max(F.when(F.col("is_tip"), F.struct("created_at", "commit_id")))
-    bases = judged.groupBy("repo", F.col("head").alias("source_id")).agg(
-        newest_tip["commit_id"].alias("base_id"), F.count_if("is_common").alias("common")
-    )
+    in_destination = skew_join(history, destinations, ["repo", "head"]).select("commit_id")
+    described = in_destination.join(commits.select("commit_id", "parents", "created_at"), "commit_id")
+    bases = _best_common_commits(skew_join(history, described, ["commit_id"]))
     lengths = history.groupBy("repo", "head").count()
     result = skew_join(pairs, bases, ["repo", "source_id"], "left")
     for head, surplus in (("source_id", "ahead"), ("destination_id", "behind")):
@@ -127,7 +111,23 @@ def reclaimable_addresses(branches: DataFrame, commits: DataFrame, objects: Data
     )
 
 
+def _best_common_commits(common: DataFrame) -> DataFrame:
+    """Per head, the base and the number of ``common`` commits. Each vouches for itself and rules out its parents."""
+    itself_and_parents = F.array_prepend("parents", F.col("commit_id"))
+    mentions = common.select("repo", "head", "created_at", F.posexplode(itself_and_parents).alias("no", "commit_id"))
+    judged = mentions.groupBy("repo", "head", "commit_id").agg(
+        (F.min("no") == 0).alias("is_common"),
+        (F.max("no") == 0).alias("is_tip"),
+        F.max("created_at").alias("created_at"),
+    )
+    newest_tip = F.max(F.when(F.col("is_tip"), F.struct("created_at", "commit_id")))
+    return judged.groupBy("repo", F.col("head").alias("source_id")).agg(
+        newest_tip["commit_id"].alias("base_id"), F.count_if("is_common").alias("common")
+    )
+
+
 def _ancestors_in_rows(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    """Gather each repository, whose size has been checked, into a row and search it there."""
     nodes = commits.groupBy("repo").agg(F.collect_list(F.struct("commit_id", "parents")).alias("nodes"))
     ids = F.col("ids")
     graphs = nodes.withColumn("ids", evaluated_once(F.col("nodes.commit_id"))).select(
@@ -142,6 +142,8 @@ def _ancestors_in_rows(starts: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _ancestors_by_joins(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    """Walk repositories of any size, with shortcuts along first parents."""
+
     def real(rows: DataFrame) -> DataFrame:
         return skew_join(rows, commits.select(*_COMMIT), _COMMIT, "left_semi")
 

@@ -72,6 +72,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -51,6 +51,7 @@ def active_jobs(jobs: DataFrame, include_submitted: bool = False) -> DataFrame:
 
 
 def count_by_status(jobs: DataFrame) -> DataFrame:
+    """The number of jobs per status, as written."""
     return jobs.groupBy("status").agg(F.count("*").alias("job_count"))
 
 

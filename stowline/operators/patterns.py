@@ -28,6 +28,8 @@ Pattern = tuple[str, str, str]
 
 
 class Graph(Protocol):
+    """Whatever patterns can be matched against: a table of statements or an encoded store."""
+
     def match(self, **bound: str) -> DataFrame:
         """The distinct triples (subj, pred, obj) that have these terms in these positions."""
 

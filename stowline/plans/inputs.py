@@ -15,10 +15,12 @@ from stowline.storage.workspace import work_folder
 
 
 def inventory(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
+    """The objects of one bucket."""
     return remote(BUCKET_OBJECTS.read(spark, data_dir), bucket)
 
 
 def ledger_jobs(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The ledger that all writes lead to, with the given fields (default all)."""
     return current_jobs(LEDGER_WRITES.read(spark, data_dir), *fields)
 
 

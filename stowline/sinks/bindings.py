@@ -31,6 +31,7 @@ _NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def write_json_results(solutions: DataFrame, path: str) -> None:
+    """One binding object per solution, which leaves out the unbound variables."""
     def binding(name: str) -> Column:
         term = F.col(name)
         fields = F.struct(

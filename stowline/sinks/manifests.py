@@ -21,6 +21,7 @@ _NAME_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r"}
 
 
 def write_manifest_csv(files: DataFrame, path: str) -> None:
+    """Write one row per file under the short header. An unknown size is empty."""
     write_csv(files.select(*_CSV_HEADER).toDF(*_CSV_HEADER.values()), path)
 
 

@@ -40,8 +40,10 @@ def parse_listings(listings: DataFrame) -> DataFrame:
 
 
 def entries(parsed: DataFrame) -> DataFrame:
+    """The entries among the rows of :func:`parse_listings`."""
     return parsed.where(F.col("entry_no").isNotNull()).drop("is_readable", "listing_json")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
+    """The listings that :func:`parse_listings` could not read, with their text."""
     return parsed.where(~F.col("is_readable")).select("dir_hash", "listing_json")

@@ -26,14 +26,17 @@ def parse_locks(revisions: DataFrame) -> DataFrame:
 
 
 def readable(locks: DataFrame) -> DataFrame:
+    """The parsed locks that have stages."""
     return locks.where(F.col("stages").isNotNull()).drop("lock_text")
 
 
 def unreadable(locks: DataFrame) -> DataFrame:
+    """The locks that could not be parsed, with their text."""
     return locks.where(F.col("stages").isNull()).drop("stages")
 
 
 def item_hash(item: Column) -> Column:
+    """The effective hash of an element of ``deps`` or ``outs``."""
     return effective_hash(item["hash"], item["md5"], item["checksum"], item["etag"])
 
 

@@ -63,10 +63,12 @@ def parse_lines(lines: DataFrame, base_iri: str) -> DataFrame:
 
 
 def valid_statements(parsed: DataFrame) -> DataFrame:
+    """The statements among the rows of :func:`parse_lines`."""
     return parsed.where("is_valid").drop("is_valid", "line_text")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_lines` that are neither statement, comment nor blank."""
     return parsed.where(~F.col("is_valid")).drop("is_valid", *QUAD)
 
 

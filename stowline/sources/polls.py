@@ -50,10 +50,12 @@ def parse_polls(polls: DataFrame) -> DataFrame:
 
 
 def reports(parsed: DataFrame) -> DataFrame:
+    """The reports among the rows of :func:`parse_polls`."""
     return parsed.where("is_report").drop("is_report", "response_json")
 
 
 def other_answers(parsed: DataFrame) -> DataFrame:
+    """The answers that are no reports, with their text."""
     return parsed.where(~F.col("is_report")).select("poll_id", "load_id", "response_json")
 
 

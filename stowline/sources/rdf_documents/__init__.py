@@ -1,9 +1,9 @@
 """Turtle, TriG, RDF/XML and JSON-LD documents as the same statements that N-Triples lines give.
 
 Unlike N-Triples these syntaxes can't be split at line ends, so a document is one row and the work
-spreads over documents. Each reader names the constructs that it doesn't cover. A document with one of
-them or with broken syntax gives no statements at all, and is reported instead. As in
-N-Triples input, a relative datatype stays as it is written.
+spreads over documents. Each reader names the constructs that it doesn't cover. A document with one
+of them or with broken syntax gives no statements at all, and is reported instead. As in N-Triples
+input, a relative datatype stays as it is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession

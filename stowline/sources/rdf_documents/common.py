@@ -28,11 +28,13 @@ def unnamed_node(place: Column) -> Column:
 
 
 def statement(subj: Column, pred: Column, obj: Column, graph_term: Column | None = None) -> Column:
+    """A struct of the four terms."""
     terms = (subj, pred, obj, F.lit(None) if graph_term is None else graph_term)
     return F.struct(*(term.cast("string").alias(name) for term, name in zip(terms, QUAD)))
 
 
 def fault_if(condition: Column) -> Column:
+    """A statement that marks the document as faulty if the condition holds; else null."""
     return F.when(condition, statement(F.lit(None), F.lit(None), F.lit(None)))
 
 

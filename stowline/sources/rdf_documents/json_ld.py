@@ -20,6 +20,7 @@ _DEFINITION_KEYWORDS = ("@id", "@type", "@language", "@prefix")
 
 
 def read_json_ld(documents: DataFrame, base_iri: str) -> DataFrame:
+    """object_key and terms of the statements and faults in documents (object_key, text)."""
     nothing = F.lit(None).cast("string")
     whole = documents.withColumn("document", json_values.parse_document(F.col("text"))).select(
         "object_key",

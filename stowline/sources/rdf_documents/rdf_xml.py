@@ -27,6 +27,7 @@ _NO_CONTENT = rf"(?s)({_CDATA})|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\
 
 
 def read_rdf_xml(documents: DataFrame, base_iri: str) -> DataFrame:
+    """object_key and terms of the statements and faults in documents (object_key, text)."""
     tags = materialize(_tags(documents))
     elements = tags.where(~F.col("is_fault") & ~F.col("is_end"))
     outside = {

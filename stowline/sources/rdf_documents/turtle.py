@@ -44,6 +44,7 @@ _WELL_FORMED = rf"\A(?:{_TOP_LEVEL}|s(?:{_PROPERTIES})?\]|c{_OBJECT}++\))\z"
 
 
 def read_turtle(documents: DataFrame, base_iri: str) -> DataFrame:
+    """object_key and terms of the statements and faults in documents (object_key, text)."""
     terms = _with_terms(_with_addresses(_tokens(documents), base_iri))
     tokens = materialize(_with_scopes(_with_graphs(terms)))
     symbols = F.array_join(F.sort_array(F.collect_list(F.struct("no", "symbol")))["symbol"], "")

@@ -32,6 +32,7 @@ _TERMS_PER_BLOCK = 16
 
 
 def pack_control(component: tuple[int, str], **properties: int) -> bytes:
+    """The record that announces a component."""
     listed = "".join(f"{name}={value};" for name, value in properties.items())
     data = b"$HDT" + bytes(component[:1]) + f"{component[1]}\0{listed}\0".encode()
     return data + crc16(data).to_bytes(2, "little")
@@ -52,6 +53,7 @@ def pack_terms(terms: Sequence[bytes]) -> bytes:
 
 
 def pack_integers(values: np.ndarray) -> bytes:
+    """A sequence in which every value has as many bits as the greatest needs."""
     width = max(int(values.max()).bit_length(), 1)
     bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
     return _with_crc8(bytes([1, width]) + _number(len(values))) + _with_crc32c(_pack_bits(bits))
@@ -106,6 +108,7 @@ def read_terms(file: BinaryIO, start: int, end: int, count: int, per_block: int)
 
 
 def read_number(file: BinaryIO) -> int:
+    """An integer of variable length."""
     byte = file.read(1)[0]
     return byte & 127 if byte > 127 else byte | read_number(file) << 7
 

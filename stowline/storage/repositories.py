@@ -27,6 +27,7 @@ class Repositories:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Repositories":
+        """The repositories in a data folder."""
         return cls(*(table.read(spark, data_dir) for table in (REPO_COMMITS, REPO_BRANCHES, REPO_OBJECTS)))
 
     def with_saved(self, saved: SavedTables) -> "Repositories":

@@ -17,10 +17,12 @@ def add_lines(saved: SavedTables, lines: DataFrame, base_iri: str) -> None:
 
 
 def read_statements(saved: SavedTables) -> DataFrame:
+    """The saved statements, each with its file and line."""
     return saved.read(
         STATEMENTS, "file_id bigint, line_no bigint, subj string, pred string, obj string, graph_term string"
     )
 
 
 def read_bad_lines(saved: SavedTables) -> DataFrame:
+    """The quarantined lines, each with its file, number and text."""
     return saved.read(BAD_LINES, "file_id bigint, line_no bigint, line_text string")

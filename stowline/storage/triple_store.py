@@ -30,6 +30,7 @@ class TripleStore:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TripleStore":
+        """The store at ``path``. Raises FileNotFoundError if none has been completed there."""
         saved = SavedTables(spark, path)
         if "header" not in saved:
             raise FileNotFoundError(f"no complete triple store at {path}")

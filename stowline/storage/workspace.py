@@ -2,10 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stowline.storage.locations import Location
+
+
+class _ScratchFolder(Location):
+    """A folder whose name this run has made up. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, work_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+_written_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -31,10 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than ``checkpoint()`` because its readers get column pruning,
     filter pushdown and a measured size for the choice of join.
     """
-    path = work_folder(rows.sparkSession, "scratch")
+    folder = _ScratchFolder(rows.sparkSession)
     # Hashes, keys and terms rarely repeat, and trying a dictionary on them doubles the time to write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(str(folder))
+    _written_in_scope.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,3 +61,19 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within this block or function, at its end.
+
+    For work whose results are all saved elsewhere by then, such as a stream's batch.
+    """
+    written: list[_ScratchFolder] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            folder.remove()

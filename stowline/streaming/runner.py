@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.sources.tables import Table
 from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
+from stowline.storage.workspace import scratch_scope
 
 BatchHandler = Callable[[SavedTables, DataFrame], None]
 
@@ -35,6 +36,7 @@ def start_stream(
     there and ends.
     """
 
+    @scratch_scope()
     def handle_once(batch: DataFrame, batch_no: int) -> None:
         saved = SavedTables(batch.sparkSession, path)
         if batch_no > saved.notes.get("last_batch", -1):

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.sinks.files import write_table
+from stowline.storage.locations import Location
+from stowline.storage.parallel import together
 from stowline.storage.saved_tables import KeyedTable, SavedTables
-from stowline.storage.workspace import materialize, shared_folder
+from stowline.storage.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, frame
 
 
@@ -59,6 +61,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_written_within_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        (inside,) = together(spark, lambda: materialize(before))
+        files = [Location(spark, uri) for uri in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert before.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
