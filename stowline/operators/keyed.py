@@ -23,9 +23,10 @@ def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """``groupBy`` for aggregates over text or structs. The result has an extra column ``key_hash``.
 
     Spark sorts by the keys for such aggregates, and compares their first eight bytes fastest. Those
-    are the same for all keys such as ``s3://...``, so a hash goes in front.
+    are the same for all keys such as ``s3://...``, so a hash goes in front. It is not the hash that
+    :func:`skew_join` uses, or the two would share a shuffle.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+    return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

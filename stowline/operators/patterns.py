@@ -62,8 +62,11 @@ def both(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def optional(required: DataFrame, extra: DataFrame) -> DataFrame:
-    """The required solutions, extended by ``extra`` where it has a match."""
-    return _join(required, extra, "left")
+    """The required solutions, extended by ``extra`` where it has a match.
+
+    An outer join can't be split when a term is hot in ``extra``. Its two halves can.
+    """
+    return either(both(required, extra), without(required, extra))
 
 
 def having(kept: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.expansion import expand_directories
-from stowline.operators.keyed import fan_out_join, skew_join
+from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
+from stowline.operators.patterns import optional
 from stowline.plans import ledger, manifests, rdf, transfers, versioning
 from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
@@ -31,7 +32,9 @@ def skewed(spark) -> DataFrame:
     return spark.range(6000, numPartitions=6).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, configure, capsys):
+@pytest.fixture
+def low_skew_thresholds(configure):
+    """Make Spark treat kilobytes as it would treat gigabytes."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,6 +44,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, configur
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, low_skew_thresholds, capsys):
     least = skewed.groupBy("key").agg(F.min("value").alias("least"))
     plain, splittable = (
         joined.groupBy("key").agg(F.count_if(F.col("value") > F.col("least")))
@@ -51,6 +57,17 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, configur
     assert_same_rows(splittable, plain)
 
 
+def test_a_hot_key_is_split_between_picks_of_its_last_row(skewed, low_skew_thresholds, capsys):
+    last = last_per_key(skewed, ["key"], ["value"]).toDF("key", "last")
+    assert "skew=true" in final_plan(last_per_key(skew_join(skewed, last, ["key"]), ["key"], ["value"]), capsys)
+
+
+def test_a_term_that_is_hot_in_an_optional_pattern_is_split(spark, skewed, low_skew_thresholds, capsys):
+    extended = optional(frame(spark, "key string", [("hot",), ("alone",)]), skewed)
+    assert "skew=true" in final_plan(extended, capsys)
+    assert extended.count() == 2001
+
+
 def test_a_key_that_is_hot_only_in_the_output_is_salted(spark, skewed, many_partitions):
     key = F.when(F.col("id") > 3, "hot").otherwise(F.col("id").cast("string"))
     members = spark.range(50, numPartitions=1).select(key.alias("key"), "id")
