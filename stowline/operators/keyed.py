@@ -23,8 +23,7 @@ def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """``groupBy`` for aggregates over text or structs. The result has an extra column ``key_hash``.
 
     Spark sorts by the keys for such aggregates, and compares their first eight bytes fastest. Those
-    are the same for all keys such as ``s3://...``, so a hash goes in front. It is not the hash that
-    :func:`skew_join` uses, or the two would share a shuffle.
+    are the same for all keys such as ``s3://...``, so a hash goes in front.
     """
     return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys)
 
@@ -33,15 +32,16 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     """An equi-join whose hot keys in ``rows`` adaptive execution can split over many tasks.
 
     Spark only splits a join that has shuffles of its own. A plain join shares its shuffle with an
-    aggregation on the same key just before or after it, and then leaves a hot key in one task.
-    Joining on the keys' hash as well rules that sharing out, and makes long keys sort faster. A
-    side that turns out to be small is still broadcast.
+    aggregation or join on the same key just before or after it, and then leaves a hot key in one
+    task. Joining on a hash of the keys as well, seeded differently for each input, rules that
+    sharing out and makes long keys sort faster. A side that turns out small is still broadcast.
     """
     for key in on:
         if rows.schema[key].dataType != other.schema[key].dataType:
             raise TypeError(f"the two sides have different types of {key}, which would hash differently")
     renamed = {key: f"other_{key}" for key in on}
-    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
+    seed = F.lit(str(rows.semanticHash()))
+    same_hash = F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())
     same_keys = (F.col(key) == F.col(alias) for key, alias in renamed.items())
     return rows.join(other.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 

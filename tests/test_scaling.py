@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
-from stowline.operators.patterns import optional
+from stowline.operators.patterns import both, optional
 from stowline.plans import ledger, manifests, rdf, transfers, versioning
 from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
@@ -63,7 +63,8 @@ def test_a_hot_key_is_split_between_picks_of_its_last_row(skewed, low_skew_thres
 
 
 def test_a_term_that_is_hot_in_an_optional_pattern_is_split(spark, skewed, low_skew_thresholds, capsys):
-    extended = optional(frame(spark, "key string", [("hot",), ("alone",)]), skewed)
+    keys = frame(spark, "key string", [("hot",), ("alone",)])
+    extended = optional(both(keys, keys), skewed)
     assert "skew=true" in final_plan(extended, capsys)
     assert extended.count() == 2001
 
