@@ -137,22 +137,24 @@ def wait_outcomes(polls: DataFrame, timeout_seconds: int = 3600) -> DataFrame:
     )
 
 
-def status_changes(statuses: DataFrame) -> DataFrame:
-    """Every change in each load's run of statuses, which starts from ``submitted``.
+def status_changes(statuses: DataFrame, last_changes: DataFrame) -> DataFrame:
+    """Every change in each load's run of ``statuses`` (load_id, poll_id, polled_at, status).
 
-    ``statuses`` has load_id, poll_id, polled_at and status. Each row finds the one before it by
-    its position in the whole table, so a load that is polled very often spans many tasks.
+    A run goes on from the load's row in ``last_changes`` (load_id, change_no, new_status), or else
+    from ``submitted``. Each row finds the one before it by its position in the whole table, so a
+    load that is polled very often spans many tasks.
     """
     placed = with_position(statuses.distinct(), ["load_id", *POLL_ORDER], "place")
     before = placed.select("load_id", (F.col("place") + 1).alias("place"), F.col("status").alias("old_status"))
+    starts = last_changes.select("load_id", "change_no", "new_status")
     changes = (
-        placed.join(before, ["load_id", "place"], "left")
-        .fillna("submitted", ["old_status"])
+        skew_join(placed.join(before, ["load_id", "place"], "left"), starts, ["load_id"], "left")
+        .withColumn("old_status", F.coalesce("old_status", "new_status", F.lit("submitted")))
         .where(F.col("status") != F.col("old_status"))
     )
-    return with_rank(changes, ["load_id"], ["place"], "change_no").select(
+    return with_rank(changes, ["load_id"], ["place"], "rank").select(
         "load_id",
-        "change_no",
+        (F.zeroifnull("change_no") + F.col("rank")).alias("change_no"),
         "poll_id",
         F.col("polled_at").alias("changed_at"),
         "old_status",

@@ -49,16 +49,23 @@ def read_states(saved: SavedTables) -> DataFrame:
 
 
 def update_changes(saved: SavedTables, polls: DataFrame) -> None:
-    """Log a batch's statuses and work out the changes of the loads that it touches afresh.
+    """Log a batch's statuses, and work out each load's changes afresh from its earliest new report on.
 
     A further report can shift a load's changes but never lessen their number, so replacing them
     by number leaves none stale.
     """
     statuses = saved.append("statuses", _job_reports(polls).select("load_id", *POLL_ORDER, "status"))
-    if saved.part_count("statuses") > 1:
-        touched = statuses.select("load_id").distinct()
-        statuses = skew_join(saved.read("statuses", statuses.schema), touched, ["load_id"])
-    _CHANGES.upsert(saved, status_changes(statuses).withColumn("version", F.lit(saved.version)))
+    settled = _CHANGES.read(saved)
+    if _CHANGES.name in saved:
+        since = F.col("since")
+        reopened = statuses.groupBy("load_id").agg(F.min(F.struct(*POLL_ORDER)).alias("since"))
+        # The batch's earliest time reaches the scan, so row groups of older polls aren't read.
+        earliest = F.lit(statuses.agg(F.unix_micros(F.min("polled_at"))).first()[0]).cast("bigint")
+        recent = saved.read("statuses", statuses.schema).where(F.col("polled_at") >= F.timestamp_micros(earliest))
+        statuses = skew_join(recent, reopened, ["load_id"]).where(F.struct(*POLL_ORDER) >= since).drop("since")
+        earlier = skew_join(settled, reopened, ["load_id"]).withColumnRenamed("changed_at", "polled_at")
+        settled = last_per_key(earlier.where(F.struct(*POLL_ORDER) < since), ["load_id"], ["change_no"])
+    _CHANGES.upsert(saved, status_changes(statuses, settled).withColumn("version", F.lit(saved.version)))
 
 
 def read_changes(saved: SavedTables) -> DataFrame:
