@@ -53,7 +53,7 @@ def convert_documents(documents: DataFrame, output: str, *, base_iri: str) -> Jo
         parse_documents(documents, base_iri), unreadable_documents=F.count_if(~is_valid)
     )
     statements = ntriples.valid_statements(parsed)
-    write_lines(statements.select(F.concat_ws(" ", *ntriples.QUAD, F.lit(".")).alias("line")), f"{output}/nquads")
+    write_lines(statements.select(ntriples.statement_line().alias("line")), f"{output}/nquads")
     write_table(parsed.where(~is_valid).select("object_key"), f"{output}/unreadable_documents")
     return finished("document conversion", statements, **counts)
 

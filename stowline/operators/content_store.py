@@ -28,10 +28,10 @@ def files_in_store(files: DataFrame, inventory: DataFrame, present: bool = True)
     return skew_join(keyed, _content(inventory).select("object_key").distinct(), ["object_key"], how).drop("object_key")
 
 
-def missing_content(files: DataFrame, inventory: DataFrame, mirror: DataFrame) -> DataFrame:
+def missing_content(expansion: Expansion, inventory: DataFrame, mirror: DataFrame) -> DataFrame:
     """Each hash that the store lacks, how widely it is named, and whether the mirror has it."""
     missing = (
-        files_in_store(files, inventory, present=False)
+        expansion.files(keep=lambda files: files_in_store(files, inventory, present=False))
         .groupBy("file_hash")
         .agg(
             F.count_distinct("revision_id").alias("revision_count"),
@@ -52,9 +52,9 @@ def orphans(expansion: Expansion, inventory: DataFrame) -> DataFrame:
     return skew_join(stored, reached, ["object_key"], "left_anti").distinct()
 
 
-def storage_sharing(files: DataFrame, inventory: DataFrame) -> DataFrame:
+def storage_sharing(expansion: Expansion, inventory: DataFrame) -> DataFrame:
     """Per dataset, the bytes that its revisions name, that they occupy, and that it alone holds."""
-    uses = materialize(files.groupBy("dataset", "file_hash").agg(F.count("*").alias("uses")))
+    uses = materialize(expansion.hash_uses("dataset"))
     stored = with_stored_size(uses, inventory).dropna(subset="stored_size")
     holders = uses.groupBy("file_hash").agg(F.sum("uses").alias("all_uses"))
     size = F.col("stored_size")

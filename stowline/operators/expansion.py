@@ -1,5 +1,6 @@
 """From stage outputs to files: directories are replaced by their listings, to any depth."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,13 +62,23 @@ class Expansion:
         files = self.listings.where(_is_file(F.col("entry_hash")))
         return files.select("dir_hash", "relpath", F.col("entry_hash").alias("file_hash"))
 
-    def files(self) -> DataFrame:
-        """One row per file reached: its output's columns, the clean file_path and file_hash."""
-        direct = self.direct_files().withColumn("file_path", F.col("out_path"))
-        listed = fan_out_join(self.open_folders(), self.listed_files(), ["dir_hash"])
+    def files(self, keep: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+        """One row per file reached: its output's columns, the clean file_path and file_hash.
+
+        ``keep`` may filter by ``file_hash``. It sees each listing once, not once per revision.
+        """
+        direct = keep(self.direct_files()).withColumn("file_path", F.col("out_path"))
+        listed = fan_out_join(self.open_folders(), keep(self.listed_files()), ["dir_hash"])
         nested = listed.withColumn("file_path", _entry_path()).select(direct.columns)
         return direct.unionByName(nested).withColumn("file_path", clean_path(F.col("file_path")))
 
+    def hash_uses(self, group: str) -> DataFrame:
+        """How many files of each ``group`` have each file_hash. Repeats of a directory are counted, not expanded."""
+        folders = self.open_folders().groupBy(group, "dir_hash").agg(F.count("*").alias("uses"))
+        nested = fan_out_join(folders, self.listed_files(), ["dir_hash"]).select(group, "file_hash", "uses")
+        both = nested.union(self.direct_files().select(group, "file_hash", F.lit(1)))
+        return both.groupBy(group, "file_hash").agg(F.sum("uses").alias("uses"))
+
     def faults(self) -> DataFrame:
         """Whatever yields no files through a fault, with its ``problem``."""
 

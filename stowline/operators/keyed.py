@@ -51,7 +51,8 @@ def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str], per_slice
 
     Adaptive execution goes by the size of a join's input, and misses a key that is hot only in the
     output. So a key with more than ``per_slice`` rows is salted into slices, each of which gets its
-    own copy of the key's rows in ``other``. ``rows`` are counted at once, and should be cheap to read.
+    own copy of the key's rows in ``other``. ``rows`` should be distinct, and cheap to read because
+    they are counted at once.
     """
     slices = F.col("slices")
     hot = rows.groupBy(*on).agg(F.ceil(F.count("*") / per_slice).alias("slices")).where(slices > 1)

@@ -94,9 +94,9 @@ def stage_rerun_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content that manifests name but the vault lacks, and whether the mirror has it."""
-    files = _expansion(spark, data_dir, "revision_id", "dataset").files()
+    expansion = _expansion(spark, data_dir, "revision_id", "dataset")
     mirror = inventory(spark, data_dir, site.MIRROR_BUCKET)
-    return content_store.missing_content(files, _vault(spark, data_dir), mirror)
+    return content_store.missing_content(expansion, _vault(spark, data_dir), mirror)
 
 
 def orphan_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def orphan_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much storage each dataset names, really occupies and holds alone."""
-    return content_store.storage_sharing(_expansion(spark, data_dir, "dataset").files(), _vault(spark, data_dir))
+    return content_store.storage_sharing(_expansion(spark, data_dir, "dataset"), _vault(spark, data_dir))
 
 
 def similar_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

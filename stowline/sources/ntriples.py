@@ -17,11 +17,11 @@ QUAD = (*TRIPLE, "graph_term")
 # with a chain of calls. So an IRI is matched by the fast class for as long as that goes.
 _ASCII_IRI = "".join(rf"\x{code:x}" for code in range(0x21, 0x7F) if chr(code) not in '<>"')
 _IRI = rf'<(?>[{_ASCII_IRI}]*)[^<>"\x00-\x20]*>'
-_BLANK_NODE = r"_:[A-Za-z0-9_-]+"
+BLANK_NODE = r"_:[A-Za-z0-9_-]+"
 ESCAPE = r"""\\[tbnrf"'\\]|\\u\p{XDigit}{4}|\\U\p{XDigit}{8}"""
 # The possessive loops keep long literals from overflowing the matcher's stack.
 _LITERAL = rf'"(?:[^"\\]+|{ESCAPE})*+"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*+|\^\^{_IRI})?'
-_RESOURCE = f"{_IRI}|{_BLANK_NODE}"
+_RESOURCE = f"{_IRI}|{BLANK_NODE}"
 _TERM = f"{_RESOURCE}|{_LITERAL}"
 _GAP = r"[ \t\r]*"
 _STATEMENT = (
@@ -62,6 +62,12 @@ def parse_lines(lines: DataFrame, base_iri: str) -> DataFrame:
     return cut.withColumns(parsed).drop("pieces")
 
 
+def statement_line() -> Column:
+    """The N-Quads line for a row's subj, pred, obj and graph_term; null if they make no statement."""
+    line = F.concat_ws(" ", *(F.coalesce(name, F.lit("?")) for name in TRIPLE), "graph_term", F.lit("."))
+    return F.when(line.rlike(rf"\A{_STATEMENT}\z"), line)
+
+
 def valid_statements(parsed: DataFrame) -> DataFrame:
     """The statements among the rows of :func:`parse_lines`."""
     return parsed.where("is_valid").drop("is_valid", "line_text")

@@ -6,15 +6,17 @@ of them or with broken syntax gives no statements at all, and is reported instea
 input, a relative datatype stays as it is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.file_types import file_type
 from stowline.operators.keyed import skew_join, union_all
+from stowline.sources.ntriples import BLANK_NODE, QUAD, statement_line
 from stowline.sources.rdf_documents.json_ld import read_json_ld
 from stowline.sources.rdf_documents.rdf_xml import read_rdf_xml
 from stowline.sources.rdf_documents.turtle import read_turtle
 from stowline.storage.parallel import together
+from stowline.storage.workspace import materialize
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +45,13 @@ def parse_documents(documents: DataFrame, base_iri: str) -> DataFrame:
             lambda: read_json_ld(of_type("JSON-LD"), base_iri),
         )
     )
-    is_fault = F.col("subj").isNull() | F.col("pred").isNull() | F.col("obj").isNull()
-    faulty = found.where(is_fault).select("object_key", F.lit(False).alias("is_valid")).distinct()
+    found = found.withColumns({name: _with_plain_label(F.col(name)) for name in QUAD})
+    faulty = materialize(found.where(statement_line().isNull()).select("object_key").distinct())
     good = skew_join(found, faulty, ["object_key"], "left_anti").withColumn("is_valid", F.lit(True))
-    return faulty.unionByName(good, allowMissingColumns=True)
+    return faulty.withColumn("is_valid", F.lit(False)).unionByName(good, allowMissingColumns=True)
+
+
+def _with_plain_label(term: Column) -> Column:
+    """A blank node whose label has other characters than line input allows is named by its hash."""
+    is_fancy = term.startswith("_:") & ~term.rlike(rf"\A{BLANK_NODE}\z")
+    return F.when(is_fancy, F.concat(F.lit("_:"), F.md5(term))).otherwise(term)

@@ -71,7 +71,7 @@ def listed_files(scan: DataFrame) -> list[str]:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which takes the place of ``path`` once it is complete.
 
-    A run that stops half way leaves ``path`` as it was, and a job may read the path that it is
+    A run that stops while writing leaves ``path`` as it was, and a job may read the path that it is
     replacing. Nothing is deleted: an earlier output stays as ``<path>.replaced-<id>``.
     """
     target = Location(spark, path)

@@ -116,6 +116,7 @@ READABLE = {
     "a.trig": (TRIG, TRIG_STATEMENTS),
     "a.owl": (XML, XML_STATEMENTS),
     "a.jsonld": (json.dumps(JSON_LD), JSON_LD_STATEMENTS),
+    "labels.ttl": ("_:a.é <e:p> _:a.é .", "?x <e:p> ?x"),
     "empty.ttl": ("# nothing", ""),
     "other.csv": ("a,b", ""),
 }
@@ -140,6 +141,7 @@ REFUSED = {
     "twice.rdf": in_xml('<a r:resource="1" r:resource="2"/>'),
     "markup.rdf": in_xml('<a r:parseType="Literal"><b/></a>'),
     "text.rdf": "no XML",
+    "space.jsonld": '{"@id": "e:a b", "e:p": 1}',
     "cut.jsonld": '{"e:p": 1',
     "remote.jsonld": '{"@context": "http://elsewhere.example/", "e:p": 1}',
     "list.jsonld": '{"e:p": 1, "e:q": {"@list": [1]}}',
