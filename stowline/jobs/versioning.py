@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.jobs.results import JobResult, finished
-from stowline.operators import history, snapshots
+from stowline.operators import snapshots
 from stowline.operators.keyed import first_per_key, skew_join
+from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, OBJECT_FACTS
 from stowline.sinks.files import write_table
 from stowline.storage.parallel import together
@@ -196,12 +197,12 @@ def _child_commits(heads: DataFrame, *inputs: Column) -> DataFrame:
 
 def _open_merges(repositories: Repositories, strategy: str, destination: str, source: str | None) -> DataFrame:
     """The merge commits still to be made, with their bases."""
-    pairs = history.pair_with(repositories.branches, destination)
+    pairs = pair_with(repositories.branches, destination)
     if source is None:
-        merges = history.merge_bases(pairs, repositories.commits)
+        merges = merge_bases(pairs, repositories.commits)
     else:
         pairs = pairs.where(F.col("branch_name") == source)
-        merges = history.merge_bases(pairs, repositories.commits).where(F.col("ahead") > 0)
+        merges = merge_bases(pairs, repositories.commits).where(F.col("ahead") > 0)
     parents = F.array("destination_id", "source_id")
     merges = merges.withColumns({"parents": parents, "commit_id": new_commit_id(parents, F.lit(strategy))})
     return merges.drop("ahead", "behind").join(repositories.commits, "commit_id", "left_anti")

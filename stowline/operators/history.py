@@ -1,4 +1,6 @@
-"""Commit graphs of versioned repositories: histories, logs, merge bases and dead commits."""
+"""Commit graphs of versioned repositories: histories, logs and dead commits."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,29 @@ from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import with_rank
 from stowline.storage.workspace import materialize, materialize_measuring
 
+Method = Callable[[DataFrame, DataFrame], DataFrame]
+
 # Repositories with at most this many commits are searched within one row.
 SMALL_REPOSITORY = 1000
 
 _COMMIT = ["repo", "commit_id"]
 
 
+def by_repository_size(
+    rows: DataFrame, commits: DataFrame, small: int, if_small: Method, if_large: Method
+) -> DataFrame:
+    """Apply one method to the rows and commits of repositories up to a size, and another to the rest."""
+    sizes = commits.groupBy("repo").agg(F.count("*").alias("size"))
+    large, found = materialize_measuring(sizes.where(F.col("size") > small), repos=F.count("*"))
+    if not found["repos"]:
+        return if_small(rows, commits)
+
+    def split(how: str) -> list[DataFrame]:
+        return [skew_join(table, large, ["repo"], how) for table in (rows, commits)]
+
+    return if_small(*split("left_anti")).unionByName(if_large(*map(materialize, split("left_semi"))))
+
+
 def ancestors(starts: DataFrame, commits: DataFrame, small: int = SMALL_REPOSITORY) -> DataFrame:
     """For rows of repo, ``origin`` and commit_id, add every commit reached through parents.
 
@@ -23,16 +42,7 @@ def ancestors(starts: DataFrame, commits: DataFrame, small: int = SMALL_REPOSITO
     Small repositories, which nearly all are, take a single pass. Larger ones are walked by joins,
     so none is ever held by one task.
     """
-    sizes = commits.groupBy("repo").agg(F.count("*").alias("size"))
-    large, found = materialize_measuring(sizes.where(F.col("size") > small), repos=F.count("*"))
-    starts = starts.select("repo", "origin", "commit_id").distinct()
-    if not found["repos"]:
-        return _ancestors_in_rows(starts, commits)
-
-    def split(how: str) -> list[DataFrame]:
-        return [skew_join(rows, large, ["repo"], how) for rows in (starts, commits)]
-
-    return _ancestors_in_rows(*split("left_anti")).union(_ancestors_by_joins(*split("left_semi")))
+    return by_repository_size(starts, commits, small, ancestors_in_rows, _ancestors_by_joins)
 
 
 def histories(heads: DataFrame, commits: DataFrame) -> DataFrame:
@@ -63,34 +73,6 @@ def commit_log(
     return named.select("repo", "branch_name", "log_no", *details.columns)
 
 
-def pair_with(branches: DataFrame, destination: str) -> DataFrame:
-    """Each other branch with ``source_id``, its head, and ``destination_id``, that branch's head."""
-    is_destination = F.col("branch_name") == destination
-    targets = branches.where(is_destination).select("repo", F.col("commit_id").alias("destination_id"))
-    sources = branches.where(~is_destination).withColumnRenamed("commit_id", "source_id")
-    return skew_join(sources, targets, ["repo"])
-
-
-def merge_bases(pairs: DataFrame, commits: DataFrame) -> DataFrame:
-    """Add ``base_id``, ``ahead`` and ``behind`` to the result of :func:`pair_with`.
-
-    The base is a common commit that is the parent of no other common commit, so a wrong clock
-    can't prefer an ancestor to its descendant. Times only decide between several such commits.
-    """
-    heads = pairs.select("repo", F.explode(F.array("source_id", "destination_id")).alias("commit_id"))
-    history = materialize(histories(heads, commits))
-    destinations = pairs.select("repo", F.col("destination_id").alias("head")).distinct()
-    in_destination = skew_join(history, destinations, ["repo", "head"]).select("commit_id")
-    described = in_destination.join(commits.select("commit_id", "parents", "created_at"), "commit_id")
-    bases = _best_common_commits(skew_join(history, described, ["commit_id"]))
-    lengths = history.groupBy("repo", "head").count()
-    result = skew_join(pairs, bases, ["repo", "source_id"], "left")
-    for head, surplus in (("source_id", "ahead"), ("destination_id", "behind")):
-        result = skew_join(result, lengths.toDF("repo", head, surplus), ["repo", head], "left")
-        result = result.withColumn(surplus, F.zeroifnull(surplus) - F.zeroifnull("common"))
-    return result.drop("common")
-
-
 def reclaimable_addresses(branches: DataFrame, commits: DataFrame, objects: DataFrame) -> DataFrame:
     """The addresses that only commits outside every branch's history still use."""
     live = ancestors(branches.withColumn("origin", F.lit("any")), commits).select("commit_id", "origin")
@@ -111,46 +93,43 @@ def reclaimable_addresses(branches: DataFrame, commits: DataFrame, objects: Data
     )
 
 
-def _best_common_commits(common: DataFrame) -> DataFrame:
-    """Per head, the base and the number of ``common`` commits. Each vouches for itself and rules out its parents."""
-    itself_and_parents = F.array_prepend("parents", F.col("commit_id"))
-    mentions = common.select("repo", "head", "created_at", F.posexplode(itself_and_parents).alias("no", "commit_id"))
-    judged = mentions.groupBy("repo", "head", "commit_id").agg(
-        (F.min("no") == 0).alias("is_common"),
-        (F.max("no") == 0).alias("is_tip"),
-        F.max("created_at").alias("created_at"),
-    )
-    newest_tip = F.max(F.when(F.col("is_tip"), F.struct("created_at", "commit_id")))
-    return judged.groupBy("repo", F.col("head").alias("source_id")).agg(
-        newest_tip["commit_id"].alias("base_id"), F.count_if("is_common").alias("common")
-    )
-
-
-def _ancestors_in_rows(starts: DataFrame, commits: DataFrame) -> DataFrame:
-    """Gather each repository, whose size has been checked, into a row and search it there."""
+def ancestors_in_rows(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    """:func:`ancestors` for repositories that are known to be small: each is gathered into a row."""
     nodes = commits.groupBy("repo").agg(F.collect_list(F.struct("commit_id", "parents")).alias("nodes"))
     ids = F.col("ids")
     graphs = nodes.withColumn("ids", evaluated_once(F.col("nodes.commit_id"))).select(
         "repo", ids, F.transform("nodes.parents", lambda parents: positions(ids, parents)).alias("links")
     )
-    # Starts are real commits after this join, so an origin has no more than the repository.
-    real_starts = skew_join(starts, commits.select(*_COMMIT), _COMMIT, "left_semi")
-    origins = real_starts.groupBy("repo", "origin").agg(F.collect_list("commit_id").alias("starts"))
+    # Only real commits are collected, so an origin has no more starts than its repository has commits.
+    origins = _real(starts, commits).groupBy("repo", "origin").agg(F.collect_set("commit_id").alias("starts"))
     found = F.flatten(search_levels(F.col("links"), positions(ids, F.col("starts"))))
     found_ids = F.transform(found, lambda position: F.element_at(ids, position))
     return skew_join(origins, graphs, ["repo"]).select("repo", "origin", F.explode(found_ids).alias("commit_id"))
 
 
-def _ancestors_by_joins(starts: DataFrame, commits: DataFrame) -> DataFrame:
-    """Walk repositories of any size, with shortcuts along first parents."""
-
-    def real(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, commits.select(*_COMMIT), _COMMIT, "left_semi")
-
+def parent_edges(commits: DataFrame) -> DataFrame:
+    """Free edges for :func:`reachable` from each commit to its parents; first parents are the trunk."""
     parents = commits.select(
         "repo", F.col("commit_id").alias("source"), F.posexplode("parents").alias("no", "commit_id")
     )
-    edges = real(parents).withColumnRenamed("commit_id", "target")
-    seeds = real(starts).select(F.struct("repo", "origin").alias("origin"), F.col("commit_id").alias("node"))
-    found = reachable(seeds, edges, trunk=edges.where(F.col("no") == 0))
-    return found.select("origin.repo", "origin.origin", F.col("node").alias("commit_id"))
+    return _real(parents, commits).select(
+        "source", F.col("commit_id").alias("target"), F.lit(0).alias("cost"), (F.col("no") == 0).alias("is_trunk")
+    )
+
+
+def seeds(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    """Seeds for :func:`reachable`, whose ``origin`` is a struct of the starts' repo and origin."""
+    return _real(starts, commits).select(
+        F.struct("repo", "origin").alias("origin"), F.col("commit_id").alias("node"), F.lit(0).cast("bigint").alias(
+            "cost"
+        )
+    )
+
+
+def _ancestors_by_joins(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    found = reachable(seeds(starts, commits), parent_edges(commits))
+    return found.select("origin.*", F.col("node").alias("commit_id"))
+
+
+def _real(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    return skew_join(rows, commits.select(_COMMIT), _COMMIT, "left_semi")

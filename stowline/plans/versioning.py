@@ -9,6 +9,7 @@ from stowline.functions import paths
 from stowline.functions.file_types import file_type
 from stowline.jobs import versioning
 from stowline.operators import history, snapshots
+from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.operators.ordering import page
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, CONTENT
 from stowline.plans import site
@@ -90,7 +91,7 @@ def tree_folder_move(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths added, removed and changed between main and every other branch."""
     repositories = Repositories.read(spark, data_dir)
-    pairs = history.pair_with(repositories.branches, site.MAIN_BRANCH)
+    pairs = pair_with(repositories.branches, site.MAIN_BRANCH)
     sides = pairs.withColumnsRenamed({"destination_id": "left_id", "source_id": "right_id"})
     return snapshots.diff_trees(sides, repositories.objects)
 
@@ -150,7 +151,7 @@ def path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bases(repositories: Repositories) -> DataFrame:
-    return history.merge_bases(history.pair_with(repositories.branches, site.MAIN_BRANCH), repositories.commits)
+    return merge_bases(pair_with(repositories.branches, site.MAIN_BRANCH), repositories.commits)
 
 
 def _trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Graph algorithms and similarity search against brute force, on shapes that strain them."""
 
 from collections import defaultdict
+from datetime import UTC, datetime
 from itertools import combinations, pairwise
 from random import Random
 
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.operators import graphs, history, similarity
-from stowline.plans.versioning_sql import COMMIT_LOG
+from stowline.operators.merge_bases import merge_bases, pair_with
+from stowline.plans.versioning_sql import COMMIT_LOG, MERGE_BASE
 from stowline.storage.repositories import Repositories
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, run_sql, write_tables
 
 EDGES = "source int, target int"
 
@@ -73,6 +75,21 @@ def test_large_repositories_have_the_same_histories(spark, odd_dir):
     assert_same_rows(history.ancestors(starts, repositories.commits, small=3), expected)
 
 
+def test_merge_bases_along_the_mainline_agree_with_sql_even_on_cycles(spark, tmp_path):
+    random, commits, branches = Random(2), [], []
+    for repo in map(str, range(40)):
+        ids = [f"{repo}-{no}" for no in range(random.choice([4, 25, 25, 25]))]
+        for no, commit_id in enumerate(ids):
+            pool = ids[max(no - 5, 0) : no] * 8 + [None, "0-0", random.choice(ids)]
+            parents = random.choices(pool, k=random.choice([1, 1, 2]))
+            commits.append((commit_id, repo, parents, None, "Edit", datetime.fromtimestamp(random.randrange(3), UTC)))
+        branches += [(repo, name, random.choice([*ids, "pruned"])) for name in ("main", *"abcdefgh")]
+    data_dir = write_tables(tmp_path, {"repo_commits": commits, "repo_branches": branches})
+    repositories = Repositories.read(spark, data_dir)
+    bases = merge_bases(pair_with(repositories.branches, "main"), repositories.commits, small=5)
+    assert_same_rows(bases.drop("source_id", "destination_id"), run_sql(data_dir, MERGE_BASE))
+
+
 def test_a_long_history_takes_few_passes_next_to_a_short_one(spark, passes):
     commits = [(f"c{no}", "long", [f"c{no - 1}"]) for no in range(120)] + [("x", "short", ["y"]), ("y", "short", ["x"])]
     starts = frame(spark, "repo string, commit_id string", [("long", "c99"), ("short", "x")]).withColumn(
