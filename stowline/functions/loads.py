@@ -48,7 +48,7 @@ def job_status(loader_status: Column) -> Column:
 def progress_percent() -> Column:
     """A job's whole percent of records loaded; 0 while either count is missing."""
     share = F.try_divide(F.col("loaded_records"), F.col("total_records"))
-    return F.coalesce((share * 100).cast("bigint"), F.lit(0))
+    return (F.zeroifnull(share) * 100).try_cast("bigint")
 
 
 def duration(now: int) -> Column:

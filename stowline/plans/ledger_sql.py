@@ -70,3 +70,15 @@ SELECT job_key, count(*) AS attempt_count, count(*) FILTER (status = 'failed') A
     count(*) FILTER (is_needless) AS needless_count, arg_max(status, begun) AS last_status
 FROM judged GROUP BY job_key HAVING count(*) > 1
 """
+
+# What the two models predict.
+LOG_RUN_TIMES = f"""
+WITH {LEDGER}
+SELECT job_key, submitted_at, ln(completed_at - started_at) AS outcome FROM ledger
+WHERE status = 'completed' AND total_records > 0 AND completed_at > started_at
+"""
+
+FAILURE_OUTCOMES = f"""
+WITH {LEDGER}
+SELECT job_key, submitted_at, (status = 'failed')::INT AS outcome FROM ledger WHERE status IN ('completed', 'failed')
+"""

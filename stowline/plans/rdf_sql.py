@@ -88,3 +88,14 @@ SELECT *, 'added' AS change_kind FROM (FROM later EXCEPT FROM earlier)
 UNION ALL
 SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
 """
+
+# What store_header_approx estimates.
+EXACT_DISTINCT_COUNTS = f"""
+WITH {STATEMENTS}
+SELECT dataset IS NULL AS is_total, coalesce(dataset, '') AS dataset_name,
+    count(DISTINCT (subj, pred, obj)) AS triple_count, count(DISTINCT subj) AS subject_count,
+    count(DISTINCT obj) AS object_count
+FROM statements GROUP BY ROLLUP (dataset)
+"""
+
+DISTINCT_TRIPLES = f"WITH {STATEMENTS} SELECT * FROM triples"

@@ -65,3 +65,9 @@ SELECT bucket_name, regexp_extract(object_key, '^[^/]*/?') AS entry_path,
     count(*) AS object_count, sum(size_bytes)::BIGINT AS total_bytes
 FROM (SELECT DISTINCT * FROM bucket_objects) GROUP BY ALL
 """
+
+# What object_size_quantiles picks its estimates from.
+SORTED_OBJECT_SIZES = """
+SELECT bucket_name, regexp_extract(object_key, '^[^/]*/') AS top_folder, list(size_bytes ORDER BY size_bytes) AS sizes
+FROM (SELECT DISTINCT * FROM bucket_objects) GROUP BY ALL
+"""

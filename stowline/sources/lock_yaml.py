@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from itertools import accumulate
 
 import pyarrow as pa
 import yaml
@@ -17,6 +18,7 @@ _ITEM_TYPE = pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), **dict.fromk
 STAGES = pa.list_(pa.struct({"stage": pa.string(), "deps": pa.list_(_ITEM_TYPE), "outs": pa.list_(_ITEM_TYPE)}))
 
 _LOADER = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
+_DEEPEST_NESTING = 4000
 _NULLS = frozenset(("", "~", "null", "Null", "NULL"))
 
 # The regular layout in which pipeline tools write locks. It leaves out whatever takes a YAML parser
@@ -65,7 +67,7 @@ def parse_regular(text: str) -> list[tuple] | None:
 def parse_any(text: str) -> list[tuple] | None:
     """Work on YAML nodes, not values, so that a hash such as ``0123`` or ``1e5`` stays text."""
     try:
-        listed = _mapping(yaml.compose(text, _LOADER)).get("stages")
+        listed = _document(text).get("stages")
         stages = {} if _is_null(listed) else {name: _mapping(node) for name, node in _mapping(listed).items()}
         return [(name, _items(stage.get("deps")), _items(stage.get("outs"))) for name, stage in stages.items()]
     except (yaml.YAMLError, ValueError, RecursionError):
@@ -78,11 +80,22 @@ def _parse(text: str | None) -> list[tuple] | None:
 
 def _stages_as_json(text: str | None) -> str | None:
     try:
-        return json.dumps(_plain(_mapping(yaml.compose(text, _LOADER))["stages"])) if _parse(text) else None
+        return json.dumps(_plain(_document(text)["stages"])) if _parse(text) else None
     except (ValueError, RecursionError):
         return None
 
 
+def _document(text: str) -> dict[str, yaml.Node]:
+    """Extreme nesting would crash the C parser, and the task with it, so a long text is measured first."""
+    events = yaml.parse(text, _LOADER) if len(text) > _DEEPEST_NESTING else ()
+    steps = (
+        isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent) for event in events
+    )
+    if any(depth > _DEEPEST_NESTING for depth in accumulate(steps)):
+        raise ValueError("nested too deeply")
+    return _mapping(yaml.compose(text, _LOADER))
+
+
 def _plain(node: yaml.Node) -> dict | list | str | None:
     if node.id == "mapping":
         return {name: _plain(value) for name, value in _mapping(node).items()}
@@ -123,8 +136,10 @@ def _mapping(node: yaml.Node | None) -> dict[str, yaml.Node]:
 
 
 def _integer(node: yaml.ScalarNode) -> int:
+    if node.style:
+        raise ValueError("expected an integer, not quoted text")
     value = int(node.value) if re.fullmatch(_COUNT, node.value) else yaml.safe_load(node.value)
-    if node.style or type(value) is not int or value.bit_length() > 63:
+    if type(value) is not int or value.bit_length() > 63:
         raise ValueError("expected an integer")
     return value
 

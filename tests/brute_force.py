@@ -12,7 +12,8 @@ from itertools import combinations, pairwise
 
 import yaml
 
-from stowline.plans.inputs_sql import LEDGER, STATEMENTS
+from stowline.plans.ledger_sql import LEDGER_UPSERT
+from stowline.plans.rdf_sql import DISTINCT_TRIPLES
 from stowline.sources import tables
 from tests.support import read_rows, run_sql
 
@@ -183,7 +184,7 @@ class BruteForce:
         }
         self._objects = {(r["bucket_name"], r["object_key"]): r for r in read_rows(data_dir, tables.BUCKET_OBJECTS)}
         self._blobs = {row["object_key"]: row for row in read_rows(data_dir, tables.CONTENT_BLOBS)}
-        self._jobs = run_sql(data_dir, f"WITH {LEDGER} FROM ledger").to_pylist()
+        self._jobs = run_sql(data_dir, LEDGER_UPSERT).to_pylist()
         self._faults, self._reached = [], set()
         for revision in self._revisions:
             revision["lock"] = parse_lock(revision["lock_text"])
@@ -404,7 +405,7 @@ class BruteForce:
             yield key, verdict, len(counted) - len(bad), len(bad), min(bad, default=None)
 
     def _triples(self):
-        return [tuple(row.values()) for row in run_sql(self._data_dir, f"WITH {STATEMENTS} FROM triples").to_pylist()]
+        return [tuple(row.values()) for row in run_sql(self._data_dir, DISTINCT_TRIPLES).to_pylist()]
 
     def hdt_file_exchange(self):
         return {(subj, pred, canonical(obj)) for subj, pred, obj in self._triples()}

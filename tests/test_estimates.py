@@ -10,28 +10,22 @@ from stowline.jobs.ledger import train_forecast
 from stowline.operators.forecasts import DurationForecast, FailureForecast
 from stowline.operators.ledger import current_jobs
 from stowline.plans import ledger, rdf, site, transfers
-from stowline.plans.inputs_sql import LEDGER, STATEMENTS
+from stowline.plans.ledger_sql import FAILURE_OUTCOMES, LOG_RUN_TIMES
+from stowline.plans.rdf_sql import EXACT_DISTINCT_COUNTS
+from stowline.plans.transfers_sql import SORTED_OBJECT_SIZES
 from stowline.sources.tables import LEDGER_WRITES
-from tests.support import frame, run_sql
+from tests.support import bag, frame, run_sql
 
 
 def test_distinct_count_estimates_are_close(spark, data_dir):
-    statement = f"""
-        WITH {STATEMENTS}
-        SELECT dataset IS NULL, coalesce(dataset, ''), count(DISTINCT (subj, pred, obj)), count(DISTINCT subj),
-            count(DISTINCT obj)
-        FROM statements GROUP BY ROLLUP (dataset)"""
-    exact = sorted(tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist())
+    exact = sorted(bag(run_sql(data_dir, EXACT_DISTINCT_COUNTS)))
     for estimate, truth in zip(sorted(rdf.store_header_approx(spark, data_dir).collect()), exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)
 
 
 def test_size_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    statement = """
-        SELECT bucket_name, regexp_extract(object_key, '^[^/]*/'), list(size_bytes ORDER BY size_bytes)
-        FROM (SELECT DISTINCT * FROM bucket_objects) GROUP BY ALL"""
-    exact = sorted(tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist())
+    exact = sorted(bag(run_sql(data_dir, SORTED_OBJECT_SIZES)))
     found = sorted(transfers.object_size_quantiles(spark, data_dir).collect())
     for row, (bucket, folder, sizes) in zip(found, exact, strict=True):
         assert row[:4] == (bucket, folder, len(sizes), sizes[-1])
@@ -40,24 +34,22 @@ def test_size_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
             assert estimate in sizes[max(first - 1, 0) : last]
 
 
-def outcomes(data_dir: str, outcome: str, known: str) -> tuple[list[float], dict[str, float]]:
+def outcomes(data_dir: str, statement: str) -> tuple[list[float], dict[str, float]]:
     """The outcomes of the training jobs, and those of the held-out jobs by key."""
-    statement = f"WITH {LEDGER} SELECT job_key, submitted_at, {outcome} AS y FROM ledger WHERE {known}"
     jobs = run_sql(data_dir, statement).to_pylist()
-    held_out = {job["job_key"]: job["y"] for job in jobs if job["submitted_at"] >= site.TRAINING_ENDS}
-    return [job["y"] for job in jobs if job["job_key"] not in held_out], held_out
+    held_out = {job["job_key"]: job["outcome"] for job in jobs if job["submitted_at"] >= site.TRAINING_ENDS}
+    return [job["outcome"] for job in jobs if job["job_key"] not in held_out], held_out
 
 
 def test_duration_model_halves_the_error_of_a_constant(spark, large_dir):
-    timed = "status = 'completed' AND total_records > 0 AND completed_at > started_at"
-    training, held_out = outcomes(large_dir, "ln(completed_at - started_at)", timed)
+    training, held_out = outcomes(large_dir, LOG_RUN_TIMES)
     predicted = dict(ledger.load_duration_model(spark, large_dir).collect())
     error = fmean(abs(math.log(predicted[key]) - truth) for key, truth in held_out.items())
     assert error <= 0.5 * fmean(abs(fmean(training) - truth) for truth in held_out.values())
 
 
 def test_failure_model_beats_the_failure_share(spark, large_dir):
-    training, held_out = outcomes(large_dir, "(status = 'failed')::INT", "status IN ('completed', 'failed')")
+    training, held_out = outcomes(large_dir, FAILURE_OUTCOMES)
     predicted = dict(ledger.load_failure_model(spark, large_dir).collect())
     error = fmean((predicted[key] - truth) ** 2 for key, truth in held_out.items())
     assert error <= 0.9 * fmean((fmean(training) - truth) ** 2 for truth in held_out.values())

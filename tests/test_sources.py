@@ -6,8 +6,9 @@ import hashlib
 import lzma
 from random import Random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stowline.jobs.stored_objects import scan_content, scan_text_objects
@@ -101,6 +102,18 @@ def test_one_misshapen_item_makes_a_lock_unreadable(fields):
     assert lock_yaml.parse_any(f"stages: {{s: {{outs: [{{path: p, {fields}}}]}}}}") is None
 
 
+@pytest.mark.parametrize("opener", ["[", "- ", "{a: "])
+def test_extreme_nesting_is_unreadable_and_crashes_nothing(opener):
+    assert lock_yaml.parse_any(opener * 200_000) is None
+
+
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"0123bxo_:.-+e \n\"'[]{}&*?=|>%,<", "!!int ", "!!set ", "2025-13-45"])).map("".join))
+@example('"!!int "')
+def test_no_size_makes_the_parser_raise(size):
+    lock_yaml.parse_batch(pa.array([f"stages:\n  s:\n    outs:\n    - path: p\n      size: {size}\n"]))
+
+
 def test_large_objects_are_decoded_in_blocks(spark):
     random = Random(0)
     lines = ["é" * random.randrange(40) + str(no) for no in range(500)] + ["", "x" * 5000]
