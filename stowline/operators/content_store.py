@@ -31,7 +31,7 @@ def files_in_store(files: DataFrame, inventory: DataFrame, present: bool = True)
 def missing_content(expansion: Expansion, inventory: DataFrame, mirror: DataFrame) -> DataFrame:
     """Each hash that the store lacks, how widely it is named, and whether the mirror has it."""
     missing = (
-        expansion.files(keep=lambda files: files_in_store(files, inventory, present=False))
+        expansion.files(by_hash=lambda files: files_in_store(files, inventory, present=False))
         .groupBy("file_hash")
         .agg(
             F.count_distinct("revision_id").alias("revision_count"),

@@ -62,13 +62,14 @@ class Expansion:
         files = self.listings.where(_is_file(F.col("entry_hash")))
         return files.select("dir_hash", "relpath", F.col("entry_hash").alias("file_hash"))
 
-    def files(self, keep: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+    def files(self, by_hash: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
         """One row per file reached: its output's columns, the clean file_path and file_hash.
 
-        ``keep`` may filter by ``file_hash``. It sees each listing once, not once per revision.
+        ``by_hash`` may filter files or add columns by their ``file_hash``. It sees each listing once,
+        not once per revision, so the expanded files need no shuffle for it.
         """
-        direct = keep(self.direct_files()).withColumn("file_path", F.col("out_path"))
-        listed = fan_out_join(self.open_folders(), keep(self.listed_files()), ["dir_hash"])
+        direct = by_hash(self.direct_files()).withColumn("file_path", F.col("out_path"))
+        listed = fan_out_join(self.open_folders(), by_hash(self.listed_files()), ["dir_hash"])
         nested = listed.withColumn("file_path", _entry_path()).select(direct.columns)
         return direct.unionByName(nested).withColumn("file_path", clean_path(F.col("file_path")))
 

@@ -36,7 +36,7 @@ def manifest(expansion: Expansion, inventory: DataFrame, store_uri: str) -> Data
     declared = F.when(is_directory(F.col("out_hash")), _sole_file_size()).otherwise(
         F.coalesce("size_bytes", F.lit(0))
     )
-    return with_stored_size(expansion.files(), inventory).select(
+    return expansion.files(by_hash=lambda files: with_stored_size(files, inventory)).select(
         "revision_id",
         "dataset_ref",
         "stage",

@@ -80,7 +80,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pair_copies(similar: DataFrame, copies: DataFrame) -> DataFrame:
-    """Spell out the result for all copies. A large group is cut into blocks, one task per pair."""
+    """Spell out the result for all copies. A large group is cut into blocks, whose pairs are spread over tasks."""
     block_no = F.pmod(F.xxhash64("dataset"), F.ceil(F.col("copy_count") / _COPIES_PER_BLOCK))
     blocks = copies.groupBy("original", block_no).agg(F.collect_list("dataset").alias("members"))
     for role in ("small", "large"):
