@@ -29,13 +29,15 @@ _SIEVE_SIZE = 1 << 22
 class Features:
     """How a text becomes a sparse vector with 2**32 coordinates.
 
-    Each pattern gives the offsets of the words of one kind of n-gram or skip-gram. A feature's value
-    is 1 if it occurs, or with ``relative`` the root of its count per word. With ``symbols`` runs of
-    punctuation are words, and with ``ditto`` a word that repeats the one before becomes a ditto mark.
+    Each pattern gives the offsets of the words of one kind of n-gram or skip-gram. For each length in
+    ``stems`` a word also counts by its first bytes, which its inflections share. With ``symbols`` runs
+    of punctuation are words, and with ``ditto`` a word that repeats the one before becomes a ditto mark.
+    A feature's value is the root of its count, divided by the number of words to ``length_power``.
     """
 
     patterns: tuple[tuple[int, ...], ...]
-    relative: bool = False
+    length_power: float
+    stems: tuple[int, ...] = ()
     symbols: bool = False
     ditto: bool = False
 
@@ -46,8 +48,9 @@ class Features:
         if self.ditto:
             hashes[1:][(hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])] = 1
         entries = [np.arange(len(texts)) << 32 | _INTERCEPT]
-        for pattern in self.patterns:
-            places, grams = words.grams(hashes, pattern)
+        kinds = [words.grams(hashes, pattern) for pattern in self.patterns]
+        kinds += [words.grams(words.hashes(length), (0,)) for length in self.stems]
+        for places, grams in kinds:
             features = np.maximum((grams >> np.uint64(32)).view(np.int64), _INTERCEPT + 1)
             if sieve is not None:
                 wanted = np.flatnonzero(sieve[features & (len(sieve) - 1)])
@@ -55,10 +58,8 @@ class Features:
             entries.append(words.owners[places] << 32 | features)
         distinct, counts = np.unique(np.concatenate(entries), return_counts=True)
         owners, features = distinct >> 32, distinct.astype(np.uint32)
-        values = np.ones(len(distinct), np.float32)
-        if self.relative:
-            np.sqrt(counts / np.maximum(words.counts, 1)[owners], out=values, where=features != _INTERCEPT)
-        return owners, features, values
+        values = np.sqrt(counts) / (np.maximum(words.counts, 1) ** self.length_power)[owners]
+        return owners, features, np.where(features == _INTERCEPT, 1, values).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,10 @@ class Training:
     At most ``max_examples`` labelled documents are learnt from, chosen by a hash of their ids. A task
     takes about ``shard_bytes`` of their text, and learns the features that at least ``min_texts`` of
     its texts have. The model keeps at most ``max_weights`` weights of 8 bytes, the largest ones.
+
+    Two options help to learn rare features that appear beside common ones with the same message.
+    ``dropout`` hides that share of an example's features from each update, and ``by_odds`` scales each
+    feature by its log odds ratio between the labels (Wang and Manning, "Baselines and bigrams", 2012).
     """
 
     alpha: float
@@ -75,6 +80,8 @@ class Training:
     l1: float
     l2: float
     epochs: int
+    dropout: float = 0.0
+    by_odds: bool = False
     min_texts: int = 3
     max_examples: int = 60_000
     shard_bytes: int = 16 << 20
@@ -116,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, features: Features, training: Traini
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
+        .agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
@@ -152,22 +159,37 @@ def _learn(shard: pa.Table, features: Features, training: Training) -> pa.Table:
     labels = shard["label"].to_pylist()
     pulls, roots = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
     penalties = np.where(vocabulary == _INTERCEPT, 0.0, training.l1)
+    scales = _log_odds(vectors, labels, len(vocabulary)) if training.by_odds else np.ones(len(vocabulary))
+    chance = np.random.default_rng(0)
 
     def leader(pull: np.ndarray, root: np.ndarray, l1: np.ndarray) -> np.ndarray:
         return (np.clip(pull, -l1, l1) - pull) / ((training.beta + root) / training.alpha + training.l2)
 
     for _ in range(training.epochs):
         for (places, values), label in zip(vectors, labels, strict=True):
-            places = places.astype(np.intp)
+            shown = (chance.random(len(places)) >= training.dropout) | (places == _INTERCEPT)
+            places = places[shown].astype(np.intp)
+            values = values[shown] * scales[places]
             pull, root = pulls[places], roots[places]
             weights = leader(pull, root, penalties[places])
             gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
             roots[places] = grown = np.sqrt(root * root + gradient * gradient)
             pulls[places] = pull + gradient - (grown - root) / training.alpha * weights
-    weights = leader(pulls, roots, penalties)
+    weights = leader(pulls, roots, penalties) * scales
     return pa.table({"feature": vocabulary[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
 
 
+def _log_odds(vectors: list, labels: Sequence[int], size: int) -> np.ndarray:
+    """How far each feature leans to either label, smoothed by one text that leans to neither."""
+    texts = np.zeros((2, size))
+    for (places, _), label in zip(vectors, labels, strict=True):
+        texts[label, places] += 1
+    shares = np.maximum(np.bincount(labels, minlength=2), 1) / len(labels)
+    leaning = np.abs(np.log1p(texts[1] / shares[1]) - np.log1p(texts[0] / shares[0]))
+    leaning[_INTERCEPT] = 1
+    return leaning
+
+
 def _encode(texts: pa.Array, features: Features, min_texts: int) -> tuple[np.ndarray, list]:
     """The features that enough texts have, and each text's places among them with its values."""
     seen = np.concatenate([features.vectors(texts[rows].to_pylist())[1] for rows in slices(texts)])

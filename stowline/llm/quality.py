@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.ftrl import Features, LinearModel, Training, fit
 
-FEATURES = Features(patterns=((0,), (0, 1)), relative=True, symbols=True, ditto=True)
+FEATURES = Features(patterns=((0,), (0, 1)), length_power=0.5, symbols=True, ditto=True)
 TRAINING = Training(alpha=3.0, beta=0.1, l1=0.1, l2=0.0, epochs=3)
 
 

@@ -1,7 +1,7 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Features count by presence and aren't scaled by length, so an insult isn't diluted by the long text
-around it. A strong L1 penalty leaves few weights, which travel to the executors with the task.
+A text's length only mildly dilutes its features, so a few insults still show in a long one. The L1
+penalty leaves few weights, which travel to the executors with the task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from stowline.llm.ftrl import Features, LinearModel, Training, fit
 from stowline.llm.rows import text_of, unwrap, wrap
 
 # Single words, adjacent pairs, and pairs that skip one or two words.
-FEATURES = Features(patterns=((0,), (0, 1), (0, 2), (0, 3)))
-TRAINING = Training(alpha=2.0, beta=1.0, l1=5.0, l2=0.0, epochs=5, shard_bytes=24 << 20)
+FEATURES = Features(patterns=((0,), (0, 1), (0, 2), (0, 3)), length_power=0.25, stems=(5, 7))
+TRAINING = Training(alpha=2.0, beta=0.2, l1=0.7, l2=0.0, epochs=6, dropout=0.5, by_odds=True)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> LinearModel:

@@ -49,10 +49,10 @@ class Words:
         runs = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
         return pc.index_in(runs.take(self._openings), vocabulary).fill_null(-1).to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, read eight bytes at a time."""
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``stem_bytes``, read eight bytes at a time."""
         eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        lengths = self._ends - self._starts
+        lengths = np.minimum(self._ends - self._starts, stem_bytes or len(self._data))
         hashes = _mix(eights[self._starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         longer = np.flatnonzero(lengths > 8)
         if len(longer):
