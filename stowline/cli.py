@@ -21,10 +21,7 @@ from stowline.plans import site
 from stowline.plans.index import all_queries
 from stowline.session import build_session
 from stowline.sinks.files import write_table
-from stowline.sinks.hdt import TRIPLES_PER_FILE, write_hdt
 from stowline.sources import tables
-from stowline.sources.hdt import read_hdt
-from stowline.sources.rdf_documents import read_documents
 from stowline.storage.repositories import CommitNote, Repositories
 from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.saved_tables import SavedTables
@@ -126,12 +123,6 @@ def check_content(spark: SparkSession, args: Namespace) -> None:
     write_table(stored_objects.scan_content(spark, args.tree), args.output)
 
 
-@command(option("files", help="Turtle, TriG, RDF/XML or JSON-LD: a file, folder or glob"), OUTPUT, BASE_IRI)
-def convert(spark: SparkSession, args: Namespace) -> JobResult:
-    """Convert RDF documents to N-Quads."""
-    return rdf.convert_documents(read_documents(spark, args.files), args.output, base_iri=args.base_iri)
-
-
 @command(option("text", help="N-Triples or N-Quads: a file, folder or glob"), OUTPUT, BASE_IRI)
 def build_store(spark: SparkSession, args: Namespace) -> None:
     """Encode RDF text as a triple store."""
@@ -144,18 +135,6 @@ def merge_stores(spark: SparkSession, args: Namespace) -> None:
     rdf.merge_stores(spark, args.stores, args.output).header.show(truncate=False)
 
 
-@command(option("store"), OUTPUT, BASE_IRI, option("--triples-per-file", type=int, default=TRIPLES_PER_FILE))
-def export_hdt(spark: SparkSession, args: Namespace) -> None:
-    """Write a triple store as binary HDT files."""
-    write_hdt(rdf.open_graph(spark, args.store).match(), args.output, args.base_iri, args.triples_per_file).show()
-
-
-@command(option("files", help="an HDT file, or a folder or glob of them"), OUTPUT, BASE_IRI)
-def import_hdt(spark: SparkSession, args: Namespace) -> None:
-    """Unite binary HDT files in one triple store."""
-    rdf.encode_store(read_hdt(spark, args.files), args.output, base_iri=args.base_iri).header.show(truncate=False)
-
-
 @command(
     option("store"),
     OUTPUT,

@@ -81,8 +81,8 @@ def sparql_select_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sparql_general_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A query sent as text to the encoded store: the properties that each class's members have."""
+def class_property_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The properties that each class's members have, by Spark SQL over the encoded store."""
     store = work_folder(spark, "store")
     rdf.encode_store(rdf_statements(spark, data_dir), store, base_iri=BASE_IRI)
     return rdf.run_query(spark, store, work_folder(spark, "bindings"), query=_PROPERTIES_BY_CLASS).rows

@@ -25,7 +25,7 @@ WHERE (pattern_name[1] = '?' OR subj = '<http://data.example/corvane-atlas/prote
 QUALIFY match_no <= 10
 """
 
-SPARQL_GENERAL_QUERY = f"""
+CLASS_PROPERTY_USAGE = f"""
 WITH {_FACTS}
 SELECT c.obj AS class_term, pred, count(DISTINCT subj) AS member_count, count(*) AS triple_count
 FROM (FROM facts WHERE property = 'type') c JOIN triples USING (subj) GROUP BY ALL

@@ -8,8 +8,6 @@ from stowline.operators import dictionary, rdf_profiles
 from stowline.plans import site
 from stowline.plans.inputs import rdf_statements
 from stowline.sinks.files import write_lines
-from stowline.sinks.hdt import write_hdt
-from stowline.sources.hdt import read_hdt
 from stowline.sources.ntriples import TRIPLE
 from stowline.sources.tables import CONTENT_BLOBS, RDF_LINES
 from stowline.sources.text_files import read_ranked_lines
@@ -38,13 +36,6 @@ def triple_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.decoded().select(*_IDS, *TRIPLE, "store_count")
 
 
-def hdt_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph as it reads back after being written as binary HDT files."""
-    folder = work_folder(spark, "hdt")
-    write_hdt(rdf_statements(spark, data_dir), folder, site.BASE_IRI)
-    return read_hdt(spark, folder)
-
-
 def sort_lines_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all dumps as they stand in their text after it has been sorted in place."""
     text = _working_text(spark, data_dir)

@@ -164,14 +164,6 @@ def describe_term(term):
     return "literal", re.sub(r"\\(u.{4}|U.{8}|.)", unescape, text), language, datatype
 
 
-def canonical(term):
-    """A literal with only the escapes that it needs."""
-    if not term.startswith('"'):
-        return term
-    text = describe_term(term)[1].translate({0x5C: r"\\", 0x22: r"\"", 0x0A: r"\n", 0x0D: r"\r"})
-    return f'"{text}"' + term.rpartition('"')[2]
-
-
 class BruteForce:
     """Each public method gives the rows of the query with its name."""
 
@@ -407,9 +399,6 @@ class BruteForce:
     def _triples(self):
         return [tuple(row.values()) for row in run_sql(self._data_dir, DISTINCT_TRIPLES).to_pylist()]
 
-    def hdt_file_exchange(self):
-        return {(subj, pred, canonical(obj)) for subj, pred, obj in self._triples()}
-
     def sparql_select_export(self):
         triples = self._triples()
         kinds = ("<http://vocab.example/Compound>", "<http://vocab.example/Measurement>")
