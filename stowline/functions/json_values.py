@@ -4,19 +4,24 @@
 keep every value's own type, so a value of the wrong type can be null without harming the others.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end-of-document"
+# No text can know this mark, and so none can forge it.
+_END_MARK = uuid.uuid4().hex
 
 
-def parse_document(text: Column) -> Column:
-    """Parse JSON text for :func:`document_value`.
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``document``, the column ``text`` parsed for :func:`document_value`. Of repeated keys the last counts.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    inside an array, whose end mark is only reached if nothing else follows that value.
+    inside an array, whose end mark is only reached if nothing else follows that value. Repeated keys
+    can only be allowed for the whole session, which is done here.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
 
 
 def document_value(document: Column, path: str = "") -> Column:

@@ -34,7 +34,7 @@ polls AS (
         {_integer("totalRecords")} AS total_records, {_integer("loadedRecords")} AS loaded_records,
         {_integer("totalDuplicates")} AS duplicates, {_integer("totalTimeSpent")} AS time_spent,
         {_integer("parsingErrors")} AS parsing_errors, {_integer("insertErrors")} AS insert_errors,
-        CASE WHEN {_integer("startTime")} BETWEEN 1 AND 253402300799 THEN to_timestamp({_integer("startTime")})
+        CASE WHEN {_integer("startTime")} BETWEEN 1 AND 9223372036854 THEN to_timestamp({_integer("startTime")})
              WHEN regexp_full_match({_text("startTime")}, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z')
              THEN try_cast({_text("startTime")} AS TIMESTAMPTZ) END AS start_time
     FROM answers

@@ -1,0 +1,111 @@
+"""Cutting a long listing into short ones, because Spark holds at most 128 MB of parsed JSON in a value."""
+
+import json
+import re
+import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Executors get this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PIECES = pa.schema(
+    {"dir_hash": pa.string(), "listing_json": pa.string(), "piece_json": pa.string(), "entries_before": pa.int32()}
+)
+
+_GAP = re.compile(r"[ \t\n\r]*")
+
+
+class _Piece(NamedTuple):
+    start: int
+    end: int
+    entries_before: int
+
+
+def cut_listings(piece_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each listing's elements as JSON arrays of about ``piece_size`` characters.
+
+    A listing that is unreadable anywhere gives no piece, but one row with its whole text.
+    """
+    for batch in batches:
+        for dir_hash, content in zip(batch["dir_hash"].to_pylist(), batch["content"], strict=True):
+            text = content.as_py().decode(errors="replace")
+            try:
+                pieces = _Cutter(text, piece_size).pieces()
+                rows = ((dir_hash, None, f"[{text[start:end]}]", before) for start, end, before in pieces)
+            except (ValueError, RecursionError):
+                rows = [(dir_hash, text, None, 0)]
+            for row in rows:
+                yield pa.record_batch([[value] for value in row], PIECES)
+
+
+class _Cutter:
+    """Steps through the outer levels of a listing, and holds only one of its elements at a time."""
+
+    def __init__(self, text: str, piece_size: int):
+        self._text, self._piece_size, self._at = text, piece_size, 0
+        # Numbers needn't be converted, and int() refuses NaN and Infinity, which aren't JSON.
+        self._decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int).raw_decode
+
+    def pieces(self) -> list[_Piece]:
+        pieces = self._array() if self._accept("[") else self._files()
+        if pieces is None or _GAP.match(self._text, self._at).end() < len(self._text):
+            raise ValueError("not a listing")
+        return pieces
+
+    def _files(self) -> list[_Piece] | None:
+        members = {}
+
+        def member() -> None:
+            self._expect('"')
+            name, self._at = json.decoder.scanstring(self._text, self._at)
+            self._expect(":")
+            if self._accept("["):
+                members[name] = self._array()
+            else:
+                self._value()
+                members[name] = None
+
+        self._expect("{")
+        self._each_until("}", member)
+        return members.get("files")
+
+    def _array(self) -> list[_Piece]:
+        pieces, entries = [], 0
+
+        def element() -> None:
+            nonlocal entries
+            start = self._at
+            if isinstance(self._value(), dict):
+                if not pieces or self._at - pieces[-1].start > self._piece_size:
+                    pieces.append(_Piece(start, self._at, entries))
+                else:
+                    pieces[-1] = _Piece(pieces[-1].start, self._at, pieces[-1].entries_before)
+                entries += 1
+
+        self._each_until("]", element)
+        return pieces or [_Piece(0, 0, 0)]
+
+    def _each_until(self, closer: str, read: Callable[[], None]) -> None:
+        if not self._accept(closer):
+            read()
+            while self._accept(","):
+                read()
+            self._expect(closer)
+
+    def _value(self) -> object:
+        value, self._at = self._decode(self._text, _GAP.match(self._text, self._at).end())
+        return value
+
+    def _accept(self, mark: str) -> bool:
+        self._at = _GAP.match(self._text, self._at).end()
+        found = self._text.startswith(mark, self._at)
+        self._at += found
+        return found
+
+    def _expect(self, mark: str) -> None:
+        if not self._accept(mark):
+            raise ValueError(f"expected {mark}")

@@ -1,18 +1,25 @@
 """Directory listings: a JSON array of entries, bare or as the ``files`` of an object."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowline.functions import json_values
 from stowline.functions.text import evaluated_once
+from stowline.operators.keyed import spread
+from stowline.sources.listing_pieces import PIECES, cut_listings
+
+PIECE_SIZE = 4 << 20
 
 
-def parse_listings(listings: DataFrame) -> DataFrame:
+def parse_listings(listings: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """One row per entry: dir_hash, is_readable, entry_no, relpath, file_md5 and size_bytes.
 
     Elements that aren't objects are skipped, and a missing size is 0. A listing without entries
     keeps one row whose ``entry_no`` is null; if it is unreadable, that row has its
-    ``listing_json``, for quarantine.
+    ``listing_json``, for quarantine. A listing longer than ``piece_size`` is parsed in pieces, by many tasks.
     """
     document = F.col("document")
     elements = F.coalesce(
@@ -22,7 +29,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     objects = F.col("objects")
     entry = F.col("entry")
     return (
-        listings.withColumn("document", json_values.parse_document(F.col("listing_json")))
+        json_values.with_document(_pieces(listings, piece_size), "piece_json")
         .withColumn("objects", evaluated_once(F.filter(elements, json_values.is_object)))
         .withColumn("listing_json", F.when(objects.isNull(), F.col("listing_json")))
         .withColumn("is_readable", objects.isNotNull())
@@ -30,7 +37,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
         .select(
             "dir_hash",
             "is_readable",
-            "entry_no",
+            (F.col("entries_before") + F.col("entry_no")).alias("entry_no"),
             json_values.text_member(entry, "relpath").alias("relpath"),
             json_values.text_member(entry, "md5").alias("file_md5"),
             F.coalesce(json_values.integer_member(entry, "size"), F.lit(0)).alias("size_bytes"),
@@ -47,3 +54,13 @@ def entries(parsed: DataFrame) -> DataFrame:
 def unreadable(parsed: DataFrame) -> DataFrame:
     """The listings that :func:`parse_listings` could not read, with their text."""
     return parsed.where(~F.col("is_readable")).select("dir_hash", "listing_json")
+
+
+def _pieces(listings: DataFrame, piece_size: int) -> DataFrame:
+    """A short listing is its own only piece, and stays in the task that has read it."""
+    text = F.col("listing_json")
+    is_long = text.isNotNull() & (F.octet_length(text) > piece_size)
+    short = listings.where(~is_long).select("dir_hash", text, text.alias("piece_json"), F.lit(0).alias("entries_before"))
+    long = listings.where(is_long).select("dir_hash", text.cast("binary").alias("content"))
+    cut = long.mapInArrow(partial(cut_listings, piece_size), from_arrow_schema(PIECES))
+    return short.union(spread(cut, "dir_hash", "entries_before"))

@@ -20,7 +20,8 @@ _INTEGER_MEMBERS = {
     "time_spent": "totalTimeSpent",
 }
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
-_END_OF_YEAR_9999 = 253402300799
+# A timestamp is a signed 64-bit count of microseconds.
+_LAST_EPOCH_SECOND = (2**63 - 1) // 1_000_000
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         "errors": F.when(json_values.is_object(errors), error_fields),
     }
     return (
-        polls.withColumn("document", json_values.parse_document(F.col("response_json")))
+        json_values.with_document(polls, "response_json")
         .withColumn("overall", evaluated_once(found))
         .withColumns(fields)
         .drop("document", "overall")
@@ -63,6 +64,6 @@ def _start_time(overall: Column) -> Column:
     """Loaders give epoch seconds or ISO text, and 0 for a load that hasn't started."""
     seconds = integer_member(overall, "startTime")
     text = text_member(overall, "startTime")
-    return F.when(seconds.between(1, _END_OF_YEAR_9999), F.timestamp_seconds(seconds)).when(
+    return F.when(seconds.between(1, _LAST_EPOCH_SECOND), F.timestamp_seconds(seconds)).when(
         text.rlike(_ISO_TIME), text.try_cast("timestamp_ltz")
     )
