@@ -3,21 +3,32 @@
 Rows are only ever written to fresh folders. A small numbered file then lists the folders that
 make up each table, and creating that file is the commit. A run that stops earlier leaves folders
 that no reader looks at. One writer at a time is expected; a writer that has fallen behind fails.
+
+A table that grows by many small writes is compacted in tiers: a few parts of one tier become one
+part of the next. After n writes it has about log n parts, and each row has been rewritten as often.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.storage.locations import Location
 
+BUCKETS = 64
+PARTS_PER_TIER = 7
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket in which a compacted part keeps the rows with this key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+
 
 class SavedTables:
     """The tables below ``path`` as of their last commit, plus this object's uncommitted changes."""
@@ -28,6 +39,7 @@ class SavedTables:
         self.version = self._last_version()
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self._folders: dict[str, list[str]] = state.get("tables", {})
+        self._compacted: dict[str, dict[str, Any]] = state.get("compacted", {})
         self.notes: dict[str, Any] = state.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -37,12 +49,15 @@ class SavedTables:
         """How many writes make up the table."""
         return len(self._folders.get(name, []))
 
-    def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """The table's rows, which are none if it has never been written."""
-        if not self.part_count(name):
+    def read(self, name: str, schema: StructType | str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, which are none if it has never been written.
+
+        With ``buckets``, all rows of those buckets, and others only from parts that aren't bucketed yet.
+        """
+        folders = [folder for part in self._folders.get(name, []) for folder in self._leaves(part, buckets)]
+        if not folders:
             blank = self.spark.range(1).select(F.lit(None).cast(self._struct(schema)).alias("row"))
             return blank.select("row.*").where(F.lit(False))
-        folders = [f"{self.path}/{folder}" for folder in self._folders[name]]
         return self.spark.read.schema(schema).parquet(*folders)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -70,13 +85,53 @@ class SavedTables:
         self.clear(name)
         return self.append(name, rows)
 
+    def compact(
+        self,
+        name: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        bucket_key: str | None = None,
+        parts_per_tier: int = PARTS_PER_TIER,
+    ) -> None:
+        """Wherever a tier has too many parts, ``merge`` them into one, in buckets by ``bucket_key`` if given."""
+        tier = 0
+        while len(crowd := self._parts_in_tier(name, tier)) > parts_per_tier:
+            tier += 1
+            rows = self.spark.read.schema(schema).parquet(*(folder for part in crowd for folder in self._leaves(part)))
+            folder = self._fresh_folder(name)
+            buckets = self._write_part(merge(rows), folder, bucket_key)
+            self._compacted[folder] = {"tier": tier, "buckets": buckets}
+            self._folders[name] = [part for part in self._folders[name] if part not in crowd] + [folder]
+
     def commit(self, **notes: Any) -> None:
         """Show all changes to other readers at once, together with JSON-able ``notes``."""
         self.notes.update(notes)
-        state = json.dumps({"tables": self._folders, "notes": self.notes}, indent=1)
+        live = {folder for folders in self._folders.values() for folder in folders}
+        compacted = {folder: facts for folder, facts in self._compacted.items() if folder in live}
+        state = json.dumps({"tables": self._folders, "compacted": compacted, "notes": self.notes})
         self._commit_file(self.version + 1).create_text(state)
         self.version += 1
 
+    def _parts_in_tier(self, name: str, tier: int) -> list[str]:
+        return [part for part in self._folders.get(name, []) if self._compacted.get(part, {}).get("tier", 0) == tier]
+
+    def _leaves(self, part: str, wanted: Collection[int] | None = None) -> list[str]:
+        buckets = self._compacted.get(part, {}).get("buckets")
+        if buckets is None:
+            return [f"{self.path}/{part}"]
+        return [f"{self.path}/{part}/bucket={no}" for no in buckets if wanted is None or no in wanted]
+
+    def _write_part(self, rows: DataFrame, folder: str, bucket_key: str | None) -> list[int] | None:
+        """Returns the buckets that have rows."""
+        if bucket_key is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return None
+        seen = Observation()
+        bucketed = rows.withColumn("bucket", bucket_of(bucket_key)).hint("rebalance", "bucket")
+        observed = bucketed.observe(seen, F.collect_set("bucket").alias("buckets"))
+        observed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        return sorted(seen.get["buckets"])
+
     def _fresh_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -104,21 +159,25 @@ class KeyedTable:
     """A saved table with one row per key, for which an upsert writes only the changed keys.
 
     ``merge`` reduces rows to one per key. It must be associative, because it is applied to each
-    upsert and again to the parts when they are read. After ``max_parts`` they are folded into one.
+    upsert and again to the parts when they are read. More than ``max_parts`` of a tier are folded
+    into one, which is bucketed if there is a ``bucket_key``.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self, saved: SavedTables) -> DataFrame:
-        rows = saved.read(self.name, self.schema)
+    max_parts: int = PARTS_PER_TIER
+    bucket_key: str | None = None
+
+    def read(self, saved: SavedTables, buckets: Collection[int] | None = None) -> DataFrame:
+        """The whole table, or only the keys in some buckets."""
+        rows = saved.read(self.name, self.schema, buckets)
+        if buckets is not None:
+            rows = rows.where(bucket_of(self.bucket_key).isin(*buckets))
         return self.merge(rows) if saved.part_count(self.name) > 1 else rows
 
     def upsert(self, saved: SavedTables, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into the table and return them as written, one per key."""
         written = saved.append(self.name, self.merge(rows))
-        if saved.part_count(self.name) > self.max_parts:
-            saved.replace(self.name, self.read(saved))
+        saved.compact(self.name, self.schema, self.merge, self.bucket_key, self.max_parts)
         return written

@@ -7,7 +7,7 @@ from stowline.functions.loads import job_status
 from stowline.operators.keyed import last_per_key, skew_join
 from stowline.operators.loader_status import status_changes
 from stowline.sources.polls import POLL_ORDER, parse_polls, reports
-from stowline.storage.saved_tables import KeyedTable, SavedTables
+from stowline.storage.saved_tables import KeyedTable, SavedTables, bucket_of
 
 # The time at which each job status was first reported, and the values of which the last counts.
 _FIRST_SEEN = {"started_at": "running", "completed_at": "completed", "failed_at": "failed"}
@@ -28,6 +28,7 @@ _CHANGES = KeyedTable(
     "load_id string, change_no bigint, poll_id bigint, changed_at timestamp, old_status string,"
     " new_status string, version int",
     merge=lambda changes: last_per_key(changes, ["load_id", "change_no"], ["version"]),
+    bucket_key="load_id",
 )
 
 
@@ -52,20 +53,23 @@ def update_changes(saved: SavedTables, polls: DataFrame) -> None:
     """Log a batch's statuses, and work out each load's changes afresh from its earliest new report on.
 
     A further report can shift a load's changes but never lessen their number, so replacing them
-    by number leaves none stale.
+    by number leaves none stale. Only the buckets of the batch's loads are read.
     """
     statuses = saved.append("statuses", _job_reports(polls).select("load_id", *POLL_ORDER, "status"))
-    settled = _CHANGES.read(saved)
+    settled = _CHANGES.read(saved, buckets=[])
     if _CHANGES.name in saved:
         since = F.col("since")
         reopened = statuses.groupBy("load_id").agg(F.min(F.struct(*POLL_ORDER)).alias("since"))
         # The batch's earliest time reaches the scan, so row groups of older polls aren't read.
-        earliest = F.lit(statuses.agg(F.unix_micros(F.min("polled_at"))).first()[0]).cast("bigint")
-        recent = saved.read("statuses", statuses.schema).where(F.col("polled_at") >= F.timestamp_micros(earliest))
+        earliest, buckets = statuses.agg(F.unix_micros(F.min("polled_at")), F.collect_set(bucket_of("load_id"))).first()
+        is_recent = F.col("polled_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        recent = saved.read("statuses", statuses.schema, buckets).where(is_recent)
         statuses = skew_join(recent, reopened, ["load_id"]).where(F.struct(*POLL_ORDER) >= since).drop("since")
-        earlier = skew_join(settled, reopened, ["load_id"]).withColumnRenamed("changed_at", "polled_at")
+        earlier = skew_join(_CHANGES.read(saved, buckets), reopened, ["load_id"])
+        earlier = earlier.withColumnRenamed("changed_at", "polled_at")
         settled = last_per_key(earlier.where(F.struct(*POLL_ORDER) < since), ["load_id"], ["change_no"])
     _CHANGES.upsert(saved, status_changes(statuses, settled).withColumn("version", F.lit(saved.version)))
+    saved.compact("statuses", statuses.schema, DataFrame.distinct, bucket_key="load_id")
 
 
 def read_changes(saved: SavedTables) -> DataFrame:

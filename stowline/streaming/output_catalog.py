@@ -25,6 +25,7 @@ def update_catalog(saved: SavedTables, revisions: DataFrame) -> None:
         lambda: _CATALOG.upsert(saved, locks.readable(parsed)),
         lambda: saved.append("unreadable_locks", locks.unreadable(parsed)),
     )
+    saved.compact("unreadable_locks", locks.unreadable(parsed).schema)
 
 
 def read_catalog(saved: SavedTables) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.sources.ntriples import TRIPLE
 from stowline.storage.saved_tables import SavedTables
-from stowline.storage.statement_tables import STATEMENTS, add_lines, read_bad_lines, read_statements
+from stowline.storage.statement_tables import BAD_LINES, STATEMENTS, add_lines, read_bad_lines, read_statements
 
 _LINE = ["file_id", "line_no"]
 
@@ -19,6 +19,8 @@ def ingest_lines(saved: SavedTables, lines: DataFrame, *, base_iri: str) -> None
         taken = read_statements(saved).select(_LINE).union(read_bad_lines(saved).select(_LINE))
         fresh = fresh.join(taken.where(F.col("file_id").between(first, last)), _LINE, "left_anti")
     add_lines(saved, fresh, base_iri)
+    for name, read in ((STATEMENTS, read_statements), (BAD_LINES, read_bad_lines)):
+        saved.compact(name, read(saved).schema, lambda rows: rows.orderBy(_LINE))
 
 
 def summarize_files(saved: SavedTables) -> DataFrame:

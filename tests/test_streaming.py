@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from stowline.plans import site, streams_sql
 from stowline.plans.inputs import ledger_jobs
 from stowline.sources.tables import DATASET_REVISIONS, LOAD_CANDIDATES, RDF_LINES, STATUS_POLLS
-from stowline.storage.saved_tables import SavedTables
+from stowline.storage.saved_tables import PARTS_PER_TIER, SavedTables
 from stowline.streaming import load_status, output_catalog, statement_ingest, work_list
 from stowline.streaming.runner import start_stream
 from tests.brute_force import BruteForce
-from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, read_rows, run_sql
 
 
 @pytest.fixture
@@ -74,3 +74,14 @@ def test_output_catalog(rough_run, odd_dir):
     assert_same_rows(output_catalog.read_catalog(saved), expected.revision_stream_catalog())
     unreadable = [fault[:1] for fault in expected.manifest_errors() if fault[-1] == "unreadable_lock"]
     assert_same_rows(saved.read("unreadable_locks", "revision_id bigint"), unreadable)
+
+
+def test_many_batches_leave_few_folders(spark, odd_dir, tmp_path):
+    saved, batches = SavedTables(spark, tmp_path), PARTS_PER_TIER + 2
+    polls, lines = read_rows(odd_dir, STATUS_POLLS), read_rows(odd_dir, RDF_LINES)
+    for no in range(batches):
+        load_status.update_changes(saved, frame(spark, STATUS_POLLS, polls[no::batches]))
+        statement_ingest.ingest_lines(saved, frame(spark, RDF_LINES, lines[no::batches]), base_iri=site.BASE_IRI)
+    assert [saved.part_count(name) for name in ("statuses", "status_changes", "statements")] == [2, 2, 2]
+    assert_same_rows(load_status.read_changes(saved), run_sql(odd_dir, streams_sql.STATUS_STREAM_CHANGES))
+    assert_same_rows(statement_ingest.summarize_files(saved), run_sql(odd_dir, streams_sql.NTRIPLES_STREAM_INGEST))
