@@ -8,12 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def positions(nodes: Column, names: Column) -> Column:
-    """Where each of ``names`` stands in ``nodes``. Unknown and null names are left out."""
-    found = F.transform(names, lambda name: F.array_position(nodes, name).cast("int"))
-    return F.filter(found, lambda position: position > 0)
-
-
 def search_levels(successors: Column, start: Column) -> Column:
     """An array whose n-th element, from 0, lists the nodes that lie n steps from ``start``.
 

@@ -46,43 +46,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach += stride
 
 
-def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every ``node`` that each ``origin`` reaches from its seeds, those included, at the least ``cost``.
-
-    Seeds have origin, node and cost. Edges also have a ``cost`` of at least 0, and at most one per
-    source has ``is_trunk``. Shortcuts along those double in length with every pass, which takes one
-    row per node and crosses a chain of n nodes in about log n passes.
-    """
-    place = ["origin", "node"]
-
-    def follow(pairs: DataFrame, links: DataFrame) -> DataFrame:
-        moved = skew_join(pairs.toDF("origin", "source", "spent"), links, ["source"])
-        return moved.select("origin", F.col("target").alias("node"), (F.col("spent") + F.col("cost")).alias("cost"))
-
-    def cheapest(pairs: DataFrame, name: str = "cost") -> DataFrame:
-        return pairs.groupBy(place).agg(F.min("cost").alias(name))
-
-    steps = materialize(edges.select("source", "target", "cost"))
-    shortcuts, made = materialize_measuring(edges.where("is_trunk").select(steps.columns), size=F.count("*"))
-    doublings_left = made["size"].bit_length()
-    known = frontier = materialize(cheapest(seeds))
-    while True:
-        reached = follow(frontier, steps)
-        if doublings_left:
-            reached = reached.union(follow(known, shortcuts))
-        compared = cheapest(reached).join(cheapest(known, "best"), place, "left")
-        better = compared.where(F.col("best").isNull() | (F.col("cost") < F.col("best"))).drop("best")
-        frontier, found = materialize_measuring(better, size=F.count("*"))
-        if not found["size"]:
-            return cheapest(known)
-        known = known.union(frontier)
-        if doublings_left:
-            steps = steps.union(shortcuts)
-            doubled = follow(shortcuts, shortcuts).toDF(*steps.columns)
-            shortcuts, made = materialize_measuring(doubled, size=F.count("*"))
-            doublings_left = doublings_left - 1 if made["size"] else 0
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the least node of its component as ``component``, and its ``size``.
 

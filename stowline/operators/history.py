@@ -1,48 +1,26 @@
-"""Commit graphs of versioned repositories: histories, logs and dead commits."""
+"""Commit graphs of versioned repositories: listings, histories, logs and dead commits."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.small_graphs import positions, search_levels
-from stowline.functions.text import evaluated_once
-from stowline.operators.graphs import reachable
+from stowline.operators.commit_blocks import BLOCK_SIZE, Block, search
 from stowline.operators.keyed import fan_out_join, skew_join
-from stowline.operators.ordering import with_rank
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.operators.ordering import with_position, with_rank
+from stowline.storage.workspace import materialize
 
-Method = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Repositories with at most this many commits are searched within one row.
-SMALL_REPOSITORY = 1000
-
-_COMMIT = ["repo", "commit_id"]
-
-
-def by_repository_size(
-    rows: DataFrame, commits: DataFrame, small: int, if_small: Method, if_large: Method
-) -> DataFrame:
-    """Apply one method to the rows and commits of repositories up to a size, and another to the rest."""
-    sizes = commits.groupBy("repo").agg(F.count("*").alias("size"))
-    large, found = materialize_measuring(sizes.where(F.col("size") > small), repos=F.count("*"))
-    if not found["repos"]:
-        return if_small(rows, commits)
-
-    def split(how: str) -> list[DataFrame]:
-        return [skew_join(table, large, ["repo"], how) for table in (rows, commits)]
-
-    return if_small(*split("left_anti")).unionByName(if_large(*map(materialize, split("left_semi"))))
-
-
-def ancestors(starts: DataFrame, commits: DataFrame, small: int = SMALL_REPOSITORY) -> DataFrame:
-    """For rows of repo, ``origin`` and commit_id, add every commit reached through parents.
+def ancestors(starts: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For rows of repo, the text ``origin`` and commit_id, add every commit reached through parents.
 
     Each origin gets each commit once. Ids that are no commit of the repository lead nowhere.
-    Small repositories, which nearly all are, take a single pass. Larger ones are walked by joins,
-    so none is ever held by one task.
     """
-    return by_repository_size(starts, commits, small, ancestors_in_rows, _ancestors_by_joins)
+
+    def pairs(block: Block) -> Iterator[tuple[str, str]]:
+        return ((origin, commit) for commit in block.parents for origin in block.named(block.reached.get(commit, 0)))
+
+    return search(starts, commits, pairs, "origin string, commit_id string", block_size).drop("block")
 
 
 def histories(heads: DataFrame, commits: DataFrame) -> DataFrame:
@@ -60,7 +38,7 @@ def commit_log(
     ``amount`` ends the page.
     """
     details = commits.select("commit_id", "created_at", "committer", "message")
-    entries = skew_join(histories(branches, commits), details, ["commit_id"])
+    entries = skew_join(materialize(histories(branches, commits)), details, ["commit_id"])
     log = with_rank(entries, ["head"], [F.desc("created_at"), F.desc("commit_id")], "log_no")
     if after is None:
         log = log.withColumn("skipped", F.lit(0))
@@ -93,43 +71,40 @@ def reclaimable_addresses(branches: DataFrame, commits: DataFrame, objects: Data
     )
 
 
-def ancestors_in_rows(starts: DataFrame, commits: DataFrame) -> DataFrame:
-    """:func:`ancestors` for repositories that are known to be small: each is gathered into a row."""
-    nodes = commits.groupBy("repo").agg(F.collect_list(F.struct("commit_id", "parents")).alias("nodes"))
-    ids = F.col("ids")
-    graphs = nodes.withColumn("ids", evaluated_once(F.col("nodes.commit_id"))).select(
-        "repo", ids, F.transform("nodes.parents", lambda parents: positions(ids, parents)).alias("links")
-    )
-    # Only real commits are collected, so an origin has no more starts than its repository has commits.
-    origins = _real(starts, commits).groupBy("repo", "origin").agg(F.collect_set("commit_id").alias("starts"))
-    found = F.flatten(search_levels(F.col("links"), positions(ids, F.col("starts"))))
-    found_ids = F.transform(found, lambda position: F.element_at(ids, position))
-    return skew_join(origins, graphs, ["repo"]).select("repo", "origin", F.explode(found_ids).alias("commit_id"))
-
-
-def parent_edges(commits: DataFrame) -> DataFrame:
-    """Free edges for :func:`reachable` from each commit to its parents; first parents are the trunk."""
-    parents = commits.select(
-        "repo", F.col("commit_id").alias("source"), F.posexplode("parents").alias("no", "commit_id")
-    )
-    return _real(parents, commits).select(
-        "source", F.col("commit_id").alias("target"), F.lit(0).alias("cost"), (F.col("no") == 0).alias("is_trunk")
-    )
-
+def list_repositories(
+    branches: DataFrame,
+    commits: DataFrame,
+    objects: DataFrame,
+    default_branch: str,
+    amount: int | None = None,
+    after: str | None = None,
+) -> DataFrame:
+    """Every repository, numbered in name order, with its counts and its default branch's head and size.
 
-def seeds(starts: DataFrame, commits: DataFrame) -> DataFrame:
-    """Seeds for :func:`reachable`, whose ``origin`` is a struct of the starts' repo and origin."""
-    return _real(starts, commits).select(
-        F.struct("repo", "origin").alias("origin"), F.col("commit_id").alias("node"), F.lit(0).cast("bigint").alias(
-            "cost"
+    ``after`` continues the list beyond that name, and ``amount`` ends the page; ``has_more`` says
+    whether it has cut anything off.
+    """
+    is_default = F.col("branch_name") == default_branch
+    facts = (
+        branches.select("repo", "branch_name", F.when(is_default, F.col("commit_id")).alias("head"))
+        .unionByName(commits.select("repo", "commit_id", "created_at"), allowMissingColumns=True)
+        .groupBy("repo")
+        .agg(
+            F.count("branch_name").alias("branch_count"),
+            F.count("commit_id").alias("commit_count"),
+            F.min("created_at").alias("created_at"),
+            F.max("head").alias("main_commit_id"),
         )
     )
-
-
-def _ancestors_by_joins(starts: DataFrame, commits: DataFrame) -> DataFrame:
-    found = reachable(seeds(starts, commits), parent_edges(commits))
-    return found.select("origin.*", F.col("node").alias("commit_id"))
-
-
-def _real(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    return skew_join(rows, commits.select(_COMMIT), _COMMIT, "left_semi")
+    page = with_position(materialize(facts), ["repo"], "repo_no").select("repo", "repo_no", *facts.columns[1:])
+    has_more = False
+    if after is not None:
+        page = page.where(F.col("repo") > after)
+    if amount is not None:
+        first, remaining = page.agg(F.min("repo_no"), F.count("*")).first()
+        page, has_more = page.where(F.col("repo_no") < (first or 0) + amount), remaining > amount
+    trees = objects.groupBy(F.col("commit_id").alias("main_commit_id")).agg(
+        F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_bytes")
+    )
+    totals = {name: F.when(F.isnotnull("main_commit_id"), F.zeroifnull(name)) for name in trees.columns[1:]}
+    return skew_join(page, trees, ["main_commit_id"], "left").withColumns({**totals, "has_more": F.lit(has_more)})

@@ -4,16 +4,27 @@ The base is a common commit that is the parent of no common commit, so a wrong c
 an ancestor to its descendant. Times only decide between several such commits.
 """
 
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.graphs import reachable
-from stowline.operators.history import SMALL_REPOSITORY, ancestors_in_rows, by_repository_size, parent_edges, seeds
+from stowline.operators.commit_blocks import BLOCK_SIZE, Block, search
 from stowline.operators.keyed import skew_join
-from stowline.operators.ordering import with_rank
 from stowline.storage.workspace import materialize
 
-_SOURCE = ["repo", "source_id"]
+# Executors get this module's task code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The origin of the destination's history. That of a source is its head behind a prefix, so the two can't clash.
+_DESTINATION = "destination"
+_SOURCE_PREFIX = "source "
+_ORIGIN = ["repo", "origin"]
+_FACTS = "origin string, length bigint, common bigint, commit_id string, is_tip boolean"
 
 
 def pair_with(branches: DataFrame, destination: str) -> DataFrame:
@@ -24,97 +35,54 @@ def pair_with(branches: DataFrame, destination: str) -> DataFrame:
     return skew_join(sources, targets, ["repo"])
 
 
-def merge_bases(pairs: DataFrame, commits: DataFrame, small: int = SMALL_REPOSITORY) -> DataFrame:
-    """Add ``base_id``, ``ahead`` and ``behind`` to the result of :func:`pair_with`."""
-    return by_repository_size(pairs, commits, small, _from_whole_histories, _along_mainline)
-
-
-def _from_whole_histories(pairs: DataFrame, commits: DataFrame) -> DataFrame:
-    """List and intersect the histories, which is cheapest while they are short."""
-    heads = _heads(pairs, "source_id").union(_heads(pairs, "destination_id"))
-    history = materialize(ancestors_in_rows(heads, commits).withColumnRenamed("origin", "source_id"))
-    destinations = pairs.select("repo", "destination_id").distinct().toDF(*_SOURCE)
-    in_destination = skew_join(history, destinations, _SOURCE).select("commit_id")
-    bases = _best_common_commits(skew_join(history, in_destination, ["commit_id"]), commits)
-    lengths = history.groupBy(_SOURCE).count()
-    result = skew_join(pairs, bases, _SOURCE, "left")
-    for head, surplus in (("source_id", "ahead"), ("destination_id", "behind")):
-        result = skew_join(result, lengths.toDF("repo", head, surplus), ["repo", head], "left")
-        result = result.withColumn(surplus, F.zeroifnull(surplus) - F.zeroifnull("common"))
-    return result.drop("common")
-
-
-def _along_mainline(pairs: DataFrame, commits: DataFrame) -> DataFrame:
-    """Walk each branch only until it meets the mainline, the destination's chain of first parents.
-
-    All that lies below the newest meeting point is common, and is counted once for all branches
-    instead of being listed for each.
-    """
-    edges = materialize(parent_edges(commits))
-    known = materialize(_destination_history(pairs, commits, edges))
-    mainline = known.dropna(subset="depth").select(F.col("commit_id").alias("source"))
-    walked = reachable(seeds(_heads(pairs, "source_id"), commits), skew_join(edges, mainline, ["source"], "left_anti"))
-    walked = walked.select("origin.*", "node").toDF(*_SOURCE, "commit_id")
-    walked = materialize(skew_join(walked, known.drop("repo"), ["commit_id"], "left"))
-    meetings = walked.groupBy(_SOURCE).agg(
-        F.count_if(F.col("joined_at").isNull()).alias("ahead"),
-        F.min("depth").alias("meeting_depth"),
-        F.min_by("commits_above", "depth").alias("above_meeting"),
-    )
-    met = skew_join(walked.dropna(subset="joined_at"), meetings, _SOURCE)
-    common_above = met.where(F.col("meeting_depth").isNull() | (F.col("joined_at") < F.col("meeting_depth")))
-    meeting_points = met.where((F.col("depth") == F.col("meeting_depth")) & ~F.col("is_own_ancestor"))
-    result = skew_join(pairs, known.groupBy("repo").agg(F.count("*").alias("length")), ["repo"], "left")
-    for facts in (
-        meetings,
-        common_above.groupBy(_SOURCE).agg(F.count("*").alias("common_above")),
-        _best_common_commits(common_above.union(meeting_points), commits),
-    ):
-        result = skew_join(result, facts, _SOURCE, "left")
-    behind = F.coalesce("above_meeting", "length", F.lit(0)) - F.zeroifnull("common_above")
-    return result.select(*pairs.columns, "base_id", F.zeroifnull("ahead").alias("ahead"), behind.alias("behind"))
-
-
-def _destination_history(pairs: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFrame:
-    """The destinations' commits, each with ``joined_at``: the depth of the oldest mainline commit that has it.
+def merge_bases(pairs: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``base_id``, ``ahead`` and ``behind`` to the result of :func:`pair_with`.
 
-    Mainline commits also have their own ``depth``, from 0 at the head, and the number of
-    ``commits_above`` that their history lacks.
+    Histories are compared within blocks and never listed, so a branch takes a few rows per block.
     """
-    first_parents = edges.where("is_trunk").withColumn("cost", F.lit(1))
-    mainline = materialize(reachable(seeds(_heads(pairs, "destination_id"), commits), first_parents))
-    depths = mainline.select(F.col("node").alias("commit_id"), F.col("cost").alias("depth"))
-    joined = reachable(mainline.withColumn("cost", -F.col("cost")), edges).select(
-        "origin.repo", F.col("node").alias("commit_id"), (-F.col("cost")).alias("joined_at")
-    )
-    ranked = materialize(with_rank(joined, ["repo"], ["joined_at", "commit_id"], "rank"))
-    above = ranked.groupBy("repo", "joined_at").agg((F.min("rank") - 1).alias("commits_above"))
-    children = skew_join(edges, ranked.select(F.col("commit_id").alias("source"), "joined_at"), ["source"])
-    oldest_child = children.groupBy(F.col("target").alias("commit_id")).agg(F.max("joined_at").alias("child_at"))
-    return (
-        skew_join(ranked, above, ["repo", "joined_at"])
-        .join(depths, "commit_id", "left")
-        .join(oldest_child, "commit_id", "left")
-        .withColumn("is_own_ancestor", F.coalesce(F.col("child_at") >= F.col("depth"), F.lit(False)))
-        .drop("rank", "child_at")
+    sources = pairs.withColumn("origin", F.concat(F.lit(_SOURCE_PREFIX), "source_id"))
+    heads = sources.select(*_ORIGIN, "source_id").union(pairs.select("repo", F.lit(_DESTINATION), "destination_id"))
+    facts = materialize(search(heads.toDF(*_ORIGIN, "commit_id"), commits, _compare, _FACTS, block_size, _DESTINATION))
+    tips = facts.groupBy(*_ORIGIN, "commit_id").agg(F.bool_and("is_tip").alias("is_tip")).where("is_tip")
+    dated = skew_join(tips, commits.select("commit_id", "created_at"), ["commit_id"])
+    # Every search of a block reports the destination's length there.
+    lengths = facts.dropna(subset="length").distinct()
+    totals = (
+        lengths.unionByName(dated, allowMissingColumns=True)
+        .groupBy(_ORIGIN)
+        .agg(
+            F.max(F.struct("created_at", "commit_id"))["commit_id"].alias("base_id"),
+            F.sum("length").alias("length"),
+            F.sum("common").alias("common"),
+        )
     )
-
-
-def _best_common_commits(common: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per source, the base and the number of ``common`` commits. Each vouches for itself and rules out its parents."""
-    described = skew_join(common, commits.select("commit_id", "parents", "created_at"), ["commit_id"])
-    itself_and_parents = F.array_prepend("parents", F.col("commit_id"))
-    mentions = described.select(*_SOURCE, "created_at", F.posexplode(itself_and_parents).alias("no", "commit_id"))
-    judged = mentions.groupBy(*_SOURCE, "commit_id").agg(
-        (F.min("no") == 0).alias("is_common"),
-        (F.max("no") == 0).alias("is_tip"),
-        F.max("created_at").alias("created_at"),
-    )
-    newest_tip = F.max(F.when(F.col("is_tip"), F.struct("created_at", "commit_id")))
-    return judged.groupBy(_SOURCE).agg(
-        newest_tip["commit_id"].alias("base_id"), F.count_if("is_common").alias("common")
-    )
-
-
-def _heads(pairs: DataFrame, side: str) -> DataFrame:
-    return pairs.select("repo", F.col(side).alias("origin"), F.col(side).alias("commit_id"))
+    destinations = totals.where(F.col("origin") == _DESTINATION).select("repo", F.col("length").alias("whole"))
+    compared = skew_join(skew_join(sources, totals, _ORIGIN, "left"), destinations, ["repo"], "left").fillna(0)
+    ahead, behind = (F.col(history) - F.col("common") for history in ("length", "whole"))
+    return compared.select(*pairs.columns, "base_id", ahead.alias("ahead"), behind.alias("behind"))
+
+
+def _compare(block: Block) -> Iterator[tuple]:
+    """Each origin's commits and common commits in a block, its tips there, and the ids that it rules out elsewhere."""
+    destination = 1 << block.origins.index(_DESTINATION) if _DESTINATION in block.origins else 0
+    inside = {commit: bits for commit, bits in block.reached.items() if commit in block.parents}
+    common = {commit: bits ^ destination for commit, bits in inside.items() if bits & destination}
+    for origin, *counts in zip(block.origins, _counts(block, inside), _counts(block, common), strict=True):
+        yield origin, *counts, None, None
+    superseded: dict[str, int] = {}
+    for commit, bits in common.items():
+        for parent in block.parents[commit]:
+            superseded[parent] = superseded.get(parent, 0) | bits
+    for commit, bits in common.items():
+        yield from ((origin, None, None, commit, True) for origin in block.named(bits & ~superseded.get(commit, 0)))
+    for commit in superseded.keys() - inside.keys():
+        yield from ((origin, None, None, commit, False) for origin in block.named(superseded[commit]))
+
+
+def _counts(block: Block, reached: dict[str, int]) -> list[int]:
+    """How many of the commits each origin reaches."""
+    counts = np.zeros(len(block.origins), np.int64)
+    for bits, commits in Counter(reached.values()).items():
+        packed = np.frombuffer(bits.to_bytes(len(counts) // 8 + 1, "little"), np.uint8)
+        counts += np.unpackbits(packed, count=len(counts), bitorder="little") * np.int64(commits)
+    return counts.tolist()

@@ -8,9 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators import graphs, history, similarity
+from stowline.operators import commit_blocks, graphs, history, similarity
 from stowline.operators.merge_bases import merge_bases, pair_with
+from stowline.plans import versioning
 from stowline.plans.versioning_sql import COMMIT_LOG, MERGE_BASE
+from stowline.sources.tables import REPO_COMMITS
 from stowline.storage.repositories import Repositories
 from tests.support import assert_same_rows, frame, run_sql, write_tables
 
@@ -38,9 +40,10 @@ def distances(edges):
 def passes(monkeypatch):
     """One entry for each table that a graph algorithm writes and measures."""
     written, materialize_measuring = [], graphs.materialize_measuring
-    monkeypatch.setattr(
-        graphs, "materialize_measuring", lambda rows, **m: written.append(rows) or materialize_measuring(rows, **m)
-    )
+    for module in (graphs, commit_blocks):
+        monkeypatch.setattr(
+            module, "materialize_measuring", lambda rows, **m: written.append(rows) or materialize_measuring(rows, **m)
+        )
     return written
 
 
@@ -72,10 +75,11 @@ def test_large_repositories_have_the_same_histories(spark, odd_dir):
     repositories = Repositories.read(spark, odd_dir)
     starts = repositories.branches.withColumnRenamed("branch_name", "origin")
     expected = run_sql(odd_dir, COMMIT_LOG).select(["repo", "branch_name", "commit_id"])
-    assert_same_rows(history.ancestors(starts, repositories.commits, small=3), expected)
+    assert_same_rows(history.ancestors(starts, repositories.commits, block_size=3), expected)
 
 
-def test_merge_bases_along_the_mainline_agree_with_sql_even_on_cycles(spark, tmp_path):
+def test_merge_bases_across_blocks_agree_with_sql_even_on_cycles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commit_blocks, "_ENTRIES_PER_SEARCH", 4)
     random, commits, branches = Random(2), [], []
     for repo in map(str, range(40)):
         ids = [f"{repo}-{no}" for no in range(random.choice([4, 25, 25, 25]))]
@@ -86,20 +90,39 @@ def test_merge_bases_along_the_mainline_agree_with_sql_even_on_cycles(spark, tmp
         branches += [(repo, name, random.choice([*ids, "pruned"])) for name in ("main", *"abcdefgh")]
     data_dir = write_tables(tmp_path, {"repo_commits": commits, "repo_branches": branches})
     repositories = Repositories.read(spark, data_dir)
-    bases = merge_bases(pair_with(repositories.branches, "main"), repositories.commits, small=5)
+    bases = merge_bases(pair_with(repositories.branches, "main"), repositories.commits, block_size=10)
     assert_same_rows(bases.drop("source_id", "destination_id"), run_sql(data_dir, MERGE_BASE))
 
 
+def commit(commit_id: str, repo: str, parents: list[str], second: int) -> tuple:
+    return commit_id, repo, parents, None, "Edit", datetime.fromtimestamp(second, UTC)
+
+
 def test_a_long_history_takes_few_passes_next_to_a_short_one(spark, passes):
-    commits = [(f"c{no}", "long", [f"c{no - 1}"]) for no in range(120)] + [("x", "short", ["y"]), ("y", "short", ["x"])]
-    starts = frame(spark, "repo string, commit_id string", [("long", "c99"), ("short", "x")]).withColumn(
-        "origin", F.lit(0)
-    )
-    found = history.ancestors(
-        starts, frame(spark, "commit_id string, repo string, parents array<string>", commits), small=10
-    )
-    assert_same_rows(found.select("commit_id"), [(f"c{no}",) for no in range(100)] + [("x",), ("y",)])
-    assert len(passes) <= 16
+    commits = [commit(f"c{no}", "long", ["c0", f"c{no - 1}"], no) for no in range(1200)]
+    commits += [commit("x", "short", ["y"], 0), commit("y", "short", ["x"], 0)]
+    starts = frame(spark, "repo string, commit_id string", [("long", "c1099"), ("short", "x")])
+    found = history.ancestors(starts.withColumn("origin", F.lit("o")), frame(spark, REPO_COMMITS, commits), 400)
+    assert_same_rows(found.select("commit_id"), [(f"c{no}",) for no in range(1100)] + [("x",), ("y",)])
+    assert len(passes) <= 3
+
+
+def test_queries_on_a_history_that_runs_through_second_parents(spark, tmp_path, passes):
+    commits = [commit(f"m{no}", "r", ["root", f"m{no - 1}"], no) for no in range(1500)]
+    commits += [commit(f"f{no}", "r", ["root", f"f{no - 1}" if no else "m999"], 2000 + no) for no in range(1200)]
+    commits += [commit("root", "r", [], 0), commit("dropped", "r", ["m5"], 9)]
+    contents = {"m0": "first", "m999": "base", "m1499": "ours", "f1199": "theirs", "dropped": "lost"}
+    objects = [(key, "a", value, 1, datetime.fromtimestamp(0, UTC), value, None) for key, value in contents.items()]
+    branches = [("r", "main", "m1499"), ("r", "feature", "f1199")]
+    data_dir = write_tables(tmp_path, {"repo_commits": commits, "repo_branches": branches, "repo_objects": objects})
+    assert_same_rows(versioning.merge_base(spark, data_dir), [("r", "feature", "m999", 1200, 500)])
+    conflict = ("r", "feature", "a", "both_changed", "theirs", "ours")
+    assert_same_rows(versioning.merge_conflicts(spark, data_dir), [conflict])
+    assert_same_rows(versioning.branch_merge(spark, data_dir), [("r", "feature", "a", "theirs", 1, "source", True)])
+    lengths = versioning.commit_log(spark, data_dir).groupBy("branch_name").max("log_no")
+    assert_same_rows(lengths, [("main", 1501), ("feature", 2201)])
+    assert_same_rows(versioning.reclaimable_addresses(spark, data_dir), [("lost", 1, 1)])
+    assert not passes
 
 
 @pytest.mark.parametrize("threshold", [0.35, 0.6])
