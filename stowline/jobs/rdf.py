@@ -13,7 +13,7 @@ from stowline.sinks.bindings import RESULT_WRITERS
 from stowline.sinks.files import choose_writers, write_formats, write_lines
 from stowline.sources import ntriples
 from stowline.sources.text_files import read_lines
-from stowline.storage.locations import Location
+from stowline.storage.locations import Location, finish_replacing
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.statement_tables import BAD_LINES, STATEMENTS, add_lines, read_bad_lines, read_statements
 from stowline.storage.triple_store import TripleStore
@@ -121,8 +121,10 @@ def sort_text(spark: SparkSession, path: str) -> None:
     """Replace a text file or folder by a folder whose pieces, in name order, are its sorted lines.
 
     The order is that of the lines' bytes, and equal lines all stay. The sorted text takes over
-    only when it is complete, and the unsorted text is kept as ``<path>.replaced-<id>``.
+    only when it is complete, and the unsorted text is kept as ``<path>.replaced-<id>``. A run that
+    has stopped at any point can be repeated.
     """
+    finish_replacing(spark, path)
     text = Location(spark, path)
     if not text.exists():
         raise FileNotFoundError(f"no text at {path}")

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from stowline.jobs.results import JobResult, finished
 from stowline.operators.content_store import check_integrity
 from stowline.sinks.files import write_table
-from stowline.sources.blobs import decode_objects, read_object_tree, text_lines
+from stowline.sources.blobs import decode_objects, digest_object_tree, digest_objects, text_lines
+from stowline.storage.locations import Location
 from stowline.storage.workspace import materialize_measuring
 
 
 def scan_content(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Check content-addressed objects, from a table or a folder tree, against their keys."""
-    return check_integrity(source if isinstance(source, DataFrame) else read_object_tree(spark, source))
+    if isinstance(source, DataFrame):
+        return check_integrity(digest_objects(source))
+    if not Location(spark, source).exists():
+        raise FileNotFoundError(f"no folder at {source}")
+    return check_integrity(digest_object_tree(spark, source))
 
 
 def scan_text_objects(blobs: DataFrame, output: str) -> JobResult:

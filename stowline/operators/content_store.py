@@ -10,15 +10,10 @@ from stowline.operators.manifests import with_stored_size
 from stowline.storage.workspace import materialize
 
 
-def check_integrity(blobs: DataFrame) -> DataFrame:
-    """Each object's real MD5, and whether that is the hash in its key (null if it has none)."""
-    digested = blobs.select(
-        "object_key",
-        key_hash(F.col("object_key")).alias("key_hash"),
-        F.octet_length("content_bytes").cast("bigint").alias("size_bytes"),
-        F.md5("content_bytes").alias("actual_md5"),
-    )
-    return digested.withColumn("intact", F.col("key_hash").startswith(F.col("actual_md5")))
+def check_integrity(digests: DataFrame) -> DataFrame:
+    """Whether each object's ``actual_md5`` is the hash in its key (null if it has none)."""
+    named = digests.select("object_key", key_hash(F.col("object_key")).alias("key_hash"), "size_bytes", "actual_md5")
+    return named.withColumn("intact", F.col("key_hash").startswith(F.col("actual_md5")))
 
 
 def files_in_store(files: DataFrame, inventory: DataFrame, present: bool = True) -> DataFrame:
@@ -45,11 +40,10 @@ def missing_content(expansion: Expansion, inventory: DataFrame, mirror: DataFram
 
 def orphans(expansion: Expansion, inventory: DataFrame) -> DataFrame:
     """Stored content that is neither an output of some lock nor listed below one."""
-    listed = skew_join(expansion.listings, expansion.folders.select("dir_hash").distinct(), ["dir_hash"])
-    hashes = expansion.outputs().select("out_hash").union(listed.select("entry_hash"))
+    hashes = expansion.outputs().select("out_hash").union(expansion.listings.select("entry_hash"))
     reached = hashes.select(content_key(F.col("out_hash")).alias("object_key")).distinct()
     stored = _content(inventory).select("object_key", "size_bytes", "modified_at")
-    return skew_join(stored, reached, ["object_key"], "left_anti").distinct()
+    return stored.distinct().join(reached, "object_key", "left_anti")
 
 
 def storage_sharing(expansion: Expansion, inventory: DataFrame) -> DataFrame:

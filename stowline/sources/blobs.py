@@ -5,12 +5,13 @@ compressed, and it has no xz codec at all. Here the logical file name decides in
 """
 
 import bz2
+import hashlib
 import lzma
+import re
 import sys
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.file_types import compression
-from stowline.functions.text import after_prefix
-from stowline.storage.locations import Location, listed_files
+from stowline.storage.task_files import FileTree, TreeFile
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
 
+# A decompressor copies whatever follows its member, so it is fed little at a time.
+_FEED_BYTES = 16 << 10
+_PADDING = re.compile(rb"\0*")
 _DECOMPRESSORS = {
     "gz": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
     "bz2": bz2.BZ2Decompressor,
@@ -42,18 +45,21 @@ _BLOCK = pa.struct(
 )
 
 
-def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder, as ``object_key`` (relative to it) and ``content_bytes``.
+def digest_objects(blobs: DataFrame) -> DataFrame:
+    """The object_key, size_bytes and actual_md5 of each row's ``content_bytes``."""
+    size = F.octet_length("content_bytes").cast("bigint")
+    return blobs.select("object_key", size.alias("size_bytes"), F.md5("content_bytes").alias("actual_md5"))
 
-    Names that start with a dot or an underscore are hidden, as from all of Spark's file sources.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    prefix = Location(spark, root).uri().rstrip("/") + "/"
-    key = after_prefix(F.col("path"), prefix).alias("object_key")
-    # The scan passes over empty files, which are a common kind of damage, but its listing has them.
-    listing = pa.array(map(unquote, listed_files(files)), pa.string())
-    empty = spark.createDataFrame(pa.table({"path": listing})).join(files, "path", "left_anti")
-    return files.select(key, F.col("content").alias("content_bytes")).union(empty.select(key, F.lit(b"")))
+
+def digest_object_tree(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`digest_objects` for every file below a folder, keyed relative to it. Files are streamed, at any size."""
+    tree = FileTree(spark, root)
+
+    def digest(file: TreeFile) -> Iterator[tuple]:
+        with file.open() as stream:
+            yield file.uri.removeprefix(f"{tree.root}/"), file.size, hashlib.file_digest(stream, "md5").hexdigest()
+
+    return tree.visit(spark, digest, "object_key string, size_bytes bigint, actual_md5 string")
 
 
 def decode_objects(blobs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -84,8 +90,8 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
-        for key, codec, content in zip(*(column.to_pylist() for column in batch.columns)):
-            for line_no, text, problem in _decode_object(content, codec, block_bytes):
+        for key, codec, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
+            for line_no, text, problem in _decode_object(memoryview(content.as_buffer()), codec, block_bytes):
                 rows.append((key, line_no, text, problem))
                 held += len(key) + len(text or "")
                 if held >= block_bytes:
@@ -95,7 +101,7 @@ def _decode_batches(
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _BLOCK))
 
 
-def _decode_object(content: bytes, codec: str | None, block_bytes: int) -> Iterator[tuple]:
+def _decode_object(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[tuple]:
     """Check the whole object before giving any of it. Only a large one is decoded twice."""
     count, text = 0, None
     try:
@@ -113,29 +119,33 @@ def _decode_object(content: bytes, codec: str | None, block_bytes: int) -> Itera
         line_no += text.count("\n") + 1
 
 
-def _text_blocks(content: bytes, codec: str | None, block_bytes: int) -> Iterator[str]:
+def _text_blocks(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[str]:
     """Runs of whole lines, each without its last line feed."""
-    unfinished = b""
+    held = bytearray()
     for chunk in _inflate(content, codec, block_bytes):
-        lines, line_feed, unfinished = (unfinished + chunk).rpartition(b"\n")
-        if line_feed:
-            yield lines.decode()
-    if unfinished:
-        yield unfinished.decode()
+        held += chunk
+        if len(held) >= block_bytes and (line_feed := held.rfind(b"\n", len(held) - len(chunk))) >= 0:
+            yield held[:line_feed].decode()
+            del held[: line_feed + 1]
+    if held:
+        yield held.removesuffix(b"\n").decode()
 
 
-def _inflate(content: bytes, codec: str | None, block_bytes: int) -> Iterator[bytes]:
-    """The bytes of all members in a row. Cut members and trailing junk are errors."""
+def _inflate(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[bytes | memoryview]:
+    """The bytes of all members in a row. Cut members and trailing junk other than zeros are errors."""
     if codec is None:
         for start in range(0, len(content), block_bytes):
             yield content[start : start + block_bytes]
         return
-    while content:
+    fed = 0
+    while fed < len(content):
         member = _DECOMPRESSORS[codec]()
         while not member.eof:
-            chunk = member.decompress(content, block_bytes)
-            if not chunk and not member.eof:
+            feed = content[fed : fed + _FEED_BYTES]
+            if not feed:
                 raise EOFError("the compressed data is cut short")
-            content = member.unconsumed_tail if codec == "gz" else b""
-            yield chunk
-        content = member.unused_data.lstrip(b"\0")
+            fed += len(feed)
+            while not member.eof and (chunk := member.decompress(feed, block_bytes)):
+                yield chunk
+                feed = member.unconsumed_tail if codec == "gz" else b""
+        fed = _PADDING.match(content, fed - len(member.unused_data)).end()

@@ -1,23 +1,27 @@
 """Plain text files, read in parallel splits and byte for byte: only line feeds end a line."""
 
+import io
+import sys
 from codecs import BOM_UTF8
-from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.storage.locations import Location, listed_files
-from stowline.storage.workspace import materialize
+from stowline.storage.task_files import FileTree, TreeFile
+from stowline.storage.workspace import materialize, materialize_measuring
+
+# Executors get this module's task code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` of a file, folder or glob, with its ``source_file`` and the start of its split."""
+    """``line_text`` of a file, folder tree or glob, with its ``source_file`` and the start of its split."""
     return _scan(spark, path).drop("scan_id")
 
 
@@ -32,24 +36,56 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
     for file, start, first_id, count in sorted(lines.groupBy(_SPLIT).agg(F.min("scan_id"), F.count("*")).collect()):
         shifts.append({"source_file": file, "split_start": start, "shift": next_rank - first_id})
         next_rank += count
-    shifted = lines.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))), _SPLIT)
+    shifted = lines.join(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS)), _SPLIT)
     return shifted.select((F.col("scan_id") + F.col("shift")).alias("line_rank"), "line_text")
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Spark drops a byte-order mark from a file's first line. It is put back here."""
-    lines = spark.read.text(str(path), lineSep="\n").select(
+    """Spark's text reader, made up for where it drops a byte-order mark or takes a file for hidden."""
+    tree = FileTree(spark, path)
+    base = tree.root.rpartition("/")[0]
+
+    def is_hidden(file: TreeFile) -> bool:
+        names = file.uri.removeprefix(base if file.uri == tree.root else tree.root).split("/")
+        return any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
+
+    def inspect(file: TreeFile) -> Iterator[tuple]:
+        with file.open(decompress=True) as stream:
+            if is_hidden(file) or stream.read(len(BOM_UTF8)) == BOM_UTF8:
+                yield file.uri, is_hidden(file)
+
+    def hidden_lines(file: TreeFile) -> Iterator[tuple]:
+        if is_hidden(file):
+            with io.BufferedReader(file.open(decompress=True)) as stream:
+                yield from ((line.removesuffix(b"\n"), file.uri, 0, no) for no, line in enumerate(stream))
+
+    escaped = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_id"),
     )
-    files = listed_files(lines)
-    with ThreadPoolExecutor() as pool:
-        marked = list(compress(files, pool.map(lambda uri: Location(spark, unquote(uri)).starts_with(BOM_UTF8), files)))
-    if not marked:
+    special, found = materialize_measuring(
+        tree.visit(spark, inspect, "source_file string, is_hidden boolean"),
+        files=F.count("*"),
+        hidden=F.count_if("is_hidden"),
+    )
+    if not found["files"]:
+        return lines
+    marked = lines.join(special.where(~F.col("is_hidden")), "source_file", "left_semi").select(lines.columns)
+    plain = lines.join(special, "source_file", "left_anti").select(lines.columns)
+    lines = plain.union(_with_marks(marked))
+    if not found["hidden"]:
         return lines
-    is_affected = F.col("source_file").isin(marked) & (F.col("split_start") == 0)
+    hidden = tree.visit(spark, hidden_lines, "line_text binary, source_file string, split_start bigint, scan_id bigint")
+    return lines.union(hidden.withColumn("line_text", F.col("line_text").cast("string")))
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Put a byte-order mark before each file's first line."""
+    is_affected = F.col("split_start") == 0
     is_first = F.col("scan_id") == F.min("scan_id").over(Window.partitionBy(_SPLIT))
     restored = F.concat(F.when(is_first, BOM_UTF8.decode()).otherwise(""), "line_text")
     return lines.where(~is_affected).union(lines.where(is_affected).withColumn("line_text", restored))

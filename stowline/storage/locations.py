@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -43,10 +43,6 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def starts_with(self, prefix: bytes) -> bool:
-        with closing(self._files.open(self._path)) as stream:
-            return stream.readNBytes(len(prefix)) == prefix
-
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         draft = self.beside("writing")
@@ -62,11 +58,6 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The files that Spark has listed for a scan, empty ones too, spelled as in ``_metadata.file_path``."""
-    return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
-
-
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which takes the place of ``path`` once it is complete.
@@ -77,6 +68,22 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     target = Location(spark, path)
     draft = target.beside("writing")
     yield str(draft)
+    finish_replacing(spark, path)
     if target.exists():
-        target.rename(target.beside("replaced"))
-    draft.rename(target)
+        draft.rename(_successor(target))
+        finish_replacing(spark, path)
+    else:
+        draft.rename(target)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a complete output in place that is waiting beside ``path``, as after a stop between two renames."""
+    target = Location(spark, path)
+    if _successor(target).exists():
+        if target.exists():
+            target.rename(target.beside("replaced"))
+        _successor(target).rename(target)
+
+
+def _successor(target: Location) -> Location:
+    return Location(target.spark, f"{target}.stowline-next")

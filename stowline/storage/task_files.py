@@ -1,35 +1,105 @@
-"""Binary files inside Python tasks, where Spark's own readers and writers can't be used."""
+"""Files listed and read inside Python tasks, for what Spark's own readers pass over.
+
+Those skip empty files and names that start with a dot or an underscore, hold a whole binary file in
+one value, and list everything in one place.
+"""
 
 import re
 import sys
-import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from fnmatch import fnmatchcase
+from itertools import takewhile
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from stowline.operators.keyed import spread
+from stowline.operators.row_streams import map_rows
+from stowline.storage.locations import Location
 
 # Executors get this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What Spark's and Hadoop's writers leave beside the data.
+_MARKER = re.compile(r"_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+)|\..*\.crc|.*\._COPYING_", re.DOTALL)
+_GLOB = re.compile(r"[*?\[{]")
+_CHOICE = re.compile(r"\{([^{}]*)\}")
+_ENTRIES = "path string, is_file boolean, size bigint"
+_ENOUGH_FOLDERS = 64
+
+
+class FileTree:
+    """The files at and below a path or glob, at any depth and with any name but a writer's markers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        uri = Location(spark, path).uri()
+        segments = uri.split("/")
+        plain = list(takewhile(lambda segment: not _GLOB.search(segment), segments))
+        self.root, self._patterns = "/".join(plain), segments[len(plain) :]
+
+    def visit(self, spark: SparkSession, rows_of: Callable[["TreeFile"], Iterable[tuple]], schema: str) -> DataFrame:
+        """The rows that ``rows_of`` gives for each file. One task lists the top folders, and many go on from there."""
+
+        def list_top(_: Iterator) -> Iterator[tuple]:
+            files, root = self._open()
+            entries = [files.get_file_info(root)]
+            for pattern in self._patterns:
+                inner = (child for entry in entries if not entry.is_file for child in _children(files, entry))
+                entries = [child for child in inner if _matches(child.base_name, pattern)]
+            return ((entry.path, entry.is_file, entry.size) for entry in _walk(files, entries, _ENOUGH_FOLDERS))
+
+        def visit_below(rows: Iterator[tuple]) -> Iterator[tuple]:
+            files, root = self._open()
+            for path, is_file, size in rows:
+                start = FileInfo(path, FileType.File if is_file else FileType.Directory, size=size)
+                for entry in _walk(files, [start], sys.maxsize):
+                    yield from rows_of(TreeFile(files, entry, self.root + entry.path.removeprefix(root)))
+
+        top = map_rows(spark.range(1, numPartitions=1), list_top, _ENTRIES)
+        return map_rows(spread(top, "path"), visit_below, schema)
+
+    def _open(self) -> tuple[FileSystem, str]:
+        """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
+        return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", self.root), safe="/:@"))
+
+
+class TreeFile:
+    """A file as a task sees it. Its ``uri`` is in Hadoop's form."""
+
+    def __init__(self, files: FileSystem, entry: FileInfo, uri: str):
+        self._files, self._path = files, entry.path
+        self.uri, self.size = uri, entry.size
+
+    def open(self, decompress: bool = False) -> pa.NativeFile:
+        """A stream of the file's bytes, optionally decompressed according to its name."""
+        return self._files.open_input_stream(self._path, compression="detect" if decompress else None)
+
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for random access."""
-    files, path = _locate(uri)
-    return files.open_input_file(path)
+def _walk(files: FileSystem, entries: Iterable[FileInfo], enough_folders: int) -> Iterator[FileInfo]:
+    """Files breadth first, until so many folders are waiting; then those folders themselves."""
+    folders = deque()
+    while True:
+        for entry in entries:
+            if entry.is_file:
+                yield entry
+            else:
+                folders.append(entry)
+        if not 0 < len(folders) < enough_folders:
+            break
+        entries = _children(files, folders.popleft())
+    yield from folders
 
 
-def write_file(uri: str, content: bytes) -> None:
-    """Write a file whole or not at all, so that a task can safely run again."""
-    files, path = _locate(uri)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.writing-{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, path)
+def _children(files: FileSystem, folder: FileInfo) -> list[FileInfo]:
+    return [child for child in files.get_file_info(FileSelector(folder.path)) if not _MARKER.fullmatch(child.base_name)]
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
+def _matches(name: str, pattern: str) -> bool:
+    if choice := _CHOICE.search(pattern):
+        before, after = pattern[: choice.start()], pattern[choice.end() :]
+        return any(_matches(name, before + option + after) for option in choice[1].split(","))
+    return fnmatchcase(name, pattern.replace("[^", "[!"))
