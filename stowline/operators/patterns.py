@@ -7,13 +7,14 @@ Spark's own, helped by :mod:`stowline.functions.terms`::
     compounds = solutions(graph, ("?c", TYPE, COMPOUND), ("?c", MASS, "?mass"))
     labelled = optional(compounds, solutions(graph, ("?c", LABEL, "?label")))
 
-An unbound variable is null, and joins with nothing.
+An unbound variable is null and, as in SPARQL, agrees with any term. Two queries that are combined
+must have a variable in common that both always bind.
 """
 
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ from stowline.sources.ntriples import TRIPLE
 
 Pattern = tuple[str, str, str]
 
+# The column metadata that marks a variable which some solutions leave unbound.
+_MAY_BE_UNBOUND = "may_be_unbound"
+
 
 class Graph(Protocol):
     """Whatever patterns can be matched against: a table of statements or an encoded store."""
@@ -58,7 +62,7 @@ def solutions(graph: Graph, *patterns: Pattern) -> DataFrame:
 
 def both(left: DataFrame, right: DataFrame) -> DataFrame:
     """The solutions of two queries, joined on their common variables."""
-    return _join(left, right, "inner")
+    return either(*(_join(one, other, "inner") for one in _cases(left, right) for other in _cases(right, left)))
 
 
 def optional(required: DataFrame, extra: DataFrame) -> DataFrame:
@@ -71,17 +75,27 @@ def optional(required: DataFrame, extra: DataFrame) -> DataFrame:
 
 def having(kept: DataFrame, evidence: DataFrame) -> DataFrame:
     """The solutions for which ``evidence`` has a match. Several matches don't repeat them."""
-    return _join(kept, evidence.select(_common(kept, evidence)).distinct(), "left_semi")
+    matched = []
+    for undecided in _cases(kept, evidence):
+        for case in _cases(evidence, kept):
+            matched.append(_filter(undecided, case, "left_semi"))
+            undecided = _filter(undecided, case, "left_anti")
+    return either(*matched)
 
 
 def without(kept: DataFrame, evidence: DataFrame) -> DataFrame:
     """The solutions for which ``evidence`` has no match."""
-    return _join(kept, evidence.select(_common(kept, evidence)).distinct(), "left_anti")
+    unmatched = partial(_filter, how="left_anti")
+    return either(*(reduce(unmatched, _cases(evidence, kept), case) for case in _cases(kept, evidence)))
 
 
 def either(*alternatives: DataFrame) -> DataFrame:
     """The solutions of all alternatives. Variables that one lacks are unbound in its rows."""
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), alternatives)
+    united = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), alternatives)
+    for name in united.columns:
+        if not all(_always_binds(alternative, name) for alternative in alternatives):
+            united = united.withMetadata(name, {_MAY_BE_UNBOUND: True})
+    return united
 
 
 def links(graph: Graph, predicate: str) -> DataFrame:
@@ -118,12 +132,30 @@ def _match(graph: Graph, pattern: Pattern) -> DataFrame:
     return matches.select(*(F.col(position).alias(name) for name, position in variables.items()))
 
 
+def _always_binds(found: DataFrame, variable: str) -> bool:
+    return variable in found.columns and _MAY_BE_UNBOUND not in found.schema[variable].metadata
+
+
+def _cases(found: DataFrame, other: DataFrame) -> list[DataFrame]:
+    """The solutions split by which common variables they bind, each part without the columns of the rest."""
+    cases = [found]
+    for name in _common(found, other):
+        if not _always_binds(found, name):
+            bound = [case.dropna(subset=name).withMetadata(name, {}) for case in cases]
+            cases = bound + [case.where(F.isnull(name)).drop(name) for case in cases]
+    return cases
+
+
 def _common(left: DataFrame, right: DataFrame) -> list[str]:
     common = [name for name in left.columns if name in right.columns]
     if not common:
-        raise ValueError(f"{left.columns} and {right.columns} have no variable in common")
+        raise ValueError(f"{left.columns} and {right.columns} have no variable in common that is always bound")
     return common
 
 
 def _join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return skew_join(left, right, _common(left, right), how)
+
+
+def _filter(kept: DataFrame, evidence: DataFrame, how: str) -> DataFrame:
+    return _join(kept, evidence.select(_common(kept, evidence)).distinct(), how)

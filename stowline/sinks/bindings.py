@@ -1,8 +1,8 @@
 """Solutions of a graph query in the W3C SPARQL 1.1 result formats.
 
 Every written file is a complete document holding one partition's solutions, so results of any
-size are written in parallel and each piece can be opened on its own. Text columns hold terms;
-other columns, such as aggregates, become typed literals.
+size are written in parallel and each piece can be opened on its own. Text that is no term becomes
+a plain literal, and other columns, such as aggregates, become typed literals.
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stowline.functions import terms
 from stowline.functions.text import replace_all
 from stowline.sinks.files import write_lines
+from stowline.sources.ntriples import is_term
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,10 +104,11 @@ RESULT_WRITERS = {
 
 def _as_terms(solutions: DataFrame) -> DataFrame:
     for field in solutions.schema:
-        kind = field.dataType.typeName()
-        if kind != "string":
-            datatype = terms.XSD + _XSD_TYPES[kind] if kind in _XSD_TYPES else None
-            solutions = solutions.withColumn(field.name, terms.literal(F.col(field.name).cast("string"), datatype))
+        value, kind = F.col(field.name), field.dataType.typeName()
+        term = terms.literal(value.cast("string"), terms.XSD + _XSD_TYPES[kind] if kind in _XSD_TYPES else None)
+        if kind == "string":
+            term = F.when(is_term(value), value).otherwise(term)
+        solutions = solutions.withColumn(field.name, term)
     return solutions
 
 

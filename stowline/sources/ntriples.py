@@ -62,6 +62,11 @@ def parse_lines(lines: DataFrame, base_iri: str) -> DataFrame:
     return cut.withColumns(parsed).drop("pieces")
 
 
+def is_term(text: Column) -> Column:
+    """Whether a text is exactly one IRI, blank node or literal."""
+    return text.rlike(rf"\A(?:{_TERM})\z")
+
+
 def valid_statements(parsed: DataFrame) -> DataFrame:
     """The statements among the rows of :func:`parse_lines`."""
     return parsed.where("is_valid").drop("is_valid", "line_text")
