@@ -24,13 +24,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tables_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(tables_dir):
+    return str(tables_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir):
+    return str(tables_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
