@@ -51,15 +51,21 @@ def parse_repo_link(link: Column, host: str) -> Column:
     return F.when(link.rlike(repository), parts)
 
 
-def canonical_urls(link: Column, host: str) -> dict[str, Column]:
-    """The clone, web, API and raw-file addresses of a link parsed by :func:`parse_repo_link`."""
+def canonical_urls(link: Column, host: str, protocol: str = "https") -> dict[str, Column]:
+    """The clone, web, API and raw-file addresses of a link parsed by :func:`parse_repo_link`.
+
+    The clone address is for the ``protocol`` https, ssh or git.
+    """
+    clone_starts = {"https": f"https://{host}/", "ssh": f"git@{host}:", "git": f"git://{host}/"}
+    if protocol not in clone_starts:
+        raise ValueError(f"protocol must be one of {', '.join(clone_starts)}")
     slash = F.lit("/")
     slug = F.concat(link["owner"], slash, link["repo"])
     home = F.concat(F.lit(f"https://{host}/"), slug)
     path = F.nullif(link["path"], F.lit(""))
     inside = F.concat(home, F.lit("/tree/"), link["ref"])
     return {
-        "clone_url": F.concat(home, F.lit(".git")),
+        "clone_url": F.concat(F.lit(clone_starts[protocol]), slug, F.lit(".git")),
         "web_url": F.coalesce(F.concat(inside, slash, path), inside, home),
         "api_url": F.concat(F.lit(f"https://api.{host}/repos/"), slug),
         "raw_url": F.concat(F.lit(f"https://raw.{host}/"), slug, slash, link["ref"], slash, path),

@@ -144,3 +144,11 @@ def test_search_levels_visit_each_node_once(spark):
         spark, lambda graph: search_levels(graph, F.lit([1])), [[[2, 3], [4], [4], [1], [1]]], "array<array<int>>"
     )
     assert [level for level in levels if level] == [[1], [2, 3], [4]]
+
+
+@pytest.mark.parametrize(("protocol", "start"), [("ssh", f"git@{HOST}:"), ("git", f"git://{HOST}/")])
+def test_clone_address_by_protocol(spark, protocol, start):
+    def clone_url(link):
+        return urls.canonical_urls(urls.parse_repo_link(link, HOST), HOST, protocol)["clone_url"]
+
+    assert evaluate(spark, clone_url, [f"https://{HOST}/o/r/tree/v", "junk"]) == [f"{start}o/r.git", None]
