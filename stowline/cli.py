@@ -11,13 +11,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.functions.file_types import is_line_based_rdf
 from stowline.functions.loads import PARALLELISM_LEVELS, LoaderSettings
-from stowline.jobs import ledger, loading, manifests, rdf, stored_objects, transfers, versioning
+from stowline.jobs import graph_loading, ledger, loading, manifests, rdf, stored_objects, transfers, versioning
 from stowline.jobs.results import JobResult
+from stowline.operators.history import list_repositories
 from stowline.operators.ledger import THIRTY_DAYS
 from stowline.operators.snapshots import MERGE_STRATEGIES
 from stowline.operators.transfers import TransferOptions, remote
-from stowline.plans import site
+from stowline.plans import inputs, site
 from stowline.plans.index import all_queries
 from stowline.session import build_session
 from stowline.sinks.files import write_table
@@ -59,7 +61,12 @@ STATE = option("--state", required=True, help="the folder in which this job keep
 NOW = option("--now", type=int, default=int(time.time()), help="the time in epoch seconds")
 HOST = option("--host", default=site.CODE_HOST, help="the code host in dataset references")
 BASE_IRI = option("--base-iri", default=site.BASE_IRI, help="the base of relative IRIs")
-MESSAGE = option("--message", required=True, help="the commit message")
+NOTE = (
+    option("--message", required=True, help="the commit message"),
+    option("--meta", action="append", default=[], metavar="KEY=VALUE", help="metadata to save with the commit"),
+)
+STORE = option("--store", default=site.VAULT_BUCKET, help="the content store, as bucket or bucket/folder")
+STAGING = option("--staging-folder", help="where compressed content is copied to get its extension back")
 SIDES = (option("source", help="bucket or bucket/folder"), option("destination", help="bucket or bucket/folder"))
 TRANSFER = (
     option("--filter", action="append", default=[], help="'+ pattern' or '- pattern'; the first match wins"),
@@ -84,7 +91,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     DATA,
     OUTPUT,
     HOST,
-    option("--store", default=site.VAULT_BUCKET, help="the content store, as bucket or bucket/folder"),
+    STORE,
     option("--format", default="csv", help="csv, json or md5sum"),
 )
 def manifest(spark: SparkSession, args: Namespace) -> JobResult:
@@ -117,6 +124,13 @@ def sources(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
+@command(DATA, OUTPUT)
+def provenance(spark: SparkSession, args: Namespace) -> None:
+    """Trace each dataset's outputs back to its outside inputs."""
+    traced = manifests.trace_provenance(tables.DATASET_REVISIONS.read(spark, args.data), args.output)
+    write_table(traced.rows, f"{args.output}/provenance")
+
+
 @command(option("tree", help="the folder that holds files/md5/"), OUTPUT)
 def check_content(spark: SparkSession, args: Namespace) -> None:
     """Check a content-addressed folder tree against the hashes in its keys."""
@@ -187,7 +201,7 @@ def ledger_export(spark: SparkSession, args: Namespace) -> JobResult:
     option("--role", required=True),
     option("--region", required=True),
     option("--parallelism", default="MEDIUM", choices=PARALLELISM_LEVELS),
-    option("--staging-folder", help="where compressed content is copied to get its extension back"),
+    STAGING,
     flag("--continue-on-error", "let a load go on after a bad record"),
     flag("--queue", "let the loader queue the requests"),
     flag("--single-cardinality", "update single-cardinality properties"),
@@ -206,6 +220,38 @@ def submit(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
+@command(DATA, LEDGER, OUTPUT, STAGING)
+def attach(spark: SparkSession, args: Namespace) -> JobResult:
+    """Give submitted jobs the load ids that their loaders have assigned."""
+    return loading.attach_load_ids(
+        tables.LOAD_CANDIDATES.read(spark, args.data),
+        SavedLedger(spark, args.ledger),
+        tables.STATUS_POLLS.read(spark, args.data),
+        args.output,
+        former_load_ids=tables.LEDGER_WRITES.read(spark, args.data),
+        staging_folder=args.staging_folder,
+    )
+
+
+@command(
+    DATA,
+    STATE,
+    BASE_IRI,
+    option("--graph-prefix", default=site.GRAPH_PREFIX, help="what precedes a dataset's name in its graph's IRI"),
+    flag("--continue-on-error", "skip bad lines instead of failing their file"),
+)
+def load_graphs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Load each dataset's current N-Triples and N-Quads files into named graphs."""
+    return graph_loading.load_graphs(
+        inputs.current_files(spark, args.data, named=is_line_based_rdf),
+        tables.CONTENT_BLOBS.read(spark, args.data),
+        args.state,
+        base_iri=args.base_iri,
+        graph_prefix=args.graph_prefix,
+        fail_on_error=not args.continue_on_error,
+    )
+
+
 @command(
     option("load_ids", nargs="*"),
     DATA,
@@ -228,7 +274,7 @@ def sync(spark: SparkSession, args: Namespace) -> JobResult:
     return transfers.sync(*_sides(spark, args), args.output, options=options, dry_run=args.dry_run)
 
 
-@command(*SIDES, DATA, OUTPUT, *TRANSFER, flag("--move", "remove what is sent from the source"))
+@command(*SIDES, DATA, OUTPUT, *TRANSFER, flag("--move", "remove from the source what the destination then holds"))
 def copy(spark: SparkSession, args: Namespace) -> JobResult:
     """Plan an incremental copy that deletes nothing at the destination."""
     options = TransferOptions(args.filter, args.checksum, args.ignore_times)
@@ -241,18 +287,18 @@ def check(spark: SparkSession, args: Namespace) -> JobResult:
     return transfers.check(*_sides(spark, args), args.output)
 
 
-@command(DATA, STATE, MESSAGE, option("--changes", help="pending changes; by default the data folder's"))
+@command(DATA, STATE, *NOTE, option("--changes", help="pending changes; by default the data folder's"))
 def commit(spark: SparkSession, args: Namespace) -> JobResult:
     """Commit each branch's pending changes."""
     changes = spark.read.parquet(args.changes) if args.changes else tables.BRANCH_CHANGES.read(spark, args.data)
     given = Repositories.read(spark, args.data)
-    return versioning.commit_changes(given, changes, args.state, note=CommitNote(args.message))
+    return versioning.commit_changes(given, changes, args.state, note=_note(args))
 
 
 @command(
     DATA,
     STATE,
-    MESSAGE,
+    *NOTE,
     option("--source", help="the branch to merge; by default every branch gets a trial merge"),
     option("--destination", default=site.MAIN_BRANCH),
     option("--strategy", default="none", choices=MERGE_STRATEGIES),
@@ -262,14 +308,14 @@ def merge(spark: SparkSession, args: Namespace) -> JobResult:
     return versioning.merge_branches(
         Repositories.read(spark, args.data),
         args.state,
-        note=CommitNote(args.message),
+        note=_note(args),
         strategy=args.strategy,
         destination=args.destination,
         source=args.source,
     )
 
 
-@command(option("source", help="such as s3://bucket/exports/{repo}/"), option("destination"), DATA, STATE, MESSAGE)
+@command(option("source", help="such as s3://bucket/exports/{repo}/"), option("destination"), DATA, STATE, *NOTE)
 def import_folder(spark: SparkSession, args: Namespace) -> JobResult:
     """Commit a bucket folder to each repository's main branch without copying it."""
     return versioning.import_folder(
@@ -278,10 +324,31 @@ def import_folder(spark: SparkSession, args: Namespace) -> JobResult:
         args.state,
         source_folder=args.source,
         destination_folder=args.destination,
-        note=CommitNote(args.message),
+        note=_note(args),
+    )
+
+
+@command(DATA, STATE, STORE, *NOTE)
+def publish(spark: SparkSession, args: Namespace) -> JobResult:
+    """Commit each dataset's current files to the repository of its name."""
+    return versioning.publish_datasets(
+        Repositories.read(spark, args.data),
+        inputs.current_files(spark, args.data, "rev"),
+        inputs.inventory(spark, args.data, args.store),
+        args.state,
+        store_uri=f"s3://{args.store}",
+        note=_note(args),
     )
 
 
+@command(DATA, STATE, option("--amount", type=int, default=100), option("--after", help="the last name seen"))
+def repositories(spark: SparkSession, args: Namespace) -> None:
+    """Show one page of the repositories."""
+    known = Repositories.read(spark, args.data).with_saved(SavedTables(spark, args.state))
+    listed = list_repositories(known.branches, known.commits, known.objects, site.MAIN_BRANCH, args.amount, args.after)
+    listed.orderBy("repo_no").show(args.amount, truncate=False)
+
+
 @command(
     option("operation", choices=versioning.FOLDER_OPERATIONS),
     option("folder"),
@@ -357,6 +424,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _note(args: Namespace) -> CommitNote:
+    return CommitNote(message=args.message, metadata=dict(pair.partition("=")[::2] for pair in args.meta))
+
+
 def _sides(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     objects = tables.BUCKET_OBJECTS.read(spark, args.data)
     return remote(objects, args.source), remote(objects, args.destination)

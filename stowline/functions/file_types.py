@@ -77,6 +77,16 @@ def known_rdf_format(path: Column) -> Column:
     return translate_word(ending(path, LOADER_FORMATS, COMPRESSIONS), LOADER_FORMATS)
 
 
+def is_rdf(path: Column) -> Column:
+    """Whether the file is surely RDF."""
+    return known_rdf_format(path).isNotNull()
+
+
+def is_line_based_rdf(path: Column) -> Column:
+    """Whether the file is N-Triples or N-Quads, possibly compressed."""
+    return ending(path, ("nt", "nq"), COMPRESSIONS).isNotNull()
+
+
 def loader_format(path: Column) -> Column:
     """The format to load a file with, given that somebody asked to load it.
 

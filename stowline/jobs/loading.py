@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.loads import LoaderSettings
+from stowline.functions.loads import LoaderSettings, job_key, job_status, load_uri
 from stowline.jobs.results import JobResult, finished
 from stowline.operators import load_planning, loader_status
+from stowline.operators.ledger import with_report_applied
 from stowline.sinks.files import choose_writers, write_csv, write_formats, write_json_lines, write_lines, write_table
 from stowline.sources import polls as poll_source
 from stowline.storage.parallel import together
 from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.workspace import materialize_measuring
 
+_PROVISIONAL = "provisional-"
+
 # The TSV header, by the status report's column names.
 _TSV_HEADER = {
     "load_id": "LOAD_ID",
@@ -38,11 +41,13 @@ def submit_loads(
 ) -> JobResult:
     """Write the ``requests`` and ``staging_copies`` for all new loads, and record them as submitted.
 
-    Candidates in a format that can't be loaded go to ``unsupported``. The ledger is saved last: a
-    run that stops earlier is simply repeated, and a run after it finds nothing left to submit, so
-    give each submission its own ``output``. Until a loader assigns one, a job's load id is derived
-    from its key and ``now``.
+    They go to ``<output>/submission-<number>``, with the number that the job reports, and candidates
+    in a format that can't be loaded go to ``unsupported`` there. The ledger is saved last: a run that
+    stops earlier is repeated under the same number, and a run after it has a new number and finds
+    nothing left to submit. A job has a provisional load id until :func:`attach_load_ids` replaces it.
     """
+    submission = ledger.version() + 1
+    output = f"{output}/submission-{submission:08d}"
     decisions, counts = materialize_measuring(
         load_planning.decide_submissions(candidates, ledger.jobs(), settings, staging_folder),
         submitted=F.count_if(F.col("decision") == "submit"),
@@ -56,15 +61,62 @@ def submit_loads(
         lambda: write_table(load_planning.staging_copies(submitted, staging_folder), f"{output}/staging_copies"),
         lambda: write_lines(submitted.select("request_json"), f"{output}/requests"),
     )
-    jobs = submitted.select("job_key", "source_uri", "graph_uri", "rdf_format", "file_path", "dataset", "stage")
+    fields = ("job_key", "source_uri", "graph_uri", "rdf_format", "file_path", "dataset", "stage")
     recorded = {
-        "load_id": F.md5(F.concat("job_key", F.lit(f"|{now}"))),
+        "load_id": _provisional_load_id(),
         "status": F.lit("submitted"),
         "submitted_at": F.lit(now),
     }
-    ledger.put(jobs.withColumns(recorded))
+    ledger.put(submitted.withColumns(recorded).select(*fields, *recorded))
     outcome = decisions.select("candidate_id", "rdf_format", "decision", "load_uri", "request_json")
-    return finished("load submission", outcome, **counts)
+    return finished("load submission", outcome, submission=submission, **counts)
+
+
+def attach_load_ids(
+    candidates: DataFrame,
+    ledger: SavedLedger,
+    polls: DataFrame,
+    output: str,
+    *,
+    former_load_ids: DataFrame | None = None,
+    staging_folder: str | None = None,
+) -> JobResult:
+    """Give the jobs that :func:`submit_loads` has recorded the load ids that their loaders assigned.
+
+    Matched jobs are refreshed from their load's current report. Loads that are in the ledger or among
+    ``former_load_ids`` are taken. The ``waiting_jobs`` and ``unclaimed_loads`` that are left over are
+    written to ``output``; a later run considers only those.
+    """
+    provisional = ledger.entries().where(F.col("load_id").startswith(_PROVISIONAL))
+    requests = candidates.select(
+        _provisional_load_id().alias("load_id"),
+        *load_planning.REQUEST_ORDER,
+        "endpoint",
+        load_uri(staging_folder).alias("load_uri"),
+    )
+    taken = ledger.jobs().select("load_id")
+    if former_load_ids is not None:
+        taken = taken.union(former_load_ids.select("load_id"))
+    has_job, has_load = F.isnotnull("job_key"), F.isnotnull("load_id")
+    paired, counts = materialize_measuring(
+        load_planning.pair_with_loads(
+            provisional.join(requests, "load_id").drop("load_id"), loader_status.unclaimed_loads(polls, taken)
+        ),
+        attached_jobs=F.count_if(has_job & has_load),
+        waiting_jobs=F.count_if(~has_load),
+        unclaimed_loads=F.count_if(~has_job),
+    )
+    leftovers = paired.select("endpoint", "load_uri", "job_key", "load_id")
+    together(
+        ledger.spark,
+        lambda: write_table(leftovers.where(~has_load).drop("load_id"), f"{output}/waiting_jobs"),
+        lambda: write_table(leftovers.where(~has_job).drop("job_key"), f"{output}/unclaimed_loads"),
+    )
+    if counts["attached_jobs"]:
+        ledger.edit(with_report_applied(paired.where(has_job & has_load)))
+    status = F.when(has_load, job_status(F.col("report.status"))).otherwise(F.col("status")).alias("status")
+    attached = paired.where(has_job).select("candidate_id", "job_key", "load_uri", "load_id", status)
+    return finished("load id attachment", attached, **counts)
 
 
 def plan_staging(candidates: DataFrame, objects: DataFrame, output: str, *, staging_folder: str | None) -> JobResult:
@@ -108,5 +160,10 @@ def export_status_report(
     return finished("status report", report, **counts)
 
 
+def _provisional_load_id() -> Column:
+    """Names the candidate that a job was submitted for."""
+    return F.concat(F.lit(_PROVISIONAL), "candidate_id", F.lit("-"), F.md5(job_key()))
+
+
 def _write_status_tsv(report: DataFrame, path: str) -> None:
     write_csv(report.select(*_TSV_HEADER).toDF(*_TSV_HEADER.values()), path, separator="\t")

@@ -11,7 +11,7 @@ from stowline.functions.content import content_uri, is_directory
 from stowline.functions.text import capture
 from stowline.functions.urls import DEFAULT_REV, dataset_ref_pattern, parse_dataset_ref
 from stowline.jobs.results import JobResult, finished
-from stowline.operators import catalog, content_store, manifests
+from stowline.operators import catalog, content_store, lineage, manifests
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import last_per_key
 from stowline.sinks.files import choose_writers, write_formats, write_json_lines, write_table
@@ -70,10 +70,11 @@ def export_manifest(
         revisions = select_revisions(revisions, refs, host)
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))
     expansion = expand_directories(locks, listings)
+    faults = expansion.faults()
     files, problems = together(
         revisions.sparkSession,
         lambda: materialize(manifests.manifest(expansion, inventory, store_uri)),
-        lambda: write_table(expansion.faults(), f"{output}/problems").count(),
+        lambda: write_table(faults, f"{output}/problems").count(),
     )
     write_formats(files, output, writers)
     return finished("manifest export", files, problems=problems)
@@ -122,6 +123,19 @@ def scan_locks(revisions: DataFrame, output: str, *, store_uri: str) -> JobResul
     return finished("lock scan", outputs, unreadable_locks=_quarantine_locks(locks, output))
 
 
+def trace_provenance(revisions: DataFrame, output: str) -> JobResult:
+    """Trace the outputs of each dataset's latest revision back to the ``outside_inputs``, and write those.
+
+    They are written with their origin, as far as the lock records it.
+    """
+    latest = catalog.latest_revisions(revisions, "revision_id", "lock_text")
+    locks = materialize(lock_source.readable(lock_source.parse_locks(latest, in_detail=True)))
+    outside = write_table(lineage.outside_inputs(locks), f"{output}/outside_inputs")
+    sources = lineage.output_sources(locks, outside)
+    traced = sources.join(locks.select("revision_id", "dataset"), "revision_id")
+    return finished("provenance trace", traced.select("dataset", *sources.columns[1:]))
+
+
 def scan_listings(listings: DataFrame, output: str) -> JobResult:
     """Give every listing entry, and quarantine ``unreadable_listings``."""
     parsed, counts = materialize_measuring(
@@ -139,11 +153,8 @@ def find_orphans(revisions: DataFrame, listings: DataFrame, inventory: DataFrame
     """
     expansion = expand_directories(lock_source.parse_locks(revisions.select("lock_text")), listings)
     broken = expansion.listing_states().where(~F.col("is_readable"))
-    reached = expansion.folders.select("dir_hash").distinct()
     unreadable_locks, unreadable_listings = together(
-        revisions.sparkSession,
-        lock_source.unreadable(expansion.locks).count,
-        broken.join(reached, "dir_hash").count,
+        revisions.sparkSession, lock_source.unreadable(expansion.locks).count, broken.count
     )
     return finished(
         "orphan search",
@@ -201,7 +212,7 @@ def register_graph_sets(
     registered = saved.read("graph_sets", "set_name string").union(indexed.select(described))
     locks = lock_source.parse_locks(revisions.select("revision_id", "lock_text"))
     sets, counts = materialize_measuring(
-        manifests.graph_sets(expand_directories(locks, listings).files(), registered),
+        manifests.graph_sets(expand_directories(locks, listings), registered),
         new_sets=F.count_if(~F.col("reused")),
     )
     if counts["new_sets"]:

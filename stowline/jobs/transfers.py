@@ -43,7 +43,8 @@ def copy(
 ) -> JobResult:
     """Like :func:`sync`, but nothing is deleted at the destination.
 
-    With ``move`` the ``source_inventory`` is written too, without the objects that are sent.
+    With ``move`` the ``source_inventory`` is written too, without the objects that the destination
+    then holds. It is written last, so no key is ever missing from both inventories.
     """
     plan = write_table(transfers.plan_transfer(source, destination, options, delete=False), f"{output}/plan")
     if not dry_run:

@@ -8,9 +8,11 @@ all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.content import content_uri
 from stowline.jobs.results import JobResult, finished
 from stowline.operators import snapshots
 from stowline.operators.keyed import first_per_key, skew_join
+from stowline.operators.manifests import with_stored_size
 from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, OBJECT_FACTS
 from stowline.sinks.files import write_table
@@ -34,7 +36,8 @@ def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note:
 
     The last committed change of each path is remembered, so changes that come again, or come too
     late to matter, are not committed twice. Changes to unknown branches are saved as
-    ``unknown_branch_changes``.
+    ``unknown_branch_changes``. Uploads that name no ``physical_address`` are committed without one,
+    and counted as ``uploads_without_address``.
     """
     saved, repositories = _open(given, path)
     pending = (
@@ -55,7 +58,8 @@ def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note:
         lambda: _COMMITTED.upsert(saved, pending.withColumn("committed_id", F.col("change_id"))),
     )
     saved.commit()
-    return finished("commit", trees, unknown_branch_changes=stray_count)
+    unplaced = trees.where(F.col("change_kind").isin("added", "changed") & F.isnull("physical_address")).count()
+    return finished("commit", trees, unknown_branch_changes=stray_count, uploads_without_address=unplaced)
 
 
 @scratch_scope()
@@ -131,6 +135,56 @@ def import_folder(
     return finished("import", trees, **counts)
 
 
+@scratch_scope()
+def publish_datasets(
+    given: Repositories,
+    files: DataFrame,
+    inventory: DataFrame,
+    path: str,
+    *,
+    store_uri: str,
+    note: CommitNote,
+    branch: str = "main",
+) -> JobResult:
+    """Commit each dataset's ``files`` (dataset, rev, file_path, file_hash) to the repository of its name.
+
+    Gives the resulting trees. The branch is created if need be, and each commit's metadata has the
+    ``source_rev``. A head that already has that rev and all those files gets no further commit.
+    Objects refer to the store's content; ``copies`` lists what to copy for a repository to hold its
+    own. Files that the store's ``inventory`` lacks are saved as ``missing_files`` instead.
+    """
+    saved, repositories = _open(given, path)
+    named = files.where(F.col("file_path") != "").select("dataset", F.lit(branch), "file_path", "rev", "file_hash")
+    chosen = first_per_key(named.toDF(*BRANCH_PATH, "source_rev", "file_hash"), BRANCH_PATH, ["file_hash"])
+    is_missing = F.isnull("stored_size")
+    sized, counts = materialize_measuring(with_stored_size(chosen, inventory), missing_files=F.count_if(is_missing))
+    uploads = sized.where(~is_missing).withColumns(
+        {
+            "checksum": F.col("file_hash"),
+            "size_bytes": F.col("stored_size"),
+            "modified_at": F.lit(note.created_at) if note.created_at else F.current_timestamp(),
+            "physical_address": content_uri(store_uri, F.col("file_hash")),
+            "content_type": F.lit(None).cast("string"),
+        }
+    )
+    heads = uploads.select(*BRANCH, "source_rev").distinct().join(repositories.branches, list(BRANCH), "left")
+    heads = materialize(heads)
+    trees = skew_join(snapshots.overlay(heads, repositories.objects, uploads), heads.drop("commit_id"), BRANCH)
+    trees = saved.replace("publication", trees)
+    new_objects = trees.where(F.col("change_kind").isin("added", "changed"))
+    commits = materialize(_publication_commits(heads, new_objects, repositories.commits))
+    committed = skew_join(trees, commits.select(*BRANCH, "commit_id"), BRANCH)
+    copies = new_objects.select(F.col("physical_address").alias("source_uri"), *BRANCH_PATH, "size_bytes", "source_rev")
+    together(
+        saved.spark,
+        lambda: add_commits(saved, commits, committed, note, heads=commits),
+        lambda: saved.append("copies", copies),
+        lambda: saved.replace("missing_files", sized.where(is_missing).select("repo", "object_path", "file_hash")),
+    )
+    saved.commit()
+    return finished("publication", trees, **counts)
+
+
 def create_branch(given: Repositories, path: str, *, name: str, source: str = "main") -> JobResult:
     """Branch off ``source`` in every repository that has it and lacks ``name``."""
     saved, repositories = _open(given, path)
@@ -195,6 +249,22 @@ def _child_commits(heads: DataFrame, *inputs: Column) -> DataFrame:
     return heads.select(*BRANCH, parents.alias("parents"), new_commit_id(parents, *inputs).alias("commit_id"))
 
 
+def _publication_commits(heads: DataFrame, new_objects: DataFrame, commits: DataFrame) -> DataFrame:
+    """A child of each head whose tree changes or that isn't a publication of the same rev."""
+    if "metadata" in commits.columns:
+        published = commits.select("commit_id", F.try_element_at("metadata", F.lit("source_rev")).alias("source_rev"))
+        repeats = heads.join(published, ["commit_id", "source_rev"], "left_semi")
+        done = repeats.join(new_objects.select(*BRANCH).distinct(), list(BRANCH), "left_anti")
+        heads = heads.join(done, list(BRANCH), "left_anti")
+    parents = F.array_compact(F.array("commit_id"))
+    return heads.select(
+        *BRANCH,
+        parents.alias("parents"),
+        new_commit_id(parents, F.col("source_rev")).alias("commit_id"),
+        F.create_map(F.lit("source_rev"), "source_rev").alias("metadata"),
+    )
+
+
 def _open_merges(repositories: Repositories, strategy: str, destination: str, source: str | None) -> DataFrame:
     """The merge commits still to be made, with their bases."""
     pairs = pair_with(repositories.branches, destination)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +12,48 @@ from stowline.functions.paths import clean_path
 from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.listings import parse_listings
 from stowline.sources.locks import stage_outputs
-from stowline.storage.parallel import together
-from stowline.storage.workspace import materialize
+from stowline.storage.workspace import materialize, materialize_measuring
 
 # Every branch of the walk ends at a leaf or a cycle, so Spark's guards on depth and rows are lifted.
 _NESTED_FOLDERS = """
 WITH RECURSIVE folders MAX RECURSION LEVEL 2147483647 AS (
-    SELECT struct(*) AS output, out_hash AS dir_hash, out_path AS dir_path, array(out_hash) AS trail, false AS is_cycle
-    FROM {outputs}
+    SELECT out_hash, out_hash AS dir_hash, CAST(NULL AS STRING) AS below, array(out_hash) AS trail, false AS is_cycle
+    FROM {roots}
     UNION ALL
-    SELECT output, entry_hash, concat_ws('/', dir_path, relpath), array_append(trail, entry_hash),
+    SELECT out_hash, entry_hash, concat_ws('/', below, relpath), array_append(trail, entry_hash),
         array_contains(trail, entry_hash)
     FROM folders JOIN {subfolders} USING (dir_hash)
     WHERE NOT is_cycle
 )
-SELECT output.*, dir_hash, dir_path, is_cycle FROM folders LIMIT ALL
+SELECT out_hash, dir_hash, below, is_cycle FROM folders LIMIT ALL
 """
 
+NameTest = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Expansion:
-    """Locks and listings, each parsed once, and every directory that the locks reach.
+    """Parsed locks, and the parsed ``listings`` of all directories that they reach.
 
     Files are far more numerous than directories, so they are never stored. They come from one
     join of ``folders`` with ``listings``, and totals can be taken per listing before that join.
-
-    ``folders`` has the columns of :func:`stage_outputs` and, for each directory at or below that
-    output, ``dir_hash``, ``dir_path`` and ``is_cycle``.
     """
 
     locks: DataFrame
     listings: DataFrame
-    folders: DataFrame
+
+    @cached_property
+    def walks(self) -> DataFrame:
+        """For each distinct ``out_hash``, every directory at or below it: dir_hash, its path ``below`` and is_cycle."""
+        subfolders = self.listings.where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
+        subfolders = materialize(subfolders.hint("rebalance"))
+        return materialize(self.locks.sparkSession.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=subfolders))
+
+    @property
+    def folders(self) -> DataFrame:
+        """The columns of each output and, for each directory at or below it, dir_hash, dir_path and is_cycle."""
+        walked = skew_join(self.outputs(), self.walks, ["out_hash"])
+        return walked.withColumn("dir_path", F.concat_ws("/", "out_path", "below")).drop("below")
 
     def outputs(self) -> DataFrame:
         """The outputs of the readable locks, unexpanded."""
@@ -58,20 +69,28 @@ class Expansion:
         return outputs.where(_is_file(F.col("file_hash")))
 
     def listed_files(self) -> DataFrame:
-        """dir_hash, relpath and file_hash of the entries that are files, reached or not."""
+        """dir_hash, relpath and file_hash of the entries that are files."""
         files = self.listings.where(_is_file(F.col("entry_hash")))
         return files.select("dir_hash", "relpath", F.col("entry_hash").alias("file_hash"))
 
-    def files(self, by_hash: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+    def files(
+        self, by_hash: Callable[[DataFrame], DataFrame] = lambda files: files, named: NameTest | None = None
+    ) -> DataFrame:
         """One row per file reached: its output's columns, the clean file_path and file_hash.
 
-        ``by_hash`` may filter files or add columns by their ``file_hash``. It sees each listing once,
-        not once per revision, so the expanded files need no shuffle for it.
+        ``by_hash`` may filter files or add columns by their ``file_hash``, and ``named`` may test the
+        last segment of a clean path. Both see each listing once, before it fans out to its revisions.
         """
         direct = by_hash(self.direct_files()).withColumn("file_path", F.col("out_path"))
-        listed = fan_out_join(self.open_folders(), by_hash(self.listed_files()), ["dir_hash"])
+        entries = self.listed_files()
+        if named:
+            # An entry without a name of its own goes by that of its directory.
+            relpath = F.coalesce(clean_path(F.col("relpath")), F.lit(""))
+            entries = entries.where(named(relpath) | (relpath == ""))
+        listed = fan_out_join(self.open_folders(), by_hash(entries), ["dir_hash"])
         nested = listed.withColumn("file_path", _entry_path()).select(direct.columns)
-        return direct.unionByName(nested).withColumn("file_path", clean_path(F.col("file_path")))
+        files = direct.unionByName(nested).withColumn("file_path", clean_path(F.col("file_path")))
+        return files.where(named(F.col("file_path"))) if named else files
 
     def hash_uses(self, group: str) -> DataFrame:
         """How many files of each ``group`` have each file_hash. Repeats of a directory are counted, not expanded."""
@@ -114,7 +133,7 @@ class Expansion:
         return in_locks.unionByName(lost_locks, allowMissingColumns=True)
 
     def listing_states(self) -> DataFrame:
-        """One row per stored listing: dir_hash and is_readable."""
+        """One row per reached listing: dir_hash and is_readable."""
         first_rows = self.listings.where(F.coalesce("entry_no", F.lit(0)) == 0)
         return first_rows.select("dir_hash", "is_readable")
 
@@ -122,19 +141,27 @@ class Expansion:
 def expand_directories(locks: DataFrame, listings: DataFrame) -> Expansion:
     """Follow the directory outputs of parsed locks through raw listings, however deep they nest.
 
+    Only listings that are reached are parsed, each of them once, in one pass per level of nesting.
     Columns of ``locks`` other than the lock itself are carried along to every file.
     """
-    entries = parse_listings(listings).select(
-        "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
-    )
-    locks, entries = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(entries))
-    subfolders = entries.where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
-    folders = locks.sparkSession.sql(
-        _NESTED_FOLDERS,
-        outputs=stage_outputs(locks).where(is_directory(F.col("out_hash"))),
-        subfolders=materialize(subfolders.hint("rebalance")),
-    )
-    return Expansion(locks, entries, materialize(folders))
+    locks = materialize(locks)
+    asked = wanted = _roots(locks).toDF("dir_hash")
+    leads_on = is_directory(F.col("entry_hash"))
+    levels = []
+    while True:
+        entries = parse_listings(listings.join(wanted, "dir_hash", "left_semi")).select(
+            "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
+        )
+        levels.append(materialize(entries))
+        named = levels[-1].where(leads_on).select(F.col("entry_hash").alias("dir_hash")).distinct()
+        wanted, found = materialize_measuring(named.join(asked, "dir_hash", "left_anti"), folders=F.count("*"))
+        if not found["folders"]:
+            return Expansion(locks, union_all(levels))
+        asked = asked.union(wanted)
+
+
+def _roots(locks: DataFrame) -> DataFrame:
+    return stage_outputs(locks).where(is_directory(F.col("out_hash"))).select("out_hash").distinct()
 
 
 def _is_file(content_hash: Column) -> Column:

@@ -63,10 +63,17 @@ def is_expired(now: int, max_age: int = THIRTY_DAYS) -> Column:
 def refreshed_jobs(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     """Those of the jobs that have a report, updated from it.
 
-    ``reports`` has one row per load_id with the ``REFRESH_FIELDS``. A time is set only when a
-    state is first seen, and nothing is erased by a report that leaves it out.
+    ``reports`` has one row per load_id with the ``REFRESH_FIELDS``.
     """
     reports = reports.select("load_id", F.struct(*REFRESH_FIELDS).alias("report"))
+    return with_report_applied(skew_join(jobs, reports, ["load_id"]))
+
+
+def with_report_applied(jobs: DataFrame) -> DataFrame:
+    """The jobs updated from their struct ``report``.
+
+    A time is set only when a state is first seen, and nothing is erased by a report that leaves it out.
+    """
     report = F.col("report")
     status = loads.job_status(report["status"])
 
@@ -88,7 +95,7 @@ def refreshed_jobs(jobs: DataFrame, reports: DataFrame) -> DataFrame:
         "error_details": on_failure("error_details", F.nullif(report["error_details"], F.lit(""))),
         "errors": on_failure("errors", report["errors"]),
     }
-    return skew_join(jobs, reports, ["load_id"]).withColumns(updates).drop("report")
+    return jobs.withColumns(updates).drop("report")
 
 
 def retry_history(writes: DataFrame) -> DataFrame:

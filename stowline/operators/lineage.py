@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 
 from stowline.functions.paths import clean_path, enclosing_folders
 from stowline.functions.small_graphs import search_levels
-from stowline.sources.locks import item_hash
+from stowline.sources.locks import item_hash, stage_inputs
 from stowline.storage.workspace import materialize
 
 
-def describe_stages(stages: DataFrame) -> DataFrame:
-    """From each stage's ``settings``: how it runs, and where its outputs go."""
-
-    def setting(path: str, kind: str) -> Column:
-        return F.try_variant_get("settings", f"$.{path}", kind)
-
-    outputs = F.coalesce(setting("outs", "array<struct<cache: boolean, push: boolean, remote: string>>"), F.array())
-    return stages.select(
+def describe_stages(locks: DataFrame) -> DataFrame:
+    """For each stage of locks parsed in detail: how it runs, and where its outputs go."""
+    outputs = F.col("outs.storage")
+    return locks.select("revision_id", F.inline("stages")).select(
         "revision_id",
         "stage",
-        setting("cmd", "string").alias("command"),
-        setting("wdir", "string").alias("working_dir"),
-        F.coalesce(setting("frozen", "boolean"), F.lit(False)).alias("is_frozen"),
+        F.col("settings.cmd").alias("command"),
+        F.col("settings.wdir").alias("working_dir"),
+        F.coalesce("settings.frozen", F.lit(False)).alias("is_frozen"),
         F.size(F.filter(outputs, lambda output: ~output["cache"] | ~output["push"])).alias("unstored_outputs"),
         F.sort_array(F.array_distinct(F.array_compact(outputs["remote"]))).alias("remotes"),
     )
@@ -43,8 +39,8 @@ def stages_to_rerun(locks: DataFrame) -> DataFrame:
     A stage is stale if an input's hash differs from that of the other stage's output with the
     same path. It reads from a stage if an input is, or lies inside, one of that stage's outputs.
     """
-    steps = materialize(locks.select("revision_id", F.posexplode("stages").alias("no", "step")))
-    links = _stage_links(steps)
+    steps = materialize(_numbered_stages(locks))
+    links = _stage_links(steps).drop("stage")
     # One lock's stages and links are no more than that lock, so they can be searched in one row.
     stages = (
         steps.select("revision_id", (F.col("no") + 1).alias("writer"), "step.stage")
@@ -67,22 +63,68 @@ def stages_to_rerun(locks: DataFrame) -> DataFrame:
     return levels.select("revision_id", F.explode(names).alias("stage"), "distance")
 
 
+def outside_inputs(locks: DataFrame) -> DataFrame:
+    """The rows of :func:`stage_inputs` that are neither an output of another stage nor lie inside one."""
+    inside = _stage_links(_numbered_stages(locks)).select("revision_id", "stage", "dep_no")
+    return stage_inputs(locks).join(inside, inside.columns, "left_anti")
+
+
+def output_sources(locks: DataFrame, outside: DataFrame) -> DataFrame:
+    """Each output path with the paths of the ``outside`` inputs that it derives from, through any number of stages.
+
+    ``distance`` is the least number of steps between stages, and ``source_hash`` the least of those inputs' hashes.
+    """
+    steps = _numbered_stages(locks)
+    stages = steps.select("revision_id", (F.col("no") + 1).alias("reader"), "step.stage", "step.outs.path")
+    feeders = _stage_links(steps).groupBy("revision_id", "reader").agg(F.collect_set("writer").alias("writers"))
+    node = F.struct("reader", "stage", "path", F.coalesce("writers", F.array()).alias("writers"))
+    graphs = (
+        stages.join(feeders, ["revision_id", "reader"], "left")
+        .groupBy("revision_id")
+        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+    )
+
+    def upstream(start: Column) -> Column:
+        levels = search_levels(F.col("nodes.writers"), F.array(start["reader"]))
+        names = F.transform(levels, lambda level: F.transform(level, lambda no: F.element_at("nodes", no)["stage"]))
+        return F.struct(F.array_distinct(start["path"]).alias("out_paths"), names.alias("levels"))
+
+    reached = (
+        graphs.select("revision_id", F.inline(F.transform("nodes", upstream)))
+        .select("revision_id", "out_paths", F.posexplode("levels").alias("distance", "level"))
+        .withColumn("stage", F.explode("level"))
+    )
+    return (
+        reached.join(outside.select("revision_id", "stage", "dep_path", "dep_hash"), ["revision_id", "stage"])
+        .withColumn("out_path", F.explode("out_paths"))
+        .groupBy("revision_id", "out_path", F.col("dep_path").alias("source_path"))
+        .agg(F.min("dep_hash").alias("source_hash"), F.min("distance").alias("distance"))
+    )
+
+
+def _numbered_stages(locks: DataFrame) -> DataFrame:
+    return locks.select("revision_id", F.posexplode("stages").alias("no", "step"))
+
+
 def _stage_links(steps: DataFrame) -> DataFrame:
     """Who reads from whom. An input is joined under each of its folders, to keep it an equi-join."""
 
     def items(kind: str, role: str) -> DataFrame:
-        return steps.withColumn("item", F.explode(f"step.{kind}")).select(
+        return steps.select("*", F.posexplode(f"step.{kind}").alias("item_no", "item")).select(
             "revision_id",
+            "step.stage",
+            "item_no",
             (F.col("no") + 1).alias(role),
             F.concat(clean_path(F.col("item.path")), F.lit("/")).alias("path"),
             item_hash(F.col("item")).alias(f"{role}_hash"),
         )
 
     inputs = items("deps", "reader").withColumn("folder", F.explode(enclosing_folders(F.col("path"))))
-    outputs = items("outs", "writer").withColumnRenamed("path", "folder")
+    outputs = items("outs", "writer").drop("stage", "item_no").withColumnRenamed("path", "folder")
     is_stale = (F.col("path") == F.col("folder")) & (F.col("reader_hash") != F.col("writer_hash"))
     return (
         inputs.join(outputs, ["revision_id", "folder"])
         .where(F.col("reader") != F.col("writer"))
-        .select("revision_id", "writer", "reader", is_stale.alias("is_stale"))
+        .withColumnRenamed("item_no", "dep_no")
+        .select("revision_id", "writer", "reader", "stage", "dep_no", is_stale.alias("is_stale"))
     )

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stowline.functions import loads
 from stowline.functions.content import content_uri
-from stowline.functions.file_types import UNSUPPORTED, known_rdf_format, loader_format
+from stowline.functions.file_types import UNSUPPORTED, is_rdf, known_rdf_format, loader_format
 from stowline.operators.keyed import first_per_key, skew_join
 from stowline.operators.ledger import jobs_by_status
 from stowline.operators.ordering import with_rank
+from stowline.storage.parallel import together
+from stowline.storage.workspace import materialize
 
 REQUEST_ORDER = ("requested_at", "candidate_id")
 
@@ -62,6 +64,17 @@ def decide_submissions(
     )
 
 
+def pair_with_loads(jobs: DataFrame, unclaimed: DataFrame) -> DataFrame:
+    """Per endpoint and load_uri, the nth job requested beside the nth load polled; the surplus stands alone."""
+    target = ["endpoint", "load_uri"]
+    jobs, unclaimed = together(
+        jobs.sparkSession,
+        lambda: with_rank(materialize(jobs), target, REQUEST_ORDER, "turn"),
+        lambda: with_rank(materialize(unclaimed), target, ["first_polled_at", "load_id"], "turn"),
+    )
+    return jobs.join(unclaimed, [*target, "turn"], "full")
+
+
 def staging_copies(
     candidates: DataFrame, staging_folder: str | None, objects: DataFrame | None = None
 ) -> DataFrame:
@@ -138,5 +151,5 @@ def load_coverage(files: DataFrame, jobs: DataFrame, store_uri: str) -> DataFram
 
 
 def _rdf_sources(files: DataFrame, store_uri: str) -> DataFrame:
-    rdf_files = files.where(known_rdf_format(F.col("file_path")).isNotNull())
+    rdf_files = files.where(is_rdf(F.col("file_path")))
     return rdf_files.withColumn("source_uri", content_uri(store_uri, F.col("file_hash")))

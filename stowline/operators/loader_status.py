@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import loads
 from stowline.operators.keyed import last_per_key, skew_join
+from stowline.operators.ledger import REFRESH_FIELDS
 from stowline.operators.ordering import with_position, with_rank
 from stowline.sources.polls import POLL_ORDER, parse_polls, reports
 from stowline.storage.workspace import materialize
@@ -75,6 +76,18 @@ def known_loads(polls: DataFrame) -> DataFrame:
     return current.select(F.col("full_uri").alias("source_uri"), "load_id", status)
 
 
+def unclaimed_loads(polls: DataFrame, taken: DataFrame) -> DataFrame:
+    """The loads whose current report names their source and whose ``load_id`` isn't ``taken``.
+
+    Gives load_id, endpoint, load_uri, first_polled_at and the struct ``report``. Other loads' answers aren't parsed.
+    """
+    polls = materialize(skew_join(polls, taken.distinct(), ["load_id"], "left_anti"))
+    current = current_reports(polls, "endpoint", "full_uri", *REFRESH_FIELDS).where(F.col("full_uri") != "")
+    begun = polls.groupBy("load_id").agg(F.min("polled_at").alias("first_polled_at"))
+    report = F.struct(*REFRESH_FIELDS).alias("report")
+    return current.select("load_id", "endpoint", F.col("full_uri").alias("load_uri"), report).join(begun, "load_id")
+
+
 def count_known_loads(files: DataFrame, polls: DataFrame) -> DataFrame:
     """Add how many loads the loaders have for each ``load_uri``: in all, active and completed."""
     status = F.col("status")

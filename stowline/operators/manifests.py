@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from stowline.functions.content import CONTENT_FOLDER, content_key, content_uri, is_directory
 from stowline.functions.file_types import ending, file_type
-from stowline.functions.paths import base_name
+from stowline.functions.paths import base_name, clean_path, enclosing_folders
 from stowline.functions.sizes import size_text
 from stowline.functions.text import ascii_lower
 from stowline.operators.catalog import REVISION_ORDER
 from stowline.operators.expansion import Expansion
-from stowline.operators.keyed import skew_join
+from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import with_position
 from stowline.sources.locks import readable
+from stowline.storage.workspace import materialize
+
+_REVISION_PAIR = ("revision_id", "previous_revision_id")
 
 
 def with_stored_size(files: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -111,46 +114,55 @@ def verify_checksums(files: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def revision_changes(expansion: Expansion) -> DataFrame:
-    """The paths that each revision adds, removes or changes against its last readable forerunner."""
-    revisions = readable(expansion.locks).select("dataset", *REVISION_ORDER)
-    placed = with_position(revisions, ["dataset", *REVISION_ORDER], "place")
-    earlier = placed.select(
-        "dataset",
-        (F.col("place") + 1).alias("place"),
-        F.col("revision_id").alias("previous_revision_id"),
-    )
-    sides = placed.join(earlier, ["dataset", "place"]).select(
+    """The paths that each revision adds, removes or changes against its last readable forerunner.
+
+    Only the directories that differ are expanded. Their paths are then looked up in the others,
+    because the least hash counts where several outputs give one path.
+    """
+    places = materialize(_compared_places(expansion))
+    relpath = F.coalesce(clean_path(F.col("relpath")), F.lit("")).alias("relpath")
+    entries = expansion.listed_files().select(F.col("dir_hash").alias("content"), relpath, "file_hash")
+    is_folder, is_kept = is_directory(F.col("content")), F.col("is_old") & F.col("is_new")
+    differs = ~F.col("old_hash").eqNullSafe(F.col("new_hash"))
+
+    listed = fan_out_join(places.where(~is_kept & is_folder), entries, ["content"])
+    direct = places.where(~is_kept & ~is_folder).withColumn("file_hash", F.col("content"))
+    touched = materialize(
+        listed.unionByName(direct, allowMissingColumns=True)
+        .groupBy(*_REVISION_PAIR, clean_path(F.concat_ws("/", "place", "relpath")).alias("file_path"))
+        .agg(*(F.min(F.when(F.col(f"is_{side}"), F.col("file_hash"))).alias(f"{side}_hash") for side in ("old", "new")))
+        .where(differs)
+    )
+    splits = touched.withColumn("folder", F.explode(enclosing_folders(F.concat("file_path", F.lit("/"))))).select(
         "revision_id",
-        "previous_revision_id",
-        F.explode(F.array("revision_id", "previous_revision_id")).alias("side"),
+        "file_path",
+        clean_path(F.col("folder")).alias("place"),
+        F.substr("file_path", F.length("folder") + 1).alias("relpath"),
     )
-    files = expansion.files().select(F.col("revision_id").alias("side"), "file_path", "file_hash")
-
-    def hash_in(revision: str) -> Column:
-        return F.min(F.when(F.col("side") == F.col(revision), F.col("file_hash")))
-
-    change_kind = (
-        F.when(F.col("old_hash").isNull(), "added")
-        .when(F.col("new_hash").isNull(), "removed")
-        .otherwise("changed")
+    holders = skew_join(splits, places.where(is_kept), ["revision_id", "place"])
+    own_hash = F.when(~is_folder & (F.col("relpath") == ""), F.col("content"))
+    kept = (
+        skew_join(holders, entries, ["content", "relpath"], "left")
+        .groupBy("revision_id", "file_path")
+        .agg(F.min(F.coalesce("file_hash", own_hash)).alias("kept_hash"))
     )
+    change_kind = F.when(F.isnull("old_hash"), "added").when(F.isnull("new_hash"), "removed").otherwise("changed")
     return (
-        skew_join(files, sides, ["side"])
-        .groupBy("revision_id", "file_path", "previous_revision_id")
-        .agg(hash_in("previous_revision_id").alias("old_hash"), hash_in("revision_id").alias("new_hash"))
-        .where(~F.col("old_hash").eqNullSafe(F.col("new_hash")))
+        touched.join(kept, ["revision_id", "file_path"], "left")
+        .withColumns({side: F.least(side, "kept_hash") for side in ("old_hash", "new_hash")})
+        .where(differs)
         .withColumn("change_kind", change_kind)
         .select("revision_id", "file_path", "previous_revision_id", "change_kind", "old_hash", "new_hash")
     )
 
 
-def graph_sets(files: DataFrame, registered: DataFrame) -> DataFrame:
+def graph_sets(expansion: Expansion, registered: DataFrame) -> DataFrame:
     """One graph set per name and content of the HDT files, ``reused`` if it is in ``registered``.
 
     The content hash is part of ``set_name``, so an index that was built once stays valid.
     """
     safe_name = F.regexp_replace(base_name(F.col("file_path")), "[^A-Za-z0-9._-]", "_")
-    stores = files.where(ending(F.col("file_path"), ["hdt"]).isNotNull())
+    stores = expansion.files(named=lambda path: ending(path, ["hdt"]).isNotNull())
     sets = stores.groupBy(F.concat(safe_name, F.lit("_md5-"), "file_hash").alias("set_name")).agg(
         F.min("file_path").alias("file_path"),
         F.min("file_hash").alias("file_hash"),
@@ -160,6 +172,32 @@ def graph_sets(files: DataFrame, registered: DataFrame) -> DataFrame:
     return sets.join(existing, "set_name", "left").fillna(False, ["reused"])
 
 
+def _compared_places(expansion: Expansion) -> DataFrame:
+    """Each ``content`` at each ``place``, a directory or an output file, and which of two revisions in a row have it."""
+    revisions = readable(expansion.locks).select("dataset", *REVISION_ORDER)
+    placed = with_position(revisions, ["dataset", *REVISION_ORDER], "place")
+    earlier = placed.select(
+        "dataset",
+        (F.col("place") + 1).alias("place"),
+        F.col("revision_id").alias("previous_revision_id"),
+    )
+    sides = placed.join(earlier, ["dataset", "place"]).select(
+        "revision_id",
+        "previous_revision_id",
+        F.explode(F.array("revision_id", "previous_revision_id")).alias("side"),
+    )
+    folders = expansion.open_folders().select("revision_id", "dir_path", "dir_hash")
+    places = folders.union(expansion.direct_files().select("revision_id", "out_path", "file_hash"))
+    return (
+        skew_join(places.toDF("side", "place", "content"), sides, ["side"])
+        .groupBy(*_REVISION_PAIR, clean_path(F.col("place")).alias("place"), "content")
+        .agg(
+            F.bool_or(F.col("side") == F.col("previous_revision_id")).alias("is_old"),
+            F.bool_or(F.col("side") == F.col("revision_id")).alias("is_new"),
+        )
+    )
+
+
 def _sole_file_size() -> Column:
     """A directory's declared size is also its file's, if it declares exactly one."""
     return F.when(F.col("nfiles") == 1, F.col("size_bytes"))

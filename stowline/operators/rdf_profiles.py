@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.file_types import COMPRESSIONS, ending
+from stowline.functions.file_types import is_line_based_rdf
 from stowline.functions.terms import is_literal
 from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.sources.blobs import decode_objects, text_lines
@@ -141,7 +141,7 @@ def dump_changes(lines: DataFrame, base_iri: str) -> DataFrame:
 
 def validate_stored_files(blobs: DataFrame) -> DataFrame:
     """A verdict on each stored N-Triples or N-Quads file: valid, empty, invalid or undecodable."""
-    files = blobs.where(ending(F.col("file_path"), ("nt", "nq"), COMPRESSIONS).isNotNull())
+    files = blobs.where(is_line_based_rdf(F.col("file_path")))
     lines = parse_lines(text_lines(decode_objects(files)), base_iri="")
     is_bad = ~F.col("is_valid")
     is_decoded = F.count("problem") == 0

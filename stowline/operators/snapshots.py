@@ -152,6 +152,22 @@ def apply_changes(branches: DataFrame, objects: DataFrame, changes: DataFrame) -
     )
 
 
+def overlay(branches: DataFrame, objects: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The branches' trees with ``uploads`` set at their paths. A branch without a head has an empty tree.
+
+    ``change_kind`` is added, changed or unchanged for the uploads' paths, and kept for all others.
+    """
+    new = uploads.select(*BRANCH_PATH, F.struct(*OBJECT_FACTS).alias("new"))
+    trees = branch_trees(branches.dropna(subset="commit_id"), objects)
+    old = trees.select(*BRANCH_PATH, F.struct(*OBJECT_FACTS).alias("old"))
+    stays = F.when(F.isnull("new"), "kept").when(_agree("old", "new"), "unchanged")
+    return (
+        old.join(new, list(BRANCH_PATH), "full")
+        .withColumn("result", F.when(stays.isNull(), F.col("new")).otherwise(F.col("old")))
+        .select(*BRANCH_PATH, "result.*", F.coalesce(stays, _change_kind("old", "new")).alias("change_kind"))
+    )
+
+
 def uncommitted_changes(branches: DataFrame, objects: DataFrame, changes: DataFrame) -> DataFrame:
     """What committing each branch would change. Only the touched paths of its tree are looked up."""
     edits = skew_join(last_changes(changes), branches, BRANCH).select(

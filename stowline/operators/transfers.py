@@ -92,15 +92,34 @@ def transferred(plan: DataFrame) -> DataFrame:
 
 def destination_after(plan: DataFrame) -> DataFrame:
     """The destination's inventory once the plan is carried out."""
-    kept = F.when(F.col("action") != "delete", F.col("destination"))
-    result = F.when(F.col("reason").isNotNull(), F.col("source")).otherwise(kept)
-    return plan.select("object_key", result.alias("object")).dropna().select("object_key", "object.*")
+    return plan.select("object_key", _object_after().alias("object")).dropna().select("object_key", "object.*")
 
 
 def source_after_move(plan: DataFrame) -> DataFrame:
-    """The source's inventory without the objects that the plan sends."""
-    stays = F.col("source").isNotNull() & F.col("reason").isNull()
-    return plan.where(stays).select("object_key", "source.*")
+    """The source's objects that the rules leave out. All others go, also if the destination already has them."""
+    return plan.where(F.col("source").isNotNull() & (F.col("action") == "excluded")).select("object_key", "source.*")
+
+
+def move_outcomes(plan: DataFrame) -> DataFrame:
+    """What a move does to each key that the destination ends up with, and the object that it then holds."""
+    leaves = F.col("source").isNotNull() & (F.col("action") != "excluded")
+    action = F.when(F.col("action") == "copy", "moved").when(F.col("action") == "update", "replaced")
+    return (
+        plan.withColumn("object", _object_after())
+        .dropna(subset="object")
+        .select(
+            "object_key",
+            action.when(leaves, "already_there").otherwise("untouched").alias("move_action"),
+            leaves.alias("left_source"),
+            "object.*",
+            sent_bytes().alias("transfer_bytes"),
+        )
+    )
+
+
+def sent_bytes() -> Column:
+    """The bytes that a row of a plan sends."""
+    return F.when(F.col("reason").isNotNull(), F.col("source.size_bytes")).otherwise(0)
 
 
 def check_transfer(source: DataFrame, destination: DataFrame) -> DataFrame:
@@ -160,6 +179,11 @@ def size_quantiles(
     )
 
 
+def _object_after() -> Column:
+    kept = F.when(F.col("action") != "delete", F.col("destination"))
+    return F.when(F.col("reason").isNotNull(), F.col("source")).otherwise(kept)
+
+
 def _top_folder() -> Column:
     return top_folder(F.col("object_key")).alias("top_folder")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.operators.catalog import latest_revisions
-from stowline.operators.expansion import expand_directories
+from stowline.operators.expansion import NameTest, expand_directories
 from stowline.operators.ledger import current_jobs
 from stowline.operators.transfers import remote
 from stowline.plans import site
@@ -31,10 +31,10 @@ def saved_ledger(spark: SparkSession, data_dir: str) -> SavedLedger:
     return ledger
 
 
-def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of each dataset's latest revision. Older locks aren't parsed."""
-    latest = latest_revisions(DATASET_REVISIONS.read(spark, data_dir), "lock_text")
-    return expand_directories(parse_locks(latest), DIR_LISTINGS.read_for_parsing(spark, data_dir)).files()
+def current_files(spark: SparkSession, data_dir: str, *columns: str, named: NameTest | None = None) -> DataFrame:
+    """The files of each dataset's latest revision, with that revision's ``columns``. Older locks aren't parsed."""
+    latest = latest_revisions(DATASET_REVISIONS.read(spark, data_dir), *columns, "lock_text")
+    return expand_directories(parse_locks(latest), DIR_LISTINGS.read_for_parsing(spark, data_dir)).files(named=named)
 
 
 def rdf_statements(spark: SparkSession, data_dir: str, *predicates: str) -> DataFrame:

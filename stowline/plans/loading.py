@@ -4,26 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions import loads
-from stowline.functions.file_types import UNSUPPORTED, loader_format
-from stowline.jobs import loading
+from stowline.functions.file_types import UNSUPPORTED, is_line_based_rdf, is_rdf, loader_format
+from stowline.jobs import graph_loading, loading
 from stowline.operators import load_planning, loader_status
 from stowline.plans import inputs, site
-from stowline.sources.tables import BUCKET_OBJECTS, LOAD_CANDIDATES, STATUS_POLLS
+from stowline.sources.tables import BUCKET_OBJECTS, CONTENT_BLOBS, LEDGER_WRITES, LOAD_CANDIDATES, STATUS_POLLS
+from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.workspace import work_folder
 
 
 def bulk_load_submit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each candidate file, with the load request for those that are submitted."""
-    return loading.submit_loads(
+    return _submit(spark, data_dir, inputs.saved_ledger(spark, data_dir))
+
+
+def load_id_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly submitted job with the load id that its loader has really assigned, if any."""
+    ledger = inputs.saved_ledger(spark, data_dir)
+    _submit(spark, data_dir, ledger)
+    return loading.attach_load_ids(
         LOAD_CANDIDATES.read(spark, data_dir),
-        inputs.saved_ledger(spark, data_dir),
-        work_folder(spark, "submission"),
-        settings=loads.LoaderSettings(site.LOADER_ROLE, site.LOADER_REGION),
-        now=site.NOW,
+        ledger,
+        STATUS_POLLS.read(spark, data_dir),
+        work_folder(spark, "attachment"),
+        former_load_ids=LEDGER_WRITES.read(spark, data_dir),
         staging_folder=site.STAGING_FOLDER,
     ).rows
 
 
+def dataset_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that each dataset's current N-Triples and N-Quads files load, each whole or not at all."""
+    return graph_loading.load_graphs(
+        inputs.current_files(spark, data_dir, named=is_line_based_rdf),
+        CONTENT_BLOBS.read(spark, data_dir),
+        work_folder(spark, "graphs"),
+        base_iri=site.BASE_IRI,
+        graph_prefix=site.GRAPH_PREFIX,
+    ).rows
+
+
 def load_format_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader format of each candidate, and whether it can be loaded."""
     rdf_format = loader_format(F.col("file_path")).alias("rdf_format")
@@ -60,7 +79,7 @@ def admit_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's current RDF files that aren't loaded into its graph yet."""
     return loading.plan_backlog(
-        inputs.current_files(spark, data_dir),
+        inputs.current_files(spark, data_dir, named=is_rdf),
         inputs.ledger_jobs(spark, data_dir, "status"),
         work_folder(spark, "backlog"),
         store_uri=site.VAULT_URI,
@@ -71,7 +90,7 @@ def manifest_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def rdf_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each dataset's current RDF files are loaded, failed, under way or unsubmitted."""
     jobs = inputs.ledger_jobs(spark, data_dir, "source_uri", "status")
-    return load_planning.load_coverage(inputs.current_files(spark, data_dir), jobs, site.VAULT_URI)
+    return load_planning.load_coverage(inputs.current_files(spark, data_dir, named=is_rdf), jobs, site.VAULT_URI)
 
 
 def status_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +130,11 @@ def loader_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader_status.loads_by_source(_polls(spark, data_dir))
 
 
+def known_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaders' known loads with their source and status, one row each, however many a source has."""
+    return loader_status.known_loads(_polls(spark, data_dir))
+
+
 def queue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a loader already has loads for each candidate's file."""
     load_uri = loads.load_uri(site.STAGING_FOLDER).alias("load_uri")
@@ -123,5 +147,16 @@ def queue_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader_status.queue_status(_polls(spark, data_dir))
 
 
+def _submit(spark: SparkSession, data_dir: str, ledger: SavedLedger) -> DataFrame:
+    return loading.submit_loads(
+        LOAD_CANDIDATES.read(spark, data_dir),
+        ledger,
+        work_folder(spark, "submissions"),
+        settings=loads.LoaderSettings(site.LOADER_ROLE, site.LOADER_REGION),
+        now=site.NOW,
+        staging_folder=site.STAGING_FOLDER,
+    ).rows
+
+
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return STATUS_POLLS.read_for_parsing(spark, data_dir)

@@ -140,3 +140,25 @@ SELECT endpoint, count(load_id) AS total_jobs, count(*) FILTER (status = 'LOAD_I
     count(*) FILTER (status = 'LOAD_FAILED') AS failed_jobs, queued_jobs >= 60 AS queue_full
 FROM (SELECT DISTINCT endpoint FROM status_polls) LEFT JOIN current_reports USING (endpoint) GROUP BY endpoint
 """
+
+LOAD_ID_ATTACH = f"""
+WITH {_DECISIONS}, {REPORTS},
+new_jobs AS (
+    SELECT candidate_id, job_key, endpoint, coalesce(staged_uri, source_uri) AS load_uri,
+        row_number() OVER (PARTITION BY endpoint, load_uri ORDER BY requested_at, candidate_id) AS place
+    FROM decisions WHERE decision = 'submit'
+),
+unclaimed AS (
+    SELECT load_id, job_status, endpoint, full_uri AS load_uri,
+        row_number() OVER (PARTITION BY endpoint, full_uri ORDER BY begun, load_id) AS place
+    FROM current_reports JOIN (SELECT load_id, min(polled_at) AS begun FROM polls GROUP BY ALL) USING (load_id)
+    WHERE full_uri <> '' AND load_id NOT IN (SELECT load_id FROM ledger_writes)
+)
+SELECT candidate_id, job_key, load_uri, load_id, coalesce(job_status, 'submitted') AS status
+FROM new_jobs LEFT JOIN unclaimed USING (endpoint, load_uri, place)
+"""
+
+KNOWN_LOADS = f"""
+WITH {REPORTS}
+SELECT full_uri AS source_uri, load_id, coalesce(status, 'UNKNOWN') AS status FROM current_reports WHERE full_uri <> ''
+"""

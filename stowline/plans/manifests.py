@@ -10,7 +10,7 @@ from stowline.operators.expansion import Expansion, expand_directories
 from stowline.plans import site
 from stowline.plans.inputs import current_files, inventory
 from stowline.sinks.manifests import MANIFEST_WRITERS
-from stowline.sources.locks import parse_locks, stage_inputs, stage_settings
+from stowline.sources.locks import parse_locks, stage_inputs
 from stowline.sources.tables import CONTENT_BLOBS, DATASET_REVISIONS, DIR_LISTINGS
 from stowline.storage.workspace import work_folder
 
@@ -72,14 +72,13 @@ def lock_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lock_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stage input of every lock, with the hash and size that it had when the stage ran."""
-    return stage_inputs(_locks(spark, data_dir, "revision_id"))
+    """Every stage input of every lock, with its origin and the hash and size that it had when the stage ran."""
+    return stage_inputs(_locks(spark, data_dir, "revision_id", in_detail=True))
 
 
 def lock_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage with its command, and how many of its outputs are kept out of the store or sent elsewhere."""
-    revisions = DATASET_REVISIONS.read_for_parsing(spark, data_dir).select("revision_id", "lock_text")
-    return lineage.describe_stages(stage_settings(revisions))
+    return lineage.describe_stages(_locks(spark, data_dir, "revision_id", in_detail=True))
 
 
 def stage_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +91,12 @@ def stage_rerun_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.stages_to_rerun(_locks(spark, data_dir, "revision_id"))
 
 
+def output_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside inputs that each output of every dataset's current pipeline comes from."""
+    revisions = DATASET_REVISIONS.read(spark, data_dir)
+    return manifest_jobs.trace_provenance(revisions, work_folder(spark, "provenance")).rows
+
+
 def missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content that manifests name but the vault lacks, and whether the mirror has it."""
     expansion = _expansion(spark, data_dir, "revision_id", "dataset")
@@ -130,8 +135,8 @@ def _raw_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return DATASET_REVISIONS.read_for_parsing(spark, data_dir), DIR_LISTINGS.read_for_parsing(spark, data_dir)
 
 
-def _locks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_locks(DATASET_REVISIONS.read_for_parsing(spark, data_dir).select(*columns, "lock_text"))
+def _locks(spark: SparkSession, data_dir: str, *columns: str, in_detail: bool = False) -> DataFrame:
+    return parse_locks(DATASET_REVISIONS.read_for_parsing(spark, data_dir).select(*columns, "lock_text"), in_detail)
 
 
 def _expansion(spark: SparkSession, data_dir: str, *columns: str) -> Expansion:

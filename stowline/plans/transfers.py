@@ -1,7 +1,6 @@
 """Queries on bucket inventories and the transfers between them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowline.jobs import transfers as transfer_jobs
 from stowline.operators import transfers
@@ -19,8 +18,7 @@ def remote_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that makes the mirror equal to the vault by checksum, temporary files aside."""
     options = transfers.TransferOptions(rules=_SYNC_RULES, checksum=True)
     plan = transfer_jobs.sync(*_vault_and_mirror(spark, data_dir), work_folder(spark, "sync"), options=options).rows
-    sent_bytes = F.when(F.col("reason").isNotNull(), F.col("source.size_bytes")).otherwise(0)
-    return plan.select("object_key", F.col("action").alias("sync_action"), sent_bytes.alias("transfer_bytes"))
+    return plan.select("object_key", "action", transfers.sent_bytes()).toDF("object_key", "sync_action", "transfer_bytes")
 
 
 def remote_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +27,12 @@ def remote_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.transferred(plan).drop("checksum")
 
 
+def remote_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moving everything from the vault to the mirror does to each key, and what the mirror then holds."""
+    plan = transfer_jobs.copy(*_vault_and_mirror(spark, data_dir), work_folder(spark, "move"), move=True).rows
+    return transfers.move_outcomes(plan)
+
+
 def transfer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirror's matching, differing and missing objects per top folder."""
     return transfer_jobs.check(*_vault_and_mirror(spark, data_dir), work_folder(spark, "check")).rows

@@ -71,3 +71,18 @@ SORTED_OBJECT_SIZES = """
 SELECT bucket_name, regexp_extract(object_key, '^[^/]*/') AS top_folder, list(size_bytes ORDER BY size_bytes) AS sizes
 FROM (SELECT DISTINCT * FROM bucket_objects) GROUP BY ALL
 """
+
+REMOTE_MOVE = f"""
+WITH {_SIDES},
+moves AS (
+    SELECT object_key,
+        CASE WHEN source_size IS NULL THEN 'untouched' WHEN destination_size IS NULL THEN 'moved'
+             WHEN source_size <> destination_size OR micros_apart >= 1000000 THEN 'replaced'
+             ELSE 'already_there' END AS move_action,
+        if(move_action IN ('moved', 'replaced'), 'vault.example', 'mirror.example') AS bucket_name
+    FROM sides
+)
+SELECT object_key, move_action, move_action <> 'untouched' AS left_source, size_bytes, checksum, modified_at,
+    if(bucket_name = 'vault.example', size_bytes, 0) AS transfer_bytes
+FROM moves JOIN objects USING (bucket_name, object_key)
+"""

@@ -12,7 +12,7 @@ from stowline.operators import history, snapshots
 from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.operators.ordering import page
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, CONTENT
-from stowline.plans import site
+from stowline.plans import inputs, site
 from stowline.sources.tables import BRANCH_CHANGES, BUCKET_OBJECTS, REPO_BRANCHES, REPO_OBJECTS
 from stowline.storage.repositories import CommitNote, Repositories
 from stowline.storage.workspace import materialize, work_folder
@@ -75,6 +75,26 @@ def bucket_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.rows.select("repo", "object_path", *CONTENT, "physical_address", "imported")
 
 
+def dataset_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of each dataset's repository after its current files are published to main."""
+    published = versioning.publish_datasets(
+        Repositories.read(spark, data_dir),
+        inputs.current_files(spark, data_dir, "rev"),
+        inputs.inventory(spark, data_dir, site.VAULT_BUCKET),
+        work_folder(spark, "repositories"),
+        store_uri=site.VAULT_URI,
+        note=CommitNote("Publish the current files"),
+        branch=site.MAIN_BRANCH,
+    )
+    return published.rows.select("repo", "object_path", *CONTENT, "change_kind", "source_rev")
+
+
+def repository_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All repositories in name order, with their branch and commit counts and the head and size of main."""
+    given = Repositories.read(spark, data_dir)
+    return history.list_repositories(given.branches, given.commits, given.objects, site.MAIN_BRANCH).drop("has_more")
+
+
 def tree_folder_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that moving ``data-old/`` into ``data/`` relocates in every branch."""
     moved = versioning.change_folder(

@@ -214,3 +214,16 @@ SELECT object_path, regexp_extract_all(object_path, '[^/]+') AS segments,
     nullif(regexp_extract(base_name, '\.([^.]*)$', 1), '') AS file_extension
 FROM (SELECT DISTINCT object_path FROM repo_objects)
 """
+
+REPOSITORY_LISTING = """
+SELECT repo, row_number() OVER (ORDER BY repo) AS repo_no, coalesce(branch_count, 0) AS branch_count,
+    coalesce(commit_count, 0) AS commit_count, created_at, head AS main_commit_id,
+    if(head IS NULL, NULL, coalesce(objects, 0)) AS object_count,
+    if(head IS NULL, NULL, coalesce(bytes, 0))::BIGINT AS total_bytes
+FROM (SELECT repo, count(*) AS branch_count, max(commit_id) FILTER (branch_name = 'main') AS head
+      FROM repo_branches GROUP BY ALL)
+FULL JOIN (SELECT repo, count(*) AS commit_count, min(created_at) AS created_at FROM repo_commits GROUP BY ALL)
+    USING (repo)
+LEFT JOIN (SELECT commit_id AS head, count(*) AS objects, sum(size_bytes) AS bytes FROM repo_objects GROUP BY ALL)
+    USING (head)
+"""

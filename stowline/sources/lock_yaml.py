@@ -1,9 +1,7 @@
 """The per-row step of reading locks: YAML text to a list of (stage, deps, outs)."""
 
-import json
 import re
 import sys
-from itertools import accumulate
 
 import pyarrow as pa
 import yaml
@@ -16,10 +14,28 @@ _TEXT_FIELDS = ("path", "hash", "md5", "checksum", "etag")
 _INTEGER_FIELDS = ("size", "nfiles")
 _ITEM_TYPE = pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), **dict.fromkeys(_INTEGER_FIELDS, pa.int64())})
 STAGES = pa.list_(pa.struct({"stage": pa.string(), "deps": pa.list_(_ITEM_TYPE), "outs": pa.list_(_ITEM_TYPE)}))
+_ORIGIN_TEXTS = ("repo", "rev", "rev_lock", "url")
+_ORIGIN_TYPE = pa.struct({**dict.fromkeys(_ORIGIN_TEXTS, pa.string()), "update": pa.bool_()})
+_STORAGE_TYPE = pa.struct({"cache": pa.bool_(), "push": pa.bool_(), "remote": pa.string()})
+_SETTINGS_TYPE = pa.struct({"cmd": pa.string(), "wdir": pa.string(), "frozen": pa.bool_()})
+DETAILED_STAGES = pa.list_(
+    pa.struct(
+        {
+            "stage": pa.string(),
+            "deps": pa.list_(pa.struct([*_ITEM_TYPE, ("origin", _ORIGIN_TYPE)])),
+            "outs": pa.list_(pa.struct([*_ITEM_TYPE, ("storage", _STORAGE_TYPE)])),
+            "settings": _SETTINGS_TYPE,
+        }
+    )
+)
 
 _LOADER = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
-_DEEPEST_NESTING = 4000
 _NULLS = frozenset(("", "~", "null", "Null", "NULL"))
+_FLAGS = {"true": True, "yes": True, "on": True, "false": False, "no": False, "off": False}
+# Stands for a node that holds itself or merges what is no mapping. That is only a fault where the node is needed.
+_MISSHAPEN = ()
+
+Node = dict | list | yaml.ScalarEvent | tuple | None
 
 # The regular layout in which pipeline tools write locks. It leaves out whatever takes a YAML parser
 # to get right, such as escapes, nulls, anchors and flow style.
@@ -40,9 +56,9 @@ def parse_batch(texts: pa.Array) -> pa.Array:
     return pa.array(map(_parse, texts.to_pylist()), STAGES)
 
 
-def stages_as_json(texts: pa.Array) -> pa.Array:
-    """Everything that each readable lock says about its stages, as JSON in which all scalars are text."""
-    return pa.array(map(_stages_as_json, texts.to_pylist()), pa.string())
+def parse_batch_in_detail(texts: pa.Array) -> pa.Array:
+    """Like :func:`parse_batch`, with each stage's settings, each input's origin and each output's storage."""
+    return pa.array((parse_any(text or "", in_detail=True) for text in texts.to_pylist()), DETAILED_STAGES)
 
 
 def parse_regular(text: str) -> list[tuple] | None:
@@ -64,13 +80,13 @@ def parse_regular(text: str) -> list[tuple] | None:
     return [(name, stage.get("deps", []), stage.get("outs", [])) for name, stage in stages.items()]
 
 
-def parse_any(text: str) -> list[tuple] | None:
+def parse_any(text: str, in_detail: bool = False) -> list[tuple] | None:
     """Work on YAML nodes, not values, so that a hash such as ``0123`` or ``1e5`` stays text."""
     try:
-        listed = _document(text).get("stages")
-        stages = {} if _is_null(listed) else {name: _mapping(node) for name, node in _mapping(listed).items()}
-        return [(name, _items(stage.get("deps")), _items(stage.get("outs"))) for name, stage in stages.items()]
-    except (yaml.YAMLError, ValueError, RecursionError):
+        listed = _mapping(_document(text)).get("stages")
+        stages = {} if _is_null(listed) else _mapping(listed)
+        return [(name, *_stage(_mapping(node), in_detail)) for name, node in stages.items()]
+    except (yaml.YAMLError, ValueError):
         return None
 
 
@@ -78,45 +94,66 @@ def _parse(text: str | None) -> list[tuple] | None:
     return (parse_regular(text) or parse_any(text)) if text else None
 
 
-def _stages_as_json(text: str | None) -> str | None:
-    try:
-        return json.dumps(_plain(_document(text)["stages"])) if _parse(text) else None
-    except (ValueError, RecursionError):
-        return None
+def _document(text: str) -> Node:
+    """The only document, built from parser events: any depth will do, and an alias shares its node."""
+    anchors: dict[str, Node] = {}
+    enclosing: list[tuple[yaml.Event, list[Node]]] = []
+    nodes: list[Node] = []
+    closers = text.count("]") + text.count("}")
+    for event in yaml.parse(text, _LOADER):
+        if isinstance(event, yaml.ScalarEvent):
+            nodes.append(event)
+            anchors[event.anchor] = event
+        elif isinstance(event, yaml.CollectionStartEvent):
+            # The scanner is slow on deep brackets, so give up once they can't all be closed. A pair
+            # in a list opens a mapping without a bracket, hence the half.
+            closers -= bool(event.flow_style) / 2
+            if closers < 0:
+                raise ValueError("unclosed brackets")
+            enclosing.append((event, nodes))
+            nodes, anchors[event.anchor] = [], _MISSHAPEN
+        elif isinstance(event, yaml.CollectionEndEvent):
+            node = _merged(nodes) if isinstance(event, yaml.MappingEndEvent) else nodes
+            start, nodes = enclosing.pop()
+            nodes.append(node)
+            anchors[start.anchor] = node
+        elif isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise ValueError("unknown alias")
+            nodes.append(anchors[event.anchor])
+    (document,) = nodes
+    return document
+
+
+def _merged(keys_and_values: list[Node]) -> Node:
+    pairs = zip(keys_and_values[::2], keys_and_values[1::2], strict=True)
+    fields = {key.value: value for key, value in pairs if isinstance(key, yaml.ScalarEvent)}
+    merged = fields.pop("<<", [])
+    for defaults in merged if isinstance(merged, list) else [merged]:
+        if not isinstance(defaults, dict):
+            return _MISSHAPEN
+        fields = defaults | fields
+    return fields
 
 
-def _document(text: str) -> dict[str, yaml.Node]:
-    """Extreme nesting would crash the C parser, and the task with it, so a long text is measured first."""
-    events = yaml.parse(text, _LOADER) if len(text) > _DEEPEST_NESTING else ()
-    steps = (
-        isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent) for event in events
+def _stage(fields: dict[str, Node], in_detail: bool) -> tuple:
+    deps, outs = _mappings(fields.get("deps")), _mappings(fields.get("outs"))
+    if not in_detail:
+        return list(map(_item, deps)), list(map(_item, outs))
+    command = fields.get("cmd")
+    command = "\n".join(filter(None, map(_text, command))) if isinstance(command, list) else _text(command)
+    return (
+        [_item(dep) | {"origin": _origin(dep)} for dep in deps],
+        [_item(out) | {"storage": _storage(out)} for out in outs],
+        (command, _text(fields.get("wdir")), _flag(fields.get("frozen"))),
     )
-    if any(depth > _DEEPEST_NESTING for depth in accumulate(steps)):
-        raise ValueError("nested too deeply")
-    return _mapping(yaml.compose(text, _LOADER))
-
-
-def _plain(node: yaml.Node) -> dict | list | str | None:
-    if node.id == "mapping":
-        return {name: _plain(value) for name, value in _mapping(node).items()}
-    if node.id == "sequence":
-        return [_plain(element) for element in node.value]
-    return None if _is_null(node) else node.value
 
 
-def _items(node: yaml.Node | None) -> list[dict]:
-    if _is_null(node):
-        return []
-    if node.id != "sequence":
-        raise ValueError("expected a list")
-    return [_item(_mapping(element)) for element in node.value]
-
-
-def _item(fields: dict[str, yaml.Node]) -> dict:
+def _item(fields: dict[str, Node]) -> dict:
     item = {}
     for name, node in fields.items():
         if (name in _TEXT_FIELDS or name in _INTEGER_FIELDS) and not _is_null(node):
-            if node.id != "scalar":
+            if not isinstance(node, yaml.ScalarEvent):
                 raise ValueError("expected a scalar")
             item[name] = _integer(node) if name in _INTEGER_FIELDS else node.value
     if "path" not in item:
@@ -124,18 +161,31 @@ def _item(fields: dict[str, yaml.Node]) -> dict:
     return item
 
 
-def _mapping(node: yaml.Node | None) -> dict[str, yaml.Node]:
-    if node is None or node.id != "mapping":
+def _origin(dep: dict[str, Node]) -> tuple:
+    """An imported input names its origin beside its path, or in a mapping under ``repo``."""
+    fields = dep["repo"] | dep if isinstance(dep.get("repo"), dict) else dep
+    return *(_text(fields.get(name)) for name in _ORIGIN_TEXTS), _flag(fields.get("update"))
+
+
+def _storage(out: dict[str, Node]) -> tuple:
+    return _flag(out.get("cache")), _flag(out.get("push")), _text(out.get("remote"))
+
+
+def _mapping(node: Node) -> dict[str, Node]:
+    if not isinstance(node, dict):
         raise ValueError("expected a mapping")
-    fields = {key.value: value for key, value in node.value if key.id == "scalar"}
-    merged = fields.pop("<<", None)
-    if merged is not None:
-        for defaults in merged.value if merged.id == "sequence" else [merged]:
-            fields = _mapping(defaults) | fields
-    return fields
+    return node
 
 
-def _integer(node: yaml.ScalarNode) -> int:
+def _mappings(node: Node) -> list[dict[str, Node]]:
+    if _is_null(node):
+        return []
+    if not isinstance(node, list):
+        raise ValueError("expected a list")
+    return list(map(_mapping, node))
+
+
+def _integer(node: yaml.ScalarEvent) -> int:
     if node.style:
         raise ValueError("expected an integer, not quoted text")
     value = int(node.value) if re.fullmatch(_COUNT, node.value) else yaml.safe_load(node.value)
@@ -144,5 +194,13 @@ def _integer(node: yaml.ScalarNode) -> int:
     return value
 
 
-def _is_null(node: yaml.Node | None) -> bool:
-    return node is None or (node.id == "scalar" and not node.style and node.value in _NULLS)
+def _text(node: Node) -> str | None:
+    return node.value if isinstance(node, yaml.ScalarEvent) and not _is_null(node) else None
+
+
+def _flag(node: Node) -> bool | None:
+    return _FLAGS.get((_text(node) or "").lower())
+
+
+def _is_null(node: Node) -> bool:
+    return node is None or (isinstance(node, yaml.ScalarEvent) and not node.style and node.value in _NULLS)

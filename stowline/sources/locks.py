@@ -14,14 +14,19 @@ from stowline.sources import lock_yaml
 STAGES_TYPE = from_arrow_type(lock_yaml.STAGES)
 
 
-def parse_locks(revisions: DataFrame) -> DataFrame:
+def parse_locks(revisions: DataFrame, in_detail: bool = False) -> DataFrame:
     """Add ``stages``, an array of (stage, deps, outs), parsed from ``lock_text``.
 
     For an unreadable lock ``stages`` is null. Only then is ``lock_text`` kept, for quarantine.
+    ``in_detail`` also reads what manifests don't need, which is slower: a stage's ``settings``, an
+    input's ``origin`` and an output's ``storage``.
     """
+    if in_detail:
+        parse = F.arrow_udf(lock_yaml.parse_batch_in_detail, from_arrow_type(lock_yaml.DETAILED_STAGES))
+    else:
+        parse = F.arrow_udf(lock_yaml.parse_batch, STAGES_TYPE)
     # Marked non-deterministic only so that a filter on the result doesn't parse a second time.
-    parse = F.arrow_udf(lock_yaml.parse_batch, STAGES_TYPE).asNondeterministic()
-    parsed = revisions.withColumn("stages", parse("lock_text"))
+    parsed = revisions.withColumn("stages", parse.asNondeterministic()("lock_text"))
     return parsed.withColumn("lock_text", F.when(F.col("stages").isNull(), F.col("lock_text")))
 
 
@@ -46,22 +51,14 @@ def stage_outputs(locks: DataFrame) -> DataFrame:
 
 
 def stage_inputs(locks: DataFrame) -> DataFrame:
-    """One row per input: stage, dep_no, dep_path, dep_hash, size_bytes and nfiles."""
-    return _stage_items(locks, "deps", "dep")
+    """One row per input of locks parsed in detail: stage, dep_no, dep_path, dep_hash, size_bytes, nfiles and origin.
 
-
-def stage_settings(revisions: DataFrame) -> DataFrame:
-    """One row per stage of each readable ``lock_text``, with the variant ``settings``.
-
-    That holds all keys of the stage, such as ``cmd``, ``params``, the flags of its outputs and the
-    origins of its inputs. Manifests don't need them, so :func:`parse_locks` leaves them out.
+    The origin's columns are repo, rev, rev_lock, url and update.
     """
-    as_json = F.arrow_udf(lock_yaml.stages_as_json, "string")
-    stages = F.try_variant_get(F.parse_json(as_json("lock_text")), "$", "map<string,variant>")
-    return revisions.select("*", F.explode(stages).alias("stage", "settings")).drop("lock_text")
+    return _stage_items(locks, "deps", "dep", "item.origin.*")
 
 
-def _stage_items(locks: DataFrame, items: str, prefix: str) -> DataFrame:
+def _stage_items(locks: DataFrame, items: str, prefix: str, *details: str) -> DataFrame:
     kept = [name for name in locks.columns if name not in ("stages", "lock_text")]
     stages = locks.select(*kept, F.explode("stages").alias("step"))
     listed = stages.select(*kept, "step.stage", F.posexplode(f"step.{items}").alias("no", "item"))
@@ -73,4 +70,5 @@ def _stage_items(locks: DataFrame, items: str, prefix: str) -> DataFrame:
         item_hash(F.col("item")).alias(f"{prefix}_hash"),
         F.col("item.size").alias("size_bytes"),
         "item.nfiles",
+        *details,
     )

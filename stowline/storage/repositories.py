@@ -1,6 +1,7 @@
 """Versioned repositories: given tables, plus the commits and branch moves saved on top of them."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from stowline.sources.tables import REPO_BRANCHES, REPO_COMMITS, REPO_OBJECTS
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import KeyedTable, SavedTables
 
+_METADATA = "map<string,string>"
+_SAVED_COMMITS = f"{REPO_COMMITS.schema}, metadata {_METADATA}"
 _HEADS = KeyedTable(
     "heads", f"{REPO_BRANCHES.schema}, version int", merge=lambda heads: last_per_key(heads, BRANCH, ["version"])
 )
@@ -37,7 +40,7 @@ class Repositories:
         moved = _HEADS.read(saved).drop("version")
         unmoved = self.branches.join(moved, list(BRANCH), "left_anti")
         return Repositories(
-            self.commits.unionByName(saved.read("commits", REPO_COMMITS.schema)),
+            self.commits.unionByName(saved.read("commits", _SAVED_COMMITS), allowMissingColumns=True),
             unmoved.unionByName(moved.dropna(subset="commit_id")),
             self.objects.unionByName(saved.read("objects", REPO_OBJECTS.schema)),
         )
@@ -45,11 +48,12 @@ class Repositories:
 
 @dataclass(frozen=True)
 class CommitNote:
-    """Why, by whom and when (default: the time of saving) commits are made."""
+    """Why, by whom and when (default: the time of saving) commits are made, with any further ``metadata``."""
 
     message: str
     committer: str | None = None
     created_at: datetime | None = None
+    metadata: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not (self.message or "").strip():
@@ -67,8 +71,10 @@ def add_commits(
     """Write commits (commit_id, repo, parents), their trees, and the ``heads`` that move to them.
 
     None of it shows before ``saved.commit()``, so a head never points at half a tree. Returns the
-    trees as written, with any further columns that they have.
+    trees as written, with any further columns that they have. A commit's own ``metadata`` adds to the note's.
     """
+    own = F.col("metadata") if "metadata" in commits.columns else F.create_map().cast(_METADATA)
+    noted = F.create_map(*(F.lit(text) for pair in note.metadata.items() for text in pair)).cast(_METADATA)
     described = commits.select(
         "commit_id",
         "repo",
@@ -76,6 +82,7 @@ def add_commits(
         F.lit(note.committer).cast("string").alias("committer"),
         F.lit(note.message).alias("message"),
         F.lit(note.created_at or datetime.now(UTC)).alias("created_at"),
+        F.map_concat(F.map_filter(noted, lambda key, _: ~F.map_contains_key(own, key)), own).alias("metadata"),
     )
     writes = [lambda: saved.append("objects", trees), lambda: saved.append("commits", described)]
     if heads is not None:

@@ -35,6 +35,10 @@ class SavedLedger:
         """job_key and the sixteen job fields of every job."""
         return self.entries().where(~F.col("removed")).select("job_key", *JOB_FIELDS)
 
+    def version(self) -> int:
+        """How many changes have been saved."""
+        return SavedTables(self.spark, self.path).version
+
     def entries(self) -> DataFrame:
         """Jobs and removal marks, with their versions."""
         return _ENTRIES.read(SavedTables(self.spark, self.path))

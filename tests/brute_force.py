@@ -19,6 +19,7 @@ from tests.support import read_rows, run_sql
 
 File = namedtuple("File", "revision stage out_no output path hash")
 
+FLAGS = {"true": True, "false": False}
 RDF_FORMATS = {"nt": "ntriples", "nq": "nquads", "ttl": "turtle", "rdf": "rdfxml", "owl": "rdfxml"}
 TYPES_BY_PATTERN = {
     **{
@@ -35,7 +36,8 @@ IRI = r'<[^<>"\x00-\x20]*>'
 NODE = rf"(?:{IRI}|_:[A-Za-z0-9_-]+)"
 ESCAPE = r"\\[tbnrf\"'\\]|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}"
 LITERAL = rf'"(?:[^"\\]|{ESCAPE})*"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^{IRI})?'
-STATEMENT = re.compile(r"[ \t\r]*".join(["", NODE, IRI, f"(?:{NODE}|{LITERAL})", f"{NODE}?", r"\.", "(?:#.*)?"]), re.S)
+TERMS = [f"({NODE})", f"({IRI})", f"({NODE}|{LITERAL})", f"({NODE})?"]
+STATEMENT = re.compile(r"[ \t\r]*".join(["", *TERMS, r"\.", "(?:#.*)?"]), re.S)
 
 
 class Number(str):
@@ -149,6 +151,10 @@ def decoded_lines(blob):
     return text.removesuffix("\n").split("\n") if text else []
 
 
+def resolved(term):
+    return term and re.sub(r"\A<(?![A-Za-z][A-Za-z0-9+.-]*:)", "<http://base.example/", term)
+
+
 def describe_term(term):
     """Kind, value, language and datatype."""
     if not term.startswith('"'):
@@ -288,7 +294,9 @@ class BruteForce:
     def lock_inputs(self):
         for revision in self._readable:
             for stage, no, item in self._outputs(revision, "deps"):
-                yield revision["revision_id"], stage, no, *item.values()
+                fields = yaml.load(revision["lock_text"], TextLoader)["stages"][stage]["deps"][no]
+                origin = (fields.get(name) for name in ("repo", "rev", "rev_lock", "url"))
+                yield revision["revision_id"], stage, no, *item.values(), *origin, FLAGS.get(fields.get("update"))
 
     def lock_stages(self):
         for revision in self._readable:
@@ -324,6 +332,53 @@ class BruteForce:
                 seen |= level
                 level, distance = {reader for stage in level for reader in readers[stage]} - seen, distance + 1
 
+    def output_provenance(self):
+        for dataset, revision in self._latest.items():
+            writers, outside, found = defaultdict(set), defaultdict(list), defaultdict(list)
+            for reader, _, dep in self._outputs(revision, "deps"):
+                holders = {
+                    writer
+                    for writer, _, out in self._outputs(revision)
+                    if writer != reader and (clean(dep["path"]) + "/").startswith(clean(out["path"]) + "/")
+                }
+                writers[reader] |= holders
+                outside[reader] += [] if holders else [dep]
+            for start, _, out in self._outputs(revision):
+                level, seen, distance = {start}, set(), 0
+                while level:
+                    for dep in (dep for stage in level for dep in outside[stage]):
+                        found[out["path"], dep["path"]].append((dep["hash"], distance))
+                    seen |= level
+                    level, distance = {writer for stage in level for writer in writers[stage]} - seen, distance + 1
+            for paths, sources in found.items():
+                hashes, distances = zip(*sources, strict=True)
+                yield dataset, *paths, min(filter(None, hashes), default=None), min(distances)
+
+    def dataset_graph_load(self):
+        first_paths = {}
+        for dataset, revision in self._latest.items():
+            for path, content_hash in sorted({(file.path, file.hash) for file in revision["files"]}):
+                blob = self._blobs.get(key_of(content_hash))
+                if blob and rdf_format(path) in ("ntriples", "nquads"):
+                    lines = decoded_lines(blob | {"file_path": path}) or []
+                    matches = [STATEMENT.fullmatch(line) for line in lines if line.lstrip(" \t\r")[:1] not in ("", "#")]
+                    for match in matches if all(matches) else []:
+                        *triple, graph = map(resolved, match.groups())
+                        first_paths.setdefault((dataset, graph or f"<http://graph.example/{dataset}>", *triple), path)
+        return [(*statement, path) for statement, path in first_paths.items()]
+
+    def dataset_publish(self):
+        branches = read_rows(self._data_dir, tables.REPO_BRANCHES)
+        heads = {branch["repo"]: branch["commit_id"] for branch in branches if branch["branch_name"] == "main"}
+        trees = grouped(read_rows(self._data_dir, tables.REPO_OBJECTS), lambda row: row["commit_id"])
+        for dataset, revision in self._latest.items():
+            hashes = (min((f.path, f.hash) for f in files) for files in grouped(revision["files"], lambda f: f.path).values())
+            new = {path: (value, self._stored(value)) for path, value in hashes if path and self._stored(value) is not None}
+            old = {row["object_path"]: (row["checksum"], row["size_bytes"]) for row in trees[heads.get(dataset)]}
+            for path, content in (old | new).items() if new else ():
+                kind = "added" if path not in old else "unchanged" if old[path] == content else "changed"
+                yield dataset, path, *content, kind if path in new else "kept", revision["rev"]
+
     def missing_objects(self):
         for content_hash, files in grouped(self._files, lambda file: file.hash).items():
             if self._stored(content_hash) is None:

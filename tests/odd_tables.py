@@ -44,7 +44,7 @@ def build(seed: int) -> dict[str, list]:
     random = Random(seed)
     commits = _commits(random)
     return {
-        "dataset_revisions": [_revision(random, no) for no in range(60)],
+        "dataset_revisions": [*(_revision(random, no) for no in range(60)), _importing_revision(60)],
         "dir_listings": [(value, _listing(random)) for value in DIR_HASHES[1:12]] + _broken_listings(),
         "bucket_objects": _with_repeats(random, _bucket_objects(random)),
         "content_blobs": _blobs(random),
@@ -123,6 +123,13 @@ def _revision(random: Random, no: int) -> tuple:
     )
 
 
+def _importing_revision(no: int) -> tuple:
+    """The only revision of a dataset that has a repository, an imported input and RDF files in the cache."""
+    outs = ", ".join(f"{{path: {folder}a.nt, md5: {value}}}" for folder, value in zip(FOLDERS, FILE_HASHES))
+    lock = f"stages: {{get: {{deps: [{{path: in, repo: r, rev_lock: 0a1, update: true}}], outs: [{outs}]}}}}"
+    return no, REPOS[0], "r0", NOW, f"https://code.example/org/{REPOS[0]}#r0", None, lock, None, None
+
+
 def _listing(random: Random) -> str:
     def element():
         entry = {

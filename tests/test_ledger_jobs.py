@@ -107,16 +107,16 @@ def test_submission_survives_a_stop_and_is_not_repeated(spark, ledger, tmp_path,
 
     with stop_before_commit():
         submit("first")
-    assert submit("first").figures == {"submitted": 2, "unsupported": 1}
-    requests = [json.loads(line)["source"] for line in lines_in(tmp_path / "first/requests")]
+    assert submit("first").figures == {"submission": 2, "submitted": 2, "unsupported": 1}
+    assert submit("first").figures == {"submission": 3, "submitted": 0, "unsupported": 1}
+    written = tmp_path / "first/submission-00000002"
+    requests = [json.loads(line)["source"] for line in lines_in(written / "requests")]
     assert sorted(requests) == ["s3://b/3", "s3://stage/1.nt.gz"]
-    assert_same_rows(
-        spark.read.parquet(str(tmp_path / "first/staging_copies")), [("s3://b/1", "s3://stage/1.nt.gz", 1)]
-    )
-    assert_same_rows(spark.read.parquet(str(tmp_path / "first/unsupported")).select("file_path"), [("b.hdt",)])
+    assert_same_rows(spark.read.parquet(str(written / "staging_copies")), [("s3://b/1", "s3://stage/1.nt.gz", 1)])
+    assert_same_rows(spark.read.parquet(str(written / "unsupported")).select("file_path"), [("b.hdt",)])
     assert statuses(ledger) == {"s3://b/1": "submitted", "s3://b/3": "submitted"}
     assert submit("second").figures["submitted"] == 0
-    assert lines_in(tmp_path / "second/requests") == []
+    assert lines_in(tmp_path / "second/submission-00000004/requests") == []
     objects = frame(spark, BUCKET_OBJECTS, [])
     assert loading.plan_staging(candidates, objects, str(tmp_path), staging_folder=None).rows.isEmpty()
 
@@ -135,3 +135,27 @@ def test_answers_that_are_no_reports_are_quarantined(spark, tmp_path):
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "other_answers")), [(1, "b", '{"payload": {"overallStatus": null}}')]
     )
+
+
+def test_submitted_jobs_get_their_load_ids_and_can_then_be_followed(spark, ledger, tmp_path, stop_before_commit):
+    requested = [(1, "g1", 30), (2, "g2", 10), (3, "g3", 20)]
+    rows = [(no, "e", "s3://b/f", "f.nt", graph, "d", "s", datetime.fromtimestamp(at, UTC)) for no, graph, at in requested]
+    candidates, output = frame(spark, LOAD_CANDIDATES, rows), str(tmp_path)
+    ledger.apply(writes(spark, (1, "old", "failed")))
+    loading.submit_loads(candidates, ledger, output, settings=SETTINGS, now=9)
+    running = {"status": "LOAD_IN_PROGRESS", "fullUri": "s3://b/f"}
+    answers = polls(spark, y=running, x=running, old=running, stray={"fullUri": "s3://b/other"})
+
+    with stop_before_commit():
+        loading.attach_load_ids(candidates, ledger, answers, output)
+    result = loading.attach_load_ids(candidates, ledger, answers, output)
+    assert result.figures == {"attached_jobs": 2, "waiting_jobs": 1, "unclaimed_loads": 1}
+    expected = [(1, None, "submitted"), (2, "x", "running"), (3, "y", "running")]
+    assert_same_rows(result.rows.select("candidate_id", "load_id", "status"), expected)
+    attached = bag(ledger.jobs())
+    loading.attach_load_ids(candidates, ledger, answers, output)
+    assert bag(ledger.jobs()) == attached
+
+    ledger_jobs.refresh(ledger, polls(spark, x={"status": "LOAD_COMPLETED"}))
+    expected = [(None, "failed", None), ("g1", "submitted", None), ("g2", "completed", 500), ("g3", "running", 500)]
+    assert_same_rows(ledger.jobs().select("graph_uri", "status", "started_at"), expected)

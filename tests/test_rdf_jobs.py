@@ -1,6 +1,7 @@
 """The entry points that build, merge and query triple stores, and sort text."""
 
 import csv
+import gzip
 import io
 import json
 from random import Random
@@ -9,9 +10,11 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.jobs import rdf
+from stowline.jobs import graph_loading, rdf
 from stowline.operators import patterns
 from stowline.sources.ntriples import TRIPLE
+from stowline.sources.tables import CONTENT_BLOBS
+from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.statement_tables import read_bad_lines
 from stowline.storage.triple_store import TripleStore
@@ -146,3 +149,74 @@ def test_sorting_keeps_every_line_and_the_original(spark, tmp_path):
     assert original.read_bytes() == "\n".join(lines).encode()
     rdf.sort_text(spark, str(path))
     assert lines_in(path) == sorted(lines, key=str.encode)
+
+
+def test_files_with_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
+    folder = tmp_path / "50% a+b"
+    (folder / ".old").mkdir(parents=True)
+    for name in ("a.nt", "_c.nt", ".old/d.nt", "_SUCCESS", ".gone.nt.crc"):
+        (folder / name).write_text(f"<s> <p> <{name}> .\n")
+    (folder / ".e.nt.gz").write_bytes(gzip.compress(b"<s> <p> <e> ."))
+    store = rdf.build_store(spark, f"{folder}/*.{{nt,gz}}", str(tmp_path / "store"), base_iri=BASE)
+    assert_same_rows(store.decoded().select("obj"), [("<x:a.nt>",), ("<x:_c.nt>",), ("<x:e>",)])
+    (folder / "marked").write_text("\ufeffz\nz\n")
+    rdf.sort_text(spark, str(folder))
+    assert lines_in(folder) == [*(f"<s> <p> <{name}> ." for name in (".old/d.nt", "_c.nt", "a.nt", "e")), "z", "\ufeffz"]
+
+
+def test_a_sort_that_stops_between_its_renames_can_be_repeated(spark, tmp_path, monkeypatch):
+    path, rename = tmp_path / "_text", Location.rename
+    path.write_text("b\na\n")
+
+    def rename_unless_last(source, target):
+        if str(target) == str(path):
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "rename", rename_unless_last)
+        rdf.sort_text(spark, str(path))
+    assert not path.exists()
+    rdf.sort_text(spark, str(path))
+    assert lines_in(path) == ["a", "b"]
+
+
+def test_text_that_is_no_term_is_written_as_a_literal(spark, tmp_path):
+    query = "SELECT subj, 'hello' AS x, '<b>old</b>' AS y FROM {triples}"
+    graph = patterns.StatementTable(statements(spark, FACTS[:1]))
+    rdf.run_query(spark, graph, str(tmp_path), query=query, formats=["json", "tsv"])
+    (binding,) = (row for piece in pieces(tmp_path / "json") for row in json.loads(piece)["results"]["bindings"])
+    assert binding["x"] == {"type": "literal", "value": "hello"}
+    assert '<x:a>\t"hello"\t"<b>old</b>"' in lines_in(tmp_path / "tsv")
+
+
+def test_an_unbound_variable_takes_a_later_optional_match(spark):
+    facts = [(node, "<is>", "<thing>") for node in "abc"] + [("a", "<label>", "1"), ("a", "<alt>", "2"), ("b", "<alt>", "3")]
+    graph = patterns.StatementTable(statements(spark, facts))
+    things = patterns.solutions(graph, ("?x", "<is>", "<thing>"))
+    labelled = patterns.optional(things, patterns.solutions(graph, ("?x", "<label>", "?name")))
+    alternatives = patterns.solutions(graph, ("?x", "<alt>", "?name"))
+    assert_same_rows(patterns.optional(labelled, alternatives), [("a", "1"), ("b", "3"), ("c", None)])
+    assert_same_rows(patterns.having(labelled, alternatives), [("b", None)])
+    assert_same_rows(patterns.without(alternatives, labelled), [("a", "2")])
+
+
+def test_graphs_are_loaded_file_by_file_and_once(spark, tmp_path, stop_before_commit):
+    contents = {"aa": b"<s> <p> <o> .\n<s> <p> <o> <g> .", "bb": b"<s> <p> <b> .\nbad"}
+    blobs = frame(spark, CONTENT_BLOBS, [(f"files/md5/{key}/", None, content) for key, content in contents.items()])
+    named = [("d", "a.nq", "aa"), ("d", "a.nq.gz", "aa"), ("d", "b.nt", "bb"), ("d", "c.nt", "cc"), ("d", "d.csv", "aa")]
+    files = frame(spark, "dataset string, file_path string, file_hash string", named)
+
+    def load(**options):
+        return graph_loading.load_graphs(files, blobs, str(tmp_path), base_iri=BASE, graph_prefix="g:", **options)
+
+    with stop_before_commit():
+        load()
+    assert_same_rows(load().rows.select("graph_term", "obj"), [("<g:d>", "<x:o>"), ("<x:g>", "<x:o>")])
+    failed = SavedTables(spark, tmp_path).read("failed_files", "file_path string, reason string")
+    assert_same_rows(failed, [("a.nq.gz", "undecodable"), ("b.nt", "bad line 2"), ("c.nt", "missing")])
+    assert load(fail_on_error=False).figures == {"loaded_files": 1, "failed_files": 2}
+    saved = SavedTables(spark, tmp_path)
+    assert saved.read("loaded", "obj string").count() == 3
+    completed = graph_loading.FILE_LOADS.read(saved).where("status = 'completed'").select("file_path", "records")
+    assert_same_rows(completed, [("a.nq", 2), ("b.nt", 1)])

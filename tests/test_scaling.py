@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.jobs.manifests import find_orphans
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
@@ -15,7 +16,7 @@ from stowline.plans import ledger, manifests, rdf, transfers, versioning
 from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
 from stowline.sources.locks import parse_locks
-from stowline.sources.tables import DIR_LISTINGS
+from stowline.sources.tables import BUCKET_OBJECTS, DIR_LISTINGS
 from tests.support import assert_same_rows, frame
 
 
@@ -86,6 +87,29 @@ def test_directories_nest_beyond_the_session_limits_on_recursion(spark, configur
     assert_same_rows(files.select("file_path"), [("/".join("d" * depth),) for depth in range(1, 13)] * 300)
 
 
+def listings_of(spark, entries_by_hash: dict[str, list[tuple]]) -> DataFrame:
+    texts = (json.dumps([{"relpath": path, "md5": value} for path, value in entries]) for entries in entries_by_hash.values())
+    return frame(spark, DIR_LISTINGS, zip(entries_by_hash, texts, strict=True))
+
+
+def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys):
+    listings = listings_of(spark, {"0.dir": [("sub.hdt", "1.dir"), ("a.nt", "a")], "1.dir": [("/", "b")], "2.dir": []})
+    locks = parse_locks(frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 0.dir}]}}",)] * 50))
+    expansion = expand_directories(locks, listings)
+    assert_same_rows(expansion.listing_states(), [("0.dir", True), ("1.dir", True)])
+    assert expansion.walks.count() == 2
+    stores = expansion.files(named=lambda path: path.endswith(".hdt"))
+    assert re.search(r"DataFilters: [^\n]*relpath|Filter [^\n]*EndsWith\(relpath", final_plan(stores, capsys))
+    assert_same_rows(stores.select("file_path"), [("d/sub.hdt",)] * 50)
+
+
+def test_orphans_are_found_without_listing_the_paths_through_shared_directories(spark):
+    listings = listings_of(spark, {f"{no}.dir": [(name, f"{no + 1}.dir") for name in "ab"] for no in range(10, 40)})
+    revisions = frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 10.dir}]}}",)])
+    stored = frame(spark, BUCKET_OBJECTS, [{"object_key": f"files/md5/{no}/.dir"} for no in (40, 41)])
+    assert_same_rows(find_orphans(revisions, listings, stored).rows.select("object_key"), [("files/md5/41/.dir",)])
+
+
 def test_join_keys_must_have_one_type(spark):
     with pytest.raises(TypeError):
         skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])

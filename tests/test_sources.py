@@ -1,20 +1,28 @@
-"""Readers of locks, stored objects and text. Broken input is made up for the tests."""
+"""Readers of locks, listings, loader answers, stored objects and text. Broken input is made up for the tests."""
 
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
+import time
 from random import Random
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stowline.jobs.stored_objects import scan_content, scan_text_objects
+from stowline.operators.lineage import describe_stages
+from stowline.sources import blobs as blob_source
 from stowline.sources import lock_yaml, ntriples
 from stowline.sources.blobs import decode_objects, text_lines
-from stowline.sources.tables import CONTENT_BLOBS
+from stowline.sources.listings import parse_listings
+from stowline.sources.locks import parse_locks
+from stowline.sources.polls import parse_polls
+from stowline.sources.tables import CONTENT_BLOBS, DIR_LISTINGS
 from stowline.sources.text_files import read_ranked_lines
 from tests.support import assert_same_rows, frame
 
@@ -142,8 +150,10 @@ def test_content_tree_is_checked_from_a_folder(spark, tmp_path):
         (root / key).parent.mkdir(parents=True)
         (root / key).write_bytes(stored)
         expected.append((key, digest, len(stored), hashlib.md5(stored).hexdigest(), named == stored))
-    (root / "50% stray").write_bytes(b"x")
-    expected.append(("50% stray", None, 1, hashlib.md5(b"x").hexdigest(), None))
+    for name in ("50% stray", "_hidden", *(f"many/.{no}/x" for no in range(70))):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(b"x")
+        expected.append((name, None, 1, hashlib.md5(b"x").hexdigest(), None))
     assert_same_rows(scan_content(spark, str(root)), expected)
 
 
@@ -159,3 +169,58 @@ def test_predicate_filter_sees_relative_spellings_and_ignores_mentions(spark):
     texts = ["<s> <p> <o1> .", "<s> <http://b/p> <o2> .", "<s> <q> <p> ."]
     found = ntriples.statements(frame(spark, "line_text string", zip(texts)), "http://b/", ["<http://b/p>"])
     assert_same_rows(found.select("obj"), [("<http://b/o1>",), ("<http://b/o2>",)])
+
+
+def test_parameters_may_nest_and_alias_without_bound(spark):
+    deep = "[" * 5000 + "]" * 5000
+    doubling = ", ".join(f"&a{no + 1} {{<<: [*a{no}, *a{no}], k: [*a{no}, *a{no}]}}" for no in range(60))
+    texts = [
+        f"stages: {{s: {{cmd: [make, test], params: {params}, outs: [{{path: p, push: no}}]}}}}"
+        for params in (deep, f"[&a0 {{}}, {doubling}]", "&loop [*loop]")
+    ]
+    locks = parse_locks(frame(spark, "revision_id int, lock_text string", enumerate(texts)), in_detail=True)
+    assert_same_rows(describe_stages(locks), [(no, "s", "make\ntest", None, False, 1, []) for no in range(3)])
+
+
+def test_an_origin_may_be_nested_under_repo():
+    text = "stages: {s: {deps: [{path: p, repo: {url: u, rev_lock: 012}}]}}"
+    assert lock_yaml.parse_any(text, in_detail=True)[0][1] == [{"path": "p", "origin": (None, None, "012", "u", None)}]
+
+
+@pytest.mark.parametrize("piece_size", [1, 150])
+def test_listings_read_the_same_in_pieces(spark, data_dir, piece_size):
+    tricky = ['{"files": [{}], "\\u0066iles": [1, {"md5": "],"}, {}], "x": [{}]}', '{"files": [{}], "files": 1}', "[{}, NaN]", "[{},]"]
+    listings = DIR_LISTINGS.read(spark, data_dir).union(frame(spark, DIR_LISTINGS, zip(tricky, tricky, strict=True)))
+    assert_same_rows(parse_listings(listings, piece_size), parse_listings(listings))
+
+
+def test_a_listing_beyond_the_size_of_a_variant_is_parsed_by_several_tasks(spark):
+    entry = json.dumps({"relpath": "x" * 10_000, "md5": "a"}) + ", 0, "
+    text = F.concat(F.lit('{"files": ['), F.repeat(F.lit(entry), F.col("id").cast("int")), F.lit('{"size": 3}]}'))
+    listing = spark.range(14_000, 14_001, numPartitions=1).select(F.lit("a.dir"), text).toDF("dir_hash", "listing_json")
+    parsed = parse_listings(listing)
+    found = parsed.withColumn("task", F.spark_partition_id()).agg(
+        F.count_distinct("entry_no"), F.count("file_md5"), F.max_by("entry_no", "size_bytes"), F.count_distinct("task") > 1
+    )
+    assert_same_rows(found, [(14_001, 14_000, 14_000, True)])
+
+
+def test_json_is_read_alike_in_any_session_and_its_end_cannot_be_forged(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    texts = ['[{"x": 1, "x": 2, "md5": "a"}]', '[{"md5": "a"}],"end-of-document"', '[{"md5": "a"}],"end-of-document"]']
+    parsed = parse_listings(frame(spark, DIR_LISTINGS, zip("abc", texts, strict=True)))
+    assert_same_rows(parsed.select("dir_hash", "is_readable"), [("a", True), ("b", False), ("c", False)])
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    answer = '{"x": 1, "x": 2, "payload": %s}' % json.dumps({"overallStatus": {"startTime": 9 * 10**12}})
+    started = parse_polls(frame(spark, "response_json string", [(answer,)])).select(F.unix_seconds("start_time"))
+    assert_same_rows(started, [(9 * 10**12,)])
+
+
+def test_many_members_decode_in_about_the_time_of_the_standard_reader():
+    content = gzip.compress(Random(0).randbytes(8000).hex().encode() + b"\n") * 4000
+    start = time.process_time()
+    text = "\n".join(blob_source._text_blocks(memoryview(content), "gz", blob_source.BLOCK_BYTES))
+    middle = time.process_time()
+    with gzip.GzipFile(fileobj=pa.BufferReader(content)) as standard:
+        assert text + "\n" == standard.read().decode()
+    assert middle - start < 5 * (time.process_time() - middle)

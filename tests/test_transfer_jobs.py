@@ -59,7 +59,9 @@ def test_move_keeps_the_destination_and_thins_the_source(spark, sides, tmp_path)
 
     transfers.copy(*sides, str(tmp_path), move=True)
     assert keys("inventory") == {"new", "stale", "touched", "edited", "x.tmp", "y.tmp"}
-    assert keys("source_inventory") == {"edited"}
+    assert keys("source_inventory") == set()
+    transfers.copy(*sides, str(tmp_path), options=TransferOptions(["- *.tmp"]), move=True)
+    assert keys("source_inventory") == {"x.tmp"} and "x.tmp" not in keys("inventory")
 
 
 def test_check_writes_the_mismatches(spark, sides, tmp_path):

@@ -58,7 +58,7 @@ def test_commit_survives_a_stop_and_is_not_repeated(spark, given, current, tmp_p
     with stop_before_commit():
         commit(*changes)
     assert tree(current(), "main") == TREES["main"]
-    assert commit(*changes).figures == {"unknown_branch_changes": 1}
+    assert commit(*changes).figures == {"unknown_branch_changes": 1, "uploads_without_address": 1}
     assert commit(*changes, (2, "main", "new", "outdated")).rows.isEmpty()
     assert (tree(current(), "main"), new_parents(current())) == ({"new": "6"}, [["main"]])
     commit(*changes, (3, "main", "late", "3"))
@@ -127,3 +127,34 @@ def test_log_pages_and_diff_prefix(spark, given):
         spark, "repo string, branch_name string, left_id string, right_id string", [("r", "b", "main", "calm")]
     )
     assert_same_rows(snapshots.diff_trees(pairs, given.objects, prefix="d/d/"), [("r", "b", "d/d/f", "added", None, 1)])
+
+
+def test_publishing_commits_once_with_metadata(spark, given, current, tmp_path, stop_before_commit):
+    rows = [("r", "v2", "d/f", "aaa"), ("r", "v2", "lost", "zzz"), ("fresh", "v1", "x", "aaa")]
+    files = frame(spark, "dataset string, rev string, file_path string, file_hash string", rows)
+    inventory = frame(spark, BUCKET_OBJECTS, [("v", "files/md5/aa/a", 7, None, WHEN)])
+    note = CommitNote("Test", metadata={"by": "nightly", "source_rev": "overruled"})
+
+    def publish():
+        return versioning.publish_datasets(given, files, inventory, str(tmp_path), store_uri="s3://v", note=note)
+
+    with stop_before_commit():
+        publish()
+    assert tree(current(), "main") == TREES["main"]
+    assert publish().figures == {"missing_files": 1}
+    assert_same_rows(publish().rows.select("repo", "change_kind"), [("r", "unchanged"), ("fresh", "unchanged")])
+    assert (tree(current(), "main"), new_parents(current())) == ({"d/f": "aaa", "x": "aaa"}, [[], ["main"]])
+    assert current().commits.where("repo = 'fresh'").first().metadata == {"by": "nightly", "source_rev": "v1"}
+    copies = SavedTables(spark, tmp_path).read("copies", "source_uri string, object_path string")
+    assert_same_rows(copies, [("s3://v/files/md5/aa/a", "d/f"), ("s3://v/files/md5/aa/a", "x")])
+
+
+def test_pages_list_every_repository_once(spark, given):
+    branches = given.branches.union(frame(spark, REPO_BRANCHES, [("B", "main", "gone"), ("a", "dev", "root")]))
+
+    def page(after):
+        listed = history.list_repositories(branches, given.commits, given.objects, "main", amount=2, after=after)
+        return listed.select("repo", "repo_no", "commit_count", "object_count", "has_more")
+
+    assert_same_rows(page(None), [("B", 1, 0, 0, True), ("a", 2, 0, None, True)])
+    assert_same_rows(page("a"), [("r", 3, 5, 1, False)])
