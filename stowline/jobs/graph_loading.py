@@ -69,7 +69,8 @@ def _parsed_lines(files: DataFrame, blobs: DataFrame, base_iri: str) -> DataFram
         F.col("reading").alias("object_key"), F.col("reading").alias("file_path"), "content_bytes"
     )
     blocks = spread(decode_objects(stored), "object_key", "first_line_no")
-    return ntriples.parse_lines(text_lines(blocks), base_iri).withColumnRenamed("object_key", "reading").drop("line_text")
+    lines = text_lines(blocks).withColumnRenamed("object_key", "reading")
+    return ntriples.parse_lines(lines, base_iri).drop("line_text")
 
 
 def _outcomes(files: DataFrame, lines: DataFrame, fail_on_error: bool) -> DataFrame:

@@ -46,8 +46,8 @@ class Expansion:
     def walks(self) -> DataFrame:
         """For each distinct ``out_hash``, every directory at or below it: dir_hash, its path ``below`` and is_cycle."""
         subfolders = self.listings.where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
-        subfolders = materialize(subfolders.hint("rebalance"))
-        return materialize(self.locks.sparkSession.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=subfolders))
+        tables = {"roots": _roots(self.locks), "subfolders": materialize(subfolders.hint("rebalance"))}
+        return materialize(self.locks.sparkSession.sql(_NESTED_FOLDERS, **tables))
 
     @property
     def folders(self) -> DataFrame:

@@ -173,7 +173,7 @@ def graph_sets(expansion: Expansion, registered: DataFrame) -> DataFrame:
 
 
 def _compared_places(expansion: Expansion) -> DataFrame:
-    """Each ``content`` at each ``place``, a directory or an output file, and which of two revisions in a row have it."""
+    """Each directory and output file as ``content`` at a ``place``, and which of two revisions in a row have it."""
     revisions = readable(expansion.locks).select("dataset", *REVISION_ORDER)
     placed = with_position(revisions, ["dataset", *REVISION_ORDER], "place")
     earlier = placed.select(

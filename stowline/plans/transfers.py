@@ -18,7 +18,8 @@ def remote_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that makes the mirror equal to the vault by checksum, temporary files aside."""
     options = transfers.TransferOptions(rules=_SYNC_RULES, checksum=True)
     plan = transfer_jobs.sync(*_vault_and_mirror(spark, data_dir), work_folder(spark, "sync"), options=options).rows
-    return plan.select("object_key", "action", transfers.sent_bytes()).toDF("object_key", "sync_action", "transfer_bytes")
+    sent = plan.select("object_key", "action", transfers.sent_bytes().alias("transfer_bytes"))
+    return sent.withColumnRenamed("action", "sync_action")
 
 
 def remote_copy(spark: SparkSession, data_dir: str) -> DataFrame:

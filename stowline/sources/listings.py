@@ -60,7 +60,7 @@ def _pieces(listings: DataFrame, piece_size: int) -> DataFrame:
     """A short listing is its own only piece, and stays in the task that has read it."""
     text = F.col("listing_json")
     is_long = text.isNotNull() & (F.octet_length(text) > piece_size)
-    short = listings.where(~is_long).select("dir_hash", text, text.alias("piece_json"), F.lit(0).alias("entries_before"))
+    short = listings.where(~is_long).select("dir_hash", text, text, F.lit(0)).toDF(*PIECES.names)
     long = listings.where(is_long).select("dir_hash", text.cast("binary").alias("content"))
     cut = long.mapInArrow(partial(cut_listings, piece_size), from_arrow_schema(PIECES))
     return short.union(spread(cut, "dir_hash", "entries_before"))

@@ -372,8 +372,9 @@ class BruteForce:
         heads = {branch["repo"]: branch["commit_id"] for branch in branches if branch["branch_name"] == "main"}
         trees = grouped(read_rows(self._data_dir, tables.REPO_OBJECTS), lambda row: row["commit_id"])
         for dataset, revision in self._latest.items():
-            hashes = (min((f.path, f.hash) for f in files) for files in grouped(revision["files"], lambda f: f.path).values())
-            new = {path: (value, self._stored(value)) for path, value in hashes if path and self._stored(value) is not None}
+            least = dict(sorted(((file.path, file.hash) for file in revision["files"] if file.path), reverse=True))
+            sized = {path: (value, self._stored(value)) for path, value in least.items()}
+            new = {path: content for path, content in sized.items() if content[1] is not None}
             old = {row["object_path"]: (row["checksum"], row["size_bytes"]) for row in trees[heads.get(dataset)]}
             for path, content in (old | new).items() if new else ():
                 kind = "added" if path not in old else "unchanged" if old[path] == content else "changed"

@@ -138,8 +138,8 @@ def test_answers_that_are_no_reports_are_quarantined(spark, tmp_path):
 
 
 def test_submitted_jobs_get_their_load_ids_and_can_then_be_followed(spark, ledger, tmp_path, stop_before_commit):
-    requested = [(1, "g1", 30), (2, "g2", 10), (3, "g3", 20)]
-    rows = [(no, "e", "s3://b/f", "f.nt", graph, "d", "s", datetime.fromtimestamp(at, UTC)) for no, graph, at in requested]
+    requested = [datetime.fromtimestamp(second, UTC) for second in (30, 10, 20)]
+    rows = [(no, "e", "s3://b/f", "f.nt", f"g{no}", "d", "s", when) for no, when in enumerate(requested, 1)]
     candidates, output = frame(spark, LOAD_CANDIDATES, rows), str(tmp_path)
     ledger.apply(writes(spark, (1, "old", "failed")))
     loading.submit_loads(candidates, ledger, output, settings=SETTINGS, now=9)

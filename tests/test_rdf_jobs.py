@@ -161,7 +161,8 @@ def test_files_with_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
     assert_same_rows(store.decoded().select("obj"), [("<x:a.nt>",), ("<x:_c.nt>",), ("<x:e>",)])
     (folder / "marked").write_text("\ufeffz\nz\n")
     rdf.sort_text(spark, str(folder))
-    assert lines_in(folder) == [*(f"<s> <p> <{name}> ." for name in (".old/d.nt", "_c.nt", "a.nt", "e")), "z", "\ufeffz"]
+    expected = [f"<s> <p> <{name}> ." for name in (".old/d.nt", "_c.nt", "a.nt", "e")]
+    assert lines_in(folder) == [*expected, "z", "\ufeffz"]
 
 
 def test_a_sort_that_stops_between_its_renames_can_be_repeated(spark, tmp_path, monkeypatch):
@@ -191,7 +192,8 @@ def test_text_that_is_no_term_is_written_as_a_literal(spark, tmp_path):
 
 
 def test_an_unbound_variable_takes_a_later_optional_match(spark):
-    facts = [(node, "<is>", "<thing>") for node in "abc"] + [("a", "<label>", "1"), ("a", "<alt>", "2"), ("b", "<alt>", "3")]
+    facts = [(node, "<is>", "<thing>") for node in "abc"]
+    facts += [("a", "<label>", "1"), ("a", "<alt>", "2"), ("b", "<alt>", "3")]
     graph = patterns.StatementTable(statements(spark, facts))
     things = patterns.solutions(graph, ("?x", "<is>", "<thing>"))
     labelled = patterns.optional(things, patterns.solutions(graph, ("?x", "<label>", "?name")))
@@ -204,7 +206,7 @@ def test_an_unbound_variable_takes_a_later_optional_match(spark):
 def test_graphs_are_loaded_file_by_file_and_once(spark, tmp_path, stop_before_commit):
     contents = {"aa": b"<s> <p> <o> .\n<s> <p> <o> <g> .", "bb": b"<s> <p> <b> .\nbad"}
     blobs = frame(spark, CONTENT_BLOBS, [(f"files/md5/{key}/", None, content) for key, content in contents.items()])
-    named = [("d", "a.nq", "aa"), ("d", "a.nq.gz", "aa"), ("d", "b.nt", "bb"), ("d", "c.nt", "cc"), ("d", "d.csv", "aa")]
+    named = [("d", name, name[0] * 2) for name in ("a.nq", "a.nq.gz", "a.csv", "b.nt", "c.nt")]
     files = frame(spark, "dataset string, file_path string, file_hash string", named)
 
     def load(**options):

@@ -88,8 +88,11 @@ def test_directories_nest_beyond_the_session_limits_on_recursion(spark, configur
 
 
 def listings_of(spark, entries_by_hash: dict[str, list[tuple]]) -> DataFrame:
-    texts = (json.dumps([{"relpath": path, "md5": value} for path, value in entries]) for entries in entries_by_hash.values())
-    return frame(spark, DIR_LISTINGS, zip(entries_by_hash, texts, strict=True))
+    rows = [
+        (dir_hash, json.dumps([{"relpath": path, "md5": value} for path, value in entries]))
+        for dir_hash, entries in entries_by_hash.items()
+    ]
+    return frame(spark, DIR_LISTINGS, rows)
 
 
 def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys):

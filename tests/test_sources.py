@@ -189,7 +189,8 @@ def test_an_origin_may_be_nested_under_repo():
 
 @pytest.mark.parametrize("piece_size", [1, 150])
 def test_listings_read_the_same_in_pieces(spark, data_dir, piece_size):
-    tricky = ['{"files": [{}], "\\u0066iles": [1, {"md5": "],"}, {}], "x": [{}]}', '{"files": [{}], "files": 1}', "[{}, NaN]", "[{},]"]
+    tricky = ['{"files": [{}], "\\u0066iles": [1, {"md5": "],"}, {}], "x": [{}]}', '{"files": [{}], "files": 1}']
+    tricky += ["[{}, NaN]", "[{},]"]
     listings = DIR_LISTINGS.read(spark, data_dir).union(frame(spark, DIR_LISTINGS, zip(tricky, tricky, strict=True)))
     assert_same_rows(parse_listings(listings, piece_size), parse_listings(listings))
 
@@ -200,7 +201,10 @@ def test_a_listing_beyond_the_size_of_a_variant_is_parsed_by_several_tasks(spark
     listing = spark.range(14_000, 14_001, numPartitions=1).select(F.lit("a.dir"), text).toDF("dir_hash", "listing_json")
     parsed = parse_listings(listing)
     found = parsed.withColumn("task", F.spark_partition_id()).agg(
-        F.count_distinct("entry_no"), F.count("file_md5"), F.max_by("entry_no", "size_bytes"), F.count_distinct("task") > 1
+        F.count_distinct("entry_no"),
+        F.count("file_md5"),
+        F.max_by("entry_no", "size_bytes"),
+        F.count_distinct("task") > 1,
     )
     assert_same_rows(found, [(14_001, 14_000, 14_000, True)])
 
