@@ -1,14 +1,14 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them again.
 
 Pieces are dealt at random into pools of bounded size, so each pool has the mix of lengths of the
-whole corpus and loses at most part of one sequence to its boundary. A task packs a pool by bin
-completion, starting from the best-fit solution.
+whole corpus. A task packs a pool by bin completion, starting from the best-fit solution. That leaves
+each pool one part-filled sequence, and the pieces of those are pooled and packed again.
 """
 
 import math
-from itertools import accumulate, repeat
+from collections.abc import Callable
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from stowline.llm.rows import unwrap, wrap
 from stowline.operators.keyed import spread
 from stowline.storage.workspace import materialize_measuring
 
+_PLACES = "ticket bigint, length bigint, sequence_id bigint, offset bigint, is_loose boolean"
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096, steps_per_piece: int = 50) -> DataFrame:
     """Add to each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
@@ -32,13 +34,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096, steps_p
     )
     if seen["unfit"]:
         raise ValueError(f"{seen['unfit']} pieces have a length outside 0 to {capacity}")
-    pools = max(math.ceil(seen["count"] / pool_size), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _place(pool, capacity, steps_per_piece * max(len(pool), pool_size))
 
-    dealt = tickets.select("ticket", "length", F.pmod(F.xxhash64("ticket"), F.lit(pools)).alias("pool"))
-    places = spread(dealt, "pool").groupBy("pool").applyInArrow(pack_pool, "ticket long, sequence_id long, offset long")
+    places = _pack_in_pools(tickets, seen["count"], pool_size, pack_pool).drop("length")
     return unwrap(tickets.join(places, "ticket"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
@@ -55,6 +55,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_in_pools(tickets: DataFrame, count: int, pool_size: int, pack_pool: Callable) -> DataFrame:
+    pools = max(math.ceil(count / pool_size), 1)
+    pool = F.pmod(F.xxhash64("ticket", F.lit(count)), F.lit(pools)).alias("pool")
+    places = spread(tickets.select("ticket", "length", pool), "pool").groupBy("pool").applyInArrow(pack_pool, _PLACES)
+    if pools == 1:
+        return places
+    is_loose, is_first = F.col("is_loose"), F.col("ticket") == F.col("sequence_id")
+    places, loose = materialize_measuring(
+        places, pieces=F.count_if(is_loose), sequences=F.count_if(is_loose & is_first)
+    )
+    if 2 * loose["pieces"] > count:
+        return places
+    repacked = _pack_in_pools(places.where(is_loose), loose["pieces"], pool_size, pack_pool)
+    repacked, tight = materialize_measuring(repacked, sequences=F.count_if(is_first))
+    return places.where(~is_loose).union(repacked) if tight["sequences"] < loose["sequences"] else places
+
+
 def _place(pool: pa.Table, capacity: int, steps: int) -> pa.Table:
     """A sequence is named after the ticket of its first piece, which needs no agreement between pools."""
     pool = pool.sort_by("ticket")
@@ -63,8 +80,10 @@ def _place(pool: pa.Table, capacity: int, steps: int) -> pa.Table:
         waiting.setdefault(length, []).append(ticket)
     sequences = pack([length for length in pool["length"].to_pylist() if length], capacity, steps) or [[]]
     sequences[0] += [0] * len(waiting.get(0, ()))
-    places = []
+    emptiest, places = min(sequences, key=sum), []
     for lengths in sequences:
         tickets = [waiting[length].pop() for length in lengths]
-        places += zip(tickets, repeat(tickets[0]), accumulate(lengths, initial=0), strict=False)
-    return pa.table(list(np.array(places, np.int64).T), names=["ticket", "sequence_id", "offset"])
+        for ticket, length, offset in zip(tickets, lengths, accumulate(lengths, initial=0), strict=False):
+            places.append((ticket, length, tickets[0], offset, lengths is emptiest))
+    columns = [pa.array(column) for column in zip(*places, strict=True)]
+    return pa.table(columns, names=["ticket", "length", "sequence_id", "offset", "is_loose"])
