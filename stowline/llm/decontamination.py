@@ -6,8 +6,8 @@ must hold one of its first few, the prefix (Chaudhuri, Ganti and Kaushik, 2006).
 joined to the documents. A match fixes where the window would lie, so length and position rule out
 more candidates, and the rest are verified word by word.
 
-Neither side is broadcast, and documents aren't shuffled: a Bloom filter of bounded size keeps the
-shingles that can't join from leaving the task that reads them.
+The benchmark may have any size, and the search shuffles no document: a Bloom filter of bounded size
+keeps the shingles that can't join from leaving the task that reads them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -61,7 +61,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     occurrences = materialize(occurrences)
     covered = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
     spans = occurrences.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-    named = skew_join(occurrences.select("key", "passage").distinct(), windows.select("passage", "item_id"), ["passage"])
+    passages = occurrences.select("key", "passage").distinct()
+    named = skew_join(passages, windows.select("passage", "item_id").distinct(), ["passage"])
     items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = spans.withColumn("spans", _merged(F.col("spans"))).join(items, "key")
     report = probed.drop("probes").join(hits, "key", "left")
@@ -93,7 +94,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
         .where((width <= n_words) & start.between(0, n_words - width))
     )
     context_start = F.greatest(F.col("position") - overlap.window_words, F.lit(0))
-    stretch = F.slice(F.split(F.col("context").cast("string"), " "), F.greatest(start - context_start + 1, F.lit(1)), width)
+    context = F.split(F.col("context").cast("string"), " ")
+    stretch = F.slice(context, F.greatest(start - context_start + 1, F.lit(1)), width)
     same_words = F.zip_with(stretch, F.split("passage", " "), lambda word, wanted: word.eqNullSafe(wanted))
     contained = _whole_shingles(same_words, F.col("shingle_words")) >= overlap.needed(F.col("n_shingles"))
     return probed, windows, candidates.where(contained).select("key", "start", "width", "passage")
@@ -102,7 +104,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
 def _prefixes(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """The rarest shingles of each distinct window, so many that every occurrence has one of them."""
     distinct = windows.drop("item_id").distinct().withColumn("n_shingles", F.size("shingles"))
-    shingles, sieve = _with_sieve(distinct.select("*", F.posexplode("shingles").alias("offset", "shingle")).drop("shingles"))
+    shingles = distinct.select("*", F.posexplode("shingles").alias("offset", "shingle")).drop("shingles")
+    shingles, sieve = _with_sieve(shingles)
     met = docs.select(over_texts(lambda texts: _shingles(texts, sieve), "array<bigint>", text_of()).alias("met"))
     frequencies = met.select(F.explode("met").alias("shingle")).groupBy("shingle").count()
     rarity = Window.partitionBy("passage").orderBy(F.col("count").asc_nulls_first(), "shingle", "offset")

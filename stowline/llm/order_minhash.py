@@ -83,7 +83,8 @@ def likeness(signature: Column, other: Column) -> Column:
 
 def signature_text(signature: Column) -> Column:
     """A signature as eight lower-case hex digits for each of its values."""
-    return F.lower(F.array_join(F.transform(signature, lambda value: F.lpad(F.hex(value.bitwiseAND(_PLACE)), 8, "0")), ""))
+    digits = F.transform(signature, lambda value: F.lpad(F.hex(value.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def _entry(hashed: Column, place: Column) -> Column:

@@ -113,7 +113,11 @@ class Outline:
             self._text.append(" ")
         if tag in _VOID or (attributes.endswith("/") and not is_block):
             return
-        region, is_furniture = (parent.region, True) if parent.is_furniture else _judge(tag, attributes, parent.region)
+        region, is_furniture = parent.region, True
+        # Some sites wrap the whole page in a form, or in a layout element named after its sidebar.
+        is_wrapped = tag == "main" or (tag == "article" and self._open_tags["form"] and not self.blocks)
+        if is_wrapped or not parent.is_furniture:
+            region, is_furniture = _judge(tag, attributes, parent.region)
         block_tag, content = (tag, []) if is_block else (parent.block_tag, parent.content)
         self._open.append(_Element(tag, region, is_furniture, len(self.blocks), block_tag, content))
         self._open_tags[tag] += 1

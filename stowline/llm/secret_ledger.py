@@ -21,7 +21,6 @@ from stowline.storage.workspace import materialize, materialize_measuring, scrat
 
 _FINDINGS = "array<struct<start: bigint, end: bigint, kind: string, rule: string>>"
 _SCANS = f"blob binary, rules array<string>, findings {_FINDINGS}"
-_MAX_PARTS = 32
 
 
 class SecretLedger:
@@ -62,8 +61,7 @@ class SecretLedger:
         # Spark moves a semi-join with few pending blobs in front of the shuffle, so known text stays where it is.
         unseen = contents.join(pending.select("blob"), "blob", "left_semi").join(pending, "blob")
         self._saved.append("scans", unseen.select("blob", "rules", _findings(self._rules).alias("findings")))
-        if self._saved.part_count("scans") > _MAX_PARTS:
-            self._saved.replace("scans", self._scans())
+        self._saved.compact("scans", _SCANS)
         self._saved.commit()
         return work["pairs"]
 

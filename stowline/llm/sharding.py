@@ -43,7 +43,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, from_files:
     source = wrap(rows) if from_files else materialize(wrap(rows))
     counted = dict(source.groupBy(F.spark_partition_id()).count().collect())
     sizes = [counted.get(partition, 0) for partition in range(max(counted, default=0) + 1)]
-    lane_shards, lane_starts, lane_sizes = _lanes(sum(sizes), shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lane_shards, lane_starts, lane_sizes = _lanes(sum(sizes), shards, tasks)
 
     stride = max(sizes) // len(lane_sizes) + 1
     routes = _routes(communication_matrix(spark, sizes, lane_sizes, seed), stride)

@@ -88,7 +88,8 @@ def spanning_links(fingerprints: DataFrame, count: int, max_distance: int, slice
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``first_key`` of its group."""
-    keyed = materialize(docs.select(document_key().alias("key"), simhash(text_of(), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
+    keyed = materialize(docs.select(document_key().alias("key"), fingerprint))
     classes = keyed.groupBy("fingerprint").agg(F.min("key").alias("key"))
     classes, found = materialize_measuring(classes, count=F.count("*"))
     linked = connected_components(spanning_links(classes, found["count"], max_distance))

@@ -46,7 +46,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def lower(text: str | None) -> str:

@@ -45,7 +45,8 @@ def test_updates_are_those_of_ftrl_proximal():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "held_out"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)]
+    ("query", "label", "folds", "held_out"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_held_out_accuracy(spark, large_dir, query, label, folds, held_out):
     scored = query(spark, large_dir).collect()
@@ -56,12 +57,13 @@ def test_held_out_accuracy(spark, large_dir, query, label, folds, held_out):
         # Half of the junk that is labelled toxic has no toxic word in it, so its labels can't judge a model.
         truth = {no: truth[no] for no, is_prose in sample_rows(large_dir, "labels", "doc_id", "quality") if is_prose}
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in scored if row.held_out and truth.get(row.doc_id) == value]) > 0.95
+        judged = [row for row in scored if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in judged]) > 0.95
 
 
 def test_held_out_labels_are_not_learnt(spark, sample_dir):
     used = {row.doc_id for row in queries.training_labels(spark, sample_dir, (5, 0)).collect()}
-    assert used == {doc_id for (doc_id,) in sample_rows(sample_dir, "labels", "doc_id") if zlib.crc32(b"%d" % doc_id) % 5}
+    assert used == {no for (no,) in sample_rows(sample_dir, "labels", "doc_id") if zlib.crc32(b"%d" % no) % 5}
 
 
 def test_skip_grams_are_learnt_sparsely_over_several_shards(spark):
@@ -90,4 +92,5 @@ def test_odd_rows_and_clashing_columns(spark, odd_docs, no_docs, odd_corpus_dir,
 
 
 def test_dropping_keeps_all_columns(spark, odd_docs):
-    assert_same_rows(toxicity.drop_toxic(odd_docs, toxicity.train_toxicity(odd_docs, frame(spark, LABELS, []))), odd_docs)
+    model = toxicity.train_toxicity(odd_docs, frame(spark, LABELS, []))
+    assert_same_rows(toxicity.drop_toxic(odd_docs, model), odd_docs)

@@ -30,7 +30,8 @@ def brute_force(docs, items):
 
 
 def test_report_agrees_with_sliding_every_window(spark, corpus_dir):
-    docs, items = sample_rows(corpus_dir, "documents", "doc_id", "text"), sample_rows(corpus_dir, "benchmark", "item_id", "text")
+    docs = sample_rows(corpus_dir, "documents", "doc_id", "text")
+    items = sample_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(found), sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, found in brute_force(docs, items)

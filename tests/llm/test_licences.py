@@ -52,10 +52,12 @@ def test_phrases_agree_with_trying_every_place(spark, write_corpus, sample_dir):
 def test_matches_are_chained_across_edits(spark):
     words = words_of(MIT)
     edited = [*words[:20], "acme", "widgets", *words[21:50], *words[52:]]
-    texts = [f"{prose(1, 7)} {' '.join(edited)} {prose(2, 30)} {MIT}", " ".join(words[35:] + words[:35]), " ".join(words[:30])]
+    texts = [f"{prose(1, 7)} {' '.join(edited)} {prose(2, 30)} {MIT}"]
+    texts += [" ".join(words[35:] + words[:35]), " ".join(words[:30])]
     found = [row.notices for row in scan_licences(documents(spark, list(enumerate(texts)))).collect()]
     second = 37 + len(edited)
-    assert found == [[(7, 7 + len(edited), "mit", (len(words) - 3) / len(words)), (second, second + len(words), "mit", 1)], [], []]
+    notices = [(7, 7 + len(edited), "mit", (len(words) - 3) / len(words)), (second, second + len(words), "mit", 1)]
+    assert found == [notices, [], []]
 
 
 def test_no_template_is_taken_for_another(spark):

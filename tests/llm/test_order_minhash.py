@@ -47,7 +47,7 @@ def test_agrees_with_selecting_by_each_hash_function(spark):
 
 def test_likeness_falls_with_edit_distance(spark):
     words = prose(1, 1000).split()
-    edited = [" ".join("x" if no % every == every - 1 else word for no, word in enumerate(words)) for every in (2000, 100, 15)]
+    edited = [" ".join(word if no % every else "x" for no, word in enumerate(words, 1)) for every in (2000, 100, 15)]
     same, close, far, unrelated = likenesses(spark, [(prose(1, 1000), other) for other in (*edited, prose(2, 1000))])
     assert 1 == same > close > far > unrelated == 0
 

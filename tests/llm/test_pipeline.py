@@ -23,5 +23,6 @@ def test_each_stage_takes_out_its_own_cases(spark, write_corpus):
 
 
 def test_odd_and_empty_corpora(spark, odd_corpus_dir, write_corpus):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()} <= {1, 5, 6, 8, 11, None, -(2**62)}
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()}
+    assert packed and packed <= {1, 5, 6, 8, 11, None, -(2**62)}
     assert corpus_pipeline.run(spark, write_corpus()).count() == 0

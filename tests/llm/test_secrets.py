@@ -46,7 +46,8 @@ def test_published_formats():
         f"-----BEGIN RSA PRIVATE KEY-----\n{'Zz' * 20}\n-----END RSA PRIVATE KEY----- db://user:hunter2@host.example/"
         f" eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 20} Bearer {'Q' * 30} https://host.example:8080/a@b"
     )
-    assert [rule.kind for rule in RULES for _ in rule.spans(text)] == ["private_key", "web_token", "bearer", "url_password"]
+    found = [rule.kind for rule in RULES for _ in rule.spans(text)]
+    assert found == ["private_key", "web_token", "bearer", "url_password"]
 
 
 def test_only_unseen_pairs_are_scanned(spark, tmp_path, stop_before_commit):

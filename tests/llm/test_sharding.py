@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 
 def assert_even_and_gapless(placed, shards):
     sizes = [len(placed) // shards + (shard < len(placed) % shards) for shard in range(shards)]
-    assert_same_rows(placed.select(["shard", "slot"]), [(no, slot) for no, size in enumerate(sizes) for slot in range(size)])
+    places = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert_same_rows(placed.select(["shard", "slot"]), places)
 
 
 def test_every_document_arrives_intact(spark, corpus_dir):

@@ -35,8 +35,9 @@ def test_groups_agree_with_comparing_all_pairs(spark, corpus_dir):
     docs = [(doc_id, fingerprint(text)) for doc_id, text in sample_rows(corpus_dir, "documents", "doc_id", "text")]
     distinct = {value for _, value in docs}
     group = groups_of(distinct, all_links(distinct, 4))
+    named = [(doc_id, value) for doc_id, value in docs if doc_id is not None]
     expected = [
-        (doc_id, f"{value:016x}", min((no for no, other in docs if other in group[value] and no is not None), default=None))
+        (doc_id, f"{value:016x}", min((no for no, other in named if other in group[value]), default=None))
         for doc_id, value in docs
     ]
     assert_same_rows(queries.simhash_groups(spark, corpus_dir), expected)
@@ -48,7 +49,8 @@ def test_no_link_is_lost_in_crowded_cells(spark, configure, distance, claimed_co
     chance = random.Random(distance)
     nodes = [chance.getrandbits(64) for _ in range(3)]
     for _ in range(500):
-        nodes.append(chance.choice(nodes) ^ sum(1 << bit for bit in chance.sample(range(64), distance + chance.randint(0, 1))))
+        flipped = chance.sample(range(64), distance + chance.randint(0, 1))
+        nodes.append(chance.choice(nodes) ^ sum(1 << bit for bit in flipped))
     nodes = {node - 2**63 for node in nodes}
     table = frame(spark, "fingerprint bigint", [(node,) for node in nodes])
     links = spanning_links(table, claimed_count, distance, slice_rows=16).collect()

@@ -34,9 +34,10 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
         ("<div id='cookie-notice'><div>no</div>no</div><p hidden>no<p class='read has-sidebar'>yes", ["yes"]),
         ("<header>no</header><article><header><h1>Title</h1></header><form>no</form></article>", ["Title"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><svg/>d<section class=comments><article>no", ["a", "b", "c", "d"]),
+        ("<form>no<article>a</article></form><div id=sidebar-wrap>no<main>b</main>no</div>", ["a", "b"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup(html, blocks):
     assert [block.text for block in Outline(html).blocks] == blocks
