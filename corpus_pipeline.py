@@ -5,6 +5,8 @@ labels and benchmark. Its result is written as Parquet and read back for the nex
 executor costs at most part of one stage. All stages but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm import queries
@@ -12,6 +14,8 @@ from stowline.llm.decontamination import drop_contaminated
 from stowline.llm.secret_ledger import SecretLedger, redact_secrets
 from stowline.llm.simhash import drop_near_duplicates
 from stowline.llm.toxicity import drop_toxic, train_toxicity
+from stowline.session import build_session
+from stowline.sinks.files import write_table
 from stowline.storage.workspace import materialize, work_folder
 
 
@@ -55,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="the folder that holds the input tables")
+    parser.add_argument("output", help="the folder to write the packed pieces to")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
