@@ -6,8 +6,12 @@ differ by too much in some coordinate, and only the survivors have their own dis
 
 Tables are compared within cells, which is what spreads the search over a cluster. Fingerprints
 within d bits agree on all but d of their blocks of bits, so there is a cell for each value of each
-such choice of blocks, and no link is missed. A crowded cell is cut into tiles of bounded size.
-Tasks return a spanning forest of their links, so a group of near copies never yields all its pairs.
+such choice of blocks, and no link is missed. Tasks return a spanning forest of their links, never
+all pairs.
+
+A large group of near copies crowds some cells. Those are first searched in slices of bounded size,
+which already connects nearly all of the group. Only the strays outside a cell's main group must then
+be compared with the other slices, so the work grows with the group's size and not with its square.
 """
 
 from collections.abc import Iterator, Sequence
@@ -60,23 +64,50 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return unwrap(distinct.join(kept, "key", "left_semi"))
 
 
-def spanning_links(fingerprints: DataFrame, count: int, max_distance: int, slice_rows: int = _SLICE_ROWS) -> DataFrame:
-    """Edges (source, target) that connect the same of ``count`` distinct fingerprints as all links do."""
+def linked_groups(fingerprints: DataFrame, count: int, max_distance: int, slice_rows: int = _SLICE_ROWS) -> DataFrame:
+    """Those of ``count`` distinct fingerprints that have a link, each with the least one of its ``group``."""
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be from 0 to 16")
     masks = _cell_masks(count, max_distance)
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     members = fingerprints.select("fingerprint", F.explode(cells).alias("cell"))
     crowded = members.groupBy("cell").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
-    sliced = (
-        skew_join(members, materialize(crowded), ["cell"], "left")
-        .fillna(1, ["slices"])
-        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    crowded, found = materialize_measuring(crowded, cells=F.count("*"))
+    own = _slice_among(F.coalesce("slices", F.lit(1)))
+    groups = _components(_links(skew_join(members, crowded, ["cell"], "left"), own, own, max_distance))
+    if not found["cells"]:
+        return groups
+    groups = materialize(groups)
+    crowd = skew_join(members, crowded, ["cell"], "left_semi").join(groups, "fingerprint", "left")
+    tiles = _stray_tiles(materialize(crowd.withColumn("group", F.coalesce("group", "fingerprint"))), slice_rows)
+    return _components(_links(tiles, F.col("own"), F.col("other"), max_distance).union(groups))
+
+
+def _stray_tiles(crowd: DataFrame, slice_rows: int) -> DataFrame:
+    """Each member with its ``own`` slice and every ``other`` to meet. The main group's slices meet only strays."""
+    sizes = crowd.groupBy("cell", "group").count()
+    mains = sizes.groupBy("cell").agg(
+        F.max(F.struct("count", "group"))["group"].alias("main"),
+        F.ceil(F.max("count") / slice_rows).alias("main_slices"),
+        F.ceil((F.sum("count") - F.max("count")) / slice_rows).alias("stray_slices"),
+    )
+    is_main, main_slices, stray_slices = F.col("group") == F.col("main"), F.col("main_slices"), F.col("stray_slices")
+    own = F.when(is_main, stray_slices + _slice_among(main_slices)).otherwise(_slice_among(stray_slices))
+    others = F.sequence(F.lit(0), stray_slices + F.when(is_main, 0).otherwise(main_slices) - 1)
+    return skew_join(crowd, mains.where(stray_slices > 0), ["cell"]).select(
+        "cell", "fingerprint", own.alias("own"), F.explode(others).alias("other")
     )
-    tiles = sliced.select(
-        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-        F.signum(F.col("own") - F.col("other")).cast("tinyint").alias("side"),
+
+
+def _slice_among(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), slices)
+
+
+def _links(members: DataFrame, own: Column, other: Column, max_distance: int) -> DataFrame:
+    """Edges that connect whatever links do within each tile, a pair of slices of one cell."""
+    tiles = members.select(
+        F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.signum(own - other).cast("tinyint").alias("side"),
         "fingerprint",
     )
 
@@ -86,15 +117,18 @@ def spanning_links(fingerprints: DataFrame, count: int, max_distance: int, slice
     return spread(tiles, "tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "source bigint, target bigint")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``first_key`` of its group."""
     fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
     keyed = materialize(docs.select(document_key().alias("key"), fingerprint))
     classes = keyed.groupBy("fingerprint").agg(F.min("key").alias("key"))
     classes, found = materialize_measuring(classes, count=F.count("*"))
-    linked = connected_components(spanning_links(classes, found["count"], max_distance))
-    classes = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    classes = materialize(classes.select("fingerprint", "key", F.coalesce("component", "fingerprint").alias("group")))
+    classes = classes.join(linked_groups(classes, found["count"], max_distance), "fingerprint", "left")
+    classes = materialize(classes.withColumn("group", F.coalesce("group", "fingerprint")))
     firsts = classes.groupBy("group").agg(F.min("key").alias("first_key"))
     return skew_join(keyed, skew_join(classes.drop("key"), firsts, ["group"]), ["fingerprint"])
 

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from stowline.llm import queries, simhash
-from stowline.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from stowline.llm.simhash import drop_near_duplicates, linked_groups, near_duplicate_groups
 from tests.llm.corpus import ODD_DOCS, documents, lower, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -53,10 +53,15 @@ def test_no_link_is_lost_in_crowded_cells(spark, configure, distance, claimed_co
         nodes.append(chance.choice(nodes) ^ sum(1 << bit for bit in flipped))
     nodes = {node - 2**63 for node in nodes}
     table = frame(spark, "fingerprint bigint", [(node,) for node in nodes])
-    links = spanning_links(table, claimed_count, distance, slice_rows=16).collect()
+    links = linked_groups(table, claimed_count, distance, slice_rows=16).collect()
     assert groups_of(nodes, links) == groups_of(nodes, all_links(nodes, distance))
 
 
+def test_a_connected_crowd_meets_only_its_strays(spark):
+    crowd = spark.range(100_000).selectExpr("0 AS cell", "id AS fingerprint", "least(id, 3) AS group")
+    assert simhash._stray_tiles(crowd, 100).count() == 99_997 + 3 * 1001
+
+
 def test_a_dense_group_yields_a_tree_and_not_its_pairs():
     nodes = np.arange(1024)
     assert len(simhash._link(np.zeros(1024, int), np.zeros(1024, np.int8), nodes, 4)) == 1023
