@@ -17,14 +17,16 @@ from stowline.llm.rows import set_if_unset
 _SLICE_BYTES = 1 << 19
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about half a megabyte of text each. No text is ever cut."""
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``slice_bytes`` of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def over_texts(compute: Callable, returns: str, text: Column, *others: Column) -> Column:
+def over_texts(
+    compute: Callable, returns: str, text: Column, *others: Column, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """The column ``compute(texts, *others)`` of type ``returns``, evaluated once for each row.
 
     ``compute`` gets lists, the first of UTF-8 bytes, and returns a value for each text. ``text``
@@ -35,7 +37,8 @@ def over_texts(compute: Callable, returns: str, text: Column, *others: Column) -
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows].to_pylist() for column in columns)) for rows in slices(columns[0]))
+        ranges = slices(columns[0], slice_bytes)
+        parts = (compute(*(column[rows].to_pylist() for column in columns)) for rows in ranges)
         return pa.concat_arrays([pa.array(part, result_type) for part in parts])
 
     # The optimiser would otherwise repeat the call in every filter on its result.

@@ -1,10 +1,12 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 from collections.abc import Sequence
-from itertools import chain, filterfalse, pairwise
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +18,8 @@ _ID = np.dtype("<u4")
 _PIECES = "array<struct<length: bigint, ids: binary>>"
 _CACHE_BYTES = 192 << 20
 _ENTRY_OVERHEAD = 112
+_SLICE_BYTES = 4 << 20
+_WORDS_PER_CALL = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_words: bool = False) -> DataFrame:
@@ -40,11 +44,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
 
     def encode(texts: Sequence[bytes]) -> list:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
-        return [cut(ids + ending) for ids in (encoder.by_words(texts) if by_words else encoder.whole(texts))]
+            shared.value["encoder"] = (_WordEncoder if by_words else _Encoder)(shared.value["definition"])
+        return [cut(ids + ending) for ids in shared.value["encoder"].encode(texts)]
 
-    encoded = docs.select("doc_id", over_texts(encode, _PIECES, text_of()).alias("pieces"))
+    encoded = docs.select("doc_id", over_texts(encode, _PIECES, text_of(), slice_bytes=_SLICE_BYTES).alias("pieces"))
     pieces = encoded.select("doc_id", F.posexplode("pieces").alias("piece", "cut"))
     return pieces.select("doc_id", "piece", (F.col("piece").cast("bigint") * capacity).alias("start"), "cut.*")
 
@@ -56,28 +59,41 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+class _WordEncoder(_Encoder):
+    """Encodes only the words that it doesn't remember, many at once with a line-feed token between them."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._tokenizer.add_special_tokens(["\n"])
+        self._separator = self._tokenizer.token_to_id("\n")
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
-    def whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    def by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        self._learn(list(dict.fromkeys(filterfalse(self._known.__contains__, chain.from_iterable(split)))))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.values.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = list(filterfalse(self._known.__contains__, distinct))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            self._learn(unknown[start : start + _WORDS_PER_CALL])
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(coded.indices)
         # The words met last are the rarest, so they are forgotten first.
         while self._known_bytes > _CACHE_BYTES:
             self._known_bytes -= _ENTRY_OVERHEAD + sum(map(len, self._known.popitem()))
-        return encoded
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def _learn(self, words: list[bytes]) -> None:
-        if not words:
-            return
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True))
-        self._known_bytes += _ENTRY_OVERHEAD * len(words) + sum(map(len, words)) + len(ids)
+        ids = self._ids(b"\n".join(words) + b"\n")
+        ends = np.flatnonzero(ids == self._separator) * _ID.itemsize
+        places = map(slice, [0, *(ends + _ID.itemsize).tolist()], ends.tolist())
+        self._known.update(zip(words, map(ids.tobytes().__getitem__, places), strict=True))
+        self._known_bytes += (_ENTRY_OVERHEAD - _ID.itemsize) * len(words) + sum(map(len, words)) + ids.nbytes

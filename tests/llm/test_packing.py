@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stowline.llm import queries
+from stowline.llm import queries, tokens
 from stowline.llm.bin_completion import best_fit, lower_bound, pack
 from stowline.llm.packing import assemble_sequences, pack_pieces
 from stowline.llm.tokens import cut_pieces
@@ -26,7 +26,8 @@ def fewest_bins(sizes, capacity):
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
         last_items = ((best[subset ^ 1 << no], size) for no, size in enumerate(sizes) if subset >> no & 1)
-        best.append(min((n, load + size) if load + size <= capacity else (n + 1, size) for (n, load), size in last_items))
+        options = ((n, load + size) if load + size <= capacity else (n + 1, size) for (n, load), size in last_items)
+        best.append(min(options))
     return best[-1][0]
 
 
@@ -54,6 +55,20 @@ def test_search_beats_best_fit_and_falls_back_on_it():
     assert len(pack(sizes, 100, steps=5)) == len(best_fit(sizes, 100)) == 110
 
 
+def test_remembered_and_forgotten_words_give_the_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 2000)
+    definition = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE)).to_str()
+    whole, by_words = tokens._Encoder(definition), tokens._WordEncoder(definition)
+    characters = st.sampled_from(" \n\x0b\x1c\x85aA's.\u0301Σ1") | st.characters(codec="utf-8")
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(characters).map("".join), min_size=1))
+    def agree(texts):
+        assert by_words.encode([text.encode() for text in texts]) == whole.encode([text.encode() for text in texts])
+
+    agree()
+
+
 def test_pieces_are_those_of_the_tokenizer(spark, corpus_dir):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE)), []
     for doc_id, text in sample_rows(corpus_dir, "documents", "doc_id", "text"):
@@ -81,7 +96,7 @@ def test_sequences_hold_the_documents(spark, name, by_words):
 def test_equal_pieces_are_spread_over_pools(spark, no_docs):
     pieces = with_clashes(frame(spark, "length bigint", [(5,)] * 600 + [(None,), (0,), (10,)]))
     rows = pack_pieces(pieces, 10, pool_size=100).collect()
-    assert len(rows) == 603 and 301 <= count_valid_sequences(rows, 10) <= 305
+    assert len(rows) == 603 and count_valid_sequences(rows, 10) == 301
     assert queries.packing_plan(no_docs).count() == 0
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(pieces, 9)
