@@ -9,10 +9,12 @@ The hash functions are rotations of one hash around a circle. Each is a uniforml
 the k-mers, and a single sort serves them all.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.rows import text_of, unwrap, wrap
+from stowline.llm.rows import text_of
 
 # A k-mer is sorted as one long: a hash in the upper half, and its place from 1 in the lower half.
 _HALF = 32
@@ -31,48 +33,37 @@ def with_signature(
     """Add the signature of each ``text`` as ``name``: an array of ``hashes`` integers.
 
     Words are split at white space, and case counts. A text of fewer than ``k`` words is one k-mer,
-    so null, empty and blank texts share one signature. The work for n words is n log n, and no row
-    is shuffled.
+    so null, empty and blank texts share one signature. The work for n words is n log n, and the rows
+    keep their partitioning.
     """
     if min(k, tuple_size, hashes) < 1:
         raise ValueError("k, tuple_size and hashes must be positive")
-    words, kmers, grouped, runs, circle, marked = map(F.col, ("words", "kmers", "grouped", "runs", "circle", "marked"))
-    origins = F.lit([((no << _HALF) // hashes - (1 << _HALF - 1)) << _HALF for no in range(hashes)])
-
-    def indexes(values: Column) -> Column:
-        return F.sequence(F.lit(0), F.size(values) - 1)
+    steps: dict[str, Column] = {}
 
-    def opens_run(index: Column) -> Column:
-        return (index == 0) | (F.shiftright(grouped[index].bitwiseXOR(F.get(grouped, index - 1)), _HALF) != 0)
-
-    def numbers_in_run(start: Column, run: Column) -> Column:
-        return F.sequence(F.lit(0), F.coalesce(F.get(runs, run + 1), F.size(grouped)) - start - 1)
+    def kept(array: Column) -> Column:
+        """A column of its own. Each is read more than once, which keeps Spark from inlining it into a lambda."""
+        step = f"step_{uuid.uuid4().hex}"
+        steps[step] = array
+        return F.col(step)
 
-    def numbered(entry: Column, occurrence: Column) -> Column:
-        return _entry(F.xxhash64(entry.bitwiseAND(~_PLACE) + occurrence, F.lit(seed)), entry.bitwiseAND(_PLACE))
+    origins = F.lit([((no << _HALF) // hashes - (1 << _HALF - 1)) << _HALF for no in range(hashes)])
+    words = kept(F.transform(F.array_remove(F.split(text_of(text), r"\s+"), ""), lambda word: F.xxhash64(word)))
+    kmer_places = F.sequence(F.lit(1), F.greatest(F.size(words) - k + 1, F.lit(1)))
+    kmers = kept(F.transform(kmer_places, lambda place: _entry(F.xxhash64(F.slice(words, place, k)), place)))
+    grouped = kept(F.sort_array(kmers))
+    runs = kept(F.filter(_indexes(grouped), lambda index: _opens_run(grouped, index)))
+    circle = kept(F.sort_array(_numbered(grouped, runs, seed)))
+    marked = kept(F.sort_array(F.concat(circle, origins)))
+    origin_indexes = F.filter(_indexes(marked), lambda index: marked[index].bitwiseAND(_PLACE) == 0)
 
     def tuple_hash(origin_index: Column, origin_no: Column) -> Column:
         least = (circle[(origin_index - origin_no + step) % F.size(kmers)] for step in range(tuple_size))
         places = F.sort_array(F.array(*(entry.bitwiseAND(_PLACE).cast("int") for entry in least)))
         return F.hash(origin_no, F.transform(places, lambda place: F.shiftright(kmers[place - 1], _HALF)))
 
-    split = F.array_remove(F.split(text_of(text), r"\s+"), "")
-    kmer_places = F.sequence(F.lit(1), F.greatest(F.size(words) - k + 1, F.lit(1)))
-    all_first = F.transform(grouped, lambda entry: numbered(entry, F.lit(0)))
-    with_repeats = F.zip_with(grouped, F.flatten(F.transform(runs, numbers_in_run)), numbered)
-    # Each of these is read more than once below, which keeps Spark from inlining it into a lambda.
-    steps = {
-        "kmers": F.transform(kmer_places, lambda place: _entry(F.xxhash64(F.slice(words, place, k)), place)),
-        "grouped": F.sort_array(kmers),
-        "runs": F.filter(indexes(grouped), opens_run),
-        "circle": F.sort_array(F.when(F.size(runs) == F.size(grouped), all_first).otherwise(with_repeats)),
-        "marked": F.sort_array(F.concat(circle, origins)),
-    }
-    staged = wrap(rows, words=F.transform(split, lambda word: F.xxhash64(word)))
-    for step, column in steps.items():
-        staged = staged.withColumn(step, column)
-    origin_indexes = F.filter(indexes(marked), lambda index: marked[index].bitwiseAND(_PLACE) == 0)
-    return unwrap(staged, **{name: F.transform(origin_indexes, tuple_hash)})
+    for step, array in steps.items():
+        rows = rows.withColumn(step, array)
+    return rows.withColumn(name, F.transform(origin_indexes, tuple_hash)).drop(*steps)
 
 
 def likeness(signature: Column, other: Column) -> Column:
@@ -87,5 +78,27 @@ def signature_text(signature: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _numbered(grouped: Column, runs: Column, seed: int) -> Column:
+    """The sorted k-mers hashed anew with their occurrence numbers. ``runs`` says where each distinct one starts."""
+
+    def numbers_in_run(start: Column, run: Column) -> Column:
+        return F.sequence(F.lit(0), F.coalesce(F.get(runs, run + 1), F.size(grouped)) - start - 1)
+
+    def rehashed(entry: Column, occurrence: Column) -> Column:
+        return _entry(F.xxhash64(entry.bitwiseAND(~_PLACE) + occurrence, F.lit(seed)), entry.bitwiseAND(_PLACE))
+
+    all_first = F.transform(grouped, lambda entry: rehashed(entry, F.lit(0)))
+    with_repeats = F.zip_with(grouped, F.flatten(F.transform(runs, numbers_in_run)), rehashed)
+    return F.when(F.size(runs) == F.size(grouped), all_first).otherwise(with_repeats)
+
+
+def _opens_run(grouped: Column, index: Column) -> Column:
+    return (index == 0) | (F.shiftright(grouped[index].bitwiseXOR(F.get(grouped, index - 1)), _HALF) != 0)
+
+
+def _indexes(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
+
+
 def _entry(hashed: Column, place: Column) -> Column:
     return hashed.bitwiseAND(~_PLACE).bitwiseOR(place)

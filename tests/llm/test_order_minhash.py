@@ -65,3 +65,8 @@ def test_odd_rows_and_clashing_columns(odd_docs, no_docs):
     assert {row.words for row in rows} == {"words"} and {len(row.shown) for row in rows} == {512}
     assert len({row.shown for row in rows}) == len({tuple((text or "").split()) for _, text in ODD_DOCS})
     assert with_signature(no_docs).count() == 0
+
+
+def test_rows_keep_their_partitioning(odd_docs):
+    signed = with_signature(odd_docs.repartition("doc_id")).groupBy("doc_id").agg(F.min("signature"))
+    assert signed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
