@@ -16,9 +16,9 @@ from stowline.llm.rows import text_of
 
 _ID = np.dtype("<u4")
 _PIECES = "array<struct<length: bigint, ids: binary>>"
-_CACHE_BYTES = 192 << 20
+_CACHE_BYTES = 128 << 20
 _ENTRY_OVERHEAD = 112
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 
 
