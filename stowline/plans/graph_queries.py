@@ -62,13 +62,16 @@ def triple_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparql_select_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All properties of compounds and measurements, decoded and exported in all result formats."""
+    types = _graph(spark, data_dir, TYPE)
+    subjects = either(*(solutions(types, ("?subj", TYPE, kind)) for kind in (COMPOUND, MEASUREMENT)))
+    # Statements about other subjects are dropped before the repeats are, which takes a shuffle.
+    described = StatementTable(having(rdf_statements(spark, data_dir).select(*TRIPLE), subjects))
 
     def properties(graph: Graph) -> DataFrame:
-        subjects = either(*(solutions(graph, ("?subj", TYPE, kind)) for kind in (COMPOUND, MEASUREMENT)))
-        return having(solutions(graph, ("?subj", "?pred", "?obj")), subjects)
+        return solutions(graph, ("?subj", "?pred", "?obj"))
 
     output = work_folder(spark, "bindings")
-    found = rdf.run_query(spark, _graph(spark, data_dir), output, query=properties, formats=list(RESULT_WRITERS))
+    found = rdf.run_query(spark, described, output, query=properties, formats=list(RESULT_WRITERS))
     subj, pred, obj = map(F.col, TRIPLE)
     return found.rows.select(
         terms.term_kind(subj).alias("subj_kind"),
