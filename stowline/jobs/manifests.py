@@ -69,7 +69,7 @@ def export_manifest(
     if refs:
         revisions = select_revisions(revisions, refs, host)
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))
-    expansion = expand_directories(locks, listings)
+    expansion = expand_directories(locks, listings, look_ahead=not refs)
     faults = expansion.faults()
     files, problems = together(
         revisions.sparkSession,
@@ -152,7 +152,7 @@ def find_orphans(revisions: DataFrame, listings: DataFrame, inventory: DataFrame
     before acting on the list.
     """
     expansion = expand_directories(lock_source.parse_locks(revisions.select("lock_text")), listings)
-    broken = expansion.listing_states().where(~F.col("is_readable"))
+    broken = expansion.reached_listings.where(~F.col("is_readable"))
     unreadable_locks, unreadable_listings = together(
         revisions.sparkSession, lock_source.unreadable(expansion.locks).count, broken.count
     )

@@ -40,7 +40,7 @@ def missing_content(expansion: Expansion, inventory: DataFrame, mirror: DataFram
 
 def orphans(expansion: Expansion, inventory: DataFrame) -> DataFrame:
     """Stored content that is neither an output of some lock nor listed below one."""
-    hashes = expansion.outputs().select("out_hash").union(expansion.listings.select("entry_hash"))
+    hashes = expansion.outputs().select("out_hash").union(expansion.reached_listings.select("entry_hash"))
     reached = hashes.select(content_key(F.col("out_hash")).alias("object_key")).distinct()
     stored = _content(inventory).select("object_key", "size_bytes", "modified_at")
     return stored.distinct().join(reached, "object_key", "left_anti")

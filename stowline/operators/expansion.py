@@ -1,5 +1,6 @@
 """From stage outputs to files: directories are replaced by their listings, to any depth."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,11 +8,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.content import is_directory, real_hash
+from stowline.functions.content import DIRECTORY_SUFFIX, is_directory, real_hash
 from stowline.functions.paths import clean_path
 from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.listings import parse_listings
 from stowline.sources.locks import stage_outputs
+from stowline.storage.parallel import together
 from stowline.storage.workspace import materialize, materialize_measuring
 
 # Every branch of the walk ends at a leaf or a cycle, so Spark's guards on depth and rows are lifted.
@@ -33,7 +35,7 @@ NameTest = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Expansion:
-    """Parsed locks, and the parsed ``listings`` of all directories that they reach.
+    """Parsed locks, the parsed ``listings`` of at least the directories that they reach, and their ``subfolders``.
 
     Files are far more numerous than directories, so they are never stored. They come from one
     join of ``folders`` with ``listings``, and totals can be taken per listing before that join.
@@ -41,13 +43,13 @@ class Expansion:
 
     locks: DataFrame
     listings: DataFrame
+    subfolders: DataFrame
 
     @cached_property
     def walks(self) -> DataFrame:
         """For each distinct ``out_hash``, every directory at or below it: dir_hash, its path ``below`` and is_cycle."""
-        subfolders = self.listings.where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
-        tables = {"roots": _roots(self.locks), "subfolders": materialize(subfolders.hint("rebalance"))}
-        return materialize(self.locks.sparkSession.sql(_NESTED_FOLDERS, **tables))
+        spark = self.locks.sparkSession
+        return materialize(spark.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=self.subfolders))
 
     @property
     def folders(self) -> DataFrame:
@@ -55,6 +57,18 @@ class Expansion:
         walked = skew_join(self.outputs(), self.walks, ["out_hash"])
         return walked.withColumn("dir_path", F.concat_ws("/", "out_path", "below")).drop("below")
 
+    @cached_property
+    def reached_listings(self) -> DataFrame:
+        """The rows of ``listings`` that the locks reach. Each directory is visited once, by however many paths."""
+        known = frontier = materialize(_roots(self.locks).toDF("dir_hash"))
+        while True:
+            onward = skew_join(self.subfolders, frontier, ["dir_hash"], "left_semi").select("entry_hash").distinct()
+            unknown = onward.toDF("dir_hash").join(known, "dir_hash", "left_anti")
+            frontier, found = materialize_measuring(unknown, folders=F.count("*"))
+            if not found["folders"]:
+                return skew_join(self.listings, known, ["dir_hash"], "left_semi")
+            known = known.union(frontier)
+
     def outputs(self) -> DataFrame:
         """The outputs of the readable locks, unexpanded."""
         return stage_outputs(self.locks)
@@ -133,33 +147,50 @@ class Expansion:
         return in_locks.unionByName(lost_locks, allowMissingColumns=True)
 
     def listing_states(self) -> DataFrame:
-        """One row per reached listing: dir_hash and is_readable."""
+        """One row per parsed listing: dir_hash and is_readable."""
         first_rows = self.listings.where(F.coalesce("entry_no", F.lit(0)) == 0)
         return first_rows.select("dir_hash", "is_readable")
 
 
-def expand_directories(locks: DataFrame, listings: DataFrame) -> Expansion:
+def expand_directories(locks: DataFrame, listings: DataFrame, look_ahead: bool = True) -> Expansion:
     """Follow the directory outputs of parsed locks through raw listings, however deep they nest.
 
-    Only listings that are reached are parsed, each of them once, in one pass per level of nesting.
-    Columns of ``locks`` other than the lock itself are carried along to every file.
+    Without ``look_ahead`` exactly the reached listings are parsed, in one scan per level of nesting.
+    With it, so are those that any other listing seems to name, which nearly always saves all
+    further levels. Columns of ``locks`` other than the lock itself are carried along to every file.
     """
-    locks = materialize(locks)
-    asked = wanted = _roots(locks).toDF("dir_hash")
-    leads_on = is_directory(F.col("entry_hash"))
-    levels = []
+    if look_ahead:
+        locks, nested = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(_named(listings)))
+        asked = wanted = _roots(locks).toDF("dir_hash").union(nested).distinct()
+    else:
+        locks = materialize(locks)
+        asked = wanted = _roots(locks).toDF("dir_hash")
+    levels, links = [], []
     while True:
         entries = parse_listings(listings.join(wanted, "dir_hash", "left_semi")).select(
             "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
         )
         levels.append(materialize(entries))
-        named = levels[-1].where(leads_on).select(F.col("entry_hash").alias("dir_hash")).distinct()
-        wanted, found = materialize_measuring(named.join(asked, "dir_hash", "left_anti"), folders=F.count("*"))
-        if not found["folders"]:
-            return Expansion(locks, union_all(levels))
+        subfolders = levels[-1].where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
+        known = asked.select(F.col("dir_hash").alias("entry_hash"), F.lit(True).alias("is_asked"))
+        subfolders, found = materialize_measuring(
+            skew_join(subfolders, known, ["entry_hash"], "left"), unasked=F.count_if(F.isnull("is_asked"))
+        )
+        links.append(subfolders.drop("is_asked"))
+        if not found["unasked"]:
+            return Expansion(locks, union_all(levels), union_all(links))
+        wanted = subfolders.where(F.isnull("is_asked")).select(F.col("entry_hash").alias("dir_hash")).distinct()
         asked = asked.union(wanted)
 
 
+def _named(listings: DataFrame) -> DataFrame:
+    """The quoted texts in raw listings that end like a directory's hash. It misses those written with escapes."""
+    ending = f'{DIRECTORY_SUFFIX}"'
+    pieces = F.split("listing_json", re.escape(ending))
+    before = listings.where(F.col("listing_json").contains(ending)).select(F.explode(pieces).alias("piece"))
+    return before.select(F.concat(F.substring_index("piece", '"', -1), F.lit(DIRECTORY_SUFFIX)).alias("dir_hash"))
+
+
 def _roots(locks: DataFrame) -> DataFrame:
     return stage_outputs(locks).where(is_directory(F.col("out_hash"))).select("out_hash").distinct()
 

@@ -95,11 +95,12 @@ def listings_of(spark, entries_by_hash: dict[str, list[tuple]]) -> DataFrame:
     return frame(spark, DIR_LISTINGS, rows)
 
 
-def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys):
-    listings = listings_of(spark, {"0.dir": [("sub.hdt", "1.dir"), ("a.nt", "a")], "1.dir": [("/", "b")], "2.dir": []})
+@pytest.mark.parametrize(("look_ahead", "parsed"), [(False, "01"), (True, "013")])
+def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys, look_ahead, parsed):
+    entries = {"0.dir": [("sub.hdt", "1é.dir"), ("a.nt", "a")], "1é.dir": [("/", "b")], "2.dir": [("x", "3.dir")]}
     locks = parse_locks(frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 0.dir}]}}",)] * 50))
-    expansion = expand_directories(locks, listings)
-    assert_same_rows(expansion.listing_states(), [("0.dir", True), ("1.dir", True)])
+    expansion = expand_directories(locks, listings_of(spark, entries | {"3.dir": []}), look_ahead)
+    assert sorted(row.dir_hash[0] for row in expansion.listing_states().collect()) == list(parsed)
     assert expansion.walks.count() == 2
     stores = expansion.files(named=lambda path: path.endswith(".hdt"))
     assert re.search(r"DataFilters: [^\n]*relpath|Filter [^\n]*EndsWith\(relpath", final_plan(stores, capsys))

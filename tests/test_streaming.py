@@ -82,6 +82,7 @@ def test_many_batches_leave_few_folders(spark, odd_dir, tmp_path):
     for no in range(batches):
         load_status.update_changes(saved, frame(spark, STATUS_POLLS, polls[no::batches]))
         statement_ingest.ingest_lines(saved, frame(spark, RDF_LINES, lines[no::batches]), base_iri=site.BASE_IRI)
+        saved.commit()
     assert [saved.part_count(name) for name in ("statuses", "status_changes", "statements")] == [2, 2, 2]
     assert_same_rows(load_status.read_changes(saved), run_sql(odd_dir, streams_sql.STATUS_STREAM_CHANGES))
     assert_same_rows(statement_ingest.summarize_files(saved), run_sql(odd_dir, streams_sql.NTRIPLES_STREAM_INGEST))
