@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.file_types import compression
-from stowline.storage.task_files import FileTree, TreeFile
+from stowline.storage.task_files import TreeFile, tree_root, visit_files
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,13 +53,13 @@ def digest_objects(blobs: DataFrame) -> DataFrame:
 
 def digest_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """:func:`digest_objects` for every file below a folder, keyed relative to it. Files are streamed, at any size."""
-    tree = FileTree(spark, root)
+    prefix = f"{tree_root(spark, root)}/"
 
     def digest(file: TreeFile) -> Iterator[tuple]:
         with file.open() as stream:
-            yield file.uri.removeprefix(f"{tree.root}/"), file.size, hashlib.file_digest(stream, "md5").hexdigest()
+            yield file.uri.removeprefix(prefix), file.size, hashlib.file_digest(stream, "md5").hexdigest()
 
-    return tree.visit(spark, digest, "object_key string, size_bytes bigint, actual_md5 string")
+    return visit_files(spark, root, digest, "object_key string, size_bytes bigint, actual_md5 string")
 
 
 def decode_objects(blobs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.storage.task_files import FileTree, TreeFile
+from stowline.storage.task_files import TreeFile, tree_root, visit_files
 from stowline.storage.workspace import materialize, materialize_measuring
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RAW_LINES = "line_text binary, source_file string, split_start bigint, scan_id bigint"
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
 
@@ -42,11 +43,10 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     """Spark's text reader, made up for where it drops a byte-order mark or takes a file for hidden."""
-    tree = FileTree(spark, path)
-    base = tree.root.rpartition("/")[0]
+    root = tree_root(spark, path)
 
     def is_hidden(file: TreeFile) -> bool:
-        names = file.uri.removeprefix(base if file.uri == tree.root else tree.root).split("/")
+        names = file.uri.removeprefix(root.rpartition("/")[0] if file.uri == root else root).split("/")
         return any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
 
     def inspect(file: TreeFile) -> Iterator[tuple]:
@@ -68,7 +68,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_id"),
     )
     special, found = materialize_measuring(
-        tree.visit(spark, inspect, "source_file string, is_hidden boolean"),
+        visit_files(spark, path, inspect, "source_file string, is_hidden boolean"),
         files=F.count("*"),
         hidden=F.count_if("is_hidden"),
     )
@@ -79,7 +79,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     lines = plain.union(_with_marks(marked))
     if not found["hidden"]:
         return lines
-    hidden = tree.visit(spark, hidden_lines, "line_text binary, source_file string, split_start bigint, scan_id bigint")
+    hidden = visit_files(spark, path, hidden_lines, _RAW_LINES)
     return lines.union(hidden.withColumn("line_text", F.col("line_text").cast("string")))
 
 

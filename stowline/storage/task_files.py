@@ -28,55 +28,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MARKER = re.compile(r"_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+)|\..*\.crc|.*\._COPYING_", re.DOTALL)
 _GLOB = re.compile(r"[*?\[{]")
 _CHOICE = re.compile(r"\{([^{}]*)\}")
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 _ENTRIES = "path string, is_file boolean, size bigint"
 _ENOUGH_FOLDERS = 64
 
 
-class FileTree:
-    """The files at and below a path or glob, at any depth and with any name but a writer's markers."""
+class TreeFile:
+    """A file as a task sees it. Its ``uri`` is in Hadoop's form."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        uri = Location(spark, path).uri()
-        segments = uri.split("/")
-        plain = list(takewhile(lambda segment: not _GLOB.search(segment), segments))
-        self.root, self._patterns = "/".join(plain), segments[len(plain) :]
+    def __init__(self, files: FileSystem, entry: FileInfo, uri: str):
+        self._files, self._path = files, entry.path
+        self.uri, self.size = uri, entry.size
 
-    def visit(self, spark: SparkSession, rows_of: Callable[["TreeFile"], Iterable[tuple]], schema: str) -> DataFrame:
-        """The rows that ``rows_of`` gives for each file. One task lists the top folders, and many go on from there."""
+    def open(self, decompress: bool = False) -> pa.NativeFile:
+        """A stream of the file's bytes, optionally decompressed according to its name."""
+        codec = _CODECS.get(self._path.rpartition(".")[2]) if decompress and self.size else None
+        return self._files.open_input_stream(self._path, compression=codec)
 
-        def list_top(_: Iterator) -> Iterator[tuple]:
-            files, root = self._open()
-            entries = [files.get_file_info(root)]
-            for pattern in self._patterns:
-                inner = (child for entry in entries if not entry.is_file for child in _children(files, entry))
-                entries = [child for child in inner if _matches(child.base_name, pattern)]
-            return ((entry.path, entry.is_file, entry.size) for entry in _walk(files, entries, _ENOUGH_FOLDERS))
 
-        def visit_below(rows: Iterator[tuple]) -> Iterator[tuple]:
-            files, root = self._open()
-            for path, is_file, size in rows:
-                start = FileInfo(path, FileType.File if is_file else FileType.Directory, size=size)
-                for entry in _walk(files, [start], sys.maxsize):
-                    yield from rows_of(TreeFile(files, entry, self.root + entry.path.removeprefix(root)))
+def tree_root(spark: SparkSession, path: str) -> str:
+    """The URI of a path, or of the part of a glob before its first pattern."""
+    return "/".join(takewhile(lambda segment: not _GLOB.search(segment), Location(spark, path).uri().split("/")))
 
-        top = map_rows(spark.range(1, numPartitions=1), list_top, _ENTRIES)
-        return map_rows(spread(top, "path"), visit_below, schema)
 
-    def _open(self) -> tuple[FileSystem, str]:
-        """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
-        return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", self.root), safe="/:@"))
+def visit_files(
+    spark: SparkSession, path: str, rows_of: Callable[[TreeFile], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``rows_of`` gives for each file at or below a path or glob, whatever its name, bar markers.
 
+    One task lists the top folders, and many go on from there.
+    """
+    root_uri = tree_root(spark, path)
+    patterns = Location(spark, path).uri().removeprefix(root_uri).split("/")[1:]
 
-class TreeFile:
-    """A file as a task sees it. Its ``uri`` is in Hadoop's form."""
+    def list_top(_: Iterator) -> Iterator[tuple]:
+        files, root = _locate(root_uri)
+        entries = [files.get_file_info(root)]
+        for pattern in patterns:
+            inner = (child for entry in entries if not entry.is_file for child in _children(files, entry))
+            entries = [child for child in inner if _matches(child.base_name, pattern)]
+        return ((entry.path, entry.is_file, entry.size) for entry in _walk(files, entries, _ENOUGH_FOLDERS))
 
-    def __init__(self, files: FileSystem, entry: FileInfo, uri: str):
-        self._files, self._path = files, entry.path
-        self.uri, self.size = uri, entry.size
+    def visit_below(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = _locate(root_uri)
+        for top_path, is_file, size in rows:
+            start = FileInfo(top_path, FileType.File if is_file else FileType.Directory, size=size)
+            for entry in _walk(files, [start], sys.maxsize):
+                yield from rows_of(TreeFile(files, entry, root_uri + entry.path.removeprefix(root)))
 
-    def open(self, decompress: bool = False) -> pa.NativeFile:
-        """A stream of the file's bytes, optionally decompressed according to its name."""
-        return self._files.open_input_stream(self._path, compression="detect" if decompress else None)
+    top = map_rows(spark.range(1, numPartitions=1), list_top, _ENTRIES)
+    return map_rows(spread(top, "path"), visit_below, schema)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
 
 
 def _walk(files: FileSystem, entries: Iterable[FileInfo], enough_folders: int) -> Iterator[FileInfo]:
