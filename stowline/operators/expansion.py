@@ -45,17 +45,16 @@ class Expansion:
     listings: DataFrame
     subfolders: DataFrame
 
-    @cached_property
+    @property
     def walks(self) -> DataFrame:
         """For each distinct ``out_hash``, every directory at or below it: dir_hash, its path ``below`` and is_cycle."""
-        spark = self.locks.sparkSession
-        return materialize(spark.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=self.subfolders))
+        return self.locks.sparkSession.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=self.subfolders)
 
-    @property
+    @cached_property
     def folders(self) -> DataFrame:
         """The columns of each output and, for each directory at or below it, dir_hash, dir_path and is_cycle."""
         walked = skew_join(self.outputs(), self.walks, ["out_hash"])
-        return walked.withColumn("dir_path", F.concat_ws("/", "out_path", "below")).drop("below")
+        return materialize(walked.withColumn("dir_path", F.concat_ws("/", "out_path", "below")).drop("below"))
 
     @cached_property
     def reached_listings(self) -> DataFrame:
@@ -161,10 +160,11 @@ def expand_directories(locks: DataFrame, listings: DataFrame, look_ahead: bool =
     """
     if look_ahead:
         locks, nested = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(_named(listings)))
-        asked = wanted = _roots(locks).toDF("dir_hash").union(nested).distinct()
+        wanted = _directory_hashes(locks).toDF("dir_hash").union(nested)
     else:
         locks = materialize(locks)
-        asked = wanted = _roots(locks).toDF("dir_hash")
+        wanted = _directory_hashes(locks).toDF("dir_hash")
+    asked = wanted = wanted.distinct()
     levels, links = [], []
     while True:
         entries = parse_listings(listings.join(wanted, "dir_hash", "left_semi")).select(
@@ -191,8 +191,12 @@ def _named(listings: DataFrame) -> DataFrame:
     return before.select(F.concat(F.substring_index("piece", '"', -1), F.lit(DIRECTORY_SUFFIX)).alias("dir_hash"))
 
 
+def _directory_hashes(locks: DataFrame) -> DataFrame:
+    return stage_outputs(locks).where(is_directory(F.col("out_hash"))).select("out_hash")
+
+
 def _roots(locks: DataFrame) -> DataFrame:
-    return stage_outputs(locks).where(is_directory(F.col("out_hash"))).select("out_hash").distinct()
+    return _directory_hashes(locks).distinct()
 
 
 def _is_file(content_hash: Column) -> Column:

@@ -16,6 +16,7 @@ from stowline.storage.workspace import materialize, materialize_measuring
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FILES_FOR_ONE_TASK = 64
 _RAW_LINES = "line_text binary, source_file string, split_start bigint, scan_id bigint"
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
@@ -67,8 +68,10 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_id"),
     )
+    # Spark has listed the files for its scan; only their number leaves the JVM.
+    few = len(lines._jdf.inputFiles()) <= _FILES_FOR_ONE_TASK
     special, found = materialize_measuring(
-        visit_files(spark, path, inspect, "source_file string, is_hidden boolean"),
+        visit_files(spark, path, inspect, "source_file string, is_hidden boolean", few),
         files=F.count("*"),
         hidden=F.count_if("is_hidden"),
     )

@@ -52,11 +52,11 @@ def tree_root(spark: SparkSession, path: str) -> str:
 
 
 def visit_files(
-    spark: SparkSession, path: str, rows_of: Callable[[TreeFile], Iterable[tuple]], schema: str
+    spark: SparkSession, path: str, rows_of: Callable[[TreeFile], Iterable[tuple]], schema: str, few: bool = False
 ) -> DataFrame:
     """The rows that ``rows_of`` gives for each file at or below a path or glob, whatever its name, bar markers.
 
-    One task lists the top folders, and many go on from there.
+    One task lists the top folders, and many go on from there, unless the files are expected to be ``few``.
     """
     root_uri = tree_root(spark, path)
     patterns = Location(spark, path).uri().removeprefix(root_uri).split("/")[1:]
@@ -76,8 +76,10 @@ def visit_files(
             for entry in _walk(files, [start], sys.maxsize):
                 yield from rows_of(TreeFile(files, entry, root_uri + entry.path.removeprefix(root)))
 
-    top = map_rows(spark.range(1, numPartitions=1), list_top, _ENTRIES)
-    return map_rows(spread(top, "path"), visit_below, schema)
+    one_task = spark.range(1, numPartitions=1)
+    if few:
+        return map_rows(one_task, lambda rows: visit_below(list_top(rows)), schema)
+    return map_rows(spread(map_rows(one_task, list_top, _ENTRIES), "path"), visit_below, schema)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
