@@ -22,6 +22,7 @@ from stowline.llm.words import Words
 from stowline.storage.workspace import materialize_measuring, scratch_scope
 
 _INTERCEPT = 0
+_CHANCE_DEVIATIONS = 3
 _SIEVE_SIZE = 1 << 22
 
 
@@ -180,12 +181,14 @@ def _learn(shard: pa.Table, features: Features, training: Training) -> pa.Table:
 
 
 def _log_odds(vectors: list, labels: Sequence[int], size: int) -> np.ndarray:
-    """How far each feature leans to either label, smoothed by one text that leans to neither."""
+    """How far each feature leans to either label, smoothed by one neutral text; zero if chance explains it."""
     texts = np.zeros((2, size))
     for (places, _), label in zip(vectors, labels, strict=True):
         texts[label, places] += 1
     shares = np.maximum(np.bincount(labels, minlength=2), 1) / len(labels)
     leaning = np.abs(np.log1p(texts[1] / shares[1]) - np.log1p(texts[0] / shares[0]))
+    expected = texts.sum(axis=0) * shares[1]
+    leaning[np.abs(texts[1] - expected) < _CHANCE_DEVIATIONS * np.sqrt(expected * shares[0])] = 0
     leaning[_INTERCEPT] = 1
     return leaning
 

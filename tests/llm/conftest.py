@@ -27,7 +27,7 @@ def write_corpus(spark, tmp_path_factory):
 def odd_corpus_dir(write_corpus):
     return write_corpus(
         documents=[{"doc_id": doc_id, "text": text} for doc_id, text in ODD_DOCS],
-        labels=[(1, 0, 0), (4, None, None), (8, 1, 0), (8, 1, 1), (None, 1, 1), (99, 0, 1)],
+        labels=[(1, 0, 0), (2, 0, 0), (5, 1, 0), (4, None, None), (8, 1, 0), (8, 1, 1), (None, 1, 1), (99, 0, 1)],
         benchmark=[(1, None), (2, ""), *[(3, "ONE!")] * 2, (10, prose(8, 12)), (9, prose(8, 15)), (4, "again " * 11)],
     )
 
