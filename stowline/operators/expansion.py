@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stowline.functions.content import DIRECTORY_SUFFIX, is_directory, real_hash
 from stowline.functions.paths import clean_path
 from stowline.operators.keyed import fan_out_join, skew_join, union_all
-from stowline.sources.listings import parse_listings
+from stowline.sources.listings import PIECE_SIZE, is_long, parse_listings
 from stowline.sources.locks import stage_outputs
 from stowline.storage.parallel import together
 from stowline.storage.workspace import materialize, materialize_measuring
@@ -159,15 +159,16 @@ def expand_directories(locks: DataFrame, listings: DataFrame, look_ahead: bool =
     further levels. Columns of ``locks`` other than the lock itself are carried along to every file.
     """
     if look_ahead:
-        locks, nested = together(locks.sparkSession, lambda: materialize(locks), lambda: materialize(_named(listings)))
+        locks, (nested, any_long) = together(locks.sparkSession, lambda: materialize(locks), lambda: _skim(listings))
         wanted = _directory_hashes(locks).toDF("dir_hash").union(nested)
     else:
-        locks = materialize(locks)
+        locks, any_long = materialize(locks), True
         wanted = _directory_hashes(locks).toDF("dir_hash")
     asked = wanted = wanted.distinct()
     levels, links = [], []
     while True:
-        entries = parse_listings(listings.join(wanted, "dir_hash", "left_semi")).select(
+        parsed = parse_listings(listings.join(wanted, "dir_hash", "left_semi"), PIECE_SIZE if any_long else None)
+        entries = parsed.select(
             "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
         )
         levels.append(materialize(entries))
@@ -183,12 +184,17 @@ def expand_directories(locks: DataFrame, listings: DataFrame, look_ahead: bool =
         asked = asked.union(wanted)
 
 
-def _named(listings: DataFrame) -> DataFrame:
-    """The quoted texts in raw listings that end like a directory's hash. It misses those written with escapes."""
-    ending = f'{DIRECTORY_SUFFIX}"'
-    pieces = F.split("listing_json", re.escape(ending))
-    before = listings.where(F.col("listing_json").contains(ending)).select(F.explode(pieces).alias("piece"))
-    return before.select(F.concat(F.substring_index("piece", '"', -1), F.lit(DIRECTORY_SUFFIX)).alias("dir_hash"))
+def _skim(listings: DataFrame) -> tuple[DataFrame, bool]:
+    """The quoted texts in raw listings that end like a directory's hash, and whether any listing is long.
+
+    Hashes that are written with escapes are missed.
+    """
+    text, ending = F.col("listing_json"), f'{DIRECTORY_SUFFIX}"'
+    runs = listings.where(text.contains(ending) | is_long()).select(is_long().alias("is_long"), text)
+    runs = runs.select("is_long", F.explode(F.split(text, re.escape(ending))).alias("run"))
+    dir_hash = F.concat(F.substring_index("run", '"', -1), F.lit(DIRECTORY_SUFFIX)).alias("dir_hash")
+    named, found = materialize_measuring(runs.select(dir_hash, "is_long"), long=F.count_if("is_long"))
+    return named.drop("is_long"), found["long"] > 0
 
 
 def _directory_hashes(locks: DataFrame) -> DataFrame:

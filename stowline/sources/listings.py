@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,12 +14,13 @@ from stowline.sources.listing_pieces import PIECES, cut_listings
 PIECE_SIZE = 4 << 20
 
 
-def parse_listings(listings: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+def parse_listings(listings: DataFrame, piece_size: int | None = PIECE_SIZE) -> DataFrame:
     """One row per entry: dir_hash, is_readable, entry_no, relpath, file_md5 and size_bytes.
 
     Elements that aren't objects are skipped, and a missing size is 0. A listing without entries
     keeps one row whose ``entry_no`` is null; if it is unreadable, that row has its
-    ``listing_json``, for quarantine. A listing longer than ``piece_size`` is parsed in pieces, by many tasks.
+    ``listing_json``, for quarantine. A listing longer than ``piece_size`` is parsed in pieces, by many tasks;
+    None saves the scan for those, if there are known to be none.
     """
     document = F.col("document")
     elements = F.coalesce(
@@ -56,11 +57,17 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_readable")).select("dir_hash", "listing_json")
 
 
-def _pieces(listings: DataFrame, piece_size: int) -> DataFrame:
+def is_long(piece_size: int = PIECE_SIZE) -> Column:
+    """Whether a row's listing has to be cut into pieces."""
+    return F.isnotnull("listing_json") & (F.octet_length("listing_json") > piece_size)
+
+
+def _pieces(listings: DataFrame, piece_size: int | None) -> DataFrame:
     """A short listing is its own only piece, and stays in the task that has read it."""
     text = F.col("listing_json")
-    is_long = text.isNotNull() & (F.octet_length(text) > piece_size)
-    short = listings.where(~is_long).select("dir_hash", text, text, F.lit(0)).toDF(*PIECES.names)
-    long = listings.where(is_long).select("dir_hash", text.cast("binary").alias("content"))
+    whole = listings.select("dir_hash", text, text, F.lit(0)).toDF(*PIECES.names)
+    if piece_size is None:
+        return whole
+    long = listings.where(is_long(piece_size)).select("dir_hash", text.cast("binary").alias("content"))
     cut = long.mapInArrow(partial(cut_listings, piece_size), from_arrow_schema(PIECES))
-    return short.union(spread(cut, "dir_hash", "entries_before"))
+    return whole.where(~is_long(piece_size)).union(spread(cut, "dir_hash", "entries_before"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
-from stowline.operators.expansion import expand_directories
+from stowline.operators.expansion import _skim, expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
 from stowline.operators.patterns import both, optional
@@ -107,6 +107,14 @@ def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsy
     assert_same_rows(stores.select("file_path"), [("d/sub.hdt",)] * 50)
 
 
+def test_content_in_a_long_listing_is_no_orphan(spark):
+    listings = listings_of(spark, {"10.dir": [("x" * 5000, f"{no}") for no in range(1000, 2000)]})
+    revisions = frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 10.dir}]}}",)])
+    stored = frame(spark, BUCKET_OBJECTS, [{"object_key": f"files/md5/{no}/99"} for no in (10, 19, 20)])
+    assert_same_rows(find_orphans(revisions, listings, stored).rows.select("object_key"), [("files/md5/20/99",)])
+    assert [_skim(table)[1] for table in (listings, listings_of(spark, {"a": []}))] == [True, False]
+
+
 def test_orphans_are_found_without_listing_the_paths_through_shared_directories(spark):
     listings = listings_of(spark, {f"{no}.dir": [(name, f"{no + 1}.dir") for name in "ab"] for no in range(10, 40)})
     revisions = frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 10.dir}]}}",)])
