@@ -37,7 +37,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     sharing out and makes long keys sort faster. A side that turns out small is still broadcast.
     """
     for key in on:
-        if rows.schema[key].dataType != other.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
             raise TypeError(f"the two sides have different types of {key}, which would hash differently")
     renamed = {key: f"other_{key}" for key in on}
     seed = F.lit(str(rows.semanticHash()))

@@ -164,3 +164,11 @@ def test_work_is_cut_down_before_the_shuffle(spark, odd_dir, configure, capsys,
 )
 def test_text_is_parsed_once(spark, odd_dir, capsys, query, parser):
     assert final_plan(query(spark, odd_dir), capsys).count(parser) == 1
+
+
+def test_struct_keys_join_whichever_of_their_fields_may_be_null(spark):
+    computed = spark.range(3).select(F.struct("id").alias("key"))
+    stored = spark.createDataFrame([((1,),), ((None,),)], "key struct<id: bigint>")
+    assert [row.key.id for row in skew_join(computed, stored, ["key"]).collect()] == [1]
+    with pytest.raises(TypeError):
+        skew_join(computed, stored.select(F.col("key").cast("struct<id: int>")), ["key"])
