@@ -1,6 +1,5 @@
 """Plain text files, read in parallel splits and byte for byte: only line feeds end a line."""
 
-import io
 import sys
 from codecs import BOM_UTF8
 from collections.abc import Iterator
@@ -10,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.keyed import spread
+from stowline.operators.row_streams import map_rows
 from stowline.storage.task_files import TreeFile, tree_root, visit_files
 from stowline.storage.workspace import materialize, materialize_measuring
 
@@ -17,6 +18,8 @@ from stowline.storage.workspace import materialize, materialize_measuring
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_FOR_ONE_TASK = 64
+_HIDDEN_SPLIT_BYTES = 32 << 20
+_SPECIAL_FILES = "source_file string, is_hidden boolean, splits array<struct<start: bigint, end: bigint>>"
 _RAW_LINES = "line_text binary, source_file string, split_start bigint, scan_id bigint"
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
@@ -53,12 +56,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     def inspect(file: TreeFile) -> Iterator[tuple]:
         with file.open(decompress=True) as stream:
             if is_hidden(file) or stream.read(len(BOM_UTF8)) == BOM_UTF8:
-                yield file.uri, is_hidden(file)
-
-    def hidden_lines(file: TreeFile) -> Iterator[tuple]:
-        if is_hidden(file):
-            with io.BufferedReader(file.open(decompress=True)) as stream:
-                yield from ((line.removesuffix(b"\n"), file.uri, 0, no) for no, line in enumerate(stream))
+                yield file.uri, is_hidden(file), file.splits(_HIDDEN_SPLIT_BYTES)
 
     escaped = F.col("_metadata.file_path")
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
@@ -71,7 +69,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     # Spark has listed the files for its scan; only their number leaves the JVM.
     few = len(lines._jdf.inputFiles()) <= _FILES_FOR_ONE_TASK
     special, found = materialize_measuring(
-        visit_files(spark, path, inspect, "source_file string, is_hidden boolean", few),
+        visit_files(spark, path, inspect, _SPECIAL_FILES, few),
         files=F.count("*"),
         hidden=F.count_if("is_hidden"),
     )
@@ -82,10 +80,16 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     lines = plain.union(_with_marks(marked))
     if not found["hidden"]:
         return lines
-    hidden = visit_files(spark, path, hidden_lines, _RAW_LINES)
+    splits = special.where("is_hidden").select("source_file", F.inline("splits"))
+    hidden = map_rows(spread(splits, "source_file", "start"), _read_splits, _RAW_LINES)
     return lines.union(hidden.withColumn("line_text", F.col("line_text").cast("string")))
 
 
+def _read_splits(splits: Iterator[tuple[str, int, int]]) -> Iterator[tuple]:
+    for uri, start, end in splits:
+        yield from ((line, uri, start, no) for no, line in enumerate(TreeFile.at(uri).lines(start, end)))
+
+
 def _with_marks(lines: DataFrame) -> DataFrame:
     """Put a byte-order mark before each file's first line."""
     is_affected = F.col("split_start") == 0

@@ -4,6 +4,7 @@ Those skip empty files and names that start with a dot or an underscore, hold a
 one value, and list everything in one place.
 """
 
+import io
 import re
 import sys
 from collections import deque
@@ -39,11 +40,32 @@ class TreeFile:
     def __init__(self, files: FileSystem, entry: FileInfo, uri: str):
         self._files, self._path = files, entry.path
         self.uri, self.size = uri, entry.size
+        self._codec = _CODECS.get(entry.path.rpartition(".")[2]) if entry.size else None
+
+    @classmethod
+    def at(cls, uri: str) -> "TreeFile":
+        """The file that another task has found."""
+        files, path = _locate(uri)
+        return cls(files, files.get_file_info(path), uri)
 
     def open(self, decompress: bool = False) -> pa.NativeFile:
         """A stream of the file's bytes, optionally decompressed according to its name."""
-        codec = _CODECS.get(self._path.rpartition(".")[2]) if decompress and self.size else None
-        return self._files.open_input_stream(self._path, compression=codec)
+        return self._files.open_input_stream(self._path, compression=self._codec if decompress else None)
+
+    def splits(self, split_bytes: int) -> list[tuple[int, int]]:
+        """Ranges for :meth:`lines` that together give every line once. A compressed file has only one."""
+        if self._codec:
+            return [(0, sys.maxsize)]
+        return [(start, start + split_bytes) for start in range(0, self.size, split_bytes)]
+
+    def lines(self, start: int, end: int) -> Iterator[bytes]:
+        """The lines that begin from byte ``start`` to before ``end``, without their line feeds."""
+        with io.BufferedReader(self._files.open_input_file(self._path) if start else self.open(True)) as stream:
+            if start:
+                start = stream.seek(start - 1) + len(stream.readline())
+            while start < end and (line := stream.readline()):
+                start += len(line)
+                yield line.removesuffix(b"\n")
 
 
 def tree_root(spark: SparkSession, path: str) -> str:

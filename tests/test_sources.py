@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from stowline.jobs.stored_objects import scan_content, scan_text_objects
 from stowline.operators.lineage import describe_stages
 from stowline.sources import blobs as blob_source
-from stowline.sources import lock_yaml, ntriples
+from stowline.sources import lock_yaml, ntriples, text_files
 from stowline.sources.blobs import decode_objects, text_lines
 from stowline.sources.listings import parse_listings
 from stowline.sources.locks import parse_locks
 from stowline.sources.polls import parse_polls
 from stowline.sources.tables import CONTENT_BLOBS, DIR_LISTINGS
-from stowline.sources.text_files import read_ranked_lines
+from stowline.sources.text_files import read_lines, read_ranked_lines
 from tests.support import assert_same_rows, frame
 
 REGULAR_LOCK = """\
@@ -165,6 +165,18 @@ def test_ranks_follow_files_and_splits(spark, tmp_path, configure):
     assert_same_rows(read_ranked_lines(spark, str(tmp_path)), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("split_bytes", [1, 37])
+def test_a_hidden_file_is_read_in_splits_by_several_tasks(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(text_files, "_HIDDEN_SPLIT_BYTES", split_bytes)
+    lines = ["\ufeffmarked", "", "", "é" * 100, *(f"{no}\r" for no in range(60))]
+    content = "\n".join(lines).encode()
+    for name, stored in (("_a 5%", content), ("_b", content + b"\n"), ("_c.gz", gzip.compress(content)), ("_d", b"")):
+        (tmp_path / name).write_bytes(stored)
+    assert_same_rows(read_ranked_lines(spark, str(tmp_path)), enumerate(lines * 3, 1))
+    of_one_file = read_lines(spark, str(tmp_path)).where(F.col("source_file").endswith("_b"))
+    assert of_one_file.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_predicate_filter_sees_relative_spellings_and_ignores_mentions(spark):
     texts = ["<s> <p> <o1> .", "<s> <http://b/p> <o2> .", "<s> <q> <p> ."]
     found = ntriples.statements(frame(spark, "line_text string", zip(texts)), "http://b/", ["<http://b/p>"])
