@@ -65,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     named = skew_join(passages, windows.select("passage", "item_id").distinct(), ["passage"])
     items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = spans.withColumn("spans", _merged(F.col("spans"))).join(items, "key")
-    report = probed.drop("probes").join(hits, "key", "left")
+    report = skew_join(probed.drop("probes"), hits, ["key"], "left")
     report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return report.select("key.doc_id", "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
