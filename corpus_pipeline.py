@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables documents,
 labels and benchmark. Its result is written as Parquet and read back for the next stage, so a lost
-executor costs at most part of one stage. All stages but the last return the columns of ``docs``.
+executor costs at most part of one stage.
+
+In every stage a null text counts as empty, texts of any length are read whole, and an empty table
+gives an empty result. All stages but the last return the columns of ``docs``, whatever further ones
+it has and whichever are null.
 """
 
 import argparse
@@ -20,27 +24,44 @@ from stowline.storage.workspace import materialize, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects.
+
+    Only the text is scored, so equal texts stay or go together. Without usable labels all stay.
+    """
     return drop_toxic(docs, train_toxicity(docs, queries.training_labels(spark, sf_dir, queries.TOXICITY_FOLDS)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of linked SimHash fingerprints."""
+    """Keep the first document of each group of linked SimHash fingerprints.
+
+    The least id is first, null ids are last, and content breaks ties. Of repeated rows one stays, and
+    so does one of all the texts without words.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, even if its id is null or repeated. Texts without words stay.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a mark in place of each secret and ``n_chars`` counted anew for those."""
+    """Keep all documents, with a mark in place of each secret and ``n_chars`` counted anew for those.
+
+    Repeated rows are each redacted. A row without secrets is unchanged, so a null text stays null.
+    """
     return redact_secrets(docs, SecretLedger(spark, work_folder(spark, "secret-ledger")), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
+    """Tokenize the documents and place their pieces in training sequences.
+
+    Every row is packed, even if its id is null or repeated, and an empty text is the end token alone.
+    Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return queries.packing_plan(docs)
 
 
