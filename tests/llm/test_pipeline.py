@@ -1,7 +1,15 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from stowline.llm import queries
 from stowline.storage.workspace import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes
+from tests.support import assert_same_rows
+
+
+def with_odd_columns(docs):
+    return with_clashes(docs).withColumns({"n_chars": F.lit(None).cast("bigint"), "stays": F.lit(False)})
 
 
 def test_each_stage_takes_out_its_own_cases(spark, write_corpus):
@@ -26,3 +34,26 @@ def test_odd_and_empty_corpora(spark, odd_corpus_dir, write_corpus):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()}
     assert packed and packed <= {1, 5, 6, 8, 11, None, -(2**62)}
     assert corpus_pipeline.run(spark, write_corpus()).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", ODD_DOCS),
+        ("near_duplicates", [row for row in dict.fromkeys(ODD_DOCS) if row[0] not in (2, 3)]),
+        ("decontamination", [row for row in ODD_DOCS if row[1] != prose(9, 40)]),
+        ("secrets", ODD_DOCS),
+    ],
+)
+def test_a_stage_carries_odd_rows_and_clashing_columns(spark, write_corpus, name, kept):
+    folder = write_corpus(labels=[(None, 1, 1), (4, None, None)], benchmark=[(None, prose(9, 10)), (1, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_odd_columns(documents(spark, ODD_DOCS)), folder)
+    expected = with_odd_columns(documents(spark, kept))
+    assert result.dtypes == expected.dtypes
+    assert_same_rows(materialize(result), expected)
+
+
+def test_the_last_stage_packs_every_odd_row(spark, write_corpus):
+    pieces = corpus_pipeline.pack(spark, with_odd_columns(documents(spark, ODD_DOCS)), write_corpus()).collect()
+    assert_same_rows([(row.doc_id,) for row in pieces if row.piece == 0], [row[:1] for row in ODD_DOCS])
+    assert [row.length for row in pieces if row.doc_id in (1, 2, 3)] == [1, 1, 1]
