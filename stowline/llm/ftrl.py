@@ -74,6 +74,7 @@ class Training:
     Two options help to learn rare features that appear beside common ones with the same message.
     ``dropout`` hides that share of an example's features from each update, and ``by_odds`` scales each
     feature by its log odds ratio between the labels (Wang and Manning, "Baselines and bigrams", 2012).
+    Scoring sees all features at full weight, so more dropout misses less and raises more false alarms.
     """
 
     alpha: float

@@ -12,7 +12,7 @@ from stowline.llm.rows import text_of, unwrap, wrap
 
 # Single words, adjacent pairs, and pairs that skip one or two words.
 FEATURES = Features(patterns=((0,), (0, 1), (0, 2), (0, 3)), length_power=0.25, stems=(5, 7))
-TRAINING = Training(alpha=2.0, beta=0.2, l1=0.7, l2=0.0, epochs=6, dropout=0.5, by_odds=True)
+TRAINING = Training(alpha=2.0, beta=0.2, l1=0.7, l2=0.0, epochs=6, dropout=0.25, by_odds=True)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> LinearModel:
