@@ -57,11 +57,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the least id. Its content breaks ties."""
-    kept = _grouped(docs, shingle_words, max_distance).where(F.col("key") == F.col("first_key")).select("key")
-    others = F.to_json(F.col("row").dropFields("text"))
-    distinct = wrap(docs, key=document_key()).groupBy("key").agg(F.min_by("row", others).alias("row"))
-    return unwrap(distinct.join(kept, "key", "left_semi"))
+    """Exactly one row of each group, unchanged: that with the least id. Its content breaks ties.
+
+    Only the keys of rows that go or are repeated are joined to the documents, and only the text of
+    repeated rows is aggregated.
+    """
+    stays = (F.col("key") == F.col("first_key")).alias("stays")
+    decisions = _grouped(docs, shingle_words, max_distance).groupBy("key", stays).count()
+    exceptions, found = materialize_measuring(decisions.where("NOT stays OR count > 1"), repeated=F.count_if("stays"))
+    rows = wrap(docs, key=document_key())
+    kept = skew_join(rows, exceptions, ["key"], "left_anti")
+    if found["repeated"]:
+        repeats = skew_join(rows, exceptions.where("stays"), ["key"], "left_semi")
+        others = F.to_json(F.col("row").dropFields("text"))
+        kept = kept.unionByName(repeats.groupBy("key").agg(F.min_by("row", others).alias("row")))
+    return unwrap(kept)
 
 
 def linked_groups(fingerprints: DataFrame, count: int, max_distance: int, slice_rows: int = _SLICE_ROWS) -> DataFrame:

@@ -73,3 +73,9 @@ def test_one_row_of_each_group_stays(spark, no_docs):
     expected = [row for row in dict.fromkeys(ODD_DOCS) if row[0] not in (2, 3, None)] + near[1:]
     assert_same_rows(kept, with_clashes(documents(spark, expected)))
     assert near_duplicate_groups(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(no, prose(no % 5, 30)) for no in range(8)]))
+    assert_same_rows(kept.select("doc_id"), zip(range(5)))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
