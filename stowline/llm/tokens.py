@@ -1,5 +1,6 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Sequence
 from itertools import filterfalse
 from pathlib import Path
@@ -20,6 +21,10 @@ _CACHE_BYTES = 128 << 20
 _ENTRY_OVERHEAD = 112
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
+# A plain word is a run of Latin-1 letters, perhaps followed by one punctuation mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_words: bool = False) -> DataFrame:
@@ -69,7 +74,11 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes only the words that it doesn't remember, many at once with a line-feed token between them."""
+    """Encodes only the words that it doesn't remember, many at once with a line-feed token between them.
+
+    Normalising and splitting take most of a tokenizer's time. Where their outcome for plain words is
+    known letter by letter, those go straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -77,12 +86,16 @@ class _WordEncoder(_Encoder):
         self._separator = self._tokenizer.token_to_id("\n")
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        self._spelling = _plain_spelling(self._tokenizer)
+        self._mark_ids = {mark: self._ids(mark.encode()).tobytes() for mark in ("", *_MARKS)}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         coded = words.values.view(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         unknown = list(filterfalse(self._known.__contains__, distinct))
+        if self._spelling:
+            unknown = self._learn_plain(unknown)
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[start : start + _WORDS_PER_CALL])
         ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(coded.indices)
@@ -91,9 +104,40 @@ class _WordEncoder(_Encoder):
             self._known_bytes -= _ENTRY_OVERHEAD + sum(map(len, self._known.popitem()))
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _learn_plain(self, words: list[bytes]) -> list[bytes]:
+        """Learn the plain words, and return the others."""
+        tokenize, width, others = self._tokenizer.model.tokenize, _ID.itemsize, []
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+                letters, mark = plain.groups()
+                ids = self._known.get(word[:-1]) if mark else None
+                if ids is None:
+                    tokens = tokenize(letters.translate(self._spelling))
+                    ids = b"".join([token.id.to_bytes(width, "little") for token in tokens])
+                self._known[word] = ids = ids + self._mark_ids[mark]
+                self._known_bytes += _ENTRY_OVERHEAD + len(word) + len(ids)
+            else:
+                others.append(word)
+        return others
+
     def _learn(self, words: list[bytes]) -> None:
         ids = self._ids(b"\n".join(words) + b"\n")
         ends = np.flatnonzero(ids == self._separator) * _ID.itemsize
         places = map(slice, [0, *(ends + _ID.itemsize).tolist()], ends.tolist())
         self._known.update(zip(words, map(ids.tobytes().__getitem__, places), strict=True))
         self._known_bytes += (_ENTRY_OVERHEAD - _ID.itemsize) * len(words) + sum(map(len, words)) + ids.nbytes
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model sees each letter, if the tokenizer passes it a plain word whole and its mark apart."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    could_be_in_words = any(set(content) <= set(_LETTERS + _MARKS) for content in added)
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or could_be_in_words:
+        return None
+
+    def split(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    spelling = {ord(letter): "".join(split(letter)) for letter in _LETTERS}
+    agrees = all(split(_LETTERS + mark) == [_LETTERS.translate(spelling), *split(mark)] for mark in _MARKS)
+    return spelling if agrees else None
