@@ -6,7 +6,8 @@ the drawn numbers and permuting what arrives therefore makes all permutations eq
 (Gustedt, "Efficient sampling of random permutations", 2008). All of it is column expressions.
 
 The output ranges are called lanes. A shard is cut into as many lanes as keep the cluster busy, so
-no task has to sort a whole shard.
+no task has to sort a whole shard. A matrix too large to broadcast is joined to the rows instead,
+which gives the same placement and takes a second exchange.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +22,9 @@ from stowline.storage.workspace import materialize
 
 # monotonically_increasing_id() holds the partition above these bits and the row's index in them.
 _INDEX_BITS = 33
-_BROADCAST_CELLS = 1 << 18
+# A cell of the matrix takes eight bytes in its route.
+_BROADCAST_CELLS = 1 << 22
+_LEGS_PER_ROUTE = 32
 _HALVINGS_PER_STAGE = 6
 
 
@@ -46,9 +49,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, from_files:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lane_shards, lane_starts, lane_sizes = _lanes(sum(sizes), shards, tasks)
 
-    stride = max(sizes) // len(lane_sizes) + 1
-    routes = _routes(communication_matrix(spark, sizes, lane_sizes, seed), stride)
-    if len(sizes) * len(lane_sizes) <= _BROADCAST_CELLS:
+    lanes = len(lane_sizes)
+    stride = _LEGS_PER_ROUTE * (max(sizes) // lanes + 1)
+    routes = _routes(communication_matrix(spark, sizes, lane_sizes, seed), stride, lanes)
+    if len(sizes) * lanes <= _BROADCAST_CELLS:
         routes = F.broadcast(routes)
     permuted = (
         source.withColumn("ticket", F.monotonically_increasing_id())
@@ -56,17 +60,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, from_files:
         .withColumn("ticket", F.monotonically_increasing_id())
     )
     rank = F.col("ticket").bitwiseAND((1 << _INDEX_BITS) - 1)
-    on_route = [
-        F.shiftright("ticket", _INDEX_BITS) == F.col("partition"),
-        F.floor(rank / stride) == F.col("stretch"),
-        rank.between(F.col("first_rank"), F.col("last_rank")),
-    ]
-    lane = F.coalesce("lane", F.raise_error("the input's partitions changed after they were counted"))
-    sent = permuted.join(routes, on_route, "left").select("row", "ticket", lane.alias("lane"))
+    on_route = [F.shiftright("ticket", _INDEX_BITS) == F.col("partition"), F.floor(rank / stride) == F.col("stretch")]
+    leg = F.array_min(F.filter("legs", lambda leg: leg >= rank * lanes))
+    lane = F.coalesce(leg % lanes, F.raise_error("the input's partitions changed after they were counted"))
+    sent = permuted.join(routes, on_route, "left").select("row", "ticket", lane.cast("int").alias("lane"))
 
     arrival = Window.partitionBy("lane").orderBy(F.xxhash64(F.lit(seed), F.lit("receive"), "ticket"), "ticket")
     return unwrap(
-        sent.repartitionById(len(lane_sizes), "lane"),
+        sent.repartitionById(lanes, "lane"),
         shard=F.get(_numbers(lane_shards), "lane").cast("int"),
         slot=F.get(_numbers(lane_starts), "lane") + F.row_number().over(arrival) - 1,
     )
@@ -113,13 +114,17 @@ def _lanes(total: int, shards: int, wanted: int) -> tuple[Sequence[int], ...]:
     return tuple(zip(*lanes, strict=True))
 
 
-def _routes(matrix: DataFrame, stride: int) -> DataFrame:
-    """The ranks that each partition sends to each lane, listed under every ``stride`` ranks that they touch."""
+def _routes(matrix: DataFrame, stride: int, lanes: int) -> DataFrame:
+    """For each ``stretch`` of ``stride`` ranks of a partition, the ``legs`` that touch it.
+
+    A leg is the run of ranks that goes to one lane, written as its last rank times ``lanes`` plus the lane.
+    """
     cells = matrix.select("partition", F.posexplode("counts").alias("lane", "sent")).where(F.col("sent") > 0)
     end = F.sum("sent").over(Window.partitionBy("partition").orderBy("lane"))
     ranks = cells.select("partition", "lane", (end - F.col("sent")).alias("first_rank"), (end - 1).alias("last_rank"))
     stretches = F.sequence(F.floor(F.col("first_rank") / stride), F.floor(F.col("last_rank") / stride))
-    return ranks.withColumn("stretch", F.explode(stretches))
+    legs = F.collect_list(F.col("last_rank") * lanes + F.col("lane")).alias("legs")
+    return ranks.withColumn("stretch", F.explode(stretches)).groupBy("partition", "stretch").agg(legs)
 
 
 def _multivariate_hypergeometric(colours: Column, draws: Column, key: Column) -> Column:

@@ -44,6 +44,19 @@ def test_uneven_partitions_are_mixed_over_shards_of_many_lanes(spark):
     assert placed != shuffle_into_shards(rows, 2, seed=1, from_files=True).toArrow().sort_by("id")
 
 
+def test_rows_follow_the_matrix_whether_it_is_broadcast_or_joined(spark, configure, monkeypatch):
+    rows = spark.range(0, 6000, numPartitions=3)
+    placed = shuffle_into_shards(rows, 100, from_files=True).toArrow()
+    assert_even_and_gapless(placed, 100)
+    sent = np.zeros((3, 100), int)
+    np.add.at(sent, (placed["id"].to_numpy() // 2000, placed["shard"].to_numpy()), 1)
+    assert_same_rows(communication_matrix(spark, [2000] * 3, [60] * 100, 0), enumerate(sent.tolist()))
+
+    monkeypatch.setattr(sharding, "_BROADCAST_CELLS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(shuffle_into_shards(rows, 100, from_files=True), placed)
+
+
 def test_matrix_has_the_margins_beyond_32_bits(spark):
     sizes, quotas = [5 * 10**9, 0, 7, 10**6], [3 * 10**9, 2 * 10**9 + 10**6, 0, 7]
     counts = np.array([row.counts for row in communication_matrix(spark, sizes, quotas, 0).sort("partition").collect()])
