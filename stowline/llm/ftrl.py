@@ -2,13 +2,14 @@
 
 The updates are those of McMahan and others, "Ad click prediction: a view from the trenches" (2013):
 every feature has its own learning rate, and an L1 term holds most weights at exactly zero. The
-examples are dealt into shards of bounded size, each task learns online from one shard, and Spark
-averages the sparse weights. Scoring is a sparse dot product and shuffles nothing.
+examples are dealt into shards of bounded size, and their features are counted over all shards. In each
+epoch a task learns online from one shard, and then a feature's state is averaged over the shards that
+have it. Scoring is a sparse dot product and shuffles nothing.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from stowline.llm.batches import over_texts, slices
 from stowline.llm.rows import text_of, unwrap, wrap
+from stowline.llm.sparse_sums import PARTS, add_up, cuts, pack
 from stowline.llm.words import Words
-from stowline.storage.workspace import materialize_measuring, scratch_scope
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 _INTERCEPT = 0
 _CHANCE_DEVIATIONS = 3
 _SIEVE_SIZE = 1 << 22
+_RANGES_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -68,8 +71,8 @@ class Training:
     """FTRL's rates and penalties, and the bounds on training.
 
     At most ``max_examples`` labelled documents are learnt from, chosen by a hash of their ids. A task
-    takes about ``shard_bytes`` of their text, and learns the features that at least ``min_texts`` of
-    its texts have. The model keeps at most ``max_weights`` weights of 8 bytes, the largest ones.
+    takes about ``shard_bytes`` of their text at a time. A feature is learnt if at least ``min_texts`` of
+    all the texts have it. The model keeps at most ``max_weights`` weights of 8 bytes, the largest ones.
 
     Two options help to learn rare features that appear beside common ones with the same message.
     ``dropout`` hides that share of an example's features from each update, and ``by_odds`` scales each
@@ -107,18 +110,35 @@ class LinearModel:
         return unwrap(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        sieve = np.zeros(_SIEVE_SIZE, bool)
-        sieve[self.indexes & (_SIEVE_SIZE - 1)] = True
-        owners, features, values = self.features.vectors(texts, sieve)
+        owners, features, values = self.features.vectors(texts, _sieve(self.indexes))
         found, places = _find(features, self.indexes)
         margins = np.bincount(owners[found], self.weights[places] * values[found], len(texts))
         return np.exp(-np.logaddexp(0, -margins))
 
 
+@dataclass(frozen=True, eq=False)
+class _State:
+    """The ascending features to learn, with their scales, how many shards have them, and FTRL's two sums."""
+
+    vocabulary: np.ndarray
+    scales: np.ndarray
+    holders: np.ndarray
+    pulls: np.ndarray
+    roots: np.ndarray
+
+    def penalties(self, training: Training) -> np.ndarray:
+        return np.where(self.vocabulary == _INTERCEPT, 0.0, training.l1)
+
+    def weights(self, training: Training) -> np.ndarray:
+        unscaled = _leader(self.pulls, self.roots, self.holders, self.penalties(training), training)
+        return (unscaled * self.scales).astype(np.float32)
+
+
 def fit(docs: DataFrame, labels: DataFrame, features: Features, training: Training, prior: float) -> LinearModel:
     """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks 0 or 1.
 
     Null ids and other labels are ignored, repeated rows count once, and of conflicting labels 1 counts.
+    Copies of a text under several ids are one example, with the label of most of them, or 1 in a tie.
     Without any example the model gives every text the probability ``prior``. The result doesn't
     depend on how the input is ordered or partitioned.
     """
@@ -130,86 +150,156 @@ def fit(docs: DataFrame, labels: DataFrame, features: Features, training: Traini
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    examples = docs.select("doc_id", text_of().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
     with scratch_scope():
+        labelled = texts.join(F.broadcast(materialize(chosen)), "doc_id").withColumn("example", F.xxhash64("text"))
         examples, size = materialize_measuring(
-            examples.select(F.xxhash64("doc_id", "text").alias("example"), "text", "label"),
-            bytes=F.sum(F.octet_length("text") + 1),
+            labelled.select("example", "doc_id", "label", F.octet_length("text").alias("length"))
+            .distinct()
+            .groupBy("example", "length")
+            .agg((F.avg("label") >= 0.5).cast("int").alias("label")),
+            bytes=F.sum(F.col("length") + 1),
+            texts=F.count("*"),
+            positives=F.sum("label"),
         )
         if not size["bytes"]:
             return LinearModel(features, np.uint32([_INTERCEPT]), np.float32([math.log(prior / (1 - prior))]))
-        shards = math.ceil(size["bytes"] / training.shard_bytes)
-        dealt = examples.dropDuplicates(["example"]).withColumn("shard", F.pmod("example", F.lit(shards)).cast("int"))
-        mixed = (
-            dealt.repartitionById(shards, "shard")
+        n_shards = math.ceil(size["bytes"] / training.shard_bytes)
+        shards = materialize(
+            labelled.select("example", "text")
+            .dropDuplicates(["example"])
+            .join(F.broadcast(examples), "example")
+            .withColumn("shard", F.pmod("example", F.lit(n_shards)).cast("int"))
+            .repartitionById(n_shards, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda shard: _learn(shard, features, training), "feature bigint, weight double")
-            .groupBy("feature")
-            .agg((F.sum("weight") / shards).cast("float").alias("weight"))
-            .orderBy(F.abs("weight").desc(), "feature")
-            .limit(training.max_weights)
-            .toArrow()
-            .sort_by("feature")
+            .agg(F.sort_array(F.collect_list(F.struct("example", "text", "label"))).alias("examples"))
         )
-    return LinearModel(features, mixed["feature"].to_numpy().astype(np.uint32), mixed["weight"].to_numpy())
-
-
-def _learn(shard: pa.Table, features: Features, training: Training) -> pa.Table:
-    """The non-zero weights after some passes over one shard, with an update after every example."""
-    shard = shard.sort_by("example")
-    vocabulary, vectors = _encode(shard["text"].combine_chunks(), features, training.min_texts)
-    labels = shard["label"].to_pylist()
-    pulls, roots = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
-    penalties = np.where(vocabulary == _INTERCEPT, 0.0, training.l1)
-    scales = _log_odds(vectors, labels, len(vocabulary)) if training.by_odds else np.ones(len(vocabulary))
-    chance = np.random.default_rng(0)
-
-    def leader(pull: np.ndarray, root: np.ndarray, l1: np.ndarray) -> np.ndarray:
-        return (np.clip(pull, -l1, l1) - pull) / ((training.beta + root) / training.alpha + training.l2)
-
-    for _ in range(training.epochs):
-        for (places, values), label in zip(vectors, labels, strict=True):
-            shown = (chance.random(len(places)) >= training.dropout) | (places == _INTERCEPT)
-            places = places[shown].astype(np.intp)
-            values = values[shown] * scales[places]
-            pull, root = pulls[places], roots[places]
-            weights = leader(pull, root, penalties[places])
-            gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
-            roots[places] = grown = np.sqrt(root * root + gradient * gradient)
-            pulls[places] = pull + gradient - (grown - root) / training.alpha * weights
-    weights = leader(pulls, roots, penalties) * scales
-    return pa.table({"feature": vocabulary[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
-
-
-def _log_odds(vectors: list, labels: Sequence[int], size: int) -> np.ndarray:
+        ranges = _RANGES_PER_SHARD * n_shards
+        shares = np.maximum([size["texts"] - size["positives"], size["positives"]], 1) / size["texts"]
+        state = _first_state(shards, ranges, shares, features, training)
+        for epoch in range(training.epochs):
+            state = _next_state(shards, ranges, state, epoch, features, training)
+    weights = state.weights(training)
+    largest = np.argsort(-np.abs(weights), kind="stable")[: training.max_weights]
+    kept = np.sort(largest[weights[largest] != 0])
+    return LinearModel(features, state.vocabulary[kept], weights[kept])
+
+
+def _first_state(shards: DataFrame, ranges: int, shares: np.ndarray, features: Features, training: Training) -> _State:
+    """Choose and scale the features by their counts in all shards. ``shares`` are those of the two labels."""
+
+    def count(_: int, texts: pa.Array, labels: np.ndarray) -> Iterator[pa.Table]:
+        by_label = [], []
+        for rows in slices(texts):
+            owners, hashed = features.vectors(texts[rows].to_pylist())[:2]
+            for label, parts in enumerate(by_label):
+                parts.append(hashed[(labels[rows] == label)[owners]])
+        for parts in by_label:
+            seen = np.concatenate(parts)
+            seen.sort()
+            parts[:] = np.split(seen, cuts(seen, ranges))
+        for negative, positive in zip(*by_label, strict=True):
+            found, counts = np.unique(np.concatenate([negative, positive]), return_counts=True)
+            positives = np.bincount(np.searchsorted(found, positive), minlength=len(found))
+            numbers = np.int32([counts, positives, np.ones_like(counts)])
+            yield pa.table([found, *numbers], ["feature", "texts", "positives", "holders"])
+
+    def choose(found: np.ndarray, texts: np.ndarray, positives: np.ndarray, holders: np.ndarray) -> pa.Table:
+        scales = _log_odds(texts, positives, shares) if training.by_odds else np.ones(len(found))
+        scales[texts < training.min_texts] = 0
+        scales[found == _INTERCEPT] = 1
+        rows = pa.table({"feature": found, "scale": scales.astype(np.float32), "holders": holders.astype(np.int32)})
+        return rows.filter(scales != 0)
+
+    chosen = add_up(_over_shards(shards, count), choose, "feature bigint, scale float, holders int")
+    zeros = np.zeros_like(chosen["scale"])
+    return _State(chosen["feature"].astype(np.uint32), chosen["scale"], chosen["holders"], zeros, zeros)
+
+
+def _next_state(
+    shards: DataFrame, ranges: int, state: _State, epoch: int, features: Features, training: Training
+) -> _State:
+    """Let every shard go on from ``state`` for one pass, and average each feature over the shards that have it."""
+    shared = shards.sparkSession.sparkContext.broadcast(vars(state))
+
+    def learn(shard: int, texts: pa.Array, labels: np.ndarray) -> Iterator[pa.Table]:
+        learnt = _learn(texts, labels, _State(**shared.value), features, training, seed=(epoch, shard))
+        bounds = [0, *cuts(learnt["feature"].to_numpy(), ranges).tolist(), len(learnt)]
+        return (learnt[start:end] for start, end in pairwise(bounds))
+
+    def narrow(found: np.ndarray, pull: np.ndarray, root: np.ndarray) -> pa.Table:
+        return pa.table({"feature": found, "pull": pull.astype(np.float32), "root": root.astype(np.float32)})
+
+    try:
+        sums = add_up(_over_shards(shards, learn), narrow, "feature bigint, pull float, root float")
+    finally:
+        shared.destroy()
+    holders = state.holders.astype(np.float32)
+    return replace(state, pulls=sums["pull"] / holders, roots=sums["root"] / holders)
+
+
+def _over_shards(shards: DataFrame, compute: Callable[[int, pa.Array, np.ndarray], Iterator[pa.Table]]) -> DataFrame:
+    """The packed tables that ``compute`` gives for the number, texts and labels of each shard."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, examples in zip(batch["shard"].to_pylist(), batch["examples"], strict=True):
+                _, texts, labels = examples.values.flatten()
+                yield from pack(shard, compute(shard, texts, labels.to_numpy()))
+
+    return shards.mapInArrow(apply, PARTS)
+
+
+def _learn(
+    texts: pa.Array, labels: np.ndarray, state: _State, features: Features, training: Training, seed: Sequence[int]
+) -> pa.Table:
+    """The state of one shard's features after a pass over it, with an update after every example."""
+    pulls, roots = state.pulls.astype(np.float64), state.roots.astype(np.float64)
+    penalties, held = state.penalties(training), np.zeros(len(state.vocabulary), bool)
+    chance = np.random.default_rng(seed)
+    for (places, values), label in zip(_encode(texts, features, state.vocabulary), labels.tolist(), strict=True):
+        held[places] = True
+        shown = (chance.random(len(places)) >= training.dropout) | (places == _INTERCEPT)
+        places = places[shown]
+        values = values[shown] * state.scales[places].astype(np.float64)
+        pull, root = pulls[places], roots[places]
+        weights = _leader(pull, root, state.holders[places], penalties[places], training)
+        gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
+        roots[places] = grown = np.sqrt(root * root + gradient * gradient)
+        pulls[places] = pull + gradient - (grown - root) / training.alpha * weights
+    pulls, roots = pulls[held].astype(np.float32), roots[held].astype(np.float32)
+    return pa.table({"feature": state.vocabulary[held], "pull": pulls, "root": roots})
+
+
+def _leader(pull: np.ndarray, root: np.ndarray, holders: np.ndarray, l1: np.ndarray, training: Training) -> np.ndarray:
+    """FTRL's weights. A shard's sums stand for those of all ``holders``, so that the penalties are paid only once."""
+    pull, root = pull * holders, root * holders
+    return (np.clip(pull, -l1, l1) - pull) / ((training.beta + root) / training.alpha + training.l2)
+
+
+def _log_odds(texts: np.ndarray, positives: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """How far each feature leans to either label, smoothed by one neutral text; zero if chance explains it."""
-    texts = np.zeros((2, size))
-    for (places, _), label in zip(vectors, labels, strict=True):
-        texts[label, places] += 1
-    shares = np.maximum(np.bincount(labels, minlength=2), 1) / len(labels)
-    leaning = np.abs(np.log1p(texts[1] / shares[1]) - np.log1p(texts[0] / shares[0]))
-    expected = texts.sum(axis=0) * shares[1]
-    leaning[np.abs(texts[1] - expected) < _CHANCE_DEVIATIONS * np.sqrt(expected * shares[0])] = 0
-    leaning[_INTERCEPT] = 1
+    leaning = np.abs(np.log1p(positives / shares[1]) - np.log1p((texts - positives) / shares[0]))
+    expected = texts * shares[1]
+    leaning[np.abs(positives - expected) < _CHANCE_DEVIATIONS * np.sqrt(expected * shares[0])] = 0
     return leaning
 
 
-def _encode(texts: pa.Array, features: Features, min_texts: int) -> tuple[np.ndarray, list]:
-    """The features that enough texts have, and each text's places among them with its values."""
-    seen = np.concatenate([features.vectors(texts[rows].to_pylist())[1] for rows in slices(texts)])
-    seen.sort()
-    later = seen[min_texts - 1 :]
-    is_first = np.concatenate([[True], seen[1:] != seen[:-1]])[: len(later)]
-    common = later[is_first & (later == seen[: len(later)])]
-    vocabulary = np.concatenate([np.uint32([_INTERCEPT]), common[common != _INTERCEPT]])
-    vectors = []
+def _encode(texts: pa.Array, features: Features, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's places in the vocabulary, with its values."""
+    sieve = _sieve(vocabulary)
     for rows in slices(texts):
-        owners, hashed, values = features.vectors(texts[rows].to_pylist())
+        owners, hashed, values = features.vectors(texts[rows].to_pylist(), sieve)
         found, places = _find(hashed, vocabulary)
-        places, values = places.astype(np.int32), values[found]
+        values = values[found]
         bounds = np.searchsorted(owners[found], np.arange(rows.stop - rows.start + 1))
-        vectors += [(places[start:end], values[start:end]) for start, end in pairwise(bounds)]
-    return vocabulary, vectors
+        yield from ((places[start:end], values[start:end]) for start, end in pairwise(bounds))
+
+
+def _sieve(wanted: np.ndarray) -> np.ndarray:
+    sieve = np.zeros(_SIEVE_SIZE, bool)
+    sieve[wanted & (_SIEVE_SIZE - 1)] = True
+    return sieve
 
 
 def _find(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

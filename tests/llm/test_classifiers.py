@@ -39,7 +39,12 @@ def test_updates_are_those_of_ftrl_proximal():
             before, after = n.get(feature, 0), n.get(feature, 0) + (error * value) ** 2
             z[feature] = z.get(feature, 0) + error * value - (after**0.5 - before**0.5) / 0.7 * weight(feature)
             n[feature] = after
-    learnt = ftrl._learn(pa.table({"example": range(20), "text": texts, "label": labels}), features, training)
+    state = ftrl._State(np.uint32(sorted(z)), *np.ones((2, len(z))), *np.zeros((2, len(z))))
+    for epoch in range(training.epochs):
+        sums = ftrl._learn(pa.array(texts), np.array(labels), state, features, training, seed=[epoch])
+        state = replace(state, pulls=sums["pull"].to_numpy(), roots=sums["root"].to_numpy())
+    weights = state.weights(training)
+    learnt = pa.table({"feature": sums["feature"], "weight": weights}).filter(weights != 0)
     expected = {feature: weight(feature) for feature in z if weight(feature)}
     assert dict(zip(*learnt.to_pydict().values(), strict=True)) == pytest.approx(expected, rel=1e-4)
 
@@ -79,6 +84,33 @@ def test_skip_grams_are_learnt_sparsely_over_several_shards(spark):
     assert np.allclose(toxicity.train_toxicity(docs.repartition(5), labels, training).weights, model.weights)
 
 
+def rare_insults():
+    # Made-up abuse: 20 invented words, each in six of 1,200 texts.
+    texts = [(no, prose(no, 30) + (f" z{no % 20}x" if no < 120 else "")) for no in range(1200)]
+    return texts, [(no, None, int(no < 120)) for no in range(1200)]
+
+
+@pytest.mark.parametrize("ids", [[2000] * 300, range(2000, 2300)], ids=["repeated row", "copy group"])
+def test_repeats_and_copies_leave_the_model_unchanged(spark, ids):
+    (texts, labels), long = rare_insults(), prose(2000, 1000)
+    training = replace(toxicity.TRAINING, shard_bytes=300_000)
+
+    def train(ids):
+        docs = documents(spark, texts + [(no, long) for no in ids])
+        return toxicity.train_toxicity(docs, frame(spark, LABELS, labels + [(no, None, 0) for no in ids]), training)
+
+    once, often = train([2000]), train(ids)
+    assert np.array_equal(often.indexes, once.indexes) and np.array_equal(often.weights, once.weights)
+
+
+def test_rare_words_are_learnt_when_spread_over_many_shards(spark):
+    texts, labels = rare_insults()
+    training = replace(toxicity.TRAINING, shard_bytes=25_000)
+    model = toxicity.train_toxicity(documents(spark, texts), frame(spark, LABELS, labels), training)
+    assert model.probabilities([f"{prose(5000 + no, 30)} z{no}x".encode() for no in range(20)]).min() > 0.5
+    assert model.probabilities([prose(5000 + no, 30).encode() for no in range(20)]).max() < 0.5
+
+
 @pytest.mark.parametrize(("train", "unlabelled"), [(toxicity.train_toxicity, 0), (quality.train_quality, 1)])
 def test_odd_rows_and_clashing_columns(spark, odd_docs, no_docs, odd_corpus_dir, train, unlabelled):
     labels = queries.read(spark, odd_corpus_dir, "labels").withColumn("text", F.lit("x"))
