@@ -34,30 +34,22 @@ class Recurrence:
 AROUND_ARTICLES = Recurrence(pages=3, share=0.5)
 # Articles quote one another and share stock phrases, so it takes more to remove a part of one.
 WITHIN_ARTICLES = Recurrence(pages=8, share=0.8)
+# The layout of one section or language can be on any small share of a large host's pages.
+SECTION_PAGES = 100
 
 
 def learn_templates(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLES, within: Recurrence = WITHIN_ARTICLES
+    pages: DataFrame,
+    around: Recurrence = AROUND_ARTICLES,
+    within: Recurrence = WITHIN_ARTICLES,
+    section_pages: int = SECTION_PAGES,
 ) -> DataFrame:
-    """Each ``host`` that has a template, with the digests to remove ``around`` and ``within`` articles.
+    """The ``host`` and ``digest`` of each template subtree, and whether it goes ``around`` and ``within`` articles.
 
-    Pages with the same subtrees count once, so an article doesn't become template by being copied. A
-    host's lists are at most 1 / share times as long as the list of subtrees of its average page.
+    One that is on ``section_pages`` pages but too small a share to go around articles is ``sectional``.
+    Pages with the same subtrees count once, so an article doesn't become template by being copied.
     """
-    digests = over_texts(_digests, "array<bigint>", text_of("html"))
-    outlines = pages.select(_host().alias("host"), digests.alias("digests"))
-    distinct = materialize(outlines.where(F.col("host") != "").distinct())
-    counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest")
-    repeated = counts.agg(F.count("*").alias("pages")).where(F.col("pages") >= min(around.pages, within.pages))
-    shares = skew_join(repeated, distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
-    return (
-        shares.where(around.is_met() | within.is_met())
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(around.is_met(), F.col("digest"))).alias("around"),
-            F.collect_list(F.when(within.is_met(), F.col("digest"))).alias("within"),
-        )
-    )
+    return _templates(_outlines(pages), around, within, section_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -67,27 +59,75 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     only that is kept. Character references are decoded and white space in a block becomes one space.
     Null or empty html gives the empty text, and a page whose url is null or has no host has no template.
     """
+    outlines = materialize(_outlines(pages))
     if templates is None:
-        templates = materialize(learn_templates(pages))
-    joined = skew_join(wrap(pages, host=_host()), templates, ["host"], "left")
+        templates = materialize(_templates(outlines, AROUND_ARTICLES, WITHIN_ARTICLES, SECTION_PAGES))
+    # A host's lists are at most 1 / share times as long as the list of subtrees of its average page.
+    by_host = (
+        templates.where(F.col("around") | F.col("within"))
+        .groupBy("host")
+        .agg(*(F.collect_list(F.when(F.col(name), F.col("digest"))).alias(name) for name in ("around", "within")))
+    )
+    # Its sectional subtrees have no such bound, so a page gets only its own. One that marks its article needs none.
+    unmarked = outlines.where(~F.col("has_article")).select("host", "page", F.explode("digests").alias("digest"))
+    by_page = (
+        skew_join(unmarked, templates.where("sectional"), ["host", "digest"], "left_semi")
+        .groupBy("host", "page")
+        .agg(F.collect_set("digest").alias("sectional"))
+    )
+    joined = skew_join(wrap(pages, host=_host(), page=_page()), materialize(by_host), ["host"], "left")
+    joined = skew_join(joined, materialize(by_page), ["host", "page"], "left")
 
     def main_texts(*columns: Sequence) -> list[str]:
         return list(map(_main_text, *columns))
 
-    return unwrap(joined, text=over_texts(main_texts, "string", text_of("row.html"), F.col("around"), F.col("within")))
+    lists = map(F.col, ("around", "within", "sectional"))
+    return unwrap(joined, text=over_texts(main_texts, "string", text_of("row.html"), *lists))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    outline = over_texts(_summaries, "struct<digests: array<bigint>, has_article: boolean>", text_of("html"))
+    outlines = pages.select(_host().alias("host"), _page().alias("page"), outline.alias("outline"))
+    return outlines.where(F.col("host") != "").select("host", "page", "outline.*")
+
+
+def _templates(outlines: DataFrame, around: Recurrence, within: Recurrence, section_pages: int) -> DataFrame:
+    distinct = materialize(outlines.select("host", "digests").distinct())
+    counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest")
+    fewest = min(around.pages, within.pages, section_pages)
+    repeated = counts.agg(F.count("*").alias("pages")).where(F.col("pages") >= fewest)
+    shares = skew_join(repeated, distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    return shares.select(
+        "host",
+        "digest",
+        around.is_met().alias("around"),
+        within.is_met().alias("within"),
+        (~around.is_met() & (F.col("pages") >= section_pages)).alias("sectional"),
+    ).where(F.col("around") | F.col("within") | F.col("sectional"))
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
 
 
-def _digests(pages: Sequence[bytes]) -> list[list[int]]:
-    return [sorted({subtree.digest for subtree in Outline(html.decode(errors="replace")).subtrees}) for html in pages]
+def _page() -> Column:
+    return F.xxhash64(text_of("html"))
+
+
+def _summaries(pages: Sequence[bytes]) -> list[tuple[list[int], bool]]:
+    outlines = (Outline(html.decode(errors="replace")) for html in pages)
+    return [
+        (
+            sorted({subtree.digest for subtree in outline.subtrees}),
+            any(block.region == IN_ARTICLE for block in outline.blocks),
+        )
+        for outline in outlines
+    ]
 
 
-def _main_text(html: bytes, around: list[int] | None, within: list[int] | None) -> str:
+def _main_text(html: bytes, around: list[int] | None, within: list[int] | None, sectional: list[int] | None) -> str:
     outline = Outline(html.decode(errors="replace"))
-    around, within = set(around or ()), set(within or ())
+    around, within = {*(around or ()), *(sectional or ())}, set(within or ())
     skips = {
         subtree.first: subtree.end
         for subtree in outline.subtrees

@@ -53,6 +53,16 @@ def test_unmarked_templates_are_removed_for_their_host_only(spark):
     assert main_texts(spark, pages) == [prose(no, 9) for no in range(6)] + whole
 
 
+def test_the_layout_of_each_section_is_removed(spark):
+    def page(no):
+        return f"<div><p>Menu {no % 3}</div><div><p>{prose(no, 9)}<p>Quote {no % 4}</div><p>Imprint {no % 3}"
+
+    pages = [page(no) for no in range(300)]
+    pages += [f"<p>Visit {no}<div><article><p>Reprinted</article></div>" for no in range(100)]
+    expected = [f"{prose(no, 9)}\n\nQuote {no % 4}" for no in range(300)] + ["Reprinted"] * 100
+    assert main_texts(spark, [("//site.example", html) for html in pages]) == expected
+
+
 def test_articles_lose_only_what_nearly_all_of_them_repeat(spark):
     bodies = [[prose(no, 9), "A stock phrase"][: 1 + no % 2] for no in range(10)]
     pages = [("//site.example", f"stray<article><p>{'<p>'.join(body)}<p>Follow us</article>") for body in bodies]
