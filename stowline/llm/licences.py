@@ -31,6 +31,7 @@ _SCAN = (
 class Chaining:
     """A notice is a chain of matches of ``min_match`` words or more that covers ``min_coverage`` of a template.
 
+    So is a chain that covers ``enough_words``, however long the template is, as an excerpt does.
     At most ``max_gap`` words lie between two matches, in the text and in the template. A template
     shorter than ``min_match`` must be matched whole.
     """
@@ -38,6 +39,7 @@ class Chaining:
     min_match: int = 3
     max_gap: int = 12
     min_coverage: float = 0.86
+    enough_words: int = 20
 
 
 class _Chain(NamedTuple):
@@ -115,6 +117,6 @@ class _Scanner:
                 if gained > 0 and template_start - before.template_end <= max_gap:
                     chain = max(chain, chain._replace(covered=before.covered + gained, start=before.start))
             within_reach.append(chain)
-            if chain.covered >= self._chaining.min_coverage * size:
+            if chain.covered >= min(self._chaining.min_coverage * size, self._chaining.enough_words):
                 best.append(max(chain, best.pop()) if best and best[-1].end > chain.start else chain)
         return [(chain.start, chain.end, self._labels[number], chain.covered / size) for chain in best]

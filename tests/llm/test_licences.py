@@ -57,7 +57,18 @@ def test_matches_are_chained_across_edits(spark):
     found = [row.notices for row in scan_licences(documents(spark, list(enumerate(texts)))).collect()]
     second = 37 + len(edited)
     notices = [(7, 7 + len(edited), "mit", (len(words) - 3) / len(words)), (second, second + len(words), "mit", 1)]
-    assert found == [notices, [], []]
+    rest = len(words) - 35
+    swapped = [(0, rest, "mit", rest / len(words)), (rest, len(words), "mit", 35 / len(words))]
+    assert found == [notices, swapped, [(0, 30, "mit", 30 / len(words))]]
+
+
+def test_long_excerpts_are_reported_with_their_coverage(spark, write_corpus):
+    mit, apache = words_of(MIT), words_of(max((text for label, text in TEMPLATES if label == "apache-2.0"), key=len))
+    sentence = apache[: apache.index("implied") + 1]
+    excerpts = [mit[:19], mit[:20], sentence]
+    folder = write_corpus(documents=[{"doc_id": no, "text": " ".join(words)} for no, words in enumerate(excerpts)])
+    found = queries.licence_report(spark, folder).sort("doc_id").select("labels", "score").collect()
+    assert found == [("", 0), ("mit", 20 / len(mit)), ("apache-2.0", len(sentence) / len(apache))]
 
 
 def test_no_template_is_taken_for_another(spark):
