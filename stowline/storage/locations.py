@@ -39,6 +39,17 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def files(self) -> dict[str, int]:
+        """The URI and size of every file at or below this path or glob, whatever its name."""
+        sizes, waiting = {}, list(self._files.globStatus(self._path) or ())
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting.extend(self._files.listStatus(status.getPath()))
+            else:
+                sizes[status.getPath().toString()] = status.getLen()
+        return sizes
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

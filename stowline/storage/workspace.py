@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -70,6 +70,19 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before. Only the last result's table is kept."""
+    latest: list[_ScratchFolder] = []
+    for step in steps:
+        with scratch_scope():
+            written = _written_in_scope.get()
+            written += latest
+            rows = materialize(step(rows))
+            latest = [written.pop()]
+    _written_in_scope.get([]).extend(latest)
+    return rows
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that :func:`materialize` writes within this block or function, at its end.
