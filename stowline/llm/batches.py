@@ -17,6 +17,11 @@ from stowline.llm.rows import set_if_unset
 _SLICE_BYTES = 1 << 19
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small. Spark's default lets every task hold several copies of 64 MB outside the heap."""
+    set_if_unset(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with about ``slice_bytes`` of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
@@ -32,8 +37,7 @@ def over_texts(
     ``compute`` gets lists, the first of UTF-8 bytes, and returns a value for each text. ``text``
     must not be null.
     """
-    # Spark's default lets every task hold several copies of 64 MB outside the heap.
-    set_if_unset(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    bound_batches(SparkSession.active())
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:

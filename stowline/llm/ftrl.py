@@ -2,31 +2,39 @@
 
 The updates are those of McMahan and others, "Ad click prediction: a view from the trenches" (2013):
 every feature has its own learning rate, and an L1 term holds most weights at exactly zero. The
-examples are dealt into shards of bounded size, and their features are counted over all shards. In each
-epoch a task learns online from one shard, and then a feature's state is averaged over the shards that
-have it. Scoring is a sparse dot product and shuffles nothing.
+examples are dealt into a fixed number of shards, and their features are counted over all shards. In
+each epoch a task streams one shard and learns online, and then a feature's state is averaged over the
+shards that have it. The state stays in Spark: it is mixed by ranges of features, a shard gets back only
+its own, and only non-zero weights are collected. Scoring is a sparse dot product and shuffles nothing.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm.batches import over_texts, slices
+from stowline.llm.batches import bound_batches, over_texts, slices
 from stowline.llm.rows import text_of, unwrap, wrap
-from stowline.llm.sparse_sums import PARTS, add_up, cuts, pack
+from stowline.llm.sparse_sums import PARTS, Sparse, add_up, cuts, joined, pack, rows_of, unpack
 from stowline.llm.words import Words
 from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
+# A model travels to every task, at eight bytes a weight.
+MAX_WEIGHTS = 1 << 23
+
 _INTERCEPT = 0
 _CHANCE_DEVIATIONS = 3
+_PRIOR_EXAMPLES = 2
 _SIEVE_SIZE = 1 << 22
-_RANGES_PER_SHARD = 4
+_TEXT_BYTES_PER_RANGE = 2 << 20
+_OCCURRENCES_PER_COUNT = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -70,9 +78,9 @@ class Features:
 class Training:
     """FTRL's rates and penalties, and the bounds on training.
 
-    At most ``max_examples`` labelled documents are learnt from, chosen by a hash of their ids. A task
-    takes about ``shard_bytes`` of their text at a time. A feature is learnt if at least ``min_texts`` of
-    all the texts have it. The model keeps at most ``max_weights`` weights of 8 bytes, the largest ones.
+    At most ``max_examples`` labelled documents are learnt from, chosen by a hash of their ids. They are
+    dealt into so many ``shards`` by a hash of their texts, whatever their size. A feature is learnt if
+    at least ``min_texts`` of all the texts have it.
 
     Two options help to learn rare features that appear beside common ones with the same message.
     ``dropout`` hides that share of an example's features from each update, and ``by_odds`` scales each
@@ -89,8 +97,7 @@ class Training:
     by_odds: bool = False
     min_texts: int = 3
     max_examples: int = 60_000
-    shard_bytes: int = 16 << 20
-    max_weights: int = 1 << 19
+    shards: int = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,6 +108,11 @@ class LinearModel:
     indexes: np.ndarray
     weights: np.ndarray
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether the model gives all texts the same score."""
+        return bool((self.indexes == _INTERCEPT).all())
+
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
@@ -116,32 +128,36 @@ class LinearModel:
         return np.exp(-np.logaddexp(0, -margins))
 
 
-@dataclass(frozen=True, eq=False)
-class _State:
-    """The ascending features to learn, with their scales, how many shards have them, and FTRL's two sums."""
-
-    vocabulary: np.ndarray
-    scales: np.ndarray
-    holders: np.ndarray
-    pulls: np.ndarray
-    roots: np.ndarray
-
-    def penalties(self, training: Training) -> np.ndarray:
-        return np.where(self.vocabulary == _INTERCEPT, 0.0, training.l1)
-
-    def weights(self, training: Training) -> np.ndarray:
-        unscaled = _leader(self.pulls, self.roots, self.holders, self.penalties(training), training)
-        return (unscaled * self.scales).astype(np.float32)
-
-
 def fit(docs: DataFrame, labels: DataFrame, features: Features, training: Training, prior: float) -> LinearModel:
     """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks 0 or 1.
 
     Null ids and other labels are ignored, repeated rows count once, and of conflicting labels 1 counts.
     Copies of a text under several ids are one example, with the label of most of them, or 1 in a tie.
-    Without any example the model gives every text the probability ``prior``. The result doesn't
-    depend on how the input is ordered or partitioned.
+    The result doesn't depend on how the input is ordered, partitioned or batched.
+
+    If the examples have only one label, or no feature tells the labels apart, the model is constant. It
+    then gives the share of label 1, smoothed by two examples' worth of ``prior``: without examples that
+    is ``prior``, and a tie falls on its side. A model of over ``MAX_WEIGHTS`` weights is a ValueError.
     """
+    bound_batches(docs.sparkSession)
+    with scratch_scope():
+        examples, size = _examples(docs, labels, training)
+        if 0 < size["positives"] < size["texts"]:
+            shares = np.array([size["texts"] - size["positives"], size["positives"]]) / size["texts"]
+            ranges = max(training.shards, size["bytes"] // _TEXT_BYTES_PER_RANGE)
+            learnt = _weights(examples, ranges, shares, features, training).limit(MAX_WEIGHTS + 1).toArrow()
+            if len(learnt) > MAX_WEIGHTS:
+                raise ValueError(f"the model has more than {MAX_WEIGHTS} weights; raise l1 or min_texts")
+            indexes, weights = (column.to_numpy() for column in learnt.sort_by("feature").columns)
+            model = LinearModel(features, indexes.astype(np.uint32), weights)
+            if not model.is_constant:
+                return model
+    share = (size["positives"] + _PRIOR_EXAMPLES * prior) / (size["texts"] + _PRIOR_EXAMPLES)
+    return LinearModel(features, np.uint32([_INTERCEPT]), np.float32([math.log(share / (1 - share))]))
+
+
+def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, dict[str, int]]:
+    """The shard, hash, label and text of each distinct labelled text, and their bytes, number and positives."""
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -150,131 +166,163 @@ def fit(docs: DataFrame, labels: DataFrame, features: Features, training: Traini
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
-    with scratch_scope():
-        labelled = texts.join(F.broadcast(materialize(chosen)), "doc_id").withColumn("example", F.xxhash64("text"))
-        examples, size = materialize_measuring(
-            labelled.select("example", "doc_id", "label", F.octet_length("text").alias("length"))
-            .distinct()
-            .groupBy("example", "length")
-            .agg((F.avg("label") >= 0.5).cast("int").alias("label")),
-            bytes=F.sum(F.col("length") + 1),
-            texts=F.count("*"),
-            positives=F.sum("label"),
-        )
-        if not size["bytes"]:
-            return LinearModel(features, np.uint32([_INTERCEPT]), np.float32([math.log(prior / (1 - prior))]))
-        n_shards = math.ceil(size["bytes"] / training.shard_bytes)
-        shards = materialize(
-            labelled.select("example", "text")
-            .dropDuplicates(["example"])
-            .join(F.broadcast(examples), "example")
-            .withColumn("shard", F.pmod("example", F.lit(n_shards)).cast("int"))
-            .repartitionById(n_shards, "shard")
-            .groupBy("shard")
-            .agg(F.sort_array(F.collect_list(F.struct("example", "text", "label"))).alias("examples"))
-        )
-        ranges = _RANGES_PER_SHARD * n_shards
-        shares = np.maximum([size["texts"] - size["positives"], size["positives"]], 1) / size["texts"]
-        state = _first_state(shards, ranges, shares, features, training)
-        for epoch in range(training.epochs):
-            state = _next_state(shards, ranges, state, epoch, features, training)
-    weights = state.weights(training)
-    largest = np.argsort(-np.abs(weights), kind="stable")[: training.max_weights]
-    kept = np.sort(largest[weights[largest] != 0])
-    return LinearModel(features, state.vocabulary[kept], weights[kept])
-
-
-def _first_state(shards: DataFrame, ranges: int, shares: np.ndarray, features: Features, training: Training) -> _State:
-    """Choose and scale the features by their counts in all shards. ``shares`` are those of the two labels."""
-
-    def count(_: int, texts: pa.Array, labels: np.ndarray) -> Iterator[pa.Table]:
-        by_label = [], []
-        for rows in slices(texts):
-            owners, hashed = features.vectors(texts[rows].to_pylist())[:2]
-            for label, parts in enumerate(by_label):
-                parts.append(hashed[(labels[rows] == label)[owners]])
-        for parts in by_label:
-            seen = np.concatenate(parts)
-            seen.sort()
-            parts[:] = np.split(seen, cuts(seen, ranges))
-        for negative, positive in zip(*by_label, strict=True):
-            found, counts = np.unique(np.concatenate([negative, positive]), return_counts=True)
+    texts = docs.select("doc_id", text_of().cast("binary").alias("content"))
+    keys = {"turn": F.xxhash64("content"), "length": F.octet_length("content"), "copy": F.monotonically_increasing_id()}
+    labelled = materialize(texts.join(F.broadcast(materialize(chosen)), "doc_id").withColumns(keys))
+    votes, size = materialize_measuring(
+        labelled.groupBy("turn", "length", "doc_id", "label")
+        .agg(F.min("copy").alias("copy"))
+        .groupBy("turn", "length")
+        .agg(F.min("copy").alias("copy"), (F.avg("label") >= 0.5).cast("int").alias("label")),
+        bytes=F.sum("length"),
+        texts=F.count("*"),
+        positives=F.count_if(F.col("label") == 1),
+    )
+    examples = labelled.select("copy", "content").join(votes, "copy")
+    return examples.select(F.pmod("turn", F.lit(training.shards)).alias("shard"), "turn", "label", "content"), size
+
+
+def _weights(examples: DataFrame, ranges: int, shares: np.ndarray, features: Features, training: Training) -> DataFrame:
+    """All epochs as one plan, so that the examples are shuffled once and that exchange is read again in each."""
+    task_key = _task_key(examples.sparkSession, training.shards)
+    examples = examples.withColumn("task_key", task_key).repartition(training.shards, "task_key")
+    counts = examples.sortWithinPartitions("shard").mapInArrow(partial(_count, features, ranges), PARTS)
+    state = counts.groupBy("range_no").applyInArrow(lambda parts: _first_state(parts, shares, training), PARTS)
+    learnt = state
+    for epoch in range(training.epochs):
+        sent = state.withColumnRenamed("range_no", "turn").withColumn("task_key", task_key)
+        both = examples.unionByName(sent.repartition(training.shards, "task_key"), allowMissingColumns=True)
+        # Both sides are partitioned like this already, so Spark moves nothing.
+        both = both.repartition(training.shards, "task_key").sortWithinPartitions("shard", F.isnotnull("label"), "turn")
+        learnt = both.mapInArrow(partial(_learn, features, training, ranges, epoch), PARTS)
+        state = learnt.groupBy("range_no").applyInArrow(_next_state, PARTS)
+    by_range = learnt.groupBy("range_no")
+    return by_range.applyInArrow(lambda parts: _last_weights(parts, training), "feature bigint, weight float")
+
+
+def _task_key(spark: SparkSession, shards: int) -> Column:
+    """For each shard a key that hash partitioning sends to a task of its own."""
+    tried = spark.range(64 * shards, numPartitions=1)
+    keys = tried.groupBy(F.pmod(F.hash("id"), F.lit(shards))).agg(F.min("id")).collect()
+    return F.get(F.lit(sorted(key for _, key in keys)).cast("array<bigint>"), F.col("shard").cast("int"))
+
+
+def _count(features: Features, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts, and how many with label 1, have each feature. Counts are sent off whenever enough are held."""
+
+    def send(shard: int, held: tuple[list[np.ndarray], ...]) -> Iterator[pa.RecordBatch]:
+        ordered = [np.sort(np.concatenate(parts)) for parts in held]
+        by_range = zip(*(np.split(seen, cuts(seen, ranges)) for seen in ordered), strict=True)
+        for range_no, (negative, positive) in enumerate(by_range):
+            found, texts = np.unique(np.concatenate([negative, positive]), return_counts=True)
             positives = np.bincount(np.searchsorted(found, positive), minlength=len(found))
-            numbers = np.int32([counts, positives, np.ones_like(counts)])
-            yield pa.table([found, *numbers], ["feature", "texts", "positives", "holders"])
+            yield pack(shard, range_no, {"feature": found, "texts": np.int32(texts), "positives": np.int32(positives)})
+
+    for shard, runs in _by_shard(batches):
+        held, occurrences = ([], []), 0
+        for rows in runs:
+            if occurrences >= _OCCURRENCES_PER_COUNT:
+                yield from send(shard, held)
+                held, occurrences = ([], []), 0
+            owners, hashed, _ = features.vectors(rows["content"].to_pylist())
+            labels = rows["label"].to_numpy()[owners]
+            for label, parts in enumerate(held):
+                parts.append(hashed[labels == label])
+            occurrences += len(hashed)
+        yield from send(shard, held)
+
+
+def _first_state(parts: pa.Table, shares: np.ndarray, training: Training) -> pa.Table:
+    """Choose and scale a range's features by their counts in all shards. ``shares`` are those of the two labels."""
+    by_shard = {shard: add_up(tables) for shard, tables in _tables_by_shard(parts).items()}
+    counts = add_up(by_shard.values())
+    found, texts = counts["feature"], counts["texts"]
+    scales = _log_odds(texts, counts["positives"], shares) if training.by_odds else np.ones(len(found))
+    scales[texts < training.min_texts] = 0
+    scales[found == _INTERCEPT] = 1
+    numbers = {"scale": scales, "holders": counts["terms"], "pull": 0 * scales, "root": 0 * scales}
+    return _hand_out(rows_of({"feature": found, **numbers}, scales != 0), by_shard, parts["range_no"][0].as_py())
 
-    def choose(found: np.ndarray, texts: np.ndarray, positives: np.ndarray, holders: np.ndarray) -> pa.Table:
-        scales = _log_odds(texts, positives, shares) if training.by_odds else np.ones(len(found))
-        scales[texts < training.min_texts] = 0
-        scales[found == _INTERCEPT] = 1
-        rows = pa.table({"feature": found, "scale": scales.astype(np.float32), "holders": holders.astype(np.int32)})
-        return rows.filter(scales != 0)
 
-    chosen = add_up(_over_shards(shards, count), choose, "feature bigint, scale float, holders int")
-    zeros = np.zeros_like(chosen["scale"])
-    return _State(chosen["feature"].astype(np.uint32), chosen["scale"], chosen["holders"], zeros, zeros)
+def _learn(
+    features: Features, training: Training, ranges: int, epoch: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each shard's state after a pass over its examples, which follow the parts of its state in the stream."""
+    for shard, runs in _by_shard(batches):
+        sections = groupby(runs, key=lambda rows: rows["label"][0].is_valid)
+        state = joined([unpack(part) for rows in next(sections)[1] for part in rows["content"]])
+        state |= {name: state[name].astype(np.float64) for name in ("pull", "root")}
+        chance = np.random.default_rng((epoch, shard))
+        for places, values, label in _encode(next(sections)[1], features, state["feature"]):
+            shown = (chance.random(len(places)) >= training.dropout) | (places == _INTERCEPT)
+            _update(state, places[shown], values[shown], label, training)
+        bounds = [0, *cuts(state["feature"], ranges).tolist(), None]
+        for range_no, (start, end) in enumerate(pairwise(bounds)):
+            yield pack(shard, range_no, _narrowed(rows_of(state, slice(start, end))))
 
 
-def _next_state(
-    shards: DataFrame, ranges: int, state: _State, epoch: int, features: Features, training: Training
-) -> _State:
-    """Let every shard go on from ``state`` for one pass, and average each feature over the shards that have it."""
-    shared = shards.sparkSession.sparkContext.broadcast(vars(state))
+def _update(state: Sparse, places: np.ndarray, values: np.ndarray, label: int, training: Training) -> None:
+    """One step of FTRL-proximal. ``pull`` is its sum z, and ``root`` the root of its sum of squared gradients."""
+    own = rows_of(state, places)
+    values = values * own["scale"].astype(np.float64)
+    weights = _leader(own, training)
+    gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
+    state["root"][places] = grown = np.sqrt(own["root"] ** 2 + gradient**2)
+    state["pull"][places] = own["pull"] + gradient - (grown - own["root"]) / training.alpha * weights
 
-    def learn(shard: int, texts: pa.Array, labels: np.ndarray) -> Iterator[pa.Table]:
-        learnt = _learn(texts, labels, _State(**shared.value), features, training, seed=(epoch, shard))
-        bounds = [0, *cuts(learnt["feature"].to_numpy(), ranges).tolist(), len(learnt)]
-        return (learnt[start:end] for start, end in pairwise(bounds))
 
-    def narrow(found: np.ndarray, pull: np.ndarray, root: np.ndarray) -> pa.Table:
-        return pa.table({"feature": found, "pull": pull.astype(np.float32), "root": root.astype(np.float32)})
+def _leader(state: Sparse, training: Training) -> np.ndarray:
+    """FTRL's weights. A shard's sums stand for those of all holders, so that the penalties are paid only once."""
+    pull, root = state["pull"] * state["holders"], state["root"] * state["holders"]
+    l1 = (state["feature"] != _INTERCEPT) * training.l1
+    return (np.minimum(np.maximum(pull, -l1), l1) - pull) / ((training.beta + root) / training.alpha + training.l2)
 
-    try:
-        sums = add_up(_over_shards(shards, learn), narrow, "feature bigint, pull float, root float")
-    finally:
-        shared.destroy()
-    holders = state.holders.astype(np.float32)
-    return replace(state, pulls=sums["pull"] / holders, roots=sums["root"] / holders)
 
+def _next_state(parts: pa.Table) -> pa.Table:
+    by_shard = {shard: tables[0] for shard, tables in _tables_by_shard(parts).items()}
+    return _hand_out(_mean(by_shard.values()), by_shard, parts["range_no"][0].as_py())
 
-def _over_shards(shards: DataFrame, compute: Callable[[int, pa.Array, np.ndarray], Iterator[pa.Table]]) -> DataFrame:
-    """The packed tables that ``compute`` gives for the number, texts and labels of each shard."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, examples in zip(batch["shard"].to_pylist(), batch["examples"], strict=True):
-                _, texts, labels = examples.values.flatten()
-                yield from pack(shard, compute(shard, texts, labels.to_numpy()))
+def _last_weights(parts: pa.Table, training: Training) -> pa.Table:
+    state = _mean(tables[0] for tables in _tables_by_shard(parts).values())
+    weights = (_leader(state, training) * state["scale"]).astype(np.float32)
+    return pa.table({"feature": state["feature"].astype(np.int64), "weight": weights}).filter(weights != 0)
 
-    return shards.mapInArrow(apply, PARTS)
 
+def _mean(states: Iterable[Sparse]) -> Sparse:
+    sums = add_up(states)
+    found, terms = sums.pop("feature"), sums.pop("terms")
+    return {"feature": found, **{name: total / terms for name, total in sums.items()}}
 
-def _learn(
-    texts: pa.Array, labels: np.ndarray, state: _State, features: Features, training: Training, seed: Sequence[int]
-) -> pa.Table:
-    """The state of one shard's features after a pass over it, with an update after every example."""
-    pulls, roots = state.pulls.astype(np.float64), state.roots.astype(np.float64)
-    penalties, held = state.penalties(training), np.zeros(len(state.vocabulary), bool)
-    chance = np.random.default_rng(seed)
-    for (places, values), label in zip(_encode(texts, features, state.vocabulary), labels.tolist(), strict=True):
-        held[places] = True
-        shown = (chance.random(len(places)) >= training.dropout) | (places == _INTERCEPT)
-        places = places[shown]
-        values = values[shown] * state.scales[places].astype(np.float64)
-        pull, root = pulls[places], roots[places]
-        weights = _leader(pull, root, state.holders[places], penalties[places], training)
-        gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
-        roots[places] = grown = np.sqrt(root * root + gradient * gradient)
-        pulls[places] = pull + gradient - (grown - root) / training.alpha * weights
-    pulls, roots = pulls[held].astype(np.float32), roots[held].astype(np.float32)
-    return pa.table({"feature": state.vocabulary[held], "pull": pulls, "root": roots})
-
-
-def _leader(pull: np.ndarray, root: np.ndarray, holders: np.ndarray, l1: np.ndarray, training: Training) -> np.ndarray:
-    """FTRL's weights. A shard's sums stand for those of all ``holders``, so that the penalties are paid only once."""
-    pull, root = pull * holders, root * holders
-    return (np.clip(pull, -l1, l1) - pull) / ((training.beta + root) / training.alpha + training.l2)
+
+def _hand_out(state: Sparse, by_shard: dict[int, Sparse], range_no: int) -> pa.Table:
+    """A part for each shard, with the state of only those features that it has."""
+    state = _narrowed(state)
+    own = ((shard, _find(table["feature"], state["feature"])[1]) for shard, table in by_shard.items())
+    return pa.Table.from_batches([pack(shard, range_no, rows_of(state, places)) for shard, places in own])
+
+
+def _narrowed(state: Sparse) -> Sparse:
+    return {name: column if name == "feature" else column.astype(np.float32) for name, column in state.items()}
+
+
+def _tables_by_shard(parts: pa.Table) -> dict[int, list[Sparse]]:
+    """In the order of the shards, which keeps the rounding of sums the same from run to run."""
+    rows = sorted(zip(parts["shard"].to_pylist(), parts["content"], strict=True), key=itemgetter(0))
+    return {shard: [unpack(content) for _, content in own] for shard, own in groupby(rows, itemgetter(0))}
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard with its rows, in short runs that hold either parts of state or examples."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = 2 * batch["shard"].to_numpy() + batch["label"].is_valid().to_numpy(zero_copy_only=False)
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(batch)]):
+                alike = batch[start:end]
+                yield from (alike[rows] for rows in slices(alike["content"]))
+
+    return groupby(runs(), key=lambda rows: rows["shard"][0].as_py())
 
 
 def _log_odds(texts: np.ndarray, positives: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -285,15 +333,18 @@ def _log_odds(texts: np.ndarray, positives: np.ndarray, shares: np.ndarray) -> n
     return leaning
 
 
-def _encode(texts: pa.Array, features: Features, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's places in the vocabulary, with its values."""
+def _encode(
+    runs: Iterable[pa.RecordBatch], features: Features, vocabulary: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each example's places in the vocabulary, with its values and its label."""
     sieve = _sieve(vocabulary)
-    for rows in slices(texts):
-        owners, hashed, values = features.vectors(texts[rows].to_pylist(), sieve)
+    for rows in runs:
+        owners, hashed, values = features.vectors(rows["content"].to_pylist(), sieve)
         found, places = _find(hashed, vocabulary)
         values = values[found]
-        bounds = np.searchsorted(owners[found], np.arange(rows.stop - rows.start + 1))
-        yield from ((places[start:end], values[start:end]) for start, end in pairwise(bounds))
+        bounds = pairwise(np.searchsorted(owners[found], np.arange(len(rows) + 1)))
+        for (start, end), label in zip(bounds, rows["label"].to_pylist(), strict=True):
+            yield places[start:end], values[start:end], label
 
 
 def _sieve(wanted: np.ndarray) -> np.ndarray:

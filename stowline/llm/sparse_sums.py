@@ -1,17 +1,18 @@
-"""Sums of sparse tables keyed by a 32-bit hash, with a row per range of hashes rather than per hash.
+"""Sparse tables keyed by a 32-bit ``feature`` hash, which travel as a row per range of hashes rather than per hash.
 
 A text has more distinct n-grams than words. As a row each they would outweigh the text many times in
-a shuffle; as the steps between sorted hashes they take under two bytes each.
+a shuffle; as the steps between sorted hashes they take about two bytes each.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
 
-PARTS = "source bigint, range_no bigint, part binary"
+PARTS = "shard bigint, range_no bigint, content binary"
+
+Sparse = dict[str, np.ndarray]
 
 
 def cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -19,25 +20,33 @@ def cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.searchsorted(hashes, ((np.arange(1, ranges) << 32) // ranges).astype(np.uint32))
 
 
-def pack(source: int, tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``PARTS`` for one source's table of each range, which has ``feature`` and columns of numbers."""
-    for range_no, table in enumerate(tables):
-        sink = pa.BufferOutputStream()
-        encoding = {"feature": "DELTA_BINARY_PACKED"}
-        pq.write_table(table, sink, use_dictionary=False, column_encoding=encoding, compression="zstd")
-        yield pa.record_batch({"source": [source], "range_no": [range_no], "part": [sink.getvalue().to_pybytes()]})
+def pack(shard: int, range_no: int, table: Sparse) -> pa.RecordBatch:
+    """The row of ``PARTS`` that takes a table from a shard to a range, or back."""
+    sink = pa.BufferOutputStream()
+    encoding = {name: "DELTA_BINARY_PACKED" if name == "feature" else "BYTE_STREAM_SPLIT" for name in table}
+    pq.write_table(pa.table(table), sink, use_dictionary=False, column_encoding=encoding, compression="zstd")
+    return pa.record_batch({"shard": [shard], "range_no": [range_no], "content": [sink.getvalue().to_pybytes()]})
+
+
+def unpack(content: pa.BinaryScalar) -> Sparse:
+    """The table in a row of ``PARTS``."""
+    table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def joined(tables: Sequence[Sparse]) -> Sparse:
+    """The rows of several tables, one after the other."""
+    return {name: np.concatenate([table[name] for table in tables]) for name in tables[0]}
 
 
-def add_up(parts: DataFrame, finish: Callable[..., pa.Table], schema: str) -> dict[str, np.ndarray]:
-    """The columns that ``finish`` makes of each range's sums, which it gets by name, in the order of ``feature``."""
+def rows_of(table: Sparse, chosen: np.ndarray | slice) -> Sparse:
+    """Some of a table's rows."""
+    return {name: column[chosen] for name, column in table.items()}
 
-    def add_range(group: pa.Table) -> pa.Table:
-        # A fixed order keeps the rounding the same from run to run.
-        files = (pq.ParquetFile(pa.BufferReader(part.as_buffer())) for part in group.sort_by("source")["part"])
-        rows = pa.concat_tables(file.read(use_threads=False) for file in files)
-        features, places = np.unique(rows["feature"].to_numpy(), return_inverse=True)
-        names = [name for name in rows.column_names if name != "feature"]
-        return finish(features.astype(np.int64), **{name: np.bincount(places, rows[name].to_numpy()) for name in names})
 
-    sums = parts.groupBy("range_no").applyInArrow(add_range, schema).toArrow().sort_by("feature")
-    return {name: sums[name].to_numpy() for name in sums.column_names}
+def add_up(tables: Iterable[Sparse]) -> Sparse:
+    """The sums of each feature in ascending order, with the number of ``terms`` in them."""
+    rows = joined(list(tables))
+    features, places = np.unique(rows.pop("feature"), return_inverse=True)
+    sums = {name: np.bincount(places, column) for name, column in rows.items()}
+    return {"feature": features, **sums, "terms": np.bincount(places)}

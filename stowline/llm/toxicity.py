@@ -4,12 +4,16 @@ A text's length only mildly dilutes its features, so a few insults still show in
 penalty leaves few weights, which travel to the executors with the task.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.ftrl import Features, LinearModel, Training, fit
 from stowline.llm.rows import text_of, unwrap, wrap
 
+logger = logging.getLogger(__name__)
+
 # Single words, adjacent pairs, and pairs that skip one or two words.
 FEATURES = Features(patterns=((0,), (0, 1), (0, 2), (0, 3)), length_power=0.25, stems=(5, 7))
 TRAINING = Training(alpha=2.0, beta=0.2, l1=0.7, l2=0.0, epochs=6, dropout=0.25, by_odds=True)
@@ -24,5 +28,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = TRAI
 
 
 def drop_toxic(docs: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, unchanged."""
+    """The documents that score below ``threshold``, unchanged.
+
+    A model that gives all texts the same score can't single any out. Then all stay, and a warning is logged.
+    """
+    if model.is_constant:
+        logger.warning("the toxicity model has learnt no feature, so no document is dropped")
+        return docs
     return unwrap(model.classify(wrap(docs, text=text_of()), threshold).where(F.col("predicted") == 0))

@@ -1,14 +1,14 @@
-import math
 import zlib
 from dataclasses import replace
+from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.llm import ftrl, quality, queries, toxicity
 from stowline.llm.words import Words
+from tests.llm import plain_ftrl
 from tests.llm.corpus import ODD_DOCS, documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, frame
 
@@ -23,30 +23,52 @@ def test_words_and_their_hashes():
     assert len(set(zip(expected, words.hashes(), strict=True))) == len(set(expected)) == len(set(words.hashes()))
 
 
-def test_updates_are_those_of_ftrl_proximal():
-    texts, labels = [b"a b c", b"a d", b"b d d e", b"", b"c e a"] * 4, [1, 0, 1, 0, 0] * 4
-    features, training = quality.FEATURES, ftrl.Training(alpha=0.7, beta=0.5, l1=0.3, l2=0.2, epochs=2, min_texts=1)
-    z, n = {}, {}
-
-    def weight(feature):
-        excess = max(abs(z.get(feature, 0)) - (training.l1 if feature else 0), 0)
-        return -math.copysign(excess, z.get(feature, 0)) / ((0.5 + math.sqrt(n.get(feature, 0))) / 0.7 + 0.2)
-
-    for text, label in list(zip(texts, labels, strict=True)) * training.epochs:
-        vector = dict(zip(*(part.tolist() for part in features.vectors([text])[1:]), strict=True))
-        error = 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in vector.items()))) - label
-        for feature, value in vector.items():
-            before, after = n.get(feature, 0), n.get(feature, 0) + (error * value) ** 2
-            z[feature] = z.get(feature, 0) + error * value - (after**0.5 - before**0.5) / 0.7 * weight(feature)
-            n[feature] = after
-    state = ftrl._State(np.uint32(sorted(z)), *np.ones((2, len(z))), *np.zeros((2, len(z))))
-    for epoch in range(training.epochs):
-        sums = ftrl._learn(pa.array(texts), np.array(labels), state, features, training, seed=[epoch])
-        state = replace(state, pulls=sums["pull"].to_numpy(), roots=sums["root"].to_numpy())
-    weights = state.weights(training)
-    learnt = pa.table({"feature": sums["feature"], "weight": weights}).filter(weights != 0)
-    expected = {feature: weight(feature) for feature in z if weight(feature)}
-    assert dict(zip(*learnt.to_pydict().values(), strict=True)) == pytest.approx(expected, rel=1e-4)
+def labelled_frames(spark, labelled):
+    docs = documents(spark, [(no, text) for no, (text, _) in enumerate(labelled)])
+    return docs, frame(spark, LABELS, [(no, label, label) for no, (_, label) in enumerate(labelled)])
+
+
+@pytest.mark.parametrize(
+    ("features", "training"),
+    [
+        (toxicity.FEATURES, toxicity.TRAINING),
+        (quality.FEATURES, quality.TRAINING),
+        (quality.FEATURES, ftrl.Training(alpha=0.7, beta=0.5, l1=0.3, l2=0.2, epochs=2, min_texts=1, shards=1)),
+    ],
+    ids=["toxicity", "quality", "one shard"],
+)
+def test_the_model_is_that_of_a_plain_learner(spark, features, training):
+    chance, pool = Random(3), [*prose(0, 40).split(), "Größenordnung", "!!", "... ..."]
+    texts = (" ".join(chance.choices(pool[no % 3 * 9 :], k=chance.randrange(25))) for no in range(301))
+    labelled = list({text: int(no % 3 == 0) for no, text in enumerate(texts)}.items())
+    docs, labels = labelled_frames(spark, labelled)
+    model = ftrl.fit(docs, labels.withColumnRenamed("toxic", "label"), features, training, prior=0.1)
+    learnt = dict(zip(model.indexes.tolist(), model.weights.tolist(), strict=True))
+    assert len(learnt) > 10 and learnt == pytest.approx(plain_ftrl.fit(labelled, features, training), abs=1e-4)
+
+
+def test_batch_sizes_and_ranges_change_no_weight(spark, configure, monkeypatch):
+    docs, labels = labelled_frames(spark, [(prose(no % 50, 60) + " x" * no, no % 2) for no in range(200)])
+    usual = quality.train_quality(docs, labels)
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "900", "spark.sql.shuffle.partitions": "3"})
+    monkeypatch.setattr(ftrl, "_TEXT_BYTES_PER_RANGE", 9000)
+    monkeypatch.setattr(ftrl, "_OCCURRENCES_PER_COUNT", 1000)
+    other = quality.train_quality(docs, labels)
+    assert np.array_equal(other.indexes, usual.indexes) and np.array_equal(other.weights, usual.weights)
+    monkeypatch.setattr(ftrl, "MAX_WEIGHTS", 1)
+    with pytest.raises(ValueError, match="raise l1"):
+        quality.train_quality(docs, labels, replace(quality.TRAINING, epochs=1))
+
+
+@pytest.mark.parametrize(
+    ("marks", "score"), [((0, 1, 0, 1), 2.2 / 6), ((1, 1, 1, 1), 4.2 / 6), ((0, 0), 0.2 / 4)], ids=["tie", "1", "0"]
+)
+def test_a_sample_that_teaches_nothing_gives_its_smoothed_share_and_drops_nothing(spark, caplog, marks, score):
+    docs, labels = labelled_frames(spark, [(prose(no, 5), mark) for no, mark in enumerate(marks)])
+    model = toxicity.train_toxicity(docs, labels)
+    assert model.is_constant and model.probabilities([b"", b"any text"]) == pytest.approx(score)
+    assert_same_rows(toxicity.drop_toxic(docs, model), docs)
+    assert "no document is dropped" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -58,6 +80,9 @@ def test_held_out_accuracy(spark, large_dir, query, label, folds, held_out):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == held_out) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     truth = dict(sample_rows(large_dir, "labels", "doc_id", label))
+    for value in (0, 1):
+        judged = [row for row in scored if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in judged]) > 0.93
     if label == "toxic":
         # Half of the junk that is labelled toxic has no toxic word in it, so its labels can't judge a model.
         truth = {no: truth[no] for no, is_prose in sample_rows(large_dir, "labels", "doc_id", "quality") if is_prose}
@@ -76,7 +101,7 @@ def test_skip_grams_are_learnt_sparsely_over_several_shards(spark):
     pairs = [("you", "toad"), ("nice", "toad"), ("nice", "plum"), ("you", "plum")]
     texts = [(no, f"{prose(no, 30)} {pairs[no % 4][0]} w{no} {pairs[no % 4][1]}") for no in range(2400)]
     docs, labels = documents(spark, texts), frame(spark, LABELS, [(no, None, 1 - no % 2) for no in range(2000)])
-    training = replace(toxicity.TRAINING, shard_bytes=150_000)
+    training = replace(toxicity.TRAINING, shards=3)
     model = toxicity.train_toxicity(docs, labels, training)
     assert len(model.weights) < 50
     assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == set(range(1, 2400, 2))
@@ -93,11 +118,10 @@ def rare_insults():
 @pytest.mark.parametrize("ids", [[2000] * 300, range(2000, 2300)], ids=["repeated row", "copy group"])
 def test_repeats_and_copies_leave_the_model_unchanged(spark, ids):
     (texts, labels), long = rare_insults(), prose(2000, 1000)
-    training = replace(toxicity.TRAINING, shard_bytes=300_000)
 
     def train(ids):
         docs = documents(spark, texts + [(no, long) for no in ids])
-        return toxicity.train_toxicity(docs, frame(spark, LABELS, labels + [(no, None, 0) for no in ids]), training)
+        return toxicity.train_toxicity(docs, frame(spark, LABELS, labels + [(no, None, 0) for no in ids]))
 
     once, often = train([2000]), train(ids)
     assert np.array_equal(often.indexes, once.indexes) and np.array_equal(often.weights, once.weights)
@@ -105,7 +129,7 @@ def test_repeats_and_copies_leave_the_model_unchanged(spark, ids):
 
 def test_rare_words_are_learnt_when_spread_over_many_shards(spark):
     texts, labels = rare_insults()
-    training = replace(toxicity.TRAINING, shard_bytes=25_000)
+    training = replace(toxicity.TRAINING, shards=10)
     model = toxicity.train_toxicity(documents(spark, texts), frame(spark, LABELS, labels), training)
     assert model.probabilities([f"{prose(5000 + no, 30)} z{no}x".encode() for no in range(20)]).min() > 0.5
     assert model.probabilities([prose(5000 + no, 30).encode() for no in range(20)]).max() < 0.5
