@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables documents,
 labels and benchmark. Its result is written as Parquet and read back for the next stage, so a lost
-executor costs at most part of one stage.
+executor costs at most part of one stage. It is removed as soon as the next stage's result is written.
 
 In every stage a null text counts as empty, texts of any length are read whole, and an empty table
 gives an empty result. All stages but the last return the columns of ``docs``, whatever further ones
@@ -10,6 +10,7 @@ it has and whichever are null.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,13 @@ from stowline.llm.simhash import drop_near_duplicates
 from stowline.llm.toxicity import drop_toxic, train_toxicity
 from stowline.session import build_session
 from stowline.sinks.files import write_table
-from stowline.storage.workspace import materialize, work_folder
+from stowline.storage.workspace import materialize_in_turn, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that the model rejects.
 
-    Only the text is scored, so equal texts stay or go together. Without usable labels all stay.
+    Only the text is scored, so equal texts stay or go together. If the labels teach nothing, all stay.
     """
     return drop_toxic(docs, train_toxicity(docs, queries.training_labels(spark, sf_dir, queries.TOXICITY_FOLDS)))
 
@@ -76,10 +77,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, and return the packed pieces of those that remain."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(queries.read(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
