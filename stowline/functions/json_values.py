@@ -8,20 +8,30 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
+
+from stowline.functions.json_text import Shape, needed_parts
 
 # No text can know this mark, and so none can forge it.
 _END_MARK = uuid.uuid4().hex
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, shape: Shape) -> DataFrame:
     """Add ``document``, the column ``text`` parsed for :func:`document_value`. Of repeated keys the last counts.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    inside an array, whose end mark is only reached if nothing else follows that value. Repeated keys
-    can only be allowed for the whole session, which is done here.
+    inside an array, whose end mark is only reached if nothing else follows that value.
+
+    The parser also refuses some valid JSON: very deep nesting, very long numbers, keys or strings, and in most
+    sessions repeated keys. Such text is parsed again without what lies outside the ``shape``, so that all of the
+    shape reads the same whatever surrounds it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+
+    def marked(json: Column) -> Column:
+        return F.concat(F.lit("["), json, F.lit(f',"{_END_MARK}"]'))
+
+    reduced = F.from_json(marked(F.expr(needed_parts(text, shape))), VariantType(), {"maxStringLen": str(2**31 - 1)})
+    return rows.withColumn("document", F.coalesce(F.try_parse_json(marked(F.col(text))), reduced))
 
 
 def document_value(document: Column, path: str = "") -> Column:

@@ -47,3 +47,8 @@ def evaluated_once(value: Column) -> Column:
     through a generator, and a one-element ``explode`` costs next to nothing.
     """
     return F.explode(F.array(value))
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``. That is evaluated once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,52 +1,69 @@
-"""Directory listings: a JSON array of entries, bare or as the ``files`` of an object."""
+"""Directory listings: a JSON array of entries, bare or as the ``files`` of an object.
 
-from functools import partial
+A listing is parsed in pieces of about one chunk, so most are their own only piece and stay in the task that has
+read them. The pieces of a longer one are each completed to JSON of their own. A text is valid exactly if all of
+those are, so the size of the chunks changes no result.
+"""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowline.functions import json_values
 from stowline.functions.text import evaluated_once
-from stowline.operators.keyed import spread
-from stowline.sources.listing_pieces import PIECES, cut_listings
+from stowline.sources.json_chunks import in_chunks, in_pieces, rejoined
+from stowline.storage.workspace import materialize
+
+CHUNK_SIZE = 1 << 20
 
-PIECE_SIZE = 4 << 20
+# Stands where an array has been cut. No text can know it, and so none can forge it.
+_CUT = f"cut{uuid.uuid4().hex}"
+_ARRAY = {"*": dict.fromkeys(("relpath", "md5", "size"), {})}
+_LISTING = {**_ARRAY, "files": _ARRAY}
 
 
-def parse_listings(listings: DataFrame, piece_size: int | None = PIECE_SIZE) -> DataFrame:
+def parse_listings(listings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """One row per entry: dir_hash, is_readable, entry_no, relpath, file_md5 and size_bytes.
 
     Elements that aren't objects are skipped, and a missing size is 0. A listing without entries
     keeps one row whose ``entry_no`` is null; if it is unreadable, that row has its
-    ``listing_json``, for quarantine. A listing longer than ``piece_size`` is parsed in pieces, by many tasks;
-    None saves the scan for those, if there are known to be none.
+    ``listing_json``, for quarantine. A listing is readable or unreadable as a whole.
     """
-    document = F.col("document")
-    elements = F.coalesce(
-        json_values.elements(json_values.document_value(document)),
-        json_values.elements(json_values.document_value(document, ".files")),
-    )
+    short = parse_short_listings(listings, chunk_size)
+    if listings.where(is_long(chunk_size)).isEmpty():
+        return short
+    return short.union(parse_long_listings(listings, chunk_size))
+
+
+def parse_short_listings(listings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """The part of :func:`parse_listings` that needs no shuffle."""
+    parsed = json_values.with_document(listings.where(~is_long(chunk_size)), "listing_json", _LISTING)
     objects = F.col("objects")
-    entry = F.col("entry")
     return (
-        json_values.with_document(_pieces(listings, piece_size), "piece_json")
-        .withColumn("objects", evaluated_once(F.filter(elements, json_values.is_object)))
+        parsed.withColumn("objects", evaluated_once(_objects(F.coalesce(_value(".files"), _value()))))
         .withColumn("listing_json", F.when(objects.isNull(), F.col("listing_json")))
         .withColumn("is_readable", objects.isNotNull())
         .select("*", F.posexplode_outer(objects).alias("entry_no", "entry"))
-        .select(
-            "dir_hash",
-            "is_readable",
-            (F.col("entries_before") + F.col("entry_no")).alias("entry_no"),
-            json_values.text_member(entry, "relpath").alias("relpath"),
-            json_values.text_member(entry, "md5").alias("file_md5"),
-            F.coalesce(json_values.integer_member(entry, "size"), F.lit(0)).alias("size_bytes"),
-            "listing_json",
-        )
+        .select("dir_hash", "is_readable", "entry_no", *_fields(F.col("entry")), "listing_json")
     )
 
 
+def parse_long_listings(listings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """The rest of :func:`parse_listings`: listings of several chunks, each scanned and parsed by many tasks."""
+    array_depth = F.when(F.col("listing_json").rlike(r"\A\s*+\{"), 2).otherwise(1).alias("array_depth")
+    long = listings.where(is_long(chunk_size)).select("dir_hash", array_depth, "listing_json")
+    chunks = materialize(in_chunks(long, "listing_json", chunk_size))
+    runs = materialize(_runs(in_pieces(chunks)))
+    chosen = materialize(_runs_of_files(runs.drop("entries")))
+    listed = runs.join(chosen, ["text_id", "run_no"]).select("*", F.posexplode_outer("entries").alias("no", "entry"))
+    entry_no = (F.col("entries_before") + F.col("no")).cast("int").alias("entry_no")
+    read = listed.select("dir_hash", F.lit(True).alias("is_readable"), entry_no, "entry.*")
+    lost = rejoined(chunks.join(chosen, "text_id", "left_anti"), "text_id", "dir_hash")
+    lost = lost.select("dir_hash", F.lit(False).alias("is_readable"), F.col("text").alias("listing_json"))
+    return read.unionByName(lost, allowMissingColumns=True).fillna(0, ["size_bytes"])
+
+
 def entries(parsed: DataFrame) -> DataFrame:
     """The entries among the rows of :func:`parse_listings`."""
     return parsed.where(F.col("entry_no").isNotNull()).drop("is_readable", "listing_json")
@@ -57,17 +74,68 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_readable")).select("dir_hash", "listing_json")
 
 
-def is_long(piece_size: int = PIECE_SIZE) -> Column:
-    """Whether a row's listing has to be cut into pieces."""
-    return F.isnotnull("listing_json") & (F.octet_length("listing_json") > piece_size)
+def is_long(chunk_size: int = CHUNK_SIZE) -> Column:
+    """Whether a row's listing may take more than one chunk."""
+    return F.isnotnull("listing_json") & (F.octet_length("listing_json") > chunk_size)
+
+
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Two runs of ``entries`` for each piece: that of the array which it continues, and that of its own ``files``.
+
+    ``entries`` is null where there is no such array. A run ``is_open`` if its array goes on in the next piece.
+    """
+    is_wrapped, is_first = F.col("array_depth") == 2, F.col("piece_no") == 0
+    opening = F.when(is_first, "").when(is_wrapped, f'{{"{_CUT}":[0').otherwise("[0")
+    closing = F.when(~F.col("is_last"), F.concat_ws("", F.lit(f',{{"md5":"{_CUT}"}}]'), F.when(is_wrapped, "}")))
+    completed = pieces.withColumn("json", F.concat_ws("", opening, "text", closing))
+    continued = F.when(is_wrapped, _value(f".{_CUT}")).when(~is_first, _value())
+    own = F.when(is_wrapped, _value(".files")).when(is_first, _value())
+    is_open = F.try_element_at("entries", F.lit(-1))["file_md5"].eqNullSafe(_CUT)
+    entry_count = F.array_size("entries") - is_open.cast("int")
+    return (
+        json_values.with_document(completed, "json", {**_LISTING, _CUT: _ARRAY})
+        .withColumn("is_json", _value().isNotNull())
+        .select("*", F.posexplode(F.array(continued, own)).alias("is_own", "array"))
+        .withColumn("entries", F.transform(_objects(F.col("array")), lambda entry: F.struct(*_fields(entry))))
+        .select(
+            "text_id",
+            "dir_hash",
+            "is_json",
+            (2 * F.col("piece_no") + F.col("is_own")).alias("run_no"),
+            ((F.col("is_own") == 1) & F.isnotnull("array")).alias("starts_files"),
+            is_open.alias("is_open"),
+            entry_count.alias("entry_count"),
+            F.slice("entries", 1, entry_count).alias("entries"),
+        )
+    )
+
+
+def _runs_of_files(runs: DataFrame) -> DataFrame:
+    """Of each readable listing, the runs that make up its last ``files``, with the ``entries_before`` them."""
+    whole = Window.partitionBy("text_id")
+    before = whole.orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+    run_no = F.col("run_no")
+    start = F.when(F.bool_and("is_json").over(whole), F.max(F.when(F.col("starts_files"), run_no)).over(whole))
+    return (
+        runs.withColumn("start", start)
+        .where((run_no == F.col("start")) | ((run_no > F.col("start")) & F.isnotnull("entry_count")))
+        .withColumn("end", F.min(F.when(~F.col("is_open"), run_no)).over(whole))
+        .where((run_no <= F.col("end")) & (F.col("entry_count") >= F.when(F.col("starts_files"), 0).otherwise(1)))
+        .select("text_id", "run_no", F.zeroifnull(F.sum("entry_count").over(before)).alias("entries_before"))
+    )
+
+
+def _value(path: str = "") -> Column:
+    return json_values.document_value(F.col("document"), path)
+
+
+def _objects(array: Column) -> Column:
+    return F.filter(json_values.elements(array), json_values.is_object)
 
 
-def _pieces(listings: DataFrame, piece_size: int | None) -> DataFrame:
-    """A short listing is its own only piece, and stays in the task that has read it."""
-    text = F.col("listing_json")
-    whole = listings.select("dir_hash", text, text, F.lit(0)).toDF(*PIECES.names)
-    if piece_size is None:
-        return whole
-    long = listings.where(is_long(piece_size)).select("dir_hash", text.cast("binary").alias("content"))
-    cut = long.mapInArrow(partial(cut_listings, piece_size), from_arrow_schema(PIECES))
-    return whole.where(~is_long(piece_size)).union(spread(cut, "dir_hash", "entries_before"))
+def _fields(entry: Column) -> list[Column]:
+    return [
+        json_values.text_member(entry, "relpath").alias("relpath"),
+        json_values.text_member(entry, "md5").alias("file_md5"),
+        F.coalesce(json_values.integer_member(entry, "size"), F.lit(0)).alias("size_bytes"),
+    ]

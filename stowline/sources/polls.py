@@ -19,6 +19,9 @@ _INTEGER_MEMBERS = {
     "insert_errors": "insertErrors",
     "time_spent": "totalTimeSpent",
 }
+_ERROR_MEMBERS = ("code", "message")
+_SCALARS = dict.fromkeys((*_TEXT_MEMBERS.values(), *_INTEGER_MEMBERS.values(), "startTime"), {})
+_ANSWER = {"payload": {"overallStatus": {**_SCALARS, "errors": dict.fromkeys(_ERROR_MEMBERS, {})}}}
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
 # A timestamp is a signed 64-bit count of microseconds.
 _LAST_EPOCH_SECOND = (2**63 - 1) // 1_000_000
@@ -32,7 +35,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     """
     overall = F.col("overall")
     errors = json_values.member(overall, "errors")
-    error_fields = F.struct(*(text_member(errors, name).alias(name) for name in ("code", "message")))
+    error_fields = F.struct(*(text_member(errors, name).alias(name) for name in _ERROR_MEMBERS))
     found = json_values.document_value(F.col("document"), ".payload.overallStatus")
     fields = {
         "is_report": json_values.is_object(overall),
@@ -43,7 +46,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         "errors": F.when(json_values.is_object(errors), error_fields),
     }
     return (
-        json_values.with_document(polls, "response_json")
+        json_values.with_document(polls, "response_json", _ANSWER)
         .withColumn("overall", evaluated_once(found))
         .withColumns(fields)
         .drop("document", "overall")
