@@ -1,7 +1,14 @@
-"""The per-row step of reading locks: YAML text to a list of (stage, deps, outs)."""
+"""The per-row step of reading locks: YAML text to JSON that has only the needed keys.
 
-import re
+Scalars stay as written, so that a hash such as ``0123`` or ``1e5`` doesn't become a number. Their first
+character tells their style: ``=`` if plain, and ``:`` if quoted or a block.
+"""
+
+import json
 import sys
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
 import yaml
@@ -10,197 +17,57 @@ from pyspark import cloudpickle
 # Executors get this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TEXT_FIELDS = ("path", "hash", "md5", "checksum", "etag")
-_INTEGER_FIELDS = ("size", "nfiles")
-_ITEM_TYPE = pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), **dict.fromkeys(_INTEGER_FIELDS, pa.int64())})
-STAGES = pa.list_(pa.struct({"stage": pa.string(), "deps": pa.list_(_ITEM_TYPE), "outs": pa.list_(_ITEM_TYPE)}))
-_ORIGIN_TEXTS = ("repo", "rev", "rev_lock", "url")
-_ORIGIN_TYPE = pa.struct({**dict.fromkeys(_ORIGIN_TEXTS, pa.string()), "update": pa.bool_()})
-_STORAGE_TYPE = pa.struct({"cache": pa.bool_(), "push": pa.bool_(), "remote": pa.string()})
-_SETTINGS_TYPE = pa.struct({"cmd": pa.string(), "wdir": pa.string(), "frozen": pa.bool_()})
-DETAILED_STAGES = pa.list_(
-    pa.struct(
-        {
-            "stage": pa.string(),
-            "deps": pa.list_(pa.struct([*_ITEM_TYPE, ("origin", _ORIGIN_TYPE)])),
-            "outs": pa.list_(pa.struct([*_ITEM_TYPE, ("storage", _STORAGE_TYPE)])),
-            "settings": _SETTINGS_TYPE,
-        }
-    )
-)
-
-_LOADER = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
 _NULLS = frozenset(("", "~", "null", "Null", "NULL"))
-_FLAGS = {"true": True, "yes": True, "on": True, "false": False, "no": False, "off": False}
-# Stands for a node that holds itself or merges what is no mapping. That is only a fault where the node is needed.
-_MISSHAPEN = ()
-
-Node = dict | list | yaml.ScalarEvent | tuple | None
-
-# The regular layout in which pipeline tools write locks. It leaves out whatever takes a YAML parser
-# to get right, such as escapes, nulls, anchors and flow style.
-_WORD = r"[\w./][\w./@+=-]{0,500}"
-_TEXT = rf'(?:(?!(?:null|Null|NULL)\n){_WORD}|"[\w !#-\[\]-~]*")'
-_COUNT = r"(?:0|[1-9][0-9]{0,17})"
-_FIELD = rf"(?:(?:size|nfiles): {_COUNT}|(?!(?:size|nfiles):){_WORD}: {_TEXT})"
-_ITEM_LIST = rf"(?:deps|outs):(?: \[\]\n|\n(?:    - path: {_TEXT}\n(?:      {_FIELD}\n)*+)++)"
-_COMMAND = rf" {_WORD}(?: [\w./@+=-]+)*+\n| \|-?\n(?:      [!-~][ -~]*\n)++"
-_PARAMETERS = rf"\n(?:      {_WORD}:\n(?:        {_WORD}: {_TEXT}\n)++)++"
-_STAGE = rf"  {_WORD}:\n(?:    (?:{_ITEM_LIST}|(?!(?:deps|outs):){_WORD}:(?:{_COMMAND}|{_PARAMETERS})))++"
-_REGULAR_LOCK = re.compile(rf"(?:---\n)?(?:#[ -~]*\n|schema: '[0-9.]+'\n)*+stages:\n(?:{_STAGE})++")
-_REGULAR_LINE = re.compile(r'\n( +-? ?)([^\s:]+): ?"?([^\n"]*)')
-
+_LEVELS_PER_MEGABYTE = 2048
 
-def parse_batch(texts: pa.Array) -> pa.Array:
-    """Each lock's stages, or null if it is unreadable."""
-    return pa.array(map(_parse, texts.to_pylist()), STAGES)
 
-
-def parse_batch_in_detail(texts: pa.Array) -> pa.Array:
-    """Like :func:`parse_batch`, with each stage's settings, each input's origin and each output's storage."""
-    return pa.array((parse_any(text or "", in_detail=True) for text in texts.to_pylist()), DETAILED_STAGES)
-
-
-def parse_regular(text: str) -> list[tuple] | None:
-    """A shortcut, several times faster than :func:`parse_any`; None unless the layout is regular."""
-    text = text.replace("\r\n", "\n")
-    if not _REGULAR_LOCK.fullmatch(text):
-        return None
-    stages, stage, items, item = {}, {}, [], {}
-    for indent, key, value in _REGULAR_LINE.findall(text):
-        if indent == "      " and items:
-            item[key] = int(value) if key in _INTEGER_FIELDS else value
-        elif indent == "    - ":
-            item = {key: value}
-            items.append(item)
-        elif indent == "    ":
-            items = stage[key] = []
-        elif indent == "  ":
-            stage = stages[key] = {}
-    return [(name, stage.get("deps", []), stage.get("outs", [])) for name, stage in stages.items()]
+def to_json(keys: dict, texts: pa.Array) -> pa.Array:
+    """Null where a text isn't YAML. ``keys`` maps each needed key, or ``*`` for all, to the keys needed below it."""
+    texts = texts.fill_null("").to_pylist()
+    # PyYAML's C code recurses without a check, so it gets a stack for as many levels as any text could open.
+    levels = max((sum(map(text.count, "[{-?:")) for text in texts), default=0)
+    usual = threading.stack_size((8 + levels // _LEVELS_PER_MEGABYTE) << 20)
+    try:
+        with ThreadPoolExecutor(1) as deep:
+            return deep.submit(pa.array, (_convert(text, keys) for text in texts), pa.string()).result()
+    finally:
+        threading.stack_size(usual)
 
 
-def parse_any(text: str, in_detail: bool = False) -> list[tuple] | None:
-    """Work on YAML nodes, not values, so that a hash such as ``0123`` or ``1e5`` stays text."""
+def _convert(text: str, keys: dict) -> str | None:
     try:
-        listed = _mapping(_document(text)).get("stages")
-        stages = {} if _is_null(listed) else _mapping(listed)
-        return [(name, *_stage(_mapping(node), in_detail)) for name, node in stages.items()]
-    except (yaml.YAMLError, ValueError):
+        root = None if _leaves_brackets_open(text) else yaml.compose(text, yaml.CBaseLoader)
+        return root and json.dumps(_needed(root, keys, {}))
+    except (yaml.YAMLError, RecursionError):
         return None
 
 
-def _parse(text: str | None) -> list[tuple] | None:
-    return (parse_regular(text) or parse_any(text)) if text else None
-
-
-def _document(text: str) -> Node:
-    """The only document, built from parser events: any depth will do, and an alias shares its node."""
-    anchors: dict[str, Node] = {}
-    enclosing: list[tuple[yaml.Event, list[Node]]] = []
-    nodes: list[Node] = []
+def _leaves_brackets_open(text: str) -> bool:
+    """The parser would reject such a text too, but only after a time that is quadratic in its depth."""
     closers = text.count("]") + text.count("}")
-    for event in yaml.parse(text, _LOADER):
-        if isinstance(event, yaml.ScalarEvent):
-            nodes.append(event)
-            anchors[event.anchor] = event
-        elif isinstance(event, yaml.CollectionStartEvent):
-            # The scanner is slow on deep brackets, so give up once they can't all be closed. A pair
-            # in a list opens a mapping without a bracket, hence the half.
-            closers -= bool(event.flow_style) / 2
-            if closers < 0:
-                raise ValueError("unclosed brackets")
-            enclosing.append((event, nodes))
-            nodes, anchors[event.anchor] = [], _MISSHAPEN
-        elif isinstance(event, yaml.CollectionEndEvent):
-            node = _merged(nodes) if isinstance(event, yaml.MappingEndEvent) else nodes
-            start, nodes = enclosing.pop()
-            nodes.append(node)
-            anchors[start.anchor] = node
-        elif isinstance(event, yaml.AliasEvent):
-            if event.anchor not in anchors:
-                raise ValueError("unknown alias")
-            nodes.append(anchors[event.anchor])
-    (document,) = nodes
-    return document
-
-
-def _merged(keys_and_values: list[Node]) -> Node:
-    pairs = zip(keys_and_values[::2], keys_and_values[1::2], strict=True)
-    fields = {key.value: value for key, value in pairs if isinstance(key, yaml.ScalarEvent)}
-    merged = fields.pop("<<", [])
-    for defaults in merged if isinstance(merged, list) else [merged]:
-        if not isinstance(defaults, dict):
-            return _MISSHAPEN
-        fields = defaults | fields
-    return fields
-
-
-def _stage(fields: dict[str, Node], in_detail: bool) -> tuple:
-    deps, outs = _mappings(fields.get("deps")), _mappings(fields.get("outs"))
-    if not in_detail:
-        return list(map(_item, deps)), list(map(_item, outs))
-    command = fields.get("cmd")
-    command = "\n".join(filter(None, map(_text, command))) if isinstance(command, list) else _text(command)
-    return (
-        [_item(dep) | {"origin": _origin(dep)} for dep in deps],
-        [_item(out) | {"storage": _storage(out)} for out in outs],
-        (command, _text(fields.get("wdir")), _flag(fields.get("frozen"))),
-    )
-
-
-def _item(fields: dict[str, Node]) -> dict:
-    item = {}
-    for name, node in fields.items():
-        if (name in _TEXT_FIELDS or name in _INTEGER_FIELDS) and not _is_null(node):
-            if not isinstance(node, yaml.ScalarEvent):
-                raise ValueError("expected a scalar")
-            item[name] = _integer(node) if name in _INTEGER_FIELDS else node.value
-    if "path" not in item:
-        raise ValueError("expected a path")
-    return item
-
-
-def _origin(dep: dict[str, Node]) -> tuple:
-    """An imported input names its origin beside its path, or in a mapping under ``repo``."""
-    fields = dep["repo"] | dep if isinstance(dep.get("repo"), dict) else dep
-    return *(_text(fields.get(name)) for name in _ORIGIN_TEXTS), _flag(fields.get("update"))
-
-
-def _storage(out: dict[str, Node]) -> tuple:
-    return _flag(out.get("cache")), _flag(out.get("push")), _text(out.get("remote"))
-
-
-def _mapping(node: Node) -> dict[str, Node]:
-    if not isinstance(node, dict):
-        raise ValueError("expected a mapping")
-    return node
-
-
-def _mappings(node: Node) -> list[dict[str, Node]]:
-    if _is_null(node):
-        return []
-    if not isinstance(node, list):
-        raise ValueError("expected a list")
-    return list(map(_mapping, node))
-
-
-def _integer(node: yaml.ScalarEvent) -> int:
-    if node.style:
-        raise ValueError("expected an integer, not quoted text")
-    value = int(node.value) if re.fullmatch(_COUNT, node.value) else yaml.safe_load(node.value)
-    if type(value) is not int or value.bit_length() > 63:
-        raise ValueError("expected an integer")
-    return value
-
-
-def _text(node: Node) -> str | None:
-    return node.value if isinstance(node, yaml.ScalarEvent) and not _is_null(node) else None
-
-
-def _flag(node: Node) -> bool | None:
-    return _FLAGS.get((_text(node) or "").lower())
-
-
-def _is_null(node: Node) -> bool:
-    return node is None or (isinstance(node, yaml.ScalarEvent) and not node.style and node.value in _NULLS)
+    openers = (token for token in yaml.scan(text, yaml.CBaseLoader) if token.id in ("[", "{"))
+    return text.count("[") + text.count("{") > closers and any(islice(openers, closers, None))
+
+
+def _needed(node: yaml.Node, keys: dict, merged: dict) -> dict | list | str | None:
+    if node.id == "scalar":
+        return ":" + node.value if node.style else None if node.value in _NULLS else "=" + node.value
+    if node.id == "sequence":
+        return [_needed(child, keys["*"], merged) for child in node.value] if "*" in keys else []
+    members = _members(node, merged).items()
+    if "*" in keys:
+        return {key: _needed(child, keys["*"], merged) for key, child in members}
+    return {key: _needed(child, keys[key], merged) for key, child in members if key in keys}
+
+
+def _members(node: yaml.Node, merged: dict) -> dict[str, yaml.Node]:
+    """A mapping's members, with those that its merge key brings in. ``merged`` remembers the latter."""
+    if node.id != "mapping":
+        raise yaml.YAMLError("only mappings can be merged")
+    members = {key.value: child for key, child in node.value if key.id == "scalar"}
+    if sources := members.pop("<<", None):
+        for source in sources.value if sources.id == "sequence" else [sources]:
+            if source not in merged:
+                merged[source] = _members(source, merged)
+            members = merged[source] | members
+    return members

@@ -1,33 +1,49 @@
 """Pipeline lock files: YAML that lists each stage's inputs (``deps``) and outputs (``outs``).
 
-Spark has no YAML reader, so one Arrow UDF turns the text into a typed column. A lock is readable
-only if it has the expected shape throughout.
+Spark has no YAML reader, so one Arrow UDF turns the needed keys into JSON. Spark checks their shape and
+gives them their types. A lock is readable only if it has the expected shape throughout.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.content import effective_hash
+from stowline.functions.text import evaluated_once, let
 from stowline.sources import lock_yaml
 
-STAGES_TYPE = from_arrow_type(lock_yaml.STAGES)
+_TEXTS = ("path", "hash", "md5", "checksum", "etag")
+_INTEGERS = ("size", "nfiles")
+_ITEM = dict.fromkeys((*_TEXTS, *_INTEGERS), {})
+_ITEM_TYPE = ", ".join(f"{name}: {'bigint' if name in _INTEGERS else 'string'}" for name in _ITEM)
+STAGES_TYPE = f"array<struct<stage: string, deps: array<struct<{_ITEM_TYPE}>>, outs: array<struct<{_ITEM_TYPE}>>>>"
+
+# The keys that are read only in detail. They never make a lock unreadable.
+_SOURCE = dict.fromkeys(("rev", "rev_lock", "url", "update"), {})
+_ORIGIN = {"repo": _SOURCE, **_SOURCE}
+_STORAGE = dict.fromkeys(("cache", "push", "remote"), {})
+_SETTINGS = {"cmd": {"*": {}}, "wdir": {}, "frozen": {}}
+_FLAGS = ("update", "cache", "push", "frozen")
+
+# YAML's integers in other bases than ten, with at most as many digits as 64 bits take.
+_DIGITS_BY_BASE = {16: "0x0*([0-9a-fA-F]{1,16})", 8: "0+([0-7]{1,21})", 2: "0b0*([01]{1,64})"}
 
 
 def parse_locks(revisions: DataFrame, in_detail: bool = False) -> DataFrame:
     """Add ``stages``, an array of (stage, deps, outs), parsed from ``lock_text``.
 
     For an unreadable lock ``stages`` is null. Only then is ``lock_text`` kept, for quarantine.
-    ``in_detail`` also reads what manifests don't need, which is slower: a stage's ``settings``, an
-    input's ``origin`` and an output's ``storage``.
+    ``in_detail`` also reads what manifests don't need: a stage's ``settings``, an input's ``origin``
+    and an output's ``storage``.
     """
-    if in_detail:
-        parse = F.arrow_udf(lock_yaml.parse_batch_in_detail, from_arrow_type(lock_yaml.DETAILED_STAGES))
-    else:
-        parse = F.arrow_udf(lock_yaml.parse_batch, STAGES_TYPE)
-    # Marked non-deterministic only so that a filter on the result doesn't parse a second time.
-    parsed = revisions.withColumn("stages", parse.asNondeterministic()("lock_text"))
-    return parsed.withColumn("lock_text", F.when(F.col("stages").isNull(), F.col("lock_text")))
+    dep, out, settings = (_ITEM | _ORIGIN, _ITEM | _STORAGE, _SETTINGS) if in_detail else (_ITEM, _ITEM, {})
+    keys = {"stages": {"*": {"deps": {"*": dep}, "outs": {"*": out}, **settings}}}
+    stage = _struct_type(settings, deps=f"array<{_struct_type(dep)}>", outs=f"array<{_struct_type(out)}>")
+    json = F.arrow_udf(lambda texts: lock_yaml.to_json(keys, texts), "string")("lock_text")
+    lock = F.from_json(json, f"stages map<string, {stage}>, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    parsed = revisions.withColumn("lock", lock).withColumn("stages", evaluated_once(F.expr(_stages(in_detail))))
+    return parsed.drop("lock").withColumn("lock_text", F.when(F.col("stages").isNull(), F.col("lock_text")))
 
 
 def readable(locks: DataFrame) -> DataFrame:
@@ -72,3 +88,76 @@ def _stage_items(locks: DataFrame, items: str, prefix: str, *details: str) -> Da
         "item.nfiles",
         *details,
     )
+
+
+def _struct_type(scalars: dict, **others: str) -> str:
+    """Where a scalar is expected, Spark gives a list or mapping as its JSON text."""
+    fields = others | dict.fromkeys(scalars, "string")
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields.items())}>"
+
+
+def _stages(in_detail: bool) -> str:
+    """SQL for the typed stages of the column ``lock``, or null if anything in it is misshapen."""
+    deps, outs = (f"coalesce(step.value.{items}, array())" for items in ("deps", "outs"))
+    steps = "coalesce(map_entries(lock.stages), array())"
+    is_sound = f"""lock IS NOT NULL AND lock.misfit IS NULL AND forall({steps}, step -> step.value IS NOT NULL
+        AND forall(concat({_nodes_by_kind(deps)}, {_nodes_by_kind(outs)}), item ->
+            item.texts[0] IS NOT NULL
+            AND forall(item.texts, node -> node IS NULL OR {_text("node")} IS NOT NULL)
+            AND forall(item.integers, node -> node IS NULL OR {_integer("node")} IS NOT NULL)))"""
+    item, origin, storage, settings = _typed("item", _ITEM), "", "", ""
+    if in_detail:
+        origin, storage = f", {_origin()} AS origin", f", struct({_typed('item', _STORAGE)}) AS storage"
+        settings = f", struct({_command()} AS cmd, {_typed('step.value', ('wdir', 'frozen'))}) AS settings"
+    return f"""if({is_sound}, transform({steps}, step -> struct(
+        step.key AS stage,
+        transform({deps}, item -> struct({item}{origin})) AS deps,
+        transform({outs}, item -> struct({item}{storage})) AS outs
+        {settings}
+    )), NULL)"""
+
+
+def _nodes_by_kind(items: str) -> str:
+    texts, integers = (", ".join(f"item.{name}" for name in names) for names in (_TEXTS, _INTEGERS))
+    return f"transform({items}, item -> struct(array({texts}) AS texts, array({integers}) AS integers))"
+
+
+def _origin() -> str:
+    """An imported input names its origin beside its path, or in a mapping under ``repo``."""
+    either = ", ".join(f"coalesce(item.`{name}`, nested.`{name}`) AS `{name}`" for name in _SOURCE)
+    nested = f"from_json(item.repo, '{_struct_type(_SOURCE)}')"
+    return let("origin", let("nested", nested, f"struct(item.repo, {either})"), f"struct({_typed('origin', _ORIGIN)})")
+
+
+def _command() -> str:
+    """A list of commands is joined by line feeds."""
+    lines = f"transform(from_json(step.value.cmd, 'array<string>'), line -> {_text('line')})"
+    return f"coalesce({_text('step.value.cmd')}, array_join(array_remove({lines}, ''), char(10)))"
+
+
+def _typed(mapping: str, names: Iterable[str]) -> str:
+    readers = {name: _integer if name in _INTEGERS else _flag if name in _FLAGS else _text for name in names}
+    return ", ".join(f"{read(f'{mapping}.`{name}`')} AS `{name}`" for name, read in readers.items())
+
+
+def _text(node: str) -> str:
+    return f"if(left({node}, 1) IN ('=', ':'), substr({node}, 2), NULL)"
+
+
+def _flag(node: str) -> str:
+    word = f"lower({_text(node)})"
+    return f"CASE WHEN {word} IN ('true', 'yes', 'on') THEN true WHEN {word} IN ('false', 'no', 'off') THEN false END"
+
+
+def _integer(node: str) -> str:
+    """A plain scalar that YAML reads as an integer, if it fits in 64 bits."""
+    digits = f"replace({node}, '_')"
+    cases = [
+        rf"WHEN NOT {node} RLIKE r'\A=[-+]?\d' THEN NULL",
+        rf"WHEN {digits} RLIKE r'\A=[-+]?(?:0|[1-9]\d*)\z' THEN substr({digits}, 2)",
+    ]
+    for base, form in _DIGITS_BY_BASE.items():
+        pattern = rf"r'\A=[-+]?{form}\z'"
+        magnitude = f"conv(regexp_extract({digits}, {pattern}, 1), {base}, 10)"
+        cases.append(f"WHEN {digits} RLIKE {pattern} THEN concat(if(startswith({node}, '=-'), '-', ''), {magnitude})")
+    return f"try_cast(CASE {' '.join(cases)} END AS BIGINT)"

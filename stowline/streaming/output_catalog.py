@@ -12,7 +12,7 @@ from stowline.storage.workspace import materialize
 # A dataset's whole lock is one row, so a newer revision replaces all its outputs at once.
 _CATALOG = KeyedTable(
     "catalog",
-    f"dataset string, committed_at timestamp, revision_id bigint, stages {locks.STAGES_TYPE.simpleString()}",
+    f"dataset string, committed_at timestamp, revision_id bigint, stages {locks.STAGES_TYPE}",
     merge=lambda revisions: last_per_key(revisions, ["dataset"], REVISION_ORDER),
 )
 
