@@ -6,6 +6,9 @@ that no reader looks at. One writer at a time is expected; a writer that has fal
 
 A table that grows by many small writes is compacted in tiers: a few parts of one tier become one
 part of the next. After n writes it has about log n parts, and each row has been rewritten as often.
+
+A table that is looked up by a key keeps each part in as many buckets as its size takes, a power of two.
+Buckets thus split as parts grow, and a key costs one bucket of bounded size in each part.
 """
 
 import json
@@ -19,15 +22,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowline.operators.keyed import skew_join
 from stowline.storage.locations import Location
 
-BUCKETS = 64
 PARTS_PER_TIER = 7
 
 
-def bucket_of(key: str) -> Column:
-    """The bucket in which a compacted part keeps the rows with this key."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+@dataclass(frozen=True)
+class Bucketing:
+    """Buckets by a hash of the column ``key``, of at most about ``bucket_bytes`` each.
+
+    Smaller buckets make lookups cheaper, and files more numerous.
+    """
+
+    key: str
+    bucket_bytes: int
+
+    def count_for(self, size: int) -> int:
+        return 1 << (max(size - 1, 0) // self.bucket_bytes).bit_length()
 
 
 class SavedTables:
@@ -52,13 +64,16 @@ class SavedTables:
     def read(self, name: str, schema: StructType | str, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, which are none if it has never been written.
 
-        With ``buckets``, all rows of those buckets, and others only from parts that aren't bucketed yet.
+        With the result of :meth:`buckets_of`, only the buckets that hold those keys are read.
         """
-        folders = [folder for part in self._folders.get(name, []) for folder in self._leaves(part, buckets)]
-        if not folders:
-            blank = self.spark.range(1).select(F.lit(None).cast(self._struct(schema)).alias("row"))
-            return blank.select("row.*").where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read_parts(self._folders.get(name, []), schema, buckets)
+
+    def buckets_of(self, keys: DataFrame) -> set[int] | None:
+        """The buckets of the only column's values in the most finely split part, which tell those in all others."""
+        finest = max((facts.get("bucket_count", 1) for facts in self._compacted.values()), default=1)
+        if finest == 1:
+            return None
+        return set(keys.agg(F.collect_set(_bucket(keys.columns[0], finest))).first()[0])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
@@ -90,18 +105,17 @@ class SavedTables:
         name: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
-        bucket_key: str | None = None,
+        bucketing: Bucketing | None = None,
         parts_per_tier: int = PARTS_PER_TIER,
     ) -> None:
-        """Wherever a tier has too many parts, ``merge`` them into one, in buckets by ``bucket_key`` if given."""
+        """Wherever a tier has too many parts, ``merge`` them into one. Split each part that outgrows a bucket."""
         tier = 0
         while len(crowd := self._parts_in_tier(name, tier)) > parts_per_tier:
             tier += 1
-            rows = self.spark.read.schema(schema).parquet(*(folder for part in crowd for folder in self._leaves(part)))
-            folder = self._fresh_folder(name)
-            buckets = self._write_part(merge(rows), folder, bucket_key)
-            self._compacted[folder] = {"tier": tier, "buckets": buckets}
-            self._folders[name] = [part for part in self._folders[name] if part not in crowd] + [folder]
+            self._rewrite(name, crowd, merge(self._read_parts(crowd, schema)), tier, bucketing)
+        for part in self._folders.get(name, []) if bucketing else ():
+            if part not in self._compacted and bucketing.count_for(self._size(part)) > 1:
+                self._rewrite(name, [part], self._read_parts([part], schema), 0, bucketing)
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to other readers at once, together with JSON-able ``notes``."""
@@ -115,22 +129,39 @@ class SavedTables:
     def _parts_in_tier(self, name: str, tier: int) -> list[str]:
         return [part for part in self._folders.get(name, []) if self._compacted.get(part, {}).get("tier", 0) == tier]
 
-    def _leaves(self, part: str, wanted: Collection[int] | None = None) -> list[str]:
-        buckets = self._compacted.get(part, {}).get("buckets")
-        if buckets is None:
-            return [f"{self.path}/{part}"]
-        return [f"{self.path}/{part}/bucket={no}" for no in buckets if wanted is None or no in wanted]
+    def _read_parts(
+        self, parts: Sequence[str], schema: StructType | str, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        folders = [folder for part in parts for folder in self._leaves(part, buckets)]
+        if not folders:
+            blank = self.spark.range(1).select(F.lit(None).cast(self._struct(schema)).alias("row"))
+            return blank.select("row.*").where(F.lit(False))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write_part(self, rows: DataFrame, folder: str, bucket_key: str | None) -> list[int] | None:
-        """Returns the buckets that have rows."""
-        if bucket_key is None:
+    def _leaves(self, part: str, buckets: Collection[int] | None) -> list[str]:
+        facts = self._compacted.get(part, {})
+        if buckets is None or "bucket_count" not in facts:
+            return [f"{self.path}/{part}"]
+        own = {bucket % facts["bucket_count"] for bucket in buckets}.difference(facts["empty_buckets"])
+        return [f"{self.path}/{part}/bucket={bucket}" for bucket in sorted(own)]
+
+    def _rewrite(self, name: str, parts: list[str], rows: DataFrame, tier: int, bucketing: Bucketing | None) -> None:
+        """Put one part with ``rows`` in the place of the given parts."""
+        folder, facts = self._fresh_folder(name), {"tier": tier}
+        count = bucketing.count_for(sum(map(self._size, parts))) if bucketing else 1
+        if count == 1:
             rows.write.parquet(f"{self.path}/{folder}")
-            return None
-        seen = Observation()
-        bucketed = rows.withColumn("bucket", bucket_of(bucket_key)).hint("rebalance", "bucket")
-        observed = bucketed.observe(seen, F.collect_set("bucket").alias("buckets"))
-        observed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
-        return sorted(seen.get["buckets"])
+        else:
+            seen = Observation()
+            bucketed = rows.withColumn("bucket", _bucket(bucketing.key, count)).hint("rebalance", "bucket")
+            observed = bucketed.observe(seen, F.collect_set("bucket").alias("buckets"))
+            observed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+            facts |= {"bucket_count": count, "empty_buckets": sorted(set(range(count)) - set(seen.get["buckets"]))}
+        self._compacted[folder] = facts
+        self._folders[name] = [part for part in self._folders[name] if part not in parts] + [folder]
+
+    def _size(self, part: str) -> int:
+        return Location(self.spark, f"{self.path}/{part}").size()
 
     def _fresh_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -160,24 +191,32 @@ class KeyedTable:
 
     ``merge`` reduces rows to one per key. It must be associative, because it is applied to each
     upsert and again to the parts when they are read. More than ``max_parts`` of a tier are folded
-    into one, which is bucketed if there is a ``bucket_key``.
+    into one. With a ``bucketing`` the table can be looked up by a key.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = PARTS_PER_TIER
-    bucket_key: str | None = None
+    bucketing: Bucketing | None = None
+
+    def read(self, saved: SavedTables) -> DataFrame:
+        """The whole table."""
+        rows = saved.read(self.name, self.schema)
+        return self.merge(rows) if saved.part_count(self.name) > 1 else rows
 
-    def read(self, saved: SavedTables, buckets: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or only the keys in some buckets."""
-        rows = saved.read(self.name, self.schema, buckets)
-        if buckets is not None:
-            rows = rows.where(bucket_of(self.bucket_key).isin(*buckets))
+    def look_up(self, saved: SavedTables, keys: DataFrame) -> DataFrame:
+        """The rows with these distinct values of the bucketing's key. Only their buckets are read."""
+        keys = keys.select(self.bucketing.key)
+        rows = skew_join(saved.read(self.name, self.schema, saved.buckets_of(keys)), keys, keys.columns, "left_semi")
         return self.merge(rows) if saved.part_count(self.name) > 1 else rows
 
     def upsert(self, saved: SavedTables, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into the table and return them as written, one per key."""
         written = saved.append(self.name, self.merge(rows))
-        saved.compact(self.name, self.schema, self.merge, self.bucket_key, self.max_parts)
+        saved.compact(self.name, self.schema, self.merge, self.bucketing, self.max_parts)
         return written
+
+
+def _bucket(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count))

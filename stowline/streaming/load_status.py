@@ -1,5 +1,7 @@
 """Follow the stream of loader answers. Late and repeated answers take their proper place."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,10 @@ from stowline.functions.loads import job_status
 from stowline.operators.keyed import last_per_key, skew_join
 from stowline.operators.loader_status import status_changes
 from stowline.sources.polls import POLL_ORDER, parse_polls, reports
-from stowline.storage.saved_tables import KeyedTable, SavedTables, bucket_of
+from stowline.storage.saved_tables import Bucketing, KeyedTable, SavedTables
+from stowline.storage.workspace import materialize_measuring
+
+BUCKET_BYTES = 4 << 20
 
 # The time at which each job status was first reported, and the values of which the last counts.
 _FIRST_SEEN = {"started_at": "running", "completed_at": "completed", "failed_at": "failed"}
@@ -28,7 +33,6 @@ _CHANGES = KeyedTable(
     "load_id string, change_no bigint, poll_id bigint, changed_at timestamp, old_status string,"
     " new_status string, version int",
     merge=lambda changes: last_per_key(changes, ["load_id", "change_no"], ["version"]),
-    bucket_key="load_id",
 )
 
 
@@ -49,27 +53,33 @@ def read_states(saved: SavedTables) -> DataFrame:
     return states.select("load_id", "status", *_FIRST_SEEN, "total_records", "loaded_records")
 
 
-def update_changes(saved: SavedTables, polls: DataFrame) -> None:
+def update_changes(saved: SavedTables, polls: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Log a batch's statuses, and work out each load's changes afresh from its earliest new report on.
 
     A further report can shift a load's changes but never lessen their number, so replacing them
-    by number leaves none stale. Only the buckets of the batch's loads are read.
+    by number leaves none stale. Only the buckets of the batch's loads are read. They split at
+    ``bucket_bytes``, so what a load costs doesn't grow with the history of all others.
     """
+    bucketing = Bucketing("load_id", bucket_bytes)
+    changes = replace(_CHANGES, bucketing=bucketing)
     statuses = saved.append("statuses", _job_reports(polls).select("load_id", *POLL_ORDER, "status"))
-    settled = _CHANGES.read(saved, buckets=[])
-    if _CHANGES.name in saved:
+    if changes.name in saved:
         since = F.col("since")
-        reopened = statuses.groupBy("load_id").agg(F.min(F.struct(*POLL_ORDER)).alias("since"))
+        reopened, batch = materialize_measuring(
+            statuses.groupBy("load_id").agg(F.min(F.struct(*POLL_ORDER)).alias("since")),
+            earliest=F.min(F.unix_micros(since["polled_at"])),
+        )
         # The batch's earliest time reaches the scan, so row groups of older polls aren't read.
-        earliest, buckets = statuses.agg(F.unix_micros(F.min("polled_at")), F.collect_set(bucket_of("load_id"))).first()
-        is_recent = F.col("polled_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        recent = saved.read("statuses", statuses.schema, buckets).where(is_recent)
+        is_recent = F.col("polled_at") >= F.timestamp_micros(F.lit(batch["earliest"]).cast("bigint"))
+        recent = saved.read("statuses", statuses.schema, saved.buckets_of(reopened.select("load_id"))).where(is_recent)
         statuses = skew_join(recent, reopened, ["load_id"]).where(F.struct(*POLL_ORDER) >= since).drop("since")
-        earlier = skew_join(_CHANGES.read(saved, buckets), reopened, ["load_id"])
+        earlier = skew_join(changes.look_up(saved, reopened), reopened, ["load_id"])
         earlier = earlier.withColumnRenamed("changed_at", "polled_at")
         settled = last_per_key(earlier.where(F.struct(*POLL_ORDER) < since), ["load_id"], ["change_no"])
-    _CHANGES.upsert(saved, status_changes(statuses, settled).withColumn("version", F.lit(saved.version)))
-    saved.compact("statuses", statuses.schema, DataFrame.distinct, bucket_key="load_id")
+    else:
+        settled = changes.read(saved)
+    changes.upsert(saved, status_changes(statuses, settled).withColumn("version", F.lit(saved.version)))
+    saved.compact("statuses", statuses.schema, DataFrame.distinct, bucketing)
 
 
 def read_changes(saved: SavedTables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowline.sinks.files import write_table
 from stowline.storage.locations import Location
 from stowline.storage.parallel import together
-from stowline.storage.saved_tables import KeyedTable, SavedTables, bucket_of
+from stowline.storage.saved_tables import Bucketing, KeyedTable, SavedTables
 from stowline.storage.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, frame
 
@@ -47,18 +47,19 @@ def test_keyed_table_folds_its_parts(spark, tmp_path):
 
 
 def test_many_upserts_leave_few_parts_whose_other_buckets_stay_unread(spark, tmp_path):
-    schema = "key bigint, n bigint"
-    totals = KeyedTable("t", schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2, bucket_key="key")
+    schema, bucketing = "key bigint, n bigint", Bucketing("key", 500)
+    totals = KeyedTable("t", schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2, bucketing)
     for _ in range(16):
         saved = SavedTables(spark, tmp_path)
         totals.upsert(saved, frame(spark, schema, [(key, 1) for key in range(5)]))
         saved.commit()
         assert saved.part_count("t") <= 4
-    saved, (bucket,) = SavedTables(spark, tmp_path), spark.range(1).select(bucket_of("id")).first()
+    saved = SavedTables(spark, tmp_path)
+    found = totals.look_up(saved, spark.range(1).toDF("key"))
     assert_same_rows(totals.read(saved), [(key, 16) for key in range(5)])
-    assert_same_rows(totals.read(saved, [bucket]), [(0, 16)])
-    folders = {file.split("/")[-2] for file in totals.read(saved, [bucket]).inputFiles() if "bucket=" in file}
-    assert folders == {f"bucket={bucket}"}
+    assert_same_rows(found, [(0, 16)])
+    buckets = {tuple(file.split("/")[-3:-1]) for file in found.inputFiles()}
+    assert len(buckets) == saved.part_count("t") and all(name.startswith("bucket=") for _, name in buckets)
 
 
 def test_an_output_is_replaced_only_by_a_complete_one(spark, tmp_path):

@@ -1,11 +1,14 @@
 """Streams reach the batch result whatever the arrival order, and across stops and replays."""
 
+import json
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stowline.plans import site, streams_sql
 from stowline.plans.inputs import ledger_jobs
@@ -86,3 +89,30 @@ def test_many_batches_leave_few_folders(spark, odd_dir, tmp_path):
     assert [saved.part_count(name) for name in ("statuses", "status_changes", "statements")] == [2, 2, 2]
     assert_same_rows(load_status.read_changes(saved), run_sql(odd_dir, streams_sql.STATUS_STREAM_CHANGES))
     assert_same_rows(statement_ingest.summarize_files(saved), run_sql(odd_dir, streams_sql.NTRIPLES_STREAM_INGEST))
+
+
+def made_up_polls(spark, loads: range, second: int, status: str):
+    return spark.range(loads.start, loads.stop).select(
+        (F.col("id") * 100 + second).alias("poll_id"),
+        F.md5(F.col("id").cast("string")).alias("load_id"),
+        F.timestamp_seconds(F.lit(second)).alias("polled_at"),
+        F.lit(json.dumps({"payload": {"overallStatus": {"status": status}}})).alias("response_json"),
+    )
+
+
+def test_a_late_poll_counts_and_costs_the_same_after_a_tenfold_history(spark, tmp_path, monkeypatch):
+    costs, read = [], SavedTables.read
+    for loads in (4000, 40_000):
+        saved, scans = SavedTables(spark, tmp_path / str(loads)), []
+        update = partial(load_status.update_changes, saved, bucket_bytes=100_000)
+        update(made_up_polls(spark, range(loads), 20, "LOAD_COMPLETED"))
+        saved.commit()
+        with monkeypatch.context() as patch:
+            patch.setattr(SavedTables, "read", lambda *given, scans=scans: scans.append(read(*given)) or scans[-1])
+            update(made_up_polls(spark, range(1), 10, "LOAD_IN_PROGRESS"))
+        files = {file.removeprefix("file://") for scan in scans for file in scan.inputFiles()}
+        costs.append(sum(Path(file).stat().st_size for file in files))
+        steps = load_status.read_changes(saved).groupBy("change_no", "old_status", "new_status").count()
+        expected = [(1, "submitted", "running", 1), (2, "running", "completed", 1)]
+        assert_same_rows(steps, [*expected, (1, "submitted", "completed", loads - 1)])
+    assert costs[1] < 1.5 * costs[0]
