@@ -1,4 +1,7 @@
-"""Jobs on lock files and directory listings. Each writes named folders below ``output``."""
+"""Jobs on lock files and directory listings. Each writes named folders below ``output``.
+
+Jobs that are given the same ``index_path`` share a saved index of parsed listings, and parse only those that it lacks.
+"""
 
 import re
 from collections.abc import Sequence
@@ -13,11 +16,12 @@ from stowline.functions.urls import DEFAULT_REV, dataset_ref_pattern, parse_data
 from stowline.jobs.results import JobResult, finished
 from stowline.operators import catalog, content_store, lineage, manifests
 from stowline.operators.expansion import expand_directories
-from stowline.operators.keyed import last_per_key
+from stowline.operators.keyed import last_per_key, skew_join
 from stowline.sinks.files import choose_writers, write_formats, write_json_lines, write_table
 from stowline.sinks.manifests import MANIFEST_WRITERS, write_checksum_list
 from stowline.sources import listings as listing_source
 from stowline.sources import locks as lock_source
+from stowline.storage.listing_index import ListingIndex
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
@@ -60,6 +64,7 @@ def export_manifest(
     host: str,
     refs: Sequence[str] = (),
     formats: str | Sequence[str] = "csv",
+    index_path: str | None = None,
 ) -> JobResult:
     """List the files of the revisions in ``refs`` (default all) as csv, json or md5sum.
 
@@ -69,7 +74,7 @@ def export_manifest(
     if refs:
         revisions = select_revisions(revisions, refs, host)
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))
-    expansion = expand_directories(locks, listings, look_ahead=not refs)
+    expansion = expand_directories(locks, listings, index_path, reached_only=bool(refs))
     faults = expansion.faults()
     files, problems = together(
         revisions.sparkSession,
@@ -81,10 +86,12 @@ def export_manifest(
 
 
 @scratch_scope()
-def summarize_manifests(revisions: DataFrame, listings: DataFrame, inventory: DataFrame, output: str) -> JobResult:
+def summarize_manifests(
+    revisions: DataFrame, listings: DataFrame, inventory: DataFrame, output: str, *, index_path: str | None = None
+) -> JobResult:
     """Write each revision's totals to ``summary``, and those left out to ``unreadable_locks``."""
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))
-    expansion = expand_directories(locks, listings)
+    expansion = expand_directories(locks, listings, index_path)
     summary, unreadable = together(
         revisions.sparkSession,
         lambda: write_table(manifests.summarize(expansion, inventory), f"{output}/summary"),
@@ -93,11 +100,13 @@ def summarize_manifests(revisions: DataFrame, listings: DataFrame, inventory: Da
     return finished("manifest summary", summary, unreadable_locks=unreadable)
 
 
-def verify_downloads(revisions: DataFrame, listings: DataFrame, blobs: DataFrame, output: str) -> JobResult:
+def verify_downloads(
+    revisions: DataFrame, listings: DataFrame, blobs: DataFrame, output: str, *, index_path: str | None = None
+) -> JobResult:
     """Check downloaded bytes against each dataset's latest manifest, and write it to ``md5sum``."""
     locks = lock_source.parse_locks(catalog.latest_revisions(revisions, "lock_text"))
     verdicts, counts = materialize_measuring(
-        manifests.verify_checksums(expand_directories(locks, listings).files(), blobs),
+        manifests.verify_checksums(expand_directories(locks, listings, index_path).files(), blobs),
         failed_files=F.count_if(F.col("verdict") == "failed"),
         missing_files=F.count_if(F.col("verdict") == "missing"),
     )
@@ -145,13 +154,28 @@ def scan_listings(listings: DataFrame, output: str) -> JobResult:
     return finished("listing scan", listing_source.entries(parsed), **counts)
 
 
-def find_orphans(revisions: DataFrame, listings: DataFrame, inventory: DataFrame) -> JobResult:
+def index_listings(listings: DataFrame, index_path: str) -> JobResult:
+    """Add the listings that the index lacks, and give each link to a sub-directory with the state of its target.
+
+    That is ``readable``, ``unreadable`` or ``absent``, so broken links show before any lock depends on them.
+    """
+    index = ListingIndex(listings.sparkSession, index_path)
+    parsed = index.add(listings)
+    state = F.when(F.col("is_readable"), "readable").when(~F.col("is_readable"), "unreadable").otherwise("absent")
+    links = skew_join(index.subfolders(), index.states().toDF("entry_hash", "is_readable"), ["entry_hash"], "left")
+    links = links.withColumn("target_state", state).drop("is_readable")
+    return finished("listing indexing", links, parsed_listings=parsed)
+
+
+def find_orphans(
+    revisions: DataFrame, listings: DataFrame, inventory: DataFrame, *, index_path: str | None = None
+) -> JobResult:
     """List stored content that no revision reaches. Nothing is deleted.
 
     What an unreadable lock or listing names looks orphaned too, so check the reported counts
     before acting on the list.
     """
-    expansion = expand_directories(lock_source.parse_locks(revisions.select("lock_text")), listings)
+    expansion = expand_directories(lock_source.parse_locks(revisions.select("lock_text")), listings, index_path)
     broken = expansion.reached_listings.where(~F.col("is_readable"))
     unreadable_locks, unreadable_listings = together(
         revisions.sparkSession, lock_source.unreadable(expansion.locks).count, broken.count
@@ -200,7 +224,13 @@ def set_up_sources(
 
 
 def register_graph_sets(
-    revisions: DataFrame, listings: DataFrame, indexed: DataFrame, registry: str, *, created_at: datetime | None = None
+    revisions: DataFrame,
+    listings: DataFrame,
+    indexed: DataFrame,
+    registry: str,
+    *,
+    created_at: datetime | None = None,
+    index_path: str | None = None,
 ) -> JobResult:
     """Add a record to ``registry`` for each HDT file that is no graph set yet.
 
@@ -212,7 +242,7 @@ def register_graph_sets(
     registered = saved.read("graph_sets", "set_name string").union(indexed.select(described))
     locks = lock_source.parse_locks(revisions.select("revision_id", "lock_text"))
     sets, counts = materialize_measuring(
-        manifests.graph_sets(expand_directories(locks, listings), registered),
+        manifests.graph_sets(expand_directories(locks, listings, index_path), registered),
         new_sets=F.count_if(~F.col("reused")),
     )
     if counts["new_sets"]:

@@ -1,6 +1,5 @@
 """From stage outputs to files: directories are replaced by their listings, to any depth."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,27 +7,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.content import DIRECTORY_SUFFIX, is_directory, real_hash
+from stowline.functions.content import is_directory
 from stowline.functions.paths import clean_path
 from stowline.operators.keyed import fan_out_join, skew_join, union_all
-from stowline.sources.listings import PIECE_SIZE, is_long, parse_listings
 from stowline.sources.locks import stage_outputs
+from stowline.storage.listing_index import ListingIndex
 from stowline.storage.parallel import together
-from stowline.storage.workspace import materialize, materialize_measuring
-
-# Every branch of the walk ends at a leaf or a cycle, so Spark's guards on depth and rows are lifted.
-_NESTED_FOLDERS = """
-WITH RECURSIVE folders MAX RECURSION LEVEL 2147483647 AS (
-    SELECT out_hash, out_hash AS dir_hash, CAST(NULL AS STRING) AS below, array(out_hash) AS trail, false AS is_cycle
-    FROM {roots}
-    UNION ALL
-    SELECT out_hash, entry_hash, concat_ws('/', below, relpath), array_append(trail, entry_hash),
-        array_contains(trail, entry_hash)
-    FROM folders JOIN {subfolders} USING (dir_hash)
-    WHERE NOT is_cycle
-)
-SELECT out_hash, dir_hash, below, is_cycle FROM folders LIMIT ALL
-"""
+from stowline.storage.workspace import materialize, materialize_measuring, scratch_folder
+
+_LEVELS_PER_PASS = 7
 
 NameTest = Callable[[Column], Column]
 
@@ -45,10 +32,28 @@ class Expansion:
     listings: DataFrame
     subfolders: DataFrame
 
-    @property
+    @cached_property
     def walks(self) -> DataFrame:
         """For each distinct ``out_hash``, every directory at or below it: dir_hash, its path ``below`` and is_cycle."""
-        return self.locks.sparkSession.sql(_NESTED_FOLDERS, roots=_roots(self.locks), subfolders=self.subfolders)
+        walks = _roots(self.locks).selectExpr(
+            "dir_hash AS out_hash",
+            "dir_hash",
+            "CAST(NULL AS STRING) AS below",
+            "false AS is_cycle",
+            "array(dir_hash) AS trail",
+            "true AS is_open",
+        )
+        # A link without an entry keeps a directory's own row beside those of its subfolders.
+        links = self.subfolders.unionByName(self.subfolders.select("dir_hash").distinct(), allowMissingColumns=True)
+        links, finished = links.withColumnRenamed("dir_hash", "parent"), []
+        while True:
+            for _ in range(_LEVELS_PER_PASS):
+                walks = _descend(walks, links)
+            walks, found = materialize_measuring(walks, open=F.count_if("is_open"))
+            finished.append(walks.where(~F.col("is_open")).drop("trail", "is_open"))
+            if not found["open"]:
+                return union_all(finished)
+            walks = walks.where("is_open")
 
     @cached_property
     def folders(self) -> DataFrame:
@@ -59,14 +64,8 @@ class Expansion:
     @cached_property
     def reached_listings(self) -> DataFrame:
         """The rows of ``listings`` that the locks reach. Each directory is visited once, by however many paths."""
-        known = frontier = materialize(_roots(self.locks).toDF("dir_hash"))
-        while True:
-            onward = skew_join(self.subfolders, frontier, ["dir_hash"], "left_semi").select("entry_hash").distinct()
-            unknown = onward.toDF("dir_hash").join(known, "dir_hash", "left_anti")
-            frontier, found = materialize_measuring(unknown, folders=F.count("*"))
-            if not found["folders"]:
-                return skew_join(self.listings, known, ["dir_hash"], "left_semi")
-            known = known.union(frontier)
+        reached = _reached(self.locks, lambda hashes: skew_join(self.subfolders, hashes, ["dir_hash"], "left_semi"))
+        return skew_join(self.listings, reached, ["dir_hash"], "left_semi")
 
     def outputs(self) -> DataFrame:
         """The outputs of the readable locks, unexpanded."""
@@ -151,58 +150,56 @@ class Expansion:
         return first_rows.select("dir_hash", "is_readable")
 
 
-def expand_directories(locks: DataFrame, listings: DataFrame, look_ahead: bool = True) -> Expansion:
+def expand_directories(
+    locks: DataFrame, listings: DataFrame, index_path: str | None = None, reached_only: bool = False
+) -> Expansion:
     """Follow the directory outputs of parsed locks through raw listings, however deep they nest.
 
-    Without ``look_ahead`` exactly the reached listings are parsed, in one scan per level of nesting.
-    With it, so are those that any other listing seems to name, which nearly always saves all
-    further levels. Columns of ``locks`` other than the lock itself are carried along to every file.
+    The listings are parsed into the :class:`ListingIndex` at ``index_path``, unless it has them from an
+    earlier run; by default it is a scratch table. For a few locks, ``reached_only`` parses and reads
+    only what they reach, a level at a time. Columns of ``locks`` other than the lock itself are
+    carried along to every file.
     """
-    if look_ahead:
-        locks, (nested, any_long) = together(locks.sparkSession, lambda: materialize(locks), lambda: _skim(listings))
-        wanted = _directory_hashes(locks).toDF("dir_hash").union(nested)
-    else:
-        locks, any_long = materialize(locks), True
-        wanted = _directory_hashes(locks).toDF("dir_hash")
-    asked = wanted = wanted.distinct()
-    levels, links = [], []
-    while True:
-        parsed = parse_listings(listings.join(wanted, "dir_hash", "left_semi"), PIECE_SIZE if any_long else None)
-        entries = parsed.select(
-            "dir_hash", "is_readable", "entry_no", "relpath", real_hash(F.col("file_md5")).alias("entry_hash")
-        )
-        levels.append(materialize(entries))
-        subfolders = levels[-1].where(is_directory(F.col("entry_hash"))).select("dir_hash", "relpath", "entry_hash")
-        known = asked.select(F.col("dir_hash").alias("entry_hash"), F.lit(True).alias("is_asked"))
-        subfolders, found = materialize_measuring(
-            skew_join(subfolders, known, ["entry_hash"], "left"), unasked=F.count_if(F.isnull("is_asked"))
-        )
-        links.append(subfolders.drop("is_asked"))
-        if not found["unasked"]:
-            return Expansion(locks, union_all(levels), union_all(links))
-        wanted = subfolders.where(F.isnull("is_asked")).select(F.col("entry_hash").alias("dir_hash")).distinct()
-        asked = asked.union(wanted)
+    spark = locks.sparkSession
+    index = ListingIndex(spark, index_path or scratch_folder(spark))
+    if not reached_only:
+        locks, _ = together(spark, lambda: materialize(locks), lambda: index.add(listings))
+        return Expansion(locks, index.listings(), index.subfolders())
 
+    def subfolders_of(hashes: DataFrame) -> DataFrame:
+        index.add(listings, hashes)
+        return index.subfolders(hashes)
 
-def _skim(listings: DataFrame) -> tuple[DataFrame, bool]:
-    """The quoted texts in raw listings that end like a directory's hash, and whether any listing is long.
+    locks = materialize(locks)
+    reached = _reached(locks, subfolders_of)
+    return Expansion(locks, materialize(index.listings(reached)), materialize(index.subfolders(reached)))
 
-    Hashes that are written with escapes are missed.
-    """
-    text, ending = F.col("listing_json"), f'{DIRECTORY_SUFFIX}"'
-    runs = listings.where(text.contains(ending) | is_long()).select(is_long().alias("is_long"), text)
-    runs = runs.select("is_long", F.explode(F.split(text, re.escape(ending))).alias("run"))
-    dir_hash = F.concat(F.substring_index("run", '"', -1), F.lit(DIRECTORY_SUFFIX)).alias("dir_hash")
-    named, found = materialize_measuring(runs.select(dir_hash, "is_long"), long=F.count_if("is_long"))
-    return named.drop("is_long"), found["long"] > 0
+
+def _reached(locks: DataFrame, subfolders_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    known = frontier = materialize(_roots(locks))
+    while True:
+        onward = subfolders_of(frontier).select(F.col("entry_hash").alias("dir_hash")).distinct()
+        frontier, found = materialize_measuring(onward.join(known, "dir_hash", "left_anti"), folders=F.count("*"))
+        if not found["folders"]:
+            return known
+        known = known.union(frontier)
 
 
-def _directory_hashes(locks: DataFrame) -> DataFrame:
-    return stage_outputs(locks).where(is_directory(F.col("out_hash"))).select("out_hash")
+def _descend(walks: DataFrame, links: DataFrame) -> DataFrame:
+    """Close every open walk, and open one for each of its subfolders that isn't on its trail."""
+    return walks.join(links, F.expr("is_open AND dir_hash = parent"), "left").selectExpr(
+        "out_hash",
+        "coalesce(entry_hash, dir_hash) AS dir_hash",
+        "if(entry_hash IS NULL, below, concat_ws('/', below, relpath)) AS below",
+        "coalesce(array_contains(trail, entry_hash), is_cycle) AS is_cycle",
+        "if(entry_hash IS NULL, NULL, concat(trail, array(entry_hash))) AS trail",
+        "coalesce(NOT array_contains(trail, entry_hash), false) AS is_open",
+    )
 
 
 def _roots(locks: DataFrame) -> DataFrame:
-    return _directory_hashes(locks).distinct()
+    hashes = stage_outputs(locks).select(F.col("out_hash").alias("dir_hash"))
+    return hashes.where(is_directory(F.col("dir_hash"))).distinct()
 
 
 def _is_file(content_hash: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.jobs.manifests import scan_listings
+from stowline.jobs.manifests import index_listings, scan_listings
 from stowline.operators import listings
 from stowline.sources.listings import entries, parse_listings
 from stowline.sources.tables import DIR_LISTINGS
@@ -29,5 +29,10 @@ def listing_file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.file_by_path(entries(_parsed(spark, data_dir)), "README.txt")
 
 
+def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all listings, and tell of each link to a sub-directory whether it can be followed."""
+    return index_listings(DIR_LISTINGS.read_for_parsing(spark, data_dir), work_folder(spark, "listing-index")).rows
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_listings(DIR_LISTINGS.read_for_parsing(spark, data_dir))

@@ -35,3 +35,11 @@ WITH {_ENTRIES}
 SELECT dir_hash, entry_no, file_md5, size_bytes FROM entries WHERE relpath = 'README.txt'
 QUALIFY row_number() OVER (PARTITION BY dir_hash ORDER BY entry_no) = 1
 """
+
+LISTING_LINKS = f"""
+WITH {_ENTRIES}
+SELECT dir_hash, relpath, file_md5 AS entry_hash,
+    CASE WHEN file_md5 IN (SELECT dir_hash FROM readable) THEN 'readable'
+         WHEN file_md5 IN (SELECT dir_hash FROM dir_listings) THEN 'unreadable' ELSE 'absent' END AS target_state
+FROM entries WHERE ends_with(file_md5, '.dir')
+"""

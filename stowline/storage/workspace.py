@@ -50,17 +50,23 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/stowline-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path, which an enclosing :func:`scratch_scope` removes at its end."""
+    folder = _ScratchFolder(spark)
+    _written_in_scope.get([]).append(folder)
+    return str(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
     A Parquet table is used rather than ``checkpoint()`` because its readers get column pruning,
     filter pushdown and a measured size for the choice of join.
     """
-    folder = _ScratchFolder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     # Hashes, keys and terms rarely repeat, and trying a dictionary on them doubles the time to write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(str(folder))
-    _written_in_scope.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
-from stowline.operators.expansion import _skim, expand_directories
+from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
 from stowline.operators.patterns import both, optional
@@ -95,11 +95,11 @@ def listings_of(spark, entries_by_hash: dict[str, list[tuple]]) -> DataFrame:
     return frame(spark, DIR_LISTINGS, rows)
 
 
-@pytest.mark.parametrize(("look_ahead", "parsed"), [(False, "01"), (True, "013")])
-def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys, look_ahead, parsed):
+@pytest.mark.parametrize(("reached_only", "parsed"), [(True, "01"), (False, "0123")])
+def test_expansion_does_each_thing_once_and_only_where_it_is_needed(spark, capsys, reached_only, parsed):
     entries = {"0.dir": [("sub.hdt", "1é.dir"), ("a.nt", "a")], "1é.dir": [("/", "b")], "2.dir": [("x", "3.dir")]}
     locks = parse_locks(frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 0.dir}]}}",)] * 50))
-    expansion = expand_directories(locks, listings_of(spark, entries | {"3.dir": []}), look_ahead)
+    expansion = expand_directories(locks, listings_of(spark, entries | {"3.dir": []}), reached_only=reached_only)
     assert sorted(row.dir_hash[0] for row in expansion.listing_states().collect()) == list(parsed)
     assert expansion.walks.count() == 2
     stores = expansion.files(named=lambda path: path.endswith(".hdt"))
@@ -112,7 +112,6 @@ def test_content_in_a_long_listing_is_no_orphan(spark):
     revisions = frame(spark, "lock_text string", [("stages: {s: {outs: [{path: d, md5: 10.dir}]}}",)])
     stored = frame(spark, BUCKET_OBJECTS, [{"object_key": f"files/md5/{no}/99"} for no in (10, 19, 20)])
     assert_same_rows(find_orphans(revisions, listings, stored).rows.select("object_key"), [("files/md5/20/99",)])
-    assert [_skim(table)[1] for table in (listings, listings_of(spark, {"a": []}))] == [True, False]
 
 
 def test_orphans_are_found_without_listing_the_paths_through_shared_directories(spark):
