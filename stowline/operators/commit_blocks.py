@@ -1,9 +1,9 @@
 """Searching commit graphs from many origins at once, one bounded block of commits to a task.
 
-A repository's commits are cut into blocks in time order; nearly all repositories are one block.
-Within a block each commit gets the set of origins that reach it, as the bits of an integer, so the
-shape of the history and the choice of parent make no difference. Spark only iterates over the
-places where a history enters another block.
+A repository's commits are cut into small blocks in the order of their generations; most repositories are
+one block. Within a block each commit gets the set of origins that reach it, as the bits of an integer.
+Between blocks, pointer doubling carries an origin down its line into all blocks below at once. Spark then
+iterates only over what that leaves: side branches that enter a block apart from every line followed so far.
 """
 
 import sys
@@ -13,19 +13,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.generations import double_links, follow_links, with_generations
 from stowline.operators.keyed import skew_join, spread
 from stowline.operators.ordering import with_rank
 from stowline.operators.row_streams import map_rows
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize_measuring
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SIZE = 1 << 17
+BLOCK_SIZE = 4096
 
 _BLOCK = ["repo", "block"]
 _COMMIT = ["repo", "commit_id"]
 _ENTRIES_PER_SEARCH = 1024
+_EXITS = "commit_id string, origin string"
 
 
 class Block:
@@ -90,14 +92,15 @@ def search(
     Ids that are no commit of the repository lead nowhere. A block with many origins is searched by
     several tasks, each for some of them and for the ``common_origin``.
     """
-    blocks, is_cut = _in_blocks(commits, block_size)
+    blocks, most_blocks = _in_blocks(commits, block_size)
 
     def located(rows: DataFrame) -> DataFrame:
         return skew_join(rows.select(*_COMMIT, "origin").distinct(), blocks.select(*_COMMIT, "block"), _COMMIT)
 
     entries = fresh = located(starts)
-    while is_cut:
-        onward = located(_search_blocks(fresh, blocks, _exits, "commit_id string, origin string"))
+    strides = double_links(_line_links(blocks), most_blocks) if most_blocks > 1 else []
+    while most_blocks > 1:
+        onward = located(follow_links(_search_blocks(fresh, blocks, _exits, _EXITS).drop("block"), strides))
         both = entries.withColumn("is_new", F.lit(False)).union(onward.withColumn("is_new", F.lit(True)))
         known, found = materialize_measuring(
             both.groupBy(entries.columns).agg(F.bool_and("is_new").alias("is_new")), new=F.count_if("is_new")
@@ -108,16 +111,29 @@ def search(
     return _search_blocks(entries, blocks, report, schema, common_origin)
 
 
-def _in_blocks(commits: DataFrame, block_size: int) -> tuple[DataFrame, bool]:
-    """The commits with their ``block``, and whether any repository has more than one."""
-    commits = commits.select(*_COMMIT, F.array_compact("parents").alias("parents"), "created_at")
+def _in_blocks(commits: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """The commits with their ``block``, and the most blocks that a repository has."""
+    commits = commits.select(*_COMMIT, F.array_compact("parents").alias("parents"))
     large = commits.groupBy("repo").count().where(F.col("count") > block_size).select("repo")
     whole = commits.withColumn("block", F.lit(0).cast("bigint"))
     if large.isEmpty():
-        return whole, False
-    ranked = with_rank(skew_join(commits, large, ["repo"]), ["repo"], ["created_at", "commit_id"], "block")
+        return whole, 1
+    numbered = with_generations(skew_join(commits, large, ["repo"]))
+    ranked = with_rank(numbered, ["repo"], ["generation", "commit_id"], "block").drop("generation")
     cut = ranked.withColumn("block", F.ceil(F.col("block") / block_size))
-    return materialize(skew_join(whole, large, ["repo"], "left_anti").unionByName(cut)), True
+    both = skew_join(whole, large, ["repo"], "left_anti").unionByName(cut, allowMissingColumns=True)
+    blocks, found = materialize_measuring(both, most=F.max("block"))
+    return blocks, found["most"]
+
+
+def _line_links(blocks: DataFrame) -> DataFrame:
+    """For each commit at which a line enters a block, the ``target`` at which that line enters the next."""
+    children = blocks.dropna(subset="line").select("repo", "line", "block").toDF(*_COMMIT, "child_block")
+    gates = skew_join(children, blocks.select(*_COMMIT, "block"), _COMMIT).where("block != child_block")
+    entries = gates.select(*_COMMIT, "block").distinct().withColumn("origin", F.col("commit_id"))
+    lines = blocks.withColumn("parents", F.array_compact(F.array("line")))
+    exits = _search_blocks(entries, lines, _exits, _EXITS)
+    return exits.select("repo", "origin", "commit_id").toDF(*_COMMIT, "target")
 
 
 def _search_blocks(
@@ -132,7 +148,8 @@ def _search_blocks(
         .agg(F.collect_list(F.struct("origin", "commit_id")).alias("entries"))
     )
     graphs = blocks.groupBy(_BLOCK).agg(F.collect_list(F.struct("commit_id", "parents")).alias("commits"))
-    work = spread(skew_join(searches, graphs, _BLOCK), *_BLOCK, "search_no")
+    # In the order of the grouping above, Spark would drop this exchange and then lump the searches together.
+    work = spread(skew_join(searches, graphs, _BLOCK), "search_no", *_BLOCK)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((repo, block, *row) for repo, block, *graph in rows for row in report(Block(*graph)))

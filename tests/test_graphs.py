@@ -1,6 +1,7 @@
 """Graph algorithms and similarity search against brute force, on shapes that strain them."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from itertools import combinations, pairwise
 from random import Random
@@ -8,12 +9,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators import commit_blocks, graphs, history, similarity
+from stowline.operators import commit_blocks, generations, graphs, history, similarity
 from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.plans import versioning
 from stowline.plans.versioning_sql import COMMIT_LOG, MERGE_BASE
 from stowline.sources.tables import REPO_COMMITS
 from stowline.storage.repositories import Repositories
+from stowline.storage.workspace import materialize
 from tests.support import assert_same_rows, frame, run_sql, write_tables
 
 EDGES = "source int, target int"
@@ -107,6 +109,41 @@ def test_a_long_history_takes_few_passes_next_to_a_short_one(spark, passes):
     assert len(passes) <= 3
 
 
+def test_a_huge_history_with_random_clocks_spreads_over_tasks_in_logarithmic_passes(spark, passes, monkeypatch):
+    for name in ("materialize", "materialize_measuring"):
+        write = getattr(generations, name)
+        monkeypatch.setattr(generations, name, lambda rows, write=write, **m: passes.append(rows) or write(rows, **m))
+    random, parents, main = Random(5), [[]], [0]
+    while len(parents) < 200_000:
+        tip = random.choice(main[-30:])
+        for _ in range(random.randrange(1, 9)):
+            parents.append([tip])
+            tip = len(parents) - 1
+        if random.random() < 0.8:
+            parents.append(random.sample([main[-1], tip], 2))
+            main.append(tip + 1)
+    commits = [commit(str(no), "r", list(map(str, own)), random.randrange(10**9)) for no, own in enumerate(parents)]
+    starts, expected = [("r", str(head), str(head)) for head in (main[-1], 123_456)], []
+    for _, origin, head in starts:
+        reached = {int(head)}
+        for no in range(int(head), 0, -1):
+            reached.update(parents[no] if no in reached else ())
+        expected += [(origin, str(no)) for no in reached]
+    starts = frame(spark, "repo string, origin string, commit_id string", starts)
+    found = history.ancestors(starts, materialize(frame(spark, REPO_COMMITS, commits)))
+    found = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(found.select(["origin", "commit_id"]), expected)
+    assert max(Counter(found["task"].to_pylist()).values()) < len(found) / 3
+    assert len(passes) < 2.5 * math.log2(len(commits))
+
+
+def test_lines_change_to_the_parent_of_the_highest_generation(spark):
+    commits = [commit(str(no), "r", ["absent", "0", str(no - 1)] if no else [], -no) for no in range(15)]
+    numbered = generations.with_generations(frame(spark, REPO_COMMITS, commits))
+    expected = [(str(no), no, str(no - 1) if no else None) for no in range(15)]
+    assert_same_rows(numbered.select("commit_id", "generation", "line"), expected)
+
+
 def test_queries_on_a_history_that_runs_through_second_parents(spark, tmp_path, passes):
     commits = [commit(f"m{no}", "r", ["root", f"m{no - 1}"], no) for no in range(1500)]
     commits += [commit(f"f{no}", "r", ["root", f"f{no - 1}" if no else "m999"], 2000 + no) for no in range(1200)]
