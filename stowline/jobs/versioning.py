@@ -14,21 +14,24 @@ from stowline.operators import snapshots
 from stowline.operators.keyed import first_per_key, skew_join
 from stowline.operators.manifests import with_stored_size
 from stowline.operators.merge_bases import merge_bases, pair_with
+from stowline.operators.path_ranges import RangeDigests
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, OBJECT_FACTS
 from stowline.sinks.files import write_table
 from stowline.storage.parallel import together
-from stowline.storage.repositories import CommitNote, Repositories, add_commits, move_heads, new_commit_id
-from stowline.storage.saved_tables import KeyedTable, SavedTables
+from stowline.storage.repositories import (
+    CommitNote,
+    Repositories,
+    add_commits,
+    move_heads,
+    new_commit_id,
+    settle_changes,
+    unsettled_changes,
+)
+from stowline.storage.saved_tables import SavedTables
 from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
 
 FOLDER_OPERATIONS = ("move", "copy", "remove")
 
-_COMMITTED = KeyedTable(
-    "committed_changes",
-    "repo string, branch_name string, object_path string, committed_id bigint",
-    merge=lambda rows: rows.groupBy(*BRANCH_PATH).agg(F.max("committed_id").alias("committed_id")),
-)
-
 
 @scratch_scope()
 def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note: CommitNote) -> JobResult:
@@ -40,11 +43,7 @@ def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note:
     and counted as ``uploads_without_address``.
     """
     saved, repositories = _open(given, path)
-    pending = (
-        snapshots.last_changes(changes)
-        .join(_COMMITTED.read(saved), list(BRANCH_PATH), "left")
-        .where(F.col("committed_id").isNull() | (F.col("change_id") > F.col("committed_id")))
-    )
+    pending = unsettled_changes(saved, snapshots.last_changes(changes))
     pending = materialize(skew_join(pending, repositories.branches, BRANCH))
     old_heads = pending.groupBy(*BRANCH, "commit_id").agg(F.max("change_id").alias("last_change"))
     commits = _child_commits(old_heads, F.col("last_change").cast("string"))
@@ -55,7 +54,7 @@ def commit_changes(given: Repositories, changes: DataFrame, path: str, *, note:
         saved.spark,
         lambda: add_commits(saved, commits, trees, note, heads=commits),
         lambda: saved.replace("unknown_branch_changes", strays).count(),
-        lambda: _COMMITTED.upsert(saved, pending.withColumn("committed_id", F.col("change_id"))),
+        lambda: settle_changes(saved, pending),
     )
     saved.commit()
     unplaced = trees.where(F.col("change_kind").isin("added", "changed") & F.isnull("physical_address")).count()
@@ -80,6 +79,8 @@ def merge_branches(
     ``strategy`` decides conflicts: ``source-wins``, ``dest-wins`` or ``none``, which refuses each
     merge that has any and saves them as ``conflicts``. Branches that share no history with the
     destination are saved as ``unrelated_branches``. A merge that exists is not made again.
+
+    Large trees are compared path by path only in ranges whose digests differ, and those digests are saved too.
     """
     if strategy not in snapshots.MERGE_STRATEGIES:
         raise ValueError(f"strategy must be one of {', '.join(snapshots.MERGE_STRATEGIES)}")
@@ -87,13 +88,16 @@ def merge_branches(
     merges = materialize(_open_merges(repositories, strategy, destination, source))
     unrelated = merges.where(F.col("base_id").isNull()).select(*BRANCH)
     merges = merges.dropna(subset="base_id")
-    compared = snapshots.three_way(merges, repositories.objects)
+    changes = snapshots.source_changes(merges, RangeDigests(repositories.objects, saved))
+    compared = snapshots.three_way(merges, repositories.objects, changes=changes)
     refused_count = 0
     if strategy == "none":
         compared = materialize(compared)
         refused = saved.replace("conflicts", snapshots.conflicts(compared)).select(*BRANCH).distinct()
         merges, refused_count = merges.join(refused, list(BRANCH), "left_anti"), refused.count()
     trees = snapshots.merged_trees(compared, source_wins=strategy == "source-wins")
+    if changes:
+        trees = trees.unionByName(snapshots.untouched_paths(changes, repositories.objects))
     trees = skew_join(trees, merges.select(*BRANCH, "commit_id"), BRANCH)
     heads = None if source is None else merges.withColumn("branch_name", F.lit(destination))
     trees, unrelated_count = together(

@@ -71,6 +71,12 @@ def reclaimable_addresses(branches: DataFrame, commits: DataFrame, objects: Data
     )
 
 
+def idle_repositories(commits: DataFrame, since: int) -> DataFrame:
+    """Each ``repo`` that has commits, but none from the epoch second ``since`` on."""
+    latest = commits.groupBy("repo").agg(F.max("created_at").alias("latest"))
+    return latest.where(F.col("latest") < F.timestamp_seconds(F.lit(since))).select("repo")
+
+
 def list_repositories(
     branches: DataFrame,
     commits: DataFrame,
@@ -78,13 +84,17 @@ def list_repositories(
     default_branch: str,
     amount: int | None = None,
     after: str | None = None,
+    settings: DataFrame | None = None,
 ) -> DataFrame:
     """Every repository, numbered in name order, with its counts and its default branch's head and size.
 
     ``after`` continues the list beyond that name, and ``amount`` ends the page; ``has_more`` says
-    whether it has cut anything off.
+    whether it has cut anything off. ``settings`` may give a repo a ``default_branch`` of its own.
     """
     is_default = F.col("branch_name") == default_branch
+    if settings is not None:
+        branches = skew_join(branches, settings, ["repo"], "left")
+        is_default = F.coalesce(F.col("branch_name") == F.col("default_branch"), is_default)
     facts = (
         branches.select("repo", "branch_name", F.when(is_default, F.col("commit_id")).alias("head"))
         .unionByName(commits.select("repo", "commit_id", "created_at"), allowMissingColumns=True)

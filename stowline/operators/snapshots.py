@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stowline.functions.paths import enclosing_folders
 from stowline.functions.text import after_prefix
 from stowline.operators.keyed import fan_out_join, group_by_hashed, last_per_key, skew_join
+from stowline.operators.path_ranges import RangeChanges, RangeDigests
 
 BRANCH = ("repo", "branch_name")
 BRANCH_PATH = (*BRANCH, "object_path")
@@ -43,10 +44,16 @@ def list_level(
     )
 
 
-def diff_trees(pairs: DataFrame, objects: DataFrame, prefix: str = "") -> DataFrame:
-    """The paths added, removed and changed from each branch's ``left_id`` to its ``right_id``."""
+def diff_trees(
+    pairs: DataFrame, objects: DataFrame, prefix: str = "", digests: RangeDigests | None = None
+) -> DataFrame:
+    """The paths added, removed and changed from each branch's ``left_id`` to its ``right_id``.
+
+    With ``digests``, only the paths in ranges that differ are compared.
+    """
     differing = pairs.where(F.col("left_id") != F.col("right_id"))
-    aligned = _align(differing, _below(objects, prefix), ("left", "right"), CONTENT)
+    changes = digests and digests.changes(differing, "right", ["left"])
+    aligned = _align(differing, _below(objects, prefix), ("left", "right"), CONTENT, changes)
     return aligned.where(~_agree("left", "right")).select(
         *BRANCH_PATH,
         _change_kind("left", "right").alias("change_kind"),
@@ -87,9 +94,19 @@ def diverged(merges: DataFrame) -> DataFrame:
     return merges.where(~F.col("base_id").isin(F.col("source_id"), F.col("destination_id")))
 
 
-def three_way(merges: DataFrame, objects: DataFrame, facts: Sequence[str] = OBJECT_FACTS) -> DataFrame:
-    """Every path of each branch's ``base_id``, ``source_id`` and ``destination_id``, side by side."""
-    aligned = _align(merges.dropna(subset="base_id"), objects, ("base", "source", "destination"), facts)
+def source_changes(merges: DataFrame, digests: RangeDigests) -> RangeChanges | None:
+    """The ranges in which a source differs from both base and destination. In all others the destination stands."""
+    return digests.changes(merges.dropna(subset="base_id"), "source", ["base", "destination"])
+
+
+def three_way(
+    merges: DataFrame, objects: DataFrame, facts: Sequence[str] = OBJECT_FACTS, changes: RangeChanges | None = None
+) -> DataFrame:
+    """The paths of each branch's ``base_id``, ``source_id`` and ``destination_id``, side by side.
+
+    With the merges' :func:`source_changes`, only the paths in those ranges.
+    """
+    aligned = _align(merges.dropna(subset="base_id"), objects, ("base", "source", "destination"), facts, changes)
     some_agree = _agree("source", "base") | _agree("source", "destination") | _agree("base", "destination")
     return aligned.withColumn("is_conflict", ~some_agree)
 
@@ -123,6 +140,21 @@ def merged_trees(compared: DataFrame, source_wins: bool) -> DataFrame:
     return decided.dropna(subset="taken").select(*BRANCH_PATH, "taken.*", "taken_from", "is_conflict")
 
 
+def untouched_paths(changes: RangeChanges, objects: DataFrame) -> DataFrame:
+    """The rest of the :func:`merged_trees`: the destination's objects outside the ranges of :func:`source_changes`."""
+    destinations = changes.branches.select(*BRANCH, "ranges", F.col("destination_id").alias("commit_id"))
+    kept = changes.untouched(branch_trees(destinations, objects)).select(*BRANCH_PATH, *OBJECT_FACTS)
+    return kept.withColumns({"taken_from": F.lit("destination"), "is_conflict": F.lit(False)})
+
+
+def merge_effects(merges: DataFrame, compared: DataFrame) -> DataFrame:
+    """How many paths of :func:`three_way` each merge adds, removes and changes cleanly, and how many conflict."""
+    brought = compared.where(~_agree("source", "base") & ~_agree("source", "destination"))
+    effect = F.when(F.col("is_conflict"), "conflict").otherwise(_change_kind("destination", "source"))
+    counts = (F.count_if(effect == kind).alias(f"{kind}_count") for kind in ("added", "removed", "changed", "conflict"))
+    return merges.select(*BRANCH).join(brought.groupBy(*BRANCH).agg(*counts), list(BRANCH), "left").fillna(0)
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The upload or delete that decides each path of each branch."""
     return last_per_key(changes, BRANCH_PATH, ["change_id"])
@@ -246,18 +278,22 @@ def _below(objects: DataFrame, prefix: str) -> DataFrame:
     return objects.where(F.col("object_path").startswith(prefix)) if prefix else objects
 
 
-def _align(branches: DataFrame, objects: DataFrame, sides: Sequence[str], facts: Sequence[str]) -> DataFrame:
+def _align(
+    branches: DataFrame, objects: DataFrame, sides: Sequence[str], facts: Sequence[str], changes: RangeChanges | None
+) -> DataFrame:
     """One row per branch and path, with a struct for each commit ``<side>_id`` that has the path.
 
-    This is a full outer join of the trees that reads ``objects`` only once.
+    This is a full outer join of the trees, or of their changed ranges, that reads ``objects`` only once.
     """
+    branches, keys = (changes.branches, (*BRANCH, "ranges")) if changes else (branches, BRANCH)
     ids = [f"{side}_id" for side in sides]
-    wanted = branches.select(*BRANCH, *ids, F.explode(F.array_distinct(F.array(*ids))).alias("commit_id"))
+    wanted = branches.select(*keys, *ids, F.explode(F.array_distinct(F.array(*ids))).alias("commit_id"))
     roles = wanted.select(
-        *BRANCH, "commit_id", *((F.col(f"{side}_id") == F.col("commit_id")).alias(side) for side in sides)
+        *keys, "commit_id", *((F.col(f"{side}_id") == F.col("commit_id")).alias(side) for side in sides)
     )
+    paths = fan_out_join(roles, objects, ["commit_id"])
     states = (F.first(F.when(F.col(side), F.struct(*facts)), ignorenulls=True).alias(side) for side in sides)
-    return group_by_hashed(fan_out_join(roles, objects, ["commit_id"]), BRANCH_PATH).agg(*states).drop("key_hash")
+    return group_by_hashed(changes.touched(paths) if changes else paths, BRANCH_PATH).agg(*states).drop("key_hash")
 
 
 def _agree(one: str, other: str) -> Column:

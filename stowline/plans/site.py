@@ -16,6 +16,7 @@ LOADER_ROLE = "role/bulk-loader"
 LOADER_REGION = "us-east-1"
 
 MAIN_BRANCH = "main"
+REPOSITORY_FOLDER = "s3://lake.example/"
 
 # 2025-07-01 00:00:00 UTC. A fixed clock keeps ages and durations reproducible.
 NOW = 1751328000

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from stowline.functions import paths
 from stowline.functions.file_types import file_type
 from stowline.jobs import versioning
+from stowline.jobs.repositories import create_repositories, delete_repositories
 from stowline.operators import history, snapshots
 from stowline.operators.merge_bases import merge_bases, pair_with
 from stowline.operators.ordering import page
+from stowline.operators.path_ranges import RangeDigests
 from stowline.operators.snapshots import BRANCH, BRANCH_PATH, CONTENT
 from stowline.plans import inputs, site
-from stowline.sources.tables import BRANCH_CHANGES, BUCKET_OBJECTS, REPO_BRANCHES, REPO_OBJECTS
+from stowline.sources.tables import BRANCH_CHANGES, BUCKET_OBJECTS, DATASET_REVISIONS, REPO_BRANCHES, REPO_OBJECTS
 from stowline.storage.repositories import CommitNote, Repositories
 from stowline.storage.workspace import materialize, work_folder
 
+_FOURTEEN_DAYS = 14 * 24 * 3600
+
 
 def branch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree of each branch after its pending uploads and deletes are committed."""
@@ -58,7 +62,14 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that block merging each branch into main without a strategy."""
     repositories = Repositories.read(spark, data_dir)
     merges = materialize(snapshots.diverged(_bases(repositories).drop("ahead", "behind")))
-    return snapshots.conflicts(snapshots.three_way(merges, repositories.objects, CONTENT))
+    return snapshots.conflicts(_compared(merges, repositories.objects))
+
+
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many paths merging each branch into main would add, remove, change and find in conflict."""
+    repositories = Repositories.read(spark, data_dir)
+    merges = materialize(_bases(repositories).dropna(subset="base_id").drop("ahead", "behind"))
+    return snapshots.merge_effects(merges, _compared(merges, repositories.objects))
 
 
 def bucket_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +106,21 @@ def repository_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.list_repositories(given.branches, given.commits, given.objects, site.MAIN_BRANCH).drop("has_more")
 
 
+def repository_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create an empty repository for every dataset that has none."""
+    names = DATASET_REVISIONS.read(spark, data_dir).select(F.col("dataset").alias("repo"))
+    requests = names.withColumn("storage_namespace", F.concat(F.lit(site.REPOSITORY_FOLDER), "repo"))
+    given, path = Repositories.read(spark, data_dir), work_folder(spark, "repositories")
+    return create_repositories(given, requests, path, note=CommitNote("Repository created")).rows
+
+
+def repository_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the repositories without a commit for fourteen days, and tell what each loses and frees."""
+    given, path = Repositories.read(spark, data_dir), work_folder(spark, "repositories")
+    idle = history.idle_repositories(given.commits, site.NOW - _FOURTEEN_DAYS)
+    return delete_repositories(given, BRANCH_CHANGES.read(spark, data_dir), idle, path).rows
+
+
 def tree_folder_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that moving ``data-old/`` into ``data/`` relocates in every branch."""
     moved = versioning.change_folder(
@@ -113,7 +139,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     repositories = Repositories.read(spark, data_dir)
     pairs = pair_with(repositories.branches, site.MAIN_BRANCH)
     sides = pairs.withColumnsRenamed({"destination_id": "left_id", "source_id": "right_id"})
-    return snapshots.diff_trees(sides, repositories.objects)
+    return snapshots.diff_trees(sides, repositories.objects, digests=RangeDigests(repositories.objects))
 
 
 def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +200,10 @@ def _bases(repositories: Repositories) -> DataFrame:
     return merge_bases(pair_with(repositories.branches, site.MAIN_BRANCH), repositories.commits)
 
 
+def _compared(merges: DataFrame, objects: DataFrame) -> DataFrame:
+    return snapshots.three_way(merges, objects, CONTENT, snapshots.source_changes(merges, RangeDigests(objects)))
+
+
 def _trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.branch_trees(REPO_BRANCHES.read(spark, data_dir), REPO_OBJECTS.read(spark, data_dir))
 

@@ -227,3 +227,52 @@ FULL JOIN (SELECT repo, count(*) AS commit_count, min(created_at) AS created_at
 LEFT JOIN (SELECT commit_id AS head, count(*) AS objects, sum(size_bytes) AS bytes FROM repo_objects GROUP BY ALL)
     USING (head)
 """
+
+MERGE_PREVIEW = f"""
+WITH RECURSIVE {_THREE_WAY}
+SELECT repo, branch_name,
+    count(*) FILTER (takes_source AND NOT is_conflict AND d.content IS NULL) AS added_count,
+    count(*) FILTER (takes_source AND NOT is_conflict AND s.content IS NULL) AS removed_count,
+    count(*) FILTER (takes_source AND NOT is_conflict AND s.content <> d.content) AS changed_count,
+    count(*) FILTER (is_conflict) AS conflict_count
+FROM pairs JOIN bases USING (repo, branch_name) LEFT JOIN compared USING (repo, branch_name) GROUP BY ALL
+"""
+
+REPOSITORY_CREATE = """
+WITH requests AS (
+    SELECT DISTINCT dataset AS repo, 's3://lake.example/' || dataset AS namespace,
+        CASE WHEN dataset IN ('', '0') THEN 'rejected'
+             WHEN dataset IN (SELECT repo FROM repo_branches UNION SELECT repo FROM repo_commits) THEN 'exists'
+             ELSE 'created' END AS outcome
+    FROM dataset_revisions
+)
+SELECT repo, outcome, namespace AS storage_namespace, 'main' AS default_branch,
+    sha1(to_json({repo: repo, branch_name: 'main', parents: []::VARCHAR[], inputs: [namespace, '0']})) AS head_commit_id
+FROM requests WHERE outcome = 'created'
+UNION ALL SELECT repo, outcome, NULL, NULL, NULL FROM requests WHERE outcome <> 'created'
+"""
+
+REPOSITORY_DELETE = """
+WITH owned AS (
+    SELECT repo, commit_id, created_at FROM repo_commits UNION ALL SELECT repo, commit_id, NULL FROM repo_branches
+),
+fates AS (SELECT repo, coalesce(epoch(max(created_at)) < 1750118400, false) AS deleted FROM owned GROUP BY repo),
+lost_trees AS (SELECT commit_id FROM owned JOIN fates USING (repo) GROUP BY commit_id HAVING bool_and(deleted)),
+lost AS (
+    FROM (SELECT DISTINCT repo, commit_id FROM owned) JOIN lost_trees USING (commit_id)
+    JOIN repo_objects USING (commit_id)
+),
+freed AS (
+    SELECT repo, max(size_bytes) AS size_bytes
+    FROM lost ANTI JOIN (FROM repo_objects ANTI JOIN lost_trees USING (commit_id)) USING (physical_address)
+    GROUP BY repo, physical_address
+)
+SELECT repo, deleted,
+    (SELECT count(*) FROM repo_branches t WHERE f.deleted AND t.repo = f.repo) AS branch_count,
+    (SELECT count(*) FROM repo_commits t WHERE f.deleted AND t.repo = f.repo) AS commit_count,
+    (SELECT count(DISTINCT change_id) FROM branch_changes t WHERE f.deleted AND t.repo = f.repo) AS change_count,
+    (SELECT count(*) FROM lost t WHERE t.repo = f.repo) AS object_count,
+    (SELECT count(*) FROM freed t WHERE t.repo = f.repo) AS freed_count,
+    (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM freed t WHERE t.repo = f.repo) AS freed_bytes
+FROM fates f
+"""

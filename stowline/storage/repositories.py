@@ -1,4 +1,4 @@
-"""Versioned repositories: given tables, plus the commits and branch moves saved on top of them."""
+"""Versioned repositories: given tables, plus the commits, branch moves and deletions saved on top of them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import last_per_key
-from stowline.operators.snapshots import BRANCH
+from stowline.operators.keyed import last_per_key, skew_join
+from stowline.operators.snapshots import BRANCH, BRANCH_PATH
 from stowline.sources.tables import REPO_BRANCHES, REPO_COMMITS, REPO_OBJECTS
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import KeyedTable, SavedTables
@@ -18,6 +18,12 @@ _SAVED_COMMITS = f"{REPO_COMMITS.schema}, metadata {_METADATA}"
 _HEADS = KeyedTable(
     "heads", f"{REPO_BRANCHES.schema}, version int", merge=lambda heads: last_per_key(heads, BRANCH, ["version"])
 )
+_COMMITTED = KeyedTable(
+    "committed_changes",
+    "repo string, branch_name string, object_path string, committed_id bigint",
+    merge=lambda rows: rows.groupBy(*BRANCH_PATH).agg(F.max("committed_id").alias("committed_id")),
+)
+_SETTINGS = "repo string, storage_namespace string, default_branch string"
 
 
 @dataclass(frozen=True)
@@ -33,16 +39,24 @@ class Repositories:
         """The repositories in a data folder."""
         return cls(*(table.read(spark, data_dir) for table in (REPO_COMMITS, REPO_BRANCHES, REPO_OBJECTS)))
 
+    def names(self) -> DataFrame:
+        """Each ``repo`` that has a branch or a commit."""
+        return self.branches.select("repo").union(self.commits.select("repo")).distinct()
+
     def with_saved(self, saved: SavedTables) -> "Repositories":
         """These repositories after everything that has been saved on top of them."""
         if not saved.version:
             return self
+        commits, branches, objects = self.commits, self.branches, self.objects
+        if "deleted_repos" in saved:
+            deleted = saved.read("deleted_repos", "repo string")
+            commits, branches = _without(commits, deleted), _without(branches, deleted)
+            objects = _without(objects, saved.read("deleted_trees", "commit_id string"))
         moved = _HEADS.read(saved).drop("version")
-        unmoved = self.branches.join(moved, list(BRANCH), "left_anti")
         return Repositories(
-            self.commits.unionByName(saved.read("commits", _SAVED_COMMITS), allowMissingColumns=True),
-            unmoved.unionByName(moved.dropna(subset="commit_id")),
-            self.objects.unionByName(saved.read("objects", REPO_OBJECTS.schema)),
+            commits.unionByName(saved.read("commits", _SAVED_COMMITS), allowMissingColumns=True),
+            branches.join(moved, list(BRANCH), "left_anti").unionByName(moved.dropna(subset="commit_id")),
+            objects.unionByName(saved.read("objects", REPO_OBJECTS.schema)),
         )
 
 
@@ -94,3 +108,47 @@ def move_heads(saved: SavedTables, heads: DataFrame) -> DataFrame:
     """Point branches at a ``commit_id``, creating them if need be. Null deletes the branch."""
     versioned = heads.select(*BRANCH, "commit_id", F.lit(saved.version).alias("version"))
     return _HEADS.upsert(saved, versioned).drop("version")
+
+
+def unsettled_changes(saved: SavedTables, changes: DataFrame) -> DataFrame:
+    """The changes that are later than the last one which was settled for their path."""
+    marked = changes.join(_COMMITTED.read(saved), list(BRANCH_PATH), "left")
+    return marked.where(F.isnull("committed_id") | (F.col("change_id") > F.col("committed_id"))).drop("committed_id")
+
+
+def settle_changes(saved: SavedTables, changes: DataFrame) -> None:
+    """Remember that these changes have been committed or discarded."""
+    _COMMITTED.upsert(saved, changes.withColumn("committed_id", F.col("change_id")))
+
+
+def read_settings(saved: SavedTables) -> DataFrame:
+    """repo, storage_namespace and default_branch of the repositories that were created here."""
+    return saved.read("settings", _SETTINGS)
+
+
+def add_settings(saved: SavedTables, created: DataFrame) -> None:
+    """Write the rows for :func:`read_settings`."""
+    saved.append("settings", created.select("repo", "storage_namespace", "default_branch"))
+
+
+def remove_repositories(saved: SavedTables, names: DataFrame, tree_ids: DataFrame) -> None:
+    """Remove repositories (repo) and trees (commit_id) as of the next commit.
+
+    The given tables are masked by these keys rather than copied. What was saved on top of them is
+    rewritten, so a name or id is free to be used again.
+    """
+    saved.append("deleted_repos", names)
+    saved.append("deleted_trees", tree_ids)
+    remaining = {
+        _HEADS.name: _without(_HEADS.read(saved), names),
+        "commits": _without(saved.read("commits", _SAVED_COMMITS), names),
+        "objects": _without(saved.read("objects", REPO_OBJECTS.schema), tree_ids),
+        "settings": _without(read_settings(saved), names),
+    }
+    for table, rows in remaining.items():
+        if table in saved:
+            saved.replace(table, rows)
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return skew_join(rows, keys, keys.columns, "left_anti")

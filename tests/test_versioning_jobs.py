@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 import pytest
 
 from stowline.jobs import versioning
+from stowline.jobs.repositories import create_repositories, delete_repositories
 from stowline.operators import history, snapshots
 from stowline.sources.tables import BRANCH_CHANGES, BUCKET_OBJECTS, REPO_BRANCHES, REPO_COMMITS, REPO_OBJECTS
-from stowline.storage.repositories import CommitNote, Repositories
+from stowline.storage.repositories import CommitNote, Repositories, read_settings
 from stowline.storage.saved_tables import SavedTables
 from tests.support import assert_same_rows, frame
 
@@ -158,3 +159,43 @@ def test_pages_list_every_repository_once(spark, given):
 
     assert_same_rows(page(None), [("B", 1, 0, 0, True), ("a", 2, 0, None, True)])
     assert_same_rows(page("a"), [("r", 3, 5, 1, False)])
+
+
+REQUESTS = "repo string, storage_namespace string, default_branch string"
+
+
+def test_a_new_repository_is_created_once_and_can_be_used(spark, given, current, tmp_path, stop_before_commit):
+    rows = [("new", "s3://n", "trunk"), ("new", None, None), ("bare", "s3://b", ""), ("r", "s3://r", None)]
+    requests = frame(spark, REQUESTS, [*rows, ("0", "s3://z", None), (None, "s3://z", None), ("homeless", "", None)])
+    with stop_before_commit():
+        create_repositories(given, requests, str(tmp_path), note=NOTE)
+    figures = [create_repositories(given, requests, str(tmp_path), note=NOTE).figures for _ in range(2)]
+    assert figures == [{"created": 2, "exists": 1, "rejected": 3}, {"created": 0, "exists": 3, "rejected": 3}]
+    upload = frame(spark, BRANCH_CHANGES, [(1, "new", "trunk", "f", False, "5", 9, WHEN)])
+    versioning.commit_changes(given, upload, str(tmp_path), note=NOTE)
+    now, settings = current(), read_settings(SavedTables(spark, tmp_path))
+    listed = history.list_repositories(now.branches, now.commits, now.objects, "main", settings=settings)
+    assert_same_rows(listed.select("repo", "commit_count", "total_bytes"), [("bare", 1, 0), ("new", 2, 9), ("r", 5, 1)])
+    assert_same_rows(settings, [("new", "s3://n", "trunk"), ("bare", "s3://b", "main")])
+
+
+def test_a_repository_goes_whole_and_frees_what_no_other_holds(spark, given, tmp_path, stop_before_commit):
+    fork = frame(spark, REPO_BRANCHES, [("fork", "main", "root")])
+    given, path = Repositories(given.commits, given.branches.union(fork), given.objects), str(tmp_path)
+    changes = frame(spark, BRANCH_CHANGES, [(1, "r", "main", "f", False, "5", 9, WHEN)] * 2)
+    names = frame(spark, "repo string", [("r",), ("r",), ("ghost",)])
+    versioning.create_branch(given, path, name="saved", source="calm")
+    with stop_before_commit():
+        delete_repositories(given, changes, names, path)
+    result = delete_repositories(given, changes, names, path)
+    assert result.figures == {"deleted_repositories": 1, "unknown_repositories": 1}
+    assert_same_rows(result.rows, [("r", True, 5, 5, 1, 4, 3, 3), ("fork", False, 0, 0, 0, 0, 0, 0)])
+    assert delete_repositories(given, changes, names, path).figures["deleted_repositories"] == 0
+    saved = SavedTables(spark, path)
+    left = given.with_saved(saved)
+    assert_same_rows(saved.read("freed_addresses", "physical_address string"), [("at/1",), ("at/2",), ("at/3",)])
+    assert_same_rows(left.branches, fork)
+    assert_same_rows(left.objects.select("commit_id").union(left.commits.select("commit_id")), [("root",)])
+    assert saved.read("pending_changes", BRANCH_CHANGES.schema).isEmpty()
+    create_repositories(given, frame(spark, REQUESTS, [("r", "s3://again", None)]), path, note=NOTE)
+    assert versioning.commit_changes(given, changes, path, note=NOTE).rows.isEmpty()
