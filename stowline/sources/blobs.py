@@ -2,47 +2,33 @@
 
 Content-addressed keys have no extension, so Spark's text reader can't tell that they are
 compressed, and it has no xz codec at all. Here the logical file name decides instead.
+
+A large object is cut into spans at the offsets of its members, which many tasks inflate at once. The
+offsets are guessed from the formats' magic bytes. A span that inflates to its very end proves that the
+next starts at a member, so the guesses need no other check.
 """
 
-import bz2
 import hashlib
-import lzma
-import re
-import sys
-import zlib
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.file_types import compression
-from stowline.storage.task_files import TreeFile, tree_root, visit_files
-
-# Executors get this module's task code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stowline.functions.text import after_prefix
+from stowline.operators.keyed import skew_join, spread
+from stowline.sources import members
+from stowline.sources.inventory import Inventory, inspect_files
+from stowline.storage.workspace import materialize, materialize_measuring
 
 BLOCK_BYTES = 4 << 20
+SPAN_BYTES = 4 << 20
 
-# A decompressor copies whatever follows its member, so it is fed little at a time.
-_FEED_BYTES = 16 << 10
-_PADDING = re.compile(rb"\0*")
-_DECOMPRESSORS = {
-    "gz": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
-    "bz2": bz2.BZ2Decompressor,
-    "xz": partial(lzma.LZMADecompressor, lzma.FORMAT_XZ),
-}
-_BLOCK = pa.struct(
-    {
-        "object_key": pa.string(),
-        "first_line_no": pa.int64(),
-        "text": pa.string(),
-        "problem": pa.string(),
-    }
-)
+_LARGEST_VALUE_BYTES = 64 << 20
+_CHUNK = ["object_key", "span_start", "chunk_no"]
+_NOT_TEXT = "the text is not UTF-8"
 
 
 def digest_objects(blobs: DataFrame) -> DataFrame:
@@ -52,25 +38,63 @@ def digest_objects(blobs: DataFrame) -> DataFrame:
 
 
 def digest_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`digest_objects` for every file below a folder, keyed relative to it. Files are streamed, at any size."""
-    prefix = f"{tree_root(spark, root)}/"
-
-    def digest(file: TreeFile) -> Iterator[tuple]:
-        with file.open() as stream:
-            yield file.uri.removeprefix(prefix), file.size, hashlib.file_digest(stream, "md5").hexdigest()
-
-    return visit_files(spark, root, digest, "object_key string, size_bytes bigint, actual_md5 string")
-
+    """:func:`digest_objects` for every file below a folder, keyed relative to it.
 
-def decode_objects(blobs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    Files that Spark's reader leaves out, or that are too large to be one value, are streamed instead.
+    """
+    inventory = Inventory.take(spark, root)
+    files = spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True)
+    usual = files.where(F.col("length").between(1, _LARGEST_VALUE_BYTES)).select("path", "content")
+    others = {uri for uri, size in inventory.sizes.items() if not 0 < size <= _LARGEST_VALUE_BYTES}
+
+    def digest(stream: pa.NativeFile) -> tuple[str, int]:
+        md5, size = hashlib.md5(), 0
+        while block := stream.read(BLOCK_BYTES):
+            md5.update(block)
+            size += len(block)
+        return md5.hexdigest(), size
+
+    others |= inventory.unread_by(files)
+    streamed = inspect_files(spark, others, digest, "struct<md5: string, size: bigint>", inflate=False)
+    digests = digest_objects(usual.toDF("object_key", "content_bytes"))
+    digests = digests.union(streamed.select("uri", "finding.size", "finding.md5"))
+    return digests.withColumn("object_key", after_prefix(F.col("object_key"), f"{inventory.root}/"))
+
+
+def decode_objects(blobs: DataFrame, block_bytes: int = BLOCK_BYTES, span_bytes: int = SPAN_BYTES) -> DataFrame:
     """Decompress objects by their ``file_path`` into blocks of whole lines.
 
     Gives object_key, first_line_no, text and problem. An object that is empty, or isn't entirely
     decodable as UTF-8, has one row without text; in the second case ``problem`` says why. Blocks
-    keep a task's memory small however far an object inflates.
+    keep a task's memory small however far an object inflates. The two sizes change no line.
     """
     coded = blobs.select("object_key", compression(F.col("file_path")).alias("codec"), "content_bytes")
-    return coded.mapInArrow(partial(_decode_batches, block_bytes), from_arrow_type(_BLOCK))
+    is_large, seen = F.octet_length("content_bytes") > span_bytes, Observation()
+    small = coded.observe(seen, F.count_if(is_large).alias("large")).where(~is_large)
+    is_alone = (F.col("chunk_no") == 0) & F.col("is_last")
+    chunks, found = materialize_measuring(
+        _inflated(small.withColumn("span_start", F.lit(0)), block_bytes), others=F.count_if(~is_alone)
+    )
+    blocks, others = _single_blocks(chunks.where(is_alone)), chunks.where(~is_alone)
+    if seen.get["large"]:
+        others = others.union(_inflated_in_parallel(coded.where(is_large), block_bytes, span_bytes))
+    return blocks.union(_stitched_blocks(others)) if found["others"] or seen.get["large"] else blocks
+
+
+def member_spans(coded: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
+    """Objects (object_key, codec, content_bytes) cut where members seem to start, with each cut's ``span_start``."""
+
+    def starts_of(codecs: pa.Array, contents: pa.Array) -> pa.Array:
+        pairs = zip((memoryview(content.as_buffer()) for content in contents), codecs.to_pylist(), strict=True)
+        return pa.array([members.likely_starts(*pair, span_bytes) for pair in pairs], pa.list_(pa.int32()))
+
+    def span(start: Column, no: Column) -> Column:
+        end = F.coalesce(F.get("starts", no + 1), F.octet_length("content_bytes"))
+        content = F.substr("content_bytes", start + 1, end - start)
+        return F.struct(start.alias("span_start"), content.alias("content_bytes"))
+
+    indexed = coded.withColumn("starts", F.arrow_udf(starts_of, "array<int>")("codec", "content_bytes"))
+    return indexed.select("object_key", "codec", F.inline(F.transform("starts", span)))
 
 
 def text_lines(blocks: DataFrame) -> DataFrame:
@@ -85,67 +109,69 @@ def text_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _decode_batches(
-    block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for batch in batches:
-        for key, codec, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
-            for line_no, text, problem in _decode_object(memoryview(content.as_buffer()), codec, block_bytes):
-                rows.append((key, line_no, text, problem))
-                held += len(key) + len(text or "")
-                if held >= block_bytes:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _BLOCK))
-                    rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _BLOCK))
-
-
-def _decode_object(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[tuple]:
-    """Check the whole object before giving any of it. Only a large one is decoded twice."""
-    count, text = 0, None
-    try:
-        for text in _text_blocks(content, codec, block_bytes):
-            count += 1
-    except (OSError, EOFError, UnicodeDecodeError, zlib.error, lzma.LZMAError) as error:
-        yield None, None, f"{type(error).__name__}: {error}"
-        return
-    if count <= 1:
-        yield 1, text, None
-        return
-    line_no = 1
-    for text in _text_blocks(content, codec, block_bytes):
-        yield line_no, text, None
-        line_no += text.count("\n") + 1
-
-
-def _text_blocks(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[str]:
-    """Runs of whole lines, each without its last line feed."""
-    held = bytearray()
-    for chunk in _inflate(content, codec, block_bytes):
-        held += chunk
-        if len(held) >= block_bytes and (line_feed := held.rfind(b"\n", len(held) - len(chunk))) >= 0:
-            yield held[:line_feed].decode()
-            del held[: line_feed + 1]
-    if held:
-        yield held.removesuffix(b"\n").decode()
-
-
-def _inflate(content: memoryview, codec: str | None, block_bytes: int) -> Iterator[bytes | memoryview]:
-    """The bytes of all members in a row. Cut members and trailing junk other than zeros are errors."""
-    if codec is None:
-        for start in range(0, len(content), block_bytes):
-            yield content[start : start + block_bytes]
-        return
-    fed = 0
-    while fed < len(content):
-        member = _DECOMPRESSORS[codec]()
-        while not member.eof:
-            feed = content[fed : fed + _FEED_BYTES]
-            if not feed:
-                raise EOFError("the compressed data is cut short")
-            fed += len(feed)
-            while not member.eof and (chunk := member.decompress(feed, block_bytes)):
-                yield chunk
-                feed = member.unconsumed_tail if codec == "gz" else b""
-        fed = _PADDING.match(content, fed - len(member.unused_data)).end()
+def _inflated(spans: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Chunks with their ``line_feeds``, cut at the first and last of those into ``head``, ``body`` and ``tail``.
+
+    A chunk may start or end within a character, so only functions that work on bytes are used.
+    """
+    chunks = spans.select("object_key", "codec", "span_start", "content_bytes").mapInArrow(
+        partial(members.inflate_spans, chunk_bytes), from_arrow_type(members.CHUNK)
+    )
+    text, size, line_feeds = F.col("data").cast("string"), F.octet_length("data"), F.col("line_feeds")
+    body = F.substr("data", F.octet_length("head") + 2, size - F.octet_length("head") - F.octet_length("tail") - 2)
+    return (
+        chunks.withColumn("line_feeds", size - F.octet_length(F.replace(text, F.lit("\n"))))
+        .withColumn("head", F.substring_index(text, "\n", 1).cast("binary"))
+        .withColumn("tail", F.when(line_feeds > 0, F.substring_index(text, "\n", -1)).cast("binary"))
+        .withColumn("body", F.when(line_feeds > 1, body))
+        .withColumn("is_text", F.coalesce(F.is_valid_utf8(F.col("body").cast("string")), F.lit(True)))
+        .drop("data")
+    )
+
+
+def _inflated_in_parallel(coded: DataFrame, chunk_bytes: int, span_bytes: int) -> DataFrame:
+    """A span may fail only because a guess was wrong. So the rest of its object is inflated again, uncut."""
+    spans = spread(member_spans(coded, span_bytes), "object_key", "span_start")
+    chunks, found = materialize_measuring(_inflated(spans, chunk_bytes), failed=F.count("problem"))
+    if not found["failed"]:
+        return chunks
+    failures = materialize(chunks.dropna(subset="problem").groupBy("object_key").agg(F.min("span_start").alias("at")))
+    proven = skew_join(chunks, failures, ["object_key"], "left").where("at IS NULL OR span_start < at").drop("at")
+    rest = {"span_start": F.col("at"), "content_bytes": F.substr("content_bytes", F.col("at").cast("int") + 1)}
+    return proven.union(materialize(_inflated(coded.join(failures, "object_key").withColumns(rest), chunk_bytes)))
+
+
+def _single_blocks(chunks: DataFrame) -> DataFrame:
+    """The block of each object that is a single chunk. A final line feed starts no line."""
+    head, body, tail = (F.col(part).cast("string") for part in ("head", "body", "tail"))
+    is_text = F.col("is_text") & F.is_valid_utf8(F.concat_ws("\n", head, tail))
+    problem = F.coalesce("problem", F.when(~is_text, _NOT_TEXT))
+    has_lines = problem.isNull() & ((head != "") | tail.isNotNull())
+    text = F.when(has_lines, F.concat_ws("\n", head, body, F.nullif(tail, F.lit(""))))
+    blocks = chunks.select("object_key", F.when(problem.isNull(), 1).cast("bigint"), text, problem)
+    return blocks.toDF("object_key", "first_line_no", "text", "problem")
+
+
+def _stitched_blocks(chunks: DataFrame) -> DataFrame:
+    """The blocks of objects of many chunks: each chunk's body, and each line that runs from chunk to chunk."""
+    whole = Window.partitionBy("object_key")
+    so_far = F.sum("line_feeds").over(whole.orderBy("span_start", "chunk_no"))
+    places = chunks.select(
+        *_CHUNK,
+        (so_far - F.col("line_feeds") + 1).alias("head_no"),
+        (so_far + 1).alias("tail_no"),
+        (F.sum("line_feeds").over(whole) + 1).alias("last_no"),
+    )
+    placed = chunks.join(materialize(places), _CHUNK)
+    ends = placed.selectExpr(*_CHUNK, "last_no", "stack(2, head_no, head, tail_no, tail) AS (line_no, part)")
+    parts = F.sort_array(F.collect_list(F.struct("span_start", "chunk_no", "part")))["part"].cast("array<string>")
+    joined = ends.dropna().groupBy("object_key", "line_no", "last_no").agg(F.array_join(parts, "").alias("text"))
+    # What follows the final line feed is no line if it is empty, but an empty object keeps its row.
+    text = F.when((F.col("text") != "") | (F.col("line_no") < F.col("last_no")), F.col("text")).alias("text")
+    lines = materialize(joined.select("object_key", "line_no", text).where("text IS NOT NULL OR line_no = 1"))
+    faults = chunks.select("object_key", F.coalesce("problem", F.when(~F.col("is_text"), _NOT_TEXT)).alias("problem"))
+    faults = faults.union(lines.where(~F.is_valid_utf8("text")).select("object_key", F.lit(_NOT_TEXT)))
+    faults = materialize(faults.dropna().groupBy("object_key").agg(F.min("problem").alias("problem")))
+    bodies = placed.dropna(subset="body").select("object_key", F.col("head_no") + 1, F.col("body").cast("string"))
+    sound = skew_join(lines.union(bodies), faults.drop("problem"), ["object_key"], "left_anti")
+    return sound.unionByName(faults, allowMissingColumns=True)

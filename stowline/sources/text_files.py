@@ -1,32 +1,23 @@
 """Plain text files, read in parallel splits and byte for byte: only line feeds end a line."""
 
-import sys
 from codecs import BOM_UTF8
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import spread
-from stowline.operators.row_streams import map_rows
-from stowline.storage.task_files import TreeFile, tree_root, visit_files
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.sources.inventory import Inventory, inspect_files
+from stowline.storage.workspace import materialize
 
-# Executors get this module's task code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FILES_FOR_ONE_TASK = 64
-_HIDDEN_SPLIT_BYTES = 32 << 20
-_SPECIAL_FILES = "source_file string, is_hidden boolean, splits array<struct<start: bigint, end: bigint>>"
-_RAW_LINES = "line_text binary, source_file string, split_start bigint, scan_id bigint"
 _SPLIT = ["source_file", "split_start"]
 _SHIFTS = pa.schema({"source_file": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` of a file, folder tree or glob, with its ``source_file`` and the start of its split."""
+    """``line_text`` of a file, folder tree or glob, with its ``source_file`` and the start of its split.
+
+    A file that Spark would pass over, such as a hidden one, is a ValueError that names it.
+    """
     return _scan(spark, path).drop("scan_id")
 
 
@@ -46,18 +37,8 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's text reader, made up for where it drops a byte-order mark or takes a file for hidden."""
-    root = tree_root(spark, path)
-
-    def is_hidden(file: TreeFile) -> bool:
-        names = file.uri.removeprefix(root.rpartition("/")[0] if file.uri == root else root).split("/")
-        return any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
-
-    def inspect(file: TreeFile) -> Iterator[tuple]:
-        with file.open(decompress=True) as stream:
-            if is_hidden(file) or stream.read(len(BOM_UTF8)) == BOM_UTF8:
-                yield file.uri, is_hidden(file), file.splits(_HIDDEN_SPLIT_BYTES)
-
+    """Spark's text reader, checked against the inventory and made up for where it drops a byte-order mark."""
+    inventory = Inventory.take(spark, path)
     escaped = F.col("_metadata.file_path")
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
@@ -66,28 +47,15 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_id"),
     )
-    # Spark has listed the files for its scan; only their number leaves the JVM.
-    few = len(lines._jdf.inputFiles()) <= _FILES_FOR_ONE_TASK
-    special, found = materialize_measuring(
-        visit_files(spark, path, inspect, _SPECIAL_FILES, few),
-        files=F.count("*"),
-        hidden=F.count_if("is_hidden"),
-    )
-    if not found["files"]:
-        return lines
-    marked = lines.join(special.where(~F.col("is_hidden")), "source_file", "left_semi").select(lines.columns)
-    plain = lines.join(special, "source_file", "left_anti").select(lines.columns)
-    lines = plain.union(_with_marks(marked))
-    if not found["hidden"]:
+    inventory.require_read_by(lines)
+    filled = (uri for uri, size in inventory.sizes.items() if size)
+    starts = inspect_files(spark, filled, lambda stream: stream.read(len(BOM_UTF8)), "binary", inflate=True)
+    marked = starts.where(F.col("finding") == BOM_UTF8).select(F.col("uri").alias("source_file"))
+    if not marked.count():
         return lines
-    splits = special.where("is_hidden").select("source_file", F.inline("splits"))
-    hidden = map_rows(spread(splits, "source_file", "start"), _read_splits, _RAW_LINES)
-    return lines.union(hidden.withColumn("line_text", F.col("line_text").cast("string")))
-
-
-def _read_splits(splits: Iterator[tuple[str, int, int]]) -> Iterator[tuple]:
-    for uri, start, end in splits:
-        yield from ((line, uri, start, no) for no, line in enumerate(TreeFile.at(uri).lines(start, end)))
+    marked = materialize(marked)
+    plain, others = (lines.join(marked, "source_file", how).select(lines.columns) for how in ("left_anti", "left_semi"))
+    return plain.union(_with_marks(others))
 
 
 def _with_marks(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers of locks, listings, loader answers, stored objects and text. Broken input is made up for the tests."""
+"""Readers of listings, loader answers, stored objects and text. Broken input is made up for the tests."""
 
 import bz2
 import gzip
@@ -6,132 +6,62 @@ import hashlib
 import json
 import lzma
 import time
+from functools import partial
+from itertools import pairwise, product
 from random import Random
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stowline.jobs.stored_objects import scan_content, scan_text_objects
-from stowline.operators.lineage import describe_stages
 from stowline.sources import blobs as blob_source
-from stowline.sources import lock_yaml, ntriples, text_files
+from stowline.sources import members, ntriples
 from stowline.sources.blobs import decode_objects, text_lines
 from stowline.sources.listings import parse_listings
-from stowline.sources.locks import parse_locks
 from stowline.sources.polls import parse_polls
 from stowline.sources.tables import CONTENT_BLOBS, DIR_LISTINGS
 from stowline.sources.text_files import read_lines, read_ranked_lines
 from tests.support import assert_same_rows, frame
 
-REGULAR_LOCK = """\
-schema: '2.0'
-stages:
-  get:
-    cmd: |-
-      outs:
-      size: big
-      - path: decoy
-    params:
-      params.yaml:
-        size: 72
-    deps: []
-    outs:
-    - path: "two words: größe"
-      hash: md5
-      md5: 0123.dir
-      size: 10
-      nfiles: 2
-  make@1:
-    cmd: bash make.sh
-    deps:
-    - path: in
-      etag: 1e5
-    outs:
-    - path: out/a
-      md5: ""
-      cache: false
-    - path: out/b
-"""
-
-
-def known_fields(stages):
-    names = ("path", "hash", "md5", "checksum", "etag", "size", "nfiles")
-    return [
-        (stage, *([[item.get(name) for name in names] for item in items] for items in lists))
-        for stage, *lists in stages
-    ]
-
-
-def test_regular_lock_keeps_scalars_as_written():
-    assert known_fields(lock_yaml.parse_regular(REGULAR_LOCK)) == [
-        ("get", [], [["two words: größe", "md5", "0123.dir", None, None, 10, 2]]),
-        (
-            "make@1",
-            [["in", None, None, None, "1e5", None, None]],
-            [["out/a", None, "", None, None, None, None], ["out/b", *[None] * 6]],
-        ),
-    ]
-
-
-@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.tuples(
-            st.integers(0, len(REGULAR_LOCK)),
-            st.integers(0, 6),
-            st.sampled_from([*" \n\r\t\"'\\#:-~&*!0a\x85\u2028", "null", "", *REGULAR_LOCK.splitlines(keepends=True)]),
-        ),
-        max_size=3,
-    )
-)
-def test_shortcut_never_disagrees_with_the_yaml_parser(edits):
-    text = REGULAR_LOCK
-    for start, length, insert in edits:
-        if len(insert) > 4:
-            start, length = text.rfind("\n", 0, start) + 1, 0
-        text = text[:start] + insert + text[start + length :]
-    if (stages := lock_yaml.parse_regular(text)) is not None:
-        assert known_fields(stages) == known_fields(lock_yaml.parse_any(text))
-
-
-def test_anchors_and_merge_keys_are_followed():
-    text = "base: &b {md5: abc, size: 0x10}\nstages: {s: {outs: [{<<: *b, path: p, size: 1_000}, {<<: *b, path: q}]}}"
-    outputs = [{"md5": "abc", "size": 1000, "path": "p"}, {"md5": "abc", "size": 16, "path": "q"}]
-    assert lock_yaml.parse_any(text) == [("s", [], outputs)]
-
-
-@pytest.mark.parametrize(
-    "fields", ["size: '1'", "size: true", "size: 99999999999999999999", "md5: [a]", "path: null", "<<: &a {<<: *a}"]
-)
-def test_one_misshapen_item_makes_a_lock_unreadable(fields):
-    assert lock_yaml.parse_any(f"stages: {{s: {{outs: [{{path: p, {fields}}}]}}}}") is None
-
-
-@pytest.mark.parametrize("opener", ["[", "- ", "{a: "])
-def test_extreme_nesting_is_unreadable_and_crashes_nothing(opener):
-    assert lock_yaml.parse_any(opener * 200_000) is None
 
-
-@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"0123bxo_:.-+e \n\"'[]{}&*?=|>%,<", "!!int ", "!!set ", "2025-13-45"])).map("".join))
-@example('"!!int "')
-def test_no_size_makes_the_parser_raise(size):
-    lock_yaml.parse_batch(pa.array([f"stages:\n  s:\n    outs:\n    - path: p\n      size: {size}\n"]))
-
-
-def test_large_objects_are_decoded_in_blocks(spark):
-    random = Random(0)
-    lines = ["é" * random.randrange(40) + str(no) for no in range(500)] + ["", "x" * 5000]
-    first, second = "\n".join(lines[:200]).encode() + b"\n", "\n".join(lines[200:]).encode()
-    codecs = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress, "xz": lzma.compress}
-    blobs = [(end, f"a.{end}", compress(first) + compress(second)) for end, compress in codecs.items()]
-    blobs.append(("late-junk", "a.gz", gzip.compress(first + b"\xff")))
-    blocks = decode_objects(frame(spark, CONTENT_BLOBS, blobs), block_bytes=101)
-    expected = [(end, no, line) for end in codecs for no, line in enumerate(lines, 1)]
-    assert_same_rows(text_lines(blocks).drop("problem"), [*expected, ("late-junk", None, None)])
+def plain_lines(key: str, content: bytes) -> list[tuple]:
+    try:
+        text = content.decode()
+    except UnicodeDecodeError:
+        return [(key, None, None, True)]
+    lines = enumerate(text.removesuffix("\n").split("\n"), 1)
+    return [(key, no, line.removesuffix("\r"), False) for no, line in lines] if text else [(key, None, None, False)]
+
+
+@pytest.mark.parametrize(("block_bytes", "span_bytes"), [(10**6, 10**6), (101, 10**6), (5, 30)])
+def test_objects_give_the_same_lines_in_any_blocks_and_spans(spark, block_bytes, span_bytes):
+    random, blobs, expected = Random(0), [], []
+    codecs = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress, "xz": partial(lzma.compress, preset=0)}
+    pool = [b"\n", b"\r\n", "é🧪".encode(), b"x" * 150] * 20 + [b"\xff"]
+    for no, (ending, compress) in product(range(40), codecs.items()):
+        content = b"".join(random.choices(pool, k=no))
+        cuts = pairwise([0, *sorted(random.choices(range(len(content) + 1), k=6)), None])
+        blobs.append((f"{no}.{ending}", f"a.{ending}", b"".join(compress(content[start:end]) for start, end in cuts)))
+        expected += plain_lines(blobs[-1][0], content)
+    member = gzip.compress(b"line\n")
+    # A whole member lies in this one's extra field, where it starts nothing.
+    decoy = member[:3] + b"\x04" + member[4:10] + bytes([40 + len(member), 0]) + b"." * 40 + member + member[10:]
+    blobs += [("decoy", "a.gz", member * 3 + decoy + member * 3), ("torn", "a.gz", member * 9 + member[:-1] + member * 9)]
+    expected += [*plain_lines("decoy", b"line\n" * 7), ("torn", None, None, True)]
+    lines = text_lines(decode_objects(frame(spark, CONTENT_BLOBS, blobs), block_bytes, span_bytes))
+    assert_same_rows(lines.withColumn("problem", F.isnotnull("problem")), expected)
+
+
+def test_an_object_of_many_members_is_inflated_once_by_several_tasks(spark, monkeypatch):
+    given, inflated = [], blob_source._inflated
+    monkeypatch.setattr(blob_source, "_inflated", lambda spans, size: given.append(spans) or inflated(spans, size))
+    content = b"".join(gzip.compress(b"%d\n" % no) for no in range(1, 2001))
+    lines = text_lines(decode_objects(frame(spark, CONTENT_BLOBS, [("key", "a.gz", content)]), span_bytes=1000))
+    assert_same_rows(lines.select("line_no", "line_text"), [(no, str(no)) for no in range(1, 2001)])
+    small, spans = given
+    shares = spans.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("content_bytes"))).collect()
+    assert small.isEmpty() and len(shares) > 4 and sum(size for _, size in shares) == len(content)
 
 
 def test_undecodable_objects_are_quarantined(spark, tmp_path):
@@ -165,16 +95,15 @@ def test_ranks_follow_files_and_splits(spark, tmp_path, configure):
     assert_same_rows(read_ranked_lines(spark, str(tmp_path)), enumerate(lines, 1))
 
 
-@pytest.mark.parametrize("split_bytes", [1, 37])
-def test_a_hidden_file_is_read_in_splits_by_several_tasks(spark, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr(text_files, "_HIDDEN_SPLIT_BYTES", split_bytes)
+def test_odd_names_and_marks_are_read_and_a_hidden_file_is_named(spark, tmp_path):
     lines = ["\ufeffmarked", "", "", "é" * 100, *(f"{no}\r" for no in range(60))]
     content = "\n".join(lines).encode()
-    for name, stored in (("_a 5%", content), ("_b", content + b"\n"), ("_c.gz", gzip.compress(content)), ("_d", b"")):
+    for name, stored in (("a 5%", content), ("b+é", content + b"\n"), ("c.gz", gzip.compress(content)), ("_d", b"")):
         (tmp_path / name).write_bytes(stored)
     assert_same_rows(read_ranked_lines(spark, str(tmp_path)), enumerate(lines * 3, 1))
-    of_one_file = read_lines(spark, str(tmp_path)).where(F.col("source_file").endswith("_b"))
-    assert of_one_file.select(F.spark_partition_id()).distinct().count() > 1
+    (tmp_path / "_d").write_bytes(content)
+    with pytest.raises(ValueError, match="1 input file.*/_d"):
+        read_lines(spark, str(tmp_path))
 
 
 def test_predicate_filter_sees_relative_spellings_and_ignores_mentions(spark):
@@ -183,28 +112,12 @@ def test_predicate_filter_sees_relative_spellings_and_ignores_mentions(spark):
     assert_same_rows(found.select("obj"), [("<http://b/o1>",), ("<http://b/o2>",)])
 
 
-def test_parameters_may_nest_and_alias_without_bound(spark):
-    deep = "[" * 5000 + "]" * 5000
-    doubling = ", ".join(f"&a{no + 1} {{<<: [*a{no}, *a{no}], k: [*a{no}, *a{no}]}}" for no in range(60))
-    texts = [
-        f"stages: {{s: {{cmd: [make, test], params: {params}, outs: [{{path: p, push: no}}]}}}}"
-        for params in (deep, f"[&a0 {{}}, {doubling}]", "&loop [*loop]")
-    ]
-    locks = parse_locks(frame(spark, "revision_id int, lock_text string", enumerate(texts)), in_detail=True)
-    assert_same_rows(describe_stages(locks), [(no, "s", "make\ntest", None, False, 1, []) for no in range(3)])
-
-
-def test_an_origin_may_be_nested_under_repo():
-    text = "stages: {s: {deps: [{path: p, repo: {url: u, rev_lock: 012}}]}}"
-    assert lock_yaml.parse_any(text, in_detail=True)[0][1] == [{"path": "p", "origin": (None, None, "012", "u", None)}]
-
-
-@pytest.mark.parametrize("piece_size", [1, 150])
-def test_listings_read_the_same_in_pieces(spark, data_dir, piece_size):
+@pytest.mark.parametrize("chunk_size", [9, 150])
+def test_listings_read_the_same_in_pieces(spark, data_dir, chunk_size):
     tricky = ['{"files": [{}], "\\u0066iles": [1, {"md5": "],"}, {}], "x": [{}]}', '{"files": [{}], "files": 1}']
     tricky += ["[{}, NaN]", "[{},]"]
     listings = DIR_LISTINGS.read(spark, data_dir).union(frame(spark, DIR_LISTINGS, zip(tricky, tricky, strict=True)))
-    assert_same_rows(parse_listings(listings, piece_size), parse_listings(listings))
+    assert_same_rows(parse_listings(listings, chunk_size), parse_listings(listings))
 
 
 def test_a_listing_beyond_the_size_of_a_variant_is_parsed_by_several_tasks(spark):
@@ -235,8 +148,8 @@ def test_json_is_read_alike_in_any_session_and_its_end_cannot_be_forged(spark, c
 def test_many_members_decode_in_about_the_time_of_the_standard_reader():
     content = gzip.compress(Random(0).randbytes(8000).hex().encode() + b"\n") * 4000
     start = time.process_time()
-    text = "\n".join(blob_source._text_blocks(memoryview(content), "gz", blob_source.BLOCK_BYTES))
+    text = b"".join(members.inflate(memoryview(content), "gz", blob_source.BLOCK_BYTES))
     middle = time.process_time()
     with gzip.GzipFile(fileobj=pa.BufferReader(content)) as standard:
-        assert text + "\n" == standard.read().decode()
+        assert text == standard.read()
     assert middle - start < 5 * (time.process_time() - middle)
