@@ -1,4 +1,4 @@
-"""Jobs that parse, encode, merge, query and sort RDF."""
+"""Jobs that parse, encode, merge, index, export, query and sort RDF."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,6 +12,7 @@ from stowline.operators.patterns import Graph, StatementTable
 from stowline.sinks.bindings import RESULT_WRITERS
 from stowline.sinks.files import choose_writers, write_formats, write_lines
 from stowline.sources import ntriples
+from stowline.sources.inventory import Inventory
 from stowline.sources.text_files import read_lines
 from stowline.storage.locations import Location, finish_replacing
 from stowline.storage.saved_tables import SavedTables
@@ -22,6 +23,7 @@ from stowline.storage.workspace import materialize, materialize_measuring, scrat
 GraphQuery = Callable[[Graph], DataFrame] | str
 
 DEFAULT_QUERY = "SELECT * FROM {triples} ORDER BY subj, pred, obj LIMIT 10"
+EXPORT_COMPRESSIONS = ("gzip", "bzip2", "none")
 
 _SORTED_PIECE_BYTES = 256 << 20
 # Piece names have five digits, and sort by name only as long as that is enough.
@@ -46,7 +48,8 @@ def scan_statements(lines: DataFrame, output: str, *, base_iri: str) -> JobResul
 def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str) -> TripleStore:
     """Encode the N-Triples or N-Quads text files at ``source`` as one store.
 
-    Bad lines are saved with the store as ``bad_lines``. Input without any statement is an error.
+    Bad lines are saved with the store as ``bad_lines``. Input without any statement is an error, and so
+    is a file that Spark would not read.
     """
     origin = F.when(~F.col("is_valid"), F.col("source_file")).alias("source_file")
     parsed = ntriples.parse_lines(read_lines(spark, source), base_iri)
@@ -90,6 +93,30 @@ def merge_stores(spark: SparkSession, sources: Sequence[str], output: str) -> Tr
     return TripleStore.write(SavedTables(spark, output), united, merged_triples, stores[0].base_iri)
 
 
+@scratch_scope()
+def index_store(spark: SparkSession, path: str) -> JobResult:
+    """Index the store at ``path`` by predicate and by object, unless it has an index of its present triples.
+
+    Gives the triples with their ``pred_rank`` and ``obj_rank``.
+    """
+    saved, store = SavedTables(spark, path), TripleStore.open(spark, path)
+    if not store.index:
+        store.write_index(saved)
+    by_predicate, by_object = TripleStore.open(spark, path).index.values()
+    return finished("store indexing", by_predicate.join(by_object, store.triples.columns), reused=bool(store.index))
+
+
+def export_store(spark: SparkSession, path: str, output: str, *, compression: str = "gzip") -> JobResult:
+    """Write each triple of the store at ``path`` once as a line of N-Triples, and give the lines as written."""
+    if compression not in EXPORT_COMPRESSIONS:
+        raise ValueError(f"compression must be one of {', '.join(EXPORT_COMPRESSIONS)}")
+    store = TripleStore.open(spark, path)
+    # Only a store of several parts can hold a triple twice.
+    triples = store.match() if store.header.count() > 1 else store.decoded()
+    write_lines(triples.select(F.concat_ws(" ", *ntriples.TRIPLE, F.lit("."))), output, compression)
+    return finished("store export", spark.read.text(str(output), lineSep="\n").toDF("line_text"))
+
+
 def open_graph(spark: SparkSession, path: str) -> Graph:
     """The graph of an encoded store, or of the statements that a scan or an ingest has saved."""
     saved = SavedTables(spark, path)
@@ -122,17 +149,19 @@ def sort_text(spark: SparkSession, path: str) -> None:
 
     The order is that of the lines' bytes, and equal lines all stay. The sorted text takes over
     only when it is complete, and the unsorted text is kept as ``<path>.replaced-<id>``. A run that
-    has stopped at any point can be repeated.
+    has stopped at any point can be repeated. A file that would not be read, or that comes, goes or grows
+    meanwhile, stops the job by name before anything is replaced.
     """
     finish_replacing(spark, path)
-    text = Location(spark, path)
-    if not text.exists():
+    if not Location(spark, path).exists():
         raise FileNotFoundError(f"no text at {path}")
-    pieces = min(max(text.size() // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
+    inventory = Inventory.take(spark, path)
+    size = sum(inventory.sizes.values())
+    pieces = min(max(size // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
     # The tie-break lets a line with very many copies be spread over several pieces.
     lines = read_lines(spark, path).select("line_text", F.hash("source_file", "split_start").alias("tie_break"))
     ordered = lines.repartitionByRange(pieces, *lines.columns).drop("tie_break").sortWithinPartitions("line_text")
-    write_lines(ordered, path)
+    write_lines(ordered, path, last_check=inventory.require_unchanged)
 
 
 def _answer_sql(graph: Graph, statement: str) -> DataFrame:

@@ -36,6 +36,16 @@ def triple_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.decoded().select(*_IDS, *TRIPLE, "store_count")
 
 
+def triple_store_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encoded triple with its place in the store's index by predicate, and in that by object."""
+    return rdf.index_store(spark, _written_store(spark, data_dir)).rows.drop("part")
+
+
+def triple_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the encoded store after it is exported as compressed N-Triples for a bulk loader."""
+    return rdf.export_store(spark, _written_store(spark, data_dir), work_folder(spark, "export")).rows
+
+
 def sort_lines_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all dumps as they stand in their text after it has been sorted in place."""
     text = _working_text(spark, data_dir)
@@ -84,6 +94,12 @@ def stored_rdf_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rdf_profiles.validate_stored_files(CONTENT_BLOBS.read_for_parsing(spark, data_dir))
 
 
+def _written_store(spark: SparkSession, data_dir: str) -> str:
+    path = work_folder(spark, "store")
+    rdf.encode_store(rdf_statements(spark, data_dir), path, base_iri=site.BASE_IRI)
+    return path
+
+
 def _working_text(spark: SparkSession, data_dir: str) -> str:
     """Export the dumps' lines, each once, as text files that a job may change."""
     path = work_folder(spark, "dump-text")

@@ -33,6 +33,15 @@ TRIPLE_STORE_BUILD = f"WITH {_DICTIONARY} SELECT subj_id, pred_id, obj_id FROM e
 
 TRIPLE_STORE_MERGE = f"WITH {_DICTIONARY} SELECT * FROM encoded"
 
+TRIPLE_STORE_INDEX = f"""
+WITH {_DICTIONARY}
+SELECT subj_id, pred_id, obj_id, row_number() OVER (ORDER BY pred_id, obj_id, subj_id) AS pred_rank,
+    row_number() OVER (ORDER BY obj_id, subj_id, pred_id) AS obj_rank
+FROM encoded
+"""
+
+TRIPLE_STORE_EXPORT = f"WITH {STATEMENTS} SELECT concat_ws(' ', subj, pred, obj, '.') AS line_text FROM triples"
+
 SORT_LINES_IN_PLACE = """
 SELECT row_number() OVER (ORDER BY line_text) AS line_rank, line_text FROM (SELECT DISTINCT * FROM rdf_lines)
 """

@@ -38,10 +38,16 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
         rows.write.option("timeZone", "UTC").json(draft, ignoreNullFields=False)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the only column as text, one piece per partition and in the rows' order."""
+def write_lines(
+    lines: DataFrame, path: str, compression: str = "none", last_check: Callable[[], None] = lambda: None
+) -> None:
+    """Write the only column as text, one piece per partition and in the rows' order.
+
+    ``last_check`` runs when all is written. If it raises an error, ``path`` stays as it was.
+    """
     with replacing(lines.sparkSession, path) as draft:
-        lines.write.option("maxRecordsPerFile", 0).text(draft, lineSep="\n")
+        lines.write.option("maxRecordsPerFile", 0).text(draft, compression=compression, lineSep="\n")
+        last_check()
 
 
 def choose_writers(writers: Mapping[str, Writer], formats: str | Sequence[str]) -> dict[str, Writer]:

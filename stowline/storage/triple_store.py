@@ -1,16 +1,26 @@
-"""The encoded triple store: a header, a dictionary and sorted triples, committed together."""
+"""The encoded triple store: a header, a dictionary and sorted triples, committed together.
 
-from collections.abc import Callable
+Its index is the same triples in two further sort orders. Whichever positions a pattern binds, its
+matches are then consecutive in one of the three, and Parquet's statistics skip all other rows.
+"""
+
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.dictionary import ID_COLUMNS, SECTIONS_OF, decode, term_counts
 from stowline.operators.keyed import skew_join
+from stowline.operators.ordering import with_position
 from stowline.sources.ntriples import TRIPLE
+from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
 
+# The index's orders, by the name of a triple's place in each.
+INDEX_ORDERS = {"pred_rank": ("pred", "obj", "subj"), "obj_rank": ("obj", "subj", "pred")}
+
 _SCHEMAS = {
     "header": "part int, base_iri string, triple_count bigint, subject_count bigint,"
     " predicate_count bigint, object_count bigint, shared_count bigint",
@@ -21,12 +31,16 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class TripleStore:
-    """One or more parts, each numbered on its own as :mod:`stowline.operators.dictionary` says."""
+    """One or more parts, each numbered on its own as :mod:`stowline.operators.dictionary` says.
+
+    ``index`` has the triples with their rank for each of the ``INDEX_ORDERS``, or is empty.
+    """
 
     header: DataFrame
     dictionary: DataFrame
     triples: DataFrame
     base_iri: str
+    index: Mapping[str, DataFrame]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TripleStore":
@@ -35,7 +49,7 @@ class TripleStore:
         if "header" not in saved:
             raise FileNotFoundError(f"no complete triple store at {path}")
         tables = {name: saved.read(name, schema) for name, schema in _SCHEMAS.items()}
-        return cls(**tables, base_iri=saved.notes["base_iri"])
+        return cls(**tables, base_iri=saved.notes["base_iri"], index=_index(saved))
 
     @classmethod
     def write(
@@ -43,11 +57,23 @@ class TripleStore:
     ) -> "TripleStore":
         """Save a dictionary, the distinct triples that ``encode`` makes with it, and a header; then commit."""
         dictionary = saved.replace("dictionary", dictionary)
-        triples = saved.replace("triples", encode(dictionary).orderBy("part", *ID_COLUMNS.values()))
+        ordered, seen = encode(dictionary).orderBy("part", *ID_COLUMNS.values()), Observation()
+        triples = saved.replace("triples", ordered.observe(seen, _content_digest()))
         sizes = triples.groupBy("part").agg(F.lit(base_iri).alias("base_iri"), F.count("*").alias("triple_count"))
         header = saved.replace("header", sizes.join(term_counts(dictionary), "part"))
-        saved.commit(base_iri=base_iri)
-        return cls(header, dictionary, triples, base_iri)
+        saved.commit(base_iri=base_iri, content=seen.get["content"])
+        return cls(header, dictionary, triples, base_iri, _index(saved))
+
+    def write_index(self, saved: SavedTables) -> None:
+        """Save both orders and commit them. They are sorted in ranges, so a frequent term spans many tasks."""
+
+        def write(rank: str, order: tuple[str, ...]) -> None:
+            ids = ["part", *(ID_COLUMNS[position] for position in order)]
+            saved.replace(f"by_{rank}", with_position(self.triples.select(ids), ids, rank).sortWithinPartitions(rank))
+
+        together(saved.spark, *(partial(write, *named) for named in INDEX_ORDERS.items()))
+        content = saved.notes.get("content") or self.triples.agg(_content_digest()).first()["content"]
+        saved.commit(content=content, indexed_content=content)
 
     def decoded(self) -> DataFrame:
         """The triples with both their ids and their terms."""
@@ -55,12 +81,30 @@ class TripleStore:
 
     def match(self, **bound: str) -> DataFrame:
         """The distinct triples with these terms. They are found by id, and only they are decoded."""
-        triples = self.triples
+        return decode(self.match_ids(**bound), self.dictionary).select(*TRIPLE).distinct()
+
+    def match_ids(self, **bound: str) -> DataFrame:
+        """The encoded triples with these terms, from an order that starts with their positions if there is one."""
+        fitting = (rows for rank, rows in self.index.items() if {*INDEX_ORDERS[rank][: len(bound)]} == {*bound})
+        triples = next(fitting, self.triples).select("part", *ID_COLUMNS.values())
         for position, term in bound.items():
             name = ID_COLUMNS[position]
             is_wanted = (F.col("term") == term) & F.col("dict_section").isin(*SECTIONS_OF[position])
             ids = self.dictionary.where(is_wanted).select("part", F.col("term_id").alias(name))
-            # The ids' range reaches the scan, which skips the row groups outside it.
+            # The ids' range reaches the scan, which skips the row groups and pages outside it.
             least, greatest = ids.agg(F.min(name), F.max(name)).first()
             triples = skew_join(triples.where(F.col(name).between(least, greatest)), ids, ids.columns, "left_semi")
-        return decode(triples, self.dictionary).select(*TRIPLE).distinct()
+        return triples
+
+
+def _index(saved: SavedTables) -> dict[str, DataFrame]:
+    """An index counts only for the very triples that it was made from, but for those even if they were rebuilt."""
+    if "indexed_content" not in saved.notes or saved.notes["indexed_content"] != saved.notes["content"]:
+        return {}
+    return {rank: saved.read(f"by_{rank}", f"{_SCHEMAS['triples']}, {rank} bigint") for rank in INDEX_ORDERS}
+
+
+def _content_digest() -> Column:
+    """The number of distinct encoded triples and 128 bits that depend on all of them, in any order."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "part", *ID_COLUMNS.values())) for seed in (1, 2))
+    return F.concat_ws(":", F.count("*"), *halves).alias("content")

@@ -61,6 +61,13 @@ def evaluate(spark: SparkSession, function, values, kind: str = "string") -> lis
     return inputs.select(function(inputs["value"]).alias("result")).toArrow()["result"].to_pylist()
 
 
+def scanned(rows: DataFrame, column: str) -> tuple[list, int]:
+    """The result of a plan that isn't adaptive, and how many rows its scans of a column have read."""
+    result, leaves = rows.collect(), rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (scan for scan in map(leaves.apply, range(leaves.size())) if column in scan.schema().fieldNames())
+    return result, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def pieces(folder) -> list[str]:
     """The text of a written folder's pieces, in name order."""
     return [path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*"))]

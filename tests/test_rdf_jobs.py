@@ -1,5 +1,6 @@
 """The entry points that build, merge and query triple stores, and sort text."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -18,7 +19,7 @@ from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.statement_tables import read_bad_lines
 from stowline.storage.triple_store import TripleStore
-from tests.support import assert_same_rows, frame, lines_in, pieces
+from tests.support import assert_same_rows, frame, lines_in, pieces, scanned
 
 BASE = "x:"
 TRIPLES = "subj string, pred string, obj string"
@@ -151,22 +152,86 @@ def test_sorting_keeps_every_line_and_the_original(spark, tmp_path):
     assert lines_in(path) == sorted(lines, key=str.encode)
 
 
-def test_files_with_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
+def test_an_unread_file_stops_a_job_by_name_and_markers_do_not(spark, tmp_path):
     folder = tmp_path / "50% a+b"
     (folder / ".old").mkdir(parents=True)
     for name in ("a.nt", "_c.nt", ".old/d.nt", "_SUCCESS", ".gone.nt.crc"):
         (folder / name).write_text(f"<s> <p> <{name}> .\n")
-    (folder / ".e.nt.gz").write_bytes(gzip.compress(b"<s> <p> <e> ."))
-    store = rdf.build_store(spark, f"{folder}/*.{{nt,gz}}", str(tmp_path / "store"), base_iri=BASE)
-    assert_same_rows(store.decoded().select("obj"), [("<x:a.nt>",), ("<x:_c.nt>",), ("<x:e>",)])
+    (folder / "e.nt.gz").write_bytes(gzip.compress(b"<s> <p> <e> ."))
     (folder / "marked").write_text("\ufeffz\nz\n")
+    with pytest.raises(ValueError, match=r"^1 input file.*/_c\.nt$"):
+        rdf.build_store(spark, f"{folder}/*.{{nt,gz}}", str(tmp_path / "store"), base_iri=BASE)
+    with pytest.raises(ValueError, match=r"^2 input file.*/\.old/d\.nt, .*/_c\.nt$"):
+        rdf.sort_text(spark, str(folder))
+    assert list(tmp_path.iterdir()) == [folder]
+    for name in ("_c.nt", ".old"):
+        (folder / name).rename(folder / name[1:])
     rdf.sort_text(spark, str(folder))
     expected = [f"<s> <p> <{name}> ." for name in (".old/d.nt", "_c.nt", "a.nt", "e")]
     assert lines_in(folder) == [*expected, "z", "\ufeffz"]
 
 
+def test_a_file_that_arrives_during_a_sort_keeps_the_text_from_being_replaced(spark, tmp_path, monkeypatch):
+    folder, write_lines = tmp_path / "text", rdf.write_lines
+    folder.mkdir()
+    (folder / "early").write_text("b\na\n")
+
+    def write_after_an_arrival(*arguments, **options):
+        (folder / "late").write_text("c\n")
+        write_lines(*arguments, **options)
+
+    monkeypatch.setattr(rdf, "write_lines", write_after_an_arrival)
+    with pytest.raises(ValueError, match="changed.*/late"):
+        rdf.sort_text(spark, str(folder))
+    assert {path.name for path in folder.iterdir()} == {"early", "late"}
+
+
+def test_an_index_lets_the_scan_skip_most_triples(spark, tmp_path, configure):
+    configure({"parquet.block.size": "4096"})
+    terms = (F.concat(F.lit("<x:"), F.col("id") % count, F.lit(">")) for count in (5003, 41, 997))
+    plain = rdf.encode_store(spark.range(60_000).select(*terms).toDF(*TRIPLE), str(tmp_path), base_iri=BASE)
+    rdf.index_store(spark, str(tmp_path))
+    indexed = TripleStore.open(spark, str(tmp_path))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for bound in ({"pred": "<x:7>"}, {"obj": "<x:500>"}, {"pred": "<x:7>", "obj": "<x:500>"}):
+        (expected, all_read), (found, read) = (scanned(store.match_ids(**bound), "obj_id") for store in (plain, indexed))
+        assert_same_rows(found, expected)
+        assert 0 < len(found) <= read < min(6000, all_read / 5)
+    assert_same_rows(indexed.match(subj="<x:3>", obj="<x:3>"), [("<x:3>",) * 3])
+
+
+def test_an_index_is_reused_only_if_complete_and_for_the_same_triples(spark, tmp_path, stop_before_commit):
+    path = str(tmp_path)
+    rdf.encode_store(statements(spark, FACTS), path, base_iri=BASE)
+    with stop_before_commit():
+        rdf.index_store(spark, path)
+    assert rdf.index_store(spark, path).figures == {"reused": False}
+    rdf.encode_store(statements(spark, FACTS[::-1] * 2), path, base_iri=BASE)
+    assert rdf.index_store(spark, path).figures == {"reused": True}
+    assert not rdf.encode_store(statements(spark, FACTS[1:]), path, base_iri=BASE).index
+    assert rdf.index_store(spark, path).rows.count() == 2
+
+
+@pytest.mark.parametrize(
+    ("compression", "ending", "inflate"),
+    [("gzip", "gz", gzip.decompress), ("bzip2", "bz2", bz2.decompress), ("none", "txt", bytes)],
+)
+def test_an_export_holds_each_triple_once(spark, store_path, tmp_path, compression, ending, inflate):
+    rdf.export_store(spark, store_path, str(tmp_path / "out"), compression=compression)
+    text = b"".join(inflate(path.read_bytes()) for path in tmp_path.glob(f"out/part-*.{ending}")).decode()
+    assert sorted(text.splitlines(keepends=True)) == sorted(" ".join(fact) + " .\n" for fact in FACTS)
+
+
+def test_an_export_needs_a_store_and_a_known_compression(spark, store_path, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        rdf.export_store(spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(ValueError):
+        rdf.export_store(spark, store_path, str(tmp_path / "out"), compression="xz")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_sort_that_stops_between_its_renames_can_be_repeated(spark, tmp_path, monkeypatch):
-    path, rename = tmp_path / "_text", Location.rename
+    path, rename = tmp_path / "text", Location.rename
     path.write_text("b\na\n")
 
     def rename_unless_last(source, target):
