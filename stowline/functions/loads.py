@@ -14,6 +14,7 @@ LOAD_IN_QUEUE = "LOAD_IN_QUEUE"
 LOAD_IN_PROGRESS = "LOAD_IN_PROGRESS"
 LOAD_COMPLETED = "LOAD_COMPLETED"
 LOAD_FAILED = "LOAD_FAILED"
+LOAD_CANCELLED = "LOAD_CANCELLED_BY_USER"
 UNKNOWN = "UNKNOWN"
 JOB_STATUSES = {
     LOAD_IN_QUEUE: "queued",
@@ -24,6 +25,7 @@ JOB_STATUSES = {
 ACTIVE_STATUSES = ("queued", "running", LOAD_IN_QUEUE, LOAD_IN_PROGRESS)
 IN_FLIGHT_STATUSES = ("submitted", *ACTIVE_STATUSES)
 FINISHED_STATUSES = ("completed", "failed")
+CANCELLABLE_STATUSES = ("LOAD_NOT_STARTED", LOAD_IN_QUEUE, LOAD_IN_PROGRESS)
 
 # What a loader accepts as parallelism, and the compressions that it recognises by a key's ending.
 PARALLELISM_LEVELS = ("LOW", "MEDIUM", "HIGH", "OVERSUBSCRIBE")
@@ -35,6 +37,12 @@ def job_key() -> Column:
     return F.concat(F.col("source_uri"), F.lit("|"), F.coalesce("graph_uri", F.lit("default")))
 
 
+def cancel_url() -> Column:
+    """Where to send the DELETE request for a row's ``load_id`` at its ``endpoint``."""
+    load_id = F.replace(F.url_encode("load_id"), F.lit("+"), F.lit("%20"))
+    return F.concat(F.lit("https://"), "endpoint", F.lit(":8182/loader?loadId="), load_id)
+
+
 def or_unknown(loader_status: Column) -> Column:
     """The loader's own word, or ``UNKNOWN`` if it gave none."""
     return F.coalesce(loader_status, F.lit(UNKNOWN))

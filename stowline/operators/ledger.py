@@ -50,6 +50,12 @@ def active_jobs(jobs: DataFrame, include_submitted: bool = False) -> DataFrame:
     return jobs_by_status(jobs, *statuses)
 
 
+def overdue_jobs(jobs: DataFrame, now: int, wait_seconds: int = 3600) -> DataFrame:
+    """The jobs that are still in flight more than ``wait_seconds`` after a known time of submission."""
+    submitted_at = F.col("submitted_at")
+    return active_jobs(jobs, include_submitted=True).where((submitted_at != 0) & (submitted_at < now - wait_seconds))
+
+
 def count_by_status(jobs: DataFrame) -> DataFrame:
     """The number of jobs per status, as written."""
     return jobs.groupBy("status").agg(F.count("*").alias("job_count"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import loads
 from stowline.jobs import ledger as ledger_jobs
+from stowline.jobs.cancelling import cancel_loads
 from stowline.operators import forecasts, ledger
 from stowline.plans import inputs, site
 from stowline.sources.tables import LEDGER_WRITES, STATUS_POLLS
@@ -43,6 +44,13 @@ def ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("job_key", "load_id", "status", loads.job_time().alias("job_time"))
 
 
+def load_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancel the loads that are still in flight after an hour, and tell what became of their jobs."""
+    saved = inputs.saved_ledger(spark, data_dir)
+    overdue = ledger.overdue_jobs(saved.jobs(), site.NOW)
+    return cancel_loads(saved, STATUS_POLLS.read(spark, data_dir), overdue, work_folder(spark, "cancellations")).rows
+
+
 def ledger_export_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed jobs with their durations, exported in both formats."""
     jobs = inputs.ledger_jobs(spark, data_dir)

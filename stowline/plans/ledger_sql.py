@@ -82,3 +82,15 @@ FAILURE_OUTCOMES = f"""
 WITH {LEDGER}
 SELECT job_key, submitted_at, (status = 'failed')::INT AS outcome FROM ledger WHERE status IN ('completed', 'failed')
 """
+
+LOAD_CANCEL = f"""
+WITH {LEDGER}, {REPORTS},
+in_flight AS (FROM ledger WHERE status IN ('submitted', 'queued', 'running', 'LOAD_IN_QUEUE', 'LOAD_IN_PROGRESS'))
+SELECT job_key, load_id, r.endpoint,
+    CASE WHEN r.poll_id IS NULL THEN 'unknown'
+         WHEN r.status IN ('LOAD_NOT_STARTED', 'LOAD_IN_QUEUE', 'LOAD_IN_PROGRESS') THEN 'cancelled'
+         ELSE 'refused' END AS outcome,
+    CASE WHEN outcome = 'cancelled' THEN 'LOAD_CANCELLED_BY_USER' ELSE j.status END AS status
+FROM in_flight j LEFT JOIN current_reports r USING (load_id)
+WHERE load_id IN (SELECT load_id FROM in_flight WHERE submitted_at <> 0 AND submitted_at < 1751328000 - 3600)
+"""

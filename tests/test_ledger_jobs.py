@@ -8,9 +8,11 @@ import pytest
 from stowline.functions.loads import LoaderSettings
 from stowline.jobs import ledger as ledger_jobs
 from stowline.jobs import loading
+from stowline.jobs.cancelling import REQUESTS, cancel_loads
 from stowline.operators.ledger import JOB_FIELDS, current_jobs, jobs_by_status
 from stowline.sources.tables import BUCKET_OBJECTS, LEDGER_WRITES, LOAD_CANDIDATES, STATUS_POLLS
 from stowline.storage.saved_ledger import SavedLedger
+from stowline.storage.saved_tables import SavedTables
 from tests.support import assert_same_rows, bag, frame, lines_in
 
 SETTINGS = LoaderSettings("role", "region")
@@ -159,3 +161,28 @@ def test_submitted_jobs_get_their_load_ids_and_can_then_be_followed(spark, ledge
     ledger_jobs.refresh(ledger, polls(spark, x={"status": "LOAD_COMPLETED"}))
     expected = [(None, "failed", None), ("g1", "submitted", None), ("g2", "completed", 500), ("g3", "running", 500)]
     assert_same_rows(ledger.jobs().select("graph_uri", "status", "started_at"), expected)
+
+
+def test_a_cancellation_that_stops_before_the_ledger_is_completed_with_no_request_twice(spark, tmp_path, monkeypatch):
+    ledger, output = SavedLedger(spark, str(tmp_path / "ledger")), str(tmp_path / "cancellations")
+    ledger.apply(writes(spark, (1, "a b&c", "running"), (2, "done", "queued"), (3, "lost", "submitted")))
+    before = statuses(ledger)
+    asked = frame(spark, "load_id string", zip(["a b&c", "a b&c", "done", "lost", "foreign"]))
+    words = {"a b&c": "LOAD_IN_PROGRESS", "done": "LOAD_COMPLETED", "foreign": "LOAD_NOT_STARTED"}
+
+    def cancel():
+        return cancel_loads(ledger, polls(spark, **{load: {"status": words[load]} for load in words}), asked, output)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SavedLedger, "edit", stop)
+        cancel()
+    assert statuses(ledger) == before
+    words["a b&c"] = "LOAD_CANCELLED_BY_USER"
+    assert cancel().figures == {"new_requests": 0, "unknown_loads": 1, "refused_loads": 1, "cancelled_jobs": 1}
+    assert cancel().figures["cancelled_jobs"] == 0
+    assert statuses(ledger) == before | {"a b&c": "LOAD_CANCELLED_BY_USER"}
+    urls = [("DELETE", f"https://e:8182/loader?loadId={load_id}") for load_id in ("a%20b%26c", "foreign")]
+    assert_same_rows(SavedTables(spark, output).read("requests", REQUESTS).drop("load_id"), urls)
