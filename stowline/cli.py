@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stowline.functions.file_types import is_line_based_rdf
 from stowline.functions.loads import PARALLELISM_LEVELS, LoaderSettings
 from stowline.jobs import graph_loading, ledger, loading, manifests, rdf, stored_objects, transfers, versioning
+from stowline.jobs.cancelling import cancel_loads
+from stowline.jobs.repositories import create_repositories, delete_repositories
 from stowline.jobs.results import JobResult
 from stowline.operators.history import list_repositories
-from stowline.operators.ledger import THIRTY_DAYS
+from stowline.operators.ledger import THIRTY_DAYS, overdue_jobs
 from stowline.operators.snapshots import MERGE_STRATEGIES
 from stowline.operators.transfers import TransferOptions, remote
 from stowline.plans import inputs, site
@@ -24,7 +26,7 @@ from stowline.plans.index import all_queries
 from stowline.session import build_session
 from stowline.sinks.files import write_table
 from stowline.sources import tables
-from stowline.storage.repositories import CommitNote, Repositories
+from stowline.storage.repositories import CommitNote, Repositories, read_settings
 from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.saved_tables import SavedTables
 from stowline.streaming import load_status, output_catalog, statement_ingest, work_list
@@ -93,6 +95,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     HOST,
     STORE,
     option("--format", default="csv", help="csv, json or md5sum"),
+    option("--listing-index", help="the folder of a saved index of parsed listings, to use and extend"),
 )
 def manifest(spark: SparkSession, args: Namespace) -> JobResult:
     """List the files of dataset revisions."""
@@ -105,9 +108,16 @@ def manifest(spark: SparkSession, args: Namespace) -> JobResult:
         host=args.host,
         refs=args.refs,
         formats=args.format,
+        index_path=args.listing_index,
     )
 
 
+@command(DATA, STATE)
+def index_listings(spark: SparkSession, args: Namespace) -> JobResult:
+    """Parse the directory listings that the saved index lacks."""
+    return manifests.index_listings(tables.DIR_LISTINGS.read_for_parsing(spark, args.data), args.state)
+
+
 @command(
     option("names", nargs="*", help="datasets to resolve; by default those that each revision asks for"),
     DATA,
@@ -149,6 +159,18 @@ def merge_stores(spark: SparkSession, args: Namespace) -> None:
     rdf.merge_stores(spark, args.stores, args.output).header.show(truncate=False)
 
 
+@command(option("store"))
+def index_store(spark: SparkSession, args: Namespace) -> JobResult:
+    """Index a triple store by predicate and by object."""
+    return rdf.index_store(spark, args.store)
+
+
+@command(option("store"), OUTPUT, option("--compression", default="gzip", choices=rdf.EXPORT_COMPRESSIONS))
+def export_store(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write a triple store out as N-Triples."""
+    return rdf.export_store(spark, args.store, args.output, compression=args.compression)
+
+
 @command(
     option("store"),
     OUTPUT,
@@ -220,6 +242,22 @@ def submit(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
+@command(
+    option("load_ids", nargs="*"),
+    DATA,
+    LEDGER,
+    STATE,
+    NOW,
+    option("--overdue", type=int, metavar="SECONDS", help="also cancel what has been in flight for longer"),
+)
+def cancel(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write cancel requests for loads and record them in the ledger."""
+    saved, load_ids = SavedLedger(spark, args.ledger), spark.createDataFrame(zip(args.load_ids), "load_id string")
+    if args.overdue is not None:
+        load_ids = load_ids.union(overdue_jobs(saved.jobs(), args.now, args.overdue).select("load_id"))
+    return cancel_loads(saved, tables.STATUS_POLLS.read(spark, args.data), load_ids, args.state)
+
+
 @command(DATA, LEDGER, OUTPUT, STAGING)
 def attach(spark: SparkSession, args: Namespace) -> JobResult:
     """Give submitted jobs the load ids that their loaders have assigned."""
@@ -344,11 +382,32 @@ def publish(spark: SparkSession, args: Namespace) -> JobResult:
 @command(DATA, STATE, option("--amount", type=int, default=100), option("--after", help="the last name seen"))
 def repositories(spark: SparkSession, args: Namespace) -> None:
     """Show one page of the repositories."""
-    known = Repositories.read(spark, args.data).with_saved(SavedTables(spark, args.state))
-    listed = list_repositories(known.branches, known.commits, known.objects, site.MAIN_BRANCH, args.amount, args.after)
+    saved = SavedTables(spark, args.state)
+    known = Repositories.read(spark, args.data).with_saved(saved)
+    listed = list_repositories(
+        known.branches, known.commits, known.objects, site.MAIN_BRANCH, args.amount, args.after, read_settings(saved)
+    )
     listed.orderBy("repo_no").show(args.amount, truncate=False)
 
 
+@command(option("name"), option("namespace", help="where its objects lie"), DATA, STATE, option("--default-branch"))
+def create_repository(spark: SparkSession, args: Namespace) -> JobResult:
+    """Create an empty repository."""
+    request = spark.createDataFrame(
+        [(args.name, args.namespace, args.default_branch)],
+        "repo string, storage_namespace string, default_branch string",
+    )
+    given = Repositories.read(spark, args.data)
+    return create_repositories(given, request, args.state, note=CommitNote("Repository created"))
+
+
+@command(option("names", nargs="+"), DATA, STATE)
+def delete_repository(spark: SparkSession, args: Namespace) -> JobResult:
+    """Delete repositories, and list the addresses that this frees."""
+    names, changes = spark.createDataFrame(zip(args.names), "repo string"), tables.BRANCH_CHANGES.read(spark, args.data)
+    return delete_repositories(Repositories.read(spark, args.data), changes, names, args.state)
+
+
 @command(
     option("operation", choices=versioning.FOLDER_OPERATIONS),
     option("folder"),
