@@ -10,12 +10,13 @@ no task has to sort a whole shard. A matrix too large to broadcast is joined to
 which gives the same placement and takes a second exchange.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowline.llm.hypergeometric import multivariate_hypergeometric, total
 from stowline.llm.rows import set_if_unset, unwrap, wrap
 from stowline.operators.keyed import spread
 from stowline.storage.workspace import materialize
@@ -25,7 +26,7 @@ _INDEX_BITS = 33
 # A cell of the matrix takes eight bytes in its route.
 _BROADCAST_CELLS = 1 << 22
 _LEGS_PER_ROUTE = 32
-_HALVINGS_PER_STAGE = 6
+_HALVINGS_PER_STAGE = 4
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, from_files: bool = False) -> DataFrame:
@@ -82,12 +83,14 @@ def communication_matrix(spark: SparkSession, sizes: Sequence[int], quotas: Sequ
     """For each ``partition`` the ``counts`` that it sends, a random matrix with the given margins.
 
     Row ``i`` sums to ``sizes[i]`` and column ``j`` to ``quotas[j]``. The partitions are halved again
-    and again, and each half draws its share of the quotas, so the matrix is never in one place.
+    and again, and each half draws its share of the quotas, so the matrix is never in one place. Every
+    cell takes the same expected time, however many rows it stands for.
     """
     width = F.size("sizes")
     half = F.ceil(width / 2).cast("int")
     front, back = F.slice("sizes", 1, half), F.slice("sizes", half + 1, width)
-    share = _multivariate_hypergeometric(F.col("counts"), _total(front), F.xxhash64(F.lit(seed), "partition", width))
+    urn = {"front": front, "key": F.xxhash64(F.lit(seed), "partition", width)}
+    share = F.expr(multivariate_hypergeometric("counts", total("front"), "key"))
     rest = F.zip_with("counts", "share", lambda count, drawn: count - drawn)
     halves = F.array(
         F.struct("partition", front.alias("sizes"), F.col("share").alias("counts")),
@@ -99,7 +102,7 @@ def communication_matrix(spark: SparkSession, sizes: Sequence[int], quotas: Sequ
     for halving in range((len(sizes) - 1).bit_length()):
         if halving and halving % _HALVINGS_PER_STAGE == 0:
             ranges = spread(ranges, "partition")
-        ranges = ranges.withColumn("share", share).select(F.inline(halves)).where(width > 0)
+        ranges = ranges.withColumns(urn).withColumn("share", share).select(F.inline(halves)).where(width > 0)
     return ranges.drop("sizes")
 
 
@@ -127,50 +130,5 @@ def _routes(matrix: DataFrame, stride: int, lanes: int) -> DataFrame:
     return ranks.withColumn("stretch", F.explode(stretches)).groupBy("partition", "stretch").agg(legs)
 
 
-def _multivariate_hypergeometric(colours: Column, draws: Column, key: Column) -> Column:
-    """How many balls of each colour come up in ``draws`` draws without replacement."""
-
-    def urn(balls: Column, left: Column, drawn: Column) -> Column:
-        return F.struct(balls.alias("balls"), left.alias("draws"), drawn.alias("drawn"))
-
-    def draw_colour(state: Column, colour: Column) -> Column:
-        def take(count: Column) -> Column:
-            return urn(state.balls - colour, state.draws - count, F.concat(state.drawn, F.array(count)))
-
-        return _hypergeometric(colour, state.balls - colour, state.draws, F.xxhash64(key, F.size(state.drawn)), take)
-
-    return F.aggregate(colours, urn(_total(colours), draws, F.array().cast("array<bigint>")), draw_colour).drawn
-
-
-def _hypergeometric(good: Column, bad: Column, draws: Column, key: Column, then: Callable[[Column], Column]) -> Column:
-    """``then`` of the number of good balls among the draws.
-
-    Each outcome's log probability follows from the one before, and the outcome with the greatest
-    sum of that and Gumbel noise has exactly the wanted law. Outcomes beyond ``reach`` are together
-    less likely than 1e-20, which is below what the noise can resolve.
-    """
-    mean = draws * (good / F.greatest(good + bad, F.lit(1)))
-    reach = 10 * F.sqrt(mean) + 35
-    least = F.greatest(F.lit(0), draws - bad, F.floor(mean - reach))
-    most = F.least(good, draws, F.ceil(mean + reach))
-
-    def race(weight: Column, best: Column, outcome: Column) -> Column:
-        return F.struct(weight.alias("weight"), best.alias("best"), outcome.alias("outcome"))
-
-    def compete(state: Column, outcome: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, outcome), 12) + 0.5) / float(1 << 52)
-        score = state.weight - F.ln(-F.ln(uniform))
-        odds = (good - outcome) / (outcome + 1) * (draws - outcome) / (bad - draws + outcome + 1)
-        winner = F.when(score > state.best, outcome).otherwise(state.outcome)
-        return race(state.weight + F.ln(odds), F.greatest(score, state.best), winner)
-
-    start = race(F.lit(0.0), F.lit(float("-inf")), least)
-    return F.aggregate(F.sequence(least, most), start, compete, lambda state: then(state.outcome))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
-
 def _numbers(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import permutations
 from math import comb
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.llm import queries, sharding
+from stowline.llm.hypergeometric import multivariate_hypergeometric
 from stowline.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_DOCS, sample_rows
 from tests.support import assert_same_rows
@@ -65,13 +67,30 @@ def test_matrix_has_the_margins_beyond_32_bits(spark):
 
 def test_draws_follow_the_hypergeometric_law(spark):
     colours, trials = [3, 5, 4], 20_000
-    drawn = sharding._multivariate_hypergeometric(sharding._numbers(colours), F.lit(6).cast("bigint"), F.col("id"))
+    drawn = F.expr(multivariate_hypergeometric("array(3L, 5L, 4L)", "6", "id"))
     seen = Counter(tuple(row[0]) for row in spark.range(trials).select(drawn).collect())
     for outcome, count in seen.items():
         expected = trials * np.prod(list(map(comb, colours, outcome))) / comb(12, 6)
         assert count == pytest.approx(expected, abs=4 * expected**0.5)
 
 
+@pytest.mark.parametrize(("good", "bad", "draws"), [(900, 100, 700), (2, 10**12, 3 * 10**11), (10**12, 10**12, 60)])
+def test_draws_from_large_and_lopsided_urns_follow_the_law(spark, good, bad, draws):
+    drawn = F.expr(multivariate_hypergeometric(f"array({good}L, {bad}L)", str(draws), "id"))[0]
+    seen, (few, many) = dict(spark.range(40_000).groupBy(drawn).count().collect()), sorted((good, draws))
+    for outcome in range(few + 1):
+        expected = 40_000 * comb(many, outcome) * comb(good + bad - many, few - outcome) / comb(good + bad, few)
+        assert seen.get(outcome, 0) == pytest.approx(expected, abs=4 * expected**0.5 + 1)
+
+
+def test_draws_are_those_of_all_permutations_written_out(spark):
+    balls = [0, 0, 1, 2, 2, 2]
+    written = Counter(tuple(map(order[:3].count, range(3))) for order in permutations(balls))
+    drawn = F.expr(multivariate_hypergeometric("array(2L, 1L, 3L)", "3", "id"))
+    seen = Counter(tuple(row[0]) for row in spark.range(30 * 720).select(drawn).collect())
+    assert {outcome: count / 30 for outcome, count in seen.items()} == pytest.approx(dict(written), rel=0.1)
+
+
 def test_rows_cross_one_exchange_and_no_python(spark, sample_dir):
     plan = queries.document_shards(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1 and "Python" not in plan
