@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -25,9 +26,9 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 
-# Elements, ARIA roles and words in class names or ids that mark something other than the article.
+# Elements, ARIA roles and class names or ids that mark something other than the article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form menu nav noscript object select svg template video".split()
+    "aside audio button canvas datalist dialog footer menu nav noscript object select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -37,8 +38,13 @@ _FURNITURE_WORDS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social"
     " sponsor sponsored subscribe".split()
 )
-# Class names with these words describe an element's surroundings or topic, as "has-sidebar" and "tag-social" do.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Words that leave such a name what it is, as in "sidebar-left". Any other may not, as in "market-share".
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form global icons inner item left links list"
+    " main page panel post posts primary reader right secondary section site slot top unit user widget wrap"
+    " wrapper".split()
+)
+_NAME_WORD = re.compile("[a-z]+")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -51,12 +57,22 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
+
+class Place(NamedTuple):
+    """Where on its page something stands. A ``doubted`` article is marked as furniture, or lies in a wrapper that is."""
+
+    in_main: bool = False
+    in_article: bool = False
+    doubted: bool = False
 
 
 class Block(NamedTuple):
+    """A run of text, of which ``prose`` characters are outside links."""
+
     text: str
-    region: int
+    prose: int
+    is_title: bool
+    place: Place
 
 
 class Subtree(NamedTuple):
@@ -65,14 +81,21 @@ class Subtree(NamedTuple):
     digest: int
     first: int
     end: int
-    region: int
+
+
+class _Mark(IntEnum):
+    """How firmly markup says that an element is furniture. A hint doesn't hold for an article or main part within."""
+
+    NONE = 0
+    HINT = 1
+    FIRM = 2
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
-    region: int
-    is_furniture: bool
+    place: Place
+    mark: _Mark
     first_block: int
     block_tag: str
     content: list[bytes]
@@ -88,17 +111,18 @@ class Outline:
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("", ANYWHERE, False, 0, "", [])]
+        self._open = [_Element("", Place(), _Mark.NONE, 0, "", [])]
         self._open_tags = Counter()
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
-        self._text = [unescape(parts[0])]
+        self._text, self._linked = [unescape(parts[0])], 0
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if slash:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            if text and not self._open[-1].is_furniture:
+            if text and not self._open[-1].mark:
                 self._text.append(unescape(text))
+                self._linked += len(self._text[-1]) if self._open_tags["a"] else 0
         while len(self._open) > 1:
             self._close()
         self._end_block()
@@ -107,19 +131,14 @@ class Outline:
         while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
             self._end(self._open[-1].block_tag)
         parent, is_block = self._open[-1], tag in _BLOCK
-        if is_block and not parent.is_furniture:
+        if is_block and not parent.mark:
             self._end_block()
-        elif tag == "br" and not parent.is_furniture:
+        elif tag == "br" and not parent.mark:
             self._text.append(" ")
         if tag in _VOID or (attributes.endswith("/") and not is_block):
             return
-        region, is_furniture = parent.region, True
-        # Some sites wrap the whole page in a form, or in a layout element named after its sidebar.
-        is_wrapped = tag == "main" or (tag == "article" and self._open_tags["form"] and not self.blocks)
-        if is_wrapped or not parent.is_furniture:
-            region, is_furniture = _judge(tag, attributes, parent.region)
         block_tag, content = (tag, []) if is_block else (parent.block_tag, parent.content)
-        self._open.append(_Element(tag, region, is_furniture, len(self.blocks), block_tag, content))
+        self._open.append(_Element(tag, *_judge(tag, attributes, parent), len(self.blocks), block_tag, content))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -129,33 +148,48 @@ class Outline:
 
     def _close(self) -> str:
         element = self._open[-1]
-        if element.tag == element.block_tag and not element.is_furniture:
+        if element.tag == element.block_tag and not element.mark:
             self._end_block()
             if element.content:
                 digest = xxhash.xxh3_64_digest(b"\0".join([element.tag.encode(), *element.content]))
                 self._open[-2].content.append(digest)
                 number = int.from_bytes(digest, signed=True)
-                self.subtrees.append(Subtree(number, element.first_block, len(self.blocks), element.region))
+                self.subtrees.append(Subtree(number, element.first_block, len(self.blocks)))
         self._open_tags[element.tag] -= 1
         return self._open.pop().tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(Block(text, self._open[-1].region))
-            self._open[-1].content.append(text.encode())
-        self._text.clear()
+            element = self._open[-1]
+            self.blocks.append(Block(text, max(len(text) - self._linked, 0), element.block_tag == "h1", element.place))
+            element.content.append(text.encode())
+        self._text, self._linked = [], 0
 
 
-def _judge(tag: str, attributes: str, region: int) -> tuple[int, bool]:
-    """The region that an element opens within ``region``, and whether it is furniture."""
+def _judge(tag: str, attributes: str, parent: _Element) -> tuple[Place, _Mark]:
     named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    role = named.get("role")
-    hidden = "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", ""))
-    if hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and region != IN_ARTICLE):
-        return region, True
+    role, place = named.get("role"), parent.place
+    if "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", "")):
+        return place, _Mark.FIRM
     if "main" in (tag, role):
-        return max(region, IN_MAIN), False
-    names = [] if tag in ("html", "body") else f"{named.get('class', '')} {named.get('id', '')}".split()
-    words = (set(name.replace("_", "-").split("-")) for name in names)
-    is_furniture = any(each & _FURNITURE_WORDS and not each & _DESCRIBING_WORDS for each in words)
-    return IN_ARTICLE if "article" in (tag, role) else region, is_furniture
+        return place._replace(in_main=True, doubted=False), _Mark.NONE
+    names = "" if tag in ("html", "body") else f"{named.get('class', '')} {named.get('id', '')}"
+    named_as = _furniture_words(names)
+    is_article = "article" in (tag, role)
+    # Some sites wrap the whole page in a form. Reader comments, on the other hand, are often articles themselves.
+    if tag == "form" or (named_as and (is_article or named_as.isdisjoint(("comment", "comments")))):
+        mark = _Mark.HINT
+    else:
+        mark = _Mark.FIRM if named_as else _Mark.NONE
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not place.in_article):
+        mark = _Mark.FIRM
+    mark = max(mark, parent.mark)
+    if is_article and not place.in_article and mark < _Mark.FIRM:
+        return place._replace(in_article=True, doubted=bool(mark)), _Mark.NONE
+    return place, mark
+
+
+def _furniture_words(names: str) -> set[str]:
+    """Those of the names that say nothing else."""
+    told = (set(_NAME_WORD.findall(name)) - _LAYOUT_WORDS for name in names.split())
+    return {word for words in told if words <= _FURNITURE_WORDS for word in words}

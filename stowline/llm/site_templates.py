@@ -5,14 +5,17 @@ its template. Markup that declares itself a menu, advert or the like goes as wel
 on every page. Only hashes are counted, and each task sums its own first, so a huge host is no hot spot.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import over_texts
-from stowline.llm.page_outline import ANYWHERE, IN_ARTICLE, Outline
+from stowline.llm.page_outline import Block, Outline
 from stowline.llm.rows import text_of, unwrap, wrap
 from stowline.operators.keyed import skew_join
 from stowline.storage.workspace import materialize
@@ -37,6 +40,12 @@ WITHIN_ARTICLES = Recurrence(pages=8, share=0.8)
 # The layout of one section or language can be on any small share of a large host's pages.
 SECTION_PAGES = 100
 
+# Characters outside links: from so many on a block tells pages apart, and from so many on it is a paragraph.
+_TELLING_PROSE, _PARAGRAPH_PROSE = 30, 120
+# An article without a title is taken for a teaser beside so many times as much other prose.
+_TEASER_RATIO = 4
+_NUMBER = re.compile(r"\d[\d.,:]*")
+
 
 def learn_templates(
     pages: DataFrame,
@@ -47,7 +56,8 @@ def learn_templates(
     """The ``host`` and ``digest`` of each template subtree, and whether it goes ``around`` and ``within`` articles.
 
     One that is on ``section_pages`` pages but too small a share to go around articles is ``sectional``.
-    Pages with the same subtrees count once, so an article doesn't become template by being copied.
+    Pages that differ only in numbers, links and short lines count once, so an article doesn't become template
+    by being copied.
     """
     return _templates(_outlines(pages), around, within, section_pages)
 
@@ -56,7 +66,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Add to ``pages`` (url, html) their ``text``: the blocks that remain, with an empty line between them.
 
     ``templates`` are learnt from the pages unless given. If a page marks its article or main part,
-    only that is kept. Character references are decoded and white space in a block becomes one space.
+    only that is kept, unless the article is a mere teaser. What recurs on only a small share of a host's pages
+    goes only from a page's edges, and never if it is a paragraph or all that the page has.
+
+    Character references are decoded and white space in a block becomes one space.
     Null or empty html gives the empty text, and a page whose url is null or has no host has no template.
     """
     outlines = materialize(_outlines(pages))
@@ -86,13 +99,14 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    outline = over_texts(_summaries, "struct<digests: array<bigint>, has_article: boolean>", text_of("html"))
+    summary = "struct<digests: array<bigint>, gist: binary, has_article: boolean>"
+    outline = over_texts(_summaries, summary, text_of("html"))
     outlines = pages.select(_host().alias("host"), _page().alias("page"), outline.alias("outline"))
     return outlines.where(F.col("host") != "").select("host", "page", "outline.*")
 
 
 def _templates(outlines: DataFrame, around: Recurrence, within: Recurrence, section_pages: int) -> DataFrame:
-    distinct = materialize(outlines.select("host", "digests").distinct())
+    distinct = materialize(outlines.groupBy("gist", "host").agg(F.min("digests").alias("digests")))
     counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest")
     fewest = min(around.pages, within.pages, section_pages)
     repeated = counts.agg(F.count("*").alias("pages")).where(F.col("pages") >= fewest)
@@ -114,29 +128,55 @@ def _page() -> Column:
     return F.xxhash64(text_of("html"))
 
 
-def _summaries(pages: Sequence[bytes]) -> list[tuple[list[int], bool]]:
+def _summaries(pages: Sequence[bytes]) -> list[tuple[list[int], bytes, bool]]:
     outlines = (Outline(html.decode(errors="replace")) for html in pages)
     return [
         (
             sorted({subtree.digest for subtree in outline.subtrees}),
-            any(block.region == IN_ARTICLE for block in outline.blocks),
+            _gist(outline.blocks),
+            any(block.is_title and block.place.in_article and not block.place.doubted for block in outline.blocks),
         )
         for outline in outlines
     ]
 
 
-def _main_text(html: bytes, around: list[int] | None, within: list[int] | None, sectional: list[int] | None) -> str:
+def _gist(blocks: list[Block]) -> bytes:
+    """What tells a page from its near copies."""
+    telling = [block for block in blocks if block.prose >= _TELLING_PROSE or block.is_title] or blocks
+    return xxhash.xxh3_64_digest(_NUMBER.sub("", "\n".join(block.text for block in telling)).encode())
+
+
+def _main_text(html: bytes, *lists: list[int] | None) -> str:
     outline = Outline(html.decode(errors="replace"))
-    around, within = {*(around or ()), *(sectional or ())}, set(within or ())
-    skips = {
-        subtree.first: subtree.end
-        for subtree in outline.subtrees
-        if subtree.digest in (within if subtree.region == IN_ARTICLE else around)
-    }
-    kept, resume = [], 0
-    for number, block in enumerate(outline.blocks):
-        resume = max(resume, skips.get(number, 0))
-        if number >= resume:
-            kept.append(block)
-    innermost = max((block.region for block in kept), default=ANYWHERE)
-    return "\n\n".join(block.text for block in kept if block.region == innermost)
+    around, within, sectional = (_covered(outline, set(digests or ())) for digests in lists)
+    kept = [
+        (block, sectional[no] and not block.place.in_article and block.prose < _PARAGRAPH_PROSE)
+        for no, block in enumerate(outline.blocks)
+        if not (within if block.place.in_article and not block.place.doubted else around)[no]
+    ]
+    own = [no for no, (block, is_layout) in enumerate(kept) if block.is_title or not is_layout]
+    inner = kept[own[0] : own[-1] + 1] if own else kept
+    return "\n\n".join(block.text for block in _main_region([block for block, _ in inner]))
+
+
+def _covered(outline: Outline, digests: set[int]) -> list[int]:
+    """For each block, how many subtrees with these digests hold it."""
+    steps = [0] * (len(outline.blocks) + 1)
+    for subtree in outline.subtrees:
+        if subtree.digest in digests:
+            steps[subtree.first] += 1
+            steps[subtree.end] -= 1
+    return list(accumulate(steps))
+
+
+def _main_region(blocks: list[Block]) -> list[Block]:
+    """The articles, the main part or the whole page, whichever the markup and the amounts of prose speak for."""
+    sure = [block for block in blocks if not block.place.doubted]
+    main = [block for block in sure if block.place.in_main]
+    inner, outer, doubted = ([block for block in some if block.place.in_article] for some in (main, sure, blocks))
+    articles, frame = inner or outer or doubted, main or sure
+    rest = sum(block.prose for block in frame if not block.place.in_article)
+    lies_in_frame = inner or (outer and not main)
+    is_titled = any(block.is_title for block in inner or outer)
+    weight = sum(block.prose for block in articles) * (_TEASER_RATIO if lies_in_frame else 1)
+    return articles if articles and (weight >= rest or (lies_in_frame and is_titled)) else frame

@@ -1,5 +1,7 @@
 import re
+from collections import Counter
 from html import unescape
+from random import Random
 
 import pytest
 
@@ -69,6 +71,47 @@ def test_articles_lose_only_what_nearly_all_of_them_repeat(spark):
     assert main_texts(spark, pages) == ["\n\n".join(body) for body in bodies]
 
 
+def test_class_names_teasers_and_near_copies_cost_no_article(spark):
+    body = prose(1, 60)
+    alone = [
+        f'<article class="post comments-open"><p>{body}</article>',
+        f'<div class="content-sidebar-wrap"><article><p>{body}</article></div>',
+        f'Skip<div class="sidebar">no<article class="promo"><p>{body}<p class="share-buttons">no</article></div>',
+        f"<main><p>{body}</main><article><h1>Teaser</h1></article>",
+        f'<article><section id="related-work"><h2 id="market-share">{body}</h2></section></article>',
+        f'<article><p>{body}</article><div class="related"><article><p>{prose(2, 500)}</article></div>',
+    ]
+    pages = [(None, html) for html in alone]
+    pages += [("//a.example", f"<p>{body}<p>Viewed {no} times") for no in range(3)]
+    pages += [("//b.example", f"<article><p>{body}<p>Viewed {no} times</article>") for no in range(8)]
+    counted = [f"{body}\n\nViewed {no} times" for no in (*range(3), *range(8))]
+    assert main_texts(spark, pages) == [body] * len(alone) + counted
+
+
+def test_text_on_many_pages_of_a_large_host_stays(spark):
+    reprinted = prose(5000, 40)
+    pages = [[prose(no, 9), "A saying", prose(-no - 1000, 9), reprinted] for no in range(120)]
+    pages += [[prose(no, 9)] for no in range(120, 400)]
+    texts = main_texts(spark, [("//site.example", "<p>" + "<p>".join(blocks)) for blocks in pages])
+    assert texts == ["\n\n".join(blocks) for blocks in pages]
+
+
+def test_unmarked_sites_agree_with_counting_their_subtrees_by_hand(spark):
+    chance, pages = Random(0), []
+    for no in range(150):
+        boxes = [(prose(box, 3), prose(box + 10, 3)) for box in range(8) if chance.random() < (box + 1) / 9]
+        boxes.append((prose(100 + no, 12), prose(chance.randrange(8), 3)))
+        pages.append((f"//site-{chance.randrange(1, 40) // 8}.example", chance.sample(boxes, len(boxes))))
+    sizes = Counter(host for host, _ in pages)
+    seen = Counter((host, text) for host, boxes in pages for text in {text for box in boxes for text in box})
+    expected = [
+        "\n\n".join(text for box in boxes for text in box if seen[host, text] < max(3, sizes[host] / 2))
+        for host, boxes in pages
+    ]
+    html = [(host, "".join(f"<div><p>{'<p>'.join(box)}</div>" for box in boxes)) for host, boxes in pages]
+    assert main_texts(spark, html) == expected
+
+
 def test_copies_nulls_and_no_rows(spark):
     long = prose(1, 100_000)
     pages = [("http://a.example/", "<p>copied")] * 20 + [("http://a.example/", html) for html in (None, "", long)]
