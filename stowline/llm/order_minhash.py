@@ -19,6 +19,7 @@ from stowline.llm.rows import text_of
 # A k-mer is sorted as one long: a hash in the upper half, and its place from 1 in the lower half.
 _HALF = 32
 _PLACE = (1 << _HALF) - 1
+_WORD = r"(?<!\S)\S{1,48}+(?!\S)|\S"
 
 
 def with_signature(
@@ -32,9 +33,10 @@ def with_signature(
 ) -> DataFrame:
     """Add the signature of each ``text`` as ``name``: an array of ``hashes`` integers.
 
-    Words are split at white space, and case counts. A text of fewer than ``k`` words is one k-mer,
-    so null, empty and blank texts share one signature. The work for n words is n log n, and the rows
-    keep their partitioning.
+    Words are split at white space, and case counts. In a run of more than 48 characters, as in scripts
+    without spaces, each character is a word. A text of fewer than ``k`` words is one k-mer, so null,
+    empty and blank texts share one signature. The work for n words is n log n, and the rows keep their
+    partitioning.
     """
     if min(k, tuple_size, hashes) < 1:
         raise ValueError("k, tuple_size and hashes must be positive")
@@ -47,7 +49,7 @@ def with_signature(
         return F.col(step)
 
     origins = F.lit([((no << _HALF) // hashes - (1 << _HALF - 1)) << _HALF for no in range(hashes)])
-    words = kept(F.transform(F.array_remove(F.split(text_of(text), r"\s+"), ""), lambda word: F.xxhash64(word)))
+    words = kept(F.transform(F.regexp_extract_all(text_of(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word)))
     kmer_places = F.sequence(F.lit(1), F.greatest(F.size(words) - k + 1, F.lit(1)))
     kmers = kept(F.transform(kmer_places, lambda place: _entry(F.xxhash64(F.slice(words, place, k)), place)))
     grouped = kept(F.sort_array(kmers))

@@ -52,6 +52,12 @@ def test_likeness_falls_with_edit_distance(spark):
     assert 1 == same > close > far > unrelated == 0
 
 
+def test_a_small_edit_of_text_without_spaces_is_small(spark):
+    text, other = ("".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x9000, 3000))) for seed in (0, 1))
+    close, unrelated = likenesses(spark, [(text, f"{text[:1500]}🧪{text[1501:]}"), (text, other)])
+    assert close > 0.9 and unrelated == 0
+
+
 def test_order_and_repeats_count(spark):
     first, second = prose(1, 500), prose(2, 500)
     swapped, repeated = likenesses(spark, [(f"{first} {second}", f"{second} {first}"), (first, f"{first} " * 4)])
