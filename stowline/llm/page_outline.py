@@ -59,7 +59,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Place(NamedTuple):
-    """Where on its page something stands. A ``doubted`` article is marked as furniture, or lies in a wrapper that is."""
+    """Where on its page something stands. An article is ``doubted`` if it or a wrapper is named like furniture."""
 
     in_main: bool = False
     in_article: bool = False
@@ -167,6 +167,8 @@ class Outline:
 
 
 def _judge(tag: str, attributes: str, parent: _Element) -> tuple[Place, _Mark]:
+    if parent.mark == _Mark.FIRM and tag != "main":
+        return parent.place, parent.mark
     named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     role, place = named.get("role"), parent.place
     if "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", "")):
@@ -175,16 +177,12 @@ def _judge(tag: str, attributes: str, parent: _Element) -> tuple[Place, _Mark]:
         return place._replace(in_main=True, doubted=False), _Mark.NONE
     names = "" if tag in ("html", "body") else f"{named.get('class', '')} {named.get('id', '')}"
     named_as = _furniture_words(names)
-    is_article = "article" in (tag, role)
-    # Some sites wrap the whole page in a form. Reader comments, on the other hand, are often articles themselves.
-    if tag == "form" or (named_as and (is_article or named_as.isdisjoint(("comment", "comments")))):
-        mark = _Mark.HINT
-    else:
-        mark = _Mark.FIRM if named_as else _Mark.NONE
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not place.in_article):
-        mark = _Mark.FIRM
-    mark = max(mark, parent.mark)
-    if is_article and not place.in_article and mark < _Mark.FIRM:
+    is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not place.in_article)
+    # Reader comments are often articles themselves, whereas some sites wrap the whole page in a form.
+    if is_furniture or "comment" in named_as or "comments" in named_as:
+        return place, _Mark.FIRM
+    mark = _Mark.HINT if named_as or tag == "form" else parent.mark
+    if "article" in (tag, role) and not place.in_article:
         return place._replace(in_article=True, doubted=bool(mark)), _Mark.NONE
     return place, mark
 

@@ -175,8 +175,17 @@ def _main_region(blocks: list[Block]) -> list[Block]:
     main = [block for block in sure if block.place.in_main]
     inner, outer, doubted = ([block for block in some if block.place.in_article] for some in (main, sure, blocks))
     articles, frame = inner or outer or doubted, main or sure
-    rest = sum(block.prose for block in frame if not block.place.in_article)
-    lies_in_frame = inner or (outer and not main)
-    is_titled = any(block.is_title for block in inner or outer)
-    weight = sum(block.prose for block in articles) * (_TEASER_RATIO if lies_in_frame else 1)
-    return articles if articles and (weight >= rest or (lies_in_frame and is_titled)) else frame
+    rest = [block for block in frame if not block.place.in_article]
+    if inner or (outer and not main):
+        is_main = _is_titled(articles) or _TEASER_RATIO * _prose(articles) >= _prose(rest)
+    else:
+        is_main = _is_titled(articles) >= _is_titled(rest) and _prose(articles) >= _prose(rest)
+    return articles if articles and is_main else frame
+
+
+def _is_titled(blocks: list[Block]) -> bool:
+    return any(block.is_title for block in blocks)
+
+
+def _prose(blocks: list[Block]) -> int:
+    return sum(block.prose for block in blocks)
