@@ -20,12 +20,12 @@ def multivariate_hypergeometric(colours: str, draws: str, key: str) -> str:
     count = _hypergeometric("colour", "(urn.balls - colour)", "urn.draws", f"{key}, urn.balls")
     # The counts are gathered as text, which grows far more cheaply than an array.
     taken = "struct(urn.balls - colour AS balls, urn.draws - count AS draws, concat(urn.drawn, ',', count) AS drawn)"
-    full = f"struct({total(colours)} AS balls, bigint({draws}) AS draws, '' AS drawn)"
+    full = f"struct({array_sum(colours)} AS balls, bigint({draws}) AS draws, '' AS drawn)"
     drawn = f"aggregate({colours}, {full}, (urn, colour) -> {let('count', count, taken)}).drawn"
     return f"CAST(split(substr({drawn}, 2), ',') AS ARRAY<BIGINT>)"
 
 
-def total(numbers: str) -> str:
+def array_sum(numbers: str) -> str:
     """The sum of an array."""
     return f"aggregate({numbers}, 0L, (so_far, number) -> so_far + number)"
 

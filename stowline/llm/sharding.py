@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.llm.hypergeometric import multivariate_hypergeometric, total
+from stowline.llm.hypergeometric import array_sum, multivariate_hypergeometric
 from stowline.llm.rows import set_if_unset, unwrap, wrap
 from stowline.operators.keyed import spread
 from stowline.storage.workspace import materialize
@@ -90,7 +90,7 @@ def communication_matrix(spark: SparkSession, sizes: Sequence[int], quotas: Sequ
     half = F.ceil(width / 2).cast("int")
     front, back = F.slice("sizes", 1, half), F.slice("sizes", half + 1, width)
     urn = {"front": front, "key": F.xxhash64(F.lit(seed), "partition", width)}
-    share = F.expr(multivariate_hypergeometric("counts", total("front"), "key"))
+    share = F.expr(multivariate_hypergeometric("counts", array_sum("front"), "key"))
     rest = F.zip_with("counts", "share", lambda count, drawn: count - drawn)
     halves = F.array(
         F.struct("partition", front.alias("sizes"), F.col("share").alias("counts")),

@@ -41,6 +41,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+_RAW_RECORDS = "offset bigint, fields map<string,string>, head binary, payload binary"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 
@@ -111,7 +112,7 @@ def parse_warc(archives: DataFrame) -> DataFrame:
 
     A file is read up to its first malformed or cut record, for which there is a row with a ``problem``.
     """
-    records = parse_archives(archives, _records, "offset bigint, fields map<string,string>, head binary, payload binary")
+    records = parse_archives(archives, _records, _RAW_RECORDS)
     named = {column: F.try_element_at("fields", F.lit(name.lower())) for column, name in _FIELDS.items()}
     return records.withColumns(named).drop("fields")
 
