@@ -39,7 +39,7 @@ _MAGIC = {"gz": rb"\x1f\x8b\x08", "bz2": rb"BZh[1-9]1AY&SY", "xz": rb"\xfd7zXZ\x
 
 
 def likely_starts(content: memoryview, codec: str | None, span_bytes: int) -> list[int]:
-    """Offsets from 0 on, at least ``span_bytes`` apart, at which a member seems to start. Plain bytes start anywhere."""
+    """Offsets from 0 on, at least ``span_bytes`` apart, at which a member seems to start or bytes are plain."""
     if codec is None:
         return list(range(0, len(content), span_bytes))
     magic, starts, at = re.compile(_MAGIC[codec]), [0], span_bytes

@@ -50,8 +50,8 @@ def plain_rows(dir_hash: str, text: str) -> list[tuple]:
         return [(dir_hash, False, None, None, None, 0, text)]
     entries = [*enumerate(entry for entry in files if isinstance(entry, dict))] or [(None, {})]
     return [
-        (dir_hash, True, no, typed(entry, "relpath", str), typed(entry, "md5", str), typed(entry, "size", int) or 0, None)
-        for no, entry in entries
+        (dir_hash, True, no, typed(item, "relpath", str), typed(item, "md5", str), typed(item, "size", int) or 0, None)
+        for no, item in entries
     ]
 
 

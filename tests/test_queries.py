@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = all_queries()
 ESTIMATES = {"store_header_approx", "object_size_quantiles", "load_duration_model", "load_failure_model"}
 # No store can be built without a statement.
-NEED_A_STORE = {"triple_store_build", "triple_store_merge", "class_property_usage"}
+NEED_A_STORE = {name for name in QUERIES if name.startswith("triple_store_")} | {"class_property_usage"}
 
 
 def statement_for(name: str) -> str | None:

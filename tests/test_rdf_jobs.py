@@ -194,7 +194,8 @@ def test_an_index_lets_the_scan_skip_most_triples(spark, tmp_path, configure):
     indexed = TripleStore.open(spark, str(tmp_path))
     configure({"spark.sql.adaptive.enabled": "false"})
     for bound in ({"pred": "<x:7>"}, {"obj": "<x:500>"}, {"pred": "<x:7>", "obj": "<x:500>"}):
-        (expected, all_read), (found, read) = (scanned(store.match_ids(**bound), "obj_id") for store in (plain, indexed))
+        expected, all_read = scanned(plain.match_ids(**bound), "obj_id")
+        found, read = scanned(indexed.match_ids(**bound), "obj_id")
         assert_same_rows(found, expected)
         assert 0 < len(found) <= read < min(6000, all_read / 5)
     assert_same_rows(indexed.match(subj="<x:3>", obj="<x:3>"), [("<x:3>",) * 3])

@@ -47,7 +47,8 @@ def test_objects_give_the_same_lines_in_any_blocks_and_spans(spark, block_bytes,
     member = gzip.compress(b"line\n")
     # A whole member lies in this one's extra field, where it starts nothing.
     decoy = member[:3] + b"\x04" + member[4:10] + bytes([40 + len(member), 0]) + b"." * 40 + member + member[10:]
-    blobs += [("decoy", "a.gz", member * 3 + decoy + member * 3), ("torn", "a.gz", member * 9 + member[:-1] + member * 9)]
+    blobs.append(("decoy", "a.gz", member * 3 + decoy + member * 3))
+    blobs.append(("torn", "a.gz", member * 9 + member[:-1] + member * 9))
     expected += [*plain_lines("decoy", b"line\n" * 7), ("torn", None, None, True)]
     lines = text_lines(decode_objects(frame(spark, CONTENT_BLOBS, blobs), block_bytes, span_bytes))
     assert_same_rows(lines.withColumn("problem", F.isnotnull("problem")), expected)
