@@ -43,7 +43,9 @@ def _hypergeometric(good: str, bad: str, draws: str, key: str) -> str:
         f"((shiftrightunsigned(xxhash64({key}, turn, attempt, {no}), 12) + 0.5D) / {2**52}D)" for no in range(2)
     )
     cells = ("{}", f"{good} - {{}}", f"{draws} - {{}}", f"{bad} - {draws} + {{}}")
-    log_odds = " + ".join(_log_factorial_ratio(cell.format("hat.peak"), cell.format("tried")) for cell in cells)
+    pairs = (f"struct({cell.format('hat.peak')} + 1D AS z, {cell.format('tried')} + 1D AS w)" for cell in cells)
+    ratio = _log_gamma_ratio("pair.z", "pair.w")
+    log_odds = f"aggregate(array({', '.join(pairs)}), 0D, (so_far, pair) -> so_far + {ratio})"
     accepted = f"if(tried >= {least} AND tried <= {most} AND 2 * ln({height}) <= {log_odds}, tried, NULL)"
     attempt = let("tried", f"floor(hat.centre + hat.width * ({offset} - 0.5D) / {height})", accepted)
     return f"if({least} = {most}, {most}, {let('hat', hat, _first('turn', _first('attempt', attempt)))})"
@@ -54,9 +56,8 @@ def _first(counter: str, value: str) -> str:
     return f"aggregate(sequence(1, {_ATTEMPTS}), bigint(NULL), (found, {counter}) -> coalesce(found, {value}))"
 
 
-def _log_factorial_ratio(upper: str, lower: str) -> str:
+def _log_gamma_ratio(z: str, w: str) -> str:
     """Taken from the difference of the two numbers, so that it stays exact however large they are."""
-    z, w = f"double({upper} + 1)", f"double({lower} + 1)"
     leading = f"({z} - 0.5D) * log1p(({z} - {w}) / {w}) + ({z} - {w}) * (ln({w}) - 1)"
     return f"({leading} + {_remainder(z)} - {_remainder(w)})"
 
