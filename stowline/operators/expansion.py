@@ -13,7 +13,7 @@ from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.locks import stage_outputs
 from stowline.storage.listing_index import ListingIndex
 from stowline.storage.parallel import together
-from stowline.storage.workspace import materialize, materialize_measuring, scratch_folder
+from stowline.storage.workspace import materialize, materialize_measuring
 
 _LEVELS_PER_PASS = 7
 
@@ -161,7 +161,7 @@ def expand_directories(
     carried along to every file.
     """
     spark = locks.sparkSession
-    index = ListingIndex(spark, index_path or scratch_folder(spark))
+    index = ListingIndex(spark, index_path)
     if not reached_only:
         locks, _ = together(spark, lambda: materialize(locks), lambda: index.add(listings))
         return Expansion(locks, index.listings(), index.subfolders())

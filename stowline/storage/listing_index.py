@@ -11,7 +11,7 @@ from stowline.functions.content import is_directory, real_hash
 from stowline.operators.keyed import skew_join
 from stowline.sources.listings import is_long, parse_long_listings, parse_short_listings
 from stowline.storage.saved_tables import Bucketing, SavedTables
-from stowline.storage.workspace import materialize_measuring
+from stowline.storage.workspace import materialize_measuring, scratch_folder
 
 BUCKETING = Bucketing("dir_hash", 32 << 20)
 
@@ -25,13 +25,14 @@ _SCHEMAS = {
 
 
 class ListingIndex:
-    """The index at ``path``, which starts empty.
+    """The index at ``path``, which starts empty. Without a path it is scratch for one run, and not worth bucketing.
 
     Methods that take ``hashes``, a table of distinct values of ``dir_hash``, read only the buckets of those.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._saved = SavedTables(spark, path)
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self._saved = SavedTables(spark, path or scratch_folder(spark))
+        self._bucketing = BUCKETING if path else None
         self._saved.clear("unreadable")
 
     def add(self, listings: DataFrame, hashes: DataFrame | None = None) -> int:
@@ -52,7 +53,7 @@ class ListingIndex:
         if seen.get["long"]:
             self._append(parse_long_listings(listings))
         for name, schema in _SCHEMAS.items():
-            self._saved.compact(name, schema, bucketing=BUCKETING)
+            self._saved.compact(name, schema, bucketing=self._bucketing)
         self._saved.commit()
         return seen.get["listings"]
 

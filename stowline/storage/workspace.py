@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stowline.storage.locations import Location
 
+_SCRATCH_OPTIONS = {
+    # Hashes, keys and terms rarely repeat, and trying a dictionary on them doubles the time to write.
+    "parquet.enable.dictionary": False,
+    # A scratch table is read only after its write has returned, so it needs no marker of success.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 
 class _ScratchFolder(Location):
     """A folder whose name this run has made up. It is the only kind that the library ever removes."""
@@ -64,8 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     filter pushdown and a measured size for the choice of join.
     """
     folder = scratch_folder(rows.sparkSession)
-    # Hashes, keys and terms rarely repeat, and trying a dictionary on them doubles the time to write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

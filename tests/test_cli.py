@@ -25,3 +25,19 @@ def test_commands_share_a_saved_ledger(spark, odd_dir, tmp_path, capsys):
 def test_a_rejected_request_gives_a_message_and_a_status(spark, odd_dir, tmp_path, capsys, request_words):
     assert main([*request_words, "--data", odd_dir, "--output", str(tmp_path)]) == 2
     assert capsys.readouterr().err.startswith(f"stowline {request_words[0]}: ")
+
+
+def test_repositories_are_created_and_deleted_by_name(spark, empty_dir, tmp_path, capsys):
+    places = ["--data", empty_dir, "--state", str(tmp_path)]
+    assert main(["create-repository", "atlas", "s3://lake/atlas", *places]) == 0
+    assert '"created": 1' in capsys.readouterr().out
+    assert main(["delete-repository", "atlas", "ghost", *places]) == 0
+    assert '"deleted_repositories": 1, "unknown_repositories": 1' in capsys.readouterr().out
+    assert main(["repositories", *places]) == 0
+    assert "atlas" not in capsys.readouterr().out
+
+
+def test_overdue_loads_can_be_cancelled_without_naming_any(spark, empty_dir, tmp_path, capsys):
+    places = ["--data", empty_dir, "--ledger", str(tmp_path / "ledger"), "--state", str(tmp_path / "state")]
+    assert main(["cancel", "--overdue", "3600", *places]) == 0
+    assert '"new_requests": 0' in capsys.readouterr().out

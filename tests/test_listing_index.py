@@ -32,7 +32,7 @@ def test_a_later_run_parses_only_new_and_unreadable_listings(spark, tmp_path, st
 
 def test_one_reference_reads_only_its_buckets_and_no_raw_text(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing_index, "BUCKETING", Bucketing("dir_hash", 8000))
-    listings = [listing(0, "top", "1.dir"), *(listing(no, f"file-{no}") for no in range(1, 5000))]
+    listings = [listing(0, "top", "1.dir", "absent.dir"), *(listing(no, f"file-{no}") for no in range(1, 5000))]
     ListingIndex(spark, tmp_path).add(frame(spark, DIR_LISTINGS, listings))
     index = ListingIndex(spark, tmp_path)
     looked_up = index.listings(frame(spark, "dir_hash string", [("0.dir",)]))

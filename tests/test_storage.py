@@ -9,7 +9,7 @@ from stowline.sinks.files import write_table
 from stowline.storage.locations import Location
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import Bucketing, KeyedTable, SavedTables
-from stowline.storage.workspace import materialize, scratch_scope, shared_folder
+from stowline.storage.workspace import materialize, materialize_in_turn, scratch_scope, shared_folder
 from tests.support import assert_same_rows, frame
 
 
@@ -87,6 +87,19 @@ def test_a_scope_removes_only_the_scratch_written_within_it(spark):
     assert before.count() == 1
 
 
+def test_a_chain_of_steps_keeps_only_its_last_table(spark):
+    tables = []
+
+    def step(rows):
+        assert not any(file.exists() for file in tables)
+        doubled = materialize(rows.union(rows))
+        tables.extend(Location(spark, uri) for uri in (*rows.inputFiles(), *doubled.inputFiles()))
+        return doubled
+
+    assert materialize_in_turn(spark.range(1), [step] * 3).count() == 8
+    assert not any(file.exists() for file in tables)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
