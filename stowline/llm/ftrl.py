@@ -30,6 +30,7 @@ from stowline.storage.workspace import materialize, materialize_measuring, scrat
 MAX_WEIGHTS = 1 << 23
 
 _INTERCEPT = 0
+_BROADCAST_EXAMPLES = 1 << 20
 _CHANCE_DEVIATIONS = 3
 _PRIOR_EXAMPLES = 2
 _SIEVE_SIZE = 1 << 22
@@ -178,6 +179,8 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[D
         texts=F.count("*"),
         positives=F.count_if(F.col("label") == 1),
     )
+    if size["texts"] <= _BROADCAST_EXAMPLES:
+        votes = F.broadcast(votes)
     examples = labelled.select("copy", "content").join(votes, "copy")
     return examples.select(F.pmod("turn", F.lit(training.shards)).alias("shard"), "turn", "label", "content"), size
 
