@@ -23,7 +23,8 @@ def with_generations(commits: DataFrame) -> DataFrame:
     nodes, size = materialize_measuring(commits.withColumn("node", F.monotonically_increasing_id()), all=F.count("*"))
     names = nodes.select("repo", F.col("commit_id").alias("line"), F.col("node").alias("parent"))
     named = nodes.select("repo", "node", F.posexplode("parents").alias("parent_no", "line"))
-    edges = materialize(skew_join(named, names, ["repo", "line"]).select("node", "parent_no", "parent"))
+    edges = skew_join(named, names, ["repo", "line"]).select("node", "parent_no", "parent")
+    edges = materialize(edges.where(F.col("parent") != F.col("node")))
     lines = materialize(edges.groupBy("node").agg(F.min_by("parent", "parent_no").alias("parent")))
     generations, total = _measure(lines, size["all"])
     before = 0
@@ -61,7 +62,7 @@ def follow_links(starts: DataFrame, strides: list[DataFrame]) -> DataFrame:
 
 
 def _measure(lines: DataFrame, commit_count: int) -> tuple[DataFrame, int]:
-    """The ``generation`` of every node that has a parent, and their sum. A line that runs in a circle is cut off."""
+    """The ``generation`` of every node that has a parent, and their sum. A line that runs in a circle is cut."""
     reached = lines.select("node", F.col("parent").alias("ahead"), F.lit(1).cast("bigint").alias("generation"))
     # A node that has arrived at its root points at an unused number of its own, so that no key is hot.
     ahead = F.coalesce("further", -1 - F.col("node")).alias("ahead")
@@ -74,5 +75,8 @@ def _measure(lines: DataFrame, commit_count: int) -> tuple[DataFrame, int]:
             reached, on_the_way=F.count_if(F.col("ahead") >= 0), total=F.zeroifnull(F.sum("generation"))
         )
         if not found["on_the_way"]:
-            break
-    return reached.drop("ahead"), found["total"]
+            return reached.drop("ahead"), found["total"]
+    # Whatever is still on the way now points into a circle, and every circle has a step to a greater number.
+    in_circles = reached.select(F.col("ahead").alias("node")).distinct()
+    cuts = lines.where(F.col("parent") > F.col("node")).join(in_circles, "node", "left_semi")
+    return _measure(materialize(lines.join(cuts, "node", "left_anti")), commit_count)
