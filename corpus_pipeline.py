@@ -21,7 +21,7 @@ from stowline.llm.simhash import drop_near_duplicates
 from stowline.llm.toxicity import drop_toxic, train_toxicity
 from stowline.session import build_session
 from stowline.sinks.files import write_table
-from stowline.storage.workspace import materialize_in_turn, work_folder
+from stowline.storage.workspace import materialize_in_turn, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows are each redacted. A row without secrets is unchanged, so a null text stays null.
     """
-    return redact_secrets(docs, SecretLedger(spark, work_folder(spark, "secret-ledger")), length_column="n_chars")
+    return redact_secrets(docs, SecretLedger(spark, scratch_folder(spark)), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
