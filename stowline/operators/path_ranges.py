@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.storage.saved_tables import Bucketing, SavedTables
-from stowline.storage.workspace import materialize, materialize_measuring
+from stowline.storage.workspace import materialize
 
 _BRANCH = ["repo", "branch_name"]
 # A digest is four sums of 32-bit lanes, which can't overflow.
@@ -93,13 +93,10 @@ class RangeDigests:
             ids = ids.join(known.select("commit_id").distinct(), "commit_id", "left_anti")
         sizes = self.objects.groupBy("commit_id").count().where(F.col("count") >= self.least_paths)
         ranges = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.col("count") / self.range_paths)), F.lit(0)))
-        large, found = materialize_measuring(
-            sizes.join(ids.distinct(), "commit_id").select("commit_id", ranges.cast("bigint").alias("ranges")),
-            trees=F.count("*"),
-        )
-        if not found["trees"]:
+        large = sizes.join(ids.distinct(), "commit_id").select("commit_id", ranges.cast("bigint").alias("ranges"))
+        if large.isEmpty():
             return known
-        fresh = _digests(self.objects, large)
+        fresh = _digests(self.objects, materialize(large))
         if not self.saved:
             return materialize(fresh)
         fresh = self.saved.append(_TABLE, fresh)
