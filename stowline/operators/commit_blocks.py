@@ -4,6 +4,10 @@ A repository's commits are cut into small blocks in the order of their generatio
 one block. Within a block each commit gets the set of origins that reach it, as the bits of an integer.
 Between blocks, pointer doubling carries an origin down its line into all blocks below at once. Spark then
 iterates only over what that leaves: side branches that enter a block apart from every line followed so far.
+
+A long-lived side branch, such as one for releases, would take a pass for each block. So a history that hasn't
+settled after a few passes is contracted to its gates, the commits with a child in another block, and that graph
+is searched like any other. It has at most half the commits, so contractions nest to a logarithmic depth.
 """
 
 import sys
@@ -17,7 +21,7 @@ from stowline.operators.generations import double_links, follow_links, with_gene
 from stowline.operators.keyed import skew_join, spread
 from stowline.operators.ordering import with_rank
 from stowline.operators.row_streams import map_rows
-from stowline.storage.workspace import materialize_measuring
+from stowline.storage.workspace import materialize, materialize_measuring
 
 # Executors get this module's task code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +32,7 @@ _BLOCK = ["repo", "block"]
 _COMMIT = ["repo", "commit_id"]
 _ENTRIES_PER_SEARCH = 1024
 _EXITS = "commit_id string, origin string"
+_PASSES_BEFORE_CONTRACTING = 3
 
 
 class Block:
@@ -99,9 +104,13 @@ def search(
 
     entries = fresh = located(starts)
     strides = double_links(_line_links(blocks), most_blocks) if most_blocks > 1 else []
+    passes = 0
     while most_blocks > 1:
-        onward = located(follow_links(_search_blocks(fresh, blocks, _exits, _EXITS).drop("block"), strides))
-        both = entries.withColumn("is_new", F.lit(False)).union(onward.withColumn("is_new", F.lit(True)))
+        onward = follow_links(_search_blocks(fresh, blocks, _exits, _EXITS).drop("block"), strides)
+        if passes == _PASSES_BEFORE_CONTRACTING:
+            onward = onward.unionByName(_reached_gates(fresh, blocks, block_size))
+        passes += 1
+        both = entries.withColumn("is_new", F.lit(False)).union(located(onward).withColumn("is_new", F.lit(True)))
         known, found = materialize_measuring(
             both.groupBy(entries.columns).agg(F.bool_and("is_new").alias("is_new")), new=F.count_if("is_new")
         )
@@ -111,6 +120,29 @@ def search(
     return _search_blocks(entries, blocks, report, schema, common_origin)
 
 
+def reached_commits(starts: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """repo, origin and commit_id, once for each commit that an origin of the ``starts`` reaches."""
+    return search(starts, commits, _reached, "origin string, commit_id string", block_size).drop("block")
+
+
+def _reached_gates(starts: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
+    """All gates that the ``starts``, which are gates, reach. A gate's parents are the exits that it leads to.
+
+    A history so wide that this would leave over half of its commits, or more commits and links than it has,
+    gives no rows. That is counted before any link is listed.
+    """
+    blocks = skew_join(blocks, starts.select("repo").distinct(), ["repo"], "left_semi")
+    gates = materialize(_gates(blocks))
+    size = F.col("commits") + F.col("links")
+    whole = blocks.groupBy("repo").agg(F.count("*").alias("commits"), F.sum(F.array_size("parents")).alias("links"))
+    left = _search_blocks(gates, blocks, _gate_counts, "gates bigint, exits bigint").groupBy("repo")
+    counts = whole.join(left.agg(F.sum("gates").alias("gates"), F.sum("exits").alias("exits")), "repo")
+    shrinks = (2 * F.col("gates") <= F.col("commits")) & (F.col("gates") + F.col("exits") <= size)
+    narrow = skew_join(gates, materialize(counts.where(shrinks).select("repo")), ["repo"], "left_semi")
+    contracted = _search_blocks(narrow, blocks, _gate_parents, "commit_id string, parents array<string>")
+    return reached_commits(starts, materialize(contracted), block_size)
+
+
 def _in_blocks(commits: DataFrame, block_size: int) -> tuple[DataFrame, int]:
     """The commits with their ``block``, and the most blocks that a repository has."""
     commits = commits.select(*_COMMIT, F.array_compact("parents").alias("parents"))
@@ -128,14 +160,18 @@ def _in_blocks(commits: DataFrame, block_size: int) -> tuple[DataFrame, int]:
 
 def _line_links(blocks: DataFrame) -> DataFrame:
     """For each commit at which a line enters a block, the ``target`` at which that line enters the next."""
-    children = blocks.dropna(subset="line").select("repo", "line", "block").toDF(*_COMMIT, "child_block")
-    gates = skew_join(children, blocks.select(*_COMMIT, "block"), _COMMIT).where("block != child_block")
-    entries = gates.select(*_COMMIT, "block").distinct().withColumn("origin", F.col("commit_id"))
     lines = blocks.withColumn("parents", F.array_compact(F.array("line")))
-    exits = _search_blocks(entries, lines, _exits, _EXITS)
+    exits = _search_blocks(_gates(lines), lines, _exits, _EXITS)
     return exits.select("repo", "origin", "commit_id").toDF(*_COMMIT, "target")
 
 
+def _gates(blocks: DataFrame) -> DataFrame:
+    """The commits that have a child in another block, each as an entry that is its own ``origin``."""
+    children = blocks.select("repo", F.explode("parents"), "block").toDF(*_COMMIT, "child_block")
+    gates = skew_join(children, blocks.select(*_COMMIT, "block"), _COMMIT).where("block != child_block")
+    return gates.select(*_COMMIT, "block").distinct().withColumn("origin", F.col("commit_id"))
+
+
 def _search_blocks(
     entries: DataFrame, blocks: DataFrame, report: Callable, schema: str, common_origin: str | None = None
 ) -> DataFrame:
@@ -157,6 +193,21 @@ def _search_blocks(
     return map_rows(work.select(*_BLOCK, "commits", "entries"), run, f"repo string, block bigint, {schema}")
 
 
+def _reached(block: Block) -> Iterator[tuple[str, str]]:
+    return ((origin, commit) for commit in block.parents for origin in block.named(block.reached.get(commit, 0)))
+
+
+def _gate_counts(block: Block) -> Iterator[tuple[int, int]]:
+    yield len(block.origins), sum(bits.bit_count() for each, bits in block.reached.items() if each not in block.parents)
+
+
+def _gate_parents(block: Block) -> Iterable[tuple[str, list[str]]]:
+    parents = {gate: [] for gate in block.origins}
+    for commit, gate in _exits(block):
+        parents[gate].append(commit)
+    return parents.items()
+
+
 def _exits(block: Block) -> Iterator[tuple[str, str]]:
     outside = ((commit, bits) for commit, bits in block.reached.items() if commit not in block.parents)
     return ((commit, origin) for commit, bits in outside for origin in block.named(bits))

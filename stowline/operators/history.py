@@ -1,11 +1,9 @@
 """Commit graphs of versioned repositories: listings, histories, logs and dead commits."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.commit_blocks import BLOCK_SIZE, Block, search
+from stowline.operators.commit_blocks import BLOCK_SIZE, reached_commits
 from stowline.operators.keyed import fan_out_join, skew_join
 from stowline.operators.ordering import with_position, with_rank
 from stowline.storage.workspace import materialize
@@ -16,11 +14,7 @@ def ancestors(starts: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZ
 
     Each origin gets each commit once. Ids that are no commit of the repository lead nowhere.
     """
-
-    def pairs(block: Block) -> Iterator[tuple[str, str]]:
-        return ((origin, commit) for commit in block.parents for origin in block.named(block.reached.get(commit, 0)))
-
-    return search(starts, commits, pairs, "origin string, commit_id string", block_size).drop("block")
+    return reached_commits(starts, commits, block_size)
 
 
 def histories(heads: DataFrame, commits: DataFrame) -> DataFrame:

@@ -137,6 +137,30 @@ def test_a_huge_history_with_random_clocks_spreads_over_tasks_in_logarithmic_pas
     assert len(passes) < 2.5 * math.log2(len(commits))
 
 
+def release_history(repo: str, releases: int, between: int) -> list[tuple]:
+    """A main line, and a branch that merges it every so many commits. No longest line runs along that branch."""
+    main = [commit(f"m{no}", repo, [f"m{no - 1}"], 0) for no in range(releases * between)]
+    return main + [commit(f"r{no}", repo, [f"m{no * between}", f"r{no - 1}"], 0) for no in range(releases)]
+
+
+def test_a_branch_that_merges_main_once_in_each_block_takes_no_pass_per_block(spark, passes):
+    commits = frame(spark, REPO_COMMITS, release_history("r", 60, 200))
+    starts = frame(spark, "repo string, origin string, commit_id string", [("r", str(no), f"r{no}") for no in (59, 20)])
+    expected = [(str(head), f"m{no}") for head in (59, 20) for no in range(head * 200 + 1)]
+    expected += [(str(head), f"r{no}") for head in (59, 20) for no in range(head + 1)]
+    assert_same_rows(history.ancestors(starts, materialize(commits), 200).drop("repo"), expected)
+    assert len(passes) <= 8
+
+
+def test_only_histories_that_shrink_are_contracted(spark):
+    narrow = [("narrow", str(no), [str(no - 1)], no // 10) for no in range(40)]
+    wide = [("wide", str(no), [str(no - 10)], no // 10) for no in range(40)]
+    blocks = frame(spark, "repo string, commit_id string, parents array<string>, block bigint", narrow + wide)
+    starts = frame(spark, "repo string, commit_id string, origin string", [("narrow", "29", "o"), ("wide", "29", "o")])
+    reached = commit_blocks._reached_gates(starts, blocks, 10).select("repo", "commit_id")
+    assert_same_rows(reached, [("narrow", "29"), ("narrow", "19"), ("narrow", "9")])
+
+
 def test_lines_change_to_the_parent_of_the_highest_generation(spark):
     commits = [commit(str(no), "r", ["absent", "0", str(no - 1)] if no else [], -no) for no in range(15)]
     numbered = generations.with_generations(frame(spark, REPO_COMMITS, commits))
