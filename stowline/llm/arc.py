@@ -35,19 +35,20 @@ def parse_arc(archives: DataFrame) -> DataFrame:
     for ``-``), and its bytes as HTTP ``head`` and ``payload``. Payloads may be empty or of any length.
 
     A record whose declared length doesn't end before a line break or the next header has a ``problem``. So
-    has the one row for a stretch without a header, after which reading goes on. Repeated rows are each parsed.
+    has the one row for a stretch without a header or of damaged gzip members, after which reading goes on.
+    Repeated rows are each parsed.
     """
     return parse_archives(archives, _records, _RECORDS)
 
 
-def _records(stream: BinaryIO) -> Iterator[dict]:
-    version, offset, is_lost = 1, 0, False
+def _records(stream: BinaryIO, known: dict) -> Iterator[dict]:
+    version, offset, is_lost = known.get("version", 1), 0, False
     line = stream.readline()
     while line:
         if header := _header(line, version):
             block = read_declared(stream, int(header["length"]))
             if line.startswith(_DESCRIPTION):
-                version = 2 if block.startswith(b"2 ") else 1
+                version = known["version"] = 2 if block.startswith(b"2 ") else 1
                 header = _HEADERS[version].fullmatch(line) or header
             following = stream.readline()
             ends_well = len(block) == int(header["length"]) and (not following.strip() or _header(following, version))

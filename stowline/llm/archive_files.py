@@ -4,7 +4,6 @@ Spark's own reader and writer move the bytes, so any Hadoop file system will do
 again leaves no stray file. A file is read as one value, and then inflated a record at a time.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -19,13 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowline.llm.batches import bound_batches
+from stowline.llm.gzip_members import DAMAGE, GZIP_WINDOW, Members
 from stowline.storage.locations import Location, replacing
 
-Parser = Callable[[BinaryIO], Iterator[dict]]
+# It is called anew after each damaged place, and may keep what it knows about the file in the dictionary.
+Parser = Callable[[BinaryIO, dict], Iterator[dict]]
 
 _BLOCK_BYTES = 1 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
-_GZIP_WINDOW = zlib.MAX_WBITS | 16
 _HEAD_END = re.compile(rb"\n\r?\n")
 
 
@@ -55,8 +55,8 @@ def write_archives(
 def parse_archives(archives: DataFrame, parse: Parser, schema: str) -> DataFrame:
     """``archive``, the columns that ``parse`` gives for each record, and ``problem``.
 
-    Null or empty content has no records. Where compressed data is damaged, the records before that place
-    stand and one row with only a ``problem`` follows them.
+    Null or empty content has no records. Where compressed data is damaged there is one row with a
+    ``problem``, and reading goes on at the next sound member. Offsets count the bytes that could be read.
     """
     bound_batches(archives.sparkSession)
     schema = f"archive string, {schema}, problem string"
@@ -65,10 +65,7 @@ def parse_archives(archives: DataFrame, parse: Parser, schema: str) -> DataFrame
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for path, content in zip(batch[0].to_pylist(), batch[1], strict=True):
-                try:
-                    yield from (record | {"archive": path} for record in parse(_opened(content.as_buffer())))
-                except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-                    yield {"archive": path, "problem": f"damaged compression: {error}"}
+                yield from (record | {"archive": path} for record in _file_records(content.as_buffer(), parse))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = _in_blocks(records(batches), lambda record: len(record.get("payload", b"")) + 256)
@@ -94,9 +91,24 @@ def split_response(block: bytes, is_http: bool) -> dict[str, bytes]:
     return {"head": block[:end], "payload": block[end:]}
 
 
-def _opened(content: pa.Buffer) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content[:2].to_pybytes() == _GZIP_MAGIC else stream
+def _file_records(content: pa.Buffer, parse: Parser) -> Iterator[dict]:
+    if content[:2].to_pybytes() != _GZIP_MAGIC:
+        yield from parse(io.BytesIO(content), {})
+        return
+    start, offset, known, is_reported = 0, 0, {}, False
+    while start is not None:
+        members = Members(memoryview(content), start)
+        try:
+            for record in parse(io.BufferedReader(members), known):
+                record["offset"] += offset
+                is_reported = False
+                yield record
+            return
+        except DAMAGE as error:
+            start, offset = members.next_start(), offset + members.delivered
+            if not is_reported:
+                is_reported = True
+                yield {"offset": offset, "problem": f"damaged compression: {error}"}
 
 
 def _compress(
@@ -106,11 +118,11 @@ def _compress(
 
     That byte is the highest of a member's length, and so zero below 16 MB. An empty member follows a longer one.
     """
-    member = partial(zlib.compress, level=level, wbits=_GZIP_WINDOW)
+    member = partial(zlib.compress, level=level, wbits=GZIP_WINDOW)
     members = (member(record) for batch in batches for record in batch[0].to_pylist())
     for block_no, held in enumerate(_in_blocks(members, len)):
         if block_no % blocks_per_file == 0:
-            held.insert(0, member(opening(zlib.decompress(held[0], _GZIP_WINDOW))))
+            held.insert(0, member(opening(zlib.decompress(held[0], GZIP_WINDOW))))
         if held[-1][-1]:
             held.append(member(b""))
         yield pa.record_batch({"block": [b"".join(held)[:-1]]})

@@ -110,7 +110,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 def parse_warc(archives: DataFrame) -> DataFrame:
     """The records of WARC files (path, content), with the columns of :func:`as_warc` and those of revisits.
 
-    A file is read up to its first malformed or cut record, for which there is a row with a ``problem``.
+    A cut record has a row with a ``problem``. So has a malformed or damaged stretch, after which reading goes on.
     """
     records = parse_archives(archives, _records, _RAW_RECORDS)
     named = {column: F.try_element_at("fields", F.lit(name.lower())) for column, name in _FIELDS.items()}
@@ -195,8 +195,8 @@ def _info_record(first_record: bytes) -> bytes:
     return f"{header}\r\n{info}\r\n\r\n".encode()
 
 
-def _records(stream: BinaryIO) -> Iterator[dict]:
-    offset, lines = 0, []
+def _records(stream: BinaryIO, _known: dict) -> Iterator[dict]:
+    offset, lines, is_lost = 0, [], False
     while (line := stream.readline()) or lines:
         if line.strip():
             lines.append(line)
@@ -204,13 +204,15 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
                 continue
         if header := b"".join(lines):
             length = header.startswith(b"WARC/") and _CONTENT_LENGTH.search(header)
-            if not length or len(block := read_declared(stream, int(length[1]))) < int(length[1]):
+            block = read_declared(stream, int(length[1])) if length else b""
+            if length and len(block) == int(length[1]):
+                parts = split_response(block, bool(_HOLDS_HTTP.search(header)))
+                yield {"offset": offset, "fields": list(_named_fields(header).items()), **parts}
+            elif length or not is_lost:
                 yield {"offset": offset, "problem": "cut record" if length else "malformed header"}
-                return
-            parts = split_response(block, bool(_HOLDS_HTTP.search(header)))
-            yield {"offset": offset, "fields": list(_named_fields(header).items()), **parts}
-            offset, lines = offset + len(header) + len(block), []
-        offset += len(line)
+            offset, lines, is_lost = offset + len(header) + len(block), [], not length
+        if not line.strip():
+            offset += len(line)
 
 
 def _named_fields(header: bytes) -> dict[str, str]:

@@ -3,6 +3,7 @@
 import gzip
 import uuid
 import zlib
+from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
@@ -87,6 +88,43 @@ def test_damage_is_reported_and_the_records_around_it_stand(spark):
     assert_same_rows(parse_arc(damaged).select("archive", "url", F.substring("problem", 1, 9)), expected)
 
 
+def flipped(content: bytes, at: int) -> bytes:
+    return content[:at] + bytes([content[at] ^ 0x10]) + content[at + 1 :]
+
+
+def test_a_flipped_bit_anywhere_in_a_member_costs_at_most_its_own_record(spark):
+    payloads = {"a": b"first", "b": Random(0).randbytes(60), "c": b"third"}
+    fields = b" 192.0.2.7 19990102030405 text/html 200 - - 0 two.arc"
+    parts = [record(b"http://%s/" % name.encode() + fields, HEAD + payload) for name, payload in payloads.items()]
+    opening, a, b, c = map(gzip.compress, [VERSION_2, *parts])
+    files = {str(at): opening + a + flipped(b, at) + c for at in range(len(b))}
+    found = defaultdict(list)
+    for row in parse_arc(archives(spark, **files)).where("offset > 0").collect():
+        found[row.archive].append(row.problem[:7] if row.problem else (row.version, row.result_code, row.payload))
+    first, second, third = ((2, "200", payload) for payload in payloads.values())
+    assert found.keys() == files.keys()
+    assert set(map(tuple, found.values())) == {(first, second, third), (first, "damaged", third)}
+
+
+def test_a_long_record_that_only_its_checksum_shows_to_be_corrupt_is_not_converted(spark, tmp_path):
+    a, c = (gzip.compress(capture(name, name)) for name in (b"a", b"c"))
+    corrupt = flipped(gzip.compress(capture(b"b", Random(0).randbytes(100_000))), 50_000)
+    catalog = convert_archives(archives(spark, one=a + corrupt * 2 + b"junk" + c + bytes(9) + a), str(tmp_path))
+    assert_same_rows(catalog.dropna(subset="problem").select(F.substring("problem", 1, 7)), [("damaged",)])
+    written = {fields["WARC-Record-ID"]: fields["WARC-Target-URI"] for fields in written_records(tmp_path)}
+    assert sorted(written.values()) == ["http://a/", "http://a/", "http://c/"]
+
+
+def test_warc_records_after_damage_are_read(spark):
+    sound = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    junk, packed = b"junk\n\nWARC/1.1\r\nWARC-Type: lengthless\r\n\r\nmore\n", gzip.compress(sound)
+    parsed = parse_warc(archives(spark, plain=sound + junk + sound, packed=packed + packed[:-12] + packed))
+    expected = [(name, 0, b"ab", None) for name in ("plain", "packed")]
+    expected += [("plain", len(sound), None, "malform"), ("plain", len(sound + junk), b"ab", None)]
+    expected += [("packed", len(sound), None, "damaged"), ("packed", len(sound), b"ab", None)]
+    assert_same_rows(parsed.select("archive", "offset", "payload", F.substring("problem", 1, 7)), expected)
+
+
 def test_converted_files_are_valid_and_copies_revisit_the_earliest(spark, tmp_path):
     one = VERSION_1 + capture(b"late", TRICKY, 2003) + capture(b"tiny", TRICKY[1:]) + capture(b"none", b"")
     two = capture(b"early", TRICKY) + capture(b"small", TRICKY[1:]) + b"junk\n"
