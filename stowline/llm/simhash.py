@@ -14,6 +14,7 @@ which already connects nearly all of the group. Only the strays outside a cell's
 be compared with the other slices, so the work grows with the group's size and not with its square.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
@@ -33,13 +34,16 @@ _SHINGLE_SEED = 42
 _PIVOTS = 32
 _TYPICAL_CELL = 64
 _SLICE_ROWS = 512
+_STRETCH_BYTES = 1 << 18
+_GAP = re.compile(rb"\s")
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
     """A 64-bit fingerprint whose bits are those set in over half of the shingles' XXH64 hashes.
 
     A-Z are lower-cased, words are split at ASCII white space, and repeated shingles count each time.
-    A text with fewer words is one shingle, and one without words has the fingerprint zero.
+    A text with fewer words is one shingle, and one without words has the fingerprint zero. A long text
+    votes a stretch at a time, so it takes little memory beyond its own.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -144,12 +148,27 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    columns = (words[skipped:] for skipped in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*columns, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, voters = 0, 0
+    for words in _stretches(text, shingle_words):
+        columns = (words[skipped:] for skipped in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*columns, strict=False))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int(np.packbits(votes > voters // 2).view(np.int64)[0])
+
+
+def _stretches(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words in one or more runs, which overlap so that each shingle lies in exactly one."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = gap.end() if (gap := _GAP.search(text, start + _STRETCH_BYTES)) else len(text)
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words
 
 
 def _cell_masks(count: int, max_distance: int) -> list[int]:

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -43,6 +44,26 @@ def test_groups_agree_with_comparing_all_pairs(spark, corpus_dir):
     assert_same_rows(queries.simhash_groups(spark, corpus_dir), expected)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 50])
+def test_stretches_change_no_fingerprint(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", stretch_bytes)
+    chance = random.Random(0)
+    for text in ("".join(chance.choices("aBé \n\x0b\x1c", k=size)) for size in range(150)):
+        assert simhash._fingerprint(text.encode(), 4) % 2**64 == fingerprint(text)
+
+
+def test_a_very_long_text_takes_less_memory_than_its_own_size():
+    sentence = " ".join(word * 12 for word in prose(1, 101).split()) + " "
+    ending = " ".join(sentence.split()[:3])
+    text = (sentence * (50_000_000 // len(sentence)) + ending).encode()
+    tracemalloc.start()
+    try:
+        found, (_, peak) = simhash._fingerprint(text, 4), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found % 2**64 == fingerprint(sentence + ending) and peak < len(text) / 10
+
+
 @pytest.mark.parametrize(("distance", "claimed_count"), [(4, 1000), (4, 10**10), (0, 1000), (7, 1000)])
 def test_no_link_is_lost_in_crowded_cells(spark, configure, distance, claimed_count):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
