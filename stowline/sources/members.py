@@ -44,13 +44,11 @@ def likely_starts(content: memoryview, codec: str | None, span_bytes: int) -> li
         return list(range(0, len(content), span_bytes))
     magic, starts, at = re.compile(_MAGIC[codec]), [0], span_bytes
     while found := magic.search(content, at):
-        try:
-            _DECOMPRESSORS[codec]().decompress(content[found.start() :][:_FEED_BYTES], _FEED_BYTES)
-        except _DAMAGE:
-            at = found.end()
-        else:
+        if _starts_member(content[found.start() :], codec):
             starts.append(found.start())
             at = found.start() + span_bytes
+        else:
+            at = found.end()
     return starts
 
 
@@ -89,6 +87,15 @@ def inflate(content: memoryview, codec: str | None, most_bytes: int) -> Iterator
         fed = _PADDING.match(content, fed - len(member.unused_data)).end()
 
 
+def _starts_member(content: memoryview, codec: str) -> bool:
+    """The short magic of gzip occurs by chance, and what follows may pass for a long header. So it must yield data."""
+    member = _DECOMPRESSORS[codec]()
+    try:
+        return bool(member.decompress(content[:_FEED_BYTES], _FEED_BYTES)) or member.eof or codec != "gz"
+    except _DAMAGE:
+        return False
+
+
 def _chunks(content: memoryview, codec: str | None, chunk_bytes: int) -> Iterator[tuple[bytes, bool, str | None]]:
     held = bytearray()
     try:

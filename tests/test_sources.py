@@ -65,6 +65,12 @@ def test_an_object_of_many_members_is_inflated_once_by_several_tasks(spark, monk
     assert small.isEmpty() and len(shares) > 4 and sum(size for _, size in shares) == len(content)
 
 
+def test_bytes_that_pass_for_a_long_gzip_header_are_no_offset():
+    header = b"\x1f\x8b\x08\x04" + bytes(6) + b"\xff\xff"
+    first = gzip.compress(b"x" * 500 + header + b"y" * 500, compresslevel=0)
+    assert members.likely_starts(memoryview(first + gzip.compress(b"z")), "gz", 100) == [0, len(first)]
+
+
 def test_undecodable_objects_are_quarantined(spark, tmp_path):
     blobs = frame(spark, CONTENT_BLOBS, [("cut", "a.gz", gzip.compress(b"text")[:-4]), ("fine", None, b"text")])
     result = scan_text_objects(blobs, str(tmp_path))
