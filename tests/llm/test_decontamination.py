@@ -59,6 +59,20 @@ def test_spans_and_replaced_words(spark):
     assert [row.doc_id for row in drop_contaminated(*tables, Overlap(containment=5 / 8)).collect()] == [2]
 
 
+def test_a_much_repeated_row_is_reported_by_several_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        }
+    )
+    docs = spark.range(0, 8000, numPartitions=8).selectExpr("7L AS doc_id", "'a leaked line' AS text")
+    found = find_contamination(docs, benchmark(spark, [(1, "leaked line")]))
+    shares = found.selectExpr("n_hit", "spark_partition_id() AS task").toArrow()
+    assert shares["n_hit"].to_pylist() == [2] * 8000 and len(shares["task"].unique()) > 1
+
+
 def test_dropping_and_empty_tables(spark, odd_docs, no_docs):
     items = benchmark(spark, [(1, prose(8, 10)), (2, prose(10, 20))])
     clean = [row for row in ODD_DOCS if row[1] not in (prose(8, 40), prose(10, 40))]
