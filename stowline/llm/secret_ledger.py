@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import over_texts
+from stowline.llm.bloom import split_by_keys
 from stowline.llm.rows import text_of, unwrap, wrap
 from stowline.llm.secret_rules import RULES, Rule
 from stowline.operators.keyed import skew_join
@@ -52,14 +53,12 @@ class SecretLedger:
         """Scan and record the pairs of blob and rule version that are new, and return their number."""
         done = self._scans().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
         lacking = F.array_except(F.lit(list(self._rules)), F.coalesce("done", F.array()))
-        blobs = versions.select(_blob().alias("blob")).distinct().join(done, "blob", "left")
-        pending = blobs.select("blob", lacking.alias("rules")).where(F.size("rules") > 0)
-        pending, work = materialize_measuring(pending, pairs=F.sum(F.size("rules")))
+        counted = versions.groupBy(_blob().alias("blob")).agg(F.count("*").alias("copies"))
+        blobs = counted.join(done, "blob", "left").select("blob", "copies", lacking.alias("rules"))
+        blobs, work = materialize_measuring(blobs, pairs=F.sum(F.size("rules")))
         if not work["pairs"]:
             return 0
-        contents = versions.groupBy(_blob().alias("blob")).agg(F.first(text_of()).alias("text"))
-        # Spark moves a semi-join with few pending blobs in front of the shuffle, so known text stays where it is.
-        unseen = contents.join(pending.select("blob"), "blob", "left_semi").join(pending, "blob")
+        unseen = _unseen(versions, blobs)
         self._saved.append("scans", unseen.select("blob", "rules", _findings(self._rules).alias("findings")))
         self._saved.compact("scans", _SCANS)
         self._saved.commit()
@@ -92,6 +91,21 @@ def redact_secrets(
     return unwrap(scanned.withColumn("redacted", redacted).select(row.alias("row")))
 
 
+def _unseen(versions: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Once for each of the ``blobs`` that lacks any ``rules``: those, and its ``text``.
+
+    Most blobs lack the same rules: all in a first run, the revised ones after a change, and else none.
+    Those stay in the task that reads them. Only the text of the others, and of copies, has to be shuffled.
+    """
+    usual = blobs.groupBy("rules").count().orderBy(F.desc("count"), "rules").first()["rules"]
+    usual_rules, is_pending = F.lit(usual).cast("array<string>"), F.size("rules") > 0
+    exceptions = blobs.where((F.col("rules") != usual_rules) | (is_pending & (F.col("copies") > 1)))
+    doubtful, plain = split_by_keys(versions.select(_blob().alias("blob"), text_of().alias("text")), exceptions, "blob")
+    contents = doubtful.groupBy("blob").agg(F.first("text").alias("text"))
+    gathered = contents.join(blobs.where(is_pending).drop("copies"), "blob")
+    return gathered.unionByName(plain.withColumn("rules", usual_rules)) if usual else gathered
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(text_of(), 256))
 

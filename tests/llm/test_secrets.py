@@ -1,7 +1,9 @@
 import re
 from hashlib import sha256
 
-from stowline.llm import queries
+import pytest
+
+from stowline.llm import bloom, queries, secret_ledger
 from stowline.llm.secret_ledger import SecretLedger, redact_secrets
 from stowline.llm.secret_rules import RULES, Rule
 from tests.llm.corpus import ODD_DOCS, documents, sample_rows, with_clashes
@@ -65,6 +67,30 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path, stop_before_commit):
     assert_same_rows(found, [("a", 1, [10]), ("b", 1, [10]), ("c", 1, []), ("a", 2, []), ("c", 2, [18])])
 
 
+@pytest.mark.parametrize("cells", [bloom.CELLS, 1])
+def test_each_pair_is_scanned_once_and_only_exceptions_are_shuffled(spark, tmp_path, monkeypatch, cells):
+    shuffled = []
+
+    def recording(*given):
+        doubtful, plain = bloom.split_by_keys(*given)
+        shuffled.append(doubtful.count())
+        return doubtful, plain
+
+    monkeypatch.setattr(bloom, "CELLS", cells)
+    monkeypatch.setattr(secret_ledger, "split_by_keys", recording)
+    texts = [f"{no} {HEX}" for no in range(300)]
+    old, new = Rule("hex", "[0-9a-f]{16}"), Rule("digits", "[0-9]{10}")
+    for known, rules in ((texts[:270] + texts[:30], [old]), (texts, [old]), (texts, [old, new])):
+        ledger = SecretLedger(spark, tmp_path, rules)
+        ledger.update(documents(spark, enumerate(known)))
+    pairs = [(sha256(text.encode()).digest(), rule.version) for text in texts for rule in (old, new)]
+    assert_same_rows(ledger._scans().selectExpr("blob", "explode(findings.rule)"), pairs)
+    if cells > 1:
+        assert shuffled == [60, 30, 0]
+    else:
+        assert 60 < shuffled[0] < 300
+
+
 def test_redaction_leaves_other_rows_alone(spark, tmp_path, no_docs):
     ledger = SecretLedger(spark, tmp_path)
     assert ledger.scan(no_docs).count() == 0
