@@ -26,6 +26,8 @@ from stowline.plans.index import all_queries
 from stowline.session import build_session
 from stowline.sinks.files import write_table
 from stowline.sources import tables
+from stowline.sources.listing_files import ListingFiles
+from stowline.storage.listing_index import RawListings
 from stowline.storage.repositories import CommitNote, Repositories, read_settings
 from stowline.storage.saved_ledger import SavedLedger
 from stowline.storage.saved_tables import SavedTables
@@ -68,6 +70,7 @@ NOTE = (
     option("--meta", action="append", default=[], metavar="KEY=VALUE", help="metadata to save with the commit"),
 )
 STORE = option("--store", default=site.VAULT_BUCKET, help="the content store, as bucket or bucket/folder")
+LISTING_FILES = option("--listing-files", help="read listings from the folder that holds files/md5/, not the table")
 STAGING = option("--staging-folder", help="where compressed content is copied to get its extension back")
 SIDES = (option("source", help="bucket or bucket/folder"), option("destination", help="bucket or bucket/folder"))
 TRANSFER = (
@@ -96,12 +99,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     STORE,
     option("--format", default="csv", help="csv, json or md5sum"),
     option("--listing-index", help="the folder of a saved index of parsed listings, to use and extend"),
+    LISTING_FILES,
 )
 def manifest(spark: SparkSession, args: Namespace) -> JobResult:
     """List the files of dataset revisions."""
     return manifests.export_manifest(
         tables.DATASET_REVISIONS.read_for_parsing(spark, args.data),
-        tables.DIR_LISTINGS.read_for_parsing(spark, args.data),
+        _listings(spark, args),
         remote(tables.BUCKET_OBJECTS.read(spark, args.data), args.store),
         args.output,
         store_uri=f"s3://{args.store}",
@@ -112,10 +116,10 @@ def manifest(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
-@command(DATA, STATE)
+@command(DATA, STATE, LISTING_FILES)
 def index_listings(spark: SparkSession, args: Namespace) -> JobResult:
     """Parse the directory listings that the saved index lacks."""
-    return manifests.index_listings(tables.DIR_LISTINGS.read_for_parsing(spark, args.data), args.state)
+    return manifests.index_listings(_listings(spark, args), args.state)
 
 
 @command(
@@ -483,6 +487,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _listings(spark: SparkSession, args: Namespace) -> RawListings:
+    if args.listing_files:
+        return ListingFiles(spark, args.listing_files)
+    return tables.DIR_LISTINGS.read_for_parsing(spark, args.data)
+
+
 def _note(args: Namespace) -> CommitNote:
     return CommitNote(message=args.message, metadata=dict(pair.partition("=")[::2] for pair in args.meta))
 

@@ -21,7 +21,7 @@ from stowline.sinks.files import choose_writers, write_formats, write_json_lines
 from stowline.sinks.manifests import MANIFEST_WRITERS, write_checksum_list
 from stowline.sources import listings as listing_source
 from stowline.sources import locks as lock_source
-from stowline.storage.listing_index import ListingIndex
+from stowline.storage.listing_index import ListingIndex, RawListings
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.workspace import materialize, materialize_measuring, scratch_scope
@@ -56,7 +56,7 @@ def select_revisions(revisions: DataFrame, refs: Sequence[str], host: str) -> Da
 
 def export_manifest(
     revisions: DataFrame,
-    listings: DataFrame,
+    listings: RawListings,
     inventory: DataFrame,
     output: str,
     *,
@@ -87,7 +87,7 @@ def export_manifest(
 
 @scratch_scope()
 def summarize_manifests(
-    revisions: DataFrame, listings: DataFrame, inventory: DataFrame, output: str, *, index_path: str | None = None
+    revisions: DataFrame, listings: RawListings, inventory: DataFrame, output: str, *, index_path: str | None = None
 ) -> JobResult:
     """Write each revision's totals to ``summary``, and those left out to ``unreadable_locks``."""
     locks = lock_source.parse_locks(revisions.select("revision_id", "dataset_ref", "lock_text"))
@@ -101,7 +101,7 @@ def summarize_manifests(
 
 
 def verify_downloads(
-    revisions: DataFrame, listings: DataFrame, blobs: DataFrame, output: str, *, index_path: str | None = None
+    revisions: DataFrame, listings: RawListings, blobs: DataFrame, output: str, *, index_path: str | None = None
 ) -> JobResult:
     """Check downloaded bytes against each dataset's latest manifest, and write it to ``md5sum``."""
     locks = lock_source.parse_locks(catalog.latest_revisions(revisions, "lock_text"))
@@ -154,12 +154,12 @@ def scan_listings(listings: DataFrame, output: str) -> JobResult:
     return finished("listing scan", listing_source.entries(parsed), **counts)
 
 
-def index_listings(listings: DataFrame, index_path: str) -> JobResult:
+def index_listings(listings: RawListings, index_path: str) -> JobResult:
     """Add the listings that the index lacks, and give each link to a sub-directory with the state of its target.
 
     That is ``readable``, ``unreadable`` or ``absent``, so broken links show before any lock depends on them.
     """
-    index = ListingIndex(listings.sparkSession, index_path)
+    index = ListingIndex(listings.sparkSession if isinstance(listings, DataFrame) else listings.spark, index_path)
     parsed = index.add(listings)
     state = F.when(F.col("is_readable"), "readable").when(~F.col("is_readable"), "unreadable").otherwise("absent")
     links = skew_join(index.subfolders(), index.states().toDF("entry_hash", "is_readable"), ["entry_hash"], "left")
@@ -168,7 +168,7 @@ def index_listings(listings: DataFrame, index_path: str) -> JobResult:
 
 
 def find_orphans(
-    revisions: DataFrame, listings: DataFrame, inventory: DataFrame, *, index_path: str | None = None
+    revisions: DataFrame, listings: RawListings, inventory: DataFrame, *, index_path: str | None = None
 ) -> JobResult:
     """List stored content that no revision reaches. Nothing is deleted.
 
@@ -225,7 +225,7 @@ def set_up_sources(
 
 def register_graph_sets(
     revisions: DataFrame,
-    listings: DataFrame,
+    listings: RawListings,
     indexed: DataFrame,
     registry: str,
     *,

@@ -11,7 +11,7 @@ from stowline.functions.content import is_directory
 from stowline.functions.paths import clean_path
 from stowline.operators.keyed import fan_out_join, skew_join, union_all
 from stowline.sources.locks import stage_outputs
-from stowline.storage.listing_index import ListingIndex
+from stowline.storage.listing_index import ListingIndex, RawListings
 from stowline.storage.parallel import together
 from stowline.storage.workspace import materialize, materialize_measuring
 
@@ -151,7 +151,7 @@ class Expansion:
 
 
 def expand_directories(
-    locks: DataFrame, listings: DataFrame, index_path: str | None = None, reached_only: bool = False
+    locks: DataFrame, listings: RawListings, index_path: str | None = None, reached_only: bool = False
 ) -> Expansion:
     """Follow the directory outputs of parsed locks through raw listings, however deep they nest.
 

@@ -51,9 +51,13 @@ def parse_short_listings(listings: DataFrame, chunk_size: int = CHUNK_SIZE) -> D
 
 def parse_long_listings(listings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The rest of :func:`parse_listings`: listings of several chunks, each scanned and parsed by many tasks."""
-    array_depth = F.when(F.col("listing_json").rlike(r"\A\s*+\{"), 2).otherwise(1).alias("array_depth")
-    long = listings.where(is_long(chunk_size)).select("dir_hash", array_depth, "listing_json")
-    chunks = materialize(in_chunks(long, "listing_json", chunk_size))
+    depth = array_depth(F.col("listing_json")).alias("array_depth")
+    long = listings.where(is_long(chunk_size)).select("dir_hash", depth, "listing_json")
+    return parse_chunked_listings(materialize(in_chunks(long, "listing_json", chunk_size)))
+
+
+def parse_chunked_listings(chunks: DataFrame) -> DataFrame:
+    """:func:`parse_listings` for texts given as rows of dir_hash, array_depth, text_id, chunk_no and chunk."""
     runs = materialize(_runs(in_pieces(chunks)))
     chosen = materialize(_runs_of_files(runs.drop("entries")))
     listed = runs.join(chosen, ["text_id", "run_no"]).select("*", F.posexplode_outer("entries").alias("no", "entry"))
@@ -79,6 +83,11 @@ def is_long(chunk_size: int = CHUNK_SIZE) -> Column:
     return F.isnotnull("listing_json") & (F.octet_length("listing_json") > chunk_size)
 
 
+def array_depth(start: Column) -> Column:
+    """How deep the array of entries lies in a listing that starts with this text."""
+    return F.when(start.rlike(r"\A\s*+\{"), 2).otherwise(1)
+
+
 def _runs(pieces: DataFrame) -> DataFrame:
     """Two runs of ``entries`` for each piece: that of the array which it continues, and that of its own ``files``.
 

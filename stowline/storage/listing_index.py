@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from stowline.functions.content import is_directory, real_hash
 from stowline.operators.keyed import skew_join
+from stowline.sources.listing_files import ListingFiles
 from stowline.sources.listings import is_long, parse_long_listings, parse_short_listings
 from stowline.storage.saved_tables import Bucketing, SavedTables
 from stowline.storage.workspace import materialize_measuring, scratch_folder
 
+# A table of dir_hash and listing_json, or the files of a content store.
+RawListings = DataFrame | ListingFiles
+
 BUCKETING = Bucketing("dir_hash", 32 << 20)
 
 _ROWS = "dir_hash string, is_readable boolean, entry_no int, relpath string, entry_hash string"
@@ -35,27 +39,24 @@ class ListingIndex:
         self._bucketing = BUCKETING if path else None
         self._saved.clear("unreadable")
 
-    def add(self, listings: DataFrame, hashes: DataFrame | None = None) -> int:
+    def add(self, listings: RawListings, hashes: DataFrame | None = None) -> int:
         """Parse and save the raw listings that the index lacks, all or nothing, and return their number.
 
         Which those are is decided on the hashes alone, so a run that finds none reads no text.
         """
+        lacking = None
         if self._saved.version or hashes is not None:
-            wanted = listings.select("dir_hash") if hashes is None else hashes
+            wanted = _all_hashes(listings) if hashes is None else hashes
             lacking = wanted.join(self.states(hashes), "dir_hash", "left_anti")
             lacking, found = materialize_measuring(lacking, listings=F.count("*"))
             if not found["listings"]:
                 return 0
-            listings = listings.join(lacking, "dir_hash", "left_semi")
-        seen = Observation()
-        counted = listings.observe(seen, F.count("*").alias("listings"), F.count_if(is_long()).alias("long"))
-        self._append(parse_short_listings(counted))
-        if seen.get["long"]:
-            self._append(parse_long_listings(listings))
+        append = self._append_files if isinstance(listings, ListingFiles) else self._append_table
+        count = append(listings, lacking)
         for name, schema in _SCHEMAS.items():
             self._saved.compact(name, schema, bucketing=self._bucketing)
         self._saved.commit()
-        return seen.get["listings"]
+        return count
 
     def listings(self, hashes: DataFrame | None = None) -> DataFrame:
         """dir_hash, is_readable, entry_no, relpath and entry_hash. A listing without entries has one row."""
@@ -76,6 +77,21 @@ class ListingIndex:
             rows = rows.union(self._saved.read(further, _SCHEMAS[name], buckets))
         return rows if hashes is None else skew_join(rows, hashes, ["dir_hash"], "left_semi")
 
+    def _append_table(self, listings: DataFrame, hashes: DataFrame | None) -> int:
+        if hashes is not None:
+            listings = listings.join(hashes, "dir_hash", "left_semi")
+        seen = Observation()
+        counted = listings.observe(seen, F.count("*").alias("listings"), F.count_if(is_long()).alias("long"))
+        self._append(parse_short_listings(counted))
+        if seen.get["long"]:
+            self._append(parse_long_listings(listings))
+        return seen.get["listings"]
+
+    def _append_files(self, files: ListingFiles, hashes: DataFrame | None) -> int:
+        seen = Observation()
+        self._append(files.parse(hashes).observe(seen, F.count_if(F.zeroifnull("entry_no") == 0).alias("listings")))
+        return seen.get["listings"]
+
     def _append(self, parsed: DataFrame) -> None:
         is_readable, entry_hash = F.col("is_readable"), real_hash(F.col("file_md5")).alias("entry_hash")
         tables = F.array(
@@ -86,3 +102,7 @@ class ListingIndex:
         rows = parsed.select("dir_hash", is_readable, "entry_no", "relpath", entry_hash)
         copies = rows.withColumn("table", F.explode(tables)).dropna(subset="table")
         self._saved.append_to_many(copies, F.col("table"), list(_SCHEMAS))
+
+
+def _all_hashes(listings: RawListings) -> DataFrame:
+    return listings.hashes() if isinstance(listings, ListingFiles) else listings.select("dir_hash")
