@@ -3,6 +3,8 @@
 import re
 from os.path import commonprefix
 
+import numpy as np
+
 from tests.llm.corpus import lower
 
 
@@ -17,9 +19,19 @@ def is_near(one: str, other: str) -> bool:
     return one[at + (len(one) >= len(other)) :] == other[at + (len(other) >= len(one)) :]
 
 
+def neighbours(words: list[str]) -> dict[str, list[str]]:
+    """One edit changes at most two counts of letters, which rules most pairs out before they are spelt through."""
+    letters = np.array([np.bincount([ord(letter) % 32 for letter in word], minlength=32) for word in words], np.int32)
+    hopefuls = (np.flatnonzero(np.abs(letters - own).sum(axis=1) <= 2) for own in letters)
+    return {
+        word: [words[no] for no in others if is_near(word, words[no])]
+        for word, others in zip(words, hopefuls, strict=True)
+    }
+
+
 def plain_groups(counts: dict[str, int], min_length: int = 6, min_count: int = 5, ratio: int = 5) -> list[tuple]:
     words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
-    near = {word: [other for other in words if is_near(word, other)] for word in words}
+    near = neighbours(list(words))
     best = {word: min(others, key=lambda other: (-words[other], other)) for word, others in near.items() if others}
     forms = {word: other for word, other in best.items() if words[other] >= ratio * words[word]}
 
