@@ -8,13 +8,15 @@ nearly every block is read, and the work is anchors times rows, spread evenly ov
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.llm.batches import bound_batches
 from stowline.llm.score_windows import best_in_windows
 from stowline.llm.vector_blocks import SCORE_LIMIT, VectorBlocks
 from stowline.operators.ordering import with_position
-from stowline.storage.workspace import materialize, work_folder
+from stowline.storage.locations import replacing
+from stowline.storage.workspace import materialize, scratch_scope, work_folder
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,33 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     """
     folder = work_folder(embeddings.sparkSession, "vector-blocks")
     index = VectorBlocks.write(_usable(embeddings, is_anchor), folder, mining.scale, mining.block_rows)
-    anchors = with_position(index.rows.where("is_anchor"), ["place"], "group")
+    return _mine(index, index.rows.where("is_anchor"), mining)
+
+
+@scratch_scope()
+def index_embeddings(embeddings: DataFrame, path: str, mining: Mining = Mining()) -> None:
+    """Sort the usable rows into blocks once, for any number of calls of :func:`mine_from_index`.
+
+    Only ``scale`` and ``block_rows`` of ``mining`` count. The folder appears when it is whole.
+    """
+    with replacing(embeddings.sparkSession, path) as draft:
+        VectorBlocks.write(_usable(embeddings, F.lit(False)), draft, mining.scale, mining.block_rows).describe_at(draft)
+
+
+def mine_from_index(spark: SparkSession, path: str, is_anchor: Column, mining: Mining = Mining()) -> DataFrame:
+    """:func:`mine_hard_negatives` on a saved index. ``is_anchor`` may use vec_id and label.
+
+    A ``scale`` other than that of the index is a ValueError, since it would give other scores.
+    """
+    index = VectorBlocks.read(spark, path)
+    if index.grid.scale != mining.scale:
+        raise ValueError(f"the index at {path} has the scale {index.grid.scale}, not {mining.scale}")
+    bound_batches(spark)
+    return _mine(index, materialize(index.rows.where(is_anchor)), mining)
+
+
+def _mine(index: VectorBlocks, anchors: DataFrame, mining: Mining) -> DataFrame:
+    anchors = with_position(anchors, ["place"], "group")
     anchors = anchors.withColumn("group", F.expr(f"(`group` - 1) DIV {mining.group_anchors}"))
 
     everything = anchors.withColumn("windows", F.array(_window(F.lit(-SCORE_LIMIT), F.lit(SCORE_LIMIT))))

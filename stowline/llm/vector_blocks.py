@@ -5,18 +5,21 @@ zone map, draw a small box around it. Consecutive blocks form a stripe, which is
 work of one task. Copies of a vector fill as many blocks as they need.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.llm.batches import bound_batches
 from stowline.llm.hilbert import hilbert_keys
 from stowline.operators.ordering import with_position
+from stowline.storage.locations import Location
 from stowline.storage.workspace import materialize
 
 # All inner products lie strictly between this and its negative.
@@ -24,6 +27,7 @@ SCORE_LIMIT = 1 << 62
 
 _BLOCKS_PER_STRIPE = 256
 _KEY_BITS = 128
+_LAYOUT_FILE = "_layout.json"
 _ENCODED = "vec_id bigint, label bigint, is_anchor boolean, vector binary, key binary"
 _ZONE = "struct<lows: binary, highs: binary, least_label: bigint, greatest_label: bigint>"
 
@@ -116,6 +120,21 @@ class VectorBlocks:
         blocks.write.partitionBy("stripe").parquet(path)
         return cls(grid, rows, spark.read.schema(blocks.schema).parquet(path), math.ceil(block_count / per_stripe))
 
+    def describe_at(self, path: str) -> None:
+        """Add to the blocks written at ``path`` what :meth:`read` needs to know of them."""
+        layout = {"grid": asdict(self.grid), "stripes": self.stripes, "schema": self.blocks.schema.jsonValue()}
+        (Location(self.blocks.sparkSession, path) / _LAYOUT_FILE).create_text(json.dumps(layout))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "VectorBlocks":
+        """Blocks that an earlier run has written and described. Their ``rows`` lack is_anchor."""
+        described = Location(spark, path) / _LAYOUT_FILE
+        if not described.exists():
+            raise FileNotFoundError(f"no complete vector index at {path}")
+        layout = json.loads(described.read_text())
+        blocks = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(str(path))
+        return cls(Grid(**layout["grid"]), blocks.select(F.inline("members")), blocks, layout["stripes"])
+
 
 def _rows(matrix: np.ndarray) -> pa.BinaryArray:
     return pa.array([row.tobytes() for row in matrix], pa.binary())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.llm import score_windows
-from stowline.llm.hard_negatives import Mining, mine_hard_negatives
+from stowline.llm.hard_negatives import Mining, index_embeddings, mine_from_index, mine_hard_negatives
 from stowline.llm.hilbert import hilbert_keys
 from tests.support import assert_same_rows, frame
 
@@ -77,3 +77,17 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert_mined_exactly(spark, [], 1, Mining())
+
+
+def test_a_saved_index_serves_anchors_and_windows_that_are_chosen_later(spark, tmp_path):
+    chance, path = np.random.default_rng(2), str(tmp_path / "index")
+    rows = [(no, no % 5, chance.normal(size=4).tolist()) for no in range(400)] + [(7, 1, [0.5]), (400, 0, None)]
+    with pytest.raises(FileNotFoundError, match="vector index"):
+        mine_from_index(spark, path, F.lit(True))
+    index_embeddings(frame(spark, EMBEDDINGS, rows), path, Mining(block_rows=30))
+    mining = Mining(positives=2, negatives=4, least_percent=50, most_percent=99)
+    expected = list(plain_mining(rows, 7, mining))
+    assert_same_rows(mine_from_index(spark, path, F.col("vec_id") % 7 == 0, mining), expected)
+    assert expected
+    with pytest.raises(ValueError, match="scale"):
+        mine_from_index(spark, path, F.lit(True), Mining(scale=100))
