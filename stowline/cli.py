@@ -344,6 +344,7 @@ def commit(spark: SparkSession, args: Namespace) -> JobResult:
     option("--source", help="the branch to merge; by default every branch gets a trial merge"),
     option("--destination", default=site.MAIN_BRANCH),
     option("--strategy", default="none", choices=MERGE_STRATEGIES),
+    flag("--as-edits", "save only how each merged tree differs from the destination's"),
 )
 def merge(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge branches over their common base."""
@@ -354,6 +355,7 @@ def merge(spark: SparkSession, args: Namespace) -> JobResult:
         strategy=args.strategy,
         destination=args.destination,
         source=args.source,
+        as_edits=args.as_edits,
     )
 
 

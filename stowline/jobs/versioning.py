@@ -70,6 +70,7 @@ def merge_branches(
     strategy: str = "none",
     destination: str = "main",
     source: str | None = None,
+    as_edits: bool = False,
 ) -> JobResult:
     """Merge branches into each repository's ``destination`` over their base, and give the new trees.
 
@@ -81,6 +82,8 @@ def merge_branches(
     destination are saved as ``unrelated_branches``. A merge that exists is not made again.
 
     Large trees are compared path by path only in ranges whose digests differ, and those digests are saved too.
+    With ``as_edits`` the job saves and gives only how each tree differs from the destination's. Later jobs
+    see whole trees all the same.
     """
     if strategy not in snapshots.MERGE_STRATEGIES:
         raise ValueError(f"strategy must be one of {', '.join(snapshots.MERGE_STRATEGIES)}")
@@ -95,14 +98,15 @@ def merge_branches(
         compared = materialize(compared)
         refused = saved.replace("conflicts", snapshots.conflicts(compared)).select(*BRANCH).distinct()
         merges, refused_count = merges.join(refused, list(BRANCH), "left_anti"), refused.count()
-    trees = snapshots.merged_trees(compared, source_wins=strategy == "source-wins")
-    if changes:
+    decide = snapshots.merge_edits if as_edits else snapshots.merged_trees
+    trees = decide(compared, source_wins=strategy == "source-wins")
+    if changes and not as_edits:
         trees = trees.unionByName(snapshots.untouched_paths(changes, repositories.objects))
     trees = skew_join(trees, merges.select(*BRANCH, "commit_id"), BRANCH)
     heads = None if source is None else merges.withColumn("branch_name", F.lit(destination))
     trees, unrelated_count = together(
         saved.spark,
-        lambda: add_commits(saved, merges, trees, note, heads),
+        lambda: add_commits(saved, merges, trees, note, heads, as_edits),
         lambda: saved.replace("unrelated_branches", unrelated).count(),
     )
     saved.commit()

@@ -129,8 +129,7 @@ def conflicts(compared: DataFrame) -> DataFrame:
 
 def merged_trees(compared: DataFrame, source_wins: bool) -> DataFrame:
     """The trees that result from :func:`three_way`, with conflicts decided for one side."""
-    source_changed = ~_agree("source", "base") & ~_agree("source", "destination")
-    takes_source = source_changed & (F.lit(source_wins) | ~F.col("is_conflict"))
+    takes_source = _takes_source(source_wins)
     decided = compared.withColumns(
         {
             "taken": F.when(takes_source, F.col("source")).otherwise(F.col("destination")),
@@ -140,6 +139,12 @@ def merged_trees(compared: DataFrame, source_wins: bool) -> DataFrame:
     return decided.dropna(subset="taken").select(*BRANCH_PATH, "taken.*", "taken_from", "is_conflict")
 
 
+def merge_edits(compared: DataFrame, source_wins: bool) -> DataFrame:
+    """How the :func:`merged_trees` differ from their destinations: the source's objects, and ``deleted`` paths."""
+    taken = compared.where(_takes_source(source_wins))
+    return taken.select(*BRANCH_PATH, "source.*", F.isnull("source").alias("deleted"), "is_conflict")
+
+
 def untouched_paths(changes: RangeChanges, objects: DataFrame) -> DataFrame:
     """The rest of the :func:`merged_trees`: the destination's objects outside the ranges of :func:`source_changes`."""
     destinations = changes.branches.select(*BRANCH, "ranges", F.col("destination_id").alias("commit_id"))
@@ -296,6 +301,11 @@ def _align(
     return group_by_hashed(changes.touched(paths) if changes else paths, BRANCH_PATH).agg(*states).drop("key_hash")
 
 
+def _takes_source(source_wins: bool) -> Column:
+    source_changed = ~_agree("source", "base") & ~_agree("source", "destination")
+    return source_changed & (F.lit(source_wins) | ~F.col("is_conflict"))
+
+
 def _agree(one: str, other: str) -> Column:
     """Whether two sides both lack a path or both have the same content there."""
     agree = F.col(one).isNull() == F.col(other).isNull()

@@ -52,6 +52,19 @@ def branch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.rows.select(*BRANCH_PATH, *CONTENT, "taken_from", "is_conflict")
 
 
+def merge_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each branch into main, saving only the paths that the merge sets or deletes."""
+    merged = versioning.merge_branches(
+        Repositories.read(spark, data_dir),
+        work_folder(spark, "repositories"),
+        note=CommitNote("Merge into main"),
+        strategy="source-wins",
+        destination=site.MAIN_BRANCH,
+        as_edits=True,
+    )
+    return merged.rows.select(*BRANCH_PATH, "deleted", *CONTENT)
+
+
 def merge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's merge base with main, and how far it is ahead and behind."""
     bases = _bases(Repositories.read(spark, data_dir))

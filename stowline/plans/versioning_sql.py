@@ -276,3 +276,18 @@ SELECT repo, deleted,
     (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM freed t WHERE t.repo = f.repo) AS freed_bytes
 FROM fates f
 """
+
+MERGE_EDITS = f"""
+WITH whole_trees AS ({BRANCH_MERGE}),
+former_paths AS (
+    SELECT b.repo, b.branch_name, object_path
+    FROM ({MERGE_BASE}) b
+    JOIN repo_branches m ON m.repo = b.repo AND m.branch_name = 'main'
+    JOIN repo_objects o ON o.commit_id = m.commit_id
+    WHERE base_commit_id IS NOT NULL
+)
+SELECT repo, branch_name, object_path, false AS deleted, checksum, size_bytes
+FROM whole_trees WHERE taken_from = 'source'
+UNION ALL
+SELECT *, true, NULL, NULL FROM (FROM former_paths EXCEPT SELECT repo, branch_name, object_path FROM whole_trees)
+"""

@@ -12,6 +12,7 @@ from stowline.operators.snapshots import BRANCH, BRANCH_PATH
 from stowline.sources.tables import REPO_BRANCHES, REPO_COMMITS, REPO_OBJECTS
 from stowline.storage.parallel import together
 from stowline.storage.saved_tables import KeyedTable, SavedTables
+from stowline.storage.tree_layers import LAYER_SCHEMAS, add_layers, with_layers
 
 _METADATA = "map<string,string>"
 _SAVED_COMMITS = f"{REPO_COMMITS.schema}, metadata {_METADATA}"
@@ -56,7 +57,7 @@ class Repositories:
         return Repositories(
             commits.unionByName(saved.read("commits", _SAVED_COMMITS), allowMissingColumns=True),
             branches.join(moved, list(BRANCH), "left_anti").unionByName(moved.dropna(subset="commit_id")),
-            objects.unionByName(saved.read("objects", REPO_OBJECTS.schema)),
+            with_layers(saved, objects.unionByName(saved.read("objects", REPO_OBJECTS.schema))),
         )
 
 
@@ -80,12 +81,18 @@ def new_commit_id(parents: Column, *inputs: Column) -> Column:
 
 
 def add_commits(
-    saved: SavedTables, commits: DataFrame, trees: DataFrame, note: CommitNote, heads: DataFrame | None
+    saved: SavedTables,
+    commits: DataFrame,
+    trees: DataFrame,
+    note: CommitNote,
+    heads: DataFrame | None,
+    as_edits: bool = False,
 ) -> DataFrame:
     """Write commits (commit_id, repo, parents), their trees, and the ``heads`` that move to them.
 
     None of it shows before ``saved.commit()``, so a head never points at half a tree. Returns the
     trees as written, with any further columns that they have. A commit's own ``metadata`` adds to the note's.
+    With ``as_edits``, ``trees`` holds only what differs from each commit's first parent; see :func:`add_layers`.
     """
     own = F.col("metadata") if "metadata" in commits.columns else F.create_map().cast(_METADATA)
     noted = F.create_map(*(F.lit(text) for pair in note.metadata.items() for text in pair)).cast(_METADATA)
@@ -98,7 +105,10 @@ def add_commits(
         F.lit(note.created_at or datetime.now(UTC)).alias("created_at"),
         F.map_concat(F.map_filter(noted, lambda key, _: ~F.map_contains_key(own, key)), own).alias("metadata"),
     )
-    writes = [lambda: saved.append("objects", trees), lambda: saved.append("commits", described)]
+    writes = [
+        lambda: add_layers(saved, commits, trees) if as_edits else saved.append("objects", trees),
+        lambda: saved.append("commits", described),
+    ]
     if heads is not None:
         writes.append(lambda: move_heads(saved, heads))
     return together(saved.spark, *writes)[0]
@@ -144,6 +154,7 @@ def remove_repositories(saved: SavedTables, names: DataFrame, tree_ids: DataFram
         "commits": _without(saved.read("commits", _SAVED_COMMITS), names),
         "objects": _without(saved.read("objects", REPO_OBJECTS.schema), tree_ids),
         "settings": _without(read_settings(saved), names),
+        **{table: _without(saved.read(table, schema), tree_ids) for table, schema in LAYER_SCHEMAS.items()},
     }
     for table, rows in remaining.items():
         if table in saved:
