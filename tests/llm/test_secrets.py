@@ -24,7 +24,7 @@ def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     return sorted(
-        (match.start(group), no, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), no, f"{kind}:{match.start()}:{match.end()}")
         for no, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -43,6 +43,13 @@ def test_report_agrees_with_scanning_every_row(spark, write_corpus, sample_dir):
     assert_same_rows(queries.secret_report(spark, folder), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, write_corpus):
+    folder = write_corpus(documents=[{"doc_id": 1, "text": TRICKY[0]}, {"doc_id": 2, "text": "password = elevenchars"}])
+    shown = "assign:3:28,hex:12:28"
+    expected = [(1, 1, 0, 1, sha256(shown.encode()).hexdigest(), shown), (2, 0, 0, 0, sha256(b"").hexdigest(), "")]
+    assert_same_rows(queries.secret_report(spark, folder), expected)
+
+
 def test_published_formats():
     text = (
         f"-----BEGIN RSA PRIVATE KEY-----\n{'Zz' * 20}\n-----END RSA PRIVATE KEY----- db://user:hunter2@host.example/"
