@@ -1,6 +1,7 @@
 """Jobs that parse, encode, merge, index, export, query and sort RDF."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +109,7 @@ def index_store(spark: SparkSession, path: str) -> JobResult:
 
 def export_store(spark: SparkSession, path: str, output: str, *, compression: str = "gzip") -> JobResult:
     """Write each triple of the store at ``path`` once as a line of N-Triples, and give the lines as written."""
-    if compression not in EXPORT_COMPRESSIONS:
-        raise ValueError(f"compression must be one of {', '.join(EXPORT_COMPRESSIONS)}")
+    _check_compression(compression)
     store = TripleStore.open(spark, path)
     # Only a store of several parts can hold a triple twice.
     triples = store.match() if store.header.count() > 1 else store.decoded()
@@ -130,13 +130,17 @@ def run_query(
     *,
     query: GraphQuery = DEFAULT_QUERY,
     formats: str | Sequence[str] = "json",
+    compression: str = "none",
 ) -> JobResult:
     """Answer a query and write its solutions to ``<output>/<format>``: json, csv, tsv or xml.
 
     ``store`` is a graph or its path. ``query`` is a function built from
-    :mod:`stowline.operators.patterns`, or Spark SQL in which ``{triples}`` is the graph.
+    :mod:`stowline.operators.patterns`, or Spark SQL in which ``{triples}`` is the graph. The formats repeat
+    their markup in every solution, so a large result wants one of the ``EXPORT_COMPRESSIONS``.
     """
-    writers = choose_writers(RESULT_WRITERS, formats)
+    _check_compression(compression)
+    chosen = choose_writers(RESULT_WRITERS, formats)
+    writers = {name: partial(write, compression=compression) for name, write in chosen.items()}
     graph = open_graph(spark, store) if isinstance(store, str) else store
     solutions = _answer_sql(graph, query) if isinstance(query, str) else query(graph)
     solutions, counts = materialize_measuring(solutions, solutions=F.count("*"))
@@ -164,6 +168,11 @@ def sort_text(spark: SparkSession, path: str) -> None:
     write_lines(ordered, path, last_check=inventory.require_unchanged)
 
 
+def _check_compression(compression: str) -> None:
+    if compression not in EXPORT_COMPRESSIONS:
+        raise ValueError(f"compression must be one of {', '.join(EXPORT_COMPRESSIONS)}")
+
+
 def _answer_sql(graph: Graph, statement: str) -> DataFrame:
     """A statement that uses the graph several times has it decoded only once."""
     triples = materialize(graph.match()) if statement.count("{triples}") > 1 else graph.match()

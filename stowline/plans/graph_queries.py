@@ -61,7 +61,7 @@ def triple_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparql_select_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All properties of compounds and measurements, decoded and exported in all result formats."""
+    """All properties of compounds and measurements, decoded and exported in all result formats, as gzip files."""
     types = _graph(spark, data_dir, TYPE)
     subjects = either(*(solutions(types, ("?subj", TYPE, kind)) for kind in (COMPOUND, MEASUREMENT)))
     # Statements about other subjects are dropped before the repeats are, which takes a shuffle.
@@ -71,7 +71,7 @@ def sparql_select_export(spark: SparkSession, data_dir: str) -> DataFrame:
         return solutions(graph, ("?subj", "?pred", "?obj"))
 
     output = work_folder(spark, "bindings")
-    found = rdf.run_query(spark, described, output, query=properties, formats=list(RESULT_WRITERS))
+    found = rdf.run_query(spark, described, output, query=properties, formats=list(RESULT_WRITERS), compression="gzip")
     subj, pred, obj = map(F.col, TRIPLE)
     return found.rows.select(
         terms.term_kind(subj).alias("subj_kind"),

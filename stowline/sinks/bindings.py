@@ -31,7 +31,7 @@ _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
-def write_json_results(solutions: DataFrame, path: str) -> None:
+def write_json_results(solutions: DataFrame, path: str, compression: str = "none") -> None:
     """One binding object per solution, which leaves out the unbound variables."""
     def binding(name: str) -> Column:
         term = F.col(name)
@@ -45,10 +45,10 @@ def write_json_results(solutions: DataFrame, path: str) -> None:
 
     row = F.to_json(F.struct(*map(binding, solutions.columns)), {"ignoreNullFields": "true"})
     head = f'{{"head": {{"vars": {json.dumps(solutions.columns)}}}, "results": {{"bindings": ['
-    _write_documents(solutions, row, path, head, between=",", tail="]}}")
+    _write_documents(solutions, row, path, compression, head, between=",", tail="]}}")
 
 
-def write_xml_results(solutions: DataFrame, path: str) -> None:
+def write_xml_results(solutions: DataFrame, path: str, compression: str = "none") -> None:
     """Characters that XML can't hold at all are written as U+FFFD."""
 
     def binding(name: str) -> Column:
@@ -68,10 +68,10 @@ def write_xml_results(solutions: DataFrame, path: str) -> None:
         '<?xml version="1.0" encoding="UTF-8"?>\n'
         f'<sparql xmlns="http://www.w3.org/2005/sparql-results#"><head>{variables}</head><results>'
     )
-    _write_documents(solutions, row, path, head, tail="</results></sparql>")
+    _write_documents(solutions, row, path, compression, head, tail="</results></sparql>")
 
 
-def write_csv_results(solutions: DataFrame, path: str) -> None:
+def write_csv_results(solutions: DataFrame, path: str, compression: str = "none") -> None:
     """Plain values, without tags and datatypes. Blank nodes keep their ``_:``.
 
     Lines end in CRLF. Spark's CSV writer would then also change the line feeds within values.
@@ -84,14 +84,14 @@ def write_csv_results(solutions: DataFrame, path: str) -> None:
         return F.when(terms.is_literal(term) | term.contains(","), quoted).otherwise(F.coalesce(value, F.lit("")))
 
     row = F.concat(F.concat_ws(",", *map(cell, solutions.columns)), F.lit("\r"))
-    _write_documents(solutions, row, path, ",".join(solutions.columns) + "\r")
+    _write_documents(solutions, row, path, compression, ",".join(solutions.columns) + "\r")
 
 
-def write_tsv_results(solutions: DataFrame, path: str) -> None:
+def write_tsv_results(solutions: DataFrame, path: str, compression: str = "none") -> None:
     """Whole terms, with the characters that would break a cell or a line escaped."""
     cells = (F.coalesce(replace_all(F.col(name), _TSV_ESCAPES), F.lit("")) for name in solutions.columns)
     head = "\t".join(f"?{name}" for name in solutions.columns)
-    _write_documents(solutions, F.concat_ws("\t", *cells), path, head)
+    _write_documents(solutions, F.concat_ws("\t", *cells), path, compression, head)
 
 
 RESULT_WRITERS = {
@@ -120,7 +120,13 @@ def _xml_text(text: Column, term: Column) -> Column:
 
 
 def _write_documents(
-    solutions: DataFrame, row: Column, path: str, head: str, between: str = "", tail: str | None = None
+    solutions: DataFrame,
+    row: Column,
+    path: str,
+    compression: str,
+    head: str,
+    between: str = "",
+    tail: str | None = None,
 ) -> None:
     if solutions.isEmpty():
         frame = head if tail is None else f"{head}\n{tail}"
@@ -128,7 +134,7 @@ def _write_documents(
     else:
         rows = _as_terms(solutions).select(row.alias("line"))
         lines = rows.mapInArrow(partial(_frame, head, between, tail), "line string")
-    write_lines(lines, path)
+    write_lines(lines, path, compression)
 
 
 def _frame(head: str, between: str, tail: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

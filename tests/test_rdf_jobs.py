@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from stowline.jobs import graph_loading, rdf
 from stowline.operators import patterns
+from stowline.plans import graph_queries
 from stowline.sources.ntriples import TRIPLE
 from stowline.sources.tables import CONTENT_BLOBS
 from stowline.storage.locations import Location
 from stowline.storage.saved_tables import SavedTables
 from stowline.storage.statement_tables import read_bad_lines
 from stowline.storage.triple_store import TripleStore
-from tests.support import assert_same_rows, frame, lines_in, pieces, scanned
+from tests.support import assert_same_rows, frame, lines_in, pieces, scanned, write_tables
 
 BASE = "x:"
 TRIPLES = "subj string, pred string, obj string"
@@ -288,3 +289,27 @@ def test_graphs_are_loaded_file_by_file_and_once(spark, tmp_path, stop_before_co
     assert saved.read("loaded", "obj string").count() == 3
     completed = graph_loading.FILE_LOADS.read(saved).where("status = 'completed'").select("file_path", "records")
     assert_same_rows(completed, [("a.nq", 2), ("b.nt", 1)])
+
+
+def dump_tables(folder, lines) -> str:
+    return write_tables(folder, {"rdf_lines": [(1, no, "d", 1, line) for no, line in enumerate(lines, 1)] * 2})
+
+
+def inflated_pieces(folder) -> list[str]:
+    return [gzip.decompress(path.read_bytes()).decode() for path in sorted(folder.glob("part-*.gz"))]
+
+
+def test_the_properties_export_is_compressed_and_whole_in_every_format(spark, tmp_path, monkeypatch):
+    lines = [f"<x:{no}> {graph_queries.TYPE} {graph_queries.COMPOUND} ." for no in range(500)]
+    monkeypatch.setattr(graph_queries, "work_folder", lambda _, label: str(tmp_path / label))
+    assert graph_queries.sparql_select_export(spark, dump_tables(tmp_path, lines)).count() == 500
+    readers = {
+        "json": lambda piece: json.loads(piece)["results"]["bindings"],
+        "xml": lambda piece: ElementTree.fromstring(piece).findall(".//{*}result"),
+        "csv": lambda piece: piece.splitlines()[1:],
+        "tsv": lambda piece: piece.splitlines()[1:],
+    }
+    for name, solutions_in in readers.items():
+        assert sum(len(solutions_in(piece)) for piece in inflated_pieces(tmp_path / "bindings" / name)) == 500
+    with pytest.raises(ValueError, match="compression"):
+        rdf.run_query(spark, str(tmp_path), str(tmp_path), compression="xz")
