@@ -3,16 +3,26 @@
 A listing is usually a single line. But Spark's text reader splits a file at any separator, so it is given the
 closing brace, and runs of its records become the chunks of :mod:`stowline.sources.json_chunks`. A brace
 within a string does no harm, because the prefix scan allows a chunk to end anywhere outside an escape.
+
+Spark's readers bring the status of every file to the driver, and a store has millions of short listings. So
+tasks list the folders and read the short listings with PyArrow, and the text reader is given only the long
+ones. Spark lists the files itself for a lookup in a few folders, and on a file system that PyArrow lacks.
 """
 
+import re
 from codecs import BOM_UTF8
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.content import CONTENT_FOLDER, DIRECTORY_SUFFIX, key_hash
-from stowline.operators.keyed import skew_join
+from stowline.functions.content import CONTENT_FOLDER, DIRECTORY_SUFFIX, is_directory, key_hash
+from stowline.operators.keyed import skew_join, spread
+from stowline.operators.row_streams import map_rows
 from stowline.sources.listings import CHUNK_SIZE, array_depth, parse_chunked_listings, parse_short_listings
 from stowline.storage.locations import Location
 from stowline.storage.workspace import materialize, materialize_measuring
@@ -20,6 +30,9 @@ from stowline.storage.workspace import materialize, materialize_measuring
 _USUAL_ENTRY_BYTES = 128
 # Files are chosen by so many hexadecimal digits of their hashes, which bounds the choice at 65,536 values.
 _PREFIX_DIGITS = 4
+_FOLDERS = 256
+_FEW_FOLDERS = 8
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +52,8 @@ class ListingFiles:
 
     def hashes(self) -> DataFrame:
         """The ``dir_hash`` of every listing. No file is opened."""
-        return self._scan("binaryFile", None).select("dir_hash")
+        files = self._list(None) if self._tasks_can_list() else self._scan("binaryFile", None)
+        return files.select("dir_hash")
 
     def parse(self, hashes: DataFrame | None = None) -> DataFrame:
         """The rows of :func:`~stowline.sources.listings.parse_listings`, without the text of unreadable listings.
@@ -53,10 +67,15 @@ class ListingFiles:
             return files if hashes is None else skew_join(files, hashes, ["dir_hash"], "left_semi")
 
         is_long = F.col("file_size") > self.chunk_size
+        if (prefixes is None or len(_folder_names(prefixes)) > _FEW_FOLDERS) and self._tasks_can_list():
+            files = materialize(wanted(self._list(prefixes)))
+            short = self._read(spread(files.where(~is_long), "dir_hash"))
+            long = [f"{row.dir_hash[:2]}/{row.dir_hash[2:]}" for row in files.where(is_long).collect()]
+        else:
+            short, long = wanted(self._scan("binaryFile", prefixes).where(~is_long)), None
         text = F.try_validate_utf8(F.col("content").cast("string")).alias("listing_json")
-        short = wanted(self._scan("binaryFile", prefixes).where(~is_long).select("dir_hash", text))
-        parsed = parse_short_listings(short, self.chunk_size)
-        records = self._scan("text", prefixes, lineSep="}").where(is_long)
+        parsed = parse_short_listings(short.select("dir_hash", text), self.chunk_size)
+        records = self._scan("text", prefixes, long, lineSep="}").where(is_long)
         runs, found = materialize_measuring(wanted(_runs_of_records(records, self.chunk_size)), runs=F.count("*"))
         if found["runs"]:
             parsed = parsed.union(parse_chunked_listings(_as_chunks(runs)))
@@ -66,14 +85,68 @@ class ListingFiles:
     def _content(self) -> Location:
         return Location(self.spark, self.store) / CONTENT_FOLDER
 
-    def _scan(self, reader: str, prefixes: list[str] | None, **options: str) -> DataFrame:
-        """A reader's columns with dir_hash, file_size and split_start. Filters on the first two skip whole files."""
-        folders = [self._content]
-        if prefixes is not None:
-            named = (self._content / name for name in sorted({prefix[:2] for prefix in prefixes}))
-            folders = [folder for folder in named if folder.exists()]
+    @property
+    def _arrow_uri(self) -> str:
+        """Hadoop's form of a URI has no percent-encoding, and its own name for S3."""
+        return quote(re.sub(r"\As3[an]:", "s3:", self._content.uri()), safe="/:@")
+
+    def _tasks_can_list(self) -> bool:
+        try:
+            files, root = FileSystem.from_uri(self._arrow_uri)
+            return files.get_file_info(root).type == FileType.Directory
+        except (pa.ArrowException, OSError):
+            return False
+
+    def _list(self, prefixes: list[str] | None) -> DataFrame:
+        """dir_hash and file_size of the listings in the prefixes' folders (default all), as tasks find them."""
+        uri = self._arrow_uri
+        names = [f"{no:02x}" for no in range(_FOLDERS)] if prefixes is None else _folder_names(prefixes)
+
+        def list_folders(rows: Iterator[tuple[int]]) -> Iterator[tuple[str, int]]:
+            files, root = FileSystem.from_uri(uri)
+            for (no,) in rows:
+                for file in files.get_file_info(FileSelector(f"{root}/{names[no]}", allow_not_found=True)):
+                    if file.is_file and file.size:
+                        yield f"{CONTENT_FOLDER}{names[no]}/{file.base_name}", file.size
+
+        found = map_rows(self.spark.range(len(names)), list_folders, "key string, file_size bigint")
+        hashed = found.select(key_hash(F.col("key")).alias("dir_hash"), "file_size")
+        return hashed.where(is_directory(F.col("dir_hash")))
+
+    def _read(self, listings: DataFrame) -> DataFrame:
+        """Each dir_hash with the ``content`` of its file, in batches that are bounded in bytes."""
+        uri = self._arrow_uri
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(uri)
+            rows, size = [], 0
+            for dir_hash in (value for batch in batches for value in batch["dir_hash"].to_pylist()):
+                with files.open_input_stream(f"{root}/{dir_hash[:2]}/{dir_hash[2:]}") as stream:
+                    rows.append({"dir_hash": dir_hash, "content": stream.read()})
+                size += len(rows[-1]["content"])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+        return listings.select("dir_hash").mapInArrow(read_files, "dir_hash string, content binary")
+
+    def _scan(
+        self, reader: str, prefixes: list[str] | None, names: list[str] | None = None, **options: str
+    ) -> DataFrame:
+        """A reader's columns with dir_hash, file_size and split_start. Filters on the first two skip whole files.
+
+        Given the ``names`` of files below the content folder, only those are read and no folder is listed.
+        """
+        content = self._content
+        paths = [content]
+        if names is not None:
+            paths = [f"{content}/{name}" for name in names]
+        elif prefixes is not None:
+            paths = [folder for folder in (content / name for name in _folder_names(prefixes)) if folder.exists()]
         files = self.spark.read.load(
-            list(map(str, folders)), reader, recursiveFileLookup=True, pathGlobFilter=f"*{DIRECTORY_SUFFIX}", **options
+            list(map(str, paths)), reader, recursiveFileLookup=True, pathGlobFilter=f"*{DIRECTORY_SUFFIX}", **options
         )
         key = F.substring_index("_metadata.file_path", "/", -CONTENT_FOLDER.count("/") - 2)
         # Counting the slashes rules out a second store that lies within this one.
@@ -95,6 +168,10 @@ def _prefixes(hashes: DataFrame) -> list[str]:
     return hashes.agg(F.collect_set(prefix)).first()[0]
 
 
+def _folder_names(prefixes: list[str]) -> list[str]:
+    return sorted({prefix[:2] for prefix in prefixes})
+
+
 def _runs_of_records(records: DataFrame, chunk_size: int) -> DataFrame:
     """Consecutive records of a split as one ``chunk``, each with a brace after it. ``chunk_no`` only sorts them."""
     per_chunk = max(chunk_size // _USUAL_ENTRY_BYTES, 2)

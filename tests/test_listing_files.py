@@ -92,3 +92,30 @@ def test_a_reference_indexes_what_it_reaches_and_a_later_run_only_the_rest(spark
 def test_a_folder_that_is_no_store_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="files/md5"):
         ListingFiles(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("wanted", [None, range(1, 50)])
+def test_only_long_listings_are_listed_on_the_driver(spark, tmp_path, monkeypatch, wanted):
+    for no in range(60):
+        put(tmp_path, hash_of(no), listing(**{"n" * (200 if no < 2 else 1): str(no)}))
+    listed, scan = [], ListingFiles._scan
+
+    def recording(*given, **options):
+        rows = scan(*given, **options)
+        listed.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ListingFiles, "_scan", recording)
+    files = ListingFiles(spark, str(tmp_path), chunk_size=100)
+    parsed = files.parse(wanted and frame(spark, "dir_hash string", zip(map(hash_of, wanted))))
+    assert_same_rows(parsed.select("dir_hash", "file_md5"), [(hash_of(no), str(no)) for no in wanted or range(60)])
+    assert_same_rows(files.hashes(), zip(map(hash_of, range(60))))
+    assert len(listed) == (1 if wanted else 2)
+
+
+def test_a_store_that_pyarrow_cannot_reach_is_listed_by_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ListingFiles, "_arrow_uri", "unknown://store")
+    put(tmp_path, hash_of(0), listing(top="a"))
+    files = ListingFiles(spark, str(tmp_path))
+    assert_same_rows(files.parse().select("relpath"), [("top",)])
+    assert_same_rows(files.hashes(), [(hash_of(0),)])
