@@ -6,13 +6,14 @@ compared exactly as written. Nothing here touches the objects' bytes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.paths import enclosing_folders
 from stowline.functions.text import after_prefix
 from stowline.operators.keyed import fan_out_join, group_by_hashed, last_per_key, skew_join
 from stowline.operators.path_ranges import RangeChanges, RangeDigests
+from stowline.storage.workspace import materialize
 
 BRANCH = ("repo", "branch_name")
 BRANCH_PATH = (*BRANCH, "object_path")
@@ -20,6 +21,8 @@ CONTENT = ("checksum", "size_bytes")
 OBJECT_FACTS = (*CONTENT, "modified_at", "physical_address", "content_type")
 MERGE_STRATEGIES = ("source-wins", "dest-wins", "none")
 
+_PATHS_PER_SLICE = 4096
+
 
 def branch_trees(branches: DataFrame, objects: DataFrame, prefix: str = "") -> DataFrame:
     """Each branch with the objects of its head whose paths start with the prefix."""
@@ -65,20 +68,14 @@ def diff_trees(
 def change_counts(commits: DataFrame, objects: DataFrame) -> DataFrame:
     """What each commit adds, removes and changes against its first parent, and the net bytes.
 
-    Only the paths in both trees are joined; the rest follows from the two trees' totals.
+    Only the paths in both trees are counted one by one; the rest follows from the two trees' totals.
     """
-    children = commits.select("commit_id", "repo", F.get("parents", 0).alias("parent_id"))
-    trees = objects.select("commit_id", "object_path", F.struct(*CONTENT).alias("new"))
-    parent_trees = trees.toDF("parent_id", "object_path", "old")
-    child_trees = skew_join(trees, children.drop("repo").dropna(), ["commit_id"])
-    kept = (
-        skew_join(child_trees, parent_trees, ["parent_id", "object_path"])
-        .groupBy("commit_id")
-        .agg(F.count("*").alias("kept"), F.count_if(~_agree("old", "new")).alias("changed_count"))
-    )
     totals = objects.groupBy("commit_id").agg(F.count("*").alias("paths"), F.sum("size_bytes").alias("size"))
-    own = children.join(totals, "commit_id", "left").join(kept, "commit_id", "left")
-    both = skew_join(own, totals.toDF("parent_id", "parent_paths", "parent_size"), ["parent_id"], "left")
+    totals = materialize(totals.withColumn("tree_no", F.monotonically_increasing_id()))
+    own = commits.select("commit_id", "repo", F.get("parents", 0).alias("parent_id")).join(totals, "commit_id", "left")
+    parents = totals.toDF("parent_id", "parent_paths", "parent_size", "parent_no")
+    pairs = materialize(skew_join(own, parents, ["parent_id"], "left"))
+    both = skew_join(pairs, _kept_counts(pairs.dropna(subset=["tree_no", "parent_no"]), objects), ["tree_no"], "left")
     return both.fillna(0).select(
         "commit_id",
         "repo",
@@ -316,3 +313,29 @@ def _agree(one: str, other: str) -> Column:
 
 def _change_kind(before: str, after: str) -> Column:
     return F.when(F.col(before).isNull(), "added").when(F.col(after).isNull(), "removed").otherwise("changed")
+
+
+def _kept_counts(pairs: DataFrame, objects: DataFrame) -> DataFrame:
+    """How many paths each ``tree_no`` has ``kept`` from its ``parent_no``, and how many of those it has changed.
+
+    A parent and its children are sorted together by path, so a tree travels at most twice, under numbers rather
+    than commit ids. A large family is cut into slices by the hashes of its paths.
+    """
+    slices = F.ceil((F.sum("paths") + F.max("parent_paths")) / _PATHS_PER_SLICE).alias("slices")
+    parents = pairs.groupBy("parent_no", F.col("parent_id").alias("commit_id")).agg(slices)
+    children = skew_join(pairs.select("commit_id", "tree_no", "parent_no"), parents.drop("commit_id"), ["parent_no"])
+    members = children.unionByName(parents, allowMissingColumns=True)
+    rows = skew_join(objects.select("commit_id", "object_path", *CONTENT), members, ["commit_id"])
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("object_path"), "slices")).drop("commit_id", "slices")
+    by_path = Window.partitionBy("parent_no", "slice").orderBy("object_path", F.asc_nulls_first("tree_no"))
+    entry = F.struct("object_path", *CONTENT)
+    last_of_parent = F.last(F.when(F.isnull("tree_no"), entry), ignorenulls=True)
+    # Partitioning first keeps the window's own copy of each entry out of the shuffle.
+    compared = sliced.repartition("parent_no", "slice").withColumns(
+        {"old": last_of_parent.over(by_path.rowsBetween(Window.unboundedPreceding, 0)), "new": entry}
+    )
+    return (
+        compared.where(F.isnotnull("tree_no") & (F.col("old.object_path") == F.col("object_path")))
+        .groupBy("tree_no")
+        .agg(F.count("*").alias("kept"), F.count_if(~_agree("old", "new")).alias("changed_count"))
+    )

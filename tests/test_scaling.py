@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
+from stowline.operators import snapshots
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
@@ -171,3 +172,19 @@ def test_struct_keys_join_whichever_of_their_fields_may_be_null(spark):
     assert [row.key.id for row in skew_join(computed, stored, ["key"]).collect()] == [1]
     with pytest.raises(TypeError):
         skew_join(computed, stored.select(F.col("key").cast("struct<id: int>")), ["key"])
+
+
+def test_trees_are_compared_in_slices_and_never_broadcast(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(snapshots, "_PATHS_PER_SLICE", 7, raising=False)
+    root = {str(no): (None, 1) for no in range(50)}
+    trees = {"root": root, "same": root, "edit": root | {"3": ("c", 1), "4": (None, 3), "x": (None, 1)}}
+    trees["cut"] = {"3": ("c", 1), "30a": (None, 1)}
+    rows = [(commit, path, *content) for commit, tree in trees.items() for path, content in tree.items()]
+    schema = "commit_id string, object_path string, checksum string, size_bytes bigint"
+    frame(spark, schema, rows).write.parquet(str(tmp_path / "objects"))
+    links = [("same", "r", ["root"]), ("edit", "r", ["root"]), ("cut", "r", ["edit", "root"]), ("none", "r", ["cut"])]
+    commits = frame(spark, "commit_id string, repo string, parents array<string>", links)
+    counts = snapshots.change_counts(commits, spark.read.parquet(str(tmp_path / "objects"))).drop("repo")
+    assert not re.search(r"BroadcastHashJoin [^\n]*object_path", final_plan(counts, capsys))
+    expected = [("same", 0, 0, 0, 0), ("edit", 1, 0, 2, 3), ("cut", 1, 50, 0, -51), ("none", 0, 2, 0, -2)]
+    assert_same_rows(counts, expected)
