@@ -54,10 +54,10 @@ def build_store(spark: SparkSession, source: str, output: str, *, base_iri: str)
     """
     origin = F.when(~F.col("is_valid"), F.col("source_file")).alias("source_file")
     parsed = ntriples.parse_lines(read_lines(spark, source), base_iri)
-    parsed = materialize(parsed.select("is_valid", *ntriples.TRIPLE, origin, "line_text"))
+    parsed = materialize(parsed.select("is_valid", F.lit(0).alias("part"), *ntriples.TRIPLE, origin, "line_text"))
     saved = SavedTables(spark, output)
     saved.replace(BAD_LINES, ntriples.bad_lines(parsed))
-    return _encode(ntriples.valid_statements(parsed).withColumn("part", F.lit(0)), saved, base_iri)
+    return _encode(ntriples.valid_statements(parsed), saved, base_iri)
 
 
 @scratch_scope()
@@ -86,7 +86,8 @@ def merge_stores(spark: SparkSession, sources: Sequence[str], output: str) -> Tr
 
     def merged_triples(new_terms: DataFrame) -> DataFrame:
         moved = dictionary.renumber(old_triples, old_terms, new_terms, ["store_no", "part"])
-        return moved.groupBy(F.lit(0).alias("part"), *dictionary.ID_COLUMNS.values()).agg(
+        ranged = dictionary.in_id_ranges(moved, new_terms)
+        return ranged.groupBy(F.lit(0).alias("part"), *dictionary.ID_COLUMNS.values()).agg(
             F.count("*").alias("store_count")
         )
 
@@ -183,5 +184,8 @@ def _encode(triples: DataFrame, saved: SavedTables, base_iri: str) -> TripleStor
     triples = triples.select("part", *ntriples.TRIPLE)
     if triples.isEmpty():
         raise ValueError("the input holds no statement")
-    terms = dictionary.build_dictionary(triples)
-    return TripleStore.write(saved, terms, lambda written: dictionary.encode(triples, written).distinct(), base_iri)
+
+    def distinct_triples(terms: DataFrame) -> DataFrame:
+        return dictionary.in_id_ranges(dictionary.encode(triples, terms), terms, "part").distinct()
+
+    return TripleStore.write(saved, dictionary.build_dictionary(triples), distinct_triples, base_iri)

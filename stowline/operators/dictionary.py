@@ -6,14 +6,19 @@ Within a section ids follow UTF-8 byte order without gaps.
 
 Every table has a ``part`` column. Parts are numbered independently but in the same jobs, so that
 many stores cost no more passes than one.
+
+A term's ``use_count`` says how often the statements used it, repeats included. It changes no result, but sizes
+the tasks of a lookup and tells which terms are too frequent to be looked up by one task.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.keyed import skew_join
+from stowline.functions.text import evaluated_once
+from stowline.operators import keyed
+from stowline.operators.keyed import skew_join, task_count
 from stowline.operators.ordering import with_position
 from stowline.storage.workspace import materialize
 
@@ -24,32 +29,37 @@ ID_COLUMNS = {"subj": "subj_id", "pred": "pred_id", "obj": "obj_id"}
 _SUBJECT, _OBJECT, _PREDICATE = 1, 2, 4
 _ROLES = {"shared": _SUBJECT | _OBJECT, "subject": _SUBJECT, "object": _OBJECT, "predicate": _PREDICATE}
 
+# A term is frequent if its share of all uses is at least its entry's share of these bytes. So they hold all such.
+_FREQUENT_BYTES = 1 << 20
+_ENTRY_BYTES = 64
+_SALTS_PER_TASK = 32
+
 
 def build_dictionary(triples: DataFrame) -> DataFrame:
-    """part, dict_section, term and term_id for triples (part, subj, pred, obj) that may repeat."""
+    """part, dict_section, term, term_id and use_count for triples (part, subj, pred, obj) that may repeat."""
     uses = (
         F.struct(F.col(position).alias("term"), F.lit(role).alias("roles"))
         for position, role in (("subj", _SUBJECT), ("pred", _PREDICATE), ("obj", _OBJECT))
     )
-    return _number_terms(triples.select("part", F.inline(F.array(*uses))))
+    return _number_terms(triples.select("part", F.inline(F.array(*uses)), F.lit(1).alias("use_count")))
 
 
 def unite_dictionaries(dictionaries: DataFrame) -> DataFrame:
     """One dictionary, part 0, for the terms of many. It needs no look at the triples."""
     roles = F.coalesce(*(F.when(F.col("dict_section") == name, bits) for name, bits in _ROLES.items()))
-    return _number_terms(dictionaries.select(F.lit(0).alias("part"), "term", roles.alias("roles")))
+    return _number_terms(dictionaries.select(F.lit(0).alias("part"), "term", roles.alias("roles"), "use_count"))
 
 
 def encode(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace subj, pred and obj by subj_id, pred_id and obj_id."""
-    encoded = _translate(triples, dictionary, ["part"], "term", "term_id", ("obj", "subj", "pred"))
+    encoded = _translate(triples, dictionary, ["part"], "term", "term_id", ("obj", "subj"))
     return encoded.withColumnsRenamed(ID_COLUMNS)
 
 
 def decode(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the terms subj, pred and obj to encoded triples."""
     ids = triples.withColumns({position: F.col(name) for position, name in ID_COLUMNS.items()})
-    return _translate(ids, dictionary, ["part"], "term_id", "term", ("subj", "obj", "pred"))
+    return _translate(ids, dictionary, ["part"], "term_id", "term", ("subj", "obj"))
 
 
 def renumber(triples: DataFrame, old: DataFrame, new: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -62,10 +72,16 @@ def renumber(triples: DataFrame, old: DataFrame, new: DataFrame, scope: Sequence
     id_map = skew_join(old.select("*", is_predicate), new_ids, ["term", "is_predicate"])
     id_map = materialize(id_map.drop("term", "is_predicate"))
     ids = triples.withColumnsRenamed({name: position for position, name in ID_COLUMNS.items()})
-    moved = _translate(ids, id_map, scope, "term_id", "new_id", ("subj", "obj", "pred"))
+    moved = _translate(ids, id_map, scope, "term_id", "new_id", ("obj", "subj"))
     return moved.withColumnsRenamed(ID_COLUMNS)
 
 
+def in_id_ranges(triples: DataFrame, dictionary: DataFrame, *scope: str) -> DataFrame:
+    """Encoded triples in ranges of bounded size, which take no further shuffle to be made distinct and sorted."""
+    tasks = task_count(triples.sparkSession, _use_total(dictionary) // len(ID_COLUMNS))
+    return triples.repartitionByRange(tasks, *scope, *ID_COLUMNS.values())
+
+
 def term_counts(dictionary: DataFrame) -> DataFrame:
     """Each part's distinct subjects, predicates and objects, and the terms that are shared."""
     section = F.col("dict_section")
@@ -79,8 +95,10 @@ def term_counts(dictionary: DataFrame) -> DataFrame:
 
 def _number_terms(uses: DataFrame) -> DataFrame:
     roles, place = F.col("roles"), F.col("place")
-    terms = uses.groupBy("part", "term", roles == _PREDICATE).agg(F.bit_or(roles).alias("roles"))
-    placed = with_position(terms.select("part", "roles", "term"), ["part", "roles", "term"], "place")
+    terms = uses.groupBy("part", "term", roles == _PREDICATE).agg(
+        F.bit_or(roles).alias("roles"), F.sum(_use_count()).alias("use_count")
+    )
+    placed = with_position(terms.select("part", "roles", "term", "use_count"), ["part", "roles", "term"], "place")
     starts = placed.groupBy("part").agg(
         F.count_if(roles == _ROLES["shared"]).alias("shared_count"),
         *(F.min(F.when(roles == bits, place)).alias(name) for name, bits in _ROLES.items()),
@@ -89,20 +107,57 @@ def _number_terms(uses: DataFrame) -> DataFrame:
     section = F.coalesce(*(F.when(roles == bits, name) for name, bits in _ROLES.items()))
     first_id = F.when(roles.isin(_SUBJECT, _OBJECT), F.col("shared_count") + 1).otherwise(1)
     return skew_join(placed, materialize(starts), ["part"]).select(
-        "part", section.alias("dict_section"), "term", (place - start + first_id).alias("term_id")
+        "part", section.alias("dict_section"), "term", (place - start + first_id).alias("term_id"), "use_count"
     )
 
 
+def _use_count() -> Column:
+    """A store that was saved without the counts has null."""
+    return F.coalesce("use_count", F.lit(1))
+
+
+def _use_total(dictionary: DataFrame) -> int:
+    return dictionary.agg(F.sum(_use_count())).first()[0] or 0
+
+
 def _translate(
     triples: DataFrame, dictionary: DataFrame, scope: Sequence[str], old: str, new: str, positions: Iterable[str]
 ) -> DataFrame:
-    """Look up the positions in turn, in an order that keeps long objects out of shuffles.
+    """Look up the predicates, and then the other ``positions`` in an order that keeps long objects out of shuffles.
 
-    Predicates go last. By then Spark has measured their section, and broadcasts it if it is small.
+    Frequent terms are broadcast. Nearly all triples have such a predicate, and only the others are shuffled for it.
     """
-    for position in positions:
+    columns, total = triples.columns, _use_total(dictionary)
+    entry_bytes = _ENTRY_BYTES + (F.octet_length("term") if "term" in (old, new) else F.lit(0))
+    is_frequent = _use_count() >= entry_bytes * (total / _FREQUENT_BYTES)
+    for position in ("pred", *positions):
+        keys = [position, *scope]
         entries = dictionary.where(F.col("dict_section").isin(*SECTIONS_OF[position]))
-        entries = entries.select(*scope, F.col(old).alias(position), F.col(new).alias("translated"))
-        triples = skew_join(triples, entries, [*scope, position])
-        triples = triples.withColumn(position, F.col("translated")).drop("translated")
+        frequent, rare = (
+            entries.where(is_chosen).select(*scope, F.col(old).alias(position), F.col(new).alias("translated"))
+            for is_chosen in (is_frequent, ~is_frequent)
+        )
+        if position == "pred":
+            others = triples.join(F.broadcast(frequent), keys, "left_anti")
+            found = triples.join(F.broadcast(frequent), keys).unionByName(skew_join(others, rare, keys))
+        else:
+            found = _look_up_evenly(triples, frequent, rare, keys, total // len(ID_COLUMNS))
+        triples = found.withColumn(position, F.col("translated")).select(columns)
     return triples
+
+
+def _look_up_evenly(triples: DataFrame, frequent: DataFrame, rare: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """An inner join of up to ``count`` triples. Those with a frequent term leave it behind, and go to all tasks.
+
+    The term is the first of the ``keys``, so tasks give their triples in its order, which compresses well.
+    """
+    tasks, is_rare = task_count(triples.sparkSession, count), F.isnull("known")
+    marked = triples.join(F.broadcast(frequent.withColumnRenamed("translated", "known")), keys, "left")
+    salt = F.when(is_rare, 0).otherwise(F.pmod(F.hash(*ID_COLUMNS), F.lit(tasks * _SALTS_PER_TASK)))
+    salted = marked.withColumns({"salt": salt, keys[0]: F.when(is_rare, F.col(keys[0]))})
+    # The optimiser would take a plain constant out of the join's keys, and then shuffle both sides again.
+    unsalted = rare.withColumn("salt", evaluated_once(F.lit(0)))
+    if count > keyed.ROWS_PER_TASK:
+        salted, unsalted = (side.repartition(tasks, *keys, "salt") for side in (salted, unsalted))
+    joined = salted.join(unsalted, [*keys, "salt"], "left")
+    return joined.withColumn("translated", F.coalesce("known", "translated")).where(F.isnotnull("translated"))

@@ -2,12 +2,17 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.storage.workspace import materialize
 
+ROWS_PER_TASK = 500_000
+
+_LEAST_ROWS_PER_TASK = 20_000
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. Tasks reduce their own rows first, so a hot key shuffles few."""
@@ -73,6 +78,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to hold at most ``ROWS_PER_TASK`` each, and to use all cores unless the rows are very few.
+
+    Adaptive execution sizes tasks by compressed bytes, which for ids and IRIs are a small part of their memory.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return max(ceil(row_count / ROWS_PER_TASK), busy_cores, 1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -55,7 +55,8 @@ def sort_lines_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's dictionary section and dense id."""
-    return dictionary.build_dictionary(rdf_statements(spark, data_dir).withColumn("part", F.lit(0))).drop("part")
+    terms = dictionary.build_dictionary(rdf_statements(spark, data_dir).withColumn("part", F.lit(0)))
+    return terms.drop("part", "use_count")
 
 
 def store_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ INDEX_ORDERS = {"pred_rank": ("pred", "obj", "subj"), "obj_rank": ("obj", "subj"
 _SCHEMAS = {
     "header": "part int, base_iri string, triple_count bigint, subject_count bigint,"
     " predicate_count bigint, object_count bigint, shared_count bigint",
-    "dictionary": "part int, dict_section string, term string, term_id bigint",
+    "dictionary": "part int, dict_section string, term string, term_id bigint, use_count bigint",
     "triples": "part int, subj_id bigint, pred_id bigint, obj_id bigint",
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
-from stowline.operators import snapshots
+from stowline.operators import dictionary, keyed, snapshots
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
@@ -18,6 +18,7 @@ from stowline.plans.graph_queries import SAME_AS
 from stowline.plans.inputs import rdf_statements
 from stowline.sources.locks import parse_locks
 from stowline.sources.tables import BUCKET_OBJECTS, DIR_LISTINGS
+from stowline.storage.workspace import materialize
 from tests.support import assert_same_rows, frame
 
 
@@ -188,3 +189,32 @@ def test_trees_are_compared_in_slices_and_never_broadcast(spark, tmp_path, monke
     assert not re.search(r"BroadcastHashJoin [^\n]*object_path", final_plan(counts, capsys))
     expected = [("same", 0, 0, 0, 0), ("edit", 1, 0, 2, 3), ("cut", 1, 50, 0, -51), ("none", 0, 2, 0, -2)]
     assert_same_rows(counts, expected)
+
+
+@pytest.fixture
+def hub_triples(spark) -> DataFrame:
+    """Of 30,000 triples, half have the same predicate and object. All other terms occur once."""
+
+    def term(kind: str):
+        return F.concat(F.lit(f"<x:{kind}"), "id", F.lit(">"))
+
+    pred, obj = (F.when(F.col("id") % 2 == 0, f"<x:{kind}>").otherwise(term(kind)) for kind in "po")
+    return materialize(spark.range(30_000).select(F.lit(0), term("s"), pred, obj).toDF("part", "subj", "pred", "obj"))
+
+
+def test_no_task_gets_all_triples_of_a_frequent_term(hub_triples, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 2000, raising=False)
+    terms = materialize(dictionary.build_dictionary(hub_triples))
+    encoded = dictionary.encode(hub_triples, terms)
+    moved = dictionary.renumber(materialize(encoded), terms, terms, ["part"])
+    decoded = dictionary.decode(materialize(moved), terms)
+    for triples in (encoded, moved, decoded):
+        assert max(count for _, count in triples.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    assert_same_rows(decoded.select(hub_triples.columns), hub_triples)
+
+
+def test_a_dictionary_without_use_counts_gives_the_same_triples(hub_triples):
+    terms = materialize(dictionary.build_dictionary(hub_triples).withColumn("use_count", F.lit(None).cast("bigint")))
+    decoded = dictionary.decode(materialize(dictionary.encode(hub_triples, terms)), terms)
+    assert_same_rows(decoded.select(hub_triples.columns), hub_triples)
