@@ -57,9 +57,17 @@ def encode(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def decode(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the terms subj, pred and obj to encoded triples."""
+    """Add the terms subj, pred and obj to encoded triples.
+
+    Subjects go last, which leaves the triples of each together and compresses well in whatever follows. Only
+    where the literals outweigh them do objects go last, to keep their text out of a shuffle.
+    """
+    section, size = F.col("dict_section"), _use_count() * F.octet_length("term")
+    surplus = F.when(section == "object", size).when(section.isin(*SECTIONS_OF["subj"]), -size)
+    has_long_objects = dictionary.agg(F.sum(surplus) > 0).first()[0]
+    positions = ("subj", "obj") if has_long_objects else ("obj", "subj")
     ids = triples.withColumns({position: F.col(name) for position, name in ID_COLUMNS.items()})
-    return _translate(ids, dictionary, ["part"], "term_id", "term", ("subj", "obj"))
+    return _translate(ids, dictionary, ["part"], "term_id", "term", positions)
 
 
 def renumber(triples: DataFrame, old: DataFrame, new: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -88,7 +88,8 @@ def class_property_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that each class's members have, by Spark SQL over the encoded store."""
     store = work_folder(spark, "store")
     rdf.encode_store(rdf_statements(spark, data_dir), store, base_iri=BASE_IRI)
-    return rdf.run_query(spark, store, work_folder(spark, "bindings"), query=_PROPERTIES_BY_CLASS).rows
+    output = work_folder(spark, "bindings")
+    return rdf.run_query(spark, store, output, query=_PROPERTIES_BY_CLASS, compression="gzip").rows
 
 
 def sparql_star_optional(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ class TripleStore:
 
     def match(self, **bound: str) -> DataFrame:
         """The distinct triples with these terms. They are found by id, and only they are decoded."""
-        return decode(self.match_ids(**bound), self.dictionary).select(*TRIPLE).distinct()
+        triples = decode(self.match_ids(**bound), self.dictionary).select(*TRIPLE)
+        # Only a store of several parts can hold a triple twice.
+        return triples.distinct() if self.header.count() > 1 else triples
 
     def match_ids(self, **bound: str) -> DataFrame:
         """The encoded triples with these terms, from an order that starts with their positions if there is one."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
+from stowline.jobs.rdf import encode_store
 from stowline.operators import dictionary, keyed, snapshots
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
@@ -218,3 +219,22 @@ def test_a_dictionary_without_use_counts_gives_the_same_triples(hub_triples):
     terms = materialize(dictionary.build_dictionary(hub_triples).withColumn("use_count", F.lit(None).cast("bigint")))
     decoded = dictionary.decode(materialize(dictionary.encode(hub_triples, terms)), terms)
     assert_same_rows(decoded.select(hub_triples.columns), hub_triples)
+
+
+@pytest.mark.parametrize("part_by", [None, "dump_no"])
+def test_decoded_triples_are_made_distinct_only_across_parts(spark, tmp_path, capsys, part_by):
+    repeated = frame(spark, "dump_no int, subj string, pred string, obj string", [(no, *"spo") for no in (1, 2)])
+    matched = encode_store(repeated, str(tmp_path), base_iri="x:", part_by=part_by).match()
+    assert ("Aggregate" in final_plan(matched, capsys)) == bool(part_by)
+    assert_same_rows(matched, [tuple("spo")])
+
+
+@pytest.mark.parametrize(("length", "last"), [(1, "subj"), (1000, "obj")])
+def test_the_heavier_terms_are_decoded_last(spark, tmp_path, configure, capsys, length, last):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    triple = ("<x:subject>", "<x:p>", f'"{"o" * length}"')
+    store = encode_store(frame(spark, "subj string, pred string, obj string", [triple]), str(tmp_path), base_iri="x:")
+    matched = store.match()
+    matched.explain()
+    assert re.search(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)[1] == last
+    assert_same_rows(matched, [triple])
