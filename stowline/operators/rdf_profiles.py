@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.file_types import is_line_based_rdf
 from stowline.functions.terms import is_literal
-from stowline.operators.keyed import fan_out_join, skew_join
+from stowline.operators.keyed import fan_out_join, skew_join, task_count
 from stowline.sources.blobs import decode_objects, text_lines
 from stowline.sources.ntriples import TRIPLE, parse_lines, valid_statements
 from stowline.storage.workspace import materialize, materialize_measuring
@@ -16,9 +16,16 @@ from stowline.storage.workspace import materialize, materialize_measuring
 _SKETCH_BITS = 14
 
 
-def header_counts(statements: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each group's distinct triples, subjects, predicates and objects, and its shared terms."""
-    uses = _term_uses(statements.select(*groups, *TRIPLE).distinct(), TRIPLE)
+def header_counts(statements: DataFrame, groups: Sequence[str], row_estimate: int | None = None) -> DataFrame:
+    """Each group's distinct triples, subjects, predicates and objects, and its shared terms.
+
+    The statements are dealt out to tasks of bounded size before repeats are dropped, so that no task holds all
+    triples of its split. ``row_estimate`` saves a pass to count the statements, and changes no result.
+    """
+    use_count = len(TRIPLE) * (statements.count() if row_estimate is None else row_estimate)
+    tasks = task_count(statements.sparkSession, use_count)
+    triples = statements.select(*groups, *TRIPLE).repartition(tasks, *groups, *TRIPLE).distinct()
+    uses = _term_uses(triples, TRIPLE)
     terms = uses.groupBy(*groups, "term").agg(
         *(F.count_if(F.col("position") == no).alias(name) for no, name in enumerate(TRIPLE))
     )

@@ -61,7 +61,8 @@ def store_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact header counts of each dataset's store."""
-    return rdf_profiles.header_counts(rdf_statements(spark, data_dir), ["dataset"])
+    line_count = RDF_LINES.read(spark, data_dir).count()
+    return rdf_profiles.header_counts(rdf_statements(spark, data_dir), ["dataset"], line_count)
 
 
 def store_header_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.jobs.manifests import find_orphans
 from stowline.jobs.rdf import encode_store
-from stowline.operators import dictionary, keyed, snapshots
+from stowline.operators import dictionary, keyed, rdf_profiles, snapshots
 from stowline.operators.expansion import expand_directories
 from stowline.operators.keyed import fan_out_join, last_per_key, skew_join
 from stowline.operators.ordering import page, with_position, with_rank
@@ -238,3 +238,11 @@ def test_the_heavier_terms_are_decoded_last(spark, tmp_path, configure, capsys,
     matched.explain()
     assert re.search(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)[1] == last
     assert_same_rows(matched, [triple])
+
+
+def test_header_counts_take_more_tasks_for_more_triples_and_hold_none_in_the_scan(hub_triples, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 2000, raising=False)
+    counts = rdf_profiles.header_counts(hub_triples.union(hub_triples), ["part"])
+    first_shuffle, *scan = final_plan(counts, capsys).rpartition("Exchange")[2].splitlines()
+    assert ", 90)" in first_shuffle and "Aggregate" not in "".join(scan)
+    assert_same_rows(counts, [(0, 30_000, 30_000, 15_001, 15_001, 0)])
