@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.jobs import rdf
 from stowline.operators import dictionary, rdf_profiles
+from stowline.operators.keyed import task_count
 from stowline.plans import site
 from stowline.plans.inputs import rdf_statements
 from stowline.sinks.files import write_lines
@@ -14,6 +15,7 @@ from stowline.sources.text_files import read_ranked_lines
 from stowline.storage.workspace import work_folder
 
 _IDS = tuple(dictionary.ID_COLUMNS.values())
+_LINES_PER_RUN = 4096
 
 
 def ntriples_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,13 @@ def _written_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def _working_text(spark: SparkSession, data_dir: str) -> str:
-    """Export the dumps' lines, each once, as text files that a job may change."""
+    """Export the dumps' lines, each once, as gzip text files of bounded size that a job may change.
+
+    Runs of neighbouring lines stay together. They share their terms, so they compress well here and in later shuffles.
+    """
     path = work_folder(spark, "dump-text")
-    lines = RDF_LINES.read(spark, data_dir).select(*RDF_LINES.key, "line_text").distinct()
-    write_lines(lines.select("line_text"), path)
+    lines = RDF_LINES.read(spark, data_dir)
+    runs = lines.select(*RDF_LINES.key, "line_text", F.expr(f"line_no DIV {_LINES_PER_RUN}").alias("run_no"))
+    distinct = runs.repartition(task_count(spark, lines.count()), "file_id", "run_no").distinct()
+    write_lines(distinct.select("line_text"), path, "gzip")
     return path

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stowline.jobs import graph_loading, rdf
 from stowline.operators import patterns
 from stowline.plans import graph_queries
+from stowline.plans import rdf as rdf_plans
 from stowline.sources.ntriples import TRIPLE
 from stowline.sources.tables import CONTENT_BLOBS
 from stowline.storage.locations import Location
@@ -313,3 +314,10 @@ def test_the_properties_export_is_compressed_and_whole_in_every_format(spark, tm
         assert sum(len(solutions_in(piece)) for piece in inflated_pieces(tmp_path / "bindings" / name)) == 500
     with pytest.raises(ValueError, match="compression"):
         rdf.run_query(spark, str(tmp_path), str(tmp_path), compression="xz")
+
+
+def test_a_store_is_built_from_compressed_text_that_keeps_neighbouring_lines_together(spark, tmp_path, monkeypatch):
+    lines = [f"<x:{no // 2}> <x:p> <x:o> ." for no in range(400)] + ["", "bad\r"]
+    monkeypatch.setattr(rdf_plans, "work_folder", lambda _, label: str(tmp_path / label))
+    assert rdf_plans.triple_store_build(spark, dump_tables(tmp_path, lines)).count() == 200
+    assert inflated_pieces(tmp_path / "dump-text") == ["\n".join([*lines, ""])]
