@@ -111,9 +111,7 @@ def index_store(spark: SparkSession, path: str) -> JobResult:
 def export_store(spark: SparkSession, path: str, output: str, *, compression: str = "gzip") -> JobResult:
     """Write each triple of the store at ``path`` once as a line of N-Triples, and give the lines as written."""
     _check_compression(compression)
-    store = TripleStore.open(spark, path)
-    # Only a store of several parts can hold a triple twice.
-    triples = store.match() if store.header.count() > 1 else store.decoded()
+    triples = TripleStore.open(spark, path).match()
     write_lines(triples.select(F.concat_ws(" ", *ntriples.TRIPLE, F.lit("."))), output, compression)
     return finished("store export", spark.read.text(str(output), lineSep="\n").toDF("line_text"))
 

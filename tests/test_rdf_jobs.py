@@ -5,6 +5,7 @@ import csv
 import gzip
 import io
 import json
+import re
 from random import Random
 from xml.etree import ElementTree
 
@@ -321,3 +322,13 @@ def test_a_store_is_built_from_compressed_text_that_keeps_neighbouring_lines_tog
     monkeypatch.setattr(rdf_plans, "work_folder", lambda _, label: str(tmp_path / label))
     assert rdf_plans.triple_store_build(spark, dump_tables(tmp_path, lines)).count() == 200
     assert inflated_pieces(tmp_path / "dump-text") == ["\n".join([*lines, ""])]
+
+
+def test_an_export_never_shuffles_whole_decoded_triples(spark, store_path, tmp_path, configure, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    write_lines = rdf.write_lines
+    monkeypatch.setattr(rdf, "write_lines", lambda lines, *rest: lines.explain() or write_lines(lines, *rest))
+    exported = rdf.export_store(spark, store_path, str(tmp_path / "out")).rows
+    assert_same_rows(exported, [(" ".join([*fact, "."]),) for fact in FACTS])
+    last_shuffle = re.search(r"Exchange hashpartitioning.*", capsys.readouterr().out)[0]
+    assert "pred" not in last_shuffle
