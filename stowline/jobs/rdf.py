@@ -159,10 +159,11 @@ def sort_text(spark: SparkSession, path: str) -> None:
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no text at {path}")
     inventory = Inventory.take(spark, path)
-    size = sum(inventory.sizes.values())
-    pieces = min(max(size // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
     # The tie-break lets a line with very many copies be spread over several pieces.
     lines = read_lines(spark, path).select("line_text", F.hash("source_file", "split_start").alias("tie_break"))
+    # The lines are measured, because compressed files are many times smaller than the text that tasks have to sort.
+    size = lines.agg(F.sum(F.octet_length("line_text") + 1)).first()[0] or 0
+    pieces = min(max(size // _SORTED_PIECE_BYTES, spark.sparkContext.defaultParallelism), _MOST_SORTED_PIECES)
     ordered = lines.repartitionByRange(pieces, *lines.columns).drop("tie_break").sortWithinPartitions("line_text")
     write_lines(ordered, path, last_check=inventory.require_unchanged)
 

@@ -332,3 +332,14 @@ def test_an_export_never_shuffles_whole_decoded_triples(spark, store_path, tmp_p
     assert_same_rows(exported, [(" ".join([*fact, "."]),) for fact in FACTS])
     last_shuffle = re.search(r"Exchange hashpartitioning.*", capsys.readouterr().out)[0]
     assert "pred" not in last_shuffle
+
+
+def test_compressed_text_is_sorted_in_pieces_of_its_inflated_size(spark, tmp_path, monkeypatch):
+    count = 3 * spark.sparkContext.defaultParallelism
+    lines = [f"{no:0999d}" for no in range(20 * count)]
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text/all.gz").write_bytes(gzip.compress("\n".join(reversed(lines)).encode()))
+    monkeypatch.setattr(rdf, "_SORTED_PIECE_BYTES", 20_000)
+    rdf.sort_text(spark, str(tmp_path / "text"))
+    assert lines_in(tmp_path / "text") == lines
+    assert len(pieces(tmp_path / "text")) == count
